@@ -1,10 +1,10 @@
 """Order outcomes cut in other ways than the daily report's, and what its definitions leave out."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch import rules
-from tillwatch.functions.columns import all_labels, any_row, named
+from tillwatch.functions.columns import all_labels, named, rows_of
 from tillwatch.functions.rates import success_rate
 from tillwatch.functions.times import week_start
 from tillwatch.operators.counts import daily_counts, with_rate
@@ -18,20 +18,22 @@ def _with_subtotal(rows: DataFrame, dimension: str) -> DataFrame:
     return rows.withColumn(dimension, F.explode(F.array(dimension, F.lit(ALL))))
 
 
-def funnel_rate_cube(outcomes: DataFrame, orders: DataFrame) -> DataFrame:
+def funnel_rate_cube(funnels: DataFrame, orders: DataFrame) -> DataFrame:
     """Each funnel's rate for every mix of month, site part and method, ``ALL`` being a subtotal.
 
     Only the subtotal over methods has to look at single orders. The others are sums of cells.
     """
-    per_order = (
-        _with_subtotal(outcomes.dropna(subset="first_date"), "pmt_method")
-        .groupBy("funnel", "order_id", "first_date", "pmt_method")
-        .agg(*named(attempted=F.max("attempted"), paid=F.max("attempted") & F.max("success")))
+    prefixes = {ALL: ""} | {method: f"{metric}_" for metric, method in rules.METHOD_OF_METRIC.items()}
+    methods = rows_of(
+        named(pmt_method=F.lit(method), tried=F.col(f"{prefix}attempted"), paid=F.col(f"{prefix}success"))
+        for method, prefix in prefixes.items()
     )
     cells = (
-        per_order.join(site_parts(orders), "order_id", "left")
-        .groupBy("funnel", F.trunc("first_date", "month").alias("month"), "site_part", "pmt_method")
-        .agg(*named(attempts=F.count_if("attempted"), successes=F.count_if("paid")))
+        funnels.join(site_parts(orders), "order_id", "left")
+        .select("funnel", F.trunc("first_date", "month").alias("month"), "site_part", methods)
+        .dropna(subset=["month", "tried"])
+        .groupBy("funnel", "month", "site_part", "pmt_method")
+        .agg(*named(attempts=F.count_if("tried"), successes=F.count_if(F.col("tried") & F.col("paid"))))
         .withColumn("order_month", F.date_format("month", "yyyy-MM"))
         .withColumn("site_part", F.coalesce(F.col("site_part").cast("string"), F.lit("unknown")))
     )
@@ -42,9 +44,9 @@ def funnel_rate_cube(outcomes: DataFrame, orders: DataFrame) -> DataFrame:
     )
 
 
-def fraud_exclusion_impact(outcomes: DataFrame) -> DataFrame:
+def fraud_exclusion_impact(funnels: DataFrame) -> DataFrame:
     """Per day and funnel, the fraud-blocked card orders left out, and the rate with them in."""
-    charged = outcomes.where(F.col("funnel") != rules.TRY_AUTH_FUNNEL.code)
+    charged = funnels.where(F.col("funnel") != rules.TRY_AUTH_FUNNEL.code)
     orders, attempts, successes = map(F.col, ("orders", "Overall_attempts", "Overall_successes"))
     figures = named(
         order_count=orders,

@@ -44,7 +44,7 @@ def provider_outage_windows(attempts: DataFrame, min_orders: int = 3) -> DataFra
     """Runs of hours in which fewer than half of a provider's orders got a payment through."""
     sums = named(attempts=F.sum("attempts"), successes=F.sum("successes"))
     per_order = (
-        enrich.classify_provider(attempts)
+        attempts.withColumn("provider", enrich.provider())
         .groupBy("provider", hour_start(F.col("txn_time")).alias("hour"), "order_id")
         .agg(*attempt_counts())
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import is_true, named
+from tillwatch.functions.columns import is_true, named, rows_of
 from tillwatch.functions.times import minutes, seconds_between
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.enrich import is_receipt
@@ -34,13 +34,13 @@ def attempt_bursts(attempts: DataFrame, span_minutes: int = 10, min_attempts: in
     sum of those steps gives every window's size without ever pairing attempts.
     """
 
-    def step(time: Column, size: int) -> Column:
+    def step(time: Column, size: int) -> list[Column]:
         failed = is_true(~F.col("succeeded")).cast("int")
-        return F.struct(*named(time=time, step=F.lit(size), failure_step=failed * size))
+        return named(time=time, step=F.lit(size), failure_step=failed * size)
 
     time = F.col("txn_time")
-    both_steps = F.array(step(time, 1), step(time + minutes(span_minutes), -1))
-    steps = attempts.select("order_id", "txn_id", F.inline(both_steps))
+    both_steps = rows_of([step(time, 1), step(time + minutes(span_minutes), -1)])
+    steps = attempts.select("order_id", "txn_id", both_steps)
     running = SlicedWindow(steps, ["order_id"], ["time", "step", "txn_id"]).annotate(
         steps, inside=sum_before(F.col("step")), failed_inside=sum_before(F.col("failure_step"))
     )

@@ -12,7 +12,6 @@ from tillwatch.functions.rates import success_rate
 from tillwatch.functions.times import minutes
 from tillwatch.operators import enrich
 from tillwatch.operators.attempts import attempt_rows, response_kinds, settled_outcome
-from tillwatch.operators.keyed import look_up
 
 
 def _stack(*tables: DataFrame) -> DataFrame:
@@ -101,7 +100,7 @@ def late_data_restatement(log: DataFrame, gateway: DataFrame, run_hour: int = 6)
     arrivals = gateway.groupBy("token").agg(
         *(F.min(F.when(test, F.col("loaded_at"))).alias(kind) for kind, test in kinds.items())
     )
-    attempts = look_up(enrich.classify_payment_method(attempt_rows(log)), arrivals, "token", "txn_id")
+    attempts = enrich.join_gateway(attempt_rows(log), arrivals)
     deadline = F.date_add("txn_date", 1).cast("timestamp_ntz") + minutes(60 * run_hour)
 
     def figures(view: str, *arrived: Column) -> list[Column]:

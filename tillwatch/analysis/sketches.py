@@ -9,7 +9,7 @@ from tillwatch.functions.columns import first_label, named
 from tillwatch.functions.times import seconds_between
 from tillwatch.operators.enrich import is_decline
 from tillwatch.operators.keyed import look_up
-from tillwatch.operators.periods import PERIOD_KEY, comparison_periods, join_period_spine, tag_periods
+from tillwatch.operators.periods import comparison_periods, per_period, tag_periods
 
 # 2**14 registers: under 20 KB a day, and a standard error of 0.8 percent.
 _DISTINCT_PRECISION = 14
@@ -29,9 +29,8 @@ def approx_period_orders(sketches: DataFrame) -> DataFrame:
     """Distinct ``active_orders`` in each period of each sketched date, without reading the log."""
     periods = comparison_periods(sketches.select(F.col("txn_date").alias("report_date")))
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("active_orders")
-    estimates = tag_periods(sketches, periods, "txn_date").groupBy(*PERIOD_KEY).agg(estimate)
-    rows = join_period_spine(periods, estimates).fillna({"active_orders": 0})
-    return rows.select("report_date", "period", "active_orders")
+    estimates = per_period(tag_periods(sketches, periods, "txn_date"), estimate)
+    return estimates.select("report_date", "period", "active_orders")
 
 
 def _quantiles(value: str, levels: Mapping[str, float]) -> dict[str, Column]:

@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch import rules
-from tillwatch.functions.columns import is_true, named
+from tillwatch.functions.columns import is_true, named, rows_of
 from tillwatch.functions.rates import RED, YELLOW
-from tillwatch.operators.counts import collapse_methods, grade_days, sum_over_baseline, with_rate
+from tillwatch.operators.counts import grade_days, sum_over_baseline, with_rate
 from tillwatch.operators.orders import site_parts
 
 
@@ -55,13 +55,11 @@ def delta_significance(rates: DataFrame, critical_z: float = 1.96) -> DataFrame:
     return days.withColumns({"z_score": z_score, "significant_drop": is_true(z_score < -critical_z)})
 
 
-def site_part_traffic_lights(outcomes: DataFrame, orders: DataFrame) -> DataFrame:
+def site_part_traffic_lights(funnels: DataFrame, orders: DataFrame) -> DataFrame:
     """Grade each funnel's overall rate per part of the site; orders without one form a part."""
-    placed = collapse_methods(outcomes.dropna(subset="first_date")).join(
-        site_parts(orders), "order_id", "left"
-    )
+    placed = funnels.dropna(subset="first_date").join(site_parts(orders), "order_id", "left")
     daily = placed.groupBy("first_date", "funnel", "site_part").agg(
-        *named(attempts=F.sum("Overall_attempts"), successes=F.sum("Overall_successes"))
+        *named(attempts=F.count_if("attempted"), successes=F.count_if("success"))
     )
     return grade_days(with_rate(daily), "funnel", "site_part").drop("successes")
 
@@ -84,7 +82,7 @@ def rate_change_attribution(outcomes: DataFrame) -> DataFrame:
         .where(F.col("past_all_rows") > 0)
     )
 
-    def effects(metric: str) -> Column:
+    def effects(metric: str) -> list[Column]:
         share, past_share = (
             F.try_divide(f"{side}{metric}_rows", f"{side}all_rows") for side in ("", "past_")
         )
@@ -92,14 +90,13 @@ def rate_change_attribution(outcomes: DataFrame) -> DataFrame:
             F.try_divide(f"{side}{metric}_paid", f"{side}{metric}_rows") for side in ("", "past_")
         )
         rate, past_rate = F.coalesce(own_rate, own_past_rate), F.coalesce(own_past_rate, own_rate)
-        fields = named(
+        return named(
             pmt_method=F.lit(rules.METHOD_OF_METRIC[metric]),
             mix_pp=100 * (share - past_share) * (past_rate + rate) / 2,
             rate_pp=100 * (rate - past_rate) * (past_share + share) / 2,
         )
-        return F.struct(*fields)
 
-    by_method = F.inline(F.array(*map(effects, rules.METHOD_OF_METRIC)))
+    by_method = rows_of(map(effects, rules.METHOD_OF_METRIC))
     return days.select("first_date", "funnel", by_method).dropna(subset="mix_pp")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch import rules
 from tillwatch.functions.columns import MONEY_TOTAL, any_row, first_label, named
 from tillwatch.functions.rates import success_rate
-from tillwatch.functions.times import week_start
+from tillwatch.functions.times import business_time, week_start
 from tillwatch.operators import enrich, staging
 from tillwatch.operators.enrich import is_auth, is_receipt
 from tillwatch.operators.sliced_window import group_max, group_min, max_before, sum_before
@@ -24,7 +24,7 @@ def try_cohort_conversion(log: DataFrame, gateway: DataFrame) -> DataFrame:
 
     shipping = (stage == rules.CAPTURE_SHIPPING) & (time >= F.col("authorized_at"))
     capture = stage.isin(rules.CAPTURE_FOLLOW_UP, rules.FORCE_CAPTURE) & (time >= F.col("shipped_at"))
-    rows = enrich.classify(candidates, enrich.distinct_responses(gateway))
+    rows = enrich.classify(candidates, enrich.packed_responses(gateway))
     rows = window.annotate(rows, authorized_at=group_min(paid_at(is_auth())))
     rows = window.annotate(rows, shipped_at=group_min(paid_at(shipping)))
     orders = rows.groupBy("order_id", "authorized_at", "shipped_at").agg(
@@ -47,7 +47,9 @@ def try_cohort_conversion(log: DataFrame, gateway: DataFrame) -> DataFrame:
 
 def modified_auth_recovery(log: DataFrame, gateway: DataFrame) -> DataFrame:
     """How many declined TRY orders a lowered auth rescues, by method and by how low it went."""
-    auths = staging.staged_try_rows(log.where(is_auth() & F.col("order_id").isNotNull()), gateway)
+    candidates = enrich.try_candidates(log).where(is_auth() & F.col("order_id").isNotNull())
+    classified = enrich.classify(candidates, enrich.packed_responses(gateway))
+    auths = staging.stage_try_rows(classified, staging.order_window(candidates))
     original = F.col("stage") == rules.AUTH_ORIGINAL
     modified = F.col("stage") == rules.AUTH_MODIFIED
     position, succeeded = F.struct(*TIME_ORDER), F.col("succeeded")
@@ -56,7 +58,7 @@ def modified_auth_recovery(log: DataFrame, gateway: DataFrame) -> DataFrame:
             declined=any_row(original & ~succeeded) & ~any_row(original & succeeded),
             recovered=any_row(modified & succeeded),
             pmt_method=F.min_by("pmt_method", position),
-            asked=F.max("first_auth.amount"),
+            asked=F.max("first_auth_amount"),
             lowered_to=F.min_by("amount", F.when(modified, position)),
         )
     )
@@ -96,20 +98,16 @@ def auth_capture_match(attempts: DataFrame) -> DataFrame:
     return rows.where(is_receipt() & F.col("has_auth")).select("txn_id", "order_id", "amount", *match)
 
 
-def timezone_attribution_shift(log: DataFrame, gateway: DataFrame) -> DataFrame:
-    """TRY auth figures by UTC day, as the report has them, and by business day, as the deep dive."""
-    stage = F.col("stage")
-    orders = (
-        staging.staged_try_rows(log, gateway)
-        .where(is_auth() & stage.isin(rules.AUTH_ORIGINAL, rules.AUTH_MODIFIED))
-        .groupBy("order_id", "first_date", "first_local_date")
-        .agg(*named(attempted=F.max(stage == rules.AUTH_ORIGINAL), paid=any_row(F.col("succeeded"))))
-        .where(F.col("attempted") & F.col("first_date").isNotNull())
-    )
-    both_dates = orders.select(
-        "paid",
-        (F.col("first_date") != F.col("first_local_date")).alias("moved"),
-        F.posexplode(F.array("first_date", "first_local_date")).alias("clock", "report_date"),
+def timezone_attribution_shift(try_funnels: DataFrame) -> DataFrame:
+    """TRY auth figures by UTC day, as in the report, and by business day, as in the deep dive."""
+    counted = (F.col("funnel") == rules.TRY_AUTH_FUNNEL.code) & F.col("attempted")
+    both_dates = (
+        try_funnels.where(counted & F.col("began").isNotNull())
+        .withColumn("local_date", F.to_date(business_time(F.col("began"))))
+        .select(
+            *named(paid=F.col("success"), moved=F.col("first_date") != F.col("local_date")),
+            F.posexplode(F.array("first_date", "local_date")).alias("clock", "report_date"),
+        )
     )
     utc, local = F.col("clock") == 0, F.col("clock") == 1
     figures = named(

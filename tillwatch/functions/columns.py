@@ -1,6 +1,6 @@
 """General helpers for null-aware flags, money and labels."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -57,3 +57,8 @@ def array_sum(values: Column) -> Column:
 def named(**columns: Column) -> list[Column]:
     """Alias each column by its keyword, for ``select`` and ``agg``."""
     return [column.alias(name) for name, column in columns.items()]
+
+
+def rows_of(rows: Iterable[Sequence[Column]]) -> Column:
+    """For ``select``: turn each input row into several, one per given list of aliased columns."""
+    return F.inline(F.array(*(F.struct(*columns) for columns in rows)))

@@ -22,12 +22,12 @@ def run_daily_report(
 ) -> DataFrame:
     """Build the daily report and save it as JSON under yesterday's date.
 
-    Returns the report as saved. ``as_of`` defaults to today in the business time zone.
+    Returns it as saved, yesterday first. ``as_of`` defaults to today in the business time zone.
     """
     as_of = as_of or periods.business_today()
     path, yesterday = f"{output_dir}/daily_report", periods.report_date(as_of)
     write_report_json(daily_funnel_report(read_shop(spark, data_dir), as_of), path, yesterday)
-    return read_report_json(spark, path, yesterday).orderBy(F.desc("Period"))
+    return periods.sort_periods(read_report_json(spark, path, yesterday))
 
 
 def run_deep_dive(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators import change_feed, enrich, gateway_export
 from tillwatch.operators.keyed import as_merge, differences, having_keys, look_up
-from tillwatch.operators.outcomes import OUTCOME_KEY, order_outcomes
+from tillwatch.operators.outcomes import OUTCOME_KEY, by_method, order_funnels
 from tillwatch.sources import schemas
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.stored_table import StoredTable
@@ -90,12 +90,12 @@ def refresh_order_outcomes(
         cutoff = cutoff or end
         early = _arrived_before(cutoff)
         known = shop._replace(log=shop.log.where(early), gateway=shop.gateway.where(early))
-        table.replace(order_outcomes(known), cutoff.strftime(_PROGRESS_LABEL))
+        table.replace(by_method(order_funnels(known)), cutoff.strftime(_PROGRESS_LABEL))
 
     start = dt.datetime.strptime(table.last_label(), _PROGRESS_LABEL)
     touched = materialize(_touched_orders(shop, ~_arrived_before(start)))
     history = materialize(having_keys(enrich.try_candidates(shop.log), touched))
-    current = order_outcomes(shop._replace(log=history))
+    current = by_method(order_funnels(shop._replace(log=history)))
     changes = materialize(differences(having_keys(table.read(), touched), current, OUTCOME_KEY))
     if end > start:
         table.merge(as_merge(changes), end.strftime(_PROGRESS_LABEL))

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import is_true, named
 from tillwatch.operators import enrich
-from tillwatch.operators.keyed import look_up
 from tillwatch.operators.sliced_window import sum_before
 from tillwatch.operators.staging import order_window
 
@@ -34,16 +33,15 @@ def settled_outcome(approved: Column, declined: Column, silent: Column) -> Colum
 
 def token_summaries(gateway: DataFrame) -> DataFrame:
     """One row per token: which kinds of response it has, and whether any speaks of fraud."""
-    responses = enrich.flag_fraud(gateway.where(F.col("token").isNotNull()))
-    tests = response_kinds() | {"fraud_flag": F.col("fraud_flag")}
-    return responses.groupBy("token").agg(*(F.max(test).alias(name) for name, test in tests.items()))
+    tokens = gateway.where(F.col("token").isNotNull()).groupBy("token")
+    tests = response_kinds() | {"fraud_flag": enrich.mentions_fraud()}
+    return tokens.agg(*(F.max(test).alias(name) for name, test in tests.items()))
 
 
 def settle_attempts(log: DataFrame, summaries: DataFrame) -> DataFrame:
     """The log's attempts with ``pmt_method``, ``succeeded`` and ``fraud_flag``."""
-    rows = enrich.classify_payment_method(attempt_rows(log))
     succeeded = settled_outcome(*map(F.col, response_kinds()))
-    return look_up(rows, summaries, "token", spread_by="txn_id").select(
+    return enrich.join_gateway(attempt_rows(log), summaries).select(
         "txn_id",
         "order_id",
         "txn_time",

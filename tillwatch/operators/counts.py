@@ -4,51 +4,41 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch import rules
-from tillwatch.functions.columns import named
+from tillwatch.functions.columns import named, rows_of
 from tillwatch.functions.rates import delta_pp, status_of, success_rate, trend_of
 
-COUNTS = ("orders", *(f"{m}_{kind}" for m in rules.METRICS for kind in ("attempts", "successes")))
 
+def order_counts() -> dict[str, Column]:
+    """For each count behind the rates, the test that a row of ``order_funnels`` must pass.
 
-def collapse_methods(outcomes: DataFrame) -> DataFrame:
-    """One row per funnel and order, holding the 0 or 1 that it adds to each of ``COUNTS``.
-
-    Overall, a success needs an attempt by some method. A method's success needs none: a lowered
-    PayPal auth that rescues a declined card can lift PayPal's rate above 100.
+    A method's success needs no attempt by that method: a lowered PayPal auth that rescues a
+    declined card can lift PayPal's rate above 100.
     """
-    attempted, success = F.col("attempted"), F.col("success")
-    flags = {
-        "orders": F.lit(True),
-        "Overall_attempts": F.max(attempted),
-        "Overall_successes": F.max(attempted) & F.max(success),
-    }
-    for metric, method in rules.METHOD_OF_METRIC.items():
-        by_method = F.col("pmt_method") == method
-        flags[f"{metric}_attempts"] = F.max(by_method & attempted)
-        flags[f"{metric}_successes"] = F.max(by_method & success)
-    grouped = outcomes.groupBy("funnel", "order_id", "first_date")
-    return grouped.agg(*(flag.cast("int").alias(name) for name, flag in flags.items()))
-
-
-def add_up(counts: DataFrame, *keys: str) -> DataFrame:
-    """Sum ``COUNTS`` by ``keys``."""
-    return counts.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in COUNTS))
+    tests = {"orders": F.lit(True)}
+    for metric in rules.METRICS:
+        prefix = "" if metric == rules.OVERALL else f"{metric}_"
+        tests[f"{metric}_attempts"] = F.col(f"{prefix}attempted")
+        tests[f"{metric}_successes"] = F.col(f"{prefix}success")
+    return tests
 
 
-def daily_counts(outcomes: DataFrame) -> DataFrame:
-    """``COUNTS`` by ``first_date`` and funnel. Orders without a date belong to no day."""
-    return add_up(collapse_methods(outcomes.dropna(subset="first_date")), "first_date", "funnel")
+def daily_counts(funnels: DataFrame) -> DataFrame:
+    """``order_counts`` by ``first_date`` and funnel. Orders without a date belong to no day."""
+    days = funnels.where(F.col("first_date").isNotNull()).groupBy("first_date", "funnel")
+    return days.agg(*(F.count_if(test).alias(name) for name, test in order_counts().items()))
 
 
 def daily_rates(counts: DataFrame) -> DataFrame:
     """Turn ``daily_counts`` into a row per metric with ``attempts``, ``successes`` and ``rate``."""
-
-    def row_of(metric: str) -> Column:
-        attempts, successes = F.col(f"{metric}_attempts"), F.col(f"{metric}_successes")
-        return F.struct(*named(metric=F.lit(metric), attempts=attempts, successes=successes))
-
-    rows = counts.select("first_date", "funnel", F.inline(F.array(*map(row_of, rules.METRICS))))
-    return with_rate(rows)
+    metrics = rows_of(
+        named(
+            metric=F.lit(metric),
+            attempts=F.col(f"{metric}_attempts"),
+            successes=F.col(f"{metric}_successes"),
+        )
+        for metric in rules.METRICS
+    )
+    return with_rate(counts.select("first_date", "funnel", metrics))
 
 
 def with_rate(counts: DataFrame) -> DataFrame:

@@ -2,84 +2,99 @@
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch import rules
+from tillwatch.functions.columns import named, rows_of
 from tillwatch.functions.rates import success_rate
-from tillwatch.operators import enrich, staging
-from tillwatch.operators.counts import COUNTS, add_up, daily_counts
-from tillwatch.operators.outcomes import order_outcomes, outcome_dates
+from tillwatch.operators import enrich, outcomes, staging
+from tillwatch.operators.counts import daily_counts, order_counts
 from tillwatch.operators.periods import (
-    PERIOD_KEY,
     comparison_periods,
-    join_period_spine,
+    per_period,
     period_bounds,
     periods_as_of,
     previous_month_start,
-    sort_periods,
     tag_periods,
 )
-from tillwatch.sources.schemas import REPORT_MEASURES
 from tillwatch.sources.tables import Shop
 
 
 def daily_funnel_report(shop: Shop, as_of: dt.date) -> DataFrame:
-    """Four rows, yesterday first, with each funnel's attempted orders and success rates.
+    """One row per period with each funnel's attempted orders and success rates.
 
     An order counts in every period that contains its first date. The TRY funnels see the whole
     log, so a retry made today changes yesterday's rate; BUY and SUB see only the reported days.
     """
     periods = periods_as_of(shop.log.sparkSession, as_of)
-    counts = daily_counts(order_outcomes(shop, period_bounds(as_of)))
-    return sort_periods(assemble_report(tag_periods(counts, periods), periods))
+    counts = daily_counts(reported_funnels(shop, as_of))
+    return _assemble(tag_periods(counts, periods)).drop("report_date")
 
 
-def assemble_report(tagged_counts: DataFrame, periods: DataFrame) -> DataFrame:
-    """One report row per period, from counts that ``tag_periods`` has assigned to periods."""
-    measures = [measure for funnel in rules.FUNNELS for measure in _measures(funnel.code)]
-    report = join_period_spine(periods, tagged_counts.groupBy(*PERIOD_KEY).agg(*measures))
-    return report.select(*PERIOD_KEY, F.col("period").alias("Period"), *REPORT_MEASURES)
+def reported_funnels(shop: Shop, as_of: dt.date) -> DataFrame:
+    """The rows of ``order_funnels`` that a run on ``as_of`` reports.
 
+    All that older transactions can say is that their TRY order began too early to count. So years
+    of history cost a scan of order ids and times, and only recent rows are joined and sorted.
+    """
+    bounds = period_bounds(as_of)
+    old = enrich.dated_before(bounds[0])
+    recent = shop.log.where(~old | F.col("txn_time").isNull())
+    parts = outcomes.log_contributions(recent, shop.gateway, staging.is_purchase(bounds))
+    starts = enrich.try_candidates(shop.log).where(old).select("order_id", F.col("txn_time").alias("began"))
+    orders = outcomes.fold(parts.unionByName(starts, allowMissingColumns=True), "order_id")
+    funnels = outcomes.split_into_funnels(orders, shop.orders, shop.recurring)
+    return funnels.where(F.col("first_date").between(*bounds))
 
-def _measures(funnel: str) -> list[Column]:
-    def total(count: str) -> Column:
-        return F.sum(F.when(F.col("funnel") == funnel, F.col(count)))
 
-    rates = [
-        success_rate(total(f"{metric}_successes"), total(f"{metric}_attempts")).alias(
-            f"{funnel}_{metric}"
-        )
-        for metric in rules.METRICS
-    ]
-    return [total("Overall_attempts").alias(f"{funnel}_Total"), *rates]
+def _assemble(tagged_counts: DataFrame) -> DataFrame:
+    """One report row per period, from counts that ``tag_periods`` has assigned to periods."""
+    measures = {}
+    for funnel in rules.FUNNELS:
+        in_funnel = F.col("funnel") == funnel.code
+        totals = {name: F.sum(F.when(in_funnel, F.col(name))) for name in order_counts()}
+        measures[f"{funnel.code}_Total"] = totals["Overall_attempts"]
+        for metric in rules.METRICS:
+            rate = success_rate(totals[f"{metric}_successes"], totals[f"{metric}_attempts"])
+            measures[f"{funnel.code}_{metric}"] = rate
+    report = per_period(tagged_counts, *named(**measures))
+    return report.select("report_date", F.col("period").alias("Period"), *measures)
 
 
 def replay_reports(shop: Shop, dates: DataFrame) -> DataFrame:
     """The report of every ``report_date`` in ``dates``, as the log stood at that day's end.
 
-    All dates come from one pass. A row's stage depends only on earlier rows, so each of an order's
-    flags switches on once, on a known day, and a report adds up what had switched on by its date.
+    All dates come from one pass. A row's stage depends only on earlier rows, so an order changes
+    only on the days it has rows, and a report adds up the changes that had happened by its date.
     """
-    periods = comparison_periods(dates)
+    changes = tag_periods(_count_changes(_funnels_day_by_day(shop)), comparison_periods(dates))
     day, seen_from = F.col("report_date"), F.col("seen_from")
-    visible = (F.col("since") <= day) & (seen_from.isNull() | (seen_from == previous_month_start(day)))
-    increments = tag_periods(_count_increments(_milestones(shop)), periods).where(visible)
-    return assemble_report(increments, periods).drop("sort_order")
+    same_view = seen_from.isNull() | (seen_from == previous_month_start(day))
+    happened = same_view & (F.col("changed_on") <= day)
+    return _assemble(changes.withColumn("funnel", F.when(happened, F.col("funnel"))))
 
 
-def _milestones(shop: Shop) -> DataFrame:
-    """``outcome_dates`` per order and ``seen_from``, the first day of the log that is in view."""
-    candidates = enrich.try_candidates(shop.log).dropna(subset="txn_time")
+def _funnels_day_by_day(shop: Shop) -> DataFrame:
+    """``order_funnels`` per view of the log, as they stood from day ``since`` to before ``until``."""
+    candidates = enrich.try_candidates(shop.log).where(F.col("txn_time").isNotNull())
     window = staging.order_window(_once_per_view(candidates, enrich.is_receipt()), "seen_from")
-    rows = enrich.classify(candidates, enrich.distinct_responses(shop.gateway))
-    views = _once_per_view(rows, staging.is_purchase())
-    history = staging.order_history(views, window, F.col("seen_from").isNotNull())
-    return outcome_dates(history, window, shop.orders, shop.recurring)
+    classified = enrich.classify(candidates, enrich.packed_responses(shop.gateway))
+    views = _once_per_view(classified, staging.is_purchase())
+    parts = outcomes.contributions(views, window, F.col("seen_from").isNotNull())
+
+    # With one row per day, the calendar bounds even the largest order.
+    days = outcomes.fold(parts, *window.keys, F.to_date("txn_time").alias("since"))
+    so_far = Window.partitionBy(*window.keys).orderBy("since")
+    states = days.withColumns(
+        {name: combine(name).over(so_far) for name, combine in outcomes.FOLDS.items()}
+        | {"until": F.lead("since").over(so_far)}
+    )
+    return outcomes.split_into_funnels(states, shop.orders, shop.recurring, "seen_from", "since", "until")
 
 
 def _once_per_view(rows: DataFrame, purchase: Column) -> DataFrame:
-    """Repeat each row for every stretch of the log in which some report sees it.
+    """Repeat each row for every day ``seen_from`` which some report looks at it.
 
     The TRY funnels see all history, marked by null. A purchase is seen by the reports of its own
     month and of the next, each looking back to the start of the month before.
@@ -91,26 +106,18 @@ def _once_per_view(rows: DataFrame, purchase: Column) -> DataFrame:
     return rows.withColumn("seen_from", F.explode(views))
 
 
-def _count_increments(milestones: DataFrame) -> DataFrame:
-    """By how much each day's ``COUNTS`` grew on each later day, called ``since``."""
-    attempted, success = F.min("attempted_on"), F.min("success_on")
-    both_reached = attempted.isNotNull() & success.isNotNull()
-    reached = {
-        "orders": F.min("present_on"),
-        "Overall_attempts": attempted,
-        "Overall_successes": F.when(both_reached, F.greatest(attempted, success)),
+def _count_changes(states: DataFrame) -> DataFrame:
+    """By how much the ``order_counts`` of each first date ``changed_on`` each later day."""
+    ends = rows_of(
+        named(changed_on=F.col(day), sign=F.lit(sign)) for day, sign in (("since", 1), ("until", -1))
+    )
+    still_reported = previous_month_start(F.col("changed_on")) <= F.col("first_date")
+    changes = {
+        name: F.sum(F.when(test, F.col("sign")).otherwise(0)) for name, test in order_counts().items()
     }
-    for metric, method in rules.METHOD_OF_METRIC.items():
-        by_method = F.col("pmt_method") == method
-        reached[f"{metric}_attempts"] = F.min(F.when(by_method, F.col("attempted_on")))
-        reached[f"{metric}_successes"] = F.min(F.when(by_method, F.col("success_on")))
-
-    day_key = ["seen_from", "funnel", "first_date"]
-    steps = (
-        milestones.groupBy("order_id", *day_key)
-        .agg(*(day.alias(name) for name, day in reached.items()))
-        .withColumn("since", F.explode(F.array_distinct(F.array(*COUNTS))))
-        .where(previous_month_start(F.col("since")) <= F.col("first_date"))
-        .withColumns({name: F.col(name).eqNullSafe(F.col("since")).cast("int") for name in COUNTS})
+    return (
+        states.select("*", ends)
+        .where(still_reported)
+        .groupBy("seen_from", "funnel", "first_date", "changed_on")
+        .agg(*named(**changes))
     )
-    return add_up(steps, *day_key, "since")

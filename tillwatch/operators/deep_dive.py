@@ -12,11 +12,10 @@ from tillwatch.functions.times import business_time
 from tillwatch.operators import enrich, staging
 from tillwatch.operators.counts import daily_counts, daily_rates, traffic_lights
 from tillwatch.operators.enrich import is_auth, is_paypal, is_receipt
-from tillwatch.operators.outcomes import counts_as_attempt, try_outcomes
+from tillwatch.operators.outcomes import counts_as_attempt, try_funnels
 from tillwatch.operators.periods import (
-    PERIOD_KEY,
     comparison_periods,
-    join_period_spine,
+    per_period,
     periods_as_of,
     sort_periods,
     tag_periods,
@@ -31,7 +30,7 @@ def try_order_diagnosis(log: DataFrame, gateway: DataFrame) -> DataFrame:
     A flag is null when the order has no row of the kind it speaks of. PayPal's original and
     lowered auths count alike here, so no flag depends on row order and one aggregation does.
     """
-    rows = enrich.classify(enrich.try_candidates(log), enrich.distinct_responses(gateway))
+    rows = enrich.classify(enrich.try_candidates(log), enrich.packed_responses(gateway))
     flags = _gateway_auth() | _gateway_shipping() | _paypal_auth() | _paypal_shipping()
     began = F.to_date(business_time(F.min("txn_time")))
     return (
@@ -112,8 +111,8 @@ def deep_dive_counts(diagnosis: DataFrame, periods: DataFrame) -> DataFrame:
     daily = diagnosis.groupBy("first_local_date").agg(
         *(F.sum(flag.cast("int")).alias(name) for name, flag in flags.items())
     )
-    by_period = tag_periods(daily, periods, "first_local_date").groupBy(*PERIOD_KEY)
-    return join_period_spine(periods, by_period.agg(*(F.sum(name).alias(name) for name in flags)))
+    tagged = tag_periods(daily, periods, "first_local_date")
+    return per_period(tagged, *(F.sum(name).alias(name) for name in flags))
 
 
 def _deep_dive_report(counts: DataFrame) -> DataFrame:
@@ -134,19 +133,19 @@ def _deep_dive_report(counts: DataFrame) -> DataFrame:
         PP_Shipping_Orders=F.col("pp_shipping_orders"),
         PP_Shipping_Success_Pct=share("pp_shipped", "pp_shipping_orders"),
     )
-    return counts.select(*PERIOD_KEY, *columns)
+    return counts.select("report_date", *columns)
 
 
 def try_deep_dive(log: DataFrame, gateway: DataFrame, as_of: dt.date) -> DataFrame:
     """Four rows, yesterday first. ``SPL_`` columns describe the gateway and ``PP_`` ones PayPal."""
     periods = periods_as_of(log.sparkSession, as_of, rules.DEEP_DIVE_WEEK_LABEL)
     counts = deep_dive_counts(try_order_diagnosis(log, gateway), periods)
-    return sort_periods(_deep_dive_report(counts))
+    return sort_periods(_deep_dive_report(counts).drop("report_date"))
 
 
 def flagged_try_deep_dive(log: DataFrame, gateway: DataFrame) -> DataFrame:
     """For each day on which a TRY funnel turned red, the deep dive's rates against the week before."""
-    lights = traffic_lights(daily_rates(daily_counts(try_outcomes(log, gateway))))
+    lights = traffic_lights(daily_rates(daily_counts(try_funnels(log, gateway))))
     red = lights.where((F.col("metric") == rules.OVERALL) & (F.col("status") == RED))
     red_days = materialize(red.select(F.col("first_date").alias("report_date")).distinct())
     counts = deep_dive_counts(try_order_diagnosis(log, gateway), comparison_periods(red_days))

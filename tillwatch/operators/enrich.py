@@ -26,6 +26,14 @@ CLASSIFIED_COLUMNS = (
     "pmt_method",
 )
 
+# What each field of a packed response can say. The first value stands for no response at all,
+# and the last for anything that is not listed.
+_RESPONSE_VALUES = {
+    "verdict": (None, True, False),
+    "fraud_flag": (False, True),
+    "gateway_sub_type": (None, *rules.STAGES, "other"),
+    "gateway_order_type": (None, rules.BUY, rules.SUB, "other"),
+}
 _COPIES_PER_BLOCK = 10_000
 
 
@@ -54,10 +62,11 @@ def dated_within(bounds: DateRange | None) -> Column:
     if bounds is None:
         return F.col("txn_time").isNotNull()
     first, last = bounds
-    return ~_dated_before(first) & _dated_before(last + dt.timedelta(days=1))
+    return ~dated_before(first) & dated_before(last + dt.timedelta(days=1))
 
 
-def _dated_before(day: dt.date) -> Column:
+def dated_before(day: dt.date) -> Column:
+    """Whether the row's time precedes the UTC ``day``; null for a row without a time."""
     return F.col("txn_time") < F.lit(day).cast("timestamp_ntz")
 
 
@@ -73,7 +82,7 @@ def purchase_candidates(log: DataFrame, bounds: DateRange | None = None) -> Data
 
 def closed_days(log: DataFrame, as_of: dt.date) -> DataFrame:
     """The log as it stood when ``as_of`` began: rows of that day and later are left out."""
-    return log.where(_dated_before(as_of))
+    return log.where(dated_before(as_of))
 
 
 def gateway_verdict() -> Column:
@@ -82,43 +91,38 @@ def gateway_verdict() -> Column:
     return F.when(approved, True).when(is_decline(), False)
 
 
-def flag_fraud(gateway: DataFrame) -> DataFrame:
-    """Add ``fraud_flag``: whether the response's message speaks of fraud."""
-    return gateway.withColumn("fraud_flag", mentions(F.col("message"), "fraud"))
+def mentions_fraud() -> Column:
+    """Whether a response's message speaks of fraud. Some approvals do too."""
+    return mentions(F.col("message"), "fraud")
 
 
-def distinct_responses(gateway: DataFrame) -> DataFrame:
-    """Each token's different responses, with the number of ``copies`` of each.
-
-    Messages shrink to a flag and repeats to a count before anything is shuffled, so a token that
-    is frequent in both tables does not multiply out in the join.
-    """
+def method_number() -> Column:
+    """The place in ``rules.METHODS`` of the checkout's free text. Whatever is no wallet is a card."""
+    text, number = F.col("ec_type"), rules.METHODS.index
     return (
-        flag_fraud(gateway.where(F.col("token").isNotNull()))
-        .withColumn("verdict", gateway_verdict())
-        .groupBy("token", "verdict", "fraud_flag", "gateway_sub_type", "gateway_order_type")
-        .agg(F.count("*").alias("copies"))
+        F.when(mentions(text, "paypal"), number(rules.PAYPAL))
+        .when(mentions(text, "applepay"), number(rules.APPLE_PAY))
+        .otherwise(number(rules.CREDIT_CARD))
     )
 
 
-def join_gateway(log: DataFrame, responses: DataFrame) -> DataFrame:
-    """Pair each transaction with its ``distinct_responses``; one without any keeps its row."""
-    joined = look_up(log, responses, "token", spread_by="txn_id")
-    return joined.fillna({"fraud_flag": False, "copies": 1})
+def method_name(number: Column) -> Column:
+    """The ``pmt_method`` for a ``method_number``."""
+    return F.lit(list(rules.METHODS))[number]
 
 
-def restore_copies(rows: DataFrame, gateway: DataFrame) -> DataFrame:
-    """Repeat each joined row once per copy of its response, for transaction-level listings.
+def provider() -> Column:
+    """Who processed a row that has a ``pmt_method``: PayPal or the gateway."""
+    return F.when(is_paypal(), rules.PAYPAL).otherwise(rules.GATEWAY)
 
-    If ``gateway`` has a hot token, its copies are dealt out to all tasks in blocks.
+
+def join_gateway(log: DataFrame, by_token: DataFrame) -> DataFrame:
+    """Add ``pmt_method`` and a reduction of the gateway report; unanswered rows are kept.
+
+    The method crosses the shuffle as ``method_no`` and gets its name afterwards.
     """
-    left_to_make = F.sequence(F.col("copies"), F.lit(1), F.lit(-_COPIES_PER_BLOCK))
-    blocks = rows.withColumn("copies", F.explode(left_to_make))
-    if sample_hot_groups(gateway.select("token").dropna(), ["token"]):
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        blocks = blocks.repartition(tasks, "txn_id", "copies")
-    block = F.array_repeat(F.lit(0), F.least("copies", F.lit(_COPIES_PER_BLOCK)).cast("int"))
-    return blocks.withColumn("copies", F.explode(block)).drop("copies")
+    joined = look_up(log.withColumn("method_no", method_number()), by_token, "token", "txn_id")
+    return joined.withColumn("pmt_method", method_name(F.col("method_no")))
 
 
 def resolve_success(rows: DataFrame) -> DataFrame:
@@ -126,25 +130,61 @@ def resolve_success(rows: DataFrame) -> DataFrame:
     return rows.withColumn("succeeded", F.coalesce("verdict", "is_successful"))
 
 
-def classify_payment_method(rows: DataFrame) -> DataFrame:
-    """Add ``pmt_method`` from the checkout's free text. Whatever names no wallet is a card."""
-    text = F.col("ec_type")
-    wallets = {rules.PAYPAL: mentions(text, "paypal"), rules.APPLE_PAY: mentions(text, "applepay")}
-    return rows.withColumn("pmt_method", first_label(wallets, otherwise=rules.CREDIT_CARD))
+def _responses(gateway: DataFrame) -> DataFrame:
+    judged = gateway.withColumns({"verdict": gateway_verdict(), "fraud_flag": mentions_fraud()})
+    return judged.where(F.col("token").isNotNull()).select("token", *_RESPONSE_VALUES)
 
 
-def classify_provider(rows: DataFrame) -> DataFrame:
-    """Add ``provider`` and ``is_paypal`` to rows that have a ``pmt_method``."""
-    provider = F.when(is_paypal(), rules.PAYPAL).otherwise(rules.GATEWAY)
-    return rows.withColumns({"provider": provider, "is_paypal": is_paypal()})
+def packed_responses(gateway: DataFrame) -> DataFrame:
+    """Each token's different responses, as one small integer each.
+
+    Repeats and unknown labels collapse before the shuffle. That leaves a token 216 rows at most,
+    so one that is frequent in both tables does not multiply out in the join.
+    """
+    response = F.lit(0)
+    for digit, (name, values) in enumerate(_RESPONSE_VALUES.items()):
+        tests = (F.when(F.col(name).eqNullSafe(value), place) for place, value in enumerate(values))
+        response += F.coalesce(*tests, F.lit(len(values) - 1)) * 16**digit
+    return _responses(gateway).select("token", response.alias("response")).distinct()
 
 
 def classify(log: DataFrame, responses: DataFrame) -> DataFrame:
-    """One row per transaction and distinct response, with outcome, fraud flag and method."""
-    return resolve_success(join_gateway(classify_payment_method(log), responses))
+    """One row per transaction and ``packed_responses`` row, with the ``CLASSIFIED_COLUMNS``."""
+    response = F.coalesce("response", F.lit(0))
+    unpacked = {
+        name: F.lit(list(values))[F.shiftright(response, 4 * digit) % 16]
+        for digit, (name, values) in enumerate(_RESPONSE_VALUES.items())
+    }
+    return resolve_success(join_gateway(log, responses).withColumns(unpacked))
+
+
+def classify_verbatim(log: DataFrame, gateway: DataFrame) -> DataFrame:
+    """Like ``classify``, for listings: labels stay as they are, and ``copies`` counts repeats."""
+    responses = _responses(gateway)
+    counted = responses.groupBy(responses.columns).agg(F.count("*").alias("copies"))
+    return resolve_success(join_gateway(log, counted).fillna({"fraud_flag": False, "copies": 1}))
+
+
+def restore_copies(rows: DataFrame, gateway: DataFrame) -> DataFrame:
+    """Repeat each row of ``classify_verbatim`` once per copy of its response.
+
+    If ``gateway`` has a hot token, its copies are dealt out to all tasks in blocks.
+    """
+    left_to_make = F.sequence(F.col("copies"), F.lit(1), F.lit(-_COPIES_PER_BLOCK))
+    blocks = rows.withColumn("copies", F.explode(left_to_make))
+    if hot_tokens(gateway):
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        blocks = blocks.repartition(tasks, "txn_id", "copies")
+    block = F.array_repeat(F.lit(0), F.least("copies", F.lit(_COPIES_PER_BLOCK)).cast("int"))
+    return blocks.withColumn("copies", F.explode(block)).drop("copies")
+
+
+def hot_tokens(table: DataFrame) -> list[int]:
+    """The ``xxhash64`` of each token that a sample finds oversized."""
+    return sorted({pick.group for pick in sample_hot_groups(table.select("token").dropna(), ["token"])})
 
 
 def classified_transactions(log: DataFrame, gateway: DataFrame) -> DataFrame:
     """Every transaction with each of its responses, repeats included, classified."""
-    rows = classify(log, distinct_responses(gateway)).select(*CLASSIFIED_COLUMNS, "copies")
+    rows = classify_verbatim(log, gateway).select(*CLASSIFIED_COLUMNS, "copies")
     return restore_copies(rows, gateway)

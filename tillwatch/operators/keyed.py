@@ -13,13 +13,14 @@ DELETED = "_deleted"
 def look_up(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
     """Left join ``lookup``, already reduced to a few rows per ``key``, onto skewed ``rows``.
 
-    The join is also keyed on a hash that rows without a key take from ``spread_by``, so they
-    scatter instead of meeting in one task. That second key leaves a plain shuffle on both sides,
-    which is the shape in which adaptive execution splits the partition of a hot key.
+    Rows meet by a hash of the key, which rows without a key take from ``spread_by``, so that those
+    scatter instead of gathering in one task. Both sides then come straight from a shuffle, the
+    shape in which adaptive execution splits the partition of a hot key.
     """
     own, other = F.col(key), F.col("_lookup_key").cast(rows.schema[key].dataType)
     lane = F.when(own.isNull(), F.xxhash64(spread_by)).otherwise(F.xxhash64(own))
-    matches = (lane == F.xxhash64(other)) & (own == other)
+    # Written as a range, the exact comparison stays out of the sort key, which is then one integer.
+    matches = (lane == F.xxhash64(other)) & own.between(other, other)
     joined = rows.join(lookup.withColumnRenamed(key, "_lookup_key"), matches, "left")
     return joined.drop("_lookup_key")
 

@@ -1,22 +1,39 @@
-"""Reduce staged transactions to whether each order was attempted and paid, by funnel and method."""
+"""Reduce transactions to whether each order was attempted and paid, by funnel and method.
 
-import datetime as dt
+All four funnels come out of one aggregation by order. For each kind of charge, a row's part is a
+small integer with three bits per payment method, and an order's is the bitwise or of its rows'.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch import rules
-from tillwatch.functions.columns import first_label, named
+from tillwatch.functions.columns import named, rows_of
 from tillwatch.operators import enrich, staging
 from tillwatch.operators.enrich import DateRange
-from tillwatch.operators.orders import first_attempt_orders, resolve_order_type, subscription_orders
+from tillwatch.operators.orders import first_attempt_orders, subscription_orders
 from tillwatch.operators.sliced_window import SlicedWindow
 from tillwatch.sources.tables import Shop
 
 OUTCOME_KEY = ("funnel", "order_id", "pmt_method")
 
-_PURCHASE = "Purchase"
-_MILESTONES = ("present_on", "attempted_on", "success_on")
+# How each column of ``contributions`` folds over the rows of an order.
+FOLDS: dict[str, Callable[[str], Column]] = {
+    "auth": F.bit_or,
+    "shipping": F.bit_or,
+    "buy": F.bit_or,
+    "sub": F.bit_or,
+    "untyped": F.bit_or,
+    "has_auth": F.max,
+    "began": F.min,
+    "purchase_began": F.min,
+}
+
+_PRESENT, _ATTEMPTED, _SUCCESS = 0b001, 0b010, 0b100
+_BITS_PER_METHOD = 3
+_EVERY_METHOD = 0b001_001_001
 
 
 def counts_as_attempt() -> Column:
@@ -24,108 +41,134 @@ def counts_as_attempt() -> Column:
     return (F.col("pmt_method") != rules.CREDIT_CARD) | F.col("succeeded") | ~F.col("fraud_flag")
 
 
-def order_outcomes(shop: Shop, bounds: DateRange | None = None) -> DataFrame:
-    """One row per funnel, order and method, with ``first_date``, ``attempted`` and ``success``.
+def order_funnels(shop: Shop, bounds: DateRange | None = None) -> DataFrame:
+    """One row per funnel and order, with ``first_date`` and whether it was attempted and paid.
 
-    ``bounds`` limits the receipts that BUY and SUB see. The TRY funnels always see all history.
+    ``attempted`` and ``success`` count the order once across methods; a success needs an attempt.
+    ``CC_attempted``, ``CC_success`` and so on speak of one method, and are null if it was not used.
+    ``bounds`` limits the receipts that BUY and SUB see; the TRY funnels see the whole log.
     """
-    candidates = enrich.try_candidates(shop.log)
-    rows = enrich.classify(candidates, enrich.distinct_responses(shop.gateway))
-    return outcomes_of(rows, staging.order_window(candidates), shop.orders, shop.recurring, bounds)
-
-
-def outcomes_of(
-    classified: DataFrame,
-    window: SlicedWindow,
-    orders: DataFrame,
-    recurring: DataFrame,
-    bounds: DateRange | None = None,
-) -> DataFrame:
-    """``order_outcomes`` for rows that are classified already."""
-    history = staging.order_history(classified, window, staging.is_purchase(bounds))
-    return _as_flags(outcome_dates(history, window, orders, recurring))
+    parts = log_contributions(shop.log, shop.gateway, staging.is_purchase(bounds))
+    return split_into_funnels(fold(parts, "order_id"), shop.orders, shop.recurring)
+
+
+def try_funnels(log: DataFrame, gateway: DataFrame) -> DataFrame:
+    """The TRY rows of ``order_funnels``, which need no order table, with the time each ``began``."""
+    parts = log_contributions(log, gateway, F.lit(False))
+    return _unpack(fold(parts, "order_id"), _try_funnels(), "began")
+
+
+def by_method(funnels: DataFrame) -> DataFrame:
+    """Order outcomes: ``order_funnels`` as one row per funnel, order and method used."""
+    methods = rows_of(
+        named(
+            pmt_method=F.lit(method),
+            first_date=F.col("first_date"),
+            attempted=F.col(f"{metric}_attempted"),
+            success=F.col(f"{metric}_success"),
+        )
+        for metric, method in rules.METHOD_OF_METRIC.items()
+    )
+    return funnels.select("funnel", "order_id", methods).where(F.col("attempted").isNotNull())
 
 
-def try_outcomes(log: DataFrame, gateway: DataFrame) -> DataFrame:
-    """``order_outcomes`` of the two TRY funnels, which need neither order table."""
+def log_contributions(log: DataFrame, gateway: DataFrame, purchase: Column) -> DataFrame:
+    """The ``contributions`` of a raw log, with ``order_id`` and nothing else."""
     candidates = enrich.try_candidates(log)
-    window = staging.order_window(candidates)
-    entries = _entries(staging.staged_try_rows(log, gateway, window), window, _try_entry())
-    return _as_flags(_earliest(entries, window.keys))
+    classified = enrich.classify(candidates, enrich.packed_responses(gateway))
+    parts = contributions(classified, staging.order_window(candidates), purchase)
+    return parts.select("order_id", *FOLDS)
 
 
-def outcome_dates(
-    history: DataFrame, window: SlicedWindow, orders: DataFrame, recurring: DataFrame
-) -> DataFrame:
-    """For each funnel, order and method, the day it first had a row, an attempt and a success.
+def contributions(classified: DataFrame, window: SlicedWindow, purchase: Column) -> DataFrame:
+    """Add the columns of ``FOLDS``: what each row brings to its order, given the order's history.
 
-    Each slice of an order is reduced where it lies. Only those few rows meet the order tables, so
-    no order can skew the joins.
+    The bits are set from the labels before the shuffle, which keeps the rows narrow. History can
+    only take bits away: a lowered retry is no attempt, and an add-on is no main charge.
     """
-    entries = _entries(history, window, _try_entry(), _purchase_entry())
-    by_slice = _earliest(entries, [*window.partition_columns, "gateway_order_type"])
-    typed = resolve_order_type(by_slice.join(subscription_orders(orders), "order_id", "left"))
-    funnel = (
-        F.when(F.col("funnel") != _PURCHASE, F.col("funnel"))
-        .when(F.col("order_type") == rules.SUB, rules.SUB_FUNNEL.code)
-        .otherwise(rules.BUY_FUNNEL.code)
+    label, order_type = staging.labelled_try_stage(), F.col("gateway_order_type")
+    authorizing = enrich.is_auth() & label.isin(rules.AUTH_ORIGINAL, rules.AUTH_MODIFIED)
+    main_charge = purchase & (staging.labelled_purchase_stage() == rules.CAPTURE_FULL)
+    typed = {"buy": order_type == rules.BUY, "sub": order_type == rules.SUB}
+    typed["untyped"] = order_type.isNull()
+    charge = F.col("charge")
+    labelled = classified.withColumn("charge", _bits(counts_as_attempt())).withColumns(
+        {
+            "auth": F.when(authorizing, _bits(label == rules.AUTH_ORIGINAL)),
+            "shipping": F.when(label == rules.CAPTURE_SHIPPING, charge),
+            **{kind: F.when(main_charge & test, charge) for kind, test in typed.items()},
+        }
+    )
+    lost = F.when(staging.is_lowered_retry(), _ATTEMPTED * _EVERY_METHOD).otherwise(0)
+    history = staging.order_history(labelled, window, purchase)
+    return history.withColumn("addon", staging.is_addon()).withColumns(
+        {
+            "auth": F.col("auth").bitwiseAND(F.bitwise_not(lost)),
+            **{kind: F.when(~F.col("addon"), F.col(kind)) for kind in typed},
+            "has_auth": enrich.is_auth(),
+            "began": F.col("txn_time"),
+            "purchase_began": F.col("first_purchase_time"),
+        }
     )
-    return _earliest(keep_first_attempts(typed.withColumn("funnel", funnel), recurring), window.keys)
 
 
-def keep_first_attempts(rows: DataFrame, recurring: DataFrame) -> DataFrame:
-    """Drop the SUB funnel's rows of orders that have no first billing attempt on record."""
-    billed = first_attempt_orders(recurring).withColumn("first_attempt", F.lit(True))
-    kept = (F.col("funnel") != rules.SUB_FUNNEL.code) | F.col("first_attempt")
-    return rows.join(billed, "order_id", "left").where(kept).drop("first_attempt")
-
-
-def _try_entry() -> Column:
-    """What a row adds to a TRY funnel. It takes effect once the order has had an auth."""
-    stage = F.col("_try_stage")
-    shipping = stage == rules.CAPTURE_SHIPPING
-    authorizing = enrich.is_auth() & stage.isin(rules.AUTH_ORIGINAL, rules.AUTH_MODIFIED)
-    funnels = {rules.TRY_AUTH_FUNNEL.code: authorizing, rules.TRY_SHIP_FUNNEL.code: shipping}
-    effective = F.to_date(F.greatest("txn_time", "first_auth.txn_time"))
-    fields = named(
-        funnel=F.when(staging.in_try_order(), first_label(funnels)),
-        gateway_order_type=F.lit(None).cast("string"),
-        first_date=staging.first_date(),
-        present_on=F.coalesce(effective, F.lit(dt.date.max)),
-        attempted=F.when(shipping, counts_as_attempt()).otherwise(stage == rules.AUTH_ORIGINAL),
+def _bits(attempted: Column) -> Column:
+    flags = (
+        _PRESENT
+        + F.when(attempted, _ATTEMPTED).otherwise(0)
+        + F.when(F.col("succeeded"), _SUCCESS).otherwise(0)
     )
-    return F.struct(*fields)
-
-
-def _purchase_entry() -> Column:
-    """What a row adds to BUY or SUB; which of the two is settled later, per order."""
-    main_charge = F.col("is_purchase") & (staging.purchase_stage() == rules.CAPTURE_FULL)
-    fields = named(
-        funnel=F.when(main_charge, _PURCHASE),
-        gateway_order_type=F.col("gateway_order_type"),
-        first_date=F.to_date("first_purchase_time"),
-        present_on=F.to_date("txn_time"),
-        attempted=counts_as_attempt(),
-    )
-    return F.struct(*fields)
+    return F.call_function("shiftleft", flags, _BITS_PER_METHOD * F.col("method_no"))
 
 
-def _entries(history: DataFrame, window: SlicedWindow, *entries: Column) -> DataFrame:
-    day = F.col("present_on")
-    return (
-        history.withColumn("_try_stage", staging.try_stage())
-        .select(*window.partition_columns, "pmt_method", "succeeded", F.inline(F.array(*entries)))
-        .where(F.col("funnel").isNotNull())
-        .withColumn("attempted_on", F.when(F.col("attempted"), day))
-        .withColumn("success_on", F.when(F.col("succeeded"), day))
-    )
+def fold(parts: DataFrame, *keys: Column | str) -> DataFrame:
+    """Combine ``contributions`` by ``keys``. A hot order is reduced before the shuffle."""
+    return parts.groupBy(*keys).agg(*(combine(name).alias(name) for name, combine in FOLDS.items()))
 
 
-def _earliest(entries: DataFrame, keys: list[str]) -> DataFrame:
-    grouped = entries.groupBy("funnel", *keys, "pmt_method", "first_date")
-    return grouped.agg(*(F.min(name).alias(name) for name in _MILESTONES))
+def split_into_funnels(
+    folded: DataFrame, orders: DataFrame, recurring: DataFrame, *kept: str
+) -> DataFrame:
+    """Turn folded orders into ``order_funnels`` rows, carrying along the columns in ``kept``.
 
+    Charges that the gateway left untyped are SUB in a marked order and BUY in any other. SUB
+    takes only orders with a first billing attempt, which leaves dunning retries out.
+    """
+    billed = first_attempt_orders(recurring).withColumn("first_attempt", F.lit(True))
+    known = folded.join(subscription_orders(orders), "order_id", "left").join(billed, "order_id", "left")
+
+    def with_untyped(kind: str, applies: Column) -> Column:
+        untyped = F.when(applies, F.col("untyped"))
+        return F.coalesce(kind, F.lit(0)).bitwiseOR(F.coalesce(untyped, F.lit(0)))
+
+    buy = with_untyped("buy", F.isnull("mark"))
+    sub = F.when(F.col("first_attempt"), with_untyped("sub", F.isnotnull("mark")))
+    purchases = {rules.BUY_FUNNEL: (buy, "purchase_began"), rules.SUB_FUNNEL: (sub, "purchase_began")}
+    return _unpack(known, _try_funnels() | purchases, *kept)
+
+
+def _try_funnels() -> dict[rules.Funnel, tuple[Column, str]]:
+    shipping = F.when(F.col("has_auth"), F.col("shipping"))
+    return {rules.TRY_AUTH_FUNNEL: (F.col("auth"), "began"), rules.TRY_SHIP_FUNNEL: (shipping, "began")}
 
-def _as_flags(dates: DataFrame) -> DataFrame:
-    flags = named(attempted=F.isnotnull("attempted_on"), success=F.isnotnull("success_on"))
-    return dates.select(*OUTCOME_KEY, "first_date", *flags)
+
+def _unpack(folded: DataFrame, funnels: dict[rules.Funnel, tuple[Column, str]], *kept: str) -> DataFrame:
+    """A row for each funnel whose bits are not empty, given with the column of its start time."""
+
+    def has(mask: int) -> Column:
+        return F.col("bits").bitwiseAND(mask) != 0
+
+    attempted = has(_ATTEMPTED * _EVERY_METHOD)
+    flags = {"attempted": attempted, "success": attempted & has(_SUCCESS * _EVERY_METHOD)}
+    for number, metric in enumerate(rules.METHOD_OF_METRIC):
+        shift = _BITS_PER_METHOD * number
+        used = has(_PRESENT << shift)
+        flags[f"{metric}_attempted"] = F.when(used, has(_ATTEMPTED << shift))
+        flags[f"{metric}_success"] = F.when(used, has(_SUCCESS << shift))
+
+    memberships = rows_of(
+        named(funnel=F.lit(funnel.code), bits=bits, start=F.col(start))
+        for funnel, (bits, start) in funnels.items()
+    )
+    rows = folded.select("order_id", *kept, memberships).where(F.col("bits") != 0)
+    return rows.select("funnel", "order_id", *kept, *named(first_date=F.to_date("start"), **flags))

@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch import rules
-from tillwatch.functions.columns import named
+from tillwatch.functions.columns import named, rows_of
 from tillwatch.operators.enrich import DateRange
+from tillwatch.sources.scratch import materialize
 
-PERIOD_KEY = ("report_date", "sort_order")
+PERIOD_COLUMNS = ("report_date", "period", "sort_order", "d_start", "d_end")
 
 _ONE_DAY = dt.timedelta(days=1)
 
@@ -49,11 +50,11 @@ def comparison_periods(dates: DataFrame, week_label: str = rules.LAST_WEEK.label
         rules.LAST_WEEK._replace(label=week_label): (F.date_sub(day, rules.BASELINE_DAYS), day_before),
         rules.YESTERDAY: (day, day),
     }
-    rows = [
-        named(period=F.lit(period.label), sort_order=F.lit(period.sort_order), d_start=start, d_end=end)
-        for period, (start, end) in spans.items()
-    ]
-    return dates.select(day, F.inline(F.array(*(F.struct(*fields) for fields in rows))))
+    periods = rows_of(
+        named(period=F.lit(p.label), sort_order=F.lit(p.sort_order), d_start=start, d_end=end)
+        for p, (start, end) in spans.items()
+    )
+    return dates.select(day, periods)
 
 
 def periods_as_of(
@@ -73,32 +74,25 @@ def logged_dates(log: DataFrame) -> DataFrame:
 def tag_periods(rows: DataFrame, periods: DataFrame, date: str = "first_date") -> DataFrame:
     """Repeat each row for every period that contains its ``date``.
 
-    Spelling out a period's days, 31 at most, turns the range test into an equi-join.
+    Days without a row stay, as nulls, so that no period goes missing when ``per_period`` adds them
+    up. Spelling out a period's days, 31 at most, turns the range test into an equi-join.
     """
-    days = periods.where(F.col("d_start") <= F.col("d_end")).select(
-        *PERIOD_KEY, "period", F.explode(F.sequence("d_start", "d_end")).alias(date)
-    )
-    return rows.join(days, date)
+    days = F.when(F.col("d_start") <= F.col("d_end"), F.sequence("d_start", "d_end"))
+    return periods.withColumn(date, F.explode_outer(days)).join(rows, date, "left")
 
 
-def join_period_spine(periods: DataFrame, measures: DataFrame) -> DataFrame:
-    """Give every period a row; one without ``measures`` gets nulls, which differ from zeros."""
-    return periods.join(measures, list(PERIOD_KEY), "left")
+def per_period(tagged: DataFrame, *measures: Column) -> DataFrame:
+    """Aggregate ``tag_periods``. An empty period has null sums, which differ from zeros."""
+    return tagged.groupBy(*PERIOD_COLUMNS).agg(*measures)
 
 
 def sort_periods(report: DataFrame) -> DataFrame:
-    """Put one date's report in reading order, yesterday first, and drop the sorting keys."""
-    return report.orderBy(F.desc("sort_order")).drop(*PERIOD_KEY)
+    """Put one date's report in reading order, yesterday first. The labels are numbered to sort."""
+    return report.orderBy(F.desc("Period"))
 
 
 def report_periods(log: DataFrame) -> DataFrame:
     """The periods of every logged date, with the number of transactions that each covers."""
-    dates = logged_dates(log)
-    periods = comparison_periods(dates)
-    covered = tag_periods(dates.withColumnRenamed("report_date", "txn_date"), periods, "txn_date")
-    totals = covered.groupBy(*PERIOD_KEY).agg(F.sum("txn_count").alias("txn_count"))
-    return (
-        join_period_spine(periods, totals)
-        .select("report_date", "period", "sort_order", "d_start", "d_end", "txn_count")
-        .fillna({"txn_count": 0})
-    )
+    dates = materialize(logged_dates(log))
+    covered = tag_periods(dates.toDF("txn_date", "rows"), comparison_periods(dates), "txn_date")
+    return per_period(covered, F.coalesce(F.sum("rows"), F.lit(0)).alias("txn_count"))

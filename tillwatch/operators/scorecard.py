@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch import rules
-from tillwatch.functions.columns import all_labels, any_row, first_label, named
+from tillwatch.functions.columns import all_labels, any_row, first_label, named, rows_of
 from tillwatch.functions.rates import delta_pp, delta_text, rate_text, status_of, trend_of
 
 REQUIRED_PERIODS = sorted(period.name for period in rules.PERIODS)
@@ -42,7 +42,7 @@ def unpivot_report(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
         for funnel in rules.FUNNELS
         for metric in rules.METRICS
     ]
-    return reports.select(*keys, "period", F.inline(F.array(*(F.struct(*cell) for cell in cells))))
+    return reports.select(*keys, "period", rows_of(cells))
 
 
 def _in_period(period: rules.Period, column: str) -> Column:
@@ -65,14 +65,14 @@ def scorecard(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
     }
     figures = [f"{metric}{suffix}" for metric in rules.METRICS for suffix in ("", "_baseline")]
 
-    def row_of(funnel: rules.Funnel) -> Column:
+    def row_of(funnel: rules.Funnel) -> list[Column]:
         values = (F.col(f"{funnel.code}_{figure}").alias(figure) for figure in figures)
-        return F.struct(F.lit(funnel.title).alias("funnel"), *values)
+        return [F.lit(funnel.title).alias("funnel"), *values]
 
     by_funnel = (
         reports.where(F.col("period").isin(REQUIRED_PERIODS))
         .withColumns(baselines)
-        .select(*keys, "period", F.inline(F.array(*map(row_of, rules.FUNNELS))))
+        .select(*keys, "period", rows_of(map(row_of, rules.FUNNELS)))
     )
     graded = F.col("period") == rules.YESTERDAY.name
     deltas = {m: delta_pp(F.col(m), F.col(f"{m}_baseline")) for m in rules.METRICS}
@@ -90,11 +90,11 @@ def scorecard(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
 def funnel_headlines(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The line over each funnel's table, with yesterday's ``attempts`` that it quotes."""
 
-    def row_of(funnel: rules.Funnel) -> Column:
+    def row_of(funnel: rules.Funnel) -> list[Column]:
         attempts = F.col(f"{funnel.code}_Total")
         ending = " attempts yesterday" + (f"  ({funnel.note})" if funnel.note else "")
         headline = F.concat(F.lit(f"{funnel.title} - "), F.format_number(attempts, 0), F.lit(ending))
-        return F.struct(*named(funnel=F.lit(funnel.title), attempts=attempts, headline=headline))
+        return named(funnel=F.lit(funnel.title), attempts=attempts, headline=headline)
 
     yesterday = reports.where(F.col("period") == rules.YESTERDAY.name)
-    return yesterday.select(*keys, F.inline(F.array(*map(row_of, rules.FUNNELS))))
+    return yesterday.select(*keys, rows_of(map(row_of, rules.FUNNELS)))

@@ -12,6 +12,7 @@ group the plan is the plain window.
 from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -49,11 +50,20 @@ class Measure:
         return replace(self, skips_ties=True)
 
 
-def _folded(value: Column, fold: Callable, combine: Callable, until: int) -> Measure:
+def _whole_group(value: Column, fold: Callable) -> Measure:
     def over(column: Column, window: WindowSpec) -> Column:
-        return fold(column).over(window.rowsBetween(Window.unboundedPreceding, until))
+        everything = window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return fold(column).over(everything)
 
-    return Measure(lambda window: over(value, window), lambda _: fold(value), over, combine)
+    # The fold over all slices already includes the row's own.
+    return Measure(partial(over, value), lambda _: fold(value), over, lambda near, far: F.coalesce(far, near))
+
+
+def _looking_back(value: Column, fold: Callable, combine: Callable) -> Measure:
+    def over(column: Column, window: WindowSpec) -> Column:
+        return fold(column).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+    return Measure(partial(over, value), lambda _: fold(value), over, combine)
 
 
 def _neighbour(value: Column, shift: Callable, edge: Callable) -> Measure:
@@ -69,27 +79,33 @@ def _neighbour(value: Column, shift: Callable, edge: Callable) -> Measure:
 
 def group_min(value: Column) -> Measure:
     """The smallest value in the row's group."""
-    return _folded(value, F.min, F.least, Window.unboundedFollowing)
+    return _whole_group(value, F.min)
 
 
 def group_max(value: Column) -> Measure:
     """The largest value in the row's group."""
-    return _folded(value, F.max, F.greatest, Window.unboundedFollowing)
+    return _whole_group(value, F.max)
 
 
 def group_sum(value: Column) -> Measure:
     """The sum over the row's group."""
-    return _folded(value, F.sum, _add, Window.unboundedFollowing)
+    return _whole_group(value, F.sum)
+
+
+def group_first(value: Column) -> Measure:
+    """The first value in the row's group that is not null."""
+    measure = _whole_group(value, partial(F.first, ignorenulls=True))
+    return replace(measure, slice_summary=lambda at: F.min_by(value, F.when(value.isNotNull(), at)))
 
 
 def max_before(value: Column) -> Measure:
     """The largest value among the earlier rows; null if there is none."""
-    return _folded(value, F.max, F.greatest, -1)
+    return _looking_back(value, F.max, F.greatest)
 
 
 def sum_before(value: Column) -> Measure:
     """The sum over the earlier rows; 0 if there are none."""
-    return _folded(value, F.sum, _add, -1)
+    return _looking_back(value, F.sum, _add)
 
 
 def previous(value: Column) -> Measure:

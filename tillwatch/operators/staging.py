@@ -13,7 +13,13 @@ from tillwatch.functions.times import business_time, whole_minutes_between
 from tillwatch.operators import enrich
 from tillwatch.operators.enrich import DateRange, is_auth, is_paypal, is_receipt
 from tillwatch.operators.orders import resolve_order_type, subscription_orders
-from tillwatch.operators.sliced_window import SlicedWindow, group_max, group_min, max_before
+from tillwatch.operators.sliced_window import (
+    SlicedWindow,
+    group_first,
+    group_max,
+    group_min,
+    max_before,
+)
 
 TIME_ORDER = ("txn_time", "txn_id")
 
@@ -39,16 +45,15 @@ def order_history(rows: DataFrame, window: SlicedWindow, purchase: Column) -> Da
     Only rows for which ``purchase`` holds take part in the purchase facts. Facts that a query
     does not go on to use are pruned from its plan.
     """
-    time, succeeded = F.col("txn_time"), F.col("succeeded")
-    purchased = F.col("is_purchase")
+    time, amount, succeeded = F.col("txn_time"), F.col("amount"), F.col("succeeded")
     return window.annotate(
-        rows.withColumn("is_purchase", is_true(purchase)),
+        rows.withColumn("by_paypal", is_paypal()),
         first_time=group_min(time),
-        first_auth=group_min(F.when(is_auth(), F.struct(*TIME_ORDER, "amount"))),
-        first_failed_auth=group_min(F.when(is_auth() & ~succeeded, F.struct(*TIME_ORDER))),
+        first_auth_amount=group_first(F.when(is_auth(), amount)),
+        prior_failed_auth=max_before(is_auth() & ~succeeded).skipping_ties(),
         last_large_receipt_time=group_max(F.when(is_large_receipt(), time)),
-        first_purchase_time=group_min(F.when(purchased, time)),
-        prior_max_paid=max_before(F.when(purchased & succeeded, F.col("amount"))).skipping_ties(),
+        first_purchase_time=group_min(F.when(purchase, time)),
+        prior_max_paid=max_before(F.when(purchase & succeeded, amount)).skipping_ties(),
     )
 
 
@@ -57,23 +62,8 @@ def is_large_receipt() -> Column:
     return is_receipt() & (F.col("amount") > rules.SHIPPING_LIMIT)
 
 
-def in_try_order() -> Column:
-    """Whether the row's order has an auth, which is what makes it try-before-you-buy."""
-    return F.col("first_auth").isNotNull()
-
-
-def first_date() -> Column:
-    """The UTC date on which a TRY order began. The daily report counts the order there."""
-    return F.to_date("first_time")
-
-
-def first_local_date() -> Column:
-    """The business date on which a TRY order began. The deep dive counts the order there."""
-    return F.to_date(business_time(F.col("first_time")))
-
-
 def labelled_try_stage() -> Column:
-    """The gateway's label, or else the stage that type and amount suggest."""
+    """The gateway's label, or else the stage that type and amount suggest in a TRY order."""
     guesses = {
         rules.AUTH_ORIGINAL: is_auth(),
         rules.CAPTURE_SHIPPING: F.col("amount") < rules.SHIPPING_LIMIT,
@@ -81,28 +71,21 @@ def labelled_try_stage() -> Column:
     return F.coalesce("gateway_sub_type", first_label(guesses, otherwise=rules.CAPTURE_FOLLOW_UP))
 
 
-def follows_failed_auth() -> Column:
-    """Whether an earlier auth of the order failed, by any method."""
-    return is_true(F.col("first_failed_auth") < F.struct(*TIME_ORDER))
+def labelled_purchase_stage() -> Column:
+    """The gateway's label, or else the main charge."""
+    return F.coalesce("gateway_sub_type", F.lit(rules.CAPTURE_FULL))
 
 
-def try_stage() -> Column:
-    """The labelled stage, with PayPal's unlabelled retries for a lower amount set apart."""
-    label = labelled_try_stage()
-    lowered = follows_failed_auth() & (F.col("amount") < F.col("first_auth.amount"))
-    modified = is_paypal() & is_auth() & (label == rules.AUTH_ORIGINAL) & lowered
-    return F.when(modified, rules.AUTH_MODIFIED).otherwise(label)
+def is_lowered_retry() -> Column:
+    """Whether a PayPal auth asks for less than the first one, after a failure by any method."""
+    lowered = F.col("amount") < F.col("first_auth_amount")
+    return is_true(F.col("by_paypal") & is_auth() & F.col("prior_failed_auth") & lowered)
 
 
 def is_paypal_followup() -> Column:
     """Whether the row is the order's latest receipt above the shipping limit, paid by PayPal."""
     latest = F.col("txn_time") == F.col("last_large_receipt_time")
-    return is_true(is_paypal() & is_large_receipt() & latest)
-
-
-def labelled_purchase_stage() -> Column:
-    """The gateway's label, or else the main charge."""
-    return F.coalesce("gateway_sub_type", F.lit(rules.CAPTURE_FULL))
+    return is_true(F.col("by_paypal") & is_large_receipt() & latest)
 
 
 def minutes_since_first_purchase() -> Column:
@@ -110,58 +93,57 @@ def minutes_since_first_purchase() -> Column:
     return whole_minutes_between(F.col("first_purchase_time"), F.col("txn_time"))
 
 
-def purchase_stage() -> Column:
-    """The labelled stage, with add-on charges that pose as the main charge set apart.
-
-    On PayPal an add-on shows by coming late; elsewhere by exceeding all that was paid before.
-    """
-    label = labelled_purchase_stage()
+def is_addon() -> Column:
+    """Whether a purchase looks like an add-on: late on PayPal, elsewhere above all paid before."""
     late = minutes_since_first_purchase() > rules.POST_PURCHASE_MINUTES
-    added_on = F.when(is_paypal(), late).otherwise(F.col("amount") > F.col("prior_max_paid"))
-    relabel = (label == rules.CAPTURE_FULL) & added_on
-    return F.when(relabel, rules.CAPTURE_POST_PURCHASE).otherwise(label)
+    larger = F.col("amount") > F.col("prior_max_paid")
+    return is_true(F.when(F.col("by_paypal"), late).otherwise(larger))
 
 
-def staged_try_rows(
-    log: DataFrame, gateway: DataFrame, window: SlicedWindow | None = None
-) -> DataFrame:
-    """Classified rows of TRY orders with ``stage``, ``is_followup`` and both first dates.
+def stage_try_rows(classified: DataFrame, window: SlicedWindow) -> DataFrame:
+    """The rows of orders that have an auth, with ``stage``, ``is_followup`` and two first dates.
 
-    Pass the ``window`` in order to run further measures on the result without another shuffle.
+    The daily report counts an order on its UTC ``first_date``, the deep dive on its
+    ``first_local_date`` in business time.
     """
-    candidates = enrich.try_candidates(log)
-    rows = enrich.classify(candidates, enrich.distinct_responses(gateway))
-    history = order_history(rows, window or order_window(candidates), F.lit(False))
-    return history.where(in_try_order()).select(
-        "*",
-        *named(
-            stage=try_stage(),
-            is_followup=is_paypal_followup(),
-            first_date=first_date(),
-            first_local_date=first_local_date(),
-        ),
+    label, began = labelled_try_stage(), F.col("first_time")
+    modified = (label == rules.AUTH_ORIGINAL) & is_lowered_retry()
+    history = order_history(classified, window, F.lit(False))
+    return history.where(F.col("first_auth_amount").isNotNull()).withColumns(
+        {
+            "stage": F.when(modified, rules.AUTH_MODIFIED).otherwise(label),
+            "is_followup": is_paypal_followup(),
+            "first_date": F.to_date(began),
+            "first_local_date": F.to_date(business_time(began)),
+        }
     )
 
 
-def staged_purchase_rows(
-    log: DataFrame, gateway: DataFrame, orders: DataFrame, bounds: DateRange | None = None
-) -> DataFrame:
-    """Classified BUY and SUB receipts with ``order_type``, ``stage`` and ``first_date``.
-
-    Rows outside ``bounds`` play no part, so an older order is dated by its first row inside.
-    """
-    candidates = enrich.purchase_candidates(log, bounds)
-    rows = enrich.classify(candidates, enrich.distinct_responses(gateway)).where(is_purchase())
-    window = order_window(candidates)
-    staged = order_history(rows, window, F.lit(True)).withColumns(
-        {"stage": purchase_stage(), "first_date": F.to_date("first_purchase_time")}
+def stage_purchases(classified: DataFrame, window: SlicedWindow, orders: DataFrame) -> DataFrame:
+    """The BUY and SUB receipts, with ``order_type``, ``stage`` and ``first_date``."""
+    label = labelled_purchase_stage()
+    added_on = (label == rules.CAPTURE_FULL) & is_addon()
+    staged = order_history(classified.where(is_purchase()), window, F.lit(True)).withColumns(
+        {
+            "stage": F.when(added_on, rules.CAPTURE_POST_PURCHASE).otherwise(label),
+            "first_date": F.to_date("first_purchase_time"),
+        }
     )
     return resolve_order_type(window.attach(staged, subscription_orders(orders)))
 
 
+def purchases(log: DataFrame, gateway: DataFrame, orders: DataFrame) -> DataFrame:
+    """``stage_purchases`` over all history, without the repeats that a listing keeps."""
+    receipts = enrich.purchase_candidates(log)
+    classified = enrich.classify(receipts, enrich.packed_responses(gateway))
+    return stage_purchases(classified, order_window(receipts), orders)
+
+
 def try_transactions(log: DataFrame, gateway: DataFrame) -> DataFrame:
     """List the staged transactions of TRY orders, once per gateway response."""
-    rows = staged_try_rows(log, gateway).select(
+    candidates = enrich.try_candidates(log)
+    classified = enrich.classify_verbatim(candidates, gateway)
+    rows = stage_try_rows(classified, order_window(candidates)).select(
         "txn_id",
         "order_id",
         "txn_time",
@@ -182,8 +164,13 @@ def try_transactions(log: DataFrame, gateway: DataFrame) -> DataFrame:
 def purchase_transactions(
     log: DataFrame, gateway: DataFrame, orders: DataFrame, bounds: DateRange | None = None
 ) -> DataFrame:
-    """List the staged BUY and SUB receipts, once per gateway response."""
-    rows = staged_purchase_rows(log, gateway, orders, bounds).select(
+    """List the staged BUY and SUB receipts, once per gateway response.
+
+    Rows outside ``bounds`` play no part, so an older order is dated by its first row inside.
+    """
+    receipts = enrich.purchase_candidates(log, bounds)
+    classified = enrich.classify_verbatim(receipts, gateway)
+    rows = stage_purchases(classified, order_window(receipts), orders).select(
         "txn_id",
         "order_id",
         "txn_time",

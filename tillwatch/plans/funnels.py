@@ -7,6 +7,10 @@ from tillwatch.operators import counts, deep_dive, enrich, outcomes, staging
 from tillwatch.sources.tables import read_payments, read_shop, scan_orders
 
 
+def _funnels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return outcomes.order_funnels(read_shop(spark, data_dir))
+
+
 def classified_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log joined to the gateway's responses, with outcome, fraud flag and method."""
     return enrich.classified_transactions(*read_payments(spark, data_dir))
@@ -25,7 +29,7 @@ def purchase_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each order was attempted and paid, by funnel and method: the facts behind all rates."""
-    return outcomes.order_outcomes(read_shop(spark, data_dir))
+    return outcomes.by_method(_funnels(spark, data_dir))
 
 
 def try_order_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +39,7 @@ def try_order_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_funnel_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each funnel's counts and rates, overall and by method, for every day."""
-    return counts.daily_rates(counts.daily_counts(order_outcomes(spark, data_dir)))
+    return counts.daily_rates(counts.daily_counts(_funnels(spark, data_dir)))
 
 
 def daily_traffic_lights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +60,7 @@ def delta_significance(spark: SparkSession, data_dir: str) -> DataFrame:
 def site_part_traffic_lights(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily grades for each part of the site, to catch drops that the shop-wide rate hides."""
     shop = read_shop(spark, data_dir)
-    return trends.site_part_traffic_lights(outcomes.order_outcomes(shop), shop.orders)
+    return trends.site_part_traffic_lights(outcomes.order_funnels(shop), shop.orders)
 
 
 def rate_change_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,12 +76,12 @@ def rate_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
 def funnel_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rates for every combination of month, site part and method, with subtotals."""
     shop = read_shop(spark, data_dir)
-    return breakdowns.funnel_rate_cube(outcomes.order_outcomes(shop), shop.orders)
+    return breakdowns.funnel_rate_cube(outcomes.order_funnels(shop), shop.orders)
 
 
 def fraud_exclusion_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud-blocked card orders that the rates leave out, and the rates with them."""
-    return breakdowns.fraud_exclusion_impact(order_outcomes(spark, data_dir))
+    return breakdowns.fraud_exclusion_impact(_funnels(spark, data_dir))
 
 
 def funnel_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +96,8 @@ def failed_order_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def timezone_attribution_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """TRY auth figures by UTC day beside those by business day."""
-    return try_orders.timezone_attribution_shift(*read_payments(spark, data_dir))
+    funnels = outcomes.try_funnels(*read_payments(spark, data_dir))
+    return try_orders.timezone_attribution_shift(funnels)
 
 
 def try_cohort_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,12 +113,12 @@ def modified_auth_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
 def sub_rates_by_attempt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscription success by number of billing attempts, dunning retries included."""
     log, gateway, orders, recurring = read_shop(spark, data_dir)
-    purchases = staging.staged_purchase_rows(log, gateway, orders)
+    purchases = staging.purchases(log, gateway, orders)
     return revenue.sub_rates_by_attempt(purchases, recurring)
 
 
 def post_purchase_uptake(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often post-purchase add-ons are tried and paid, and what they bring in."""
     log, gateway = read_payments(spark, data_dir)
-    purchases = staging.staged_purchase_rows(log, gateway, scan_orders(spark, data_dir))
+    purchases = staging.purchases(log, gateway, scan_orders(spark, data_dir))
     return revenue.post_purchase_uptake(purchases)

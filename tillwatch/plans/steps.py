@@ -88,7 +88,7 @@ def _per_response(rows: DataFrame, gateway: DataFrame, *shown: Column | str) ->
 
 def _classified(log: DataFrame, data_dir: str, *shown: Column | str) -> DataFrame:
     gateway = scan_gateway_report(log.sparkSession, data_dir)
-    return _per_response(enrich.classify(log, enrich.distinct_responses(gateway)), gateway, *shown)
+    return _per_response(enrich.classify_verbatim(log, gateway), gateway, *shown)
 
 
 def join_gateway(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,8 +105,8 @@ def resolve_success(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def flag_fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each response's message speaks of fraud."""
-    flagged = enrich.flag_fraud(scan_gateway_report(spark, data_dir))
-    return flagged.select("token", "gateway_succeeded", "fraud_flag")
+    flag = enrich.mentions_fraud().alias("fraud_flag")
+    return scan_gateway_report(spark, data_dir).select("token", "gateway_succeeded", flag)
 
 
 def classify_try_stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,13 +123,14 @@ def classify_purchase_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_payment_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payment method read from each transaction's free text."""
-    rows = enrich.classify_payment_method(scan_transactions(spark, data_dir))
-    return rows.select("txn_id", "ec_type", "pmt_method")
+    method = enrich.method_name(enrich.method_number()).alias("pmt_method")
+    return scan_transactions(spark, data_dir).select("txn_id", "ec_type", method)
 
 
 def classify_provider(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each transaction went through PayPal or the gateway."""
-    return enrich.classify_provider(classify_payment_method(spark, data_dir))
+    shown = {"provider": enrich.provider(), "is_paypal": enrich.is_paypal()}
+    return classify_payment_method(spark, data_dir).withColumns(shown)
 
 
 def classify_gateway_method(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,13 +160,16 @@ def keep_buy_and_sub(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _try_history(spark: SparkSession, data_dir: str, *shown: Column | str) -> DataFrame:
-    log, gateway = tables.read_payments(spark, data_dir)
-    return _per_response(staging.staged_try_rows(log, gateway), gateway, *shown)
+    log, gateway = try_candidates(spark, data_dir), scan_gateway_report(spark, data_dir)
+    rows = staging.stage_try_rows(enrich.classify_verbatim(log, gateway), staging.order_window(log))
+    return _per_response(rows, gateway, *shown)
 
 
 def _purchase_history(spark: SparkSession, data_dir: str, *shown: Column | str) -> DataFrame:
     log, gateway = tables.read_payments(spark, data_dir)
-    rows = staging.staged_purchase_rows(log, gateway, scan_orders(spark, data_dir))
+    receipts = enrich.purchase_candidates(log)
+    classified, window = enrich.classify_verbatim(receipts, gateway), staging.order_window(receipts)
+    rows = staging.stage_purchases(classified, window, scan_orders(spark, data_dir))
     return _per_response(rows, gateway, *shown)
 
 
@@ -186,13 +190,12 @@ def order_first_local_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prior_failed_auth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether a failed auth precedes each TRY row."""
-    return _try_history(spark, data_dir, staging.follows_failed_auth().alias("prior_failed_auth"))
+    return _try_history(spark, data_dir, "prior_failed_auth").fillna(False)
 
 
 def first_auth_amount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each TRY row's amount beside that of its order's first auth."""
-    first = F.col("first_auth.amount").alias("first_auth_amount")
-    return _try_history(spark, data_dir, "amount", first)
+    return _try_history(spark, data_dir, "amount", "first_auth_amount")
 
 
 def detect_modified_auth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -227,12 +230,12 @@ def detect_post_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _outcomes(spark: SparkSession, data_dir: str, *funnels: rules.Funnel) -> DataFrame:
-    rows = outcomes.order_outcomes(tables.read_shop(spark, data_dir))
+    rows = outcomes.by_method(outcomes.order_funnels(tables.read_shop(spark, data_dir)))
     return rows.where(F.col("funnel").isin([funnel.code for funnel in funnels]))
 
 
 def _try_outcomes(spark: SparkSession, data_dir: str, funnel: rules.Funnel) -> DataFrame:
-    rows = outcomes.try_outcomes(*tables.read_payments(spark, data_dir))
+    rows = outcomes.by_method(outcomes.try_funnels(*tables.read_payments(spark, data_dir)))
     return rows.where(F.col("funnel") == funnel.code)
 
 
@@ -263,9 +266,8 @@ def keep_first_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def collapse_methods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order once per funnel, whichever methods it used."""
-    flags = named(attempted=F.col("Overall_attempts") == 1, success=F.col("Overall_successes") == 1)
-    collapsed = counts.collapse_methods(_outcomes(spark, data_dir, *rules.FUNNELS))
-    return collapsed.select("funnel", "order_id", "first_date", *flags)
+    funnels = outcomes.order_funnels(tables.read_shop(spark, data_dir))
+    return funnels.select("funnel", "order_id", "first_date", "attempted", "success")
 
 
 def gateway_auth_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -302,16 +304,16 @@ def period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tag_periods(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The order outcomes that each period of a report counts."""
-    rows = outcomes.order_outcomes(tables.read_shop(spark, data_dir), periods.period_bounds(as_of))
-    tagged = periods.tag_periods(rows, periods.periods_as_of(spark, as_of))
+    funnels = daily_report.reported_funnels(tables.read_shop(spark, data_dir), as_of)
+    calendar = periods.periods_as_of(spark, as_of)
+    tagged = periods.tag_periods(outcomes.by_method(funnels), calendar).where(F.isnotnull("funnel"))
     return tagged.select("period", *outcomes.OUTCOME_KEY, "attempted", "success")
 
 
 def _auths_by_period(log: DataFrame, calendar: DataFrame) -> DataFrame:
     daily = periods.logged_dates(log.where(enrich.is_auth())).toDF("txn_date", "auths")
-    tagged = periods.tag_periods(daily, calendar, "txn_date").groupBy(*periods.PERIOD_KEY)
-    rows = periods.join_period_spine(calendar, tagged.agg(F.sum("auths").alias("auths")))
-    return rows.select(*periods.PERIOD_KEY, "period", "auths")
+    tagged = periods.tag_periods(daily, calendar, "txn_date")
+    return periods.per_period(tagged, F.sum("auths").alias("auths"))
 
 
 def join_period_spine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -322,7 +324,8 @@ def join_period_spine(spark: SparkSession, data_dir: str) -> DataFrame:
 def sort_periods(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Auths in the four periods of one report, in reading order."""
     calendar = periods.periods_as_of(spark, as_of)
-    return periods.sort_periods(_auths_by_period(try_candidates(spark, data_dir), calendar))
+    auths = _auths_by_period(try_candidates(spark, data_dir), calendar)
+    return periods.sort_periods(auths.select("period", "auths"))
 
 
 # Rates

@@ -29,6 +29,15 @@ CAPTURE_FOLLOW_UP = "CAPTURE_FOLLOW_UP"
 FORCE_CAPTURE = "FORCE_CAPTURE"
 CAPTURE_FULL = "CAPTURE_FULL"
 CAPTURE_POST_PURCHASE = "CAPTURE_POST_PURCHASE"
+STAGES = (
+    AUTH_ORIGINAL,
+    AUTH_MODIFIED,
+    CAPTURE_SHIPPING,
+    CAPTURE_FOLLOW_UP,
+    FORCE_CAPTURE,
+    CAPTURE_FULL,
+    CAPTURE_POST_PURCHASE,
+)
 
 # Order types that are purchases.
 BUY = "BUY"
@@ -39,6 +48,7 @@ CREDIT_CARD = "Credit Card"
 APPLE_PAY = "Apple Pay"
 PAYPAL = "PayPal"
 METHOD_OF_METRIC = {"CC": CREDIT_CARD, "AP": APPLE_PAY, "PP": PAYPAL}
+METHODS = tuple(METHOD_OF_METRIC.values())
 OVERALL = "Overall"
 METRICS = (OVERALL, *METHOD_OF_METRIC)
 

@@ -6,6 +6,8 @@ SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Splitting a hot join key is worth the shuffle that it may add afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Joins hash instead of sorting once the shuffle has shown every partition to be this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Per-order stream state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.times import minutes, utc_instant
 from tillwatch.operators import enrich
-from tillwatch.operators.sliced_window import sample_hot_groups
 from tillwatch.sources.schemas import GATEWAY_REPORT, TRANSACTIONS
 from tillwatch.sources.stored_table import StoredTable
 from tillwatch.sources.tables import read_table, stream_table
@@ -90,7 +89,6 @@ def run(
 def _pinned_hot_tokens(table: StoredTable, log: DataFrame) -> list[int]:
     """The tokens that were hot at the first start. Join state is laid out by them, so they stay."""
     if not table.exists():
-        hashes = sorted({pick.group for pick in sample_hot_groups(log.select("token").dropna(), ["token"])})
-        found = F.explode(F.lit(hashes).cast("array<bigint>")).alias("hash")
+        found = F.explode(F.lit(enrich.hot_tokens(log)).cast("array<bigint>")).alias("hash")
         table.replace(log.sparkSession.range(1, numPartitions=1).select(found), "sample")
     return [row.hash for row in table.read().collect()]

@@ -25,7 +25,7 @@ def run(spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = CATCH_
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         counts = (
-            settle_attempts(batch, for_tokens_of(batch, summaries))
+            settle_attempts(batch, for_tokens_of(batch, batch_id, summaries))
             .withColumn("hour_start", hour_start(F.col("txn_time")))
             .groupBy(*hours.keys)
             .agg(*attempt_counts(), fraud_failure_count())

@@ -38,6 +38,12 @@ def batch_label(batch_id: int) -> str:
     return f"batch-{batch_id}"
 
 
+def append_batch(rows: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """Add a batch's rows to a growing table and return all of it. A replay overwrites its own."""
+    rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path).drop("batch")
+
+
 def accumulate(
     totals: StoredTable, batch_id: int, added: DataFrame, removed: DataFrame | None = None
 ) -> None:
@@ -60,9 +66,12 @@ def accumulate(
     totals.replace(sums.where(F.greatest(*(F.col(m.name) != 0 for m in measures))), label)
 
 
-def for_tokens_of(batch: DataFrame, by_token: DataFrame) -> DataFrame:
+def for_tokens_of(batch: DataFrame, batch_id: int, by_token: DataFrame) -> DataFrame:
     """Narrow a reduction of the gateway report to a batch's tokens.
 
-    For a small batch Spark applies this at the scan, so the report is not shuffled each time.
+    For a small batch Spark applies this at the scan, so the report is not shuffled each time. The
+    first batch is the backlog, which needs nearly all of it.
     """
+    if batch_id == 0:
+        return by_token
     return by_token.join(batch.select("token").distinct(), "token", "left_semi")

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 from tillwatch.operators import enrich
 from tillwatch.operators.counts import daily_counts, daily_rates, traffic_lights
 from tillwatch.operators.keyed import having_keys
-from tillwatch.operators.outcomes import OUTCOME_KEY, outcomes_of
-from tillwatch.operators.staging import order_window
-from tillwatch.sources.partitioned import write_partitions
+from tillwatch.operators.outcomes import contributions, fold, split_into_funnels
+from tillwatch.operators.staging import is_purchase, order_window
 from tillwatch.sources.schemas import TRANSACTIONS
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.stored_table import StoredTable
@@ -17,6 +16,7 @@ from tillwatch.streaming.runner import (
     CATCH_UP,
     Pace,
     accumulate,
+    append_batch,
     batch_label,
     for_tokens_of,
     run_stream,
@@ -30,20 +30,21 @@ def run(spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = CATCH_
     only the orders that it touches, and moves the daily counts by the difference.
     """
     job_dir = f"{output_dir}/traffic_lights"
-    outcomes = StoredTable(spark, f"{job_dir}/outcomes", OUTCOME_KEY)
+    outcomes = StoredTable(spark, f"{job_dir}/outcomes", ["funnel", "order_id"])
     counts = StoredTable(spark, f"{job_dir}/counts", ["first_date", "funnel"])
     grades = StoredTable(spark, f"{job_dir}/grades", ["first_date", "funnel", "metric"])
     shop = read_shop(spark, data_dir)
-    responses = enrich.distinct_responses(shop.gateway)
+    responses = enrich.packed_responses(shop.gateway)
 
     def regrade(batch: DataFrame, batch_id: int) -> None:
-        arrived = enrich.classify(batch, for_tokens_of(batch, responses))
-        arrived = arrived.select(*enrich.CLASSIFIED_COLUMNS, F.lit(batch_id).alias("batch"))
-        rows = write_partitions(arrived, f"{job_dir}/transactions", "batch")
+        arrived = enrich.classify(batch, for_tokens_of(batch, batch_id, responses))
+        arrived = arrived.select(*enrich.CLASSIFIED_COLUMNS, "method_no")
+        rows = append_batch(arrived, batch_id, f"{job_dir}/transactions")
         touched = batch.select("order_id")
         if batch_id > 0:
             rows = materialize(having_keys(rows, touched))
-        after = materialize(outcomes_of(rows, order_window(rows), shop.orders, shop.recurring))
+        orders = fold(contributions(rows, order_window(rows), is_purchase()), "order_id")
+        after = materialize(split_into_funnels(orders, shop.orders, shop.recurring))
         before = outcomes.rows_matching(touched, like=after)
 
         # The counts go first: once the outcomes are merged, the difference is no longer known.

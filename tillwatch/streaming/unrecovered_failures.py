@@ -7,11 +7,10 @@ from tillwatch.functions.columns import is_true, named
 from tillwatch.functions.times import minutes, time_bucket
 from tillwatch.operators.attempts import attempt_rows
 from tillwatch.operators.keyed import having_keys, look_up
-from tillwatch.sources.partitioned import write_partitions
 from tillwatch.sources.schemas import TRANSACTIONS
 from tillwatch.sources.stored_table import StoredTable
 from tillwatch.sources.tables import stream_table
-from tillwatch.streaming.runner import CATCH_UP, Pace, batch_label, run_stream
+from tillwatch.streaming.runner import CATCH_UP, Pace, append_batch, batch_label, run_stream
 
 GRACE_MINUTES = 20
 
@@ -54,7 +53,7 @@ def run(spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = CATCH_
         if alerts.last_label() == batch_label(batch_id):
             return
         paid = batch.where("is_successful").select("order_id", "txn_type", "txn_time")
-        all_paid = write_partitions(paid.withColumn("batch", F.lit(batch_id)), f"{job_dir}/successes", "batch")
+        all_paid = append_batch(paid, batch_id, f"{job_dir}/successes")
         touched, raised = batch.select("order_id", "txn_type"), failures(batch)
         standing = alerts.rows_matching(touched, like=raised)
         remaining = unrecovered(raised.unionByName(standing), having_keys(all_paid, touched))
