@@ -14,7 +14,7 @@ from tillwatch.functions.columns import first_label, named
 from tillwatch.functions.text import message_pattern
 from tillwatch.functions.times import hour_start, minutes, time_bucket
 from tillwatch.operators import enrich
-from tillwatch.operators.attempts import attempt_counts
+from tillwatch.operators.attempts import attempt_counts, attempt_rows, payment_attempts
 from tillwatch.operators.counts import sum_over_baseline
 
 ANY = "*"
@@ -40,30 +40,35 @@ def decline_message_spikes(gateway: DataFrame, min_declines: int = 3, factor: in
     )
 
 
-def provider_outage_windows(attempts: DataFrame, min_orders: int = 3) -> DataFrame:
-    """Runs of hours in which fewer than half of a provider's orders got a payment through."""
+def provider_outage_windows(log: DataFrame, gateway: DataFrame, min_orders: int = 3) -> DataFrame:
+    """Runs of hours in which fewer than half of a provider's orders got a payment through.
+
+    An order can span several hours of a run, so the run's orders are counted from the log again.
+    """
+    slot = named(provider=enrich.provider(), hour=hour_start(F.col("txn_time")))
     sums = named(attempts=F.sum("attempts"), successes=F.sum("successes"))
-    per_order = (
-        attempts.withColumn("provider", enrich.provider())
-        .groupBy("provider", hour_start(F.col("txn_time")).alias("hour"), "order_id")
-        .agg(*attempt_counts())
-    )
     orders, paying = F.count("*"), F.count_if(F.col("successes") > 0)
     position = F.row_number().over(Window.partitionBy("provider").orderBy("hour"))
-    bad_hours = (
-        per_order.groupBy("provider", "hour")
-        .agg(((orders >= min_orders) & (2 * paying < orders)).alias("bad"))
+    bad_hours = materialize(
+        payment_attempts(log, gateway)
+        .groupBy(*slot, "order_id")
+        .agg(*attempt_counts())
+        .groupBy("provider", "hour")
+        .agg(*sums, ((orders >= min_orders) & (2 * paying < orders)).alias("bad"))
         .where("bad")
         .withColumn("outage", time_bucket(F.col("hour"), 60) - position)
     )
     affected = (
-        per_order.join(bad_hours, ["provider", "hour"])
-        .groupBy("provider", "outage", "order_id")
-        .agg(*named(first_hour=F.min("hour"), last_hour=F.max("hour")), *sums)
+        attempt_rows(log)
+        .withColumn("pmt_method", enrich.method_name(enrich.method_number()))
+        .select("order_id", *slot)
+        .join(bad_hours, ["provider", "hour"])
+        .groupBy("provider", "outage")
+        .agg(F.count_distinct("order_id").alias("order_count"))
     )
-    span = named(start_time=F.min("first_hour"), end_time=F.max("last_hour") + minutes(60))
-    outages = affected.groupBy("provider", "outage").agg(*span, *sums, orders.alias("order_count"))
-    return outages.drop("outage")
+    span = named(start_time=F.min("hour"), end_time=F.max("hour") + minutes(60))
+    outages = bad_hours.groupBy("provider", "outage").agg(*span, *sums)
+    return outages.join(affected, ["provider", "outage"]).drop("outage")
 
 
 def drop_root_cause_search(attempts: DataFrame, day: dt.date, max_segments: int = 5) -> DataFrame:

@@ -3,20 +3,21 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import is_true, named, rows_of
+from tillwatch.functions.columns import is_true, named
 from tillwatch.functions.times import minutes, seconds_between
+from tillwatch.operators.attempts import attempt_rows, attempt_window, payment_attempts
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.enrich import is_receipt
 from tillwatch.operators.keyed import look_up
 from tillwatch.operators.sliced_window import SlicedWindow, previous, sum_before
-from tillwatch.operators.staging import order_window
 
 
-def duplicate_charges(attempts: DataFrame, within_seconds: int = 60) -> DataFrame:
+def duplicate_charges(log: DataFrame, gateway: DataFrame, within_seconds: int = 60) -> DataFrame:
     """Paid receipts that closely follow another of the same order and amount."""
-    receipts = attempts.where(is_receipt())
-    paid = order_window(receipts, "amount").annotate(
-        receipts.where("succeeded"), earlier=previous(F.struct("txn_id", "txn_time", "token"))
+    receipts = log.where(is_receipt())
+    paid = attempt_window(receipts, "amount").annotate(
+        payment_attempts(receipts, gateway).where("succeeded"),
+        earlier=previous(F.struct("txn_id", "txn_time", "token")),
     )
     gap = seconds_between(F.col("earlier.txn_time"), F.col("txn_time"))
     evidence = named(
@@ -27,29 +28,24 @@ def duplicate_charges(attempts: DataFrame, within_seconds: int = 60) -> DataFram
     return paid.where(gap <= within_seconds).select("txn_id", "order_id", "amount", *evidence)
 
 
-def attempt_bursts(attempts: DataFrame, span_minutes: int = 10, min_attempts: int = 4) -> DataFrame:
+def attempt_bursts(log: DataFrame, gateway: DataFrame, span_minutes: int = 10, min_attempts: int = 4) -> DataFrame:
     """Per order and day, the fullest sliding window of attempts, if it holds ``min_attempts``.
 
     An attempt steps into the window at its time and out again ``span_minutes`` later. A running
     sum of those steps gives every window's size without ever pairing attempts.
     """
-
-    def step(time: Column, size: int) -> list[Column]:
-        failed = is_true(~F.col("succeeded")).cast("int")
-        return named(time=time, step=F.lit(size), failure_step=failed * size)
-
-    time = F.col("txn_time")
-    both_steps = rows_of([step(time, 1), step(time + minutes(span_minutes), -1)])
-    steps = attempts.select("order_id", "txn_id", both_steps)
-    running = SlicedWindow(steps, ["order_id"], ["time", "step", "txn_id"]).annotate(
-        steps, inside=sum_before(F.col("step")), failed_inside=sum_before(F.col("failure_step"))
+    failure_step = F.when(~F.col("succeeded"), F.col("step")).otherwise(0)
+    in_order = ["time", "step", "txn_id"]
+    running = SlicedWindow(_steps(attempt_rows(log), span_minutes), ["order_id"], in_order).annotate(
+        _steps(payment_attempts(log, gateway), span_minutes),
+        inside=sum_before(F.col("step")),
+        failed_inside=sum_before(failure_step),
     )
-
     size = F.col("inside") + 1
     window = named(
         peak_time=F.col("time"),
         peak_attempts=size,
-        peak_failures=F.col("failed_inside") + F.col("failure_step"),
+        peak_failures=F.col("failed_inside") + failure_step,
     )
     return (
         running.where((F.col("step") == 1) & (size >= min_attempts))
@@ -59,6 +55,12 @@ def attempt_bursts(attempts: DataFrame, span_minutes: int = 10, min_attempts: in
     )
 
 
+def _steps(attempts: DataFrame, span_minutes: int) -> DataFrame:
+    sent = F.col("txn_time")
+    time = F.when(F.col("step") == 1, sent).otherwise(sent + minutes(span_minutes))
+    return attempts.withColumn("step", F.explode(F.lit([1, -1]))).withColumn("time", time)
+
+
 def linked_order_groups(log: DataFrame) -> DataFrame:
     """Group the orders that shared tokens tie together, through chains of any length.
 

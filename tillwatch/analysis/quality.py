@@ -1,5 +1,6 @@
 """Checks on the input tables, to run before trusting a rate."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 from functools import reduce
 
@@ -7,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch import rules
-from tillwatch.functions.columns import all_labels, any_row, first_label, named
+from tillwatch.functions.columns import all_labels, any_row, first_label, named, rows_of
 from tillwatch.functions.rates import success_rate
 from tillwatch.functions.times import minutes
 from tillwatch.operators import enrich
@@ -19,25 +20,37 @@ def _stack(*tables: DataFrame) -> DataFrame:
 
 
 def source_quality_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Exact null, distinct and top-value counts for every column, in one scan per table."""
-    cells = _stack(*(_cells(name, table) for name, table in tables.items()))
-    values = cells.groupBy("table_name", "column_name", "value").agg(F.sum("rows").alias("rows"))
-    rows, filled = F.col("rows"), F.col("value").isNotNull()
+    """Exact null, distinct and top-value counts for every column, reading each column once."""
+    profiles = []
+    for name, table in tables.items():
+        columns_of_type = defaultdict(list)
+        for column, data_type in table.dtypes:
+            columns_of_type[data_type].append(column)
+        for columns in columns_of_type.values():
+            profiles.append(_value_counts(table, columns).withColumn("table_name", F.lit(name)))
+
+    # A weightless row for each column keeps the columns of an empty table in the result.
+    placeholders = profiles[0].sparkSession.range(1, numPartitions=1).select(
+        rows_of(
+            named(table_name=F.lit(name), column_name=F.lit(column), filled=F.lit(False), rows=F.lit(0))
+            for name, table in tables.items()
+            for column in table.columns
+        )
+    )
+    rows, filled = F.col("rows"), F.col("filled")
     figures = named(
         row_count=F.sum(rows),
         null_count=F.sum(F.when(filled, 0).otherwise(rows)),
-        distinct_count=F.count("value"),
+        distinct_count=F.count_if(filled),
         top_count=F.max(F.when(filled, rows).otherwise(0)),
     )
-    return values.groupBy("table_name", "column_name").agg(*figures)
+    return _stack(*profiles, placeholders).groupBy("table_name", "column_name").agg(*figures)
 
 
-def _cells(name: str, table: DataFrame) -> DataFrame:
-    """A table's cells as text, plus a weightless null per column so that an empty table shows."""
-    as_text = table.select(*(F.col(c).cast("string") for c in table.columns), F.lit(1).alias("rows"))
-    placeholder = table.sparkSession.range(1, numPartitions=1).select(F.lit(0).alias("rows"))
-    cells = _stack(as_text, placeholder).unpivot("rows", table.columns, "column_name", "value")
-    return cells.withColumn("table_name", F.lit(name))
+def _value_counts(table: DataFrame, columns: list[str]) -> DataFrame:
+    """How many ``rows`` hold each value, for columns of one type."""
+    values = table.unpivot([], columns, "column_name", "value").groupBy("column_name", "value")
+    return values.agg(*named(filled=F.isnotnull("value"), rows=F.count("*"))).drop("value")
 
 
 def order_key_audit(log: DataFrame, orders: DataFrame, recurring: DataFrame) -> DataFrame:

@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import is_true, named
 from tillwatch.functions.times import seconds_between
-from tillwatch.operators.attempts import attempt_counts
+from tillwatch.operators.attempts import attempt_counts, attempt_window, payment_attempts
 from tillwatch.operators.counts import with_rate
 from tillwatch.operators.ranks import rank_values
 from tillwatch.operators.sliced_window import following, max_before, sum_before
-from tillwatch.operators.staging import order_window
 
 _ODDS_SCHEMA = pa.schema(
     {
@@ -25,10 +24,10 @@ _ODDS_SCHEMA = pa.schema(
 )
 
 
-def retry_success_curve(attempts: DataFrame, longest_run: int = 10) -> DataFrame:
+def retry_success_curve(log: DataFrame, gateway: DataFrame, longest_run: int = 10) -> DataFrame:
     """Success by the number of failures in a row before the attempt; longer runs share one row."""
-    window = order_window(attempts, "txn_type")
-    rows = window.annotate(attempts, position=sum_before(F.lit(1)))
+    window = attempt_window(log, "txn_type")
+    rows = window.annotate(payment_attempts(log, gateway), position=sum_before(F.lit(1)))
     restart = F.when(~is_true(~F.col("succeeded")), F.col("position") + 1)
     rows = window.annotate(rows, run_start=max_before(restart))
     run = F.col("position") - F.coalesce("run_start", F.lit(0))
@@ -36,10 +35,10 @@ def retry_success_curve(attempts: DataFrame, longest_run: int = 10) -> DataFrame
     return with_rate(rows.groupBy("txn_type", "pmt_method", failures_before).agg(*attempt_counts()))
 
 
-def method_switch_matrix(attempts: DataFrame) -> DataFrame:
+def method_switch_matrix(log: DataFrame, gateway: DataFrame) -> DataFrame:
     """For failed attempts: the method tried next, how often that worked, and the median wait."""
-    with_next = order_window(attempts, "txn_type").annotate(
-        attempts, next=following(F.struct("txn_time", "pmt_method", "succeeded"))
+    with_next = attempt_window(log, "txn_type").annotate(
+        payment_attempts(log, gateway), next=following(F.struct("txn_time", "pmt_method", "succeeded"))
     )
     moves = with_next.where(~F.col("succeeded")).select(
         "txn_type",
@@ -64,15 +63,15 @@ def _median(value: str) -> Column:
     return (F.min(central) + F.max(central)).cast("double") / 2
 
 
-def eventual_success_odds(attempts: DataFrame) -> DataFrame:
+def eventual_success_odds(log: DataFrame, gateway: DataFrame) -> DataFrame:
     """How likely each kind of failure is to end up paid, through any number of retries.
 
     Spark counts the moves between the twelve kinds of failure. Those at most 96 counts define an
     absorbing Markov chain, which is solved exactly instead of being iterated.
     """
-    known = attempts.where(F.col("succeeded").isNotNull())
+    known = payment_attempts(log, gateway).where(F.col("succeeded").isNotNull())
     state = F.struct("txn_type", "pmt_method", "fraud_flag")
-    with_next = order_window(attempts, "txn_type").annotate(
+    with_next = attempt_window(log, "txn_type").annotate(
         known,
         paid=following(F.col("succeeded")),
         target=following(F.when(~F.col("succeeded"), state)),
@@ -97,7 +96,7 @@ def eventual_success_odds(attempts: DataFrame) -> DataFrame:
         state.asDict() | {"failures": count, "p_next": soon, "p_eventual": ever}
         for state, count, soon, ever in zip(states, failures, p_next, p_eventual)
     ]
-    return attempts.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _ODDS_SCHEMA))
+    return log.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _ODDS_SCHEMA))
 
 
 def _absorption(transitions: np.ndarray, direct: np.ndarray) -> np.ndarray:

@@ -23,7 +23,8 @@ def billed_orders(attempts: DataFrame, recurring: DataFrame) -> DataFrame:
         paid_amount=payment["amount"],
     )
     orders = attempts.where(is_receipt()).groupBy("order_id").agg(*facts)
-    return orders.join(recurring.select("order_id").distinct(), "order_id", "left_semi")
+    # Not a semi join, which Spark may move below the aggregation and onto a hot order's rows.
+    return orders.join(recurring.select("order_id").distinct(), "order_id")
 
 
 def dunning_recovery(attempts: DataFrame, recurring: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from tillwatch.functions.columns import MONEY_TOTAL, any_row, first_label, named
 from tillwatch.functions.rates import success_rate
 from tillwatch.functions.times import business_time, week_start
 from tillwatch.operators import enrich, staging
+from tillwatch.operators.attempts import attempt_window, payment_attempts
 from tillwatch.operators.enrich import is_auth, is_receipt
 from tillwatch.operators.sliced_window import group_max, group_min, max_before, sum_before
 from tillwatch.operators.staging import TIME_ORDER
@@ -24,7 +25,7 @@ def try_cohort_conversion(log: DataFrame, gateway: DataFrame) -> DataFrame:
 
     shipping = (stage == rules.CAPTURE_SHIPPING) & (time >= F.col("authorized_at"))
     capture = stage.isin(rules.CAPTURE_FOLLOW_UP, rules.FORCE_CAPTURE) & (time >= F.col("shipped_at"))
-    rows = enrich.classify(candidates, enrich.packed_responses(gateway))
+    rows = enrich.classify(candidates, gateway)
     rows = window.annotate(rows, authorized_at=group_min(paid_at(is_auth())))
     rows = window.annotate(rows, shipped_at=group_min(paid_at(shipping)))
     orders = rows.groupBy("order_id", "authorized_at", "shipped_at").agg(
@@ -48,7 +49,7 @@ def try_cohort_conversion(log: DataFrame, gateway: DataFrame) -> DataFrame:
 def modified_auth_recovery(log: DataFrame, gateway: DataFrame) -> DataFrame:
     """How many declined TRY orders a lowered auth rescues, by method and by how low it went."""
     candidates = enrich.try_candidates(log).where(is_auth() & F.col("order_id").isNotNull())
-    classified = enrich.classify(candidates, enrich.packed_responses(gateway))
+    classified = enrich.classify(candidates, gateway)
     auths = staging.stage_try_rows(classified, staging.order_window(candidates))
     original = F.col("stage") == rules.AUTH_ORIGINAL
     modified = F.col("stage") == rules.AUTH_MODIFIED
@@ -76,11 +77,11 @@ def modified_auth_recovery(log: DataFrame, gateway: DataFrame) -> DataFrame:
     return orders.where("declined").groupBy("pmt_method", band).agg(*figures)
 
 
-def auth_capture_match(attempts: DataFrame) -> DataFrame:
+def auth_capture_match(log: DataFrame, gateway: DataFrame) -> DataFrame:
     """Match each paid TRY receipt to the last approved auth before it, and flag what exceeds it."""
-    window = staging.order_window(attempts)
+    window = attempt_window(log)
     rows = window.annotate(
-        attempts.where(is_auth() | F.col("succeeded")),
+        payment_attempts(log, gateway).where(is_auth() | F.col("succeeded")),
         has_auth=group_max(is_auth()),
         paid_before=sum_before(F.when(is_receipt(), F.col("amount"))),
     )

@@ -12,8 +12,6 @@ from tillwatch.sources.scratch import materialize
 from tillwatch.sources.stored_table import StoredTable
 from tillwatch.sources.tables import read_table
 
-RATE_KEY = ("storefront_id", "report_date", "period", "funnel", "metric")
-
 
 def validate_archive(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Give every saved report a verdict, and quarantine the rejected ones with their payload."""
@@ -32,15 +30,16 @@ def grade_archive(spark: SparkSession, data_dir: str, output_dir: str) -> DataFr
 
 
 def rate_history(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The long-form table of rates that ``consolidate_archive`` maintains."""
-    return StoredTable(spark, f"{output_dir}/rate_history", RATE_KEY)
+    """The winning run of each storefront and date, its long-form ``rates`` nested in one row."""
+    return StoredTable(spark, f"{output_dir}/rate_history", ["storefront_id", "report_date"])
 
 
 def upsert_runs(history: StoredTable, saved: DataFrame) -> None:
-    """Let each valid run in ``saved`` replace an older one of its storefront and date."""
-    valid = saved_reports.valid_reports(saved_reports.parse_runs(saved))
-    rates = unpivot_report(materialize(valid), [*RUN_COLUMNS, "saved_at"])
-    history.upsert(rates, F.struct("saved_at", "run_id"), "runs")
+    """Let each valid run in ``saved`` replace, whole, an older one of its storefront and date."""
+    run = [*RUN_COLUMNS, "saved_at"]
+    rates = unpivot_report(saved_reports.valid_reports(saved_reports.parse_runs(saved)), run)
+    all_64 = F.collect_list(F.struct("period", "funnel", "metric", "rate")).alias("rates")
+    history.upsert(materialize(rates.groupBy(*run).agg(all_64)), F.struct("saved_at", "run_id"), "runs")
 
 
 def consolidate_archive(
@@ -58,4 +57,4 @@ def consolidate_archive(
         upsert_runs(history, remaining.where(F.col("run_id") <= limit))
         remaining = remaining.where(F.col("run_id") > limit)
     upsert_runs(history, remaining)
-    return history.read().select(*RATE_KEY, "rate", "run_id")
+    return history.read().select(*history.keys, F.inline("rates"), "run_id")

@@ -9,7 +9,7 @@ from tillwatch.operators import enrich, periods, scorecard
 from tillwatch.operators.daily_report import daily_funnel_report, replay_reports
 from tillwatch.operators.deep_dive import try_deep_dive
 from tillwatch.sources.partitioned import write_partitions, write_report_date
-from tillwatch.sources.report_json import read_report_json, write_report_json
+from tillwatch.sources.report_json import read_report_array, read_report_json, write_report_json
 from tillwatch.sources.tables import read_payments, read_shop
 
 
@@ -44,6 +44,14 @@ def run_morning(
     return publish_scorecard(report, output_dir, periods.report_date(as_of))
 
 
+def grade_report_file(
+    spark: SparkSession, report_file: str, output_dir: str, as_of: dt.date | None = None
+) -> DataFrame:
+    """Publish the scorecard of a report that was built elsewhere and handed over as a JSON array."""
+    yesterday = periods.report_date(as_of or periods.business_today())
+    return publish_scorecard(read_report_array(spark, report_file), output_dir, yesterday)
+
+
 def publish_scorecard(report: DataFrame, output_dir: str, report_date: dt.date) -> DataFrame:
     """Validate one report, write its headlines and scorecard, and return the scorecard as stored.
 

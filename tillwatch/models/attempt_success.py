@@ -9,19 +9,20 @@ from tillwatch.functions.columns import band, magnitude, named
 from tillwatch.functions.times import seconds_between
 from tillwatch.models import classifier
 from tillwatch.models.classifier import trait
+from tillwatch.operators.attempts import attempt_window, payment_attempts
+from tillwatch.operators.enrich import dated_before
 from tillwatch.operators.orders import site_parts
 from tillwatch.operators.sliced_window import max_before, previous, sum_before
-from tillwatch.operators.staging import order_window
 from tillwatch.sources.scratch import materialize
 
 
-def with_past(attempts: DataFrame, orders: DataFrame) -> DataFrame:
-    """Add ``site_part`` and ``past``: the order's last strictly earlier attempt and its counts.
+def attempts_with_past(log: DataFrame, gateway: DataFrame, orders: DataFrame) -> DataFrame:
+    """Attempts with ``site_part`` and ``past``: the order's last earlier attempt and its counts.
 
     Attempts sent at the same instant know nothing of each other. They all take the past of the
     first of them.
     """
-    window = order_window(attempts)
+    attempts, window = payment_attempts(log, gateway).drop("token"), attempt_window(log)
     last = F.struct("txn_time", "txn_type", "amount", "pmt_method", "succeeded", "fraud_flag")
     rows = window.annotate(
         attempts,
@@ -53,14 +54,12 @@ def _traits() -> Column:
 
 
 def attempt_success_model(
-    attempts: DataFrame, orders: DataFrame, split: dt.date, model_dir: str
+    log: DataFrame, gateway: DataFrame, orders: DataFrame, split: dt.date, model_dir: str
 ) -> DataFrame:
     """Train on attempts before ``split``, save the model, and give all later ones a ``p_success``."""
-    rows = materialize(with_past(attempts.drop("token"), orders))
-    is_history = F.to_date("txn_time") < split
-    examples = rows.where(is_history & F.col("succeeded").isNotNull()).select(
-        *named(traits=_traits(), label=F.col("succeeded").cast("int"))
-    )
+    known = named(is_history=dated_before(split), traits=_traits())
+    rows = materialize(attempts_with_past(log, gateway, orders).select("txn_id", "succeeded", *known))
+    examples = rows.where("is_history").withColumn("label", F.col("succeeded").cast("int"))
     classifier.train(examples, classifier.logistic_regression(penalty=1e-4), 2, model_dir)
-    recent = rows.where(~is_history).select("txn_id", "succeeded", _traits().alias("traits"))
+    recent = rows.where(~F.col("is_history")).drop("is_history")
     return classifier.predict_probability(recent, model_dir, "p_success")

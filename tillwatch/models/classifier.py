@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import clamp, named
+from tillwatch.functions.text import distinct_words, message_pattern
 from tillwatch.sources.scratch import materialize
 
 _HASH_BUCKETS = 1 << 14
@@ -15,14 +16,19 @@ _DECIMALS = 6
 
 
 def trait(name: str, *values: Column) -> Column:
-    """One category as text, like ``method=0/PayPal``. Several values make an interaction."""
-    parts = (F.coalesce(value.cast("string"), F.lit("none")) for value in values)
-    return F.concat(F.lit(f"{name}="), F.concat_ws("/", *parts))
+    """One category, as a hash of its name and values. Several values make an interaction."""
+    return F.xxhash64(F.lit(name), *values, *map(F.isnull, values))
+
+
+def word_traits(message: Column) -> Column:
+    """A trait for each different word of a whole message, whatever its case; none for null."""
+    words = distinct_words(message_pattern(F.coalesce(message, F.lit(""))))
+    return F.transform(words, lambda word: F.xxhash64(word))
 
 
 def logistic_regression(penalty: float) -> LogisticRegression:
     """Ridge-penalised on the raw indicators, so that rare traits are held closest to no effect."""
-    return LogisticRegression(regParam=penalty, standardization=False, weightCol="weight", tol=1e-5)
+    return LogisticRegression(regParam=penalty, standardization=False, weightCol="weight", maxIter=25)
 
 
 def train(examples: DataFrame, learner: Estimator, classes: int, model_dir: str) -> None:
@@ -31,9 +37,10 @@ def train(examples: DataFrame, learner: Estimator, classes: int, model_dir: str)
     Equal examples are merged into one with a ``weight``, so the learner's passes do not grow with
     the log. Each class also gets one example without traits, so that none is ever absent.
     """
-    merged = examples.groupBy("traits", "label").agg(F.count("*").alias("weight"))
+    labelled = examples.where(F.col("label").isNotNull())
+    merged = labelled.groupBy("traits", "label").agg(F.count("*").alias("weight"))
     prior = examples.sparkSession.range(classes, numPartitions=1).select(
-        *named(traits=F.array().cast("array<string>"), label=F.col("id"), weight=F.lit(1))
+        *named(traits=F.array().cast("array<bigint>"), label=F.col("id"), weight=F.lit(1))
     )
     training = materialize(merged.sortWithinPartitions("traits", "label").unionByName(prior))
     encoder = HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True)

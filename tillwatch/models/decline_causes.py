@@ -3,11 +3,10 @@
 import datetime as dt
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import named
-from tillwatch.functions.text import distinct_words, message_pattern
 from tillwatch.models import classifier
 from tillwatch.operators.enrich import is_decline
 from tillwatch.sources.scratch import materialize
@@ -31,10 +30,6 @@ def reviewed_declines(gateway: DataFrame, reviews: DataFrame) -> DataFrame:
     return declines.join(verdicts, "token", "left")
 
 
-def _words() -> Column:
-    return distinct_words(message_pattern(F.coalesce("message", F.lit(""))))
-
-
 def decline_cause_classifier(
     gateway: DataFrame, reviews: DataFrame, hold_out_from: dt.date, model_dir: str
 ) -> DataFrame:
@@ -44,12 +39,13 @@ def decline_cause_classifier(
     """
     declines = materialize(reviewed_declines(gateway, reviews))
     held_out = F.to_date("loaded_at") >= hold_out_from
+    words = classifier.word_traits(F.col("message"))
     label = F.array_position(F.lit(CAUSES), F.col("reviewed_cause")) - 1
     examples = declines.where(~held_out & F.col("reviewed_cause").isNotNull())
     # The smoothing is spread over all hash buckets, most of them unused, so it has to be slight.
     learner = NaiveBayes(smoothing=0.01, weightCol="weight")
-    classifier.train(examples.select(*named(traits=_words(), label=label)), learner, len(CAUSES), model_dir)
+    classifier.train(examples.select(*named(traits=words, label=label)), learner, len(CAUSES), model_dir)
 
-    everything = declines.select("token", held_out.alias("held_out"), "reviewed_cause", _words().alias("traits"))
+    everything = declines.select("token", held_out.alias("held_out"), "reviewed_cause", words.alias("traits"))
     predicted = classifier.predict_class(everything, model_dir, "predicted_cause")
     return predicted.withColumn("predicted_cause", F.lit(CAUSES)[F.col("predicted_cause")])

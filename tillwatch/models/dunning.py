@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.analysis.revenue import billed_orders
 from tillwatch.functions.columns import is_true, magnitude, named
-from tillwatch.functions.text import distinct_words, message_pattern
 from tillwatch.models import classifier
-from tillwatch.models.classifier import trait
+from tillwatch.models.classifier import trait, word_traits
 from tillwatch.operators.attempts import payment_attempts
 from tillwatch.operators.enrich import is_decline
 from tillwatch.operators.keyed import look_up
@@ -37,7 +36,7 @@ def failed_billings(shop: Shop) -> DataFrame:
         trait("amount", magnitude(charge["amount"], 2)),
         trait("outcome", charge["succeeded"], charge["fraud_flag"]),
     )
-    words = distinct_words(message_pattern(F.coalesce("message", F.lit(""))))
+    words = word_traits(F.col("message"))
     recovered = is_true(F.col("wait_days") <= RECOVERY_DAYS)
     return explained.select(
         "order_id", "billing_date", *named(recovered=recovered, traits=F.concat(facts, words))

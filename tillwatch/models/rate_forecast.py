@@ -1,90 +1,77 @@
 """An expected rate and a normal range for each day, in place of fixed alert thresholds.
 
-The expectation is a fading average of the series' earlier days, in which days of incidents are
-pulled in toward the median. Training picks how fast the past fades, and measures how far real days
-stray from the expectation in units of their sampling error, which sets the range.
+Each series has a hidden level that drifts slowly and now and then jumps for good. A day shows that
+level through sampling noise, and sometimes through a passing incident. A Bayesian filter tracks the
+level, so one bad day barely moves the expectation while a lasting shift is followed within days.
+Training picks the drift and the odds of jumps and incidents that predicted the past best.
 """
 
 import datetime as dt
-from typing import NamedTuple
+from itertools import product
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import clamp, named
 from tillwatch.sources.scratch import materialize
 
-HALF_LIVES = [2.0, 4.0, 8.0, 16.0, 32.0]
-
-_DAY = ("first_date", "funnel", "metric")
-_MEMORY_DAYS = 56
-_MEDIAN_DAYS = 7
-_INCIDENT_ERRORS = 2.0
-_MIN_TRAINING_DAYS = 20
-
-
-class ForecastModel(NamedTuple):
-    """The half-life in days, and the range's ends in sampling errors from the expectation."""
-
-    half_life: float = 8.0
-    lower: float = -1.645
-    upper: float = 1.645
-
-
-def expectations(rates: DataFrame) -> DataFrame:
-    """For each day and each of ``HALF_LIVES``: the ``expected`` rate and its sampling ``error``."""
-    series = Window.partitionBy("funnel", "metric").orderBy("first_date")
-    share, attempts = F.least(F.col("rate") / 100, F.lit(1.0)), F.col("attempts")
-    typical = F.percentile(share, 0.5).over(series.rowsBetween(1 - _MEDIAN_DAYS, 0))
-    # One order's worth is added, so that a thin day with a median of 100 percent is no incident.
-    leeway = _INCIDENT_ERRORS * F.sqrt(typical * (1 - typical) / attempts) + 1 / attempts
-    memory = F.struct("first_date", "attempts", "calmed")
-    days = (
-        rates.where(attempts > 0)
-        .withColumn("calmed", clamp(share, typical - leeway, typical + leeway))
-        .withColumn("memory", F.collect_list(memory).over(series.rowsBetween(-_MEMORY_DAYS, -1)))
-        .withColumn("half_life", F.explode(F.lit(HALF_LIVES)))
-    )
-
-    def remember(sums: Column, day: Column) -> Column:
-        age = F.datediff("first_date", day["first_date"])
-        weight = day["attempts"] * F.pow(0.5, age / F.col("half_life"))
-        return F.array(sums[0] + weight * day["calmed"], sums[1] + weight)
-
-    # Half a success in one attempt keeps a series without history defined.
-    paid, tried = F.col("sums")[0], F.col("sums")[1]
-    level = paid / tried
-    error = F.sqrt(level * (1 - level) * (1 / attempts + 1 / tried))
-    return days.withColumn("sums", F.aggregate("memory", F.lit([0.5, 1.0]), remember)).select(
-        *_DAY, "rate", "half_life", *named(expected=100 * level, error=100 * error), "attempts"
-    )
-
-
-def fit(history: DataFrame, coverage: float = 0.9) -> ForecastModel:
-    """The half-life whose ``expectations`` miss by the fewest orders, with its measured range."""
-    miss = F.col("rate") - F.col("expected")
-    tails = [(1 - coverage) / 2, (1 + coverage) / 2]
-    trials = history.groupBy("half_life").agg(
-        *named(
-            days=F.count("*"),
-            missed_orders=F.round(F.sum(F.abs(miss) * F.col("attempts") / 100), 6),
-            ends=F.percentile(miss / F.col("error"), tails),
-        )
-    )
-    best = trials.where(F.col("days") >= _MIN_TRAINING_DAYS).orderBy("missed_orders", "half_life").first()
-    if best is None:
-        return ForecastModel()
-    return ForecastModel(best.half_life, min(best.ends[0], 0.0), max(best.ends[1], 0.0))
-
-
-def funnel_rate_forecast(rates: DataFrame, split: dt.date) -> DataFrame:
-    """Train on ``daily_rates`` before ``split``; give later days an expectation and a 90% range."""
-    days = materialize(expectations(rates))
-    model = fit(days.where(F.col("first_date") < split))
-
-    def at(errors: float) -> Column:
-        return clamp(F.col("expected") + errors * F.col("error"), F.lit(0.0), F.lit(100.0))
-
-    forecast = named(expected_rate=at(0.0), lower_rate=at(model.lower), upper_rate=at(model.upper))
-    chosen = (F.col("first_date") >= split) & (F.col("half_life") == model.half_life)
-    return days.where(chosen).select(*_DAY, "rate", *forecast)
+# Levels are angles, arcsin(sqrt(rate)), on which sampling noise depends on the attempts alone.
+DRIFTS = (0.003, 0.006)
+JUMP_ODDS = (0.005, 0.02)
+INCIDENT_ODDS = (0.05, 0.15)
+SHOCK_SIZES = (0.08, 0.16)
+
+_GRID_POINTS = 2048
+_FORECAST = ("expected_rate", "lower_rate", "upper_rate")
+
+
+def trial_forecasts(rates: DataFrame, coverage: float) -> DataFrame:
+    """Each day's forecast from the days before it, under every ``setting``, with its ``log_score``.
+
+    A series has one row per day and is filtered inside a task, on a grid of levels.
+    """
+    settings = np.array(list(product(DRIFTS, JUMP_ODDS, INCIDENT_ODDS, SHOCK_SIZES)))
+    drift, jump, incident, shock = settings.T[:, :, None]
+    angles = np.linspace(-np.pi / 4, 3 * np.pi / 4, _GRID_POINTS, endpoint=False)
+    quantiles = (0.5, (1 - coverage) / 2, (1 + coverage) / 2)
+
+    def blur(belief: np.ndarray, spread: np.ndarray | float, shock_odds: np.ndarray) -> np.ndarray:
+        """Add normal noise of ``spread``, and with ``shock_odds`` a shock, by Fourier transform."""
+        frequency = np.arange(_GRID_POINTS // 2 + 1)
+        shocks = 1 - shock_odds + shock_odds * np.exp(-2 * (frequency * shock) ** 2)
+        spectrum = np.fft.rfft(belief) * np.exp(-2 * (frequency * spread) ** 2) * shocks
+        blurred = np.fft.irfft(spectrum).clip(min=1e-15)
+        return blurred / blurred.sum(axis=1, keepdims=True)
+
+    def track(series: pd.DataFrame) -> pd.DataFrame:
+        days = series.sort_values("first_date", ignore_index=True)
+        belief = np.tile(((angles >= 0) & (angles <= np.pi / 2)) / _GRID_POINTS, (len(settings), 1))
+        forecasts = []
+        for rate, attempts in zip(days["rate"], days["attempts"]):
+            noise = 0.5 / np.sqrt(attempts)
+            predicted = blur(belief, noise, incident)
+            ends = angles[[(predicted.cumsum(axis=1) < level).sum(axis=1) for level in quantiles]]
+            seen = np.abs(angles - np.arcsin(np.sqrt(min(rate, 100) / 100))).argmin()
+            percents = 100 * np.sin(ends.clip(0, np.pi / 2)) ** 2
+            forecasts.append(np.column_stack([*percents, np.log(predicted[:, seen])]))
+
+            belief = belief * blur(np.arange(_GRID_POINTS) == seen, noise, incident)
+            belief = blur(belief / belief.sum(axis=1, keepdims=True), drift, jump)
+        rows = days.loc[days.index.repeat(len(settings))].reset_index(drop=True)
+        rows[[*_FORECAST, "log_score"]] = np.vstack(forecasts)
+        return rows.assign(setting=np.tile(np.arange(len(settings)), len(days)))
+
+    days = rates.where(F.col("attempts") > 0).select("first_date", "funnel", "metric", "rate", "attempts")
+    added = "".join(f", {name} double" for name in (*_FORECAST, "log_score")) + ", setting bigint"
+    return days.groupBy("funnel", "metric").applyInPandas(track, days.schema.toDDL() + added)
+
+
+def funnel_rate_forecast(rates: DataFrame, split: dt.date, coverage: float = 0.9) -> DataFrame:
+    """Train on ``daily_rates`` before ``split``, and give later days an expectation and a range."""
+    trials = materialize(trial_forecasts(rates, coverage))
+    is_history = F.col("first_date") < split
+    scores = trials.where(is_history).groupBy("setting").agg(F.round(F.sum("log_score"), 6).alias("score"))
+    best = scores.orderBy(F.desc("score"), "setting").first()
+    chosen = trials.where(~is_history & (F.col("setting") == (best.setting if best else 0)))
+    return chosen.select("first_date", "funnel", "metric", "rate", *_FORECAST)

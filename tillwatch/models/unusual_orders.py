@@ -6,90 +6,114 @@ of like orders that have it, and the score is the sum, in bits: a histogram-base
 """
 
 import json
+from collections import defaultdict
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch import rules
 from tillwatch.functions.columns import array_sum, first_label, magnitude, named
-from tillwatch.functions.times import seconds_between
-from tillwatch.models.classifier import trait
-from tillwatch.operators.attempts import payment_attempts
+from tillwatch.operators.attempts import attempt_window, payment_attempts
 from tillwatch.operators.enrich import is_auth, is_receipt
 from tillwatch.operators.orders import subscription_orders
 from tillwatch.operators.sliced_window import previous
-from tillwatch.operators.staging import order_window
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import Shop
 
+# Each trait is a quantity, known only by the highest power of this base that it reaches.
+TRAIT_BASES = {
+    "attempts": 2,
+    "failures": 2,
+    "fraud_blocks": 2,
+    "unknown_outcomes": 2,
+    "method_switches": 2,
+    "raised_retries": 2,
+    "paid_again": 2,
+    "largest_amount": 4,
+    "shortest_pause_seconds": 10,
+    "span_days": 4,
+    "captured_per_authorized": 2,
+    "seconds_before_auth": 10,
+}
+
+_NOT_APPLICABLE = -1
 _REASONS_SHOWN = 3
 
 
 def unusual_order_scores(shop: Shop) -> DataFrame:
-    """Every order with attempts, with its ``order_kind``, its ``score`` and the main ``reasons``."""
+    """Every order with attempts, with its ``order_kind``, its ``score`` and the main ``reasons``.
+
+    A reason reads like ``failures=4+``, for four to seven failures.
+    """
     orders = materialize(order_traits(shop))
-    bits_of = _surprises(orders)
+    surprises = _surprises(orders)
 
-    def weigh(text: Column) -> Column:
-        return F.struct(*named(bits=bits_of[F.col("order_kind")][text], trait=text))
+    def surprise(level: Column, slot: Column) -> Column:
+        return surprises[F.col("order_kind")][slot][level.cast("string")]
 
-    weighed = orders.withColumn("traits", F.sort_array(F.transform("traits", weigh), asc=False))
-    total = array_sum(F.col("traits.bits"))
-    reasons = F.array_join(F.slice("traits.trait", 1, _REASONS_SHOWN), ", ")
-    return weighed.withColumns({"score": F.round(total, 3), "reasons": reasons}).drop("traits")
+    weighed = orders.withColumn("traits", F.sort_array(F.transform("traits", surprise), asc=False))
+    score = F.round(array_sum(F.col("traits.bits")), 3)
+    reasons = F.array_join(F.slice("traits.text", 1, _REASONS_SHOWN), ", ")
+    return weighed.withColumns({"score": score, "reasons": reasons}).drop("traits")
 
 
 def order_traits(shop: Shop) -> DataFrame:
-    """One row per order with its ``traits``, such as ``failures=4+`` for four to seven failures."""
-    attempts = payment_attempts(shop.log, shop.gateway)
-    last = F.col("last")
-    steps = order_window(attempts).annotate(
-        attempts, last=previous(F.struct("txn_time", "txn_type", "amount", "pmt_method", "succeeded"))
+    """One row per order, with the magnitude of each of ``TRAIT_BASES`` in the array ``traits``."""
+    steps = attempt_window(shop.log).annotate(
+        payment_attempts(shop.log, shop.gateway),
+        last=previous(F.struct("txn_time", "txn_type", "amount", "pmt_method", "succeeded")),
     )
-    amount, time, succeeded = F.col("amount"), F.col("txn_time"), F.col("succeeded")
-    repeat = F.col("txn_type") == last["txn_type"]
-    captured = F.sum(F.when(is_receipt() & succeeded, amount))
-    authorized = F.max(F.when(is_auth() & succeeded, amount))
-    traits = F.array(
-        _sized("attempts", F.count("*"), 2),
-        _sized("failures", F.count_if(~succeeded), 2),
-        _sized("fraud_blocks", F.count_if(~succeeded & F.col("fraud_flag")), 2),
-        _sized("unknown_outcomes", F.count_if(succeeded.isNull()), 2),
-        _sized("method_switches", F.count_if(F.col("pmt_method") != last["pmt_method"]), 2),
-        _sized("raised_retries", F.count_if(repeat & ~last["succeeded"] & (amount > last["amount"])), 2),
-        _sized("paid_again", F.count_if(repeat & last["succeeded"] & succeeded & (amount == last["amount"])), 2),
-        _sized("largest_amount", F.max(amount), 4),
-        _sized("shortest_pause_seconds", F.min(seconds_between(last["txn_time"], time)), 10),
-        _sized("span_days", F.datediff(F.max(time), F.min(time)), 4),
-        _sized("captured_per_authorized", captured / authorized, 2),
-        trait("opens_with_auth", F.min(F.when(is_auth(), time)) == F.min(time)),
+    quantities = _quantities()
+    orders = steps.groupBy("order_id").agg(
+        *named(has_auth=F.max(is_auth()), first_date=F.to_date(F.min("txn_time")), **quantities)
     )
-    facts = named(
-        has_auth=F.max(is_auth()), first_date=F.to_date(F.min(time)), attempts=F.count("*"), traits=traits
+    billed = shop.recurring.select("order_id", F.lit(rules.SUB).alias("mark"))
+    subscribed = subscription_orders(shop.orders).unionByName(billed).distinct()
+    kind = first_label({"TRY": F.col("has_auth"), rules.SUB: F.isnotnull("mark")}, rules.BUY)
+    traits = F.array(
+        *(
+            F.coalesce(magnitude(F.col(name), base), F.lit(_NOT_APPLICABLE))
+            for name, base in TRAIT_BASES.items()
+        )
     )
-    subscribed = subscription_orders(shop.orders).unionByName(
-        shop.recurring.select("order_id", F.lit(rules.SUB).alias("mark"))
+    return orders.join(subscribed, "order_id", "left").select(
+        "order_id", kind.alias("order_kind"), "first_date", "attempts", traits.alias("traits")
     )
-    kind = first_label({"TRY": F.col("has_auth"), rules.SUB: F.isnotnull("mark")}, otherwise=rules.BUY)
-    orders = steps.groupBy("order_id").agg(*facts).join(subscribed.distinct(), "order_id", "left")
-    return orders.select("order_id", kind.alias("order_kind"), "first_date", "attempts", "traits")
 
 
-def _sized(name: str, value: Column, base: int) -> Column:
-    """A trait that gives a quantity by the highest power of ``base`` that it reaches."""
-    power = F.pow(base, magnitude(value, base) - 1).cast("decimal(38,0)").cast("string")
-    return trait(name, F.when(value < 1, "0").otherwise(F.concat(power, F.lit("+"))))
+def _quantities() -> dict[str, Column]:
+    amount, time, succeeded, last = map(F.col, ("amount", "txn_time", "succeeded", "last"))
+    repeat = F.col("txn_type") == last["txn_type"]
+    paid = F.when(succeeded, amount.cast("double"))
+    captured, authorized = F.sum(F.when(is_receipt(), paid)), F.max(F.when(is_auth(), paid))
+    return {
+        "attempts": F.count("*"),
+        "failures": F.count_if(~succeeded),
+        "fraud_blocks": F.count_if(~succeeded & F.col("fraud_flag")),
+        "unknown_outcomes": F.count_if(succeeded.isNull()),
+        "method_switches": F.count_if(F.col("pmt_method") != last["pmt_method"]),
+        "raised_retries": F.count_if(repeat & ~last["succeeded"] & (amount > last["amount"])),
+        "paid_again": F.count_if(repeat & last["succeeded"] & succeeded & (amount == last["amount"])),
+        "largest_amount": F.max(amount),
+        "shortest_pause_seconds": F.min(time - last["txn_time"]).cast("bigint"),
+        "span_days": F.datediff(F.max(time), F.min(time)),
+        "captured_per_authorized": F.round(captured, 2) / authorized,
+        "seconds_before_auth": (F.min(F.when(is_auth(), time)) - F.min(time)).cast("bigint"),
+    }
 
 
 def _surprises(orders: DataFrame) -> Column:
-    """A literal map from order kind and trait to bits.
+    """A literal that gives ``bits`` and ``text`` by order kind, trait and magnitude.
 
-    Traits are powers of a base, so there are only a few thousand however many orders there are.
+    No quantity has more than 64 magnitudes, so the table has under 2,500 entries at any scale.
     """
-    counts = orders.select("order_kind", F.posexplode("traits").alias("slot", "trait"))
+    levels = orders.select("order_kind", F.posexplode("traits").alias("slot", "level"))
     share = F.col("count") / F.sum("count").over(Window.partitionBy("order_kind", "slot"))
-    table = counts.groupBy(counts.columns).count().select("order_kind", "trait", -F.log2(share))
-    bits_of = {}
-    for kind, text, bits in table.collect():
-        bits_of.setdefault(kind, {})[text] = bits
-    return F.from_json(F.lit(json.dumps(bits_of)), "map<string, map<string, double>>")
+    counted = levels.groupBy(levels.columns).count().select(*levels.columns, -F.log2(share))
+    table = defaultdict(lambda: [{} for _ in TRAIT_BASES])
+    for kind, slot, level, bits in counted.collect():
+        name, base = list(TRAIT_BASES.items())[slot]
+        size = f"{base ** (level - 1)}+" if level > 0 else {0: "0", _NOT_APPLICABLE: "none"}[level]
+        table[kind][slot][level] = {"bits": bits, "text": f"{name}={size}"}
+    schema = "map<string, array<map<string, struct<bits: double, text: string>>>>"
+    return F.from_json(F.lit(json.dumps(table)), schema)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import is_true, named
 from tillwatch.operators import enrich
-from tillwatch.operators.sliced_window import sum_before
+from tillwatch.operators.sliced_window import SlicedWindow, sum_before
 from tillwatch.operators.staging import order_window
 
 
@@ -31,17 +31,17 @@ def settled_outcome(approved: Column, declined: Column, silent: Column) -> Colum
     return F.when(approved | (silent & own), True).when(declined, False).otherwise(own)
 
 
-def token_summaries(gateway: DataFrame) -> DataFrame:
+def _token_summaries(gateway: DataFrame) -> DataFrame:
     """One row per token: which kinds of response it has, and whether any speaks of fraud."""
     tokens = gateway.where(F.col("token").isNotNull()).groupBy("token")
     tests = response_kinds() | {"fraud_flag": enrich.mentions_fraud()}
     return tokens.agg(*(F.max(test).alias(name) for name, test in tests.items()))
 
 
-def settle_attempts(log: DataFrame, summaries: DataFrame) -> DataFrame:
+def payment_attempts(log: DataFrame, gateway: DataFrame) -> DataFrame:
     """The log's attempts with ``pmt_method``, ``succeeded`` and ``fraud_flag``."""
     succeeded = settled_outcome(*map(F.col, response_kinds()))
-    return enrich.join_gateway(attempt_rows(log), summaries).select(
+    return enrich.join_gateway(attempt_rows(log), _token_summaries(gateway)).select(
         "txn_id",
         "order_id",
         "txn_time",
@@ -53,14 +53,15 @@ def settle_attempts(log: DataFrame, summaries: DataFrame) -> DataFrame:
     )
 
 
-def payment_attempts(log: DataFrame, gateway: DataFrame) -> DataFrame:
-    """``settle_attempts`` against the gateway's raw responses."""
-    return settle_attempts(log, token_summaries(gateway))
+def attempt_window(log: DataFrame, *more_keys: str) -> SlicedWindow:
+    """The window along each order's attempts, sampled from the log alone."""
+    return order_window(attempt_rows(log), *more_keys)
 
 
-def number_attempts(attempts: DataFrame) -> DataFrame:
-    """Add ``attempt_no``, which counts from 1 within an order and transaction type."""
-    counted = order_window(attempts, "txn_type").annotate(attempts, earlier=sum_before(F.lit(1)))
+def numbered_attempts(log: DataFrame, gateway: DataFrame) -> DataFrame:
+    """``payment_attempts`` with ``attempt_no``, counting from 1 within an order and type."""
+    attempts = payment_attempts(log, gateway)
+    counted = attempt_window(log, "txn_type").annotate(attempts, earlier=sum_before(F.lit(1)))
     return counted.select(*attempts.columns, (F.col("earlier") + 1).alias("attempt_no"))
 
 

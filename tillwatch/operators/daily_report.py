@@ -79,7 +79,7 @@ def _funnels_day_by_day(shop: Shop) -> DataFrame:
     """``order_funnels`` per view of the log, as they stood from day ``since`` to before ``until``."""
     candidates = enrich.try_candidates(shop.log).where(F.col("txn_time").isNotNull())
     window = staging.order_window(_once_per_view(candidates, enrich.is_receipt()), "seen_from")
-    classified = enrich.classify(candidates, enrich.packed_responses(shop.gateway))
+    classified = enrich.classify(candidates, shop.gateway)
     views = _once_per_view(classified, staging.is_purchase())
     parts = outcomes.contributions(views, window, F.col("seen_from").isNotNull())
 

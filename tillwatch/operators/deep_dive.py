@@ -30,7 +30,7 @@ def try_order_diagnosis(log: DataFrame, gateway: DataFrame) -> DataFrame:
     A flag is null when the order has no row of the kind it speaks of. PayPal's original and
     lowered auths count alike here, so no flag depends on row order and one aggregation does.
     """
-    rows = enrich.classify(enrich.try_candidates(log), enrich.packed_responses(gateway))
+    rows = enrich.classify(enrich.try_candidates(log), gateway)
     flags = _gateway_auth() | _gateway_shipping() | _paypal_auth() | _paypal_shipping()
     began = F.to_date(business_time(F.min("txn_time")))
     return (

@@ -135,7 +135,7 @@ def _responses(gateway: DataFrame) -> DataFrame:
     return judged.where(F.col("token").isNotNull()).select("token", *_RESPONSE_VALUES)
 
 
-def packed_responses(gateway: DataFrame) -> DataFrame:
+def _packed_responses(gateway: DataFrame) -> DataFrame:
     """Each token's different responses, as one small integer each.
 
     Repeats and unknown labels collapse before the shuffle. That leaves a token 216 rows at most,
@@ -148,14 +148,17 @@ def packed_responses(gateway: DataFrame) -> DataFrame:
     return _responses(gateway).select("token", response.alias("response")).distinct()
 
 
-def classify(log: DataFrame, responses: DataFrame) -> DataFrame:
-    """One row per transaction and ``packed_responses`` row, with the ``CLASSIFIED_COLUMNS``."""
+def classify(log: DataFrame, gateway: DataFrame) -> DataFrame:
+    """One row per transaction and different response to it, with the ``CLASSIFIED_COLUMNS``.
+
+    Gateway labels that no rule looks at all read ``other``.
+    """
     response = F.coalesce("response", F.lit(0))
     unpacked = {
         name: F.lit(list(values))[F.shiftright(response, 4 * digit) % 16]
         for digit, (name, values) in enumerate(_RESPONSE_VALUES.items())
     }
-    return resolve_success(join_gateway(log, responses).withColumns(unpacked))
+    return resolve_success(join_gateway(log, _packed_responses(gateway)).withColumns(unpacked))
 
 
 def classify_verbatim(log: DataFrame, gateway: DataFrame) -> DataFrame:

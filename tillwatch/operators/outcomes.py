@@ -75,7 +75,7 @@ def by_method(funnels: DataFrame) -> DataFrame:
 def log_contributions(log: DataFrame, gateway: DataFrame, purchase: Column) -> DataFrame:
     """The ``contributions`` of a raw log, with ``order_id`` and nothing else."""
     candidates = enrich.try_candidates(log)
-    classified = enrich.classify(candidates, enrich.packed_responses(gateway))
+    classified = enrich.classify(candidates, gateway)
     parts = contributions(classified, staging.order_window(candidates), purchase)
     return parts.select("order_id", *FOLDS)
 

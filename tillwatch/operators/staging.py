@@ -135,7 +135,7 @@ def stage_purchases(classified: DataFrame, window: SlicedWindow, orders: DataFra
 def purchases(log: DataFrame, gateway: DataFrame, orders: DataFrame) -> DataFrame:
     """``stage_purchases`` over all history, without the repeats that a listing keeps."""
     receipts = enrich.purchase_candidates(log)
-    classified = enrich.classify(receipts, enrich.packed_responses(gateway))
+    classified = enrich.classify(receipts, gateway)
     return stage_purchases(classified, order_window(receipts), orders)
 
 

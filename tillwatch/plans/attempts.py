@@ -33,32 +33,32 @@ def _attempts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def payment_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One numbered row with a single outcome for each real payment attempt."""
-    return attempts.number_attempts(_attempts(spark, data_dir))
+    return attempts.numbered_attempts(*read_payments(spark, data_dir))
 
 
 def retry_success_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the chance of success falls with each failure in a row."""
-    return retries.retry_success_curve(_attempts(spark, data_dir))
+    return retries.retry_success_curve(*read_payments(spark, data_dir))
 
 
 def method_switch_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """What follows a failed payment, how soon, and how often it works."""
-    return retries.method_switch_matrix(_attempts(spark, data_dir))
+    return retries.method_switch_matrix(*read_payments(spark, data_dir))
 
 
 def eventual_success_odds(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each kind of failed payment is to end up paid."""
-    return retries.eventual_success_odds(_attempts(spark, data_dir))
+    return retries.eventual_success_odds(*read_payments(spark, data_dir))
 
 
 def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that paid the same amount twice within a minute."""
-    return irregularities.duplicate_charges(_attempts(spark, data_dir))
+    return irregularities.duplicate_charges(*read_payments(spark, data_dir))
 
 
 def attempt_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card testing and runaway retries: four or more attempts of an order within ten minutes."""
-    return irregularities.attempt_bursts(_attempts(spark, data_dir))
+    return irregularities.attempt_bursts(*read_payments(spark, data_dir))
 
 
 def linked_order_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def linked_order_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def auth_capture_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each paid TRY receipt with the auth that covered it, or a flag that none did."""
-    return try_orders.auth_capture_match(_attempts(spark, data_dir))
+    return try_orders.auth_capture_match(*read_payments(spark, data_dir))
 
 
 def dunning_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,7 @@ def decline_message_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def provider_outage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stretches of hours in which most orders could not pay through a provider."""
-    return incidents.provider_outage_windows(_attempts(spark, data_dir))
+    return incidents.provider_outage_windows(*read_payments(spark, data_dir))
 
 
 def drop_root_cause_search(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:

@@ -12,7 +12,6 @@ from tillwatch.models import (
     rate_forecast,
     unusual_orders,
 )
-from tillwatch.operators.attempts import payment_attempts
 from tillwatch.plans.dates import PREDICT_ATTEMPTS_FROM, PREDICT_FROM
 from tillwatch.plans.funnels import daily_funnel_rates
 from tillwatch.sources.schemas import DECLINE_REVIEWS, GATEWAY_REPORT
@@ -24,9 +23,9 @@ def attempt_success_model(
     spark: SparkSession, data_dir: str, split: dt.date = PREDICT_ATTEMPTS_FROM
 ) -> DataFrame:
     """Each recent attempt's predicted chance of success, beside its real outcome."""
-    attempts = payment_attempts(*read_payments(spark, data_dir))
+    log, gateway = read_payments(spark, data_dir)
     orders, model_dir = scan_orders(spark, data_dir), scratch_folder(spark, "model")
-    return attempt_success.attempt_success_model(attempts, orders, split, model_dir)
+    return attempt_success.attempt_success_model(log, gateway, orders, split, model_dir)
 
 
 def dunning_recovery_model(

@@ -19,3 +19,8 @@ def read_report_json(spark: SparkSession, path: str, report_date: dt.date) -> Da
     """The report saved under ``report_date``. A damaged line stops the read."""
     reader = spark.read.schema(DAILY_REPORT).option("mode", "FAILFAST")
     return reader.json(f"{path}/report_date={report_date.isoformat()}")
+
+
+def read_report_array(spark: SparkSession, path: str) -> DataFrame:
+    """A report from a file that holds one JSON array of period rows, in the array's order."""
+    return spark.read.schema(DAILY_REPORT).json(path, mode="FAILFAST", multiLine=True)

@@ -25,6 +25,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared storage, where they outlive any executor."""
-    checkpoint_root(rows.sparkSession)
-    return rows.checkpoint()
+    """Compute ``rows`` once into shared storage, where they outlive any executor.
+
+    Unlike a checkpoint, a Parquet table can be read in part and tells the planner its true size.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)

@@ -1,5 +1,7 @@
 """Pair transactions with gateway responses while both are arriving."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,29 +21,45 @@ _LANES = 64
 _SLACK_MINUTES = 120
 
 
+class HotTokens(NamedTuple):
+    """Hashes of the tokens whose join state is too large for one task, by the table they flood."""
+
+    log: list[int]
+    gateway: list[int]
+
+
 def match_responses(
-    log: DataFrame, gateway: DataFrame, hot_tokens: list[int], max_disorder: str
+    log: DataFrame, gateway: DataFrame, hot: HotTokens, max_disorder: str
 ) -> DataFrame:
     """One row per transaction and timely response; without one, the log's own outcome stands.
 
-    Takes streams or batches. Transactions of ``hot_tokens``, given by hash, are dealt out over
-    several lanes of join state, and each response of such a token visits them all.
+    Takes streams or batches. A hot token's transactions are dealt out over lanes, or by day of
+    arrival if it is the responses that abound, and each response visits all that it may match in.
     """
-    hot = F.xxhash64("token").isin(hot_tokens)
+    token, arrival = F.col("token"), F.col("loaded_at")
+
+    def day(offset_minutes: int) -> Column:
+        number = time_bucket(arrival + minutes(offset_minutes), 24 * 60)
+        return F.when(F.xxhash64(token).isin(hot.gateway), number).otherwise(0)
 
-    def side(rows: DataFrame, name: str, lane: Column, *columns: Column | str) -> DataFrame:
-        arrival = F.col("loaded_at")
-        keys = {"token": F.col("token"), "lane": lane, "loaded_at": arrival, "at": utc_instant(arrival)}
+    def side(rows: DataFrame, name: str, lane: Column, on_day: Column) -> DataFrame:
+        columns = {"token": token, "loaded_at": arrival, "at": utc_instant(arrival)}
         return (
-            rows.where(F.col("token").isNotNull())
-            .select(*(value.alias(f"{name}_{key}") for key, value in keys.items()), *columns)
+            rows.where(token.isNotNull())
+            .withColumn(f"{name}_lane", lane)
+            .withColumn(f"{name}_day", on_day)
+            .withColumns({f"{name}_{key}": value for key, value in columns.items()})
             .withWatermark(f"{name}_at", max_disorder)
         )
 
-    one_lane = F.when(hot, F.pmod(F.hash("txn_id"), F.lit(_LANES))).otherwise(0)
-    every_lane = F.explode(F.sequence(F.lit(0), F.when(hot, _LANES - 1).otherwise(0)))
-    sent = side(log, "txn", one_lane, "txn_id", "is_successful")
-    answers = side(gateway, "response", every_lane, enrich.gateway_verdict().alias("verdict"))
+    lanes = F.when(F.xxhash64(token).isin(hot.log), _LANES).otherwise(1)
+    sent = side(log, "txn", F.pmod(F.hash("txn_id"), lanes), day(0))
+    answers = side(
+        gateway.withColumn("verdict", enrich.gateway_verdict()),
+        "response",
+        F.explode(F.sequence(F.lit(0), lanes - 1)),
+        F.explode(F.sequence(day(-LATE_MINUTES), day(EARLY_MINUTES))),
+    )
 
     def timely(time: str, slack: int) -> Column:
         start = F.col(f"txn_{time}")
@@ -49,8 +67,7 @@ def match_responses(
         return (F.col(f"response_{time}") >= earliest) & (F.col(f"response_{time}") <= latest)
 
     matches = [
-        F.col("txn_token") == F.col("response_token"),
-        F.col("txn_lane") == F.col("response_lane"),
+        *(F.col(f"txn_{key}") == F.col(f"response_{key}") for key in ("token", "lane", "day")),
         timely("at", _SLACK_MINUTES),
         timely("loaded_at", 0),
     ]
@@ -73,7 +90,7 @@ def run(
     job_dir = f"{output_dir}/gateway_match"
     tables = (TRANSACTIONS, GATEWAY_REPORT)
     log, gateway = (read_table(spark, data_dir, table) for table in tables)
-    hot_tokens = _pinned_hot_tokens(StoredTable(spark, f"{job_dir}/hot_tokens", ["hash"]), log)
+    hot_tokens = _pinned_hot_tokens(StoredTable(spark, f"{job_dir}/hot_tokens", []), log, gateway)
 
     streams = (stream_table(spark, data_dir, table, pace.files_per_batch) for table in tables)
     pairs = match_responses(*streams, hot_tokens, max_disorder)
@@ -86,9 +103,10 @@ def run(
     return settled.unionByName(waiting.read())
 
 
-def _pinned_hot_tokens(table: StoredTable, log: DataFrame) -> list[int]:
+def _pinned_hot_tokens(table: StoredTable, log: DataFrame, gateway: DataFrame) -> HotTokens:
     """The tokens that were hot at the first start. Join state is laid out by them, so they stay."""
     if not table.exists():
-        found = F.explode(F.lit(enrich.hot_tokens(log)).cast("array<bigint>")).alias("hash")
-        table.replace(log.sparkSession.range(1, numPartitions=1).select(found), "sample")
-    return [row.hash for row in table.read().collect()]
+        found = (F.lit(enrich.hot_tokens(rows)).cast("array<bigint>") for rows in (log, gateway))
+        one_row = log.sparkSession.range(1, numPartitions=1).select(*found)
+        table.replace(one_row.toDF(*HotTokens._fields), "sample")
+    return HotTokens(*table.read().first())

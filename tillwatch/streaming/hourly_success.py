@@ -4,28 +4,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import hour_start
-from tillwatch.operators.attempts import (
-    attempt_counts,
-    fraud_failure_count,
-    settle_attempts,
-    token_summaries,
-)
+from tillwatch.operators.attempts import attempt_counts, fraud_failure_count, payment_attempts
 from tillwatch.operators.counts import with_rate
 from tillwatch.sources.schemas import TRANSACTIONS
 from tillwatch.sources.stored_table import StoredTable
 from tillwatch.sources.tables import scan_gateway_report, stream_table
-from tillwatch.streaming.runner import CATCH_UP, Pace, accumulate, for_tokens_of, run_stream
+from tillwatch.streaming.runner import CATCH_UP, Pace, accumulate, responses_for, run_stream
 
 
 def run(spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Add each batch's attempts to their hours, however late, and return the stored figures."""
     job_dir = f"{output_dir}/hourly_success"
     hours = StoredTable(spark, f"{job_dir}/hours", ["hour_start", "txn_type", "pmt_method"])
-    summaries = token_summaries(scan_gateway_report(spark, data_dir))
+    gateway = scan_gateway_report(spark, data_dir)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         counts = (
-            settle_attempts(batch, for_tokens_of(batch, batch_id, summaries))
+            payment_attempts(batch, responses_for(batch, gateway))
             .withColumn("hour_start", hour_start(F.col("txn_time")))
             .groupBy(*hours.keys)
             .agg(*attempt_counts(), fraud_failure_count())

@@ -8,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillwatch.sources.stored_table import StoredTable
 
+_MAX_BROADCAST_TOKENS = 200_000
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -66,12 +68,12 @@ def accumulate(
     totals.replace(sums.where(F.greatest(*(F.col(m.name) != 0 for m in measures))), label)
 
 
-def for_tokens_of(batch: DataFrame, batch_id: int, by_token: DataFrame) -> DataFrame:
-    """Narrow a reduction of the gateway report to a batch's tokens.
+def responses_for(batch: DataFrame, gateway: DataFrame) -> DataFrame:
+    """The gateway report, narrowed at the scan to a batch's tokens if they are few enough.
 
-    For a small batch Spark applies this at the scan, so the report is not shuffled each time. The
-    first batch is the backlog, which needs nearly all of it.
+    That spares a small batch the shuffle of the whole report. A large one gets all of it.
     """
-    if batch_id == 0:
-        return by_token
-    return by_token.join(batch.select("token").distinct(), "token", "left_semi")
+    tokens = batch.select("token")
+    if tokens.count() > _MAX_BROADCAST_TOKENS:
+        return gateway
+    return gateway.join(F.broadcast(tokens), "token", "left_semi")

@@ -18,7 +18,7 @@ from tillwatch.streaming.runner import (
     accumulate,
     append_batch,
     batch_label,
-    for_tokens_of,
+    responses_for,
     run_stream,
 )
 
@@ -34,10 +34,9 @@ def run(spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = CATCH_
     counts = StoredTable(spark, f"{job_dir}/counts", ["first_date", "funnel"])
     grades = StoredTable(spark, f"{job_dir}/grades", ["first_date", "funnel", "metric"])
     shop = read_shop(spark, data_dir)
-    responses = enrich.packed_responses(shop.gateway)
 
     def regrade(batch: DataFrame, batch_id: int) -> None:
-        arrived = enrich.classify(batch, for_tokens_of(batch, batch_id, responses))
+        arrived = enrich.classify(batch, responses_for(batch, shop.gateway))
         arrived = arrived.select(*enrich.CLASSIFIED_COLUMNS, "method_no")
         rows = append_batch(arrived, batch_id, f"{job_dir}/transactions")
         touched = batch.select("order_id")
