@@ -88,5 +88,5 @@ def read_arrivals(spark: SparkSession, data_dir: str) -> Payments:
 
 def read_shop(spark: SparkSession, data_dir: str) -> Shop:
     """The log, the gateway's responses and both order tables."""
-    orders, recurring = scan_orders(spark, data_dir), scan_recurring_orders(spark, data_dir)
-    return Shop(*read_payments(spark, data_dir), orders, recurring)
+    log, gateway = read_payments(spark, data_dir)
+    return Shop(log, gateway, scan_orders(spark, data_dir), scan_recurring_orders(spark, data_dir))

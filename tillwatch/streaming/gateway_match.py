@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import minutes, utc_instant
+from tillwatch.functions.times import minutes, time_bucket, utc_instant
 from tillwatch.operators import enrich
 from tillwatch.sources.schemas import GATEWAY_REPORT, TRANSACTIONS
 from tillwatch.sources.stored_table import StoredTable
