@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from tests.build import add_file, at, response, txn, write_tables
+from tests.build import add_file, at, txn, write_tables
 from tests.compare import assert_matches_sql
 from tests.faults import stop_after_write
 from tests.odd_shop import odd_tables

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch import rules
-from tillwatch.functions.columns import first_label
 from tillwatch.functions.text import mentions
 from tillwatch.operators.keyed import look_up
 from tillwatch.operators.sliced_window import sample_hot_groups

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch import rules
-from tillwatch.functions.columns import first_label, is_true, named
+from tillwatch.functions.columns import first_label, is_true
 from tillwatch.functions.times import business_time, whole_minutes_between
 from tillwatch.operators import enrich
 from tillwatch.operators.enrich import DateRange, is_auth, is_paypal, is_receipt

@@ -1,7 +1,6 @@
 """Daily funnel grades, kept live: a retry or a late row regrades the days that it affects."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillwatch.operators import enrich
 from tillwatch.operators.counts import daily_counts, daily_rates, traffic_lights
