@@ -18,6 +18,7 @@ _DAYS += [f"04-{day:02d}" for day in (1, 4, 5, 9, 10, 11, 11, 12, 12, 12, 13)]
 _CLOCKS = ["02:30", "10:00", "10:00", "11:00", "21:30", "23:50"]
 _SECONDS_LATER = [0, 0, 0, 0.5, 60, 60.000001, 599, 600, 1200, 1200.5, 1259, 1260, 2400, 90_000]
 _AMOUNTS = ["5", "5", "9.99", "10", "10.01", "12.50", "25", "25", "50", "50", "120", "0", "-5"]
+_AMOUNTS += ["9999999999999999.99"]
 _METHODS = ["Visa", "Visa", "PayPal", "x-PAYPAL", "applepay", "Apple Pay", "ApplePay paypal", None]
 _MESSAGES = [
     "Approved",

@@ -1,6 +1,8 @@
 """Column functions at their edges."""
 
 import datetime as dt
+import json
+import random
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
@@ -91,3 +93,24 @@ def test_only_one_well_formed_array_of_objects_is_parsed(spark):
     texts = spark.range(1).select(F.explode(F.lit([*good, *bad])).alias("text"))
     rows = texts.select("text", strict_json.parse_objects(F.col("text"), ONE_KEY)).collect()
     assert {line: len(parsed) for line, parsed in rows if parsed is not None} == good
+
+
+def test_randomly_damaged_json_is_judged_as_python_judges_it(spark):
+    # The damaged texts are made up for the test.
+    rng, whole = random.Random(6), '{"a": [1.5e3, {"b": null}], "k": "x \\"y\\u00e9", "z": true}'
+    texts = set()
+    for _ in range(4000):
+        letters = list(whole)
+        for place in rng.sample(range(len(whole)), rng.randint(1, 2)):
+            letters[place] = rng.choice(["", "", *'{}[]",:\\ 0\t'])
+        texts.add("".join(letters))
+
+    def is_object(line: str) -> bool:
+        try:
+            return isinstance(json.loads(line), dict)
+        except ValueError:
+            return False
+
+    lines = spark.createDataFrame([(line,) for line in texts], "text string")
+    accepted = lines.where(strict_json.parse_object(F.col("text"), ONE_KEY).isNotNull())
+    assert {row.text for row in accepted.collect()} == set(filter(is_object, texts))

@@ -1,6 +1,7 @@
 """The two reports and the stage rules, against cases worked out by hand."""
 
 import datetime as dt
+import json
 
 import pytest
 
@@ -9,6 +10,7 @@ from tests.compare import assert_same_rows
 from tillwatch.operators import enrich, periods, staging
 from tillwatch.operators.daily_report import daily_funnel_report, replay_reports, reported_funnels
 from tillwatch.operators.deep_dive import try_deep_dive, try_order_diagnosis
+from tillwatch.plans.reports import saved_report_bulletins
 from tillwatch.sources.tables import read_payments, read_shop
 
 LABELS = ["P4. Yesterday", "P3. Last 7d", "P2. MTD (excl yesterday)", "P1. Previous month"]
@@ -166,8 +168,28 @@ def test_calendar(spark, as_of, spans):
 
 def test_replay_equals_the_report_on_a_cut_log(spark, odd_dir):
     shop = read_shop(spark, odd_dir)
-    history = replay_reports(shop, periods.logged_dates(shop.log)).collect()
+    history = replay_reports(shop).collect()
     for as_of in (dt.date(2024, 3, 2), dt.date(2024, 4, 12)):
         then = shop._replace(log=enrich.closed_days(shop.log, as_of))
         replayed = [row[1:] for row in history if row.report_date == periods.report_date(as_of)]
         assert_same_rows(replayed, daily_funnel_report(then, as_of).collect())
+
+
+def test_bulletin(spark, tmp_path):
+    rows = [{"Period": label, "Sub_Overall": 80, "Sub_CC": 80, "Sub_AP": 80} for label in LABELS]
+    rows[0] |= {"Sub_Total": 1234, "Sub_Overall": 78.5, "Sub_CC": 70.25}
+    run = {"storefront_id": 1, "report_date": dt.date(2024, 4, 12), "saved_at": at("06:00")}
+    runs = [run | {"run_id": size, "payload": json.dumps(rows[:size])} for size in (3, 4)]
+    (bulletin,) = saved_report_bulletins(spark, write_tables(tmp_path, saved_reports=runs)).collect()
+    legend, *tables = bulletin.text.split("\n\n")
+    assert bulletin.title == "Payment Success Rates - 2024-04-12"
+    assert legend == "Against the last 7 days: ! down 1pp or more, !! down 3pp or more"
+    assert [table.splitlines()[0] for table in tables[:3]] == ["TRY Auth", "TRY Shipping", "BUY"]
+    assert tables[3].splitlines() == [
+        "SUB - 1,234 attempts yesterday  (first attempt only)",
+        "Period      Overall     CC          Apple Pay   PayPal      Overall vs 7d",
+        "Yesterday   78.5% !     70.2% !!    80.0%       -           -1.5pp !",
+        "Last 7d     80.0%       80.0%       80.0%       -",
+        "MTD         80.0%       80.0%       80.0%       -",
+        "Prev month  80.0%       80.0%       80.0%       -",
+    ]

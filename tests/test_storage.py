@@ -43,19 +43,24 @@ def test_a_cluster_must_name_its_checkpoint_folder(master):
         scratch.checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_merges_insert_replace_and_delete_across_a_new_snapshot(spark, out):
+@pytest.mark.parametrize(("bulk", "compacted_to"), [(0, "snapshot"), (20_000, "rollup")])
+def test_merges_insert_replace_and_delete_across_a_compaction(spark, out, bulk, compacted_to):
     table = StoredTable(spark, out, ["k"], max_changes=3)
     assert not table.exists()
-    table.merge(pairs(spark, "(1, 1), (2, 2), (NULL, 3)"), "first")
+    untouched = spark.range(10, 10 + bulk).selectExpr("int(id) AS k", "int(id) AS v")
+    rest = dict(untouched.collect())
+    table.merge(pairs(spark, "(1, 1), (2, 2), (NULL, 3)").union(untouched), "first")
     at_first = table.read()
     table.merge(pairs(spark, "(1, 10), (NULL, 30), (4, 4)"), "second")
     table.merge(pairs(spark, "(1, 0), (2, 0)").withColumn(DELETED, F.lit(True)), "third")
-    assert content(table) == {None: 30, 4: 4}
+    assert content(table) == {None: 30, 4: 4} | rest
     table.merge(pairs(spark, "(2, 20)"), "fourth")
-    assert content(table) == {None: 30, 4: 4, 2: 20}
     assert table.last_label() == "fourth"
-    assert all("snapshot-fourth" in file for file in table.read().inputFiles())
-    assert dict(at_first.collect()) == {1: 1, 2: 2, None: 3}
+    table.merge(pairs(spark, "(4, 40)"), "fifth")
+    assert content(table) == {None: 30, 4: 40, 2: 20} | rest
+    files = " ".join(table.read().inputFiles())
+    assert f"{compacted_to}-fourth" in files and "third" not in files
+    assert dict(at_first.collect()) == {1: 1, 2: 2, None: 3} | rest
 
 
 def test_upserts_keep_the_highest_rank(spark, out):

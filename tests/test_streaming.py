@@ -1,13 +1,20 @@
 """The streams end in the batch result, whatever the batches and wherever they are stopped."""
 
 import datetime as dt
+import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.build import add_file, at, txn, write_tables
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, assert_same_rows
 from tests.faults import stop_after_write
 from tests.odd_shop import odd_tables
+from tillwatch.operators.enrich import CLASSIFIED_COLUMNS, classify
+from tillwatch.operators.outcomes import contributions, fold
+from tillwatch.operators.staging import is_purchase, order_window
+from tillwatch.sources.scratch import materialize
+from tillwatch.sources.tables import read_shop
 from tillwatch.streaming import (
     auth_state,
     change_totals,
@@ -36,6 +43,7 @@ FILE_BY_FILE = Pace(files_per_batch=1)
         (change_totals, CHANGES, "stream_change_totals", "transactions"),
     ],
 )
+@pytest.mark.usefixtures("sliced")
 def test_shuffled_batches_with_a_stop(spark, odd_dir, tmp_path, out, job, feed, name, stop_at):
     tables = odd_tables()
     data_dir = write_tables(tmp_path / "in", **tables | {feed: tables[feed][0::3]})
@@ -69,3 +77,28 @@ def test_a_late_row_joins_two_sessions_and_withdraws_an_alert(spark, tmp_path, o
     add_file(data_dir, LOG, [txn("between", 1, "10:20", 0, 30)])
     assert sessions.run(spark, data_dir, out).collect() == [(1, at("10:00"), at("10:40"), 3, 2, 60)]
     assert unrecovered_failures.run(spark, data_dir, out).isEmpty()
+
+
+def test_decisive_rows_give_the_same_outcomes_with_any_later_arrivals(spark, sliced, tmp_path):
+    rng = random.Random(8)
+    log = [
+        txn(f"t{number}", order_id, f"10:{rng.randrange(0, 60, 7):02d}", kind, amount, method, paid)
+        for number in range(40_000)
+        for order_id in [max(rng.randrange(-200, 1500), 0)]
+        for kind, method in [[(0, "Visa"), (0, "PayPal"), (7, "PayPal")][order_id % 3]]
+        for amount, paid in [(rng.randrange(5, 60), rng.random() < 0.04)]
+    ]
+    log += [
+        txn(f"late{n}", n // 2, rng.choice(["09:45", "10:00"]), kind, rng.randrange(5, 62), "ApplePay", kind == 0)
+        for n, kind in enumerate([0, 7] * 1500)
+    ]
+    shop = read_shop(spark, write_tables(tmp_path, payment_transactions=log))
+    rows = classify(shop.log, shop.gateway).select(*CLASSIFIED_COLUMNS, "method_no")
+    window, is_late = order_window(shop.log), F.col("txn_id").startswith("late")
+    fewer = materialize(traffic_lights.decisive_rows(rows.where(~is_late), window).union(rows.where(is_late)))
+
+    def outcomes_of(classified):
+        return fold(contributions(classified, window, is_purchase()), "order_id").collect()
+
+    assert fewer.count() < 0.6 * len(log)
+    assert_same_rows(outcomes_of(fewer), outcomes_of(rows))

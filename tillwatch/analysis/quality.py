@@ -132,3 +132,26 @@ def late_data_restatement(log: DataFrame, gateway: DataFrame, run_hour: int = 6)
             *figures("final", *(time.isNotNull() for time in times)),
         )
     )
+
+
+def gateway_coverage(log: DataFrame, gateway: DataFrame) -> DataFrame:
+    """Per day and method, for how many attempts the gateway gave an outcome, a stage and a type.
+
+    For the others the rates rest on the shop's own record and on guesses, so a fall in coverage
+    can move a rate, or move orders between funnels, without any change in payments.
+    """
+    facts = {
+        "with_verdict": enrich.gateway_verdict(),
+        "with_stage": F.col("gateway_sub_type"),
+        "with_order_type": F.col("gateway_order_type"),
+    }
+    known = gateway.groupBy("token").agg(
+        *(F.max(fact.isNotNull()).alias(name) for name, fact in facts.items())
+    )
+    days = enrich.join_gateway(attempt_rows(log), known).groupBy(
+        F.to_date("txn_time").alias("txn_date"), "pmt_method"
+    )
+    return days.agg(
+        *named(attempts=F.count("*"), answered=F.count("with_verdict")),
+        *(F.count_if(name).alias(name) for name in facts),
+    )

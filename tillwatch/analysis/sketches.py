@@ -1,6 +1,6 @@
 """Estimates from summaries of bounded size, for questions that are costly to answer exactly."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,8 +13,8 @@ from tillwatch.operators.periods import comparison_periods, per_period, tag_peri
 
 # 2**14 registers: under 20 KB a day, and a standard error of 0.8 percent.
 _DISTINCT_PRECISION = 14
-# A quantile's rank is off by at most one part in this many.
-_QUANTILE_ACCURACY = 2_000
+# A quantile's rank is exact up to this many values, and beyond that off by under 0.1 percent.
+_QUANTILE_SKETCH_SIZE = 4_096
 # A message's count is off by less than one part in 1,500 of the month's declines.
 _TRACKED_MESSAGES = 5_000
 
@@ -33,9 +33,10 @@ def approx_period_orders(sketches: DataFrame) -> DataFrame:
     return estimates.select("report_date", "period", "active_orders")
 
 
-def _quantiles(value: str, levels: Mapping[str, float]) -> dict[str, Column]:
-    estimates = F.percentile_approx(value, list(levels.values()), _QUANTILE_ACCURACY)
-    return {name: estimates[index] for index, name in enumerate(levels)}
+def _quantiles(value: Column, percents: Sequence[int]) -> dict[str, Column]:
+    """Aggregates ``p50`` and so on. Integers are sketched as such, so each is a value that occurs."""
+    sketch = F.kll_sketch_agg_bigint(value.cast("bigint"), _QUANTILE_SKETCH_SIZE)
+    return {f"p{p}": F.kll_sketch_get_quantile_bigint(sketch, F.lit(p / 100)) for p in percents}
 
 
 def approx_amount_quantiles(attempts: DataFrame) -> DataFrame:
@@ -47,7 +48,11 @@ def approx_amount_quantiles(attempts: DataFrame) -> DataFrame:
         "pmt_method",
         first_label(outcomes, otherwise="unknown").alias("outcome"),
     )
-    quantiles = _quantiles("amount", {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+    in_cents = _quantiles(F.col("amount") * 100, (50, 90, 99))
+    quantiles = {
+        name: (cents.cast("decimal(20,0)") / 100).cast("decimal(18,2)")
+        for name, cents in in_cents.items()
+    }
     return groups.agg(*named(attempts=F.count("*"), **quantiles))
 
 
@@ -58,13 +63,14 @@ def approx_arrival_lag(log: DataFrame, gateway: DataFrame) -> DataFrame:
     arrivals = rows.unpivot(
         "txn_time", named(log=F.col("loaded_at"), gateway=F.col("answered_at")), "feed", "arrived_at"
     )
-    lag = seconds_between(F.col("txn_time"), F.col("arrived_at")).cast("double")
-    quantiles = _quantiles("lag", {"p50": 0.5, "p95": 0.95, "p99": 0.99})
+    lag = seconds_between(F.col("txn_time"), F.col("arrived_at"))
+    in_micros = {"max_lag": F.max("micros"), **_quantiles(F.col("micros"), (50, 95, 99))}
+    lags = {name: micros / 1e6 for name, micros in in_micros.items()}
     return (
         arrivals.where(F.col("arrived_at").isNotNull())
-        .withColumn("lag", lag)
+        .withColumn("micros", (lag * 10**6).cast("bigint"))
         .groupBy("feed", F.to_date("txn_time").alias("txn_date"))
-        .agg(*named(txn_count=F.count("*"), max_lag=F.max("lag"), **quantiles))
+        .agg(*named(txn_count=F.count("*"), **lags))
     )
 
 

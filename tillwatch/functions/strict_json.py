@@ -1,36 +1,53 @@
 """JSON parsing that accepts exactly one well-formed value.
 
-``from_json`` on its own ignores whatever follows the first value and takes a lone object for an
-array of one. So the text is parsed as the first of two array elements. The second is a seal made
-from the text's own hash, which the parser only reaches if the text ends where its value does.
+``from_json`` on its own ignores whatever follows the first value, takes a lone object for an array
+of one, and skips a field that it cannot read. So the text is parsed as the first of two elements in
+an envelope that reports any error. The second element is a seal made from the text's own hash,
+which the parser only reaches if the text ends where its value does.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, StructField, StructType
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_damaged",
+}
 _SEAL = StructField("_seal", LongType())
 
 
 def parse_object(text: Column, schema: StructType) -> Column:
     """A struct with the fields of ``schema``; null unless ``text`` is one JSON object."""
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal.cast("string"), F.lit("}]"))
-    pair = F.from_json(sealed, ArrayType(StructType([*schema, _SEAL])), _STANDARD_JSON)
-    return F.when(F.get(pair, 1)[_SEAL.name] == seal, F.get(pair, 0))
+
+    def is_intact(_: Column, sealed: Column) -> Column:
+        return sealed[_SEAL.name] == F.xxhash64(text)
+
+    return _parse(text, StructType([*schema, _SEAL]), '{"_seal":%d}', is_intact)
 
 
 def parse_objects(text: Column, schema: StructType) -> Column:
     """An array of such structs; null unless ``text`` is one JSON array of nothing but objects."""
-    seal = F.xxhash64(text)
-    sealed = F.concat(F.lit("["), text, F.lit(',[{"_seal":'), seal.cast("string"), F.lit("}]]"))
-    pair = F.from_json(sealed, ArrayType(ArrayType(StructType([*schema, _SEAL]))), _STANDARD_JSON)
 
-    def unseal(parsed: Column) -> Column:
-        objects = F.get(parsed, 0)
-        intact = F.get(F.get(parsed, 1), 0)[_SEAL.name] == seal
-        return F.when(intact & F.forall(objects, F.isnotnull), objects)
+    def is_intact(objects: Column, sealed: Column) -> Column:
+        return (F.get(sealed, 0)[_SEAL.name] == F.xxhash64(text)) & F.forall(objects, F.isnotnull)
+
+    return _parse(text, ArrayType(StructType([*schema, _SEAL])), '[{"_seal":%d}]', is_intact)
+
+
+def _parse(
+    text: Column, value_type: DataType, seal: str, is_intact: Callable[[Column, Column], Column]
+) -> Column:
+    closing = F.format_string("," + seal + "]}", F.xxhash64(text))
+    envelope = StructType().add("_pair", ArrayType(value_type)).add("_damaged", "string")
+    parsed = F.from_json(F.concat(F.lit('{"_pair":['), text, closing), envelope, _OPTIONS)
+
+    def unseal(opened: Column) -> Column:
+        value, sealed = F.get(opened["_pair"], 0), F.get(opened["_pair"], 1)
+        return F.when(opened["_damaged"].isNull() & is_intact(value, sealed), value)
 
-    # Binding the parsed value to a lambda argument has each text parsed once.
-    return F.transform(F.array(pair), unseal)[0]
+    # Binding the parsed envelope to a lambda argument has each text parsed once, and in full.
+    return F.transform(F.array(parsed), unseal)[0]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.operators import enrich, periods, scorecard
 from tillwatch.operators.daily_report import daily_funnel_report, replay_reports
 from tillwatch.operators.deep_dive import try_deep_dive
-from tillwatch.sources.partitioned import write_partitions, write_report_date
+from tillwatch.sources.partitioned import partition_writer, write_partitions
 from tillwatch.sources.report_json import read_report_array, read_report_json, write_report_json
 from tillwatch.sources.tables import read_payments, read_shop
 
@@ -53,7 +53,7 @@ def grade_report_file(
 
 
 def publish_scorecard(report: DataFrame, output_dir: str, report_date: dt.date) -> DataFrame:
-    """Validate one report, write its headlines and scorecard, and return the scorecard as stored.
+    """Validate one report, write its headlines, bulletin and scorecard, and return the last.
 
     The scorecard is written last, so a date that has one is complete.
     """
@@ -65,8 +65,10 @@ def publish_scorecard(report: DataFrame, output_dir: str, report_date: dt.date)
     (missing,) = rows.agg(scorecard.missing_periods()).first()
     if missing:
         raise IncompleteReportError(f"the report of {report_date} lacks: {', '.join(missing)}")
-    write_partitions(scorecard.funnel_headlines(rows, keys), f"{output_dir}/headlines", "report_date")
-    return write_report_date(scorecard.scorecard(rows, keys), f"{output_dir}/scorecard", report_date)
+    for name, word in {"headlines": scorecard.funnel_headlines, "bulletin": scorecard.bulletins}.items():
+        partition_writer(word(rows, keys), "report_date").parquet(f"{output_dir}/{name}")
+    cards = write_partitions(scorecard.scorecard(rows, keys), f"{output_dir}/scorecard", "report_date")
+    return cards.where(F.col("report_date") == report_date)
 
 
 def backfill_history(
@@ -83,7 +85,5 @@ def backfill_history(
     shop = read_shop(spark, data_dir)
     if last_date:
         shop = shop._replace(log=enrich.closed_days(shop.log, last_date + dt.timedelta(days=1)))
-    dates = periods.logged_dates(shop.log)
-    if first_date:
-        dates = dates.where(F.col("report_date") >= first_date)
-    return write_partitions(replay_reports(shop, dates), f"{output_dir}/report_history", "report_date")
+    history = replay_reports(shop, first_date)
+    return write_partitions(history, f"{output_dir}/report_history", "report_date")

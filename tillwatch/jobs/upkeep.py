@@ -87,7 +87,7 @@ def refresh_order_outcomes(
     shop = Shop(*read_arrivals(spark, data_dir), orders, recurring)
     table, end = stored_outcomes(spark, output_dir), _end_of_arrivals(shop)
     if not table.exists():
-        cutoff = cutoff or end
+        cutoff = min(cutoff or end, end)
         early = _arrived_before(cutoff)
         known = shop._replace(log=shop.log.where(early), gateway=shop.gateway.where(early))
         table.replace(by_method(order_funnels(known)), cutoff.strftime(_PROGRESS_LABEL))

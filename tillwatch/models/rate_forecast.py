@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch import rules
 from tillwatch.sources.scratch import materialize
 
 # Levels are angles, arcsin(sqrt(rate)), on which sampling noise depends on the attempts alone.
@@ -23,6 +24,7 @@ INCIDENT_ODDS = (0.05, 0.15)
 SHOCK_SIZES = (0.08, 0.16)
 
 _GRID_POINTS = 2048
+_SERIES = len(rules.FUNNELS) * len(rules.METRICS)
 _FORECAST = ("expected_rate", "lower_rate", "upper_rate")
 
 
@@ -34,12 +36,13 @@ def trial_forecasts(rates: DataFrame, coverage: float) -> DataFrame:
     settings = np.array(list(product(DRIFTS, JUMP_ODDS, INCIDENT_ODDS, SHOCK_SIZES)))
     drift, jump, incident, shock = settings.T[:, :, None]
     angles = np.linspace(-np.pi / 4, 3 * np.pi / 4, _GRID_POINTS, endpoint=False)
+    frequency = np.arange(_GRID_POINTS // 2 + 1)
+    shock_spectrum = np.exp(-2 * (frequency * shock) ** 2)
     quantiles = (0.5, (1 - coverage) / 2, (1 + coverage) / 2)
 
     def blur(belief: np.ndarray, spread: np.ndarray | float, shock_odds: np.ndarray) -> np.ndarray:
         """Add normal noise of ``spread``, and with ``shock_odds`` a shock, by Fourier transform."""
-        frequency = np.arange(_GRID_POINTS // 2 + 1)
-        shocks = 1 - shock_odds + shock_odds * np.exp(-2 * (frequency * shock) ** 2)
+        shocks = 1 - shock_odds + shock_odds * shock_spectrum
         spectrum = np.fft.rfft(belief) * np.exp(-2 * (frequency * spread) ** 2) * shocks
         blurred = np.fft.irfft(spectrum).clip(min=1e-15)
         return blurred / blurred.sum(axis=1, keepdims=True)
@@ -51,7 +54,8 @@ def trial_forecasts(rates: DataFrame, coverage: float) -> DataFrame:
         for rate, attempts in zip(days["rate"], days["attempts"]):
             noise = 0.5 / np.sqrt(attempts)
             predicted = blur(belief, noise, incident)
-            ends = angles[[(predicted.cumsum(axis=1) < level).sum(axis=1) for level in quantiles]]
+            cumulative = predicted.cumsum(axis=1)
+            ends = angles[[(cumulative < level).sum(axis=1) for level in quantiles]]
             seen = np.abs(angles - np.arcsin(np.sqrt(min(rate, 100) / 100))).argmin()
             percents = 100 * np.sin(ends.clip(0, np.pi / 2)) ** 2
             forecasts.append(np.column_stack([*percents, np.log(predicted[:, seen])]))
@@ -64,7 +68,9 @@ def trial_forecasts(rates: DataFrame, coverage: float) -> DataFrame:
 
     days = rates.where(F.col("attempts") > 0).select("first_date", "funnel", "metric", "rate", "attempts")
     added = "".join(f", {name} double" for name in (*_FORECAST, "log_score")) + ", setting bigint"
-    return days.groupBy("funnel", "metric").applyInPandas(track, days.schema.toDDL() + added)
+    # The rows are few but slow to filter, so adaptive execution must not put them in one task.
+    series = days.repartition(_SERIES, "funnel", "metric").groupBy("funnel", "metric")
+    return series.applyInPandas(track, days.schema.toDDL() + added)
 
 
 def funnel_rate_forecast(rates: DataFrame, split: dt.date, coverage: float = 0.9) -> DataFrame:

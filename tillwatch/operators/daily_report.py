@@ -12,6 +12,7 @@ from tillwatch.operators import enrich, outcomes, staging
 from tillwatch.operators.counts import daily_counts, order_counts
 from tillwatch.operators.periods import (
     comparison_periods,
+    logged_dates,
     per_period,
     period_bounds,
     periods_as_of,
@@ -33,21 +34,27 @@ def daily_funnel_report(shop: Shop, as_of: dt.date) -> DataFrame:
 
 
 def reported_funnels(shop: Shop, as_of: dt.date) -> DataFrame:
-    """The rows of ``order_funnels`` that a run on ``as_of`` reports.
-
-    All that older transactions can say is that their TRY order began too early to count. So years
-    of history cost a scan of order ids and times, and only recent rows are joined and sorted.
-    """
+    """The rows of ``order_funnels`` that a run on ``as_of`` reports."""
     bounds = period_bounds(as_of)
-    old = enrich.dated_before(bounds[0])
-    recent = shop.log.where(~old | F.col("txn_time").isNull())
+    recent, old_starts = _split_log(shop.log, bounds[0])
     parts = outcomes.log_contributions(recent, shop.gateway, staging.is_purchase(bounds))
-    starts = enrich.try_candidates(shop.log).where(old).select("order_id", F.col("txn_time").alias("began"))
-    orders = outcomes.fold(parts.unionByName(starts, allowMissingColumns=True), "order_id")
+    orders = outcomes.fold(parts.unionByName(old_starts, allowMissingColumns=True), "order_id")
     funnels = outcomes.split_into_funnels(orders, shop.orders, shop.recurring)
     return funnels.where(F.col("first_date").between(*bounds))
 
 
+def _split_log(log: DataFrame, first_day: dt.date | None) -> tuple[DataFrame, DataFrame]:
+    """The log without the rows before ``first_day``, and the one contribution that those make.
+
+    All that they can say is that their TRY order began too early to count. So years of history
+    cost a scan of order ids and times, and only recent rows are joined and sorted.
+    """
+    old = enrich.dated_before(first_day) if first_day else F.lit(False)
+    began = F.col("txn_time").alias("began")
+    old_starts = enrich.try_candidates(log).where(old).select("order_id", began)
+    return log.where(~old | F.col("txn_time").isNull()), old_starts
+
+
 def _assemble(tagged_counts: DataFrame) -> DataFrame:
     """One report row per period, from counts that ``tag_periods`` has assigned to periods."""
     measures = {}
@@ -62,29 +69,36 @@ def _assemble(tagged_counts: DataFrame) -> DataFrame:
     return report.select("report_date", F.col("period").alias("Period"), *measures)
 
 
-def replay_reports(shop: Shop, dates: DataFrame) -> DataFrame:
-    """The report of every ``report_date`` in ``dates``, as the log stood at that day's end.
+def replay_reports(shop: Shop, first_date: dt.date | None = None) -> DataFrame:
+    """The report of every logged date, or from ``first_date`` on, as the log stood at its end.
 
     All dates come from one pass. A row's stage depends only on earlier rows, so an order changes
     only on the days it has rows, and a report adds up the changes that had happened by its date.
     """
-    changes = tag_periods(_count_changes(_funnels_day_by_day(shop)), comparison_periods(dates))
+    dates, first_day = logged_dates(shop.log), None
+    if first_date:
+        dates = logged_dates(shop.log.where(~enrich.dated_before(first_date)))
+        first_day, _ = period_bounds(first_date + dt.timedelta(days=1))
+    counts = _count_changes(_funnels_day_by_day(shop, first_day))
+    changes = tag_periods(counts, comparison_periods(dates))
     day, seen_from = F.col("report_date"), F.col("seen_from")
     same_view = seen_from.isNull() | (seen_from == previous_month_start(day))
     happened = same_view & (F.col("changed_on") <= day)
     return _assemble(changes.withColumn("funnel", F.when(happened, F.col("funnel"))))
 
 
-def _funnels_day_by_day(shop: Shop) -> DataFrame:
+def _funnels_day_by_day(shop: Shop, first_day: dt.date | None) -> DataFrame:
     """``order_funnels`` per view of the log, as they stood from day ``since`` to before ``until``."""
-    candidates = enrich.try_candidates(shop.log).where(F.col("txn_time").isNotNull())
+    recent, old_starts = _split_log(shop.log.where(F.col("txn_time").isNotNull()), first_day)
+    candidates = enrich.try_candidates(recent)
     window = staging.order_window(_once_per_view(candidates, enrich.is_receipt()), "seen_from")
     classified = enrich.classify(candidates, shop.gateway)
     views = _once_per_view(classified, staging.is_purchase())
     parts = outcomes.contributions(views, window, F.col("seen_from").isNotNull())
+    parts = parts.unionByName(old_starts, allowMissingColumns=True)
 
     # With one row per day, the calendar bounds even the largest order.
-    days = outcomes.fold(parts, *window.keys, F.to_date("txn_time").alias("since"))
+    days = outcomes.fold(parts, *window.keys, F.to_date("began").alias("since"))
     so_far = Window.partitionBy(*window.keys).orderBy("since")
     states = days.withColumns(
         {name: combine(name).over(so_far) for name, combine in outcomes.FOLDS.items()}

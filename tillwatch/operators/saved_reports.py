@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, VariantType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, VariantType
 
 from tillwatch.functions.columns import first_label, named
 from tillwatch.functions.strict_json import parse_objects
@@ -19,17 +19,17 @@ OK = "ok"
 
 # Fields are parsed as variants, which keep the JSON type: a quoted number is not a measure.
 _UNTYPED_REPORT = StructType([StructField(field.name, VariantType()) for field in DAILY_REPORT])
-_ACCEPTED_JSON_TYPES = {
-    StringType(): "^STRING",
-    LongType(): "^BIGINT",
-    DoubleType(): "^(BIGINT|DECIMAL|DOUBLE)",
-}
 
 
 def _typed(field: StructField) -> Column:
+    """A field's value if its JSON is of the declared type, else null."""
     value = F.col("object")[field.name]
-    accepted = F.schema_of_variant(value).rlike(_ACCEPTED_JSON_TYPES[field.dataType])
-    return F.when(accepted, value.cast(field.dataType)).alias(field.name)
+    if field.dataType == StringType():
+        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+    number = F.to_json(value).try_cast(field.dataType)
+    if field.dataType == LongType():
+        return F.when(F.schema_of_variant(value) == "BIGINT", number)
+    return number
 
 
 def report_objects(saved: DataFrame) -> DataFrame:
@@ -44,7 +44,8 @@ def report_objects(saved: DataFrame) -> DataFrame:
         F.col("objects").isNotNull().alias("readable"),
         F.posexplode_outer("objects").alias("position", "object"),
     )
-    return objects.select(*run, "readable", "position", *map(_typed, DAILY_REPORT))
+    fields = (_typed(field).alias(field.name) for field in DAILY_REPORT)
+    return objects.select(*run, "readable", "position", *fields)
 
 
 def parse_runs(saved: DataFrame) -> DataFrame:

@@ -181,10 +181,15 @@ class SlicedWindow:
         """What annotated rows are distributed by. Grouping on these needs no further shuffle."""
         return [*self.keys, SLICE] if self._cuts else self.keys
 
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with all of the ``partition_columns``."""
+        if self._cuts and SLICE not in rows.columns:
+            return rows.withColumn(SLICE, self._slice_number())
+        return rows
+
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure, in one shuffle. A second call on the result adds none."""
-        if self._cuts and SLICE not in rows.columns:
-            rows = rows.withColumn(SLICE, self._slice_number())
+        rows = self.sliced(rows)
         window = Window.partitionBy(*self.partition_columns).orderBy(*self.order)
         ties = window.rangeBetween(Window.currentRow, Window.currentRow)
         annotated = rows.withColumns(

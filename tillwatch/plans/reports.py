@@ -8,7 +8,7 @@ from tillwatch.jobs import archive, reporting
 from tillwatch.operators import deep_dive, periods, saved_reports, scorecard
 from tillwatch.plans.dates import AS_OF
 from tillwatch.sources.schemas import SAVED_REPORTS
-from tillwatch.sources.scratch import scratch_folder
+from tillwatch.sources.scratch import materialize, scratch_folder
 from tillwatch.sources.tables import read_payments, read_table, scan_transactions
 
 
@@ -64,6 +64,13 @@ def saved_report_headlines(spark: SparkSession, data_dir: str) -> DataFrame:
     return scorecard.funnel_headlines(saved_reports.valid_reports(runs), ["run_id"])
 
 
+def saved_report_bulletins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every valid saved report as one message with title, legend and four graded tables."""
+    runs = saved_reports.parse_runs(read_table(spark, data_dir, SAVED_REPORTS))
+    valid = materialize(saved_reports.valid_reports(runs))
+    return scorecard.bulletins(valid, saved_reports.RUN_COLUMNS)
+
+
 def report_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """All rates of the newest valid run of each storefront and date, in long form."""
     return archive.consolidate_archive(spark, data_dir, scratch_folder(spark, "rate-history"))

@@ -72,3 +72,8 @@ def gateway_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_data_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far late rows moved each day's success rate after the morning run."""
     return quality.late_data_restatement(*tables.read_arrivals(spark, data_dir))
+
+
+def gateway_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's attempts the gateway vouches for, and how many rest on guesses."""
+    return quality.gateway_coverage(*tables.read_payments(spark, data_dir))

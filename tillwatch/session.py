@@ -17,7 +17,14 @@ SQL_DEFAULTS = {
 
 def build_session(app_name: str = "tillwatch") -> SparkSession:
     """Start a session with ``SQL_DEFAULTS``; values given to ``spark-submit`` win over them."""
-    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(app_name)
+        .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Recording a Python call site for every column doubles the time it takes to build a plan.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .getOrCreate()
+    )
     submitted = spark.sparkContext.getConf()
     for key, value in SQL_DEFAULTS.items():
         if not submitted.contains(key):

@@ -1,9 +1,6 @@
 """Output tables divided by a column, in which a rerun replaces only the partitions it writes."""
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, DataFrameWriter
-from pyspark.sql import functions as F
 
 
 def partition_writer(rows: DataFrame, column: str) -> DataFrameWriter:
@@ -19,8 +16,3 @@ def write_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
     """Store ``rows`` as Parquet divided by ``column``, and return the whole stored table."""
     partition_writer(rows, column).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
-
-
-def write_report_date(rows: DataFrame, path: str, report_date: dt.date) -> DataFrame:
-    """Store the rows of one ``report_date``, and return that date as stored."""
-    return write_partitions(rows, path, "report_date").where(F.col("report_date") == report_date)

@@ -33,3 +33,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_folder(spark, "rows")
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, for the endless batches of a stream: Spark can clean these files up."""
+    checkpoint_root(rows.sparkSession)
+    return rows.checkpoint()

@@ -7,23 +7,20 @@ A table has one writer at a time.
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.operators.keyed import (
-    DELETED,
-    as_merge,
-    differences,
-    having_keys,
-    keep_highest,
-    lacking_keys,
-)
+from tillwatch.operators import keyed
+from tillwatch.operators.keyed import DELETED
+from tillwatch.sources.folders import Folder
 
-_SNAPSHOT, _CHANGES = "snapshot", "changes"
-_FOLDER_NAME = re.compile(rf"(\d+)-({_SNAPSHOT}|{_CHANGES})-(.+)")
+# A folder holds the whole table, all changes since that, or the changes of one merge.
+_SNAPSHOT, _ROLLUP, _CHANGES = "snapshot", "rollup", "changes"
+_FOLDER_NAME = re.compile(rf"(\d+)-({_SNAPSHOT}|{_ROLLUP}|{_CHANGES})-(.+)")
+_REWRITE_AT_SHARE = 0.25
 
 
 class _Commit(NamedTuple):
@@ -32,7 +29,7 @@ class _Commit(NamedTuple):
     label: str
 
     @property
-    def folder(self) -> str:
+    def name(self) -> str:
         return f"{self.number:08d}-{self.kind}-{self.label}"
 
 
@@ -40,60 +37,68 @@ class StoredTable:
     """The newest snapshot under ``path``, with the changes written since laid over it by ``keys``.
 
     Each write carries a label that is committed together with its rows, which lets a job record
-    how far it got. Every ``max_changes`` merges are folded into a new snapshot.
+    how far it got. Once ``max_changes`` folders of changes have piled up they are rolled into one,
+    or into a new snapshot if they have grown to a quarter of the old one's size.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 32):
         self._spark = spark
+        self._folder = Folder(spark, path)
         self._max_changes = max_changes
         self.path = path
         self.keys = list(keys)
 
     def last_label(self) -> str | None:
         """The label of the newest complete write; ``None`` for a table never written."""
-        return next((commit.label for commit in self._live_commits()), None)
+        commits = self._live_commits()
+        return commits[-1].label if commits else None
 
     def exists(self) -> bool:
         """Whether any write has completed."""
-        return self.last_label() is not None
+        return bool(self._live_commits())
 
     def read(self) -> DataFrame:
         """The rows as of now. Later writes do not alter the returned DataFrame."""
-        folders = [f"{self.path}/{commit.folder}" for commit in self._live_commits()]
-        if not folders:
+        commits = self._live_commits()
+        if not commits:
             raise FileNotFoundError(f"no table has been stored at {self.path}")
-        snapshot = self._spark.read.parquet(folders.pop())
-        if not folders:
+        snapshot = self._newest_rows(commits[:1])
+        if len(commits) == 1:
             return snapshot
-        changes = self._spark.read.parquet(*folders)
-        newest = keep_highest(changes, self.keys, F.col("_commit")) if folders[1:] else changes
-        unchanged = lacking_keys(snapshot, changes.select(*self.keys))
-        return unchanged.unionByName(newest.where(~F.col(DELETED)).select(*snapshot.columns))
+        changes = self._newest_rows(commits[1:])
+        unchanged = keyed.lacking_keys(snapshot, changes.select(*self.keys))
+        return unchanged.unionByName(changes.where(~F.col(DELETED)).select(*snapshot.columns))
 
     def rows_matching(self, keys: DataFrame, like: DataFrame) -> DataFrame:
-        """The rows that agree with a row of ``keys``; before the first write, none, shaped ``like``."""
-        return having_keys(self.read(), keys) if self.exists() else like.where(F.lit(False))
+        """The rows that agree with a row of ``keys``; an empty ``like`` before the first write."""
+        return keyed.having_keys(self.read(), keys) if self.exists() else like.where(F.lit(False))
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the whole table."""
-        self._write(rows, _Commit(self._next_number(), _SNAPSHOT, label))
+        self._write(rows, _SNAPSHOT, label)
 
     def merge(self, changes: DataFrame, label: str) -> None:
         """Insert or replace one row per key; where a ``DELETED`` column is true, remove the key."""
         if DELETED not in changes.columns:
             changes = changes.withColumn(DELETED, F.lit(False))
-        earlier_commits = len(list(self._live_commits()))
-        if not earlier_commits:
+        if not self.exists():
             self.replace(changes.where(~F.col(DELETED)).drop(DELETED), label)
             return
-        commit = _Commit(self._next_number(), _CHANGES, label)
-        self._write(changes.withColumn("_commit", F.lit(commit.number)), commit)
-        if earlier_commits >= self._max_changes:
-            self.replace(self.read(), label)
+        self._write(changes, _CHANGES, label)
+
+        snapshot, *piled_up = self._live_commits()
+        if len(piled_up) >= self._max_changes:
+            piled_size = sum(self._folder.size_of(commit.name) for commit in piled_up)
+            if piled_size >= _REWRITE_AT_SHARE * self._folder.size_of(snapshot.name):
+                self.replace(self.read(), label)
+            else:
+                self._write(self._newest_rows(piled_up), _ROLLUP, label)
 
     def swap(self, old: DataFrame, new: DataFrame, label: str) -> None:
-        """Replace the stored rows ``old`` by ``new``, writing only the keys on which they differ."""
-        self.merge(as_merge(differences(old, new, self.keys)) if self.exists() else new, label)
+        """Replace the stored rows ``old`` by ``new``, writing only the keys that differ."""
+        if self.exists():
+            new = keyed.as_merge(keyed.differences(old, new, self.keys))
+        self.merge(new, label)
 
     def upsert(self, candidates: DataFrame, rank: Column, label: str) -> None:
         """Merge in each key's candidate of highest ``rank``, if it outranks the stored row.
@@ -104,32 +109,31 @@ class StoredTable:
         contest = candidates.withColumn("_stored", F.lit(False)).unionByName(
             holders.withColumn("_stored", F.lit(True))
         )
-        winners = keep_highest(contest, self.keys, F.struct(rank, "_stored"))
+        winners = keyed.keep_highest(contest, self.keys, F.struct(rank, "_stored"))
         self.merge(winners.where(~F.col("_stored")).drop("_stored"), label)
 
-    def _write(self, rows: DataFrame, commit: _Commit) -> None:
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{commit.folder}")
+    def _newest_rows(self, commits: list[_Commit]) -> DataFrame:
+        rows = self._spark.read.parquet(*(f"{self.path}/{commit.name}" for commit in commits))
+        return keyed.keep_highest(rows, self.keys, F.col("_commit")) if commits[1:] else rows
 
-    def _next_number(self) -> int:
-        return 1 + max((commit.number for commit in self._started_commits()), default=0)
+    def _write(self, rows: DataFrame, kind: str, label: str) -> None:
+        number = 1 + max((commit.number for commit in self._started_commits()), default=0)
+        if kind != _SNAPSHOT:
+            rows = rows.withColumn("_commit", F.lit(number))
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(f"{self.path}/{_Commit(number, kind, label).name}")
 
-    def _live_commits(self) -> Iterator[_Commit]:
-        """Complete writes from the newest back to the snapshot that they build on."""
+    def _live_commits(self) -> list[_Commit]:
+        """The newest complete snapshot, then the complete writes that are to be laid over it."""
+        live = []
         for commit in sorted(self._started_commits(), reverse=True):
-            file_system, marker = self._locate(f"{self.path}/{commit.folder}/_SUCCESS")
-            if file_system.exists(marker):
-                yield commit
+            rolled_up = live and live[0].kind == _ROLLUP and commit.kind != _SNAPSHOT
+            if not rolled_up and self._folder.contains(f"{commit.name}/_SUCCESS"):
+                live.insert(0, commit)
                 if commit.kind == _SNAPSHOT:
-                    return
+                    break
+        return live
 
     def _started_commits(self) -> list[_Commit]:
-        file_system, root = self._locate(self.path)
-        entries = file_system.listStatus(root) if file_system.exists(root) else []
-        matches = (_FOLDER_NAME.fullmatch(entry.getPath().getName()) for entry in entries)
+        matches = map(_FOLDER_NAME.fullmatch, self._folder.names())
         return [_Commit(int(match[1]), match[2], match[3]) for match in matches if match]
-
-    def _locate(self, path: str):
-        """Hadoop's file system and path objects, so that any storage Spark can reach works."""
-        location = self._spark._jvm.org.apache.hadoop.fs.Path(path)
-        return location.getFileSystem(self._spark._jsc.hadoopConfiguration()), location

@@ -8,7 +8,7 @@ from tillwatch.jobs.upkeep import stored_log
 from tillwatch.operators import change_feed
 from tillwatch.operators.keyed import having_keys, keep_highest
 from tillwatch.sources.schemas import TRANSACTION_CHANGES
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import checkpoint
 from tillwatch.sources.stored_table import StoredTable
 from tillwatch.sources.tables import stream_table
 from tillwatch.streaming.runner import CATCH_UP, Pace, accumulate, batch_label, run_stream
@@ -34,8 +34,8 @@ def run(spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = CATCH_
         totals.replace(daily_totals(log.read()), "log")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        before = materialize(having_keys(log.read(), batch.select("txn_id")))
-        after = materialize(keep_highest(batch.unionByName(before), log.keys, F.struct("last_change_id")))
+        before = checkpoint(having_keys(log.read(), batch.select("txn_id")))
+        after = checkpoint(keep_highest(batch.unionByName(before), log.keys, F.struct("last_change_id")))
         # The totals go first: once the log is merged, the old values are no longer known.
         accumulate(totals, batch_id, daily_totals(after), daily_totals(before))
         log.merge(after, batch_label(batch_id))

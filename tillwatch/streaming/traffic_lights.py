@@ -1,14 +1,17 @@
 """Daily funnel grades, kept live: a retry or a late row regrades the days that it affects."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from tillwatch.functions.columns import is_true
 from tillwatch.operators import enrich
 from tillwatch.operators.counts import daily_counts, daily_rates, traffic_lights
 from tillwatch.operators.keyed import having_keys
 from tillwatch.operators.outcomes import contributions, fold, split_into_funnels
-from tillwatch.operators.staging import is_purchase, order_window
+from tillwatch.operators.sliced_window import SlicedWindow
+from tillwatch.operators.staging import TIME_ORDER, is_purchase, labelled_try_stage, order_window
 from tillwatch.sources.schemas import TRANSACTIONS
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import checkpoint
 from tillwatch.sources.stored_table import StoredTable
 from tillwatch.sources.tables import read_shop, stream_table
 from tillwatch.streaming.runner import (
@@ -22,6 +25,28 @@ from tillwatch.streaming.runner import (
 )
 
 
+def decisive_rows(classified: DataFrame, window: SlicedWindow) -> DataFrame:
+    """The rows that can still decide their order's outcome, whatever else arrives.
+
+    Among rows alike but for time and amount, the stage rules only ever favour an earlier, larger
+    row or a later, smaller one. A row with both an earlier one at least as large and a later one
+    at least as small adds nothing to them. That shrinks a hot order to a few rows per batch.
+    """
+    if window.partition_columns == window.keys:
+        return classified
+    traits = [name for name in classified.columns if name not in (*TIME_ORDER, "amount")]
+    alike = Window.partitionBy(*window.partition_columns, *traits, labelled_try_stage())
+
+    def among_preceding(extreme: Column, *order: Column | str) -> Column:
+        return extreme.over(alike.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
+
+    amount = F.col("amount")
+    outdone_before = among_preceding(F.max(amount), *TIME_ORDER) >= amount
+    outdone_after = among_preceding(F.min(amount), *map(F.desc, TIME_ORDER)) <= amount
+    judged = window.sliced(classified).withColumn("moot", is_true(outdone_before & outdone_after))
+    return judged.where(~F.col("moot")).select(*classified.columns)
+
+
 def run(spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Regrade after every batch and return the stored grades.
 
@@ -37,12 +62,13 @@ def run(spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = CATCH_
     def regrade(batch: DataFrame, batch_id: int) -> None:
         arrived = enrich.classify(batch, responses_for(batch, shop.gateway))
         arrived = arrived.select(*enrich.CLASSIFIED_COLUMNS, "method_no")
-        rows = append_batch(arrived, batch_id, f"{job_dir}/transactions")
+        kept = decisive_rows(arrived, order_window(batch))
+        rows = append_batch(kept, batch_id, f"{job_dir}/transactions")
         touched = batch.select("order_id")
         if batch_id > 0:
-            rows = materialize(having_keys(rows, touched))
+            rows = checkpoint(having_keys(rows, touched))
         orders = fold(contributions(rows, order_window(rows), is_purchase()), "order_id")
-        after = materialize(split_into_funnels(orders, shop.orders, shop.recurring))
+        after = checkpoint(split_into_funnels(orders, shop.orders, shop.recurring))
         before = outcomes.rows_matching(touched, like=after)
 
         # The counts go first: once the outcomes are merged, the difference is no longer known.
