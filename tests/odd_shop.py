@@ -1,4 +1,4 @@
-"""A small random shop that is dense in ties, nulls, repeats, boundary values and one hot order.
+"""A small random shop that is dense in ties, nulls, repeats, boundary values and hot keys.
 
 All messages and the damaged JSON are made up for the tests.
 """
@@ -37,6 +37,9 @@ def odd_tables(seed: int = 7) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     log = _log(rng)
     gateway = _gateway(rng, log)
+    busy_token = next(row["token"] for row in gateway if row["token"])
+    for row in log[::15]:
+        row["token"] = busy_token
     order_ids = [None, HOUSE_ORDER, *range(100, 330)]
     return {
         "payment_transactions": log,
@@ -81,7 +84,9 @@ def _log(rng: random.Random) -> list[dict]:
                     "amount": _or_null(rng, Decimal(rng.choice(_AMOUNTS))),
                     "is_successful": rng.choice([True, True, False, False, False, None]),
                     "ec_type": usual_method if rng.random() < 0.7 else rng.choice(_METHODS),
-                    "token": rng.choice(rows)["token"] if reused else _or_null(rng, f"k{len(rows)}", 0.2),
+                    "token": rng.choice(rows)["token"] if reused else _or_null(
+                        rng, f"k{len(rows)}", 0.2
+                    ),
                     "loaded_at": time + dt.timedelta(hours=rng.choice(_LAG_HOURS)),
                 }
             )
@@ -138,7 +143,9 @@ def _export(rng: random.Random, gateway: list[dict]) -> list[dict]:
 
 def _saved_reports(rng: random.Random) -> list[dict]:
     def measure(name: str):
-        usual = rng.randrange(20_000) if name.endswith("Total") else rng.randrange(7600, 8001, 5) / 100
+        usual = rng.randrange(20_000) if name.endswith("Total") else rng.randrange(
+            7600, 8001, 5
+        ) / 100
         return rng.choice([usual] * 20 + [None, "n/a", "77.5", 80, 12.0, True])
 
     rows = []

@@ -37,7 +37,9 @@ def assert_quantile(estimate, values, level):
 
 def test_eventual_odds_equal_an_iterated_chain(spark, odd_dir, attempts):
     def state(row):
-        return "paid" if row["succeeded"] else (row["txn_type"], row["pmt_method"], row["fraud_flag"])
+        return "paid" if row["succeeded"] else (
+            row["txn_type"], row["pmt_method"], row["fraud_flag"]
+        )
 
     moves = defaultdict(list)
     known = [row for row in attempts if row["succeeded"] is not None]
@@ -64,7 +66,9 @@ def test_mix_adjustment_equals_raking_single_attempts(spark, odd_dir, attempts):
     targets = [Counter(map(trait, attempts)) for trait in traits]
     weighted = [row | {"weight": 1.0, "day": row["txn_time"].date()} for row in attempts]
     expected = []
-    for week, rows in grouped(weighted, lambda r: r["day"] - dt.timedelta(r["day"].weekday())).items():
+    for week, rows in grouped(
+        weighted, lambda r: r["day"] - dt.timedelta(r["day"].weekday())
+    ).items():
         for trait, target in list(zip(traits, targets)) * 20:
             for value, alike in grouped(rows, trait).items():
                 factor = target[value] / len(attempts) / sum(row["weight"] for row in alike)
@@ -83,7 +87,9 @@ def test_root_causes_equal_a_search_over_single_attempts(spark, odd_dir, attempt
         return {"|".join(choice) for choice in product(*([part, "*"] for part in parts))}
 
     ages = [((YESTERDAY - row["txn_time"].date()).days, row) for row in attempts]
-    left = [(labels(row), age == 0, row["succeeded"] is False) for age, row in ages if 0 <= age <= 7]
+    left = [
+        (labels(row), age == 0, row["succeeded"] is False) for age, row in ages if 0 <= age <= 7
+    ]
     expected = []
     for number in range(1, 6):
         candidates = []
@@ -103,7 +109,9 @@ def test_root_causes_equal_a_search_over_single_attempts(spark, odd_dir, attempt
 def test_change_points_equal_recursive_splitting(spark):
     rng, first = random.Random(2), dt.date(2024, 1, 1)
     series = {
-        "steps": [(400, level + rng.randrange(12)) for level in [340] * 15 + [280] * 9 + [330] * 20],
+        "steps": [
+            (400, level + rng.randrange(12)) for level in [340] * 15 + [280] * 9 + [330] * 20
+        ],
         "tied": [(100, paid) for paid in (90, 90, 90, 70, 50, 50, 50)],
         "slight": [(10**7, paid) for paid in [8_000_000] * 5 + [8_099_999] * 5],
         "short": [(100, 10), (100, 10), (0, 1), (100, 90), (100, 90), (100, 90)],
@@ -131,7 +139,11 @@ def test_change_points_equal_recursive_splitting(spark):
         [("Buy", name, *day) for name, rows in days.items() for day in reversed(rows)],
         "funnel string, metric string, first_date date, attempts bigint, successes bigint",
     )
-    expected = [("Buy", name, *part) for name, rows in days.items() for part in split([r for r in rows if r[1]])]
+    expected = [
+        ("Buy", name, *part)
+        for name, rows in days.items()
+        for part in split([r for r in rows if r[1]])
+    ]
     assert Counter(row[1] for row in expected) == {"steps": 3, "tied": 2, "slight": 1, "short": 1}
     assert_same_rows(trends.rate_change_points(rates).drop("rate").collect(), expected)
 
@@ -148,7 +160,11 @@ def test_small_strata_of_failed_orders_are_taken_whole(spark, odd_dir):
 
 def test_the_sample_is_even_and_depends_only_on_the_seed(spark):
     outcomes = spark.range(8000).selectExpr(
-        "'Buy' AS funnel", "string(id % 8) AS pmt_method", "id AS order_id", "true AS attempted", "false AS success"
+        "'Buy' AS funnel",
+        "string(id % 8) AS pmt_method",
+        "id AS order_id",
+        "true AS attempted",
+        "false AS success",
     )
     picks = breakdowns.failed_order_sample(outcomes).collect()
     assert Counter(row.pick_no for row in picks) == dict.fromkeys(range(1, 51), 8)
@@ -160,10 +176,20 @@ def test_the_sample_is_even_and_depends_only_on_the_seed(spark):
 
 
 def test_estimated_orders_per_period(spark, odd_dir):
-    log = [row for row in odd_tables()["payment_transactions"] if row["txn_time"] and row["order_id"]]
-    estimates = {row[:2]: row.active_orders for row in queries.approx_period_orders(spark, odd_dir).collect()}
+    log = [
+        row for row in odd_tables()["payment_transactions"] if row["txn_time"] and row["order_id"]
+    ]
+    estimates = {
+        row[:2]: row.active_orders for row in queries.approx_period_orders(spark, odd_dir).collect()
+    }
     for period in sql_rows(odd_dir, "comparison_periods"):
-        true = len({r["order_id"] for r in log if period["d_start"] <= r["txn_time"].date() <= period["d_end"]})
+        true = len(
+            {
+                r["order_id"]
+                for r in log
+                if period["d_start"] <= r["txn_time"].date() <= period["d_end"]
+            }
+        )
         estimate = estimates.pop((period["report_date"], period["period"]))
         assert abs(estimate - true) <= (max(2, 0.05 * true) if true else 0)
     assert not estimates
@@ -186,7 +212,8 @@ def test_estimated_amount_quantiles(spark, data_root, odd_dir):
 
 def test_estimated_arrival_lags(spark, odd_dir):
     arrivals = connect(odd_dir).sql("""
-        SELECT txn_time, loaded_at, (SELECT min(loaded_at) FROM gateway_report WHERE token = t.token)
+        SELECT txn_time, loaded_at,
+            (SELECT min(loaded_at) FROM gateway_report WHERE token = t.token)
         FROM payment_transactions t WHERE txn_time IS NOT NULL
     """)
     lags = defaultdict(list)
@@ -207,7 +234,9 @@ def test_frequent_declines_among_more_messages_than_the_sketch_holds(spark, tmp_
     messages = [*Counter(planted).elements(), *map(str, range(100_000 - sum(planted.values())))]
     random.Random(4).shuffle(messages)
     ignored = [response("t", "FALSE", "common"), response("t", "False", None)]
-    data_dir = write_tables(tmp_path, gateway_report=[response(None, "False", m) for m in messages] + ignored)
+    data_dir = write_tables(
+        tmp_path, gateway_report=[response(None, "False", m) for m in messages] + ignored
+    )
     rows = queries.approx_frequent_declines(spark, data_dir).collect()
     assert sorted(row.message for row in rows) == ["", "Common", "common"]
     assert all(row.month_declines == 100_000 for row in rows)

@@ -26,7 +26,8 @@ def test_rates_round_exact_ties_up(spark):
 
 
 @pytest.mark.parametrize(
-    ("successes", "attempts", "rate"), [(0, 0, None), (1, 0, None), (2, 1, 200.0), (10**12, 3 * 10**12, 33.33)]
+    ("successes", "attempts", "rate"),
+    [(0, 0, None), (1, 0, None), (2, 1, 200.0), (10**12, 3 * 10**12, 33.33)],
 )
 def test_rates_of_extreme_counts(spark, successes, attempts, rate):
     assert value_of(spark, rates.success_rate(F.lit(successes), F.lit(attempts))) == rate
@@ -73,7 +74,9 @@ def test_message_pattern_changes_only_ascii_and_reads_to_the_end(spark):
 
 def test_magnitude_counts_exact_powers(spark):
     values = F.lit([0.0, 0.5, 1.0, 9.0, 10.0, 999.0, 1000.0, None])
-    assert value_of(spark, F.transform(values, lambda v: magnitude(v, 10))) == [0, 0, 1, 1, 2, 3, 4, None]
+    assert value_of(
+        spark, F.transform(values, lambda v: magnitude(v, 10))
+    ) == [0, 0, 1, 1, 2, 3, 4, None]
 
 
 def test_only_one_well_formed_object_is_parsed(spark):
@@ -89,7 +92,19 @@ def test_only_one_well_formed_object_is_parsed(spark):
 def test_only_one_well_formed_array_of_objects_is_parsed(spark):
     # The damaged texts are made up for the test.
     good = {"[]": 0, '[\n{"k": "a"},\n{}\n]': 2}
-    bad = ["", "null", "{}", "[1]", "[{}, null]", "[{}, []]", '[{}, ""]', "[{}]]", "[],[]", "[{}", None]
+    bad = [
+        "",
+        "null",
+        "{}",
+        "[1]",
+        "[{}, null]",
+        "[{}, []]",
+        '[{}, ""]',
+        "[{}]]",
+        "[],[]",
+        "[{}",
+        None,
+    ]
     texts = spark.range(1).select(F.explode(F.lit([*good, *bad])).alias("text"))
     rows = texts.select("text", strict_json.parse_objects(F.col("text"), ONE_KEY)).collect()
     assert {line: len(parsed) for line, parsed in rows if parsed is not None} == good

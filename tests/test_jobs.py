@@ -31,7 +31,10 @@ def test_a_morning_rerun_replaces_its_date_and_no_other(spark, tmp_path, out, mo
 
     add_file(data_dir, TRANSACTIONS.name, [txn("b", 2, "11:00", 0, 30, "Visa", False)])
     monkeypatch.setattr(periods, "business_today", lambda: AS_OF)
-    card = {(row.funnel, row.period): row for row in reporting.run_morning(spark, data_dir, out).collect()}
+    card = {
+        (row.funnel, row.period): row
+        for row in reporting.run_morning(spark, data_dir, out).collect()
+    }
 
     assert card["BUY", "Yesterday"].overall == "50.0%"
     assert [list(line) for line in saved_lines(out, YESTERDAY)] == [DAILY_REPORT.names] * 4
@@ -83,7 +86,9 @@ def test_export_lines_are_stored_or_quarantined_once(spark, odd_dir, out):
         lines = loading.load_gateway_export(spark, odd_dir, out).collect()
     responses = spark.read.parquet(f"{out}/exported_responses").drop("load_date")
     assert responses.schema == GATEWAY_REPORT.schema
-    assert_same_rows(responses.drop("loaded_at").collect(), [r[2:] for r in lines if r.verdict == "ok"])
+    assert_same_rows(
+        responses.drop("loaded_at").collect(), [r[2:] for r in lines if r.verdict == "ok"]
+    )
     raw = {row["line_id"]: row["raw_line"] for row in odd_tables()["gateway_export"]}
     broken = [(r.line_id, r.verdict, raw[r.line_id]) for r in lines if r.verdict != "ok"]
     quarantine = spark.read.parquet(f"{out}/quarantine/gateway_export")
@@ -126,7 +131,10 @@ def test_a_refresh_lists_the_difference_of_two_full_computations(spark, odd_dir,
     for name in (TRANSACTIONS.name, GATEWAY_REPORT.name):
         tables[name] = [row for row in tables[name] if row["loaded_at"] < cutoff]
     old, new = (
-        {tuple(row.pop(key) for key in OUTCOME_KEY): row for row in sql_rows(folder, "order_outcomes")}
+        {
+            tuple(row.pop(key) for key in OUTCOME_KEY): row
+            for row in sql_rows(folder, "order_outcomes")
+        }
         for folder in (write_tables(tmp_path / "early", **tables), odd_dir)
     )
     expected = [(*key, "delete", None, None, None) for key in old.keys() - new.keys()] + [
@@ -144,8 +152,12 @@ def test_a_refresh_lists_the_difference_of_two_full_computations(spark, odd_dir,
 
 
 def test_a_late_response_alone_changes_an_old_order(spark, tmp_path, out):
-    data_dir = write_tables(tmp_path / "in", payment_transactions=[txn("a", 1, "01-05 10:00", 0, 30)])
+    data_dir = write_tables(
+        tmp_path / "in", payment_transactions=[txn("a", 1, "01-05 10:00", 0, 30)]
+    )
     upkeep.refresh_order_outcomes(spark, data_dir, out)
     add_file(data_dir, GATEWAY_REPORT.name, [response("a", "False")])
     changes = upkeep.refresh_order_outcomes(spark, data_dir, out).collect()
-    assert [(row.funnel, row.change_kind, row.success) for row in changes] == [("Buy", "update", False)]
+    assert [
+        (row.funnel, row.change_kind, row.success) for row in changes
+    ] == [("Buy", "update", False)]

@@ -41,9 +41,13 @@ def test_attempt_model_beats_the_base_rate(spark, data_root):
 
 
 def test_an_attempts_past_holds_only_strictly_earlier_attempts(spark, odd_dir, sliced):
-    attempts = sorted(sql_rows(odd_dir, "payment_attempts"), key=lambda a: (a["txn_time"], a["txn_id"]))
+    attempts = sorted(
+        sql_rows(odd_dir, "payment_attempts"), key=lambda a: (a["txn_time"], a["txn_id"])
+    )
     for row in attempt_success.attempts_with_past(*read_shop(spark, odd_dir)[:3]).collect():
-        earlier = [a for a in attempts if a["order_id"] == row.order_id and a["txn_time"] < row.txn_time]
+        earlier = [
+            a for a in attempts if a["order_id"] == row.order_id and a["txn_time"] < row.txn_time
+        ]
         if not earlier:
             assert row.past is None
             continue
@@ -64,7 +68,9 @@ def test_attempt_predictions_ignore_row_order_and_own_and_later_outcomes(spark,
         learned.attempt_success_model(spark, data_dir).select("txn_id", "p_success").collect()
         for data_dir in (odd_dir, altered)
     )
-    assert_same_rows(*([row for row in rows if row.txn_id in unaffected] for rows in (before, after)))
+    assert_same_rows(
+        *([row for row in rows if row.txn_id in unaffected] for rows in (before, after))
+    )
 
 
 def test_dunning_model_ranks_recoveries(spark, data_root):
@@ -122,13 +128,20 @@ def test_forecast_shrugs_off_an_incident_and_follows_a_shift(spark):
     rng, first = random.Random(1), dt.date(2024, 1, 1)
     levels = [85] * 45 + [60] + [85] * 9 + [75] * 10
     rows = [("CC", n, 2000, level + rng.uniform(-1, 1)) for n, level in enumerate(levels)]
-    rows += [("PP", 50, 1, 200.0), ("PP", 51, 0, None), ("PP", 52, 10**11, 0.0), ("PP", 53, 3, 100.0)]
+    rows += [
+        ("PP", 50, 1, 200.0),
+        ("PP", 51, 0, None),
+        ("PP", 52, 10**11, 0.0),
+        ("PP", 53, 3, 100.0),
+    ]
     rates = spark.createDataFrame(
         [("Buy", metric, first + dt.timedelta(n), *figures) for metric, n, *figures in rows],
         "funnel string, metric string, first_date date, attempts bigint, rate double",
     )
     forecast = rate_forecast.funnel_rate_forecast(rates, first + dt.timedelta(40)).collect()
-    assert all(0 <= row.lower_rate <= row.expected_rate <= row.upper_rate <= 100 for row in forecast)
+    assert all(
+        0 <= row.lower_rate <= row.expected_rate <= row.upper_rate <= 100 for row in forecast
+    )
     expected = {(r.first_date - first).days: r.expected_rate for r in forecast if r.metric == "CC"}
     assert all(abs(expected[day] - 85) < 1.5 for day in (45, 46, 55))
     assert abs(expected[60] - 75) < 1.5
@@ -140,9 +153,13 @@ def test_wordings_of_one_reason_form_one_family(spark, tmp_path):
     messages = [f"{who}: {why}" for who in ("Bank refused", "Issuer said no") for why in reasons]
     messages += [f"BANK REFUSED:  {why}" for why in reasons]
     messages += ["Link lost: no reply after 9 ms\n" + "  at pool.worker\n" * 500, "", "残高不足"]
-    declines = [response("t", "False", message, clock="03-01 10:00") for message in [*messages, None]]
+    declines = [
+        response("t", "False", message, clock="03-01 10:00") for message in [*messages, None]
+    ]
     declines.append(response("t", "False", "Bank refused: unknown device"))
-    rows = learned.decline_message_clusters(spark, write_tables(tmp_path, gateway_report=declines)).collect()
+    rows = learned.decline_message_clusters(
+        spark, write_tables(tmp_path, gateway_report=declines)
+    ).collect()
     assert {row.family: (row.family_declines, row.family_first_seen.month) for row in rows} == {
         "bank refused: balance too low": (3, 3),
         "bank refused: card has expired": (3, 3),

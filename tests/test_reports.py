@@ -59,8 +59,12 @@ def one_day(tmp_path_factory):
             response("t17", "False", "Suspected FRAUD", order_type="BUY"),
             response("t19", "False", "Declined", order_type="SUB"),
         ],
-        shop_orders=[{"order_id": o, "site_part": part} for o, part in [(9, 10), (10, 1), (11, 12)]],
-        recurring_orders=[{"order_id": o, "attempts": n} for o, n in [(9, 1), (9, 1), (10, 1), (11, 2)]],
+        shop_orders=[
+            {"order_id": o, "site_part": part} for o, part in [(9, 10), (10, 1), (11, 12)]
+        ],
+        recurring_orders=[
+            {"order_id": o, "attempts": n} for o, n in [(9, 1), (9, 1), (10, 1), (11, 2)]
+        ],
     )
 
 
@@ -119,7 +123,9 @@ def test_deep_dive(spark, one_day):
 
 
 def test_try_stages_and_dates(edge_cases):
-    rows = {r.txn_id: r for r in staging.try_transactions(edge_cases.log, edge_cases.gateway).collect()}
+    rows = {
+        r.txn_id: r for r in staging.try_transactions(edge_cases.log, edge_cases.gateway).collect()
+    }
     assert rows["late-evening"].first_date == dt.date(2024, 4, 11)
     assert rows["late-evening"].first_local_date == dt.date(2024, 4, 12)
     assert rows["winter-time"].first_local_date == dt.date(2024, 3, 28)
@@ -180,7 +186,9 @@ def test_bulletin(spark, tmp_path):
     rows[0] |= {"Sub_Total": 1234, "Sub_Overall": 78.5, "Sub_CC": 70.25}
     run = {"storefront_id": 1, "report_date": dt.date(2024, 4, 12), "saved_at": at("06:00")}
     runs = [run | {"run_id": size, "payload": json.dumps(rows[:size])} for size in (3, 4)]
-    (bulletin,) = saved_report_bulletins(spark, write_tables(tmp_path, saved_reports=runs)).collect()
+    (bulletin,) = saved_report_bulletins(
+        spark, write_tables(tmp_path, saved_reports=runs)
+    ).collect()
     legend, *tables = bulletin.text.split("\n\n")
     assert bulletin.title == "Payment Success Rates - 2024-04-12"
     assert legend == "Against the last 7 days: ! down 1pp or more, !! down 3pp or more"
@@ -188,7 +196,7 @@ def test_bulletin(spark, tmp_path):
     assert tables[3].splitlines() == [
         "SUB - 1,234 attempts yesterday  (first attempt only)",
         "Period      Overall     CC          Apple Pay   PayPal      Overall vs 7d",
-        "Yesterday   78.5% !     70.2% !!    80.0%       -           -1.5pp !",
+        "Yesterday   78.5% !     70.2% !!    80.0%       -           -1.5pp ! falling",
         "Last 7d     80.0%       80.0%       80.0%       -",
         "MTD         80.0%       80.0%       80.0%       -",
         "Prev month  80.0%       80.0%       80.0%       -",

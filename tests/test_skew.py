@@ -10,7 +10,7 @@ from tests.compare import assert_same_rows
 from tests.conftest import settings
 from tillwatch.operators import sliced_window
 from tillwatch.operators.components import connected_components
-from tillwatch.operators.enrich import classified_transactions
+from tillwatch.operators.enrich import classified_transactions, join_gateway
 from tillwatch.operators.keyed import look_up
 from tillwatch.operators.sliced_window import SlicedWindow
 from tillwatch.sources.tables import read_payments
@@ -86,7 +86,9 @@ def test_a_window_spreads_a_group_with_a_third_of_all_rows(spark, hot_key):
     with settings(spark, SHUFFLE_EVERYTHING):
         window = SlicedWindow(rows, ["key"], ["time", "id"])
         numbered = window.annotate(rows, earlier=sliced_window.sum_before(F.lit(1)))
-        labelled = window.attach(numbered, spark.range(1000).select(F.col("id").alias("key"), F.lit("x")))
+        labelled = window.attach(
+            numbered, spark.range(1000).select(F.col("id").alias("key"), F.lit("x"))
+        )
         assert largest_task_share(labelled) < 0.22
 
 
@@ -97,6 +99,17 @@ def test_a_lookup_spreads_a_key_with_a_third_of_all_rows(spark, hot_key):
         assert largest_task_share(look_up(hot_rows(spark, hot_key), lookup, "key", "id")) < 0.22
 
 
+def test_a_token_hot_in_both_tables_is_salted_without_adaptive_execution(spark):
+    token = F.col("key").cast("string").alias("token")
+    log = hot_rows(spark, 0).select(F.col("id").alias("txn_id"), token, F.lit("").alias("ec_type"))
+    answers = hot_rows(spark, 0).groupBy(token).count()
+    with settings(spark, SHUFFLE_EVERYTHING | {"spark.sql.adaptive.enabled": False}):
+        joined = join_gateway(log, answers)
+        assert largest_task_share(joined) < 0.22
+        matches = joined.groupBy("count").agg(F.count("*")).collect()
+    assert dict(matches) == {1: 200_000, 100_000: 100_000}
+
+
 def test_copies_of_one_response_are_all_listed_and_spread(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,
@@ -111,7 +124,13 @@ def test_copies_of_one_response_are_all_listed_and_spread(spark, tmp_path):
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = list(range(100, 400))
     random.Random(5).shuffle(chain)
-    edges = [*zip(chain, chain[1:]), *((999, leaf) for leaf in range(500, 700)), (2, 1), (1, 2), (7, 7)]
+    edges = [
+        *zip(chain, chain[1:]),
+        *((999, leaf) for leaf in range(500, 700)),
+        (2, 1),
+        (1, 2),
+        (7, 7),
+    ]
     found = connected_components(spark.createDataFrame(edges, "a bigint, b bigint")).collect()
     groups = {100: chain, 500: [*range(500, 700), 999], 1: [1, 2]}
     assert_same_rows(found, [(node, lowest) for lowest, nodes in groups.items() for node in nodes])

@@ -23,7 +23,9 @@ def content(table: StoredTable) -> dict:
 
 
 def test_a_missing_column_stops_only_the_jobs_that_need_it(spark, sample_dir, tmp_path):
-    tables.scan_transactions(spark, sample_dir).write.parquet(f"{tmp_path}/{TRANSACTIONS.name}.parquet")
+    tables.scan_transactions(spark, sample_dir).write.parquet(
+        f"{tmp_path}/{TRANSACTIONS.name}.parquet"
+    )
     assert not tables.scan_transactions(spark, str(tmp_path)).isEmpty()
     for read in (tables.read_table, tables.stream_table):
         with pytest.raises(tables.MissingColumnsError, match="payment_transactions.*loaded_at"):

@@ -56,7 +56,9 @@ def test_shuffled_batches_with_a_stop(spark, odd_dir, tmp_path, out, job, feed,
 
 def test_gateway_match_resumes_with_hot_tokens_on_both_sides(spark, sliced, tmp_path, out):
     tables = odd_tables()
-    for table, many, few in ((LOG, "busy-log", "busy-gateway"), (GATEWAY, "busy-gateway", "busy-log")):
+    for table, many, few in (
+        (LOG, "busy-log", "busy-gateway"), (GATEWAY, "busy-gateway", "busy-log")
+    ):
         for number, row in enumerate(tables[table][:400]):
             row["token"] = few if number < 10 else many
 
@@ -89,13 +91,23 @@ def test_decisive_rows_give_the_same_outcomes_with_any_later_arrivals(spark, sli
         for amount, paid in [(rng.randrange(5, 60), rng.random() < 0.04)]
     ]
     log += [
-        txn(f"late{n}", n // 2, rng.choice(["09:45", "10:00"]), kind, rng.randrange(5, 62), "ApplePay", kind == 0)
+        txn(
+            f"late{n}",
+            n // 2,
+            rng.choice(["09:45", "10:00"]),
+            kind,
+            rng.randrange(5, 62),
+            "ApplePay",
+            kind == 0,
+        )
         for n, kind in enumerate([0, 7] * 1500)
     ]
     shop = read_shop(spark, write_tables(tmp_path, payment_transactions=log))
     rows = classify(shop.log, shop.gateway).select(*CLASSIFIED_COLUMNS, "method_no")
     window, is_late = order_window(shop.log), F.col("txn_id").startswith("late")
-    fewer = materialize(traffic_lights.decisive_rows(rows.where(~is_late), window).union(rows.where(is_late)))
+    fewer = materialize(
+        traffic_lights.decisive_rows(rows.where(~is_late), window).union(rows.where(is_late))
+    )
 
     def outcomes_of(classified):
         return fold(contributions(classified, window, is_purchase()), "order_id").collect()

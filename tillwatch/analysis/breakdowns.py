@@ -23,9 +23,15 @@ def funnel_rate_cube(funnels: DataFrame, orders: DataFrame) -> DataFrame:
 
     Only the subtotal over methods has to look at single orders. The others are sums of cells.
     """
-    prefixes = {ALL: ""} | {method: f"{metric}_" for metric, method in rules.METHOD_OF_METRIC.items()}
+    prefixes = {ALL: ""} | {
+        method: f"{metric}_" for metric, method in rules.METHOD_OF_METRIC.items()
+    }
     methods = rows_of(
-        named(pmt_method=F.lit(method), tried=F.col(f"{prefix}attempted"), paid=F.col(f"{prefix}success"))
+        named(
+            pmt_method=F.lit(method),
+            tried=F.col(f"{prefix}attempted"),
+            paid=F.col(f"{prefix}success"),
+        )
         for method, prefix in prefixes.items()
     )
     cells = (
@@ -33,7 +39,11 @@ def funnel_rate_cube(funnels: DataFrame, orders: DataFrame) -> DataFrame:
         .select("funnel", F.trunc("first_date", "month").alias("month"), "site_part", methods)
         .dropna(subset=["month", "tried"])
         .groupBy("funnel", "month", "site_part", "pmt_method")
-        .agg(*named(attempts=F.count_if("tried"), successes=F.count_if(F.col("tried") & F.col("paid"))))
+        .agg(
+            *named(
+                attempts=F.count_if("tried"), successes=F.count_if(F.col("tried") & F.col("paid"))
+            )
+        )
         .withColumn("order_month", F.date_format("month", "yyyy-MM"))
         .withColumn("site_part", F.coalesce(F.col("site_part").cast("string"), F.lit("unknown")))
     )
@@ -88,6 +98,7 @@ def failed_order_sample(outcomes: DataFrame, per_stratum: int = 50, seed: int =
 
     lot = F.xxhash64(F.lit(seed), *stratum, "order_id")
     pick_no = F.row_number().over(Window.partitionBy(*stratum).orderBy(lot, "order_id"))
-    picks = failed.select(*stratum, pick_no.alias("pick_no"), "order_id")
+    ranked = failed.select(*stratum, pick_no.alias("pick_no"), "order_id")
+    picks = ranked.where(F.col("pick_no") <= per_stratum)
     weight = F.col("stratum_orders") / F.least("stratum_orders", F.lit(per_stratum))
-    return picks.where(F.col("pick_no") <= per_stratum).join(sizes, stratum).withColumn("weight", weight)
+    return picks.join(sizes, stratum).withColumn("weight", weight)

@@ -96,7 +96,9 @@ def drop_root_cause_search(attempts: DataFrame, day: dt.date, max_segments: int
         segment, totals = worst
         labels = {"round_no": len(picks) + 1, "segment": "|".join(segment)}
         picks.append({**labels, **totals, "excess": float(_excess(totals))})
-        cells = {cell: counts for cell, counts in cells.items() if segment not in _segments_of(cell)}
+        cells = {
+            cell: counts for cell, counts in cells.items() if segment not in _segments_of(cell)
+        }
     return attempts.sparkSession.createDataFrame(pa.Table.from_pylist(picks, _CAUSES_SCHEMA))
 
 

@@ -7,7 +7,7 @@ from tillwatch.functions.columns import is_true, named
 from tillwatch.functions.times import minutes, seconds_between
 from tillwatch.operators.attempts import attempt_rows, attempt_window, payment_attempts
 from tillwatch.operators.components import connected_components
-from tillwatch.operators.enrich import is_receipt
+from tillwatch.operators.enrich import hot_tokens, is_receipt
 from tillwatch.operators.keyed import look_up
 from tillwatch.operators.sliced_window import SlicedWindow, previous, sum_before
 
@@ -28,7 +28,9 @@ def duplicate_charges(log: DataFrame, gateway: DataFrame, within_seconds: int =
     return paid.where(gap <= within_seconds).select("txn_id", "order_id", "amount", *evidence)
 
 
-def attempt_bursts(log: DataFrame, gateway: DataFrame, span_minutes: int = 10, min_attempts: int = 4) -> DataFrame:
+def attempt_bursts(
+    log: DataFrame, gateway: DataFrame, span_minutes: int = 10, min_attempts: int = 4
+) -> DataFrame:
     """Per order and day, the fullest sliding window of attempts, if it holds ``min_attempts``.
 
     An attempt steps into the window at its time and out again ``span_minutes`` later. A running
@@ -36,7 +38,8 @@ def attempt_bursts(log: DataFrame, gateway: DataFrame, span_minutes: int = 10, m
     """
     failure_step = F.when(~F.col("succeeded"), F.col("step")).otherwise(0)
     in_order = ["time", "step", "txn_id"]
-    running = SlicedWindow(_steps(attempt_rows(log), span_minutes), ["order_id"], in_order).annotate(
+    along = SlicedWindow(_steps(attempt_rows(log), span_minutes), ["order_id"], in_order)
+    running = along.annotate(
         _steps(payment_attempts(log, gateway), span_minutes),
         inside=sum_before(F.col("step")),
         failed_inside=sum_before(failure_step),
@@ -67,13 +70,14 @@ def linked_order_groups(log: DataFrame) -> DataFrame:
     Each order is linked to the lowest order of its token, which connects a token's orders with
     one edge each instead of all pairs.
     """
-    uses = log.select("token", "order_id").dropna()
+    uses = log.select("token", "order_id", "txn_id").dropna(subset=["token", "order_id"])
     shared = (
         uses.groupBy("token")
         .agg(*named(lowest=F.min("order_id"), highest=F.max("order_id")))
         .where(F.col("lowest") < F.col("highest"))
     )
-    edges = look_up(uses, shared, "token", spread_by="order_id").select("order_id", "lowest")
+    linked = look_up(uses, shared, "token", spread_by="txn_id", hot=hot_tokens(uses))
+    edges = linked.select("order_id", "lowest")
     members = connected_components(edges).toDF("order_id", "group_order_id")
     sizes = members.groupBy("group_order_id").agg(F.count("*").alias("group_size"))
     return look_up(members, sizes, "group_order_id", spread_by="order_id")

@@ -22,7 +22,9 @@ def hourly_success_profile(attempts: DataFrame) -> DataFrame:
         .groupBy(*slot, "order_id")
         .agg(*attempt_counts())
     )
-    figures = named(attempts=F.sum("attempts"), order_count=F.count("*"), successes=F.sum("successes"))
+    figures = named(
+        attempts=F.sum("attempts"), order_count=F.count("*"), successes=F.sum("successes")
+    )
     return with_rate(per_order.groupBy(*slot).agg(*figures))
 
 
@@ -55,7 +57,9 @@ def mix_adjusted_rate(attempts: DataFrame, sweeps: int = 20) -> DataFrame:
     )
     cell = named(
         traits=F.array(*(F.col(trait).cast("string") for trait in MIX_TRAITS)),
-        targets=F.array(*(F.sum("attempts").over(Window.partitionBy(trait)) for trait in MIX_TRAITS)),
+        targets=F.array(
+            *(F.sum("attempts").over(Window.partitionBy(trait)) for trait in MIX_TRAITS)
+        ),
         weight=F.col("attempts").cast("double"),
         success_share=F.col("successes") / F.col("attempts"),
     )
@@ -80,7 +84,8 @@ def _rake(cells: Column, trait: Column) -> Column:
 
     def scaled(cell: Column) -> Column:
         alike = F.filter(cells, lambda other: other["traits"][trait] == cell["traits"][trait])
-        return cell.withField("weight", cell["weight"] * cell["targets"][trait] / array_sum(alike["weight"]))
+        factor = cell["targets"][trait] / array_sum(alike["weight"])
+        return cell.withField("weight", cell["weight"] * factor)
 
     return F.transform(cells, scaled)
 

@@ -32,7 +32,12 @@ def source_quality_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     # A weightless row for each column keeps the columns of an empty table in the result.
     placeholders = profiles[0].sparkSession.range(1, numPartitions=1).select(
         rows_of(
-            named(table_name=F.lit(name), column_name=F.lit(column), filled=F.lit(False), rows=F.lit(0))
+            named(
+                table_name=F.lit(name),
+                column_name=F.lit(column),
+                filled=F.lit(False),
+                rows=F.lit(0),
+            )
             for name, table in tables.items()
             for column in table.columns
         )
@@ -82,7 +87,9 @@ def gateway_reconciliation(log: DataFrame, gateway: DataFrame) -> DataFrame:
     """Every token that is not one transaction with one agreeing response, and its gravest fault."""
     mentions = _stack(
         log.select("token", "is_successful", F.lit(True).alias("logged")),
-        gateway.select("token", enrich.gateway_verdict().alias("verdict"), F.lit(False).alias("logged")),
+        gateway.select(
+            "token", enrich.gateway_verdict().alias("verdict"), F.lit(False).alias("logged")
+        ),
     )
     transactions, responses = F.count_if("logged"), F.count_if(~F.col("logged"))
     approved, declined = any_row(F.col("verdict")), any_row(~F.col("verdict"))
@@ -99,7 +106,9 @@ def gateway_reconciliation(log: DataFrame, gateway: DataFrame) -> DataFrame:
     return (
         mentions.where(F.col("token").isNotNull())
         .groupBy("token")
-        .agg(*named(finding=first_label(findings), txn_count=transactions, response_count=responses))
+        .agg(
+            *named(finding=first_label(findings), txn_count=transactions, response_count=responses)
+        )
         .where(F.col("finding").isNotNull())
     )
 

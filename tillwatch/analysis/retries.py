@@ -38,7 +38,8 @@ def retry_success_curve(log: DataFrame, gateway: DataFrame, longest_run: int = 1
 def method_switch_matrix(log: DataFrame, gateway: DataFrame) -> DataFrame:
     """For failed attempts: the method tried next, how often that worked, and the median wait."""
     with_next = attempt_window(log, "txn_type").annotate(
-        payment_attempts(log, gateway), next=following(F.struct("txn_time", "pmt_method", "succeeded"))
+        payment_attempts(log, gateway),
+        next=following(F.struct("txn_time", "pmt_method", "succeeded")),
     )
     moves = with_next.where(~F.col("succeeded")).select(
         "txn_type",
@@ -52,7 +53,9 @@ def method_switch_matrix(log: DataFrame, gateway: DataFrame) -> DataFrame:
     cell = ["txn_type", "from_method", "to_method"]
     gaps = rank_values(moves, cell, "gap", F.count_if("paid").alias("paid"))
     return gaps.groupBy(*cell).agg(
-        *named(failures=F.sum("rows"), next_successes=F.sum("paid"), median_gap_seconds=_median("gap"))
+        *named(
+            failures=F.sum("rows"), next_successes=F.sum("paid"), median_gap_seconds=_median("gap")
+        )
     )
 
 

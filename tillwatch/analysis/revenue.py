@@ -28,7 +28,7 @@ def billed_orders(attempts: DataFrame, recurring: DataFrame) -> DataFrame:
 
 
 def dunning_recovery(attempts: DataFrame, recurring: DataFrame) -> DataFrame:
-    """Per billing date, how many subscription orders had paid after 0, 3, 7 and 14 days, and ever."""
+    """Per billing date, the subscription orders paid after 0, 3, 7 and 14 days, and ever."""
     wait = F.col("wait_days")
     figures = named(
         order_count=F.count("*"),

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import first_label, named
 from tillwatch.functions.times import seconds_between
-from tillwatch.operators.enrich import is_decline
-from tillwatch.operators.keyed import look_up
+from tillwatch.operators.enrich import is_decline, join_gateway
 from tillwatch.operators.periods import comparison_periods, per_period, tag_periods
 
 # 2**14 registers: under 20 KB a day, and a standard error of 0.8 percent.
@@ -34,7 +33,7 @@ def approx_period_orders(sketches: DataFrame) -> DataFrame:
 
 
 def _quantiles(value: Column, percents: Sequence[int]) -> dict[str, Column]:
-    """Aggregates ``p50`` and so on. Integers are sketched as such, so each is a value that occurs."""
+    """Aggregates ``p50`` and so on of a whole number. Each is exactly a value that occurs."""
     sketch = F.kll_sketch_agg_bigint(value.cast("bigint"), _QUANTILE_SKETCH_SIZE)
     return {f"p{p}": F.kll_sketch_get_quantile_bigint(sketch, F.lit(p / 100)) for p in percents}
 
@@ -59,9 +58,12 @@ def approx_amount_quantiles(attempts: DataFrame) -> DataFrame:
 def approx_arrival_lag(log: DataFrame, gateway: DataFrame) -> DataFrame:
     """Per day, the seconds until transactions and their first responses reached the warehouse."""
     answers = gateway.groupBy("token").agg(F.min("loaded_at").alias("answered_at"))
-    rows = look_up(log.where(F.col("txn_time").isNotNull()), answers, "token", spread_by="txn_id")
+    rows = join_gateway(log.where(F.col("txn_time").isNotNull()), answers)
     arrivals = rows.unpivot(
-        "txn_time", named(log=F.col("loaded_at"), gateway=F.col("answered_at")), "feed", "arrived_at"
+        "txn_time",
+        named(log=F.col("loaded_at"), gateway=F.col("answered_at")),
+        "feed",
+        "arrived_at",
     )
     lag = seconds_between(F.col("txn_time"), F.col("arrived_at"))
     in_micros = {"max_lag": F.max("micros"), **_quantiles(F.col("micros"), (50, 95, 99))}

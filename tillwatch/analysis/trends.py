@@ -52,7 +52,9 @@ def delta_significance(rates: DataFrame, critical_z: float = 1.96) -> DataFrame:
     error = F.sqrt(pooled * (1 - pooled) * (1 / past_attempts + 1 / attempts))
     change = successes / attempts - past_successes / past_attempts
     z_score = F.when((attempts > 0) & (past_attempts > 0), F.try_divide(change, error))
-    return days.withColumns({"z_score": z_score, "significant_drop": is_true(z_score < -critical_z)})
+    return days.withColumns(
+        {"z_score": z_score, "significant_drop": is_true(z_score < -critical_z)}
+    )
 
 
 def site_part_traffic_lights(funnels: DataFrame, orders: DataFrame) -> DataFrame:

@@ -24,7 +24,8 @@ def try_cohort_conversion(log: DataFrame, gateway: DataFrame) -> DataFrame:
         return F.when(step & F.col("succeeded"), time)
 
     shipping = (stage == rules.CAPTURE_SHIPPING) & (time >= F.col("authorized_at"))
-    capture = stage.isin(rules.CAPTURE_FOLLOW_UP, rules.FORCE_CAPTURE) & (time >= F.col("shipped_at"))
+    final = stage.isin(rules.CAPTURE_FOLLOW_UP, rules.FORCE_CAPTURE)
+    capture = final & (time >= F.col("shipped_at"))
     rows = enrich.classify(candidates, gateway)
     rows = window.annotate(rows, authorized_at=group_min(paid_at(is_auth())))
     rows = window.annotate(rows, shipped_at=group_min(paid_at(shipping)))
@@ -85,7 +86,9 @@ def auth_capture_match(log: DataFrame, gateway: DataFrame) -> DataFrame:
         has_auth=group_max(is_auth()),
         paid_before=sum_before(F.when(is_receipt(), F.col("amount"))),
     )
-    approval = F.when(is_auth() & F.col("succeeded"), F.struct(*TIME_ORDER, "amount", "paid_before"))
+    approval = F.when(
+        is_auth() & F.col("succeeded"), F.struct(*TIME_ORDER, "amount", "paid_before")
+    )
     rows = window.annotate(rows, auth=max_before(approval))
 
     paid_since_auth = F.col("paid_before") - F.coalesce("auth.paid_before", F.lit(0))
@@ -96,7 +99,9 @@ def auth_capture_match(log: DataFrame, gateway: DataFrame) -> DataFrame:
         captured_so_far=captured,
         uncovered=F.col("auth").isNull() | (captured > F.col("auth.amount")),
     )
-    return rows.where(is_receipt() & F.col("has_auth")).select("txn_id", "order_id", "amount", *match)
+    return rows.where(is_receipt() & F.col("has_auth")).select(
+        "txn_id", "order_id", "amount", *match
+    )
 
 
 def timezone_attribution_shift(try_funnels: DataFrame) -> DataFrame:

@@ -107,7 +107,9 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and show the first rows of its result. Returns the exit status."""
     parser = build_parser()
-    given = {key: value for key, value in vars(parser.parse_args(argv)).items() if value is not None}
+    given = {
+        key: value for key, value in vars(parser.parse_args(argv)).items() if value is not None
+    }
     command = given.pop("command")
     if command == "list":
         for name, query in named_queries().items():

@@ -25,7 +25,8 @@ def money_total(amount: Column) -> Column:
 
 def first_label(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The label of the first condition that holds."""
-    return F.coalesce(*(F.when(test, label) for label, test in conditions.items()), F.lit(otherwise))
+    labels = (F.when(test, label) for label, test in conditions.items())
+    return F.coalesce(*labels, F.lit(otherwise))
 
 
 def all_labels(conditions: Mapping[str, Column]) -> Column:

@@ -14,8 +14,8 @@ def success_rate(successes: Column, attempts: Column) -> Column:
     The rounding is done in integers, because doubles put exact ties such as 23/4000 on either side.
     """
     numerator = successes.cast("bigint") * 20000 + attempts
-    hundredths = F.call_function("div", numerator, F.when(attempts > 0, attempts.cast("bigint") * 2))
-    return hundredths / 100.0
+    denominator = F.when(attempts > 0, attempts.cast("bigint") * 2)
+    return F.call_function("div", numerator, denominator) / 100.0
 
 
 def delta_pp(rate: Column, baseline: Column) -> Column:

@@ -18,7 +18,9 @@ def validate_archive(spark: SparkSession, data_dir: str, output_dir: str) -> Dat
     saved = read_table(spark, data_dir, SAVED_REPORTS)
     verdicts = materialize(saved_reports.validate(saved_reports.parse_runs(saved)))
     rejected = verdicts.where(F.col("verdict") != saved_reports.OK).drop("null_rates")
-    write_partitions(saved.join(rejected, "run_id"), f"{output_dir}/quarantine/saved_reports", "report_date")
+    write_partitions(
+        saved.join(rejected, "run_id"), f"{output_dir}/quarantine/saved_reports", "report_date"
+    )
     return verdicts
 
 
@@ -39,7 +41,9 @@ def upsert_runs(history: StoredTable, saved: DataFrame) -> None:
     run = [*RUN_COLUMNS, "saved_at"]
     rates = unpivot_report(saved_reports.valid_reports(saved_reports.parse_runs(saved)), run)
     all_64 = F.collect_list(F.struct("period", "funnel", "metric", "rate")).alias("rates")
-    history.upsert(materialize(rates.groupBy(*run).agg(all_64)), F.struct("saved_at", "run_id"), "runs")
+    history.upsert(
+        materialize(rates.groupBy(*run).agg(all_64)), F.struct("saved_at", "run_id"), "runs"
+    )
 
 
 def consolidate_archive(

@@ -35,8 +35,12 @@ def load_transaction_log(spark: SparkSession, data_dir: str, output_dir: str) ->
         {"txn_date": F.to_date("txn_time"), "verdict": first_label(gaps, otherwise=LOADED)}
     )
     usable = F.col("verdict") == LOADED
-    loaded = write_partitions(log.where(usable).drop("verdict"), f"{output_dir}/transactions", "txn_date")
-    set_aside = write_partitions(log.where(~usable), f"{output_dir}/quarantine/transactions", "txn_date")
+    loaded = write_partitions(
+        log.where(usable).drop("verdict"), f"{output_dir}/transactions", "txn_date"
+    )
+    set_aside = write_partitions(
+        log.where(~usable), f"{output_dir}/quarantine/transactions", "txn_date"
+    )
     stored = loaded.withColumn("verdict", F.lit(LOADED)).unionByName(set_aside)
     return stored.groupBy("verdict", "txn_date").agg(
         *named(txn_count=F.count("*"), total_amount=F.sum("amount").cast(MONEY_TOTAL))
@@ -48,7 +52,9 @@ def load_gateway_export(spark: SparkSession, data_dir: str, output_dir: str) ->
 
     Returns every line's verdict and fields.
     """
-    export = read_table(spark, data_dir, GATEWAY_EXPORT).withColumn("load_date", F.to_date("loaded_at"))
+    export = read_table(spark, data_dir, GATEWAY_EXPORT).withColumn(
+        "load_date", F.to_date("loaded_at")
+    )
     usable = F.col("verdict") == gateway_export.OK
     parsed = gateway_export.parse_export(export)
     lines = materialize(parsed.withColumn("raw_line", F.when(~usable, F.col("raw_line"))))

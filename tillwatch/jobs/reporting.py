@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators import enrich, periods, scorecard
+from tillwatch.operators.bulletin import bulletins
 from tillwatch.operators.daily_report import daily_funnel_report, replay_reports
 from tillwatch.operators.deep_dive import try_deep_dive
 from tillwatch.sources.partitioned import partition_writer, write_partitions
@@ -24,10 +25,14 @@ def run_daily_report(
 
     Returns it as saved, yesterday first. ``as_of`` defaults to today in the business time zone.
     """
-    as_of = as_of or periods.business_today()
+    saved = _save_report(spark, data_dir, output_dir, as_of or periods.business_today())
+    return periods.sort_periods(saved)
+
+
+def _save_report(spark: SparkSession, data_dir: str, output_dir: str, as_of: dt.date) -> DataFrame:
     path, yesterday = f"{output_dir}/daily_report", periods.report_date(as_of)
     write_report_json(daily_funnel_report(read_shop(spark, data_dir), as_of), path, yesterday)
-    return periods.sort_periods(read_report_json(spark, path, yesterday))
+    return read_report_json(spark, path, yesterday)
 
 
 def run_deep_dive(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
@@ -40,14 +45,14 @@ def run_morning(
 ) -> DataFrame:
     """Build and save the daily report, then publish the scorecard of what was saved."""
     as_of = as_of or periods.business_today()
-    report = run_daily_report(spark, data_dir, output_dir, as_of)
+    report = _save_report(spark, data_dir, output_dir, as_of)
     return publish_scorecard(report, output_dir, periods.report_date(as_of))
 
 
 def grade_report_file(
     spark: SparkSession, report_file: str, output_dir: str, as_of: dt.date | None = None
 ) -> DataFrame:
-    """Publish the scorecard of a report that was built elsewhere and handed over as a JSON array."""
+    """Publish the scorecard of a report built elsewhere and handed over as a JSON array."""
     yesterday = periods.report_date(as_of or periods.business_today())
     return publish_scorecard(read_report_array(spark, report_file), output_dir, yesterday)
 
@@ -65,10 +70,12 @@ def publish_scorecard(report: DataFrame, output_dir: str, report_date: dt.date)
     (missing,) = rows.agg(scorecard.missing_periods()).first()
     if missing:
         raise IncompleteReportError(f"the report of {report_date} lacks: {', '.join(missing)}")
-    for name, word in {"headlines": scorecard.funnel_headlines, "bulletin": scorecard.bulletins}.items():
-        partition_writer(word(rows, keys), "report_date").parquet(f"{output_dir}/{name}")
-    cards = write_partitions(scorecard.scorecard(rows, keys), f"{output_dir}/scorecard", "report_date")
-    return cards.where(F.col("report_date") == report_date)
+    headlines, bulletin = scorecard.funnel_headlines(rows, keys), bulletins(rows, keys)
+    partition_writer(headlines, "report_date").parquet(f"{output_dir}/headlines")
+    partition_writer(bulletin, "report_date").parquet(f"{output_dir}/bulletin")
+    card = scorecard.scorecard(rows, keys)
+    stored = write_partitions(card, f"{output_dir}/scorecard", "report_date")
+    return stored.where(F.col("report_date") == report_date).orderBy(*scorecard.reading_order())
 
 
 def backfill_history(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators import change_feed, enrich, gateway_export
-from tillwatch.operators.keyed import as_merge, differences, having_keys, look_up
+from tillwatch.operators.keyed import as_merge, differences, having_keys
 from tillwatch.operators.outcomes import OUTCOME_KEY, by_method, order_funnels
 from tillwatch.sources import schemas
 from tillwatch.sources.scratch import materialize
@@ -116,5 +116,5 @@ def _end_of_arrivals(shop: Shop) -> dt.datetime:
 def _touched_orders(shop: Shop, is_new: Column) -> DataFrame:
     """Orders with a new transaction, or with any transaction that has a new response."""
     answered = shop.gateway.where(is_new).select("token", F.lit(True).alias("answered")).distinct()
-    rows = look_up(enrich.try_candidates(shop.log), answered, "token", spread_by="txn_id")
+    rows = enrich.join_gateway(enrich.try_candidates(shop.log), answered)
     return rows.where(is_new | F.col("answered")).select("order_id").distinct()

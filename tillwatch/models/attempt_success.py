@@ -30,7 +30,8 @@ def attempts_with_past(log: DataFrame, gateway: DataFrame, orders: DataFrame) ->
         tries=sum_before(F.lit(1)),
         failures=sum_before((~F.col("succeeded")).cast("int")),
     )
-    own_past = F.when(F.col("last.txn_time") < F.col("txn_time"), F.struct("tries", "failures", "last"))
+    first_at_its_time = F.col("last.txn_time") < F.col("txn_time")
+    own_past = F.when(first_at_its_time, F.struct("tries", "failures", "last"))
     rows = window.annotate(rows, shared_past=max_before(own_past))
     return window.attach(rows, site_parts(orders)).select(
         *attempts.columns, "site_part", F.coalesce(own_past, "shared_past").alias("past")
@@ -39,7 +40,8 @@ def attempts_with_past(log: DataFrame, gateway: DataFrame, orders: DataFrame) ->
 
 def _traits() -> Column:
     kind, method, amount = F.col("txn_type"), F.col("pmt_method"), F.col("amount")
-    last = F.col("past.last")
+    past, last = F.col("past"), F.col("past.last")
+    same_method = method == last["pmt_method"]
     pause = seconds_between(last["txn_time"], F.col("txn_time"))
     return F.array(
         trait("method", kind, method),
@@ -47,18 +49,20 @@ def _traits() -> Column:
         trait("site", F.col("site_part")),
         trait("quarter", F.floor(F.hour("txn_time") / 6)),
         trait("after", kind, last["txn_type"], last["succeeded"], last["fraud_flag"]),
-        trait("change", last["succeeded"], method == last["pmt_method"], F.sign(amount - last["amount"])),
+        trait("change", last["succeeded"], same_method, F.sign(amount - last["amount"])),
         trait("pause", last["succeeded"], magnitude(pause, 10)),
-        trait("record", band(F.col("past.tries"), (2, 4, 8)), band(F.col("past.failures"), (1, 2, 4, 8))),
+        trait("record", band(past["tries"], (2, 4, 8)), band(past["failures"], (1, 2, 4, 8))),
     )
 
 
 def attempt_success_model(
     log: DataFrame, gateway: DataFrame, orders: DataFrame, split: dt.date, model_dir: str
 ) -> DataFrame:
-    """Train on attempts before ``split``, save the model, and give all later ones a ``p_success``."""
+    """Train on attempts before ``split``, save the model, and give later ones a ``p_success``."""
     known = named(is_history=dated_before(split), traits=_traits())
-    rows = materialize(attempts_with_past(log, gateway, orders).select("txn_id", "succeeded", *known))
+    rows = materialize(
+        attempts_with_past(log, gateway, orders).select("txn_id", "succeeded", *known)
+    )
     examples = rows.where("is_history").withColumn("label", F.col("succeeded").cast("int"))
     classifier.train(examples, classifier.logistic_regression(penalty=1e-4), 2, model_dir)
     recent = rows.where(~F.col("is_history")).drop("is_history")

@@ -28,7 +28,9 @@ def word_traits(message: Column) -> Column:
 
 def logistic_regression(penalty: float) -> LogisticRegression:
     """Ridge-penalised on the raw indicators, so that rare traits are held closest to no effect."""
-    return LogisticRegression(regParam=penalty, standardization=False, weightCol="weight", maxIter=25)
+    return LogisticRegression(
+        regParam=penalty, standardization=False, weightCol="weight", maxIter=25
+    )
 
 
 def train(examples: DataFrame, learner: Estimator, classes: int, model_dir: str) -> None:
@@ -43,7 +45,9 @@ def train(examples: DataFrame, learner: Estimator, classes: int, model_dir: str)
         *named(traits=F.array().cast("array<bigint>"), label=F.col("id"), weight=F.lit(1))
     )
     training = materialize(merged.sortWithinPartitions("traits", "label").unionByName(prior))
-    encoder = HashingTF(inputCol="traits", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True)
+    encoder = HashingTF(
+        inputCol="traits", outputCol="features", numFeatures=_HASH_BUCKETS, binary=True
+    )
     Pipeline(stages=[encoder, learner]).fit(training).save(model_dir)
 
 

@@ -15,7 +15,7 @@ CAUSES = ["issuer", "fraud_rule", "processor"]
 
 
 def reviewed_declines(gateway: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Each declined token's first decline, with the ``reviewed_cause`` of its latest valid review."""
+    """Each token's first decline, with the ``reviewed_cause`` of its latest valid review."""
     declines = (
         gateway.where(is_decline() & F.col("token").isNotNull())
         .groupBy("token")
@@ -44,8 +44,12 @@ def decline_cause_classifier(
     examples = declines.where(~held_out & F.col("reviewed_cause").isNotNull())
     # The smoothing is spread over all hash buckets, most of them unused, so it has to be slight.
     learner = NaiveBayes(smoothing=0.01, weightCol="weight")
-    classifier.train(examples.select(*named(traits=words, label=label)), learner, len(CAUSES), model_dir)
+    classifier.train(
+        examples.select(*named(traits=words, label=label)), learner, len(CAUSES), model_dir
+    )
 
-    everything = declines.select("token", held_out.alias("held_out"), "reviewed_cause", words.alias("traits"))
+    everything = declines.select(
+        "token", held_out.alias("held_out"), "reviewed_cause", words.alias("traits")
+    )
     predicted = classifier.predict_class(everything, model_dir, "predicted_cause")
     return predicted.withColumn("predicted_cause", F.lit(CAUSES)[F.col("predicted_cause")])

@@ -25,9 +25,14 @@ def failed_billings(shop: Shop) -> DataFrame:
     The wording of the decline matters most: a closed account never recovers, a low balance often.
     """
     billed = billed_orders(payment_attempts(shop.log, shop.gateway), shop.recurring)
-    unpaid = billed.where(~F.col("wait_days").eqNullSafe(0)).join(site_parts(shop.orders), "order_id", "left")
-    messages = shop.gateway.where(is_decline()).groupBy("token").agg(F.min("message").alias("message"))
-    explained = look_up(unpaid.withColumn("token", F.col("first_charge.token")), messages, "token", "order_id")
+    declines = shop.gateway.where(is_decline())
+    messages = declines.groupBy("token").agg(F.min("message").alias("message"))
+    unpaid = (
+        billed.where(~F.col("wait_days").eqNullSafe(0))
+        .join(site_parts(shop.orders), "order_id", "left")
+        .withColumn("token", F.col("first_charge.token"))
+    )
+    explained = look_up(unpaid, messages, "token", spread_by="order_id")
 
     charge = F.col("first_charge")
     facts = F.array(

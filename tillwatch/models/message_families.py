@@ -33,7 +33,9 @@ def decline_message_clusters(gateway: DataFrame, min_similarity: float = 0.6) ->
         "family_declines": F.sum("declines"),
         "family_first_seen": F.min("first_seen"),
     }
-    families = members.groupBy("component").agg(*named(family=F.min_by("pattern", "rank"), **totals))
+    families = members.groupBy("component").agg(
+        *named(family=F.min_by("pattern", "rank"), **totals)
+    )
     return look_up(members, families, "component", spread_by="rank").select(
         "family", "pattern", "declines", "first_seen", "last_seen", *totals
     )
@@ -55,9 +57,13 @@ def _word_vectors(wordings: DataFrame) -> DataFrame:
     """Each wording's ``vector``: a map from word to its weight by position and by rarity."""
     reason = distinct_words(F.regexp_replace("pattern", "^[^:]*:", ""))
     lead_in = F.array_except(distinct_words(F.col("pattern")), reason)
+
+    def weighted(word: Column, weight: Column) -> Column:
+        return F.struct(*named(word=word, weight=weight))
+
     placed = F.concat(
-        F.transform(reason, lambda word, at: F.struct(*named(word=word, weight=1 / F.sqrt(at + 1)))),
-        F.transform(lead_in, lambda word: F.struct(*named(word=word, weight=F.lit(_LEAD_IN_WEIGHT)))),
+        F.transform(reason, lambda word, place: weighted(word, 1 / F.sqrt(place + 1))),
+        F.transform(lead_in, lambda word: weighted(word, F.lit(_LEAD_IN_WEIGHT))),
     )
     words = wordings.select("rank", F.inline(placed))
     rarity = words.groupBy("word").agg(F.log1p(wordings.count() / F.count("*")).alias("rarity"))
@@ -88,5 +94,5 @@ def _cosine(one: Column, other: Column) -> Column:
     def length(vector: Column) -> Column:
         return F.sqrt(array_sum(F.transform(F.map_values(vector), lambda weight: weight * weight)))
 
-    products = F.map_zip_with(one, other, lambda _, left, right: F.coalesce(left * right, F.lit(0.0)))
-    return array_sum(F.map_values(products)) / (length(one) * length(other))
+    products = F.map_values(F.map_zip_with(one, other, lambda _, left, right: left * right))
+    return array_sum(F.array_compact(products)) / (length(one) * length(other))

@@ -66,7 +66,9 @@ def trial_forecasts(rates: DataFrame, coverage: float) -> DataFrame:
         rows[[*_FORECAST, "log_score"]] = np.vstack(forecasts)
         return rows.assign(setting=np.tile(np.arange(len(settings)), len(days)))
 
-    days = rates.where(F.col("attempts") > 0).select("first_date", "funnel", "metric", "rate", "attempts")
+    days = rates.where(F.col("attempts") > 0).select(
+        "first_date", "funnel", "metric", "rate", "attempts"
+    )
     added = "".join(f", {name} double" for name in (*_FORECAST, "log_score")) + ", setting bigint"
     # The rows are few but slow to filter, so adaptive execution must not put them in one task.
     series = days.repartition(_SERIES, "funnel", "metric").groupBy("funnel", "metric")
@@ -77,7 +79,8 @@ def funnel_rate_forecast(rates: DataFrame, split: dt.date, coverage: float = 0.9
     """Train on ``daily_rates`` before ``split``, and give later days an expectation and a range."""
     trials = materialize(trial_forecasts(rates, coverage))
     is_history = F.col("first_date") < split
-    scores = trials.where(is_history).groupBy("setting").agg(F.round(F.sum("log_score"), 6).alias("score"))
+    score = F.round(F.sum("log_score"), 6).alias("score")
+    scores = trials.where(is_history).groupBy("setting").agg(score)
     best = scores.orderBy(F.desc("score"), "setting").first()
     chosen = trials.where(~is_history & (F.col("setting") == (best.setting if best else 0)))
     return chosen.select("first_date", "funnel", "metric", "rate", *_FORECAST)

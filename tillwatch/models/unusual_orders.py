@@ -93,7 +93,9 @@ def _quantities() -> dict[str, Column]:
         "unknown_outcomes": F.count_if(succeeded.isNull()),
         "method_switches": F.count_if(F.col("pmt_method") != last["pmt_method"]),
         "raised_retries": F.count_if(repeat & ~last["succeeded"] & (amount > last["amount"])),
-        "paid_again": F.count_if(repeat & last["succeeded"] & succeeded & (amount == last["amount"])),
+        "paid_again": F.count_if(
+            repeat & last["succeeded"] & succeeded & (amount == last["amount"])
+        ),
         "largest_amount": F.max(amount),
         "shortest_pause_seconds": F.min(time - last["txn_time"]).cast("bigint"),
         "span_days": F.datediff(F.max(time), F.min(time)),

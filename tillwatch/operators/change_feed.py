@@ -32,7 +32,7 @@ def surviving(entries: DataFrame) -> DataFrame:
 
 
 def version_history(log: DataFrame, changes: DataFrame) -> DataFrame:
-    """Every version that each transaction has had, numbered, with the time span it was valid for."""
+    """Every version of each transaction, numbered, with the time span it was valid for."""
     originals = log_entries(log, "loaded_at").withColumnRenamed("loaded_at", "valid_from")
     revisions = change_entries(changes, "changed_at").withColumnRenamed("changed_at", "valid_from")
     # The log has one row per transaction, so only the feed can make a group oversized.

@@ -56,7 +56,7 @@ def sum_over_baseline(column: str, *series: str, date: str = "first_date") -> Co
 
 
 def grade_days(rates: DataFrame, *series: str) -> DataFrame:
-    """Add the pooled ``baseline`` of the week before, ``delta_pp`` and ``status`` to daily rates."""
+    """Give daily rates the pooled ``baseline`` of the week before, ``delta_pp`` and ``status``."""
     baseline = success_rate(
         sum_over_baseline("successes", *series), sum_over_baseline("attempts", *series)
     )

@@ -88,7 +88,7 @@ def replay_reports(shop: Shop, first_date: dt.date | None = None) -> DataFrame:
 
 
 def _funnels_day_by_day(shop: Shop, first_day: dt.date | None) -> DataFrame:
-    """``order_funnels`` per view of the log, as they stood from day ``since`` to before ``until``."""
+    """``order_funnels`` per view of the log, as they stood from ``since`` to before ``until``."""
     recent, old_starts = _split_log(shop.log.where(F.col("txn_time").isNotNull()), first_day)
     candidates = enrich.try_candidates(recent)
     window = staging.order_window(_once_per_view(candidates, enrich.is_receipt()), "seen_from")
@@ -104,7 +104,9 @@ def _funnels_day_by_day(shop: Shop, first_day: dt.date | None) -> DataFrame:
         {name: combine(name).over(so_far) for name, combine in outcomes.FOLDS.items()}
         | {"until": F.lead("since").over(so_far)}
     )
-    return outcomes.split_into_funnels(states, shop.orders, shop.recurring, "seen_from", "since", "until")
+    return outcomes.split_into_funnels(
+        states, shop.orders, shop.recurring, "seen_from", "since", "until"
+    )
 
 
 def _once_per_view(rows: DataFrame, purchase: Column) -> DataFrame:
@@ -123,11 +125,13 @@ def _once_per_view(rows: DataFrame, purchase: Column) -> DataFrame:
 def _count_changes(states: DataFrame) -> DataFrame:
     """By how much the ``order_counts`` of each first date ``changed_on`` each later day."""
     ends = rows_of(
-        named(changed_on=F.col(day), sign=F.lit(sign)) for day, sign in (("since", 1), ("until", -1))
+        named(changed_on=F.col(day), sign=F.lit(sign))
+        for day, sign in (("since", 1), ("until", -1))
     )
     still_reported = previous_month_start(F.col("changed_on")) <= F.col("first_date")
     changes = {
-        name: F.sum(F.when(test, F.col("sign")).otherwise(0)) for name, test in order_counts().items()
+        name: F.sum(F.when(test, F.col("sign")).otherwise(0))
+        for name, test in order_counts().items()
     }
     return (
         states.select("*", ends)

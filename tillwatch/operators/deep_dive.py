@@ -144,7 +144,7 @@ def try_deep_dive(log: DataFrame, gateway: DataFrame, as_of: dt.date) -> DataFra
 
 
 def flagged_try_deep_dive(log: DataFrame, gateway: DataFrame) -> DataFrame:
-    """For each day on which a TRY funnel turned red, the deep dive's rates against the week before."""
+    """For each day that a TRY funnel was red, the deep dive's rates against the week before."""
     lights = traffic_lights(daily_rates(daily_counts(try_funnels(log, gateway))))
     red = lights.where((F.col("metric") == rules.OVERALL) & (F.col("status") == RED))
     red_days = materialize(red.select(F.col("first_date").alias("report_date")).distinct())

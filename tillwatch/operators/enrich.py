@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch import rules
 from tillwatch.functions.text import mentions
-from tillwatch.operators.keyed import look_up
+from tillwatch.operators.keyed import look_up, shuffle_partitions
 from tillwatch.operators.sliced_window import sample_hot_groups
 
 DateRange = tuple[dt.date, dt.date]
@@ -96,7 +96,7 @@ def mentions_fraud() -> Column:
 
 
 def method_number() -> Column:
-    """The place in ``rules.METHODS`` of the checkout's free text. Whatever is no wallet is a card."""
+    """The place in ``rules.METHODS`` of the checkout's text. Whatever is no wallet is a card."""
     text, number = F.col("ec_type"), rules.METHODS.index
     return (
         F.when(mentions(text, "paypal"), number(rules.PAYPAL))
@@ -120,7 +120,8 @@ def join_gateway(log: DataFrame, by_token: DataFrame) -> DataFrame:
 
     The method crosses the shuffle as ``method_no`` and gets its name afterwards.
     """
-    joined = look_up(log.withColumn("method_no", method_number()), by_token, "token", "txn_id")
+    rows = log.withColumn("method_no", method_number())
+    joined = look_up(rows, by_token, "token", spread_by="txn_id", hot=hot_tokens(log))
     return joined.withColumn("pmt_method", method_name(F.col("method_no")))
 
 
@@ -175,15 +176,15 @@ def restore_copies(rows: DataFrame, gateway: DataFrame) -> DataFrame:
     left_to_make = F.sequence(F.col("copies"), F.lit(1), F.lit(-_COPIES_PER_BLOCK))
     blocks = rows.withColumn("copies", F.explode(left_to_make))
     if hot_tokens(gateway):
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        blocks = blocks.repartition(tasks, "txn_id", "copies")
+        blocks = blocks.repartition(shuffle_partitions(rows), "txn_id", "copies")
     block = F.array_repeat(F.lit(0), F.least("copies", F.lit(_COPIES_PER_BLOCK)).cast("int"))
     return blocks.withColumn("copies", F.explode(block)).drop("copies")
 
 
 def hot_tokens(table: DataFrame) -> list[int]:
     """The ``xxhash64`` of each token that a sample finds oversized."""
-    return sorted({pick.group for pick in sample_hot_groups(table.select("token").dropna(), ["token"])})
+    tokens = table.select("token").dropna()
+    return sorted({pick.group for pick in sample_hot_groups(tokens, ["token"])})
 
 
 def classified_transactions(log: DataFrame, gateway: DataFrame) -> DataFrame:

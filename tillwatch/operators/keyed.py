@@ -9,20 +9,36 @@ from pyspark.sql import functions as F
 
 DELETED = "_deleted"
 
+_SALTS_PER_PARTITION = 8
 
-def look_up(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+
+def look_up(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, hot: Sequence[int] = ()
+) -> DataFrame:
     """Left join ``lookup``, already reduced to a few rows per ``key``, onto skewed ``rows``.
 
-    Rows meet by a hash of the key, which rows without a key take from ``spread_by``, so that those
-    scatter instead of gathering in one task. Both sides then come straight from a shuffle, the
-    shape in which adaptive execution splits the partition of a hot key.
+    Rows without a key scatter by ``spread_by`` instead of gathering in one task. Keys whose
+    ``xxhash64`` is in ``hot`` are salted by it, and their lookup rows copied to every salt. Both
+    sides come straight from a shuffle, so adaptive execution can split any other heavy key.
     """
-    own, other = F.col(key), F.col("_lookup_key").cast(rows.schema[key].dataType)
-    lane = F.when(own.isNull(), F.xxhash64(spread_by)).otherwise(F.xxhash64(own))
+    own, other = F.col(key), F.col("_key").cast(rows.schema[key].dataType)
+    lookup = lookup.withColumnRenamed(key, "_key")
+    own_lane, other_lane = F.xxhash64(own), F.xxhash64(other)
+    if hot:
+        salts = _SALTS_PER_PARTITION * shuffle_partitions(rows)
+        every_salt = F.when(other_lane.isin(hot), F.sequence(F.lit(0), F.lit(salts - 1)))
+        lookup = lookup.withColumn("_salt", F.explode_outer(every_salt))
+        own_lane = F.xxhash64(own, F.when(own_lane.isin(hot), F.pmod(F.hash(spread_by), salts)))
+        other_lane = F.xxhash64(other, "_salt")
+    lane = F.when(own.isNull(), F.xxhash64(spread_by)).otherwise(own_lane)
     # Written as a range, the exact comparison stays out of the sort key, which is then one integer.
-    matches = (lane == F.xxhash64(other)) & own.between(other, other)
-    joined = rows.join(lookup.withColumnRenamed(key, "_lookup_key"), matches, "left")
-    return joined.drop("_lookup_key")
+    matches = (lane == other_lane) & own.between(other, other)
+    return rows.join(lookup, matches, "left").drop("_key", "_salt")
+
+
+def shuffle_partitions(rows: DataFrame) -> int:
+    """How many partitions a shuffle of ``rows`` starts out with."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -62,7 +78,9 @@ def differences(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFram
     paired = both.groupBy(*keys).agg(F.max("_old").alias("_old"), F.max("_new").alias("_new"))
     before, after = F.col("_old"), F.col("_new")
     kind = F.when(before.isNull(), "insert").when(after.isNull(), "delete").otherwise("update")
-    return paired.where(~before.eqNullSafe(after)).select(*keys, kind.alias("change_kind"), "_new.*")
+    return paired.where(~before.eqNullSafe(after)).select(
+        *keys, kind.alias("change_kind"), "_new.*"
+    )
 
 
 def as_merge(changes: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def order_funnels(shop: Shop, bounds: DateRange | None = None) -> DataFrame:
 
 
 def try_funnels(log: DataFrame, gateway: DataFrame) -> DataFrame:
-    """The TRY rows of ``order_funnels``, which need no order table, with the time each ``began``."""
+    """The TRY rows of ``order_funnels``, which need no order table, with when each ``began``."""
     parts = log_contributions(log, gateway, F.lit(False))
     return _unpack(fold(parts, "order_id"), _try_funnels(), "began")
 
@@ -135,7 +135,8 @@ def split_into_funnels(
     takes only orders with a first billing attempt, which leaves dunning retries out.
     """
     billed = first_attempt_orders(recurring).withColumn("first_attempt", F.lit(True))
-    known = folded.join(subscription_orders(orders), "order_id", "left").join(billed, "order_id", "left")
+    marked = folded.join(subscription_orders(orders), "order_id", "left")
+    known = marked.join(billed, "order_id", "left")
 
     def with_untyped(kind: str, applies: Column) -> Column:
         untyped = F.when(applies, F.col("untyped"))
@@ -143,16 +144,24 @@ def split_into_funnels(
 
     buy = with_untyped("buy", F.isnull("mark"))
     sub = F.when(F.col("first_attempt"), with_untyped("sub", F.isnotnull("mark")))
-    purchases = {rules.BUY_FUNNEL: (buy, "purchase_began"), rules.SUB_FUNNEL: (sub, "purchase_began")}
+    purchases = {
+        rules.BUY_FUNNEL: (buy, "purchase_began"),
+        rules.SUB_FUNNEL: (sub, "purchase_began"),
+    }
     return _unpack(known, _try_funnels() | purchases, *kept)
 
 
 def _try_funnels() -> dict[rules.Funnel, tuple[Column, str]]:
     shipping = F.when(F.col("has_auth"), F.col("shipping"))
-    return {rules.TRY_AUTH_FUNNEL: (F.col("auth"), "began"), rules.TRY_SHIP_FUNNEL: (shipping, "began")}
+    return {
+        rules.TRY_AUTH_FUNNEL: (F.col("auth"), "began"),
+        rules.TRY_SHIP_FUNNEL: (shipping, "began"),
+    }
 
 
-def _unpack(folded: DataFrame, funnels: dict[rules.Funnel, tuple[Column, str]], *kept: str) -> DataFrame:
+def _unpack(
+    folded: DataFrame, funnels: dict[rules.Funnel, tuple[Column, str]], *kept: str
+) -> DataFrame:
     """A row for each funnel whose bits are not empty, given with the column of its start time."""
 
     def has(mask: int) -> Column:

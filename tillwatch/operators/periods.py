@@ -38,16 +38,17 @@ def previous_month_start(date: Column) -> Column:
 
 
 def comparison_periods(dates: DataFrame, week_label: str = rules.LAST_WEEK.label) -> DataFrame:
-    """Four rows per ``report_date``: ``period``, ``sort_order`` and inclusive ``d_start``, ``d_end``.
+    """Four rows per ``report_date``: ``period``, ``sort_order``, ``d_start`` and ``d_end``.
 
-    On the first of a month, the month to date ends before it starts and covers nothing.
+    Both ends count. On the first of a month, the month to date ends before it starts.
     """
     day = F.col("report_date")
     month_start, day_before = F.trunc(day, "month"), F.date_sub(day, 1)
+    last_week = rules.LAST_WEEK._replace(label=week_label)
     spans = {
         rules.PREVIOUS_MONTH: (previous_month_start(day), F.date_sub(month_start, 1)),
         rules.MONTH_TO_DATE: (month_start, day_before),
-        rules.LAST_WEEK._replace(label=week_label): (F.date_sub(day, rules.BASELINE_DAYS), day_before),
+        last_week: (F.date_sub(day, rules.BASELINE_DAYS), day_before),
         rules.YESTERDAY: (day, day),
     }
     periods = rows_of(
@@ -61,8 +62,8 @@ def periods_as_of(
     spark: SparkSession, as_of: dt.date, week_label: str = rules.LAST_WEEK.label
 ) -> DataFrame:
     """The four ``comparison_periods`` of a run on ``as_of``."""
-    one_date = spark.range(1, numPartitions=1).select(F.lit(report_date(as_of)).alias("report_date"))
-    return comparison_periods(one_date, week_label)
+    yesterday = F.lit(report_date(as_of)).alias("report_date")
+    return comparison_periods(spark.range(1, numPartitions=1).select(yesterday), week_label)
 
 
 def logged_dates(log: DataFrame) -> DataFrame:

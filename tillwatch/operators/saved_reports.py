@@ -60,7 +60,7 @@ def report_rows(runs: DataFrame) -> DataFrame:
 
 
 def validate(runs: DataFrame) -> DataFrame:
-    """Each run's ``verdict``, with its ``missing_periods`` and, if it is fine, its ``null_rates``."""
+    """Each run's ``verdict`` and ``missing_periods`` and, if it is fine, its ``null_rates``."""
     nulls_in_row = sum(F.isnull(column).cast("int") for column in RATE_COLUMNS)
     facts = named(
         readable=F.max("readable"),

@@ -11,26 +11,11 @@ from pyspark.sql import functions as F
 
 from tillwatch import rules
 from tillwatch.functions.columns import all_labels, any_row, first_label, named, rows_of
-from tillwatch.functions.rates import (
-    RED,
-    YELLOW,
-    delta_pp,
-    delta_text,
-    rate_text,
-    status_of,
-    trend_of,
-)
+from tillwatch.functions.rates import delta_pp, delta_text, rate_text, status_of, trend_of
 
 REQUIRED_PERIODS = sorted(period.name for period in rules.PERIODS)
 RATE_COLUMNS = [f"{funnel.code}_{metric}" for funnel in rules.FUNNELS for metric in rules.METRICS]
 
-_HEADER = ("Period", "Overall", "CC", "Apple Pay", "PayPal", "Overall vs 7d")
-_MARKS = {YELLOW: "!", RED: "!!"}
-_LEGEND = (
-    f"Against the last 7 days: {_MARKS[YELLOW]} down {-rules.YELLOW_AT:g}pp or more, "
-    f"{_MARKS[RED]} down {-rules.RED_AT:g}pp or more"
-)
-
 
 def short_period_name(label: Column) -> Column:
     """The scorecard's name for a report's period label; other text passes unchanged."""
@@ -38,7 +23,7 @@ def short_period_name(label: Column) -> Column:
 
 
 def normalize_periods(reports: DataFrame, keys: Sequence[str], position: Column) -> DataFrame:
-    """Replace ``Period`` by its short name ``period``. Of repeats, the highest ``position`` stays."""
+    """Shorten ``Period`` to ``period``. Where one repeats, the highest ``position`` stays."""
     renamed = reports.withColumn("Period", short_period_name(F.col("Period")))
     repeats = Window.partitionBy(*keys, "Period").orderBy(position.desc())
     last = renamed.withColumn("_rank", F.row_number().over(repeats)).where("_rank = 1")
@@ -53,7 +38,9 @@ def missing_periods() -> Column:
 def unpivot_report(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per report, period, funnel and metric, with its ``rate``, null or not."""
     cells = [
-        named(funnel=F.lit(funnel.code), metric=F.lit(metric), rate=F.col(f"{funnel.code}_{metric}"))
+        named(
+            funnel=F.lit(funnel.code), metric=F.lit(metric), rate=F.col(f"{funnel.code}_{metric}")
+        )
         for funnel in rules.FUNNELS
         for metric in rules.METRICS
     ]
@@ -66,7 +53,9 @@ def _in_period(period: rules.Period, column: str) -> Column:
 
 def delta_vs_baseline(rates: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per ``keys``: yesterday's ``rate``, the last seven days' ``baseline`` and ``delta_pp``."""
-    sides = named(rate=_in_period(rules.YESTERDAY, "rate"), baseline=_in_period(rules.LAST_WEEK, "rate"))
+    sides = named(
+        rate=_in_period(rules.YESTERDAY, "rate"), baseline=_in_period(rules.LAST_WEEK, "rate")
+    )
     compared = rates.groupBy(*keys).agg(*sides)
     return compared.withColumn("delta_pp", delta_pp(F.col("rate"), F.col("baseline")))
 
@@ -108,37 +97,20 @@ def funnel_headlines(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
     def row_of(funnel: rules.Funnel) -> list[Column]:
         attempts = F.col(f"{funnel.code}_Total")
         ending = " attempts yesterday" + (f"  ({funnel.note})" if funnel.note else "")
-        headline = F.concat(F.lit(f"{funnel.title} - "), F.format_number(attempts, 0), F.lit(ending))
+        headline = F.concat(
+            F.lit(f"{funnel.title} - "), F.format_number(attempts, 0), F.lit(ending)
+        )
         return named(funnel=F.lit(funnel.title), attempts=attempts, headline=headline)
 
     yesterday = reports.where(F.col("period") == rules.YESTERDAY.name)
     return yesterday.select(*keys, rows_of(map(row_of, rules.FUNNELS)))
 
 
-def bulletins(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each report as a ``title`` and a fixed-width ``text``, ready to post to a chat or a mail.
-
-    ``keys`` must include ``report_date``.
-    """
-
-    def line(*cells: Column) -> Column:
-        return F.rtrim(F.format_string("%-12s" * (len(cells) - 1) + "%s", *cells))
-
-    def marked(text: str, status: str) -> Column:
-        mark = first_label({f" {mark}": F.col(status) == light for light, mark in _MARKS.items()}, "")
-        return F.concat(F.coalesce(text, F.lit("-")), mark)
-
-    rates = [marked(metric.lower(), f"{metric.lower()}_status") for metric in rules.METRICS]
-    change = F.when(F.isnotnull("trend"), marked("delta_text", "overall_status")).otherwise("")
-    place = F.array_position(F.lit([p.name for p in reversed(rules.PERIODS)]), F.col("period"))
-    figures = scorecard(reports, keys).select(
-        *keys, "funnel", *named(place=place, line=line(F.col("period"), *rates, change))
-    )
-    heading = F.concat_ws("\n", F.lit(""), F.coalesce("headline", "funnel"), line(*map(F.lit, _HEADER)))
-    headings = funnel_headlines(reports, keys).select(*keys, "funnel", *named(place=F.lit(0), line=heading))
-
-    funnel_place = F.array_position(F.lit([f.title for f in rules.FUNNELS]), F.col("funnel"))
-    all_20 = F.sort_array(F.collect_list(F.struct(funnel_place, "place", "line")))["line"]
-    title = F.concat(F.lit("Payment Success Rates - "), F.col("report_date").cast("string"))
-    text = F.concat_ws("\n", F.lit(_LEGEND), all_20)
-    return headings.unionByName(figures).groupBy(*keys).agg(*named(title=title, text=text))
+def reading_order() -> list[Column]:
+    """Sort keys for one scorecard's rows: funnel by funnel, yesterday first."""
+    titles = [funnel.title for funnel in rules.FUNNELS]
+    names = [period.name for period in reversed(rules.PERIODS)]
+    return [
+        F.array_position(F.lit(titles), F.col("funnel")),
+        F.array_position(F.lit(names), F.col("period")),
+    ]

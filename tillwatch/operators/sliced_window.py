@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillwatch.operators.keyed import join_nulls_equal
+from tillwatch.operators.keyed import join_nulls_equal, shuffle_partitions
 
 SLICE = "_slice"
 HOT_GROUP_ROWS = "spark.tillwatch.hotGroupRows"
@@ -56,7 +56,9 @@ def _whole_group(value: Column, fold: Callable) -> Measure:
         return fold(column).over(everything)
 
     # The fold over all slices already includes the row's own.
-    return Measure(partial(over, value), lambda _: fold(value), over, lambda near, far: F.coalesce(far, near))
+    return Measure(
+        partial(over, value), lambda _: fold(value), over, lambda near, far: F.coalesce(far, near)
+    )
 
 
 def _looking_back(value: Column, fold: Callable, combine: Callable) -> Measure:
@@ -133,17 +135,17 @@ def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
     return F.struct(F.xxhash64(*keys).alias("_group"), *order)
 
 
-def sample_hot_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()) -> list[Pick]:
+def sample_hot_groups(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
+) -> list[Pick]:
     """Random rows of the oversized groups; none if no group is oversized.
 
     A group is oversized if it seems to hold more than ``spark.tillwatch.hotGroupRows`` rows and
     to fill a good part of a shuffle partition. One row is kept for each of a fixed number of
     slots, so at most ``_MAX_PICKS`` come back however large the input is.
     """
-    conf = rows.sparkSession.conf
-    hot_rows = int(conf.get(HOT_GROUP_ROWS, str(_DEFAULT_HOT_GROUP_ROWS)))
-    partitions = int(conf.get("spark.sql.shuffle.partitions"))
-    slots = min(max(_PICKS_PER_PARTITION * partitions, _MIN_PICKS), _MAX_PICKS)
+    hot_rows = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS, str(_DEFAULT_HOT_GROUP_ROWS)))
+    slots = min(max(_PICKS_PER_PARTITION * shuffle_partitions(rows), _MIN_PICKS), _MAX_PICKS)
     fraction = min(_DRAWS_PER_HOT_GROUP / hot_rows, 1.0)
 
     filled = (

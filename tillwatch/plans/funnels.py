@@ -28,7 +28,7 @@ def purchase_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each order was attempted and paid, by funnel and method: the facts behind all rates."""
+    """Whether each order was attempted and paid, by funnel and method: the base of all rates."""
     return outcomes.by_method(_funnels(spark, data_dir))
 
 

@@ -41,7 +41,8 @@ def decline_cause_classifier(
 ) -> DataFrame:
     """The likely cause of every decline, learned from the ones that analysts labelled."""
     gateway = read_table(spark, data_dir, GATEWAY_REPORT)
-    reviews, model_dir = read_table(spark, data_dir, DECLINE_REVIEWS), scratch_folder(spark, "model")
+    reviews = read_table(spark, data_dir, DECLINE_REVIEWS)
+    model_dir = scratch_folder(spark, "model")
     return decline_causes.decline_cause_classifier(gateway, reviews, split, model_dir)
 
 

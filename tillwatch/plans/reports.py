@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.jobs import archive, reporting
-from tillwatch.operators import deep_dive, periods, saved_reports, scorecard
+from tillwatch.operators import bulletin, deep_dive, periods, saved_reports, scorecard
 from tillwatch.plans.dates import AS_OF
 from tillwatch.sources.schemas import SAVED_REPORTS
 from tillwatch.sources.scratch import materialize, scratch_folder
@@ -68,7 +68,7 @@ def saved_report_bulletins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every valid saved report as one message with title, legend and four graded tables."""
     runs = saved_reports.parse_runs(read_table(spark, data_dir, SAVED_REPORTS))
     valid = materialize(saved_reports.valid_reports(runs))
-    return scorecard.bulletins(valid, saved_reports.RUN_COLUMNS)
+    return bulletin.bulletins(valid, saved_reports.RUN_COLUMNS)
 
 
 def report_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

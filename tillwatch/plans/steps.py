@@ -421,7 +421,9 @@ def write_report_json(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF
 
 def read_report_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every period object of every saved report as it was written, repeats included."""
-    objects = saved_reports.report_objects(tables.read_table(spark, data_dir, schemas.SAVED_REPORTS))
+    objects = saved_reports.report_objects(
+        tables.read_table(spark, data_dir, schemas.SAVED_REPORTS)
+    )
     return objects.dropna(subset="Period").select("run_id", "position", *schemas.DAILY_REPORT.names)
 
 
@@ -448,7 +450,9 @@ def unpivot_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delta_vs_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yesterday against the last seven days, for each rate of each valid saved report."""
-    return grading.delta_vs_baseline(unpivot_report(spark, data_dir), ["run_id", "funnel", "metric"])
+    return grading.delta_vs_baseline(
+        unpivot_report(spark, data_dir), ["run_id", "funnel", "metric"]
+    )
 
 
 def traffic_light(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -463,7 +467,9 @@ def trend_flag(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _gradable_report(spark: SparkSession, data_dir: str, as_of: dt.date) -> DataFrame:
-    dated = _report(spark, data_dir, as_of).withColumn("report_date", F.lit(periods.report_date(as_of)))
+    dated = _report(spark, data_dir, as_of).withColumn(
+        "report_date", F.lit(periods.report_date(as_of))
+    )
     return grading.normalize_periods(dated, ["report_date"], F.col("report_date"))
 
 

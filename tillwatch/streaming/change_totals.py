@@ -21,8 +21,8 @@ def daily_totals(entries: DataFrame) -> DataFrame:
         successes=F.count_if("is_successful"),
         successful_amount=money_total(F.when(F.col("is_successful"), F.col("amount"))),
     )
-    days = change_feed.surviving(entries).groupBy(F.to_date("txn_time").alias("txn_date"), "txn_type")
-    return days.agg(*totals)
+    day = F.to_date("txn_time").alias("txn_date")
+    return change_feed.surviving(entries).groupBy(day, "txn_type").agg(*totals)
 
 
 def run(spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
@@ -35,7 +35,9 @@ def run(spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = CATCH_
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         before = checkpoint(having_keys(log.read(), batch.select("txn_id")))
-        after = checkpoint(keep_highest(batch.unionByName(before), log.keys, F.struct("last_change_id")))
+        after = checkpoint(
+            keep_highest(batch.unionByName(before), log.keys, F.struct("last_change_id"))
+        )
         # The totals go first: once the log is merged, the old values are no longer known.
         accumulate(totals, batch_id, daily_totals(after), daily_totals(before))
         log.merge(after, batch_label(batch_id))

@@ -63,7 +63,8 @@ def match_responses(
 
     def timely(time: str, slack: int) -> Column:
         start = F.col(f"txn_{time}")
-        earliest, latest = start - minutes(EARLY_MINUTES + slack), start + minutes(LATE_MINUTES + slack)
+        earliest = start - minutes(EARLY_MINUTES + slack)
+        latest = start + minutes(LATE_MINUTES + slack)
         return (F.col(f"response_{time}") >= earliest) & (F.col(f"response_{time}") <= latest)
 
     matches = [
@@ -72,7 +73,9 @@ def match_responses(
         timely("loaded_at", 0),
     ]
     pairs = enrich.resolve_success(sent.join(answers, matches, "left"))
-    return pairs.select("txn_id", F.col("txn_token").alias("token"), "response_loaded_at", "succeeded")
+    return pairs.select(
+        "txn_id", F.col("txn_token").alias("token"), "response_loaded_at", "succeeded"
+    )
 
 
 def run(
@@ -94,7 +97,8 @@ def run(
 
     streams = (stream_table(spark, data_dir, table, pace.files_per_batch) for table in tables)
     pairs = match_responses(*streams, hot_tokens, max_disorder)
-    run_stream(pairs.writeStream.format("parquet").option("path", f"{job_dir}/settled"), job_dir, pace)
+    writer = pairs.writeStream.format("parquet").option("path", f"{job_dir}/settled")
+    run_stream(writer, job_dir, pace)
 
     settled = spark.read.schema(pairs.schema).parquet(f"{job_dir}/settled")
     unsettled = log.join(settled, "txn_id", "left_anti")

@@ -20,7 +20,7 @@ PAUSE_MINUTES = 20
 
 
 def session_pieces(log: DataFrame) -> DataFrame:
-    """Attempts combined per order and stretch of ``PAUSE_MINUTES``, inside which no session ends."""
+    """Attempts combined per order and stretch of ``PAUSE_MINUTES``, too short to hold a pause."""
     paid = is_true(F.col("is_successful"))
     single = named(
         part=time_bucket(F.col("txn_time"), PAUSE_MINUTES),

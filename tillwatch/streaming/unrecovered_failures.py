@@ -36,10 +36,13 @@ def unrecovered(alerts: DataFrame, successes: DataFrame) -> DataFrame:
     nearest = (
         successes.withColumn("ahead", F.explode(F.lit([0, 1])))
         .groupBy(stretch(time_bucket(time, GRACE_MINUTES) + ahead))
-        .agg(*named(latest=F.max(F.when(ahead == 1, time)), soonest=F.min(F.when(ahead == 0, time))))
+        .agg(
+            *named(latest=F.max(F.when(ahead == 1, time)), soonest=F.min(F.when(ahead == 0, time)))
+        )
     )
     placed = alerts.select("*", stretch(time_bucket(deadline, GRACE_MINUTES)))
-    recovered = (F.col("latest") >= deadline - minutes(GRACE_MINUTES)) | (F.col("soonest") <= deadline)
+    failed_at = deadline - minutes(GRACE_MINUTES)
+    recovered = (F.col("latest") >= failed_at) | (F.col("soonest") <= deadline)
     checked = look_up(placed, nearest, "stretch", spread_by="txn_id")
     return checked.where(~is_true(recovered)).select(*alerts.columns)
 
