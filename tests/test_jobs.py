@@ -15,6 +15,7 @@ from tillwatch.jobs import archive, loading, reporting, upkeep
 from tillwatch.operators import periods
 from tillwatch.operators.outcomes import OUTCOME_KEY
 from tillwatch.sources.schemas import DAILY_REPORT, GATEWAY_REPORT, TRANSACTIONS
+from tillwatch.sources.stored_table import StoredTable
 from tillwatch.sources.tables import read_table
 
 
@@ -23,6 +24,10 @@ def saved_lines(out: str, day: dt.date) -> list[dict]:
     return [json.loads(line) for file in files for line in file.read_text().splitlines()]
 
 
+def in_quarantine(spark, out: str, name: str):
+    return StoredTable(spark, f"{out}/quarantine/{name}").read()
+
+
 def test_a_morning_rerun_replaces_its_date_and_no_other(spark, tmp_path, out, monkeypatch):
     data_dir = write_tables(tmp_path / "in", payment_transactions=[txn("a", 1, "10:00", 0, 30)])
     reporting.run_morning(spark, data_dir, out, AS_OF + dt.timedelta(days=1))
@@ -70,17 +75,32 @@ def test_a_backfill_in_overlapping_ranges_equals_one_of_everything(spark, odd_di
     assert sorted(Path(out).glob("report_history/report_date=2024-03-*/*")) == march
 
 
+def test_a_backfill_of_missing_dates_leaves_stored_ones_alone(spark, odd_dir, out):
+    reporting.backfill_history(spark, odd_dir, out, YESTERDAY, YESTERDAY)
+    files = set(Path(out).rglob("*.parquet"))
+    for _ in range(2):
+        history = reporting.backfill_history(spark, odd_dir, out, only_missing=True)
+        assert files <= set(Path(out).rglob("*.parquet"))
+        files = set(Path(out).rglob("*.parquet"))
+    assert_matches_sql(history, odd_dir, "report_history_backfill")
+
+
 def test_every_log_row_is_stored_once_and_unchanged(spark, odd_dir, out):
     for _ in range(2):
         loading.load_transaction_log(spark, odd_dir, out)
-    stored = [
-        row
-        for table in ("transactions", "quarantine/transactions")
-        for row in spark.read.parquet(f"{out}/{table}").select(*TRANSACTIONS.schema.names).collect()
-    ]
+    tables = (spark.read.parquet(f"{out}/transactions"), in_quarantine(spark, out, "transactions"))
+    stored = [row for table in tables for row in table.select(*TRANSACTIONS.schema.names).collect()]
     assert_same_rows(stored, read_table(spark, odd_dir, TRANSACTIONS).collect())
 
 
+def test_a_corrected_row_leaves_quarantine(spark, tmp_path, out):
+    for order_id, verdict in ((None, "no_order"), (1, "loaded")):
+        log = [txn("a", order_id, "10:00", 0, 30)]
+        data_dir = write_tables(tmp_path / verdict, payment_transactions=log)
+        totals = loading.load_transaction_log(spark, data_dir, out)
+        assert totals.collect() == [(verdict, YESTERDAY, 1, 30)]
+
+
 def test_export_lines_are_stored_or_quarantined_once(spark, odd_dir, out):
     for _ in range(2):
         lines = loading.load_gateway_export(spark, odd_dir, out).collect()
@@ -91,7 +111,7 @@ def test_export_lines_are_stored_or_quarantined_once(spark, odd_dir, out):
     )
     raw = {row["line_id"]: row["raw_line"] for row in odd_tables()["gateway_export"]}
     broken = [(r.line_id, r.verdict, raw[r.line_id]) for r in lines if r.verdict != "ok"]
-    quarantine = spark.read.parquet(f"{out}/quarantine/gateway_export")
+    quarantine = in_quarantine(spark, out, "gateway_export")
     assert_same_rows(quarantine.select("line_id", "verdict", "raw_line").collect(), broken)
 
 
@@ -99,7 +119,7 @@ def test_rejected_reports_are_quarantined_with_their_payload(spark, odd_dir, out
     verdicts = archive.validate_archive(spark, odd_dir, out).collect()
     payloads = {row["run_id"]: row["payload"] for row in odd_tables()["saved_reports"]}
     rejected = [(r.run_id, r.verdict, payloads[r.run_id]) for r in verdicts if r.verdict != "ok"]
-    quarantine = spark.read.parquet(f"{out}/quarantine/saved_reports")
+    quarantine = in_quarantine(spark, out, "saved_reports")
     assert_same_rows(quarantine.select("run_id", "verdict", "payload").collect(), rejected)
 
 

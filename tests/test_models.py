@@ -9,6 +9,7 @@ import pandas as pd
 from tests.build import at, response, txn, write_tables
 from tests.compare import assert_same_rows, sql_rows
 from tests.odd_shop import odd_tables
+from tillwatch.jobs import scoring
 from tillwatch.models import attempt_success, dunning, rate_forecast
 from tillwatch.models.decline_causes import CAUSES
 from tillwatch.plans import learned
@@ -114,6 +115,20 @@ def test_decline_causes_use_the_first_decline_and_no_held_out_label(spark, tmp_p
     assert_same_rows(learned.decline_cause_classifier(spark, data_dir).collect(), expected)
 
 
+def test_a_saved_model_is_used_until_the_split_date_moves(spark, tmp_path, out):
+    def predict(cause: str, split: dt.date) -> str:
+        data_dir = write_tables(
+            tmp_path / f"{cause}-{split}",
+            gateway_report=[response("a", "False", "Declined", clock="02-01 10:00")],
+            decline_reviews=[{"review_id": 1, "token": "a", "cause": cause}],
+        )
+        return scoring.score_declines(spark, data_dir, out, split).first().predicted_cause
+
+    assert predict("processor", PREDICT_FROM) == "processor"
+    assert predict("fraud_rule", PREDICT_FROM) == "processor"
+    assert predict("fraud_rule", dt.date(2024, 4, 1)) == "fraud_rule"
+
+
 def test_forecast_beats_the_weekly_baseline_and_its_range_holds(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
     lights = pd.DataFrame(sql_rows(data_dir, "daily_traffic_lights"))

@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -32,17 +33,23 @@ def test_a_missing_column_stops_only_the_jobs_that_need_it(spark, sample_dir, tm
             read(spark, str(tmp_path), TRANSACTIONS)
 
 
-def test_scratch_folders_are_new_and_lie_in_the_checkpoint_folder(spark):
-    folders = {scratch.scratch_folder(spark, "work") for _ in range(2)}
+def cluster_session(master: str, conf: dict) -> SimpleNamespace:
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=Mock())
+    return SimpleNamespace(sparkContext=context, conf=conf)
+
+
+def test_scratch_folders_are_new_and_lie_in_the_configured_folder():
+    session = cluster_session("yarn", {"spark.checkpoint.dir": "hdfs:///shared"})
+    folders = {scratch.scratch_folder(session, "work") for _ in range(2)}
     assert len(folders) == 2
-    assert all(folder.startswith(spark.sparkContext.getCheckpointDir()) for folder in folders)
+    assert all(folder.startswith("hdfs:///shared/work-") for folder in folders)
+    session.sparkContext.setCheckpointDir.assert_called_with("hdfs:///shared")
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_checkpoint_folder(master):
-    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        scratch.checkpoint_root(SimpleNamespace(sparkContext=context, conf={}))
+        scratch.checkpoint_root(cluster_session(master, {}))
 
 
 @pytest.mark.parametrize(("bulk", "compacted_to"), [(0, "snapshot"), (20_000, "rollup")])

@@ -81,33 +81,23 @@ def test_a_late_row_joins_two_sessions_and_withdraws_an_alert(spark, tmp_path, o
     assert unrecovered_failures.run(spark, data_dir, out).isEmpty()
 
 
-def test_decisive_rows_give_the_same_outcomes_with_any_later_arrivals(spark, sliced, tmp_path):
-    rng = random.Random(8)
-    log = [
-        txn(f"t{number}", order_id, f"10:{rng.randrange(0, 60, 7):02d}", kind, amount, method, paid)
-        for number in range(40_000)
-        for order_id in [max(rng.randrange(-200, 1500), 0)]
-        for kind, method in [[(0, "Visa"), (0, "PayPal"), (7, "PayPal")][order_id % 3]]
-        for amount, paid in [(rng.randrange(5, 60), rng.random() < 0.04)]
-    ]
-    log += [
-        txn(
-            f"late{n}",
-            n // 2,
-            rng.choice(["09:45", "10:00"]),
-            kind,
-            rng.randrange(5, 62),
-            "ApplePay",
-            kind == 0,
-        )
-        for n, kind in enumerate([0, 7] * 1500)
-    ]
+def test_decisive_rows_give_the_same_outcomes_after_more_arrive(spark, sliced, tmp_path):
+    rng, log = random.Random(8), []
+    clocks = [None, *(f"10:{minute:02d}" for minute in range(0, 60, 7))]
+    for number in range(40_000):
+        order_id, amount = max(rng.randrange(-200, 1200), 0), rng.randrange(5, 60)
+        kind, method = [(0, "Visa"), (0, "PayPal"), (7, "PayPal")][order_id % 3]
+        paid = rng.random() < 0.04
+        log.append(txn(f"t{number}", order_id, rng.choice(clocks), kind, amount, method, paid))
+    for number, kind in enumerate([0, 7] * 1200):
+        clock, amount = rng.choice(["09:45", "10:00"]), rng.randrange(5, 62)
+        log.append(txn(f"late{number}", number // 2, clock, kind, amount, "ApplePay", kind == 0))
+
     shop = read_shop(spark, write_tables(tmp_path, payment_transactions=log))
     rows = classify(shop.log, shop.gateway).select(*CLASSIFIED_COLUMNS, "method_no")
     window, is_late = order_window(shop.log), F.col("txn_id").startswith("late")
-    fewer = materialize(
-        traffic_lights.decisive_rows(rows.where(~is_late), window).union(rows.where(is_late))
-    )
+    decisive = traffic_lights.decisive_rows(rows.where(~is_late), window)
+    fewer = materialize(decisive.union(rows.where(is_late)))
 
     def outcomes_of(classified):
         return fold(contributions(classified, window, is_purchase()), "order_id").collect()

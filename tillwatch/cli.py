@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.jobs import archive, loading, reporting, upkeep
+from tillwatch.jobs import archive, loading, reporting, scoring, upkeep
 from tillwatch.plans.catalog import named_queries
 from tillwatch.session import build_session
 from tillwatch.sources.tables import MissingColumnsError
@@ -53,6 +53,9 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "merge-changes": upkeep.merge_transaction_changes,
     "store-versions": upkeep.store_version_history,
     "refresh-outcomes": upkeep.refresh_order_outcomes,
+    "score-attempts": scoring.score_attempts,
+    "score-dunning": scoring.score_dunning,
+    "score-declines": scoring.score_declines,
     "stream-hourly-success": hourly_success.run,
     "stream-traffic-lights": traffic_lights.run,
     "stream-gateway-match": gateway_match.run,
@@ -72,11 +75,13 @@ _ARGUMENTS = {
     "data_dir": {"data_dir": {"help": "folder of the input tables"}},
     "report_file": {"report_file": {"help": "one report as a JSON array of period rows"}},
     "output_dir": {"output_dir": {"help": "folder under which the job keeps its tables"}},
+    "split": {"split": {"help": "first day that the model does not learn from", **_DATE}},
     "save_to": {"--save-to": {"help": "new folder for the result"}},
     "as_of": _AS_OF,
     "dates": _AS_OF | {"--split": {"help": "first day that a model predicts", **_DATE}},
     "first_date": {"--first-date": {"help": "first report date to replay", **_DATE}},
     "last_date": {"--last-date": {"help": "last report date to replay", **_DATE}},
+    "only_missing": {"--only-missing": {"action": "store_true", "help": "keep stored dates"}},
     "batches": {"--batches": {"type": int, "help": "separately committed steps"}},
     "cutoff": {"--cutoff": {"type": dt.datetime.fromisoformat, "help": "UTC time of first state"}},
     "max_disorder": {"--max-disorder": {"help": "how far files may be out of arrival order"}},

@@ -7,6 +7,7 @@ from tillwatch.operators import saved_reports
 from tillwatch.operators.saved_reports import RUN_COLUMNS
 from tillwatch.operators.scorecard import scorecard, unpivot_report
 from tillwatch.sources.partitioned import write_partitions
+from tillwatch.sources.quarantine import quarantine
 from tillwatch.sources.schemas import SAVED_REPORTS
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.stored_table import StoredTable
@@ -18,9 +19,7 @@ def validate_archive(spark: SparkSession, data_dir: str, output_dir: str) -> Dat
     saved = read_table(spark, data_dir, SAVED_REPORTS)
     verdicts = materialize(saved_reports.validate(saved_reports.parse_runs(saved)))
     rejected = verdicts.where(F.col("verdict") != saved_reports.OK).drop("null_rates")
-    write_partitions(
-        saved.join(rejected, "run_id"), f"{output_dir}/quarantine/saved_reports", "report_date"
-    )
+    quarantine(saved.join(rejected, "run_id"), saved.select("run_id"), output_dir, "saved_reports")
     return verdicts
 
 

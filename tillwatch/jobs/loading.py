@@ -10,6 +10,7 @@ from tillwatch.analysis.sketches import daily_order_sketches
 from tillwatch.functions.columns import MONEY_TOTAL, first_label, named
 from tillwatch.operators import gateway_export
 from tillwatch.sources.partitioned import write_partitions
+from tillwatch.sources.quarantine import quarantine
 from tillwatch.sources.schemas import GATEWAY_EXPORT, GATEWAY_REPORT, TRANSACTIONS
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import read_table, scan_transactions
@@ -35,12 +36,9 @@ def load_transaction_log(spark: SparkSession, data_dir: str, output_dir: str) ->
         {"txn_date": F.to_date("txn_time"), "verdict": first_label(gaps, otherwise=LOADED)}
     )
     usable = F.col("verdict") == LOADED
-    loaded = write_partitions(
-        log.where(usable).drop("verdict"), f"{output_dir}/transactions", "txn_date"
-    )
-    set_aside = write_partitions(
-        log.where(~usable), f"{output_dir}/quarantine/transactions", "txn_date"
-    )
+    clean = log.where(usable).drop("verdict")
+    loaded = write_partitions(clean, f"{output_dir}/transactions", "txn_date")
+    set_aside = quarantine(log.where(~usable), log.select("txn_id"), output_dir, "transactions")
     stored = loaded.withColumn("verdict", F.lit(LOADED)).unionByName(set_aside)
     return stored.groupBy("verdict", "txn_date").agg(
         *named(txn_count=F.count("*"), total_amount=F.sum("amount").cast(MONEY_TOTAL))
@@ -52,17 +50,16 @@ def load_gateway_export(spark: SparkSession, data_dir: str, output_dir: str) ->
 
     Returns every line's verdict and fields.
     """
-    export = read_table(spark, data_dir, GATEWAY_EXPORT).withColumn(
-        "load_date", F.to_date("loaded_at")
-    )
+    export = read_table(spark, data_dir, GATEWAY_EXPORT)
     usable = F.col("verdict") == gateway_export.OK
     parsed = gateway_export.parse_export(export)
     lines = materialize(parsed.withColumn("raw_line", F.when(~usable, F.col("raw_line"))))
 
-    responses = lines.where(usable).select(*GATEWAY_REPORT.schema.names, "load_date")
+    load_date = F.to_date("loaded_at").alias("load_date")
+    responses = lines.where(usable).select(*GATEWAY_REPORT.schema.names, load_date)
     write_partitions(responses, f"{output_dir}/exported_responses", "load_date")
     broken = lines.where(~usable).select(*export.columns, "verdict")
-    write_partitions(broken, f"{output_dir}/quarantine/gateway_export", "load_date")
+    quarantine(broken, export.select("line_id"), output_dir, "gateway_export")
     return lines.select("line_id", "verdict", *gateway_export.KEY_OF_COLUMN)
 
 

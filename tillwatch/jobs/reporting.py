@@ -9,8 +9,14 @@ from tillwatch.operators import enrich, periods, scorecard
 from tillwatch.operators.bulletin import bulletins
 from tillwatch.operators.daily_report import daily_funnel_report, replay_reports
 from tillwatch.operators.deep_dive import try_deep_dive
-from tillwatch.sources.partitioned import partition_writer, write_partitions
+from tillwatch.sources.partitioned import (
+    partition_writer,
+    read_partitions,
+    stored_dates,
+    write_partitions,
+)
 from tillwatch.sources.report_json import read_report_array, read_report_json, write_report_json
+from tillwatch.sources.schemas import REPORT_HISTORY
 from tillwatch.sources.tables import read_payments, read_shop
 
 
@@ -84,13 +90,21 @@ def backfill_history(
     output_dir: str,
     first_date: dt.date | None = None,
     last_date: dt.date | None = None,
+    only_missing: bool = False,
 ) -> DataFrame:
     """Replay the daily report for a range of logged dates, all by default, into a dated history.
 
-    Each date is replaced whole, so a stopped run can be repeated. Returns the entire history.
+    Each date is replaced whole, so a stopped run can be repeated. With ``only_missing`` it goes
+    on from the first date that the history lacks instead. Returns the entire history.
     """
-    shop = read_shop(spark, data_dir)
+    path, shop = f"{output_dir}/report_history", read_shop(spark, data_dir)
     if last_date:
         shop = shop._replace(log=enrich.closed_days(shop.log, last_date + dt.timedelta(days=1)))
-    history = replay_reports(shop, first_date)
-    return write_partitions(history, f"{output_dir}/report_history", "report_date")
+    wanted = F.col("report_date") >= first_date if first_date else F.lit(True)
+    if only_missing:
+        wanted &= ~F.col("report_date").isin(stored_dates(spark, path))
+        missing = periods.logged_dates(shop.log).where(wanted)
+        (first_date,) = missing.agg(F.min("report_date")).first()
+        if first_date is None:
+            return read_partitions(spark, path, REPORT_HISTORY)
+    return write_partitions(replay_reports(shop, first_date).where(wanted), path, "report_date")

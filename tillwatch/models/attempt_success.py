@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import band, magnitude, named
+from tillwatch.functions.columns import band, magnitude
 from tillwatch.functions.times import seconds_between
 from tillwatch.models import classifier
 from tillwatch.models.classifier import trait
@@ -13,7 +13,6 @@ from tillwatch.operators.attempts import attempt_window, payment_attempts
 from tillwatch.operators.enrich import dated_before
 from tillwatch.operators.orders import site_parts
 from tillwatch.operators.sliced_window import max_before, previous, sum_before
-from tillwatch.sources.scratch import materialize
 
 
 def attempts_with_past(log: DataFrame, gateway: DataFrame, orders: DataFrame) -> DataFrame:
@@ -55,15 +54,20 @@ def _traits() -> Column:
     )
 
 
-def attempt_success_model(
-    log: DataFrame, gateway: DataFrame, orders: DataFrame, split: dt.date, model_dir: str
-) -> DataFrame:
-    """Train on attempts before ``split``, save the model, and give later ones a ``p_success``."""
-    known = named(is_history=dated_before(split), traits=_traits())
-    rows = materialize(
-        attempts_with_past(log, gateway, orders).select("txn_id", "succeeded", *known)
-    )
-    examples = rows.where("is_history").withColumn("label", F.col("succeeded").cast("int"))
+def described_attempts(log: DataFrame, gateway: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each attempt's time and outcome, and the ``traits`` that were known when it was sent."""
+    rows = attempts_with_past(log, gateway, orders)
+    return rows.select("txn_id", "txn_time", "succeeded", _traits().alias("traits"))
+
+
+def train(attempts: DataFrame, split: dt.date, model_dir: str) -> None:
+    """Save a model of the ``described_attempts`` before ``split`` that have a known outcome."""
+    history = attempts.where(dated_before(split))
+    examples = history.withColumn("label", F.col("succeeded").cast("int"))
     classifier.train(examples, classifier.logistic_regression(penalty=1e-4), 2, model_dir)
-    recent = rows.where(~F.col("is_history")).drop("is_history")
+
+
+def score(attempts: DataFrame, split: dt.date, model_dir: str) -> DataFrame:
+    """Give the ``described_attempts`` from ``split`` on a ``p_success``."""
+    recent = attempts.where(~dated_before(split)).drop("txn_time")
     return classifier.predict_probability(recent, model_dir, "p_success")

@@ -6,10 +6,8 @@ from pyspark.ml.classification import NaiveBayes
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import named
 from tillwatch.models import classifier
 from tillwatch.operators.enrich import is_decline
-from tillwatch.sources.scratch import materialize
 
 CAUSES = ["issuer", "fraud_rule", "processor"]
 
@@ -30,26 +28,22 @@ def reviewed_declines(gateway: DataFrame, reviews: DataFrame) -> DataFrame:
     return declines.join(verdicts, "token", "left")
 
 
-def decline_cause_classifier(
-    gateway: DataFrame, reviews: DataFrame, hold_out_from: dt.date, model_dir: str
-) -> DataFrame:
-    """Give every declined token a ``predicted_cause`` from its message, by naive Bayes on words.
-
-    Declines loaded from ``hold_out_from`` on are ``held_out`` of training, to measure accuracy on.
-    """
-    declines = materialize(reviewed_declines(gateway, reviews))
-    held_out = F.to_date("loaded_at") >= hold_out_from
-    words = classifier.word_traits(F.col("message"))
+def train(declines: DataFrame, split: dt.date, model_dir: str) -> None:
+    """Save a naive Bayes model of the words in ``reviewed_declines`` loaded before ``split``."""
     label = F.array_position(F.lit(CAUSES), F.col("reviewed_cause")) - 1
-    examples = declines.where(~held_out & F.col("reviewed_cause").isNotNull())
+    examples = _described(declines, split).where(~F.col("held_out")).withColumn("label", label)
     # The smoothing is spread over all hash buckets, most of them unused, so it has to be slight.
     learner = NaiveBayes(smoothing=0.01, weightCol="weight")
-    classifier.train(
-        examples.select(*named(traits=words, label=label)), learner, len(CAUSES), model_dir
-    )
+    classifier.train(examples, learner, len(CAUSES), model_dir)
 
-    everything = declines.select(
-        "token", held_out.alias("held_out"), "reviewed_cause", words.alias("traits")
-    )
-    predicted = classifier.predict_class(everything, model_dir, "predicted_cause")
+
+def score(declines: DataFrame, split: dt.date, model_dir: str) -> DataFrame:
+    """Give all ``reviewed_declines`` a ``predicted_cause``; ``held_out`` ones show its accuracy."""
+    predicted = classifier.predict_class(_described(declines, split), model_dir, "predicted_cause")
     return predicted.withColumn("predicted_cause", F.lit(CAUSES)[F.col("predicted_cause")])
+
+
+def _described(declines: DataFrame, split: dt.date) -> DataFrame:
+    held_out = (F.to_date("loaded_at") >= split).alias("held_out")
+    words = classifier.word_traits(F.col("message")).alias("traits")
+    return declines.select("token", held_out, "reviewed_cause", words)

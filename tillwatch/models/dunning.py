@@ -13,7 +13,6 @@ from tillwatch.operators.attempts import payment_attempts
 from tillwatch.operators.enrich import is_decline
 from tillwatch.operators.keyed import look_up
 from tillwatch.operators.orders import site_parts
-from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import Shop
 
 RECOVERY_DAYS = 14
@@ -48,14 +47,14 @@ def failed_billings(shop: Shop) -> DataFrame:
     )
 
 
-def dunning_recovery_model(shop: Shop, score_from: dt.date, model_dir: str) -> DataFrame:
-    """Give orders billed from ``score_from`` on a ``p_recovered``, by a model saved on the way.
-
-    Training stops ``RECOVERY_DAYS`` earlier, at the last orders whose fate was known by then.
-    """
-    orders = materialize(failed_billings(shop))
-    settled = orders.where(F.col("billing_date") < score_from - dt.timedelta(days=RECOVERY_DAYS))
-    examples = settled.select("traits", F.col("recovered").cast("int").alias("label"))
+def train(orders: DataFrame, split: dt.date, model_dir: str) -> None:
+    """Save a model of the ``failed_billings`` whose two weeks had run out before ``split``."""
+    settled = orders.where(F.col("billing_date") < split - dt.timedelta(days=RECOVERY_DAYS))
+    examples = settled.withColumn("label", F.col("recovered").cast("int"))
     classifier.train(examples, classifier.logistic_regression(penalty=3e-3), 2, model_dir)
-    open_orders = orders.where(F.col("billing_date") >= score_from)
-    return classifier.predict_probability(open_orders, model_dir, "p_recovered")
+
+
+def score(orders: DataFrame, split: dt.date, model_dir: str) -> DataFrame:
+    """Give the ``failed_billings`` from ``split`` on a ``p_recovered``."""
+    recent = orders.where(F.col("billing_date") >= split)
+    return classifier.predict_probability(recent, model_dir, "p_recovered")

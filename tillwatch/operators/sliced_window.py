@@ -178,6 +178,11 @@ class SlicedWindow:
         self._point_type = like.select(_point(keys, order)).schema[0].dataType
         self._cuts = sample_hot_groups(like.select(*keys, *order), keys, order)
 
+    @property
+    def has_hot_groups(self) -> bool:
+        """Whether the sample found a group to cut."""
+        return bool(self._cuts)
+
     @property
     def partition_columns(self) -> list[str]:
         """What annotated rows are distributed by. Grouping on these needs no further shuffle."""

@@ -4,46 +4,34 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.models import (
-    attempt_success,
-    decline_causes,
-    dunning,
-    message_families,
-    rate_forecast,
-    unusual_orders,
-)
+from tillwatch.jobs import scoring
+from tillwatch.models import message_families, rate_forecast, unusual_orders
 from tillwatch.plans.dates import PREDICT_ATTEMPTS_FROM, PREDICT_FROM
 from tillwatch.plans.funnels import daily_funnel_rates
-from tillwatch.sources.schemas import DECLINE_REVIEWS, GATEWAY_REPORT
+from tillwatch.sources.schemas import GATEWAY_REPORT
 from tillwatch.sources.scratch import scratch_folder
-from tillwatch.sources.tables import read_payments, read_shop, read_table, scan_orders
+from tillwatch.sources.tables import read_shop, read_table
 
 
 def attempt_success_model(
     spark: SparkSession, data_dir: str, split: dt.date = PREDICT_ATTEMPTS_FROM
 ) -> DataFrame:
     """Each recent attempt's predicted chance of success, beside its real outcome."""
-    log, gateway = read_payments(spark, data_dir)
-    orders, model_dir = scan_orders(spark, data_dir), scratch_folder(spark, "model")
-    return attempt_success.attempt_success_model(log, gateway, orders, split, model_dir)
+    return scoring.score_attempts(spark, data_dir, scratch_folder(spark, "model"), split)
 
 
 def dunning_recovery_model(
     spark: SparkSession, data_dir: str, split: dt.date = PREDICT_FROM
 ) -> DataFrame:
     """Each recently failed subscription order's chance of paying within two weeks."""
-    shop = read_shop(spark, data_dir)
-    return dunning.dunning_recovery_model(shop, split, scratch_folder(spark, "model"))
+    return scoring.score_dunning(spark, data_dir, scratch_folder(spark, "model"), split)
 
 
 def decline_cause_classifier(
     spark: SparkSession, data_dir: str, split: dt.date = PREDICT_FROM
 ) -> DataFrame:
     """The likely cause of every decline, learned from the ones that analysts labelled."""
-    gateway = read_table(spark, data_dir, GATEWAY_REPORT)
-    reviews = read_table(spark, data_dir, DECLINE_REVIEWS)
-    model_dir = scratch_folder(spark, "model")
-    return decline_causes.decline_cause_classifier(gateway, reviews, split, model_dir)
+    return scoring.score_declines(spark, data_dir, scratch_folder(spark, "model"), split)
 
 
 def funnel_rate_forecast(

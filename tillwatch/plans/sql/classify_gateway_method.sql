@@ -1 +1,3 @@
-SELECT txn_id, ec_type, nullif(pmt_method, 'PayPal') AS gateway_method FROM classify_payment_method
+SELECT txn_id, ec_type,
+    if(contains(lower(ec_type), 'applepay'), 'ApplePay', 'Credit Card') AS gateway_method
+FROM payment_transactions

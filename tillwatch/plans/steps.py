@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch import rules
-from tillwatch.functions.columns import named
+from tillwatch.functions.columns import named, rows_of
 from tillwatch.functions.rates import status_of, trend_of
+from tillwatch.functions.text import mentions
 from tillwatch.functions.times import business_time
 from tillwatch.operators import (
     attempts,
@@ -135,8 +136,9 @@ def classify_provider(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_gateway_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gateway's two methods, of which only cards have their fraud blocks left out of rates."""
-    method = F.when(~enrich.is_paypal(), F.col("pmt_method")).alias("gateway_method")
-    return classify_payment_method(spark, data_dir).select("txn_id", "ec_type", method)
+    by_wallet = mentions(F.col("ec_type"), "applepay")
+    method = F.when(by_wallet, "ApplePay").otherwise(rules.CREDIT_CARD).alias("gateway_method")
+    return scan_transactions(spark, data_dir).select("txn_id", "ec_type", method)
 
 
 def join_subscription_mark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,8 +349,8 @@ def _measures(funnel: rules.Funnel) -> list[Column]:
 
 
 def _by_funnel(report: DataFrame, *shown: str) -> DataFrame:
-    parts = (F.struct(F.lit(f.code).alias("funnel"), *_measures(f)) for f in rules.FUNNELS)
-    rows = report.select("Period", F.inline(F.array(*parts))).dropna(subset="Total")
+    parts = rows_of([F.lit(f.code).alias("funnel"), *_measures(f)] for f in rules.FUNNELS)
+    rows = report.select("Period", parts).dropna(subset="Total")
     return rows.select("Period", "funnel", *shown)
 
 

@@ -1,6 +1,12 @@
 """Output tables divided by a column, in which a rerun replaces only the partitions it writes."""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+import datetime as dt
+import re
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
+
+from tillwatch.sources.folders import Folder
 
 
 def partition_writer(rows: DataFrame, column: str) -> DataFrameWriter:
@@ -15,4 +21,15 @@ def partition_writer(rows: DataFrame, column: str) -> DataFrameWriter:
 def write_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
     """Store ``rows`` as Parquet divided by ``column``, and return the whole stored table."""
     partition_writer(rows, column).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return read_partitions(rows.sparkSession, path, rows.schema)
+
+
+def read_partitions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """The whole stored table, with its columns in the order of ``schema``."""
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
+
+
+def stored_dates(spark: SparkSession, path: str) -> list[dt.date]:
+    """The dates that a table divided by date holds; none if it does not exist yet."""
+    matches = (re.fullmatch(r"\w+=(\d{4}-\d\d-\d\d)", name) for name in Folder(spark, path).names())
+    return [dt.date.fromisoformat(match[1]) for match in matches if match]

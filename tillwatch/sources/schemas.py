@@ -96,3 +96,4 @@ REPORT_MEASURES = {
     for measure in ("Total", *rules.METRICS)
 }
 DAILY_REPORT = _struct(Period=StringType(), **REPORT_MEASURES)
+REPORT_HISTORY = _struct(report_date=DateType(), Period=StringType(), **REPORT_MEASURES)

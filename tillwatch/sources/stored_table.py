@@ -33,6 +33,11 @@ class _Commit(NamedTuple):
         return f"{self.number:08d}-{self.kind}-{self.label}"
 
 
+def _stored_keys(changes: DataFrame) -> list[str]:
+    """The key columns, which changes record so that a reader needs only the table's path."""
+    return changes.schema["_commit"].metadata["keys"]
+
+
 class StoredTable:
     """The newest snapshot under ``path``, with the changes written since laid over it by ``keys``.
 
@@ -41,7 +46,9 @@ class StoredTable:
     or into a new snapshot if they have grown to a quarter of the old one's size.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 32):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str] = (), max_changes: int = 32
+    ):
         self._spark = spark
         self._folder = Folder(spark, path)
         self._max_changes = max_changes
@@ -66,7 +73,7 @@ class StoredTable:
         if len(commits) == 1:
             return snapshot
         changes = self._newest_rows(commits[1:])
-        unchanged = keyed.lacking_keys(snapshot, changes.select(*self.keys))
+        unchanged = keyed.lacking_keys(snapshot, changes.select(*_stored_keys(changes)))
         return unchanged.unionByName(changes.where(~F.col(DELETED)).select(*snapshot.columns))
 
     def rows_matching(self, keys: DataFrame, like: DataFrame) -> DataFrame:
@@ -114,12 +121,15 @@ class StoredTable:
 
     def _newest_rows(self, commits: list[_Commit]) -> DataFrame:
         rows = self._spark.read.parquet(*(f"{self.path}/{commit.name}" for commit in commits))
-        return keyed.keep_highest(rows, self.keys, F.col("_commit")) if commits[1:] else rows
+        if len(commits) == 1:
+            return rows
+        return keyed.keep_highest(rows, _stored_keys(rows), F.col("_commit"))
 
     def _write(self, rows: DataFrame, kind: str, label: str) -> None:
         number = 1 + max((commit.number for commit in self._started_commits()), default=0)
         if kind != _SNAPSHOT:
-            rows = rows.withColumn("_commit", F.lit(number))
+            stamp = F.lit(number).alias("_commit", metadata={"keys": self.keys})
+            rows = rows.drop("_commit").select("*", stamp)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(f"{self.path}/{_Commit(number, kind, label).name}")
 

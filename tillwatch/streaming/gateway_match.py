@@ -93,7 +93,7 @@ def run(
     job_dir = f"{output_dir}/gateway_match"
     tables = (TRANSACTIONS, GATEWAY_REPORT)
     log, gateway = (read_table(spark, data_dir, table) for table in tables)
-    hot_tokens = _pinned_hot_tokens(StoredTable(spark, f"{job_dir}/hot_tokens", []), log, gateway)
+    hot_tokens = _pinned_hot_tokens(StoredTable(spark, f"{job_dir}/hot_tokens"), log, gateway)
 
     streams = (stream_table(spark, data_dir, table, pace.files_per_batch) for table in tables)
     pairs = match_responses(*streams, hot_tokens, max_disorder)
@@ -102,7 +102,7 @@ def run(
 
     settled = spark.read.schema(pairs.schema).parquet(f"{job_dir}/settled")
     unsettled = log.join(settled, "txn_id", "left_anti")
-    waiting = StoredTable(spark, f"{job_dir}/waiting", ["txn_id"])
+    waiting = StoredTable(spark, f"{job_dir}/waiting")
     waiting.replace(match_responses(unsettled, gateway, hot_tokens, max_disorder), "end-of-run")
     return settled.unionByName(waiting.read())
 

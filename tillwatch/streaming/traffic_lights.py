@@ -32,10 +32,11 @@ def decisive_rows(classified: DataFrame, window: SlicedWindow) -> DataFrame:
     row or a later, smaller one. A row with both an earlier one at least as large and a later one
     at least as small adds nothing to them. That shrinks a hot order to a few rows per batch.
     """
-    if window.partition_columns == window.keys:
+    if not window.has_hot_groups:
         return classified
     traits = [name for name in classified.columns if name not in (*TIME_ORDER, "amount")]
-    alike = Window.partitionBy(*window.partition_columns, *traits, labelled_try_stage())
+    kind = [*traits, labelled_try_stage(), F.isnull("txn_time")]
+    alike = Window.partitionBy(*window.partition_columns, *kind)
 
     def among_preceding(extreme: Column, *order: Column | str) -> Column:
         return extreme.over(alike.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
