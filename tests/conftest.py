@@ -10,13 +10,15 @@ from tests.build import write_tables
 from tests.odd_shop import odd_tables
 from tillwatch.operators.sliced_window import HOT_GROUP_ROWS
 
+# Groups of a few dozen rows count as oversized, so that small tables take the sliced path.
+SMALL_HOT_GROUPS = {HOT_GROUP_ROWS: 20}
+
 
 @pytest.fixture(scope="session")
 def spark():
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.driver.memory", "4g")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
@@ -43,8 +45,7 @@ def settings(spark, values):
 
 @pytest.fixture
 def sliced(spark):
-    """Treat groups of a few dozen rows as oversized, so that small tables take the sliced path."""
-    with settings(spark, {HOT_GROUP_ROWS: 20}):
+    with settings(spark, SMALL_HOT_GROUPS):
         yield
 
 

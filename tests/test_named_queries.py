@@ -1,9 +1,12 @@
 """Every named query that SQL can state returns what its SQL does."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.build import write_tables
 from tests.compare import assert_matches_sql, sql_rows
+from tests.conftest import SMALL_HOT_GROUPS, settings
 from tillwatch.plans.catalog import named_queries
 from tillwatch.plans.sql import has_statement
 
@@ -11,10 +14,23 @@ QUERIES = named_queries()
 STATED = [name for name in QUERIES if has_statement(name)]
 
 
+@pytest.fixture(scope="module")
+def odd_comparisons(spark, odd_dir, request):
+    """The comparison of each selected query, run side by side because planning takes the time."""
+
+    def compare(name: str) -> None:
+        assert sql_rows(odd_dir, name), "the odd tables must give the query something to return"
+        assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, name)
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = [test.callspec.params["name"] for test in tests]
+    with settings(spark, SMALL_HOT_GROUPS), ThreadPoolExecutor(max_workers=6) as pool:
+        return {name: pool.submit(compare, name) for name in names}
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_odd_rows_with_hot_groups_sliced(spark, odd_dir, sliced, name):
-    assert sql_rows(odd_dir, name), "the odd tables must give the query something to return"
-    assert_matches_sql(QUERIES[name](spark, odd_dir), odd_dir, name)
+def test_odd_rows_with_hot_groups_sliced(odd_comparisons, name):
+    odd_comparisons[name].result()
 
 
 @pytest.mark.parametrize(
