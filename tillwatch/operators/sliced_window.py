@@ -178,16 +178,15 @@ class SlicedWindow:
         self._point_type = like.select(_point(keys, order)).schema[0].dataType
         self._cuts = sample_hot_groups(like.select(*keys, *order), keys, order)
 
-    @property
-    def has_hot_groups(self) -> bool:
-        """Whether the sample found a group to cut."""
-        return bool(self._cuts)
-
     @property
     def partition_columns(self) -> list[str]:
         """What annotated rows are distributed by. Grouping on these needs no further shuffle."""
         return [*self.keys, SLICE] if self._cuts else self.keys
 
+    def in_hot_group(self) -> Column:
+        """Whether a row belongs to a group that is cut into slices."""
+        return F.xxhash64(*self.keys).isin(sorted({cut.group for cut in self._cuts}))
+
     def sliced(self, rows: DataFrame) -> DataFrame:
         """``rows`` with all of the ``partition_columns``."""
         if self._cuts and SLICE not in rows.columns:
@@ -228,7 +227,7 @@ class SlicedWindow:
             cuts, group = self._sorted_cuts(), F.xxhash64(*self.keys)
             first = F.size(F.filter(cuts, lambda cut: cut["_group"] < group))
             last = F.size(F.filter(cuts, lambda cut: cut["_group"] <= group))
-            slices = F.when(self._is_oversized(), F.sequence(first, last))
+            slices = F.when(self.in_hot_group(), F.sequence(first, last))
             same_types = {key: F.col(key).cast(annotated.schema[key].dataType) for key in self.keys}
             per_group = per_group.withColumns(same_types).withColumn(
                 SLICE, F.explode(slices.otherwise(F.lit([_UNSLICED])))
@@ -239,7 +238,7 @@ class SlicedWindow:
         """For each slice of an oversized group, what the group's other slices contribute."""
         position = F.struct(*self.order)
         summaries = (
-            rows.where(self._is_oversized())
+            rows.where(self.in_hot_group())
             .groupBy(*self.keys, SLICE)
             .agg(*(m.slice_summary(position).alias(name) for name, m in measures.items()))
         )
@@ -250,9 +249,6 @@ class SlicedWindow:
             *(m.across_slices(F.col(n), slices).alias(f"_far_{n}") for n, m in measures.items()),
         )
 
-    def _is_oversized(self) -> Column:
-        return F.xxhash64(*self.keys).isin(sorted({cut.group for cut in self._cuts}))
-
     def _sorted_cuts(self) -> Column:
         as_json = F.lit("[" + ",".join(cut.point for cut in self._cuts) + "]")
         return F.sort_array(F.from_json(as_json, ArrayType(self._point_type), _EXACT_TIMES))
@@ -266,5 +262,5 @@ class SlicedWindow:
             reached = F.get(cuts, passed + stride - 1) <= point
             return F.when(reached, passed + stride).otherwise(passed)
 
-        number = F.when(self._is_oversized(), F.aggregate(F.lit(strides), F.lit(0), advance))
+        number = F.when(self.in_hot_group(), F.aggregate(F.lit(strides), F.lit(0), advance))
         return F.coalesce(number, F.lit(_UNSLICED))

@@ -46,5 +46,5 @@ def run(spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = CATCH_
         states.merge(changed, batch_label(batch_id))
 
     changes = auth_states(stream_table(spark, data_dir, TRANSACTIONS, pace.files_per_batch))
-    run_stream(changes.writeStream.outputMode("update").foreachBatch(store), job_dir, pace)
+    run_stream(spark, changes.writeStream.outputMode("update").foreachBatch(store), job_dir, pace)
     return states.read()

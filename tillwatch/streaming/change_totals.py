@@ -43,5 +43,7 @@ def run(spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = CATCH_
         log.merge(after, batch_label(batch_id))
 
     changes = stream_table(spark, data_dir, TRANSACTION_CHANGES, pace.files_per_batch)
-    run_stream(change_feed.change_entries(changes).writeStream.foreachBatch(apply), job_dir, pace)
+    run_stream(
+        spark, change_feed.change_entries(changes).writeStream.foreachBatch(apply), job_dir, pace
+    )
     return totals.read()

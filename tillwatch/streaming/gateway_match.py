@@ -98,7 +98,7 @@ def run(
     streams = (stream_table(spark, data_dir, table, pace.files_per_batch) for table in tables)
     pairs = match_responses(*streams, hot_tokens, max_disorder)
     writer = pairs.writeStream.format("parquet").option("path", f"{job_dir}/settled")
-    run_stream(writer, job_dir, pace)
+    run_stream(spark, writer, job_dir, pace)
 
     settled = spark.read.schema(pairs.schema).parquet(f"{job_dir}/settled")
     unsettled = log.join(settled, "txn_id", "left_anti")

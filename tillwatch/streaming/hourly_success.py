@@ -28,5 +28,5 @@ def run(spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = CATCH_
         accumulate(hours, batch_id, counts)
 
     log = stream_table(spark, data_dir, TRANSACTIONS, pace.files_per_batch)
-    run_stream(log.writeStream.foreachBatch(add_batch), job_dir, pace)
+    run_stream(spark, log.writeStream.foreachBatch(add_batch), job_dir, pace)
     return with_rate(hours.read())

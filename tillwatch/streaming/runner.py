@@ -1,13 +1,17 @@
 """What the streaming jobs share: pacing, checkpoints and exactly-once running totals."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillwatch.sources.scratch import is_local
 from tillwatch.sources.stored_table import StoredTable
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
 _MAX_BROADCAST_TOKENS = 200_000
 
 
@@ -25,16 +29,33 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def run_stream(writer: DataStreamWriter, job_dir: str, pace: Pace) -> None:
+def run_stream(spark: SparkSession, writer: DataStreamWriter, job_dir: str, pace: Pace) -> None:
     """Run a stream to its end, resuming from the checkpoint that lies beside its tables."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    query = writer.option("checkpointLocation", f"{job_dir}/checkpoint").trigger(**trigger).start()
+    writer = writer.option("checkpointLocation", f"{job_dir}/checkpoint").trigger(**trigger)
+    with _stream_partitions(spark):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
+@contextmanager
+def _stream_partitions(spark: SparkSession) -> Iterator[None]:
+    """On one machine, start a stream with no more shuffle partitions than cores.
+
+    A stream keeps the number it starts with, and each state partition writes files in every batch.
+    """
+    configured = spark.conf.get(_PARTITIONS)
+    if is_local(spark):
+        spark.conf.set(_PARTITIONS, min(int(configured), spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, configured)
+
+
 def batch_label(batch_id: int) -> str:
     """The label under which a batch commits to a ``StoredTable``."""
     return f"batch-{batch_id}"

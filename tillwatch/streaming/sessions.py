@@ -68,5 +68,5 @@ def run(spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = CATCH_
         sessions.swap(before, join_pieces(pieces.unionByName(before)), batch_label(batch_id))
 
     log = stream_table(spark, data_dir, TRANSACTIONS, pace.files_per_batch)
-    run_stream(log.writeStream.foreachBatch(extend), job_dir, pace)
+    run_stream(spark, log.writeStream.foreachBatch(extend), job_dir, pace)
     return sessions.read()

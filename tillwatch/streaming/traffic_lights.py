@@ -32,8 +32,6 @@ def decisive_rows(classified: DataFrame, window: SlicedWindow) -> DataFrame:
     row or a later, smaller one. A row with both an earlier one at least as large and a later one
     at least as small adds nothing to them. That shrinks a hot order to a few rows per batch.
     """
-    if not window.has_hot_groups:
-        return classified
     traits = [name for name in classified.columns if name not in (*TIME_ORDER, "amount")]
     kind = [*traits, labelled_try_stage(), F.isnull("txn_time")]
     alike = Window.partitionBy(*window.partition_columns, *kind)
@@ -63,7 +61,9 @@ def run(spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = CATCH_
     def regrade(batch: DataFrame, batch_id: int) -> None:
         arrived = enrich.classify(batch, responses_for(batch, shop.gateway))
         arrived = arrived.select(*enrich.CLASSIFIED_COLUMNS, "method_no")
-        kept = decisive_rows(arrived, order_window(batch))
+        window = order_window(batch)
+        hot = window.in_hot_group()
+        kept = arrived.where(~hot).union(decisive_rows(arrived.where(hot), window))
         rows = append_batch(kept, batch_id, f"{job_dir}/transactions")
         touched = batch.select("order_id")
         if batch_id > 0:
@@ -78,5 +78,5 @@ def run(spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = CATCH_
         grades.replace(traffic_lights(daily_rates(counts.read())), batch_label(batch_id))
 
     log = enrich.try_candidates(stream_table(spark, data_dir, TRANSACTIONS, pace.files_per_batch))
-    run_stream(log.writeStream.foreachBatch(regrade), job_dir, pace)
+    run_stream(spark, log.writeStream.foreachBatch(regrade), job_dir, pace)
     return grades.read()

@@ -63,5 +63,5 @@ def run(spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = CATCH_
         alerts.swap(standing, remaining, batch_label(batch_id))
 
     log = attempt_rows(stream_table(spark, data_dir, TRANSACTIONS, pace.files_per_batch))
-    run_stream(log.writeStream.foreachBatch(review), job_dir, pace)
+    run_stream(spark, log.writeStream.foreachBatch(review), job_dir, pace)
     return alerts.read()
