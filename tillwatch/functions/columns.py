@@ -1,12 +1,17 @@
 """General helpers for null-aware flags, money and labels."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONEY_TOTAL = "decimal(28,2)"
 
+# For functions that return large expressions. Each node costs a call into the JVM to build, and
+# the result refers to no data and no session, so it can serve every plan in the process.
+built_once = cache
+
 
 def is_true(condition: Column) -> Column:
     """``condition``, with null read as false."""

@@ -66,4 +66,4 @@ def load_gateway_export(spark: SparkSession, data_dir: str, output_dir: str) ->
 def store_order_sketches(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Store a small sketch of each day's active orders, from which any range can be estimated."""
     sketches = daily_order_sketches(scan_transactions(spark, data_dir))
-    return write_partitions(sketches, f"{output_dir}/order_sketches", "txn_date")
+    return write_partitions(sketches, f"{output_dir}/order_sketches", "txn_date", many_small=True)

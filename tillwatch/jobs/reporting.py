@@ -107,4 +107,5 @@ def backfill_history(
         (first_date,) = missing.agg(F.min("report_date")).first()
         if first_date is None:
             return read_partitions(spark, path, REPORT_HISTORY)
-    return write_partitions(replay_reports(shop, first_date).where(wanted), path, "report_date")
+    history = replay_reports(shop, first_date).where(wanted)
+    return write_partitions(history, path, "report_date", many_small=True)

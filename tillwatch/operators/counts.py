@@ -4,10 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch import rules
-from tillwatch.functions.columns import named, rows_of
+from tillwatch.functions.columns import built_once, named, rows_of
 from tillwatch.functions.rates import delta_pp, status_of, success_rate, trend_of
 
 
+@built_once
 def order_counts() -> dict[str, Column]:
     """For each count behind the rates, the test that a row of ``order_funnels`` must pass.
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch import rules
-from tillwatch.functions.columns import named, rows_of
+from tillwatch.functions.columns import built_once, named, rows_of
 from tillwatch.functions.rates import success_rate
 from tillwatch.operators import enrich, outcomes, staging
 from tillwatch.operators.counts import daily_counts, order_counts
@@ -19,6 +19,7 @@ from tillwatch.operators.periods import (
     previous_month_start,
     tag_periods,
 )
+from tillwatch.sources.schemas import REPORT_MEASURES
 from tillwatch.sources.tables import Shop
 
 
@@ -57,6 +58,12 @@ def _split_log(log: DataFrame, first_day: dt.date | None) -> tuple[DataFrame, Da
 
 def _assemble(tagged_counts: DataFrame) -> DataFrame:
     """One report row per period, from counts that ``tag_periods`` has assigned to periods."""
+    report = per_period(tagged_counts, *_measures())
+    return report.select("report_date", F.col("period").alias("Period"), *REPORT_MEASURES)
+
+
+@built_once
+def _measures() -> list[Column]:
     measures = {}
     for funnel in rules.FUNNELS:
         in_funnel = F.col("funnel") == funnel.code
@@ -65,8 +72,7 @@ def _assemble(tagged_counts: DataFrame) -> DataFrame:
         for metric in rules.METRICS:
             rate = success_rate(totals[f"{metric}_successes"], totals[f"{metric}_attempts"])
             measures[f"{funnel.code}_{metric}"] = rate
-    report = per_period(tagged_counts, *named(**measures))
-    return report.select("report_date", F.col("period").alias("Period"), *measures)
+    return named(**measures)
 
 
 def replay_reports(shop: Shop, first_date: dt.date | None = None) -> DataFrame:

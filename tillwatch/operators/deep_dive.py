@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch import rules
-from tillwatch.functions.columns import is_true, named
+from tillwatch.functions.columns import built_once, is_true, named
 from tillwatch.functions.rates import RED, success_rate
 from tillwatch.functions.times import business_time
 from tillwatch.operators import enrich, staging
@@ -31,17 +31,21 @@ def try_order_diagnosis(log: DataFrame, gateway: DataFrame) -> DataFrame:
     lowered auths count alike here, so no flag depends on row order and one aggregation does.
     """
     rows = enrich.classify(enrich.try_candidates(log), gateway)
-    flags = _gateway_auth() | _gateway_shipping() | _paypal_auth() | _paypal_shipping()
     began = F.to_date(business_time(F.min("txn_time")))
     return (
         rows.withColumn("stage", staging.labelled_try_stage())
         .groupBy("order_id")
-        .agg(*named(has_auth=F.max(is_auth()), first_local_date=began, **flags))
+        .agg(*named(has_auth=F.max(is_auth()), first_local_date=began), *_flags())
         .where("has_auth")
         .drop("has_auth")
     )
 
 
+@built_once
+def _flags() -> list[Column]:
+    return named(**_gateway_auth(), **_gateway_shipping(), **_paypal_auth(), **_paypal_shipping())
+
+
 def _any_among(group: Column, condition: Column) -> Column:
     return F.max(F.when(group, is_true(condition)))
 

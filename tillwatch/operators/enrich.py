@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch import rules
+from tillwatch.functions.columns import built_once
 from tillwatch.functions.text import mentions
 from tillwatch.operators.keyed import look_up, shuffle_partitions
 from tillwatch.operators.sliced_window import sample_hot_groups
@@ -141,11 +142,26 @@ def _packed_responses(gateway: DataFrame) -> DataFrame:
     Repeats and unknown labels collapse before the shuffle. That leaves a token 216 rows at most,
     so one that is frequent in both tables does not multiply out in the join.
     """
+    return _responses(gateway).select("token", _packed().alias("response")).distinct()
+
+
+@built_once
+def _packed() -> Column:
+    """A hexadecimal digit per field, holding the place of its value in ``_RESPONSE_VALUES``."""
     response = F.lit(0)
     for digit, (name, values) in enumerate(_RESPONSE_VALUES.items()):
         tests = (F.when(F.col(name).eqNullSafe(value), place) for place, value in enumerate(values))
         response += F.coalesce(*tests, F.lit(len(values) - 1)) * 16**digit
-    return _responses(gateway).select("token", response.alias("response")).distinct()
+    return response
+
+
+@built_once
+def _unpacked() -> dict[str, Column]:
+    response = F.coalesce("response", F.lit(0))
+    return {
+        name: F.lit(list(values))[F.shiftright(response, 4 * digit).bitwiseAND(0xF)]
+        for digit, (name, values) in enumerate(_RESPONSE_VALUES.items())
+    }
 
 
 def classify(log: DataFrame, gateway: DataFrame) -> DataFrame:
@@ -153,12 +169,7 @@ def classify(log: DataFrame, gateway: DataFrame) -> DataFrame:
 
     Gateway labels that no rule looks at all read ``other``.
     """
-    response = F.coalesce("response", F.lit(0))
-    unpacked = {
-        name: F.lit(list(values))[F.shiftright(response, 4 * digit) % 16]
-        for digit, (name, values) in enumerate(_RESPONSE_VALUES.items())
-    }
-    return resolve_success(join_gateway(log, _packed_responses(gateway)).withColumns(unpacked))
+    return resolve_success(join_gateway(log, _packed_responses(gateway)).withColumns(_unpacked()))
 
 
 def classify_verbatim(log: DataFrame, gateway: DataFrame) -> DataFrame:

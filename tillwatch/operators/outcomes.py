@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch import rules
-from tillwatch.functions.columns import named, rows_of
+from tillwatch.functions.columns import built_once, named, rows_of
 from tillwatch.operators import enrich, staging
 from tillwatch.operators.enrich import DateRange
 from tillwatch.operators.orders import first_attempt_orders, subscription_orders
@@ -86,30 +86,41 @@ def contributions(classified: DataFrame, window: SlicedWindow, purchase: Column)
     The bits are set from the labels before the shuffle, which keeps the rows narrow. History can
     only take bits away: a lowered retry is no attempt, and an add-on is no main charge.
     """
+    labelled = classified.withColumns({"purchase": purchase, "charge": _charge_bits()})
+    history = staging.order_history(labelled.withColumns(_labelled_bits()), window, purchase)
+    return history.withColumn("addon", staging.is_addon()).withColumns(_settled_parts())
+
+
+@built_once
+def _charge_bits() -> Column:
+    return _bits(counts_as_attempt())
+
+
+@built_once
+def _labelled_bits() -> dict[str, Column]:
     label, order_type = staging.labelled_try_stage(), F.col("gateway_order_type")
     authorizing = enrich.is_auth() & label.isin(rules.AUTH_ORIGINAL, rules.AUTH_MODIFIED)
-    main_charge = purchase & (staging.labelled_purchase_stage() == rules.CAPTURE_FULL)
-    typed = {"buy": order_type == rules.BUY, "sub": order_type == rules.SUB}
-    typed["untyped"] = order_type.isNull()
+    is_main = F.col("purchase") & (staging.labelled_purchase_stage() == rules.CAPTURE_FULL)
     charge = F.col("charge")
-    labelled = classified.withColumn("charge", _bits(counts_as_attempt())).withColumns(
-        {
-            "auth": F.when(authorizing, _bits(label == rules.AUTH_ORIGINAL)),
-            "shipping": F.when(label == rules.CAPTURE_SHIPPING, charge),
-            **{kind: F.when(main_charge & test, charge) for kind, test in typed.items()},
-        }
-    )
+    return {
+        "auth": F.when(authorizing, _bits(label == rules.AUTH_ORIGINAL)),
+        "shipping": F.when(label == rules.CAPTURE_SHIPPING, charge),
+        "buy": F.when(is_main & (order_type == rules.BUY), charge),
+        "sub": F.when(is_main & (order_type == rules.SUB), charge),
+        "untyped": F.when(is_main & order_type.isNull(), charge),
+    }
+
+
+@built_once
+def _settled_parts() -> dict[str, Column]:
     lost = F.when(staging.is_lowered_retry(), _ATTEMPTED * _EVERY_METHOD).otherwise(0)
-    history = staging.order_history(labelled, window, purchase)
-    return history.withColumn("addon", staging.is_addon()).withColumns(
-        {
-            "auth": F.col("auth").bitwiseAND(F.bitwise_not(lost)),
-            **{kind: F.when(~F.col("addon"), F.col(kind)) for kind in typed},
-            "has_auth": enrich.is_auth(),
-            "began": F.col("txn_time"),
-            "purchase_began": F.col("first_purchase_time"),
-        }
-    )
+    return {
+        "auth": F.col("auth").bitwiseAND(F.bitwise_not(lost)),
+        **{kind: F.when(~F.col("addon"), F.col(kind)) for kind in ("buy", "sub", "untyped")},
+        "has_auth": enrich.is_auth(),
+        "began": F.col("txn_time"),
+        "purchase_began": F.col("first_purchase_time"),
+    }
 
 
 def _bits(attempted: Column) -> Column:
@@ -163,7 +174,17 @@ def _unpack(
     folded: DataFrame, funnels: dict[rules.Funnel, tuple[Column, str]], *kept: str
 ) -> DataFrame:
     """A row for each funnel whose bits are not empty, given with the column of its start time."""
+    memberships = rows_of(
+        named(funnel=F.lit(funnel.code), bits=bits, start=F.col(start))
+        for funnel, (bits, start) in funnels.items()
+    )
+    rows = folded.select("order_id", *kept, memberships).where(F.col("bits") != 0)
+    first_date = F.to_date("start").alias("first_date")
+    return rows.select("funnel", "order_id", *kept, first_date, *_flags())
+
 
+@built_once
+def _flags() -> list[Column]:
     def has(mask: int) -> Column:
         return F.col("bits").bitwiseAND(mask) != 0
 
@@ -174,10 +195,4 @@ def _unpack(
         used = has(_PRESENT << shift)
         flags[f"{metric}_attempted"] = F.when(used, has(_ATTEMPTED << shift))
         flags[f"{metric}_success"] = F.when(used, has(_SUCCESS << shift))
-
-    memberships = rows_of(
-        named(funnel=F.lit(funnel.code), bits=bits, start=F.col(start))
-        for funnel, (bits, start) in funnels.items()
-    )
-    rows = folded.select("order_id", *kept, memberships).where(F.col("bits") != 0)
-    return rows.select("funnel", "order_id", *kept, *named(first_date=F.to_date("start"), **flags))
+    return named(**flags)

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, VariantType
 
-from tillwatch.functions.columns import first_label, named
+from tillwatch.functions.columns import built_once, first_label, named
 from tillwatch.functions.strict_json import parse_objects
 from tillwatch.operators.scorecard import (
     RATE_COLUMNS,
@@ -21,6 +21,7 @@ OK = "ok"
 _UNTYPED_REPORT = StructType([StructField(field.name, VariantType()) for field in DAILY_REPORT])
 
 
+@built_once
 def _typed(field: StructField) -> Column:
     """A field's value if its JSON is of the declared type, else null."""
     value = F.col("object")[field.name]

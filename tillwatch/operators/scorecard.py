@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch import rules
-from tillwatch.functions.columns import all_labels, any_row, first_label, named, rows_of
+from tillwatch.functions.columns import all_labels, any_row, built_once, first_label, named, rows_of
 from tillwatch.functions.rates import delta_pp, delta_text, rate_text, status_of, trend_of
 
 REQUIRED_PERIODS = sorted(period.name for period in rules.PERIODS)
@@ -67,28 +67,35 @@ def scorecard(reports: DataFrame, keys: Sequence[str]) -> DataFrame:
         f"{column}_baseline": _in_period(rules.LAST_WEEK, column).over(whole_report)
         for column in RATE_COLUMNS
     }
+    return (
+        reports.where(F.col("period").isin(REQUIRED_PERIODS))
+        .withColumns(baselines)
+        .select(*keys, "period", _rates_by_funnel())
+        .select(*keys, "funnel", "period", *_worded_cells())
+    )
+
+
+@built_once
+def _rates_by_funnel() -> Column:
     figures = [f"{metric}{suffix}" for metric in rules.METRICS for suffix in ("", "_baseline")]
 
     def row_of(funnel: rules.Funnel) -> list[Column]:
         values = (F.col(f"{funnel.code}_{figure}").alias(figure) for figure in figures)
         return [F.lit(funnel.title).alias("funnel"), *values]
 
-    by_funnel = (
-        reports.where(F.col("period").isin(REQUIRED_PERIODS))
-        .withColumns(baselines)
-        .select(*keys, "period", rows_of(map(row_of, rules.FUNNELS)))
-    )
+    return rows_of(map(row_of, rules.FUNNELS))
+
+
+@built_once
+def _worded_cells() -> list[Column]:
     graded = F.col("period") == rules.YESTERDAY.name
     deltas = {m: delta_pp(F.col(m), F.col(f"{m}_baseline")) for m in rules.METRICS}
-    return by_funnel.select(
-        *keys,
-        "funnel",
-        "period",
+    return [
         *(rate_text(F.col(metric)).alias(metric.lower()) for metric in rules.METRICS),
         *(F.when(graded, status_of(d)).alias(f"{m.lower()}_status") for m, d in deltas.items()),
         F.when(graded, delta_text(deltas[rules.OVERALL])).alias("delta_text"),
         F.when(graded, trend_of(deltas[rules.OVERALL])).alias("trend"),
-    )
+    ]
 
 
 def funnel_headlines(reports: DataFrame, keys: Sequence[str]) -> DataFrame:

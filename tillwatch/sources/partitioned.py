@@ -9,18 +9,25 @@ from pyspark.sql.types import StructType
 from tillwatch.sources.folders import Folder
 
 
-def partition_writer(rows: DataFrame, column: str) -> DataFrameWriter:
+def partition_writer(rows: DataFrame, column: str, many_small: bool = False) -> DataFrameWriter:
     """A writer that stages its files and then swaps in whole partitions, leaving others alone.
 
-    Rebalancing gives a small partition one file and spreads a large one over many tasks.
+    Rebalancing gives a small partition one file and spreads a large one over many tasks. It would
+    leave ``many_small`` partitions, of a few rows each, to one task, so those are dealt out.
     """
-    writer = rows.hint("rebalance", column).write.partitionBy(column)
+    if many_small:
+        rows = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+    else:
+        rows = rows.hint("rebalance", column)
+    writer = rows.write.partitionBy(column)
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
-def write_partitions(rows: DataFrame, path: str, column: str) -> DataFrame:
+def write_partitions(
+    rows: DataFrame, path: str, column: str, many_small: bool = False
+) -> DataFrame:
     """Store ``rows`` as Parquet divided by ``column``, and return the whole stored table."""
-    partition_writer(rows, column).parquet(path)
+    partition_writer(rows, column, many_small).parquet(path)
     return read_partitions(rows.sparkSession, path, rows.schema)
 
 
