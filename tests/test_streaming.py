@@ -69,6 +69,11 @@ def test_gateway_match_resumes_with_hot_tokens_on_both_sides(spark, sliced, tmp_
         so_far = gateway_match.run(spark, str(data_dir), out)
         assert_matches_sql(so_far, data_dir, "stream_gateway_match")
 
+    given_up = spark.read.parquet(f"{out}/gateway_match/settled").where(
+        "response_loaded_at IS NULL"
+    )
+    assert given_up.count() > so_far.where("response_loaded_at IS NULL").count() / 2
+
 
 def test_a_late_row_joins_two_sessions_and_withdraws_an_alert(spark, tmp_path, out):
     apart = [txn("failed", 1, "10:00", 0, 30, "Visa", False), txn("later", 1, "10:40", 0, 30)]

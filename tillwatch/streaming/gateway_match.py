@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.columns import is_true
 from tillwatch.functions.times import minutes, time_bucket, utc_instant
 from tillwatch.operators import enrich
 from tillwatch.sources.schemas import GATEWAY_REPORT, TRANSACTIONS
@@ -70,7 +71,8 @@ def match_responses(
     matches = [
         *(F.col(f"txn_{key}") == F.col(f"response_{key}") for key in ("token", "lane", "day")),
         timely("at", _SLACK_MINUTES),
-        timely("loaded_at", 0),
+        # Spark reads every bare comparison as a bound on its state, and this one has no watermark.
+        is_true(timely("loaded_at", 0)),
     ]
     pairs = enrich.resolve_success(sent.join(answers, matches, "left"))
     return pairs.select(
