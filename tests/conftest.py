@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests.build import write_tables
 from tests.odd_shop import odd_tables
-from tillwatch.operators.sliced_window import HOT_GROUP_ROWS
+from tillwatch.operators.hot_groups import HOT_GROUP_ROWS
 
 # Groups of a few dozen rows count as oversized, so that small tables take the sliced path.
 SMALL_HOT_GROUPS = {HOT_GROUP_ROWS: 20}

@@ -11,6 +11,7 @@ from tests.conftest import settings
 from tillwatch.operators import sliced_window
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.enrich import classified_transactions, join_gateway
+from tillwatch.operators.hot_groups import HOT_GROUP_ROWS
 from tillwatch.operators.keyed import look_up
 from tillwatch.operators.sliced_window import SlicedWindow
 from tillwatch.sources.tables import read_payments
@@ -45,7 +46,7 @@ def test_measures_equal_a_brute_force_scan(spark, hot_group_rows):
     ]
     rows = spark.createDataFrame(data, "key int, time int, id int, value int")
     value = F.col("value")
-    with settings(spark, {sliced_window.HOT_GROUP_ROWS: hot_group_rows}):
+    with settings(spark, {HOT_GROUP_ROWS: hot_group_rows}):
         window = SlicedWindow(rows, ["key"], ["time", "id"])
     annotated = window.annotate(
         rows,
@@ -121,7 +122,7 @@ def test_copies_of_one_response_are_all_listed_and_spread(spark, tmp_path):
     assert largest_task_share(listing) < 0.3
 
 
-def test_components_of_a_long_chain_a_star_and_a_pair(spark):
+def test_components_of_a_long_chain_a_star_and_a_pair(spark, sliced):
     chain = list(range(100, 400))
     random.Random(5).shuffle(chain)
     edges = [

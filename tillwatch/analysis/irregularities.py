@@ -7,7 +7,8 @@ from tillwatch.functions.columns import is_true, named
 from tillwatch.functions.times import minutes, seconds_between
 from tillwatch.operators.attempts import attempt_rows, attempt_window, payment_attempts
 from tillwatch.operators.components import connected_components
-from tillwatch.operators.enrich import hot_tokens, is_receipt
+from tillwatch.operators.enrich import is_receipt
+from tillwatch.operators.hot_groups import hot_keys
 from tillwatch.operators.keyed import look_up
 from tillwatch.operators.sliced_window import SlicedWindow, previous, sum_before
 
@@ -76,8 +77,9 @@ def linked_order_groups(log: DataFrame) -> DataFrame:
         .agg(*named(lowest=F.min("order_id"), highest=F.max("order_id")))
         .where(F.col("lowest") < F.col("highest"))
     )
-    linked = look_up(uses, shared, "token", spread_by="txn_id", hot=hot_tokens(uses))
+    linked = look_up(uses, shared, "token", spread_by="txn_id", hot=hot_keys(uses, "token"))
     edges = linked.select("order_id", "lowest")
     members = connected_components(edges).toDF("order_id", "group_order_id")
     sizes = members.groupBy("group_order_id").agg(F.count("*").alias("group_size"))
-    return look_up(members, sizes, "group_order_id", spread_by="order_id")
+    giants = hot_keys(members, "group_order_id")
+    return look_up(members, sizes, "group_order_id", spread_by="order_id", hot=giants)

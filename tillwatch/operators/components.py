@@ -7,6 +7,7 @@ passes it needs grow with the logarithm of a component's size, and the edges nev
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.operators.hot_groups import hot_keys
 from tillwatch.operators.keyed import look_up
 from tillwatch.sources.scratch import materialize
 
@@ -20,7 +21,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = [F.greatest(one, other).alias("node"), F.least(one, other).alias("peer")]
     links = materialize(edges.where(one != other).select(*ends).distinct())
     while not _are_stars(links):
-        links = materialize(_pull_lower_peers(_pull_higher_peers(links)))
+        hubs = hot_keys(links.select(F.explode(F.array("node", "peer")).alias("end")), "end")
+        links = materialize(_pull_lower_peers(_pull_higher_peers(links, hubs), hubs))
     centres = links.select(F.col("peer").alias("node"), "peer").distinct()
     return links.unionByName(centres).withColumnRenamed("peer", "component")
 
@@ -36,15 +38,15 @@ def _lowest_peers(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.min("peer").alias("lowest"))
 
 
-def _pull_higher_peers(links: DataFrame) -> DataFrame:
+def _pull_higher_peers(links: DataFrame, hubs: list[int]) -> DataFrame:
     """Link the higher neighbours of each node to the lowest node around it."""
     lowest = _lowest_peers(links).withColumnRenamed("node", "peer")
-    joined = look_up(links, lowest, "peer", spread_by="node")
+    joined = look_up(links, lowest, "peer", spread_by="node", hot=hubs)
     return joined.select("node", F.coalesce("lowest", "peer").alias("peer"))
 
 
-def _pull_lower_peers(links: DataFrame) -> DataFrame:
+def _pull_lower_peers(links: DataFrame, hubs: list[int]) -> DataFrame:
     """Link each node and its lower neighbours to the lowest of them."""
-    joined = look_up(links, _lowest_peers(links), "node", spread_by="peer")
+    joined = look_up(links, _lowest_peers(links), "node", spread_by="peer", hot=hubs)
     moved = F.when(F.col("peer") == F.col("lowest"), F.col("node")).otherwise(F.col("peer"))
     return joined.select(moved.alias("node"), F.col("lowest").alias("peer")).distinct()

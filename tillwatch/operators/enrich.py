@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillwatch import rules
 from tillwatch.functions.columns import built_once
 from tillwatch.functions.text import mentions
+from tillwatch.operators.hot_groups import hot_keys
 from tillwatch.operators.keyed import look_up, shuffle_partitions
-from tillwatch.operators.sliced_window import sample_hot_groups
 
 DateRange = tuple[dt.date, dt.date]
 
@@ -122,7 +122,7 @@ def join_gateway(log: DataFrame, by_token: DataFrame) -> DataFrame:
     The method crosses the shuffle as ``method_no`` and gets its name afterwards.
     """
     rows = log.withColumn("method_no", method_number())
-    joined = look_up(rows, by_token, "token", spread_by="txn_id", hot=hot_tokens(log))
+    joined = look_up(rows, by_token, "token", spread_by="txn_id", hot=hot_keys(log, "token"))
     return joined.withColumn("pmt_method", method_name(F.col("method_no")))
 
 
@@ -186,18 +186,12 @@ def restore_copies(rows: DataFrame, gateway: DataFrame) -> DataFrame:
     """
     left_to_make = F.sequence(F.col("copies"), F.lit(1), F.lit(-_COPIES_PER_BLOCK))
     blocks = rows.withColumn("copies", F.explode(left_to_make))
-    if hot_tokens(gateway):
+    if hot_keys(gateway, "token"):
         blocks = blocks.repartition(shuffle_partitions(rows), "txn_id", "copies")
     block = F.array_repeat(F.lit(0), F.least("copies", F.lit(_COPIES_PER_BLOCK)).cast("int"))
     return blocks.withColumn("copies", F.explode(block)).drop("copies")
 
 
-def hot_tokens(table: DataFrame) -> list[int]:
-    """The ``xxhash64`` of each token that a sample finds oversized."""
-    tokens = table.select("token").dropna()
-    return sorted({pick.group for pick in sample_hot_groups(tokens, ["token"])})
-
-
 def classified_transactions(log: DataFrame, gateway: DataFrame) -> DataFrame:
     """Every transaction with each of its responses, repeats included, classified."""
     rows = classify_verbatim(log, gateway).select(*CLASSIFIED_COLUMNS, "copies")

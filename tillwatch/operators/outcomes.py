@@ -21,11 +21,14 @@ OUTCOME_KEY = ("funnel", "order_id", "pmt_method")
 
 # How each column of ``contributions`` folds over the rows of an order.
 FOLDS: dict[str, Callable[[str], Column]] = {
+    # The bits of the two TRY steps.
     "auth": F.bit_or,
     "shipping": F.bit_or,
+    # The bits of main charges, by the order type that the gateway gave them.
     "buy": F.bit_or,
     "sub": F.bit_or,
     "untyped": F.bit_or,
+    # Whether the order is a TRY order, and the times that date it as one and as a purchase.
     "has_auth": F.max,
     "began": F.min,
     "purchase_began": F.min,

@@ -9,35 +9,30 @@ The sample only decides where work is divided, never what a row's values are. Wi
 group the plan is the plain window.
 """
 
-from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillwatch.operators.keyed import join_nulls_equal, shuffle_partitions
+from tillwatch.operators.hot_groups import EXACT_TIMES, point, sample_hot_groups
+from tillwatch.operators.keyed import join_nulls_equal
 
 SLICE = "_slice"
-HOT_GROUP_ROWS = "spark.tillwatch.hotGroupRows"
 
-_DEFAULT_HOT_GROUP_ROWS = 50_000
-_DRAWS_PER_HOT_GROUP = 50
-_PICKS_PER_PARTITION = 16
-_MIN_PICKS, _MAX_PICKS = 256, 100_000
-_MIN_PICKS_OF_HOT_GROUP = 4
 _UNSLICED = -1
-# Spark adds the partition number to a seed; far apart, the two random streams never coincide.
-_SAMPLE_SEED, _DRAW_SEED = 1, 1 << 32
-_EXACT_TIMES = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
 @dataclass(frozen=True)
 class Measure:
-    """A window function, in the four parts that let it run slice by slice."""
+    """A window function, in the four parts that let it run slice by slice.
+
+    ``within_slice`` is the function over one slice. ``slice_summary`` aggregates a slice, given the
+    rows' position, and ``across_slices`` turns the summaries into what each slice must know of the
+    rest. ``combine`` makes a row's value from those near and far parts.
+    """
 
     within_slice: Callable[[WindowSpec], Column]
     slice_summary: Callable[[Column], Column]
@@ -124,47 +119,6 @@ def _add(near: Column, far: Column) -> Column:
     return F.coalesce(near, F.lit(0)) + F.coalesce(far, F.lit(0))
 
 
-class Pick(NamedTuple):
-    """A sampled row: the ``xxhash64`` of its keys, and that hash with its position in JSON."""
-
-    group: int
-    point: str
-
-
-def _point(keys: Sequence[str], order: Sequence[str]) -> Column:
-    return F.struct(F.xxhash64(*keys).alias("_group"), *order)
-
-
-def sample_hot_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
-) -> list[Pick]:
-    """Random rows of the oversized groups; none if no group is oversized.
-
-    A group is oversized if it seems to hold more than ``spark.tillwatch.hotGroupRows`` rows and
-    to fill a good part of a shuffle partition. One row is kept for each of a fixed number of
-    slots, so at most ``_MAX_PICKS`` come back however large the input is.
-    """
-    hot_rows = int(rows.sparkSession.conf.get(HOT_GROUP_ROWS, str(_DEFAULT_HOT_GROUP_ROWS)))
-    slots = min(max(_PICKS_PER_PARTITION * shuffle_partitions(rows), _MIN_PICKS), _MAX_PICKS)
-    fraction = min(_DRAWS_PER_HOT_GROUP / hot_rows, 1.0)
-
-    filled = (
-        rows.sample(fraction, seed=_SAMPLE_SEED)
-        .select(_point(keys, order).alias("point"), F.rand(_DRAW_SEED).alias("draw"))
-        .groupBy(F.floor(F.col("draw") * slots))
-        .agg(F.min_by("point", "draw").alias("point"), F.count("*").alias("draws"))
-        .select("draws", F.struct("point._group", F.to_json("point", _EXACT_TIMES)).alias("pick"))
-        .collect()
-    )
-    if not filled:
-        return []
-    picks = [Pick(*slot.pick) for slot in filled]
-    rows_per_pick = sum(slot.draws for slot in filled) / fraction / len(picks)
-    enough = max(_MIN_PICKS_OF_HOT_GROUP, hot_rows / rows_per_pick)
-    picks_of = Counter(pick.group for pick in picks)
-    return sorted({pick for pick in picks if picks_of[pick.group] >= enough})
-
-
 class SlicedWindow:
     """A window partitioned by ``keys`` and sorted by ``order``, ascending with nulls first.
 
@@ -175,7 +129,7 @@ class SlicedWindow:
     def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys = list(keys)
         self.order = list(order)
-        self._point_type = like.select(_point(keys, order)).schema[0].dataType
+        self._point_type = like.select(point(keys, order)).schema[0].dataType
         self._cuts = sample_hot_groups(like.select(*keys, *order), keys, order)
 
     @property
@@ -208,7 +162,7 @@ class SlicedWindow:
             }
         )
         if self._cuts:
-            # One row per slice, and a group has one slice more than cuts: under 2 * _MAX_PICKS.
+            # One row per slice, and a group has one slice more than cuts: under 2 * MAX_PICKS.
             other_slices = F.broadcast(self._other_slices(rows, measures))
             annotated = join_nulls_equal(annotated, other_slices, self.partition_columns, "left")
 
@@ -251,15 +205,15 @@ class SlicedWindow:
 
     def _sorted_cuts(self) -> Column:
         as_json = F.lit("[" + ",".join(cut.point for cut in self._cuts) + "]")
-        return F.sort_array(F.from_json(as_json, ArrayType(self._point_type), _EXACT_TIMES))
+        return F.sort_array(F.from_json(as_json, ArrayType(self._point_type), EXACT_TIMES))
 
     def _slice_number(self) -> Column:
         """How many cuts lie at or before the row, by binary search."""
-        cuts, point = self._sorted_cuts(), _point(self.keys, self.order)
+        cuts, here = self._sorted_cuts(), point(self.keys, self.order)
         strides = [1 << bit for bit in reversed(range(len(self._cuts).bit_length()))]
 
         def advance(passed: Column, stride: Column) -> Column:
-            reached = F.get(cuts, passed + stride - 1) <= point
+            reached = F.get(cuts, passed + stride - 1) <= here
             return F.when(reached, passed + stride).otherwise(passed)
 
         number = F.when(self.in_hot_group(), F.aggregate(F.lit(strides), F.lit(0), advance))

@@ -1,5 +1,6 @@
 SELECT txn_id, order_id, txn_time, txn_type, amount, gateway_sub_type, gateway_order_type,
-    if(gateway_succeeded IN ('True', 'False'), gateway_succeeded = 'True', is_successful) AS succeeded,
+    if(gateway_succeeded IN ('True', 'False'), gateway_succeeded = 'True', is_successful)
+        AS succeeded,
     coalesce(contains(lower(message), 'fraud'), false) AS fraud_flag,
     pmt_method
 FROM payment_transactions

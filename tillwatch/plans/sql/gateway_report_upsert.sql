@@ -8,5 +8,6 @@ WHERE token IS NOT NULL
 QUALIFY row_number() OVER (
     PARTITION BY token
     ORDER BY loaded_at DESC, line_id DESC NULLS LAST, gateway_succeeded DESC NULLS LAST,
-        message DESC NULLS LAST, gateway_sub_type DESC NULLS LAST, gateway_order_type DESC NULLS LAST
+        message DESC NULLS LAST, gateway_sub_type DESC NULLS LAST,
+        gateway_order_type DESC NULLS LAST
 ) = 1

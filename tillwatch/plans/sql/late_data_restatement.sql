@@ -1,6 +1,7 @@
 WITH known AS (
     SELECT t.txn_id,
-        bool_or(if(gateway_succeeded IN ('True', 'False'), gateway_succeeded = 'True', is_successful))
+        bool_or(if(gateway_succeeded IN ('True', 'False'), gateway_succeeded = 'True',
+            is_successful))
             AS paid_early
     FROM (SELECT *, txn_time::DATE + INTERVAL 30 HOUR AS deadline FROM payment_transactions) t
     LEFT JOIN gateway_report g ON g.token = t.token AND g.loaded_at < deadline

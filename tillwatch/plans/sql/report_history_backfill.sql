@@ -1,5 +1,6 @@
 WITH first_auths AS (
-    SELECT order_id, min(txn_time)::DATE AS auth_date FROM try_history WHERE txn_type = 7 GROUP BY ALL
+    SELECT order_id,
+        min(txn_time)::DATE AS auth_date FROM try_history WHERE txn_type = 7 GROUP BY ALL
 ), outcomes AS (
     SELECT report_date, period, funnel, e.order_id, pmt_method,
         bool_or(attempted) AS attempted, bool_or(success) AS success

@@ -16,7 +16,8 @@ WITH dated AS (
     GROUP BY ALL
 )
 SELECT date_trunc('week', first_date)::DATE AS week_start, count(*) AS order_count,
-    count(authorized_at) AS authorized, count(shipped_at) AS shipped, count(captured_on) AS captured,
+    count(authorized_at) AS authorized, count(shipped_at) AS shipped,
+    count(captured_on) AS captured,
     avg(captured_on - first_date) AS mean_days_to_capture
 FROM auths
 LEFT JOIN shipments USING (order_id)

@@ -1,6 +1,7 @@
 -- Staged rows of TRY orders, once for the whole log and once for its dated rows only.
 WITH numbered AS (
-    SELECT *, dense_rank() OVER (PARTITION BY order_id ORDER BY txn_time NULLS FIRST, txn_id) AS step,
+    SELECT *,
+        dense_rank() OVER (PARTITION BY order_id ORDER BY txn_time NULLS FIRST, txn_id) AS step,
         unnest(if(txn_time IS NULL, [false], [false, true])) AS dated_only
     FROM classified_transactions
     WHERE amount > 0 AND txn_type IN (0, 7)

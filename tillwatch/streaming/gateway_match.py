@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.columns import is_true
 from tillwatch.functions.times import minutes, time_bucket, utc_instant
 from tillwatch.operators import enrich
+from tillwatch.operators.hot_groups import hot_keys
 from tillwatch.sources.schemas import GATEWAY_REPORT, TRANSACTIONS
 from tillwatch.sources.stored_table import StoredTable
 from tillwatch.sources.tables import read_table, stream_table
@@ -112,7 +113,7 @@ def run(
 def _pinned_hot_tokens(table: StoredTable, log: DataFrame, gateway: DataFrame) -> HotTokens:
     """The tokens that were hot at the first start. Join state is laid out by them, so they stay."""
     if not table.exists():
-        found = (F.lit(enrich.hot_tokens(rows)).cast("array<bigint>") for rows in (log, gateway))
+        found = (F.lit(hot_keys(rows, "token")).cast("array<bigint>") for rows in (log, gateway))
         one_row = log.sparkSession.range(1, numPartitions=1).select(*found)
         table.replace(one_row.toDF(*HotTokens._fields), "sample")
     return HotTokens(*table.read().first())
