@@ -89,6 +89,16 @@ def test_failed_billings_agree_with_the_dunning_figures(spark, odd_dir):
         assert sum(recovered) == day["paid_by_day_14"] - day["paid_same_day"]
 
 
+def test_dunning_traits_ignore_later_receipts_and_billing_counters(spark, tmp_path):
+    log = [txn(f"billed-{order}", order, "04-01 06:00", 0, 30, "Visa", False) for order in (1, 2)]
+    log.append(txn("retried", 2, "04-03 06:00", 0, 15, "PayPal"))
+    counters = [{"order_id": 1, "attempts": 1}, {"order_id": 2, "attempts": 2}]
+    data_dir = write_tables(tmp_path, payment_transactions=log, recurring_orders=counters)
+    lost, recovered = sorted(dunning.failed_billings(read_shop(spark, data_dir)).collect())
+    assert (lost.recovered, recovered.recovered) == (False, True)
+    assert lost.traits == recovered.traits
+
+
 def test_decline_causes_agree_with_held_out_labels(spark, data_root):
     scored = learned.decline_cause_classifier(spark, f"{data_root}/sf0.01").toPandas()
     assert scored.token.is_unique and scored.predicted_cause.isin(CAUSES).all()
@@ -162,6 +172,21 @@ def test_forecast_shrugs_off_an_incident_and_follows_a_shift(spark):
     assert abs(expected[60] - 75) < 1.5
 
 
+def test_a_forecast_ignores_its_own_days_rate_and_all_later_days(spark):
+    def forecast(days: int, rate_from_day_30: float) -> list:
+        rates = spark.range(days).selectExpr(
+            "date_add(DATE '2024-01-01', int(id)) AS first_date",
+            "'Buy' AS funnel",
+            "'CC' AS metric",
+            "500L AS attempts",
+            f"double(if(id < 30, 80 + id % 5, {rate_from_day_30})) AS rate",
+        )
+        rows = rate_forecast.funnel_rate_forecast(rates, dt.date(2024, 1, 21))
+        return rows.where("first_date <= '2024-01-31'").drop("rate").collect()
+
+    assert_same_rows(forecast(days=31, rate_from_day_30=80), forecast(days=60, rate_from_day_30=20))
+
+
 def test_wordings_of_one_reason_form_one_family(spark, tmp_path):
     # The messages are made up for the test.
     reasons = ["balance too low", "card has expired", "no reply after 30 ms"]
