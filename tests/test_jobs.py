@@ -139,6 +139,11 @@ def test_a_feed_merged_backwards_and_partly_twice(spark, odd_dir, tmp_path, out,
     assert_matches_sql(stored, odd_dir, name)
 
 
+def test_the_archive_can_be_consolidated_in_one_batch(spark, odd_dir, out):
+    history = archive.consolidate_archive(spark, odd_dir, out, batches=1)
+    assert_matches_sql(history, odd_dir, "report_history_upsert")
+
+
 def test_a_merge_restarts_after_copying_the_log(spark, odd_dir, out):
     with stop_after_write("current_transactions", "log"):
         upkeep.merge_transaction_changes(spark, odd_dir, out)

@@ -54,7 +54,8 @@ def consolidate_archive(
     """
     saved = read_table(spark, data_dir, SAVED_REPORTS)
     history = rate_history(spark, output_dir)
-    limits = saved.approxQuantile("run_id", [step / batches for step in range(1, batches)], 0.01)
+    shares = [step / batches for step in range(1, batches)]
+    limits = saved.approxQuantile("run_id", shares, 0.01) if shares else []
     remaining = saved
     for limit in limits:
         upsert_runs(history, remaining.where(F.col("run_id") <= limit))
