@@ -4,6 +4,7 @@ A word's vector is the sum of two hashed embeddings, of the word and of its stem
 widths slide over the vectors, each keeps its strongest response, and a linear layer weighs those.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -23,8 +24,17 @@ _WIDEST = int(_FILTER_WIDTHS.max())
 # All filters lie in one matrix, with a block of rows for each word. Narrower ones end in zeros.
 _FILTER_MASK = np.arange(_WIDEST * _DIMENSIONS)[:, None] < _FILTER_WIDTHS * _DIMENSIONS
 
-_STEPS, _TEXTS_PER_STEP, _LEARNING_RATE, _DROPOUT = 300, 32, 0.1, 0.2
-_CAUTION, _LEAST_RATIO, _COMMON, _DAMPING = 1.5, 2, 50, 0.1
+_STEPS = 300
+_TEXTS_PER_STEP = 32
+_LEARNING_RATE = 0.1
+_DROPOUT = 0.2
+# Adagrad's sums of squares start here, so that a weight's first gradient does not move it fully.
+_DAMPING = 0.1
+_INITIAL_NOISE = 0.05
+# A count is lowered by this many standard deviations, and must still be this many times too high.
+_CAUTION, _LEAST_RATIO = 1.5, 2
+# A bucket is common if this many positive texts hold it.
+_COMMON = 50
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -57,6 +67,17 @@ class Tokens(NamedTuple):
         sizes = np.concatenate([np.diff(part.bounds) for part in parts])
         return cls(np.concatenate([part.buckets for part in parts]), arrays.bounds_of(sizes))
 
+    def min_hashes(self, count: int) -> np.ndarray:
+        """Per text, the lowest of its four-word shingles under each of ``count`` hashes."""
+        padded = np.append(self.buckets[:, 0], [0] * _WIDEST).astype(np.uint64)
+        shingles = arrays.window_hashes(padded, np.arange(len(self.buckets)), _WIDEST + 1)
+        hashes = (arrays.mix(shingles + seed) for seed in range(count))
+        return np.column_stack([np.minimum.reduceat(each, self.bounds[:-1]) for each in hashes])
+
+    def in_batches(self, rows: np.ndarray) -> Iterator["Tokens"]:
+        """The tokens of these texts, a few texts at a time."""
+        return map(self.take, np.array_split(rows, -(-len(rows) // _TEXTS_PER_STEP)))
+
     def take(self, rows: np.ndarray) -> "Tokens":
         """The tokens of some of the texts."""
         starts, ends = self.bounds[rows], self.bounds[rows + 1]
@@ -153,11 +174,13 @@ def train(tokens: Tokens, labels: np.ndarray, rows: np.ndarray) -> Network:
     rows_by_label = [rows[labels[rows] == label] for label in (0, 1)]
     buckets, evidence = _telling_buckets(tokens, rows_by_label)
     axes = np.eye(_DIMENSIONS)[random.integers(_DIMENSIONS, size=len(buckets))]
+    embeddings = axes * evidence[:, None] + random.normal(0, _INITIAL_NOISE, axes.shape)
+    embeddings[0] = 0
     filters = random.normal(0, 0.2, _FILTER_MASK.shape) * _FILTER_MASK
     filters[:_DIMENSIONS, :_DIMENSIONS] = np.eye(_DIMENSIONS)
     network = Network(
         buckets,
-        (axes * evidence[:, None]).astype(np.float32),
+        embeddings.astype(np.float32),
         filters.astype(np.float32),
         output=np.append(np.where(_FILTER_WIDTHS == 1, 1, 0.1), [-1, -3]),
     )

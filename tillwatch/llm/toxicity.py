@@ -4,7 +4,7 @@ The score rests on the text alone. The classifier is better in some languages th
 the score at which a document is rejected is calibrated for each language separately.
 """
 
-from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -17,6 +17,7 @@ from tillwatch.llm.rows import keyed, restore, whole_text
 from tillwatch.llm.text_cnn import Network, Tokens, sigmoid
 
 _FOLDS = 3
+_COPY_HASHES = 4
 _DEFAULT_THRESHOLD = 0.5
 _THRESHOLDS = np.linspace(0.2, 0.9, 15)
 # With this many toxic examples, a language's own best threshold weighs as much as the default.
@@ -55,14 +56,28 @@ def _threshold(scores: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> fl
     return float(trust * best + (1 - trust) * _DEFAULT_THRESHOLD)
 
 
+def _without_copies(sample: pa.Table) -> pa.Table:
+    """Drop the texts that share their label and a minimum hash with an earlier one.
+
+    Near copies of one toxic text would otherwise make all of its harmless words look telling.
+    """
+    if not len(sample):
+        return sample
+    texts, labels = sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(np.uint64)
+    keys = [Tokens.of(texts[run]).min_hashes(_COPY_HASHES) for run in arrays.short_runs(texts)]
+    firsts = (np.unique(each ^ labels, return_index=True)[1] for each in np.concatenate(keys).T)
+    return sample.take(reduce(np.intersect1d, firsts))
+
+
 def fit_sample(sample: pa.Table) -> ToxicityModel:
     """Fit a model to ``text``, ``toxic``, ``lang`` and ``weight``, rows being in random order.
 
     The scale and the thresholds are fitted to logits from networks that had not seen the row.
     """
+    sample = _without_copies(sample)
     toxic, weights = sample["toxic"].to_numpy(), sample["weight"].to_numpy()
     if np.bincount(toxic, minlength=2).min() < _FOLDS:
-        clean, marked = np.bincount(toxic, weights, minlength=2) + [2, 1]
+        clean, marked = np.bincount(toxic, weights, minlength=2) + 1
         return ToxicityModel(None, 0.0, float(np.log(marked / clean)), {})
 
     tokens = Tokens.of_many(sample["text"].combine_chunks())
@@ -70,8 +85,7 @@ def fit_sample(sample: pa.Table) -> ToxicityModel:
     for each in range(_FOLDS):
         network = text_cnn.train(tokens, toxic, np.flatnonzero(fold != each))
         unseen = np.flatnonzero(fold == each)
-        for rows in np.array_split(unseen, len(unseen) // 64 + 1):
-            logits[rows] = network.logits(tokens.take(rows))
+        logits[unseen] = np.concatenate([*map(network.logits, tokens.in_batches(unseen))])
 
     slope, intercept = _platt_scaling(logits, toxic, weights).tolist()
     scores = sigmoid(slope * logits + intercept)
@@ -87,12 +101,12 @@ def fit_sample(sample: pa.Table) -> ToxicityModel:
 def train_toxicity_model(
     docs: DataFrame, labels: DataFrame, max_rows: int = 16_000, max_bytes: int = 48 << 20
 ) -> ToxicityModel:
-    """Fit a model to ``docs`` (``doc_id``, ``text``, ``lang``) and ``labels`` (``doc_id``, ``toxic``).
+    """Fit a model to the ``text`` and ``lang`` of ``docs`` and the ``toxic`` of ``labels``.
 
     It learns from at most ``max_rows`` whole texts of ``max_bytes`` in all, shared evenly among the
     pairs of language and label. Null ids and null labels are ignored, and an id with several labels
-    is toxic if any is. With under three examples of either label there is no network, and every
-    text scores the smoothed share of toxic ones.
+    is toxic if any is. With under three examples of either label there is no network: every text
+    then scores the smoothed share of toxic ones, and none is rejected.
     """
     is_toxic = F.max(F.col("toxic").cast("boolean")).cast("int").alias("toxic")
     verdicts = labels.groupBy("doc_id").agg(is_toxic).dropna()
@@ -109,26 +123,25 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     threshold of the language. A null or unseen language has the threshold 0.5. A null text scores
     as an empty one. Repeated rows stay, and no rows give no rows.
     """
-    score = F.lit(float(sigmoid(model.intercept)))
-    if model.network:
-        weights = docs.sparkSession.sparkContext.broadcast(tuple(model.network))
-        slope, intercept = model.slope, model.intercept
-
-        @F.arrow_udf("double")
-        def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            network = Network(*weights.value)
+    if model.network is None:
+        base_rate = F.lit(float(sigmoid(model.intercept)))
+        return restore(docs, keyed(docs), score=base_rate, rejected=F.lit(False))
+    weights = docs.sparkSession.sparkContext.broadcast(tuple(model.network))
+    slope, intercept = model.slope, model.intercept
 
-            def predict_run(texts: pa.Array) -> pa.Array:
-                return pa.array(sigmoid(slope * network.logits(Tokens.of(texts)) + intercept))
+    @F.arrow_udf("double")
+    def predict(texts: pa.Array) -> pa.Array:
+        network = Network(*weights.value)
 
-            for texts in batches:
-                yield arrays.in_short_runs(predict_run, texts)
+        def predict_run(run: pa.Array) -> pa.Array:
+            return pa.array(sigmoid(slope * network.logits(Tokens.of(run)) + intercept))
 
-        score = predict(whole_text())
+        return arrays.in_short_runs(predict_run, texts)
 
     threshold = F.lit(_DEFAULT_THRESHOLD)
     if model.thresholds:
         known = F.create_map(*(F.lit(each) for pair in model.thresholds.items() for each in pair))
         threshold = F.coalesce(known[F.col("rest.lang")], threshold)
-    rows = keyed(docs).withColumn("score", score)
+    # Declared nondeterministic, the function is not run a second time for a filter on its result.
+    rows = keyed(docs).withColumn("score", predict.asNondeterministic()(whole_text()))
     return restore(docs, rows, score=F.col("score"), rejected=F.col("score") >= threshold)
