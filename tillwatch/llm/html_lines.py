@@ -8,6 +8,10 @@ from typing import NamedTuple
 # What the markup says about a line: nothing, that it is the article's prose, or that it is not.
 UNMARKED, PROSE, FURNITURE = range(3)
 
+# Signs that an element holds the article, from the weakest to the clearest.
+_NAMED = 1
+_FOCUS_OF_TAG = {"main": 2, "article": 3}
+
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>?
       | <(script|style|title|textarea|iframe|noscript)(?=[\s>]).*?(?:</\1\s*>|\Z)
@@ -16,6 +20,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_WORD = re.compile(r"\w")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # HTML elements, by their part in the layout.
@@ -36,6 +41,8 @@ _FURNITURE_NAMES = set(
     "navigation newsletter notice pagination popup promo related replies reply share sidebar "
     "social sponsor sponsored subscribe widget".split()
 )
+# A name made of nothing but these stands for the article.
+_ARTICLE_NAMES = {"article", "body", "content", "entry", "main", "post", "story"}
 # A name that begins with one of these describes a state, as in "has-sidebar".
 _STATE_NAMES = {"has", "with", "no", "without", "tag", "category"}
 
@@ -48,7 +55,7 @@ class Line(NamedTuple):
 
 
 class _Context(NamedTuple):
-    """What encloses a piece of text. ``focus`` is 2 within an article, else 1 within a main."""
+    """What encloses a piece of text. ``focus`` is the clearest sign so far of being the article."""
 
     tag: str = ""
     block: str = ""
@@ -57,37 +64,51 @@ class _Context(NamedTuple):
     unseen: bool = False
 
     def enter(self, tag: str, attributes: str) -> "_Context":
-        named, hidden = _read_attributes(attributes) if attributes else (False, False)
+        names, hidden = _read_attributes(attributes) if attributes else ([], False)
+        focus = _FOCUS_OF_TAG.get(tag, 0)
         # An article's own header holds its headline.
         furniture = tag in _FURNITURE and not (tag == "header" and self.focus)
-        furniture |= named and tag in _BLOCKS and tag not in ("html", "body", "main")
+        if names and tag in _BLOCKS and tag not in ("html", "body", "main"):
+            furniture |= any(parts & _FURNITURE_NAMES for parts in names)
+            focus = focus or _NAMED * any(parts <= _ARTICLE_NAMES for parts in names)
         return _Context(
             tag,
             block=tag if tag in _BLOCKS else self.block,
-            focus=max(self.focus, 2 * (tag == "article"), tag == "main"),
+            focus=max(self.focus, focus),
             furniture=furniture or self.furniture and tag != "main",
             unseen=self.unseen or hidden or tag in _UNSEEN,
         )
 
 
-def _read_attributes(attributes: str) -> tuple[bool, bool]:
-    """Whether they name their element as page furniture, and whether they hide it."""
+def _read_attributes(attributes: str) -> tuple[list[set[str]], bool]:
+    """The words of each class, id and role of an element, and whether it is hidden."""
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
     parted = ([part.lower() for part in _NAME_PARTS.findall(name)] for name in names)
-    named = any(_FURNITURE_NAMES & set(parts) and parts[0] not in _STATE_NAMES for parts in parted)
-    return named, "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+    telling = [set(parts) for parts in parted if parts and parts[0] not in _STATE_NAMES]
+    return telling, "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
+
 
+def _blocks(html: str) -> list[tuple[str, _Context, bool]]:
+    """The text between block boundaries, what encloses it, and whether it is nothing but links.
 
-def _blocks(html: str) -> list[tuple[str, _Context]]:
-    """The text between block boundaries. Unclosed elements end with their parent."""
-    blocks, pieces = [], []
+    Unclosed elements end with their parent.
+    """
+    blocks, pieces, unlinked = [], [], []
     stack, open_tags = [_Context()], Counter()
 
+    def add_text(source: str) -> None:
+        if source and not stack[-1].unseen:
+            pieces.append(unescape(source))
+            if not open_tags["a"]:
+                unlinked.append(pieces[-1])
+
     def end_block() -> None:
         if text := " ".join("".join(pieces).split()):
-            blocks.append((text, stack[-1]))
+            only_links = len(unlinked) < len(pieces) and not _WORD.search("".join(unlinked))
+            blocks.append((text, stack[-1], only_links))
         pieces.clear()
+        unlinked.clear()
 
     def close(tag: str) -> None:
         remaining = open_tags[tag] - 1
@@ -96,8 +117,7 @@ def _blocks(html: str) -> list[tuple[str, _Context]]:
 
     position = 0
     for match in _MARKUP.finditer(html):
-        if match.start() > position and not stack[-1].unseen:
-            pieces.append(unescape(html[position : match.start()]))
+        add_text(html[position : match.start()])
         position = match.end()
         _, closing, tag, attributes = match.groups("")
         tag = tag.lower()
@@ -108,15 +128,14 @@ def _blocks(html: str) -> list[tuple[str, _Context]]:
 
         if closing:
             close(tag)
-        elif tag and tag not in _VOID and not (attributes.endswith("/") and tag not in _BLOCKS):
+        elif tag and tag not in _VOID and not (attributes.endswith("/") and tag in _UNSEEN):
             if tag in _BLOCKS and stack[-1].block == "p":
                 close("p")
             if tag in _ENDED_BY_TWIN and stack[-1].block == tag:
                 close(tag)
             stack.append(stack[-1].enter(tag, attributes))
             open_tags[tag] += 1
-    if not stack[-1].unseen:
-        pieces.append(unescape(html[position:]))
+    add_text(html[position:])
     end_block()
     return blocks
 
@@ -125,14 +144,24 @@ def text_lines(html: str) -> list[Line]:
     """The page's non-empty blocks in order, with references decoded and white space collapsed.
 
     Scripts, styles, comments, controls and hidden elements give no text, and a line break is a
-    space. Where a page marks its article, all beside it but a headline is furniture.
+    space. Where a page marks its article, all beside it but a headline is furniture; a mere name
+    is believed only if it covers half of the text. Bare links outside prose are furniture too.
     """
     blocks = _blocks(html)
-    focus = max((context.focus for _, context in blocks if not context.furniture), default=0)
-
-    def mark(context: _Context) -> int:
-        if context.furniture or context.focus < focus and context.block != "h1":
+    sizes = Counter()
+    for text, context, _ in blocks:
+        if not context.furniture:
+            sizes[context.focus] += len(text)
+    focus = max(sizes, default=0)
+    if focus == _NAMED and sizes[_NAMED] < sizes[0]:
+        focus = 0
+
+    def mark(context: _Context, only_links: bool) -> int:
+        if context.furniture:
             return FURNITURE
-        return PROSE if context.focus == focus > 0 and context.block in _PROSE else UNMARKED
+        if context.focus == focus > 0 and context.block in _PROSE:
+            return PROSE
+        aside = only_links or context.focus < focus
+        return FURNITURE if aside and context.block != "h1" else UNMARKED
 
-    return [Line(text, mark(context)) for text, context in blocks]
+    return [Line(text, mark(context, only_links)) for text, context, only_links in blocks]
