@@ -1,53 +1,97 @@
-"""JSON parsing that accepts exactly one well-formed value.
+"""JSON parsing that accepts exactly one well-formed value and loses nothing of it.
 
 ``from_json`` on its own ignores whatever follows the first value, takes a lone object for an array
 of one, and skips a field that it cannot read. So the text is parsed as the first of two elements in
 an envelope that reports any error. The second element is a seal made from the text's own hash,
 which the parser only reaches if the text ends where its value does.
+
+It also rounds numbers and refuses very long ones. So numbers are put in quotes beforehand, with a
+tag that tells them from strings, and every field is read as text, which any value can be.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "_damaged",
 }
-_SEAL = StructField("_seal", LongType())
+_SEAL = "_seal"
+
+_STRING_BODY = r'(?:[^"\\]++|\\.)*+'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+"
+_NEITHER = r'[^"0-9-]++'
+_END_OF_VALUE = r"(?=\s*+[,\]}])"
+# Each match starts where the one before it ended, so none can start inside a string.
+_NEXT_NUMBER = rf'\G((?:"{_STRING_BODY}"|{_NEITHER})*+)({_NUMBER}){_END_OF_VALUE}'
+_NEXT_NUMBER_OR_STRING = (
+    rf'\G((?:"{_STRING_BODY}"\s*+:|{_NEITHER})*+)(?:({_NUMBER})|"({_STRING_BODY})"){_END_OF_VALUE}'
+)
+
+
+def parse_object(text: Column, keys: Sequence[str]) -> Column:
+    """A struct with the values of ``keys``; null unless ``text`` is one JSON object.
+
+    A string is unescaped, and any other value is its JSON text, with numbers as they were written.
+    """
+    tag = F.concat(F.lit("#"), F.hex(F.xxhash64(text)), F.lit("#"))
+    quoted = F.regexp_replace(text, _NEXT_NUMBER, F.format_string('$1"%s$2%s"', tag, tag))
+
+    def unquoted(value: Column) -> Column:
+        for added in (F.concat(F.lit('"'), tag), F.concat(tag, F.lit('"')), tag):
+            value = F.replace(value, added)
+        return value
+
+    def if_intact(fields: Column, sealed: Column, seal: Column) -> Column:
+        values = F.struct(*(unquoted(fields[key]).alias(key) for key in keys))
+        return F.when((sealed[_SEAL] == seal) & fields.isNotNull(), values)
+
+    return _parse(text, quoted, _text_fields(keys), '{"_seal":"%s"}', if_intact)
+
 
+def parse_objects(text: Column, keys: Sequence[str]) -> Column:
+    """An array of structs; null unless ``text`` is one JSON array of nothing but objects.
 
-def parse_object(text: Column, schema: StructType) -> Column:
-    """A struct with the fields of ``schema``; null unless ``text`` is one JSON object."""
+    The fields are named by ``keys``, and are to be read with ``typed_value``.
+    """
 
-    def is_intact(_: Column, sealed: Column) -> Column:
-        return sealed[_SEAL.name] == F.xxhash64(text)
+    def if_intact(objects: Column, sealed: Column, seal: Column) -> Column:
+        return F.when((F.get(sealed, 0)[_SEAL] == seal) & F.forall(objects, F.isnotnull), objects)
 
-    return _parse(text, StructType([*schema, _SEAL]), '{"_seal":%d}', is_intact)
+    tagged = F.regexp_replace(text, _NEXT_NUMBER_OR_STRING, '$1"$2|$3"')
+    return _parse(text, tagged, ArrayType(_text_fields(keys)), '[{"_seal":"%s"}]', if_intact)
 
 
-def parse_objects(text: Column, schema: StructType) -> Column:
-    """An array of such structs; null unless ``text`` is one JSON array of nothing but objects."""
+def typed_value(field: Column, data_type: DataType) -> Column:
+    """A field of ``parse_objects`` if its JSON is a string or number of this type, else null."""
+    if data_type == StringType():
+        return F.when(field.startswith("|"), F.substr(field, F.lit(2)))
+    return F.substring_index(field, "|", 1).try_cast(data_type)
 
-    def is_intact(objects: Column, sealed: Column) -> Column:
-        return (F.get(sealed, 0)[_SEAL.name] == F.xxhash64(text)) & F.forall(objects, F.isnotnull)
 
-    return _parse(text, ArrayType(StructType([*schema, _SEAL])), '[{"_seal":%d}]', is_intact)
+def _text_fields(keys: Sequence[str]) -> StructType:
+    return StructType([StructField(key, StringType()) for key in (*keys, _SEAL)])
 
 
 def _parse(
-    text: Column, value_type: DataType, seal: str, is_intact: Callable[[Column, Column], Column]
+    text: Column,
+    tagged: Column,
+    value_type: DataType,
+    sealed_form: str,
+    if_intact: Callable[[Column, Column, Column], Column],
 ) -> Column:
-    closing = F.format_string("," + seal + "]}", F.xxhash64(text))
+    seal = F.xxhash64(text).cast("string")
+    closing = F.format_string("," + sealed_form + "]}", seal)
     envelope = StructType().add("_pair", ArrayType(value_type)).add("_damaged", "string")
-    parsed = F.from_json(F.concat(F.lit('{"_pair":['), text, closing), envelope, _OPTIONS)
+    parsed = F.from_json(F.concat(F.lit('{"_pair":['), tagged, closing), envelope, _OPTIONS)
 
     def unseal(opened: Column) -> Column:
         value, sealed = F.get(opened["_pair"], 0), F.get(opened["_pair"], 1)
-        return F.when(opened["_damaged"].isNull() & is_intact(value, sealed), value)
+        return F.when(opened["_damaged"].isNull(), if_intact(value, sealed, seal))
 
     # Binding the parsed envelope to a lambda argument has each text parsed once, and in full.
     return F.transform(F.array(parsed), unseal)[0]

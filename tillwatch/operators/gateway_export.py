@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
 from tillwatch.functions.columns import first_label
 from tillwatch.functions.strict_json import parse_object
@@ -17,7 +16,7 @@ KEY_OF_COLUMN = {
     "gateway_sub_type": "Metadata_sub_transaction_type",
     "gateway_order_type": "Metadata_order_type",
 }
-_LINE = StructType([StructField(key, StringType()) for key in KEY_OF_COLUMN.values()])
+_KEYS = list(KEY_OF_COLUMN.values())
 
 
 def parse_export(export: DataFrame) -> DataFrame:
@@ -29,5 +28,5 @@ def parse_export(export: DataFrame) -> DataFrame:
     usable = line["token"] != ""
     verdict = first_label({"malformed": line.isNull(), OK: usable}, otherwise="no_token")
     fields = (F.when(usable, line[key]).alias(column) for column, key in KEY_OF_COLUMN.items())
-    parsed = export.withColumn("line", parse_object(F.col("raw_line"), _LINE))
+    parsed = export.withColumn("line", parse_object(F.col("raw_line"), _KEYS))
     return parsed.select(*export.columns, verdict.alias("verdict"), *fields)

@@ -1,11 +1,10 @@
 """Parse and validate an archive of reports that were handed over as JSON arrays."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType, VariantType
 
-from tillwatch.functions.columns import built_once, first_label, named
-from tillwatch.functions.strict_json import parse_objects
+from tillwatch.functions.columns import first_label, named
+from tillwatch.functions.strict_json import parse_objects, typed_value
 from tillwatch.operators.scorecard import (
     RATE_COLUMNS,
     REQUIRED_PERIODS,
@@ -17,21 +16,6 @@ from tillwatch.sources.schemas import DAILY_REPORT, REPORT_MEASURES
 RUN_COLUMNS = ("run_id", "storefront_id", "report_date")
 OK = "ok"
 
-# Fields are parsed as variants, which keep the JSON type: a quoted number is not a measure.
-_UNTYPED_REPORT = StructType([StructField(field.name, VariantType()) for field in DAILY_REPORT])
-
-
-@built_once
-def _typed(field: StructField) -> Column:
-    """A field's value if its JSON is of the declared type, else null."""
-    value = F.col("object")[field.name]
-    if field.dataType == StringType():
-        return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
-    number = F.to_json(value).try_cast(field.dataType)
-    if field.dataType == LongType():
-        return F.when(F.schema_of_variant(value) == "BIGINT", number)
-    return number
-
 
 def report_objects(saved: DataFrame) -> DataFrame:
     """One typed row per object of each payload, with its ``position`` in the array.
@@ -39,13 +23,13 @@ def report_objects(saved: DataFrame) -> DataFrame:
     A run without any object keeps one row of nulls; ``readable`` tells why.
     """
     run = [*RUN_COLUMNS, "saved_at"]
-    parsed = saved.select(*run, parse_objects(F.col("payload"), _UNTYPED_REPORT).alias("objects"))
+    parsed = saved.withColumn("objects", parse_objects(F.col("payload"), DAILY_REPORT.names))
     objects = parsed.select(
         *run,
         F.col("objects").isNotNull().alias("readable"),
         F.posexplode_outer("objects").alias("position", "object"),
     )
-    fields = (_typed(field).alias(field.name) for field in DAILY_REPORT)
+    fields = (typed_value(F.col("object")[f.name], f.dataType).alias(f.name) for f in DAILY_REPORT)
     return objects.select(*run, "readable", "position", *fields)
 
 
