@@ -24,6 +24,11 @@ def daily_order_sketches(log: DataFrame) -> DataFrame:
     return days.agg(F.hll_sketch_agg("order_id", _DISTINCT_PRECISION).alias("sketch"))
 
 
+def merge_order_sketches(one: DataFrame, other: DataFrame) -> DataFrame:
+    """The ``daily_order_sketches`` of two parts of the log together, however much they overlap."""
+    return one.unionByName(other).groupBy("txn_date").agg(F.hll_union_agg("sketch").alias("sketch"))
+
+
 def approx_period_orders(sketches: DataFrame) -> DataFrame:
     """Distinct ``active_orders`` in each period of each sketched date, without reading the log."""
     periods = comparison_periods(sketches.select(F.col("txn_date").alias("report_date")))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.operators import saved_reports
 from tillwatch.operators.saved_reports import RUN_COLUMNS
 from tillwatch.operators.scorecard import scorecard, unpivot_report
-from tillwatch.sources.partitioned import write_partitions
+from tillwatch.sources.partitioned import merge_partitions, replacing
 from tillwatch.sources.quarantine import quarantine
 from tillwatch.sources.schemas import SAVED_REPORTS
 from tillwatch.sources.scratch import materialize
@@ -24,10 +24,11 @@ def validate_archive(spark: SparkSession, data_dir: str, output_dir: str) -> Dat
 
 
 def grade_archive(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
-    """Publish a scorecard for every saved report that passes validation."""
+    """Publish a scorecard for every saved report that passes validation, beside earlier ones."""
     runs = saved_reports.parse_runs(read_table(spark, data_dir, SAVED_REPORTS))
     cards = scorecard(saved_reports.valid_reports(runs), RUN_COLUMNS)
-    return write_partitions(cards, f"{output_dir}/saved_scorecards", "report_date")
+    path = f"{output_dir}/saved_scorecards"
+    return merge_partitions(cards, path, "report_date", replacing("run_id"))
 
 
 def rate_history(spark: SparkSession, output_dir: str) -> StoredTable:

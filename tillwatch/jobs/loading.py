@@ -1,15 +1,15 @@
 """Load raw feeds into clean tables, setting aside what cannot be used.
 
-The clean tables are divided by day, and a load replaces the days that its input holds.
+The clean tables are divided by day, and a load is merged into the days that it touches.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.analysis.sketches import daily_order_sketches
+from tillwatch.analysis.sketches import daily_order_sketches, merge_order_sketches
 from tillwatch.functions.columns import MONEY_TOTAL, first_label, named
 from tillwatch.operators import gateway_export
-from tillwatch.sources.partitioned import write_partitions
+from tillwatch.sources.partitioned import merge_partitions, replacing
 from tillwatch.sources.quarantine import quarantine
 from tillwatch.sources.schemas import GATEWAY_EXPORT, GATEWAY_REPORT, TRANSACTIONS
 from tillwatch.sources.scratch import materialize
@@ -37,7 +37,7 @@ def load_transaction_log(spark: SparkSession, data_dir: str, output_dir: str) ->
     )
     usable = F.col("verdict") == LOADED
     clean = log.where(usable).drop("verdict")
-    loaded = write_partitions(clean, f"{output_dir}/transactions", "txn_date")
+    loaded = merge_partitions(clean, f"{output_dir}/transactions", "txn_date", replacing("txn_id"))
     set_aside = quarantine(log.where(~usable), log.select("txn_id"), output_dir, "transactions")
     stored = loaded.withColumn("verdict", F.lit(LOADED)).unionByName(set_aside)
     return stored.groupBy("verdict", "txn_date").agg(
@@ -56,8 +56,9 @@ def load_gateway_export(spark: SparkSession, data_dir: str, output_dir: str) ->
     lines = materialize(parsed.withColumn("raw_line", F.when(~usable, F.col("raw_line"))))
 
     load_date = F.to_date("loaded_at").alias("load_date")
-    responses = lines.where(usable).select(*GATEWAY_REPORT.schema.names, load_date)
-    write_partitions(responses, f"{output_dir}/exported_responses", "load_date")
+    responses = lines.where(usable).select(*GATEWAY_REPORT.schema.names, "line_id", load_date)
+    same_line = replacing("loaded_at", "line_id")
+    merge_partitions(responses, f"{output_dir}/exported_responses", "load_date", same_line)
     broken = lines.where(~usable).select(*export.columns, "verdict")
     quarantine(broken, export.select("line_id"), output_dir, "gateway_export")
     return lines.select("line_id", "verdict", *gateway_export.KEY_OF_COLUMN)
@@ -65,5 +66,6 @@ def load_gateway_export(spark: SparkSession, data_dir: str, output_dir: str) ->
 
 def store_order_sketches(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Store a small sketch of each day's active orders, from which any range can be estimated."""
-    sketches = daily_order_sketches(scan_transactions(spark, data_dir))
-    return write_partitions(sketches, f"{output_dir}/order_sketches", "txn_date", many_small=True)
+    sketches = materialize(daily_order_sketches(scan_transactions(spark, data_dir)))
+    path = f"{output_dir}/order_sketches"
+    return merge_partitions(sketches, path, "txn_date", merge_order_sketches, many_small=True)

@@ -2,11 +2,20 @@
 
 import datetime as dt
 import re
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.operators.keyed import lacking_keys
 from tillwatch.sources.folders import Folder
+from tillwatch.sources.stored_table import StoredTable
+
+# Makes one table of the stored rows of some dates and the new rows of those dates.
+Combine = Callable[[DataFrame, DataFrame], DataFrame]
+
+_STAGED, _APPLIED = "staged", "applied"
 
 
 def partition_writer(rows: DataFrame, column: str, many_small: bool = False) -> DataFrameWriter:
@@ -31,6 +40,41 @@ def write_partitions(
     return read_partitions(rows.sparkSession, path, rows.schema)
 
 
+def merge_partitions(
+    rows: DataFrame, path: str, column: str, combine: Combine, many_small: bool = False
+) -> DataFrame:
+    """Add ``rows`` to a table divided by the date ``column``, and return the whole stored table.
+
+    Only the dates that ``rows`` touch are rewritten. Swapping a date in is not atomic, so merged
+    dates are first committed to a journal beside the table, from which a stopped swap is finished.
+    """
+    spark = rows.sparkSession
+    journal = StoredTable(spark, f"{path}_journal")
+
+    def apply_journal() -> None:
+        if journal.last_label() == _STAGED:
+            staged = journal.read()
+            partition_writer(staged, column, many_small).parquet(path)
+            journal.replace(staged.where(F.lit(False)), _APPLIED)
+
+    apply_journal()
+    if not Folder(spark, path).names():
+        return write_partitions(rows, path, column, many_small)
+    dates = [date for (date,) in rows.select(column).distinct().collect()]
+    touched = F.col(column).isin(dates) | (F.isnull(column) & F.lit(None in dates))
+    stored = read_partitions(spark, path, rows.schema).where(touched)
+    if stored.isEmpty():
+        return write_partitions(rows, path, column, many_small)
+    journal.replace(combine(stored, rows), _STAGED)
+    apply_journal()
+    return read_partitions(spark, path, rows.schema)
+
+
+def replacing(*keys: str) -> Combine:
+    """For ``merge_partitions``: new rows replace their date's rows with equal ``keys``."""
+    return lambda stored, new: lacking_keys(stored, new.select(*keys)).unionByName(new)
+
+
 def read_partitions(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The whole stored table, with its columns in the order of ``schema``."""
     return spark.read.schema(schema).parquet(path).select(*schema.names)
