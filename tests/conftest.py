@@ -12,6 +12,8 @@ from tillwatch.operators.hot_groups import HOT_GROUP_ROWS
 
 # Groups of a few dozen rows count as oversized, so that small tables take the sliced path.
 SMALL_HOT_GROUPS = {HOT_GROUP_ROWS: 20}
+# No table counts as small, so that large-table plans are used and lookups are narrowed first.
+NO_SMALL_TABLES = {"spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 @pytest.fixture(scope="session")
@@ -49,8 +51,16 @@ def sliced(spark):
         yield
 
 
+@pytest.fixture
+def large_tables(spark):
+    with settings(spark, NO_SMALL_TABLES):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return os.environ["TEST_DATA_DIR"]
 
 

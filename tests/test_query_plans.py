@@ -4,20 +4,17 @@ import re
 
 import pytest
 
-from tests.build import AS_OF
 from tests.conftest import settings
-from tillwatch.operators.daily_report import daily_funnel_report
-from tillwatch.plans import funnels, reports
-from tillwatch.sources.tables import read_shop
+from tillwatch.plans import attempts, funnels, reports, steps
+from tillwatch.plans.catalog import named_queries
 
 
 @pytest.fixture
-def plan_of(spark, capsys):
+def plan_of(large_tables, capsys):
     def explain(rows):
-        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
-            rows.explain("formatted")
+        rows.explain("formatted")
         plan = capsys.readouterr().out
-        assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
+        assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", main_plan(plan))
         return plan
 
     return explain
@@ -27,14 +24,85 @@ def nodes(plan: str, name: str) -> list[str]:
     return re.findall(rf"^\(\d+\) {name}\b.*?(?=\n\n)", plan, re.MULTILINE | re.DOTALL)
 
 
-def test_daily_report_joins_only_recent_rows_and_shuffles_no_message(spark, sample_dir, plan_of):
-    plan = plan_of(daily_funnel_report(read_shop(spark, sample_dir), AS_OF))
-    recent, old = (scan for scan in nodes(plan, "Scan parquet") if "payment_transactions" in scan)
-    assert "GreaterThanOrEqual(txn_time,2024-03-01" in recent
-    assert "LessThan(txn_time,2024-03-01" in old and "token" not in old
+def main_plan(plan: str) -> str:
+    """The plan without the subqueries that build its Bloom filters."""
+    return plan.partition("===== Subqueries")[0]
+
+
+def scans_of(plan: str, table: str) -> list[str]:
+    return [scan for scan in nodes(main_plan(plan), "Scan parquet") if table in scan]
+
+
+def narrows_responses(plan: str) -> bool:
+    filters = nodes(main_plan(plan), "Filter")
+    return any("gateway_succeeded" in node and "subquery" in node for node in filters)
+
+
+@pytest.mark.parametrize("report", [steps.overall_rate, reports.try_deep_dive])
+def test_reports_join_only_recent_rows_to_only_their_responses(spark, sample_dir, plan_of, report):
+    plan = plan_of(report(spark, sample_dir))
+    recent, old = scans_of(plan, "payment_transactions")
+    assert re.search(r"GreaterThanOrEqual\(txn_time,2024-(03-01|02-29)", recent)
+    assert re.search(r"LessThan\(txn_time,2024-(03-01|02-29)", old) and "token" not in old
+    assert narrows_responses(plan) and "loaded_at" not in plan
     assert not any("message" in exchange for exchange in nodes(plan, "Exchange"))
 
 
+@pytest.mark.parametrize(
+    ("query", "scans"),
+    [
+        (steps.try_auth_rates, (2, 0, 0)),
+        (steps.try_shipping_rates, (2, 0, 0)),
+        (steps.buy_rates, (1, 1, 0)),
+        (steps.sub_rates, (1, 1, 1)),
+    ],
+)
+def test_a_single_funnel_reads_only_what_it_needs(spark, sample_dir, plan_of, query, scans):
+    plan = plan_of(query(spark, sample_dir))
+    tables = ("payment_transactions", "shop_orders", "recurring_orders")
+    assert tuple(len(scans_of(plan, table)) for table in tables) == scans
+
+
+def executed_plans(spark, action) -> list[str]:
+    """The plans of all queries that ``action`` runs, also while a DataFrame is being built."""
+
+    def executions() -> dict[int, str]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        store = spark._jsparkSession.sharedState().statusStore()
+        latest = store.executionsList(max(store.executionsCount() - 100, 0), 100)
+        each = (latest.apply(place) for place in range(latest.size()))
+        return {one.executionId(): one.physicalPlanDescription() for one in each}
+
+    last_before = max(executions(), default=-1)
+    action()
+    return [plan for number, plan in executions().items() if number > last_before]
+
+
+def test_the_root_cause_search_narrows_the_responses(spark, sample_dir, large_tables):
+    plans = executed_plans(spark, lambda: attempts.drop_root_cause_search(spark, sample_dir))
+    assert [narrows_responses(plan) for plan in plans if "gateway_report" in plan] == [True]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "order_outcomes",
+        "report_history_backfill",
+        "retry_success_curve",
+        "try_cohort_conversion",
+        "attempt_success_model",
+        "auth_capture_match",
+        "flagged_try_deep_dive",
+    ],
+)
+@pytest.mark.usefixtures("sliced", "large_tables")
+def test_sliced_windows_join_the_gateway_once(spark, odd_dir, name):
+    with settings(spark, {"spark.sql.adaptive.enabled": False, "spark.sql.exchange.reuse": False}):
+        plans = executed_plans(spark, lambda: named_queries()[name](spark, odd_dir).collect())
+    assert any("_slice" in plan for plan in plans)
+    assert sum(len(scans_of(plan, "gateway_succeeded")) for plan in plans) == 1
+
+
 def test_order_outcomes_read_each_table_once_and_shuffle_by_order_once(spark, sample_dir, plan_of):
     plan = plan_of(funnels.order_outcomes(spark, sample_dir))
     assert len(nodes(plan, "Scan parquet")) == 4
@@ -44,7 +112,7 @@ def test_order_outcomes_read_each_table_once_and_shuffle_by_order_once(spark, sa
 
 def test_deep_dive_needs_no_window(spark, sample_dir, plan_of):
     plan = plan_of(reports.try_deep_dive(spark, sample_dir))
-    assert len(nodes(plan, "Scan parquet")) == 2 and not nodes(plan, "Window")
+    assert len(scans_of(plan, "gateway_report")) == 1 and not nodes(plan, "Window")
 
 
 def test_sample_of_failed_orders_is_cut_before_the_shuffle(spark, sample_dir, plan_of):

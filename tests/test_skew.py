@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from tests.build import response, txn, write_tables
 from tests.compare import assert_same_rows
 from tests.conftest import settings
-from tillwatch.operators import sliced_window
+from tillwatch.models import message_families
+from tillwatch.operators import sliced_window, staging
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.enrich import classified_transactions, join_gateway
 from tillwatch.operators.hot_groups import HOT_GROUP_ROWS
 from tillwatch.operators.keyed import look_up
+from tillwatch.operators.narrowing import having_keys, narrowed
 from tillwatch.operators.sliced_window import SlicedWindow
 from tillwatch.sources.tables import read_payments
+from tillwatch.streaming.gateway_match import match_responses
 
 SHUFFLE_EVERYTHING = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -23,6 +26,7 @@ SHUFFLE_EVERYTHING = {
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
 }
+NOT_ADAPTIVE = SHUFFLE_EVERYTHING | {"spark.sql.adaptive.enabled": False}
 
 
 def largest_task_share(rows) -> float:
@@ -58,6 +62,7 @@ def test_measures_equal_a_brute_force_scan(spark, hot_group_rows):
         total_before=sliced_window.sum_before(value),
         previous=sliced_window.previous(value),
         following=sliced_window.following(value),
+        least_after=sliced_window.min_after(value),
     )
 
     expected = []
@@ -69,7 +74,9 @@ def test_measures_equal_a_brute_force_scan(spark, hot_group_rows):
         for place, row in enumerate(group, 1):
             earlier = [v for v in padded[:place] if v is not None]
             looking_back = (max(earlier, default=None), sum(earlier))
-            expected.append((*row, *whole, *looking_back, padded[place - 1], padded[place + 1]))
+            least_after = min((v for v in padded[place + 1 :] if v is not None), default=None)
+            around = (padded[place - 1], padded[place + 1], least_after)
+            expected.append((*row, *whole, *looking_back, *around))
     assert (sliced_window.SLICE in annotated.columns) == (hot_group_rows == 5)
     assert_same_rows(annotated.drop(sliced_window.SLICE).collect(), expected)
 
@@ -104,13 +111,77 @@ def test_a_token_hot_in_both_tables_is_salted_without_adaptive_execution(spark):
     token = F.col("key").cast("string").alias("token")
     log = hot_rows(spark, 0).select(F.col("id").alias("txn_id"), token, F.lit("").alias("ec_type"))
     answers = hot_rows(spark, 0).groupBy(token).count()
-    with settings(spark, SHUFFLE_EVERYTHING | {"spark.sql.adaptive.enabled": False}):
+    with settings(spark, NOT_ADAPTIVE):
         joined = join_gateway(log, answers)
         assert largest_task_share(joined) < 0.22
         matches = joined.groupBy("count").agg(F.count("*")).collect()
     assert dict(matches) == {1: 200_000, 100_000: 100_000}
 
 
+def test_the_subscription_mark_spreads_a_hot_order(spark):
+    rows = hot_rows(spark, 0).toDF("txn_id", "order_id", "txn_time")
+    orders = spark.range(10).select(F.col("id").alias("order_id"), F.lit(10).alias("site_part"))
+    with settings(spark, NOT_ADAPTIVE):
+        marked = staging.join_subscription_mark(rows, staging.order_window(rows), orders)
+        assert largest_task_share(marked) < 0.22
+        assert marked.dropna(subset="mark").count() == 100_006
+
+
+@pytest.mark.parametrize("hot_key", [0, None])
+def test_rows_with_given_keys_are_spread_and_complete(spark, hot_key):
+    rows = hot_rows(spark, hot_key)
+    with settings(spark, NOT_ADAPTIVE):
+        found = having_keys(rows, rows.where("id % 3 < 2").select("key"), spread_by="id")
+        assert largest_task_share(found) < 0.22
+        assert found.count() == 200_000
+
+
+def test_narrowing_keeps_every_match_and_few_other_rows(spark, large_tables):
+    token = F.when(F.col("id") > 0, F.md5(F.col("id").cast("string")))
+    rows = spark.range(100_000).withColumn("token", token)
+    kept = narrowed(rows, rows.where("id % 50 = 0").select("token"))
+    counts = dict(kept.groupBy(F.col("id") % 50 == 0).count().collect())
+    assert counts[True] == 2_000 and counts[False] < 2_000
+    assert narrowed(rows, rows.where("false").select("token")).isEmpty()
+
+
+def test_a_word_in_every_decline_message_is_spread(spark, monkeypatch):
+    shares = []
+
+    def measured(join):
+        def join_and_measure(*arguments, **options):
+            joined = join(*arguments, **options)
+            shares.append(largest_task_share(joined))
+            return joined
+
+        return join_and_measure
+
+    for name in ("look_up", "look_up_skewed"):
+        monkeypatch.setattr(message_families, name, measured(getattr(message_families, name)))
+    # The messages are made up for the test.
+    own_word = F.translate(F.col("id").cast("string"), "0123456789", "abcdefghij")
+    gateway = spark.range(4_000).select(
+        F.concat(F.lit("declined x"), own_word).alias("message"),
+        F.lit("False").alias("gateway_succeeded"),
+        F.localtimestamp().alias("loaded_at"),
+    )
+    with settings(spark, NOT_ADAPTIVE | {HOT_GROUP_ROWS: 500}):
+        families = message_families.decline_message_clusters(gateway, min_similarity=0.001)
+        assert families.select("family").distinct().count() == 1
+    assert len(shares) == 4 and max(shares) < 0.3
+
+
+def test_gateway_match_spreads_a_token_that_is_hot_in_this_batch(spark):
+    arrived = {"loaded_at": F.expr("TIMESTAMP_NTZ '2024-04-12'"), "is_new": F.lit(True)}
+    log = hot_rows(spark, 0).toDF("txn_id", "token", "is_successful")
+    log = log.withColumns(arrived | {"is_successful": F.lit(False)})
+    responses = spark.range(1).toDF("token").withColumns(arrived | {"verdict": F.lit(True)})
+    with settings(spark, NOT_ADAPTIVE):
+        pairs = match_responses(log, responses)
+        assert largest_task_share(pairs) < 0.22
+        assert pairs.where("succeeded").count() == 100_000
+
+
 def test_copies_of_one_response_are_all_listed_and_spread(spark, tmp_path):
     data_dir = write_tables(
         tmp_path,

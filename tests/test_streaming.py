@@ -1,6 +1,5 @@
 """The streams end in the batch result, whatever the batches and wherever they are stopped."""
 
-import datetime as dt
 import random
 
 import pytest
@@ -8,9 +7,11 @@ from pyspark.sql import functions as F
 
 from tests.build import add_file, at, txn, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
+from tests.conftest import settings
 from tests.faults import stop_after_write
 from tests.odd_shop import odd_tables
 from tillwatch.operators.enrich import CLASSIFIED_COLUMNS, classify
+from tillwatch.operators.hot_groups import HOT_GROUP_ROWS
 from tillwatch.operators.outcomes import contributions, fold
 from tillwatch.operators.staging import is_purchase, order_window
 from tillwatch.sources.scratch import materialize
@@ -20,6 +21,7 @@ from tillwatch.streaming import (
     change_totals,
     gateway_match,
     hourly_success,
+    runner,
     sessions,
     traffic_lights,
     unrecovered_failures,
@@ -43,7 +45,7 @@ FILE_BY_FILE = Pace(files_per_batch=1)
         (change_totals, CHANGES, "stream_change_totals", "transactions"),
     ],
 )
-@pytest.mark.usefixtures("sliced")
+@pytest.mark.usefixtures("sliced", "large_tables")
 def test_shuffled_batches_with_a_stop(spark, odd_dir, tmp_path, out, job, feed, name, stop_at):
     tables = odd_tables()
     data_dir = write_tables(tmp_path / "in", **tables | {feed: tables[feed][0::3]})
@@ -54,25 +56,39 @@ def test_shuffled_batches_with_a_stop(spark, odd_dir, tmp_path, out, job, feed,
     assert_matches_sql(job.run(spark, data_dir, out, FILE_BY_FILE), odd_dir, name)
 
 
-def test_gateway_match_resumes_with_hot_tokens_on_both_sides(spark, sliced, tmp_path, out):
+def test_gateway_match_takes_files_in_any_order_with_a_stop(spark, large_tables, tmp_path, out):
+    tables, data_dir = odd_tables(), str(tmp_path / "in")
+    for part in range(3):
+        add_file(data_dir, LOG, tables[LOG][part::3])
+        add_file(data_dir, GATEWAY, tables[GATEWAY][2 - part :: 3])
+    with stop_after_write("unanswered", "batch-1"):
+        gateway_match.run(spark, data_dir, out, FILE_BY_FILE)
+    pairs = gateway_match.run(spark, data_dir, out, FILE_BY_FILE)
+    assert_matches_sql(pairs, data_dir, "stream_gateway_match")
+
+
+def test_gateway_match_resumes_with_tokens_that_have_turned_hot(spark, sliced, tmp_path, out):
     tables = odd_tables()
-    for table, many, few in (
-        (LOG, "busy-log", "busy-gateway"), (GATEWAY, "busy-gateway", "busy-log")
-    ):
+    floods = ((LOG, "busy-log", "busy-gateway"), (GATEWAY, "busy-gateway", "busy-log"))
+    for table, many, few in floods:
         for number, row in enumerate(tables[table][:400]):
             row["token"] = few if number < 10 else many
 
-    data_dir = tmp_path / "in"
-    for start, end in [(dt.datetime.min, at("04-11 11:00")), (at("04-11 11:00"), dt.datetime.max)]:
+    data_dir = str(tmp_path / "in")
+    for part in (slice(395, None), slice(395)):
         for table in (LOG, GATEWAY):
-            add_file(data_dir, table, [r for r in tables[table] if start <= r["loaded_at"] < end])
-        so_far = gateway_match.run(spark, str(data_dir), out)
+            add_file(data_dir, table, tables[table][part])
+        so_far = gateway_match.run(spark, data_dir, out)
         assert_matches_sql(so_far, data_dir, "stream_gateway_match")
 
-    given_up = spark.read.parquet(f"{out}/gateway_match/settled").where(
-        "response_loaded_at IS NULL"
-    )
-    assert given_up.count() > so_far.where("response_loaded_at IS NULL").count() / 2
+
+def test_batch_folders_are_merged_and_a_replay_doubles_nothing(spark, out, monkeypatch):
+    monkeypatch.setattr(runner, "_FOLDERS_PER_MERGE", 2)
+    for batch_id in (0, 1, 2, 3, 3, 4, 5, 6):
+        stored = runner.append_batch(spark.range(batch_id, batch_id + 1), batch_id, out, "id")
+        assert sorted(row.id for row in stored.collect()) == list(range(batch_id + 1))
+    folders = {file.split("/")[-3] for file in stored.inputFiles()}
+    assert folders == {"batches-0-to-3", "batches-4-to-5", "batches-6-to-6"}
 
 
 def test_a_late_row_joins_two_sessions_and_withdraws_an_alert(spark, tmp_path, out):
@@ -99,9 +115,12 @@ def test_decisive_rows_give_the_same_outcomes_after_more_arrive(spark, sliced, t
         log.append(txn(f"late{number}", number // 2, clock, kind, amount, "ApplePay", kind == 0))
 
     shop = read_shop(spark, write_tables(tmp_path, payment_transactions=log))
-    rows = classify(shop.log, shop.gateway).select(*CLASSIFIED_COLUMNS, "method_no")
+    rows = materialize(classify(shop.log, shop.gateway).select(*CLASSIFIED_COLUMNS, "method_no"))
     window, is_late = order_window(shop.log), F.col("txn_id").startswith("late")
-    decisive = traffic_lights.decisive_rows(rows.where(~is_late), window)
+    decisive = traffic_lights.decisive_rows(rows.where(~is_late))
+    with settings(spark, {HOT_GROUP_ROWS: 10**9}):
+        unsliced = traffic_lights.decisive_rows(rows.where(~is_late))
+    assert_same_rows(decisive.select("txn_id").collect(), unsliced.select("txn_id").collect())
     fewer = materialize(decisive.union(rows.where(is_late)))
 
     def outcomes_of(classified):

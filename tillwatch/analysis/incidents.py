@@ -72,7 +72,9 @@ def provider_outage_windows(log: DataFrame, gateway: DataFrame, min_orders: int
     return outages.join(affected, ["provider", "outage"]).drop("outage")
 
 
-def drop_root_cause_search(attempts: DataFrame, day: dt.date, max_segments: int = 5) -> DataFrame:
+def drop_root_cause_search(
+    log: DataFrame, gateway: DataFrame, day: dt.date, max_segments: int = 5
+) -> DataFrame:
     """The few segments that best explain the failures of ``day`` beyond those of the week before.
 
     A segment fixes or leaves free the method, type, amount band and quarter of the day. Spark
@@ -88,7 +90,8 @@ def drop_root_cause_search(attempts: DataFrame, day: dt.date, max_segments: int
     on_day = F.to_date("txn_time") == day
     tests = (on_day, on_day & failed, ~on_day, ~on_day & failed)
     counts = F.struct(*(F.count_if(test).alias(name) for name, test in zip(_SEGMENT_COUNTS, tests)))
-    recent = attempts.where(enrich.dated_within((day - dt.timedelta(rules.BASELINE_DAYS), day)))
+    log = log.where(enrich.dated_within((day - dt.timedelta(rules.BASELINE_DAYS), day)))
+    recent = payment_attempts(log, enrich.responses_to(log, gateway))
     cells = {tuple(key): row.asDict() for key, row in recent.groupBy(traits).agg(counts).collect()}
 
     picks = []
@@ -99,7 +102,7 @@ def drop_root_cause_search(attempts: DataFrame, day: dt.date, max_segments: int
         cells = {
             cell: counts for cell, counts in cells.items() if segment not in _segments_of(cell)
         }
-    return attempts.sparkSession.createDataFrame(pa.Table.from_pylist(picks, _CAUSES_SCHEMA))
+    return log.sparkSession.createDataFrame(pa.Table.from_pylist(picks, _CAUSES_SCHEMA))
 
 
 def _segments_of(cell: tuple[str, ...]) -> list[tuple[str, ...]]:

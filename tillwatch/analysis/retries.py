@@ -27,7 +27,8 @@ _ODDS_SCHEMA = pa.schema(
 def retry_success_curve(log: DataFrame, gateway: DataFrame, longest_run: int = 10) -> DataFrame:
     """Success by the number of failures in a row before the attempt; longer runs share one row."""
     window = attempt_window(log, "txn_type")
-    rows = window.annotate(payment_attempts(log, gateway), position=sum_before(F.lit(1)))
+    rows = payment_attempts(log, gateway, window.hot_join_keys).drop("token")
+    rows = window.annotate(rows, position=sum_before(F.lit(1)))
     restart = F.when(~is_true(~F.col("succeeded")), F.col("position") + 1)
     rows = window.annotate(rows, run_start=max_before(restart))
     run = F.col("position") - F.coalesce("run_start", F.lit(0))

@@ -60,8 +60,9 @@ def delta_significance(rates: DataFrame, critical_z: float = 1.96) -> DataFrame:
 def site_part_traffic_lights(funnels: DataFrame, orders: DataFrame) -> DataFrame:
     """Grade each funnel's overall rate per part of the site; orders without one form a part."""
     placed = funnels.dropna(subset="first_date").join(site_parts(orders), "order_id", "left")
+    paid = F.col("attempted") & F.col("success")
     daily = placed.groupBy("first_date", "funnel", "site_part").agg(
-        *named(attempts=F.count_if("attempted"), successes=F.count_if("success"))
+        *named(attempts=F.count_if("attempted"), successes=F.count_if(paid))
     )
     return grade_days(with_rate(daily), "funnel", "site_part").drop("successes")
 

@@ -26,7 +26,8 @@ def try_cohort_conversion(log: DataFrame, gateway: DataFrame) -> DataFrame:
     shipping = (stage == rules.CAPTURE_SHIPPING) & (time >= F.col("authorized_at"))
     final = stage.isin(rules.CAPTURE_FOLLOW_UP, rules.FORCE_CAPTURE)
     capture = final & (time >= F.col("shipped_at"))
-    rows = enrich.classify(candidates, gateway)
+    rows = enrich.classify(candidates, gateway, window.hot_join_keys)
+    rows = rows.select(*enrich.CLASSIFIED_COLUMNS)
     rows = window.annotate(rows, authorized_at=group_min(paid_at(is_auth())))
     rows = window.annotate(rows, shipped_at=group_min(paid_at(shipping)))
     orders = rows.groupBy("order_id", "authorized_at", "shipped_at").agg(
@@ -81,8 +82,9 @@ def modified_auth_recovery(log: DataFrame, gateway: DataFrame) -> DataFrame:
 def auth_capture_match(log: DataFrame, gateway: DataFrame) -> DataFrame:
     """Match each paid TRY receipt to the last approved auth before it, and flag what exceeds it."""
     window = attempt_window(log)
+    attempts = payment_attempts(log, gateway, window.hot_join_keys).drop("token")
     rows = window.annotate(
-        payment_attempts(log, gateway).where(is_auth() | F.col("succeeded")),
+        attempts.where(is_auth() | F.col("succeeded")),
         has_auth=group_max(is_auth()),
         paid_before=sum_before(F.when(is_receipt(), F.col("amount"))),
     )

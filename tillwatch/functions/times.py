@@ -20,11 +20,6 @@ def seconds_between(start: Column, end: Column) -> Column:
     return (end - start).cast("decimal(18,6)")
 
 
-def utc_instant(time: Column) -> Column:
-    """The same moment as a ``timestamp``, the only type that can carry a watermark."""
-    return F.timestamp_seconds(seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), time))
-
-
 def whole_minutes_between(start: Column, end: Column) -> Column:
     """Completed minutes from ``start`` to ``end``: 20 minutes and 59 seconds give 20."""
     return (end - start).cast("interval minute").cast("bigint")

@@ -73,9 +73,12 @@ def publish_scorecard(report: DataFrame, output_dir: str, report_date: dt.date)
         {"report_date": F.lit(report_date), "position": F.monotonically_increasing_id()}
     )
     rows = scorecard.normalize_periods(dated, keys, F.col("position"))
-    (missing,) = rows.agg(scorecard.missing_periods()).first()
-    if missing:
+    # Four rows at most, one for each required period, from which all three outputs are made.
+    required = rows.where(F.col("period").isin(scorecard.REQUIRED_PERIODS)).toArrow()
+    found = required["period"].to_pylist()
+    if missing := [period for period in scorecard.REQUIRED_PERIODS if period not in found]:
         raise IncompleteReportError(f"the report of {report_date} lacks: {', '.join(missing)}")
+    rows = report.sparkSession.createDataFrame(required).coalesce(1)
     headlines, bulletin = scorecard.funnel_headlines(rows, keys), bulletins(rows, keys)
     partition_writer(headlines, "report_date").parquet(f"{output_dir}/headlines")
     partition_writer(bulletin, "report_date").parquet(f"{output_dir}/bulletin")

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators import change_feed, enrich, gateway_export
-from tillwatch.operators.keyed import as_merge, differences, having_keys
+from tillwatch.operators.keyed import as_merge, differences
+from tillwatch.operators.narrowing import having_keys
+from tillwatch.operators.orders import order_traits, with_orders_of
 from tillwatch.operators.outcomes import OUTCOME_KEY, by_method, order_funnels
 from tillwatch.sources import schemas
 from tillwatch.sources.scratch import materialize
@@ -77,28 +79,39 @@ def stored_outcomes(spark: SparkSession, output_dir: str) -> StoredTable:
 def refresh_order_outcomes(
     spark: SparkSession, data_dir: str, output_dir: str, cutoff: dt.datetime | None = None
 ) -> DataFrame:
-    """Update the stored outcomes of the orders that new transactions or responses touch.
+    """Update the stored outcomes of the orders that new rows in any of the four tables touch.
 
     Returns what changed. A first run begins by storing the outcomes of what arrived before
-    ``cutoff``, by default of everything. The order tables carry no arrival times, so an edit to
-    them shows only once its order is touched again.
+    ``cutoff``, by default of everything. The order tables carry no arrival times, so what they
+    said is stored too, and an edit to them is found by comparing.
     """
     orders, recurring = scan_orders(spark, data_dir), scan_recurring_orders(spark, data_dir)
     shop = Shop(*read_arrivals(spark, data_dir), orders, recurring)
     table, end = stored_outcomes(spark, output_dir), _end_of_arrivals(shop)
-    if not table.exists():
+    traits = order_traits(orders, recurring).withColumn("holds", F.lit(True))
+    known_traits = StoredTable(spark, f"{output_dir}/order_traits", ["order_id", "trait"])
+    if not (table.exists() and known_traits.exists()):
         cutoff = min(cutoff or end, end)
         early = _arrived_before(cutoff)
         known = shop._replace(log=shop.log.where(early), gateway=shop.gateway.where(early))
         table.replace(by_method(order_funnels(known)), cutoff.strftime(_PROGRESS_LABEL))
+        known_traits.replace(traits, "traits")
 
     start = dt.datetime.strptime(table.last_label(), _PROGRESS_LABEL)
-    touched = materialize(_touched_orders(shop, ~_arrived_before(start)))
-    history = materialize(having_keys(enrich.try_candidates(shop.log), touched))
-    current = by_method(order_funnels(shop._replace(log=history)))
+    edits = materialize(differences(known_traits.read(), traits, known_traits.keys))
+    arrivals = _touched_orders(shop, ~_arrived_before(start))
+    touched = materialize(arrivals.union(edits.select("order_id")).distinct())
+    history = materialize(having_keys(enrich.try_candidates(shop.log), touched, "txn_id"))
+    part = shop._replace(log=history, gateway=enrich.responses_to(history, shop.gateway))
+    current = by_method(order_funnels(with_orders_of(part, touched)))
     changes = materialize(differences(having_keys(table.read(), touched), current, OUTCOME_KEY))
-    if end > start:
-        table.merge(as_merge(changes), end.strftime(_PROGRESS_LABEL))
+
+    # The outcomes go first: until the traits follow, a rerun finds the same edits.
+    edited = not edits.isEmpty()
+    if end > start or edited:
+        table.merge(as_merge(changes), max(start, end).strftime(_PROGRESS_LABEL))
+    if edited:
+        known_traits.merge(as_merge(edits), "traits")
     return changes
 
 
@@ -115,6 +128,7 @@ def _end_of_arrivals(shop: Shop) -> dt.datetime:
 
 def _touched_orders(shop: Shop, is_new: Column) -> DataFrame:
     """Orders with a new transaction, or with any transaction that has a new response."""
-    answered = shop.gateway.where(is_new).select("token", F.lit(True).alias("answered")).distinct()
-    rows = enrich.join_gateway(enrich.try_candidates(shop.log), answered)
-    return rows.where(is_new | F.col("answered")).select("order_id").distinct()
+    log = enrich.try_candidates(shop.log)
+    tokens = shop.gateway.where(is_new).select("token").dropna()
+    answered = having_keys(log.select("txn_id", "order_id", "token"), tokens, "txn_id")
+    return log.where(is_new).select("order_id").union(answered.select("order_id"))

@@ -21,7 +21,8 @@ def attempts_with_past(log: DataFrame, gateway: DataFrame, orders: DataFrame) ->
     Attempts sent at the same instant know nothing of each other. They all take the past of the
     first of them.
     """
-    attempts, window = payment_attempts(log, gateway).drop("token"), attempt_window(log)
+    window = attempt_window(log)
+    attempts = payment_attempts(log, gateway, window.hot_join_keys).drop("token")
     last = F.struct("txn_time", "txn_type", "amount", "pmt_method", "succeeded", "fraud_flag")
     rows = window.annotate(
         attempts,

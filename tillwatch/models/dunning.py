@@ -11,6 +11,7 @@ from tillwatch.models import classifier
 from tillwatch.models.classifier import trait, word_traits
 from tillwatch.operators.attempts import payment_attempts
 from tillwatch.operators.enrich import is_decline
+from tillwatch.operators.hot_groups import hot_keys
 from tillwatch.operators.keyed import look_up
 from tillwatch.operators.orders import site_parts
 from tillwatch.sources.tables import Shop
@@ -23,7 +24,8 @@ def failed_billings(shop: Shop) -> DataFrame:
 
     The wording of the decline matters most: a closed account never recovers, a low balance often.
     """
-    billed = billed_orders(payment_attempts(shop.log, shop.gateway), shop.recurring)
+    hot = hot_keys(shop.log, "token")
+    billed = billed_orders(payment_attempts(shop.log, shop.gateway, hot), shop.recurring)
     declines = shop.gateway.where(is_decline())
     messages = declines.groupBy("token").agg(F.min("message").alias("message"))
     unpaid = (
@@ -31,7 +33,7 @@ def failed_billings(shop: Shop) -> DataFrame:
         .join(site_parts(shop.orders), "order_id", "left")
         .withColumn("token", F.col("first_charge.token"))
     )
-    explained = look_up(unpaid, messages, "token", spread_by="order_id")
+    explained = look_up(unpaid, messages, "token", spread_by="order_id", hot=hot)
 
     charge = F.col("first_charge")
     facts = F.array(

@@ -12,6 +12,7 @@ from tillwatch.functions.columns import array_sum, named
 from tillwatch.functions.text import distinct_words, message_pattern
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.enrich import is_decline
+from tillwatch.operators.hot_groups import hot_keys, look_up_skewed
 from tillwatch.operators.keyed import look_up
 from tillwatch.sources.scratch import materialize
 
@@ -27,7 +28,7 @@ def decline_message_clusters(gateway: DataFrame, min_similarity: float = 0.6) ->
     wordings = materialize(_wordings(gateway))
     links = _links(materialize(_word_vectors(wordings)), min_similarity)
     members = wordings.join(connected_components(links), F.col("rank") == F.col("node"), "left")
-    members = members.withColumn("component", F.coalesce("component", "rank"))
+    members = materialize(members.withColumn("component", F.coalesce("component", "rank")))
     totals = {
         "family_patterns": F.count("*"),
         "family_declines": F.sum("declines"),
@@ -36,7 +37,7 @@ def decline_message_clusters(gateway: DataFrame, min_similarity: float = 0.6) ->
     families = members.groupBy("component").agg(
         *named(family=F.min_by("pattern", "rank"), **totals)
     )
-    return look_up(members, families, "component", spread_by="rank").select(
+    return look_up_skewed(members, families, "component", spread_by="rank").select(
         "family", "pattern", "declines", "first_seen", "last_seen", *totals
     )
 
@@ -69,7 +70,7 @@ def _word_vectors(wordings: DataFrame) -> DataFrame:
     rarity = words.groupBy("word").agg(F.log1p(wordings.count() / F.count("*")).alias("rarity"))
     entry = F.struct("word", F.col("weight") * F.col("rarity"))
     return (
-        look_up(words, rarity, "word", spread_by="rank")
+        look_up_skewed(words, rarity, "word", spread_by="rank")
         .groupBy("rank")
         .agg(F.map_from_entries(F.sort_array(F.collect_list(entry))).alias("vector"))
     )
@@ -79,12 +80,14 @@ def _links(vectors: DataFrame, min_similarity: float) -> DataFrame:
     """Each wording with the most similar leader that outranks it, if one is similar enough."""
     uses = vectors.select("rank", F.explode(F.map_keys("vector")).alias("word"))
     leaders = uses.groupBy("word").agg(F.min("rank").alias("leader"))
-    pairs = look_up(uses, leaders, "word", spread_by="rank").where(F.col("leader") < F.col("rank"))
+    led = look_up_skewed(uses, leaders, "word", spread_by="rank").select("rank", "leader")
+    pairs = materialize(led.where(F.col("leader") < F.col("rank")).distinct())
     compared = look_up(
-        pairs.select("rank", "leader").distinct().join(vectors, "rank"),
+        pairs.join(vectors, "rank"),
         vectors.toDF("leader", "leader_vector"),
         "leader",
         spread_by="rank",
+        hot=hot_keys(pairs, "leader"),
     ).withColumn("similarity", _cosine(F.col("vector"), F.col("leader_vector")))
     closest = F.min_by("leader", F.struct(-F.col("similarity"), "leader")).alias("leader")
     return compared.where(F.col("similarity") >= min_similarity).groupBy("rank").agg(closest)

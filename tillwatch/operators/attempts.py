@@ -38,10 +38,10 @@ def _token_summaries(gateway: DataFrame) -> DataFrame:
     return tokens.agg(*(F.max(test).alias(name) for name, test in tests.items()))
 
 
-def payment_attempts(log: DataFrame, gateway: DataFrame) -> DataFrame:
+def payment_attempts(log: DataFrame, gateway: DataFrame, hot: enrich.HotTokens = None) -> DataFrame:
     """The log's attempts with ``pmt_method``, ``succeeded`` and ``fraud_flag``."""
     succeeded = settled_outcome(*map(F.col, response_kinds()))
-    return enrich.join_gateway(attempt_rows(log), _token_summaries(gateway)).select(
+    return enrich.join_gateway(attempt_rows(log), _token_summaries(gateway), hot).select(
         "txn_id",
         "order_id",
         "txn_time",
@@ -60,8 +60,9 @@ def attempt_window(log: DataFrame, *more_keys: str) -> SlicedWindow:
 
 def numbered_attempts(log: DataFrame, gateway: DataFrame) -> DataFrame:
     """``payment_attempts`` with ``attempt_no``, counting from 1 within an order and type."""
-    attempts = payment_attempts(log, gateway)
-    counted = attempt_window(log, "txn_type").annotate(attempts, earlier=sum_before(F.lit(1)))
+    window = attempt_window(log, "txn_type")
+    attempts = payment_attempts(log, gateway, window.hot_join_keys)
+    counted = window.annotate(attempts, earlier=sum_before(F.lit(1)))
     return counted.select(*attempts.columns, (F.col("earlier") + 1).alias("attempt_no"))
 
 

@@ -12,14 +12,17 @@ from tillwatch.functions.rates import delta_pp, status_of, success_rate, trend_o
 def order_counts() -> dict[str, Column]:
     """For each count behind the rates, the test that a row of ``order_funnels`` must pass.
 
-    A method's success needs no attempt by that method: a lowered PayPal auth that rescues a
-    declined card can lift PayPal's rate above 100.
+    Overall, a success needs an attempt. A method's success needs none by that method: a lowered
+    PayPal auth that rescues a declined card can lift PayPal's rate above 100.
     """
-    tests = {"orders": F.lit(True)}
-    for metric in rules.METRICS:
-        prefix = "" if metric == rules.OVERALL else f"{metric}_"
-        tests[f"{metric}_attempts"] = F.col(f"{prefix}attempted")
-        tests[f"{metric}_successes"] = F.col(f"{prefix}success")
+    tests = {
+        "orders": F.lit(True),
+        f"{rules.OVERALL}_attempts": F.col("attempted"),
+        f"{rules.OVERALL}_successes": F.col("attempted") & F.col("success"),
+    }
+    for metric in rules.METHOD_OF_METRIC:
+        tests[f"{metric}_attempts"] = F.col(f"{metric}_attempted")
+        tests[f"{metric}_successes"] = F.col(f"{metric}_success")
     return tests
 
 

@@ -1,6 +1,7 @@
 """The daily report: success rates of the four funnels in four periods, for one day or for many."""
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,37 +24,41 @@ from tillwatch.sources.schemas import REPORT_MEASURES
 from tillwatch.sources.tables import Shop
 
 
-def daily_funnel_report(shop: Shop, as_of: dt.date) -> DataFrame:
+def daily_funnel_report(
+    shop: Shop, as_of: dt.date, funnels: Sequence[rules.Funnel] = rules.FUNNELS
+) -> DataFrame:
     """One row per period with each funnel's attempted orders and success rates.
 
     An order counts in every period that contains its first date. The TRY funnels see the whole
     log, so a retry made today changes yesterday's rate; BUY and SUB see only the reported days.
+    Funnels that are not among ``funnels`` are null, and what only they need is not read.
     """
     periods = periods_as_of(shop.log.sparkSession, as_of)
-    counts = daily_counts(reported_funnels(shop, as_of))
+    counts = daily_counts(reported_funnels(shop, as_of, funnels))
     return _assemble(tag_periods(counts, periods)).drop("report_date")
 
 
-def reported_funnels(shop: Shop, as_of: dt.date) -> DataFrame:
+def reported_funnels(
+    shop: Shop, as_of: dt.date, funnels: Sequence[rules.Funnel] = rules.FUNNELS
+) -> DataFrame:
     """The rows of ``order_funnels`` that a run on ``as_of`` reports."""
     bounds = period_bounds(as_of)
-    recent, old_starts = _split_log(shop.log, bounds[0])
-    parts = outcomes.log_contributions(recent, shop.gateway, staging.is_purchase(bounds))
-    orders = outcomes.fold(parts.unionByName(old_starts, allowMissingColumns=True), "order_id")
-    funnels = outcomes.split_into_funnels(orders, shop.orders, shop.recurring)
-    return funnels.where(F.col("first_date").between(*bounds))
+    if outcomes.includes_try(funnels):
+        recent, old_starts = enrich.split_log(shop.log, bounds[0])
+    else:
+        recent, old_starts = enrich.split_log(enrich.purchase_candidates(shop.log, bounds), None)
+    gateway = enrich.responses_to(recent, shop.gateway)
+    parts = outcomes.log_contributions(recent, gateway, staging.is_purchase(bounds))
 
+    began_within = F.to_date("began").between(*bounds) | F.isnotnull("purchase_began")
+    orders = outcomes.fold(_with_old_starts(parts, old_starts), "order_id").where(began_within)
+    rows = outcomes.keep_first_attempts(outcomes.split_into_funnels(orders, shop, funnels=funnels))
+    return rows.where(F.col("first_date").between(*bounds))
 
-def _split_log(log: DataFrame, first_day: dt.date | None) -> tuple[DataFrame, DataFrame]:
-    """The log without the rows before ``first_day``, and the one contribution that those make.
 
-    All that they can say is that their TRY order began too early to count. So years of history
-    cost a scan of order ids and times, and only recent rows are joined and sorted.
-    """
-    old = enrich.dated_before(first_day) if first_day else F.lit(False)
-    began = F.col("txn_time").alias("began")
-    old_starts = enrich.try_candidates(log).where(old).select("order_id", began)
-    return log.where(~old | F.col("txn_time").isNull()), old_starts
+def _with_old_starts(parts: DataFrame, old_starts: DataFrame) -> DataFrame:
+    began = old_starts.withColumnRenamed("txn_time", "began")
+    return parts.unionByName(began, allowMissingColumns=True)
 
 
 def _assemble(tagged_counts: DataFrame) -> DataFrame:
@@ -95,13 +100,13 @@ def replay_reports(shop: Shop, first_date: dt.date | None = None) -> DataFrame:
 
 def _funnels_day_by_day(shop: Shop, first_day: dt.date | None) -> DataFrame:
     """``order_funnels`` per view of the log, as they stood from ``since`` to before ``until``."""
-    recent, old_starts = _split_log(shop.log.where(F.col("txn_time").isNotNull()), first_day)
-    candidates = enrich.try_candidates(recent)
-    window = staging.order_window(_once_per_view(candidates, enrich.is_receipt()), "seen_from")
-    classified = enrich.classify(candidates, shop.gateway)
+    recent, old_starts = enrich.split_log(shop.log.where(F.isnotnull("txn_time")), first_day)
+    gateway = enrich.responses_to(recent, shop.gateway) if first_day else shop.gateway
+    window = staging.order_window(_once_per_view(recent, enrich.is_receipt()), "seen_from")
+    classified = enrich.classify(recent, gateway, window.hot_join_keys)
     views = _once_per_view(classified, staging.is_purchase())
     parts = outcomes.contributions(views, window, F.col("seen_from").isNotNull())
-    parts = parts.unionByName(old_starts, allowMissingColumns=True)
+    parts = _with_old_starts(parts, old_starts)
 
     # With one row per day, the calendar bounds even the largest order.
     days = outcomes.fold(parts, *window.keys, F.to_date("began").alias("since"))
@@ -110,9 +115,8 @@ def _funnels_day_by_day(shop: Shop, first_day: dt.date | None) -> DataFrame:
         {name: combine(name).over(so_far) for name, combine in outcomes.FOLDS.items()}
         | {"until": F.lead("since").over(so_far)}
     )
-    return outcomes.split_into_funnels(
-        states, shop.orders, shop.recurring, "seen_from", "since", "until"
-    )
+    funnels = outcomes.split_into_funnels(states, shop, "seen_from", "since", "until")
+    return outcomes.keep_first_attempts(funnels)
 
 
 def _once_per_view(rows: DataFrame, purchase: Column) -> DataFrame:

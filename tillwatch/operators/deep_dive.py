@@ -12,10 +12,11 @@ from tillwatch.functions.times import business_time
 from tillwatch.operators import enrich, staging
 from tillwatch.operators.counts import daily_counts, daily_rates, traffic_lights
 from tillwatch.operators.enrich import is_auth, is_paypal, is_receipt
-from tillwatch.operators.outcomes import counts_as_attempt, try_funnels
+from tillwatch.operators.outcomes import contributions, counts_as_attempt, fold_try_funnels
 from tillwatch.operators.periods import (
     comparison_periods,
     per_period,
+    period_bounds,
     periods_as_of,
     sort_periods,
     tag_periods,
@@ -30,7 +31,10 @@ def try_order_diagnosis(log: DataFrame, gateway: DataFrame) -> DataFrame:
     A flag is null when the order has no row of the kind it speaks of. PayPal's original and
     lowered auths count alike here, so no flag depends on row order and one aggregation does.
     """
-    rows = enrich.classify(enrich.try_candidates(log), gateway)
+    return _diagnose(enrich.classify(enrich.try_candidates(log), gateway))
+
+
+def _diagnose(rows: DataFrame) -> DataFrame:
     began = F.to_date(business_time(F.min("txn_time")))
     return (
         rows.withColumn("stage", staging.labelled_try_stage())
@@ -119,6 +123,18 @@ def deep_dive_counts(diagnosis: DataFrame, periods: DataFrame) -> DataFrame:
     return per_period(tagged, *(F.sum(name).alias(name) for name in flags))
 
 
+def reported_counts(
+    log: DataFrame, gateway: DataFrame, as_of: dt.date, week_label: str = rules.LAST_WEEK.label
+) -> DataFrame:
+    """The ``deep_dive_counts`` of a run on ``as_of``, joining only the reported days."""
+    # A business day begins on the UTC day before.
+    first_day = period_bounds(as_of)[0] - dt.timedelta(days=1)
+    recent, old_starts = enrich.split_log(log, first_day)
+    rows = enrich.classify(recent, enrich.responses_to(recent, gateway))
+    diagnosis = _diagnose(rows.unionByName(old_starts, allowMissingColumns=True))
+    return deep_dive_counts(diagnosis, periods_as_of(log.sparkSession, as_of, week_label))
+
+
 def _deep_dive_report(counts: DataFrame) -> DataFrame:
     def share(part: str, whole: str) -> Column:
         return success_rate(F.col(part), F.col(whole))
@@ -142,17 +158,22 @@ def _deep_dive_report(counts: DataFrame) -> DataFrame:
 
 def try_deep_dive(log: DataFrame, gateway: DataFrame, as_of: dt.date) -> DataFrame:
     """Four rows, yesterday first. ``SPL_`` columns describe the gateway and ``PP_`` ones PayPal."""
-    periods = periods_as_of(log.sparkSession, as_of, rules.DEEP_DIVE_WEEK_LABEL)
-    counts = deep_dive_counts(try_order_diagnosis(log, gateway), periods)
+    counts = reported_counts(log, gateway, as_of, rules.DEEP_DIVE_WEEK_LABEL)
     return sort_periods(_deep_dive_report(counts).drop("report_date"))
 
 
 def flagged_try_deep_dive(log: DataFrame, gateway: DataFrame) -> DataFrame:
     """For each day that a TRY funnel was red, the deep dive's rates against the week before."""
-    lights = traffic_lights(daily_rates(daily_counts(try_funnels(log, gateway))))
+    candidates = enrich.try_candidates(log)
+    window = staging.order_window(candidates)
+    rows = enrich.classify(candidates, gateway, window.hot_join_keys)
+    rows = materialize(rows.select(*enrich.CLASSIFIED_COLUMNS, "method_no"))
+
+    funnels = fold_try_funnels(contributions(rows, window, F.lit(False)))
+    lights = traffic_lights(daily_rates(daily_counts(funnels)))
     red = lights.where((F.col("metric") == rules.OVERALL) & (F.col("status") == RED))
     red_days = materialize(red.select(F.col("first_date").alias("report_date")).distinct())
-    counts = deep_dive_counts(try_order_diagnosis(log, gateway), comparison_periods(red_days))
+    counts = deep_dive_counts(_diagnose(rows), comparison_periods(red_days))
     reports = _deep_dive_report(counts).withColumn("period", short_period_name(F.col("Period")))
     measures = [name for name in reports.columns if name.endswith("_Pct")]
     rates = reports.unpivot(["report_date", "period"], measures, "measure", "rate")

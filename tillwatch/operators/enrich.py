@@ -10,8 +10,11 @@ from tillwatch.functions.columns import built_once
 from tillwatch.functions.text import mentions
 from tillwatch.operators.hot_groups import hot_keys
 from tillwatch.operators.keyed import look_up, shuffle_partitions
+from tillwatch.operators.narrowing import narrowed
 
 DateRange = tuple[dt.date, dt.date]
+# The hashes of the log's hot tokens, where a sample has already shown them.
+HotTokens = list[int] | None
 
 CLASSIFIED_COLUMNS = (
     "txn_id",
@@ -80,6 +83,20 @@ def purchase_candidates(log: DataFrame, bounds: DateRange | None = None) -> Data
     return try_candidates(log).where(is_receipt() & dated_within(bounds))
 
 
+def split_log(log: DataFrame, first_day: dt.date | None) -> tuple[DataFrame, DataFrame]:
+    """The ``try_candidates`` not dated before ``first_day``, and the order and time of the others.
+
+    All that those can say is that their TRY order began too early to count. So years of history
+    cost a scan of a few narrow columns, and only recent rows are joined and sorted.
+    """
+    candidates = try_candidates(log)
+    starts = candidates.select("order_id", "txn_time")
+    if first_day is None:
+        return candidates, starts.where(F.lit(False))
+    recent = candidates.where(~dated_before(first_day) | F.isnull("txn_time"))
+    return recent, narrowed(starts.where(dated_before(first_day)), recent.select("order_id"))
+
+
 def closed_days(log: DataFrame, as_of: dt.date) -> DataFrame:
     """The log as it stood when ``as_of`` began: rows of that day and later are left out."""
     return log.where(dated_before(as_of))
@@ -116,13 +133,19 @@ def provider() -> Column:
     return F.when(is_paypal(), rules.PAYPAL).otherwise(rules.GATEWAY)
 
 
-def join_gateway(log: DataFrame, by_token: DataFrame) -> DataFrame:
+def responses_to(log: DataFrame, gateway: DataFrame) -> DataFrame:
+    """The gateway report without most responses that match nothing in ``log``, of whatever age."""
+    return narrowed(gateway, log.select("token").dropna())
+
+
+def join_gateway(log: DataFrame, by_token: DataFrame, hot: HotTokens = None) -> DataFrame:
     """Add ``pmt_method`` and a reduction of the gateway report; unanswered rows are kept.
 
     The method crosses the shuffle as ``method_no`` and gets its name afterwards.
     """
     rows = log.withColumn("method_no", method_number())
-    joined = look_up(rows, by_token, "token", spread_by="txn_id", hot=hot_keys(log, "token"))
+    hot = hot_keys(log, "token") if hot is None else hot
+    joined = look_up(rows, by_token, "token", spread_by="txn_id", hot=hot)
     return joined.withColumn("pmt_method", method_name(F.col("method_no")))
 
 
@@ -164,19 +187,21 @@ def _unpacked() -> dict[str, Column]:
     }
 
 
-def classify(log: DataFrame, gateway: DataFrame) -> DataFrame:
+def classify(log: DataFrame, gateway: DataFrame, hot: HotTokens = None) -> DataFrame:
     """One row per transaction and different response to it, with the ``CLASSIFIED_COLUMNS``.
 
     Gateway labels that no rule looks at all read ``other``.
     """
-    return resolve_success(join_gateway(log, _packed_responses(gateway)).withColumns(_unpacked()))
+    joined = join_gateway(log, _packed_responses(gateway), hot)
+    return resolve_success(joined.withColumns(_unpacked()))
 
 
-def classify_verbatim(log: DataFrame, gateway: DataFrame) -> DataFrame:
+def classify_verbatim(log: DataFrame, gateway: DataFrame, hot: HotTokens = None) -> DataFrame:
     """Like ``classify``, for listings: labels stay as they are, and ``copies`` counts repeats."""
     responses = _responses(gateway)
     counted = responses.groupBy(responses.columns).agg(F.count("*").alias("copies"))
-    return resolve_success(join_gateway(log, counted).fillna({"fraud_flag": False, "copies": 1}))
+    joined = join_gateway(log, counted, hot)
+    return resolve_success(joined.fillna({"fraud_flag": False, "copies": 1}))
 
 
 def restore_copies(rows: DataFrame, gateway: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.operators.keyed import shuffle_partitions
+from tillwatch.operators.keyed import look_up, shuffle_partitions
 
 HOT_GROUP_ROWS = "spark.tillwatch.hotGroupRows"
 MAX_PICKS = 100_000
@@ -20,6 +20,8 @@ _MIN_PICKS = 256
 _MIN_PICKS_OF_HOT_GROUP = 4
 # Spark adds the partition number to a seed; far apart, the two random streams never coincide.
 _SAMPLE_SEED, _DRAW_SEED = 1, 1 << 32
+# ``xxhash64`` skips a null, which leaves its seed.
+_HASH_OF_NULL = 42
 
 
 class Pick(NamedTuple):
@@ -29,15 +31,13 @@ class Pick(NamedTuple):
     point: str
 
 
-def point(keys: Sequence[str], order: Sequence[str]) -> Column:
+def point(keys: Sequence[str], order: Sequence[str] = ()) -> Column:
     """Where a row stands: the hash of its group, then its position in the group."""
     return F.struct(F.xxhash64(*keys).alias("_group"), *order)
 
 
-def sample_hot_groups(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ()
-) -> list[Pick]:
-    """Random rows of the oversized groups; none if no group is oversized.
+def sample_hot_groups(rows: DataFrame, *points: Column) -> list[list[Pick]]:
+    """For each grouping, given as its ``point``, random rows of its oversized groups, in one pass.
 
     A group is oversized if it seems to hold more than ``spark.tillwatch.hotGroupRows`` rows and
     to fill a good part of a shuffle partition. One row is kept for each of a fixed number of
@@ -47,23 +47,39 @@ def sample_hot_groups(
     slots = min(max(_PICKS_PER_PARTITION * shuffle_partitions(rows), _MIN_PICKS), MAX_PICKS)
     fraction = min(_DRAWS_PER_HOT_GROUP / hot_rows, 1.0)
 
+    names = [f"point_{number}" for number in range(len(points))]
+    as_picks = (F.struct(f"{name}._group", F.to_json(name, EXACT_TIMES)) for name in names)
     filled = (
-        rows.sample(fraction, seed=_SAMPLE_SEED)
-        .select(point(keys, order).alias("point"), F.rand(_DRAW_SEED).alias("draw"))
+        rows.select(*(each.alias(name) for each, name in zip(points, names)))
+        .sample(fraction, seed=_SAMPLE_SEED)
+        .withColumn("draw", F.rand(_DRAW_SEED))
         .groupBy(F.floor(F.col("draw") * slots))
-        .agg(F.min_by("point", "draw").alias("point"), F.count("*").alias("draws"))
-        .select("draws", F.struct("point._group", F.to_json("point", EXACT_TIMES)).alias("pick"))
+        .agg(F.count("*").alias("draws"), *(F.min_by(name, "draw").alias(name) for name in names))
+        .select("draws", *(pick.alias(name) for pick, name in zip(as_picks, names)))
         .collect()
     )
     if not filled:
-        return []
-    picks = [Pick(*slot.pick) for slot in filled]
-    rows_per_pick = sum(slot.draws for slot in filled) / fraction / len(picks)
+        return [[] for _ in points]
+    rows_per_pick = sum(slot.draws for slot in filled) / fraction / len(filled)
     enough = max(_MIN_PICKS_OF_HOT_GROUP, hot_rows / rows_per_pick)
-    picks_of = Counter(pick.group for pick in picks)
-    return sorted({pick for pick in picks if picks_of[pick.group] >= enough})
+
+    def of_hot_groups(picks: list[Pick]) -> list[Pick]:
+        picks_of = Counter(pick.group for pick in picks)
+        return sorted({pick for pick in picks if picks_of[pick.group] >= enough})
+
+    return [of_hot_groups([Pick(*slot[name]) for slot in filled]) for name in names]
+
+
+def non_null_groups(picks: list[Pick]) -> list[int]:
+    """The ``xxhash64`` of each picked key but null."""
+    return sorted({pick.group for pick in picks} - {_HASH_OF_NULL})
 
 
 def hot_keys(rows: DataFrame, key: str) -> list[int]:
     """The ``xxhash64`` of each non-null value of ``key`` whose group is oversized."""
-    return sorted({pick.group for pick in sample_hot_groups(rows.select(key).dropna(), [key])})
+    return non_null_groups(*sample_hot_groups(rows, point([key])))
+
+
+def look_up_skewed(rows: DataFrame, lookup: DataFrame, key: str, spread_by: str) -> DataFrame:
+    """``look_up``, after a sample of ``rows`` has shown which keys to salt."""
+    return look_up(rows, lookup, key, spread_by, hot_keys(rows, key))

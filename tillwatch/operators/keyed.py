@@ -25,7 +25,7 @@ def look_up(
     lookup = lookup.withColumnRenamed(key, "_key")
     own_lane, other_lane = F.xxhash64(own), F.xxhash64(other)
     if hot:
-        salts = _SALTS_PER_PARTITION * shuffle_partitions(rows)
+        salts = salt_count(rows)
         every_salt = F.when(other_lane.isin(hot), F.sequence(F.lit(0), F.lit(salts - 1)))
         lookup = lookup.withColumn("_salt", F.explode_outer(every_salt))
         own_lane = F.xxhash64(own, F.when(own_lane.isin(hot), F.pmod(F.hash(spread_by), salts)))
@@ -41,6 +41,11 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def salt_count(rows: DataFrame) -> int:
+    """Into how many pieces a hot key of ``rows`` is cut, for them to fall evenly on all tasks."""
+    return _SALTS_PER_PARTITION * shuffle_partitions(rows)
+
+
 def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """A join on ``keys`` in which null matches null. The key columns returned are the left's."""
     aliases = {key: f"_right_{key}" for key in keys}
@@ -49,11 +54,6 @@ def join_nulls_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how
     return joined.drop(*aliases.values())
 
 
-def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with some row of ``keys`` on all its columns."""
-    return join_nulls_equal(rows, keys.distinct(), keys.columns, "left_semi")
-
-
 def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that agree with no row of ``keys`` on all its columns."""
     return join_nulls_equal(rows, keys, keys.columns, "left_anti")

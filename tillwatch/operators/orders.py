@@ -4,6 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch import rules
+from tillwatch.operators.narrowing import narrowed
+from tillwatch.sources.tables import Shop
+
+
+def with_orders_of(shop: Shop, order_ids: DataFrame) -> Shop:
+    """The shop with its two order tables rid of most orders that are not among ``order_ids``."""
+    return shop._replace(
+        orders=narrowed(shop.orders, order_ids), recurring=narrowed(shop.recurring, order_ids)
+    )
 
 
 def subscription_orders(orders: DataFrame) -> DataFrame:
@@ -17,6 +26,12 @@ def first_attempt_orders(recurring: DataFrame) -> DataFrame:
     return recurring.where(F.col("attempts") == 1).select("order_id").dropna().distinct()
 
 
+def order_traits(orders: DataFrame, recurring: DataFrame) -> DataFrame:
+    """All that the funnels take from the two tables: one row per ``order_id`` and ``trait``."""
+    marked = subscription_orders(orders).select("order_id", F.lit("subscription").alias("trait"))
+    return marked.union(first_attempt_orders(recurring).select("order_id", F.lit("first_attempt")))
+
+
 def site_parts(orders: DataFrame) -> DataFrame:
     """Each order's ``site_part``; the highest, where the table lists several."""
     return orders.dropna().groupBy("order_id").agg(F.max("site_part").alias("site_part"))

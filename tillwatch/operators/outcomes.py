@@ -4,7 +4,7 @@ All four funnels come out of one aggregation by order. For each kind of charge,
 small integer with three bits per payment method, and an order's is the bitwise or of its rows'.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tillwatch import rules
 from tillwatch.functions.columns import built_once, named, rows_of
 from tillwatch.operators import enrich, staging
-from tillwatch.operators.enrich import DateRange
 from tillwatch.operators.orders import first_attempt_orders, subscription_orders
 from tillwatch.operators.sliced_window import SlicedWindow
 from tillwatch.sources.tables import Shop
 
 OUTCOME_KEY = ("funnel", "order_id", "pmt_method")
+TRY_FUNNELS = (rules.TRY_AUTH_FUNNEL, rules.TRY_SHIP_FUNNEL)
+PURCHASE_FUNNELS = (rules.BUY_FUNNEL, rules.SUB_FUNNEL)
 
 # How each column of ``contributions`` folds over the rows of an order.
 FOLDS: dict[str, Callable[[str], Column]] = {
@@ -44,24 +45,44 @@ def counts_as_attempt() -> Column:
     return (F.col("pmt_method") != rules.CREDIT_CARD) | F.col("succeeded") | ~F.col("fraud_flag")
 
 
-def order_funnels(shop: Shop, bounds: DateRange | None = None) -> DataFrame:
-    """One row per funnel and order, with ``first_date`` and whether it was attempted and paid.
+def order_funnels(shop: Shop) -> DataFrame:
+    """One row per funnel and order that counts, with ``first_date`` and how its payments went.
 
-    ``attempted`` and ``success`` count the order once across methods; a success needs an attempt.
-    ``CC_attempted``, ``CC_success`` and so on speak of one method, and are null if it was not used.
-    ``bounds`` limits the receipts that BUY and SUB see; the TRY funnels see the whole log.
+    ``attempted`` and ``success`` each hold if they do for any method, so an order with nothing but
+    a successful lowered auth has the second without the first. ``CC_attempted``, ``CC_success`` and
+    so on speak of one method, and are null if it was not used.
     """
-    parts = log_contributions(shop.log, shop.gateway, staging.is_purchase(bounds))
-    return split_into_funnels(fold(parts, "order_id"), shop.orders, shop.recurring)
+    return keep_first_attempts(all_order_funnels(shop))
+
+
+def all_order_funnels(shop: Shop, funnels: Sequence[rules.Funnel] = rules.FUNNELS) -> DataFrame:
+    """``order_funnels`` before the first-attempt rule, whose verdict is in ``in_report``."""
+    log = shop.log if includes_try(funnels) else enrich.purchase_candidates(shop.log)
+    parts = log_contributions(log, shop.gateway, staging.is_purchase())
+    return split_into_funnels(fold(parts, "order_id"), shop, funnels=funnels)
+
+
+def includes_try(funnels: Sequence[rules.Funnel]) -> bool:
+    """Whether any of the funnels needs auths and the whole history of its orders."""
+    return not set(funnels).isdisjoint(TRY_FUNNELS)
+
+
+def keep_first_attempts(funnels: DataFrame) -> DataFrame:
+    """Leave out the SUB orders without a first billing attempt, which are dunning retries."""
+    return funnels.where("in_report").drop("in_report")
 
 
 def try_funnels(log: DataFrame, gateway: DataFrame) -> DataFrame:
     """The TRY rows of ``order_funnels``, which need no order table, with when each ``began``."""
-    parts = log_contributions(log, gateway, F.lit(False))
-    return _unpack(fold(parts, "order_id"), _try_funnels(), "began")
+    return fold_try_funnels(log_contributions(log, gateway, F.lit(False)))
+
 
+def fold_try_funnels(parts: DataFrame) -> DataFrame:
+    """``try_funnels`` from ``contributions``."""
+    return _unpack(fold(parts, "order_id"), TRY_FUNNELS, "began")
 
-def by_method(funnels: DataFrame) -> DataFrame:
+
+def by_method(funnels: DataFrame, *kept: str) -> DataFrame:
     """Order outcomes: ``order_funnels`` as one row per funnel, order and method used."""
     methods = rows_of(
         named(
@@ -72,25 +93,44 @@ def by_method(funnels: DataFrame) -> DataFrame:
         )
         for metric, method in rules.METHOD_OF_METRIC.items()
     )
-    return funnels.select("funnel", "order_id", methods).where(F.col("attempted").isNotNull())
+    return funnels.select("funnel", "order_id", methods, *kept).where(F.isnotnull("attempted"))
+
+
+def purchase_outcomes(shop: Shop) -> DataFrame:
+    """The outcomes of every BUY and SUB order, and whether it is ``in_report``."""
+    return by_method(all_order_funnels(shop, PURCHASE_FUNNELS), "in_report")
 
 
-def log_contributions(log: DataFrame, gateway: DataFrame, purchase: Column) -> DataFrame:
-    """The ``contributions`` of a raw log, with ``order_id`` and nothing else."""
+def with_order_type(purchases: DataFrame) -> DataFrame:
+    """Put the ``order_type``, ``BUY`` or ``SUB``, in the place of a purchase's ``funnel``."""
+    order_type = F.when(F.col("funnel") == rules.SUB_FUNNEL.code, rules.SUB).otherwise(rules.BUY)
+    return purchases.withColumn("funnel", order_type).withColumnRenamed("funnel", "order_type")
+
+
+def log_contributions(
+    log: DataFrame, gateway: DataFrame, purchase: Column, *kept: str
+) -> DataFrame:
+    """The ``contributions`` of a raw log, with ``order_id`` and the columns in ``kept``."""
     candidates = enrich.try_candidates(log)
-    classified = enrich.classify(candidates, gateway)
-    parts = contributions(classified, staging.order_window(candidates), purchase)
-    return parts.select("order_id", *FOLDS)
+    window = staging.order_window(candidates)
+    classified = enrich.classify(candidates, gateway, window.hot_join_keys)
+    return contributions(classified, window, purchase, *kept).select("order_id", *kept, *FOLDS)
 
 
-def contributions(classified: DataFrame, window: SlicedWindow, purchase: Column) -> DataFrame:
-    """Add the columns of ``FOLDS``: what each row brings to its order, given the order's history.
+def contributions(
+    classified: DataFrame, window: SlicedWindow, purchase: Column, *kept: str
+) -> DataFrame:
+    """The columns of ``FOLDS``: what each row brings to its order, given the order's history.
 
     The bits are set from the labels before the shuffle, which keeps the rows narrow. History can
-    only take bits away: a lowered retry is no attempt, and an add-on is no main charge.
+    only take bits away: a lowered retry is no attempt, and an add-on is no main charge. The
+    window's columns and those in ``kept`` are carried along.
     """
     labelled = classified.withColumns({"purchase": purchase, "charge": _charge_bits()})
-    history = staging.order_history(labelled.withColumns(_labelled_bits()), window, purchase)
+    facts = ("txn_type", "amount", "succeeded", "pmt_method", "gateway_order_type")
+    carried = dict.fromkeys([*window.keys, *window.order, *facts, *kept])
+    narrow = labelled.select(*carried, *named(**_labelled_bits()))
+    history = staging.order_history(narrow, window, purchase)
     return history.withColumn("addon", staging.is_addon()).withColumns(_settled_parts())
 
 
@@ -135,53 +175,56 @@ def _bits(attempted: Column) -> Column:
     return F.call_function("shiftleft", flags, _BITS_PER_METHOD * F.col("method_no"))
 
 
-def fold(parts: DataFrame, *keys: Column | str) -> DataFrame:
+def fold(parts: DataFrame, *keys: Column | str, **aggregates: Column) -> DataFrame:
     """Combine ``contributions`` by ``keys``. A hot order is reduced before the shuffle."""
-    return parts.groupBy(*keys).agg(*(combine(name).alias(name) for name, combine in FOLDS.items()))
+    folds = {name: combine(name) for name, combine in FOLDS.items()}
+    return parts.groupBy(*keys).agg(*named(**folds, **aggregates))
 
 
 def split_into_funnels(
-    folded: DataFrame, orders: DataFrame, recurring: DataFrame, *kept: str
+    folded: DataFrame, shop: Shop, *kept: str, funnels: Sequence[rules.Funnel] = rules.FUNNELS
 ) -> DataFrame:
-    """Turn folded orders into ``order_funnels`` rows, carrying along the columns in ``kept``.
+    """Turn folded orders into ``all_order_funnels`` rows, carrying along the columns in ``kept``.
+
+    Of the shop's two order tables, only those that ``funnels`` need are read.
+    """
+    if not set(funnels).isdisjoint(PURCHASE_FUNNELS):
+        folded = folded.join(subscription_orders(shop.orders), "order_id", "left")
+    in_report = F.lit(True)
+    if rules.SUB_FUNNEL in funnels:
+        billed = first_attempt_orders(shop.recurring).withColumn("first_attempt", F.lit(True))
+        folded = folded.join(billed, "order_id", "left")
+        in_report = (F.col("funnel") != rules.SUB_FUNNEL.code) | F.isnotnull("first_attempt")
+    return _unpack(folded, funnels, *kept, in_report.alias("in_report"))
+
+
+@built_once
+def _memberships() -> dict[rules.Funnel, list[Column]]:
+    """Each funnel's bits and start time in a folded order.
 
-    Charges that the gateway left untyped are SUB in a marked order and BUY in any other. SUB
-    takes only orders with a first billing attempt, which leaves dunning retries out.
+    Charges that the gateway left untyped are SUB in a marked order and BUY in any other.
     """
-    billed = first_attempt_orders(recurring).withColumn("first_attempt", F.lit(True))
-    marked = folded.join(subscription_orders(orders), "order_id", "left")
-    known = marked.join(billed, "order_id", "left")
 
     def with_untyped(kind: str, applies: Column) -> Column:
         untyped = F.when(applies, F.col("untyped"))
         return F.coalesce(kind, F.lit(0)).bitwiseOR(F.coalesce(untyped, F.lit(0)))
 
-    buy = with_untyped("buy", F.isnull("mark"))
-    sub = F.when(F.col("first_attempt"), with_untyped("sub", F.isnotnull("mark")))
-    purchases = {
-        rules.BUY_FUNNEL: (buy, "purchase_began"),
-        rules.SUB_FUNNEL: (sub, "purchase_began"),
+    sources = {
+        rules.TRY_AUTH_FUNNEL: (F.col("auth"), "began"),
+        rules.TRY_SHIP_FUNNEL: (F.when(F.col("has_auth"), F.col("shipping")), "began"),
+        rules.BUY_FUNNEL: (with_untyped("buy", F.isnull("mark")), "purchase_began"),
+        rules.SUB_FUNNEL: (with_untyped("sub", F.isnotnull("mark")), "purchase_began"),
     }
-    return _unpack(known, _try_funnels() | purchases, *kept)
-
-
-def _try_funnels() -> dict[rules.Funnel, tuple[Column, str]]:
-    shipping = F.when(F.col("has_auth"), F.col("shipping"))
     return {
-        rules.TRY_AUTH_FUNNEL: (F.col("auth"), "began"),
-        rules.TRY_SHIP_FUNNEL: (shipping, "began"),
+        funnel: named(funnel=F.lit(funnel.code), bits=bits, start=F.col(start))
+        for funnel, (bits, start) in sources.items()
     }
 
 
-def _unpack(
-    folded: DataFrame, funnels: dict[rules.Funnel, tuple[Column, str]], *kept: str
-) -> DataFrame:
-    """A row for each funnel whose bits are not empty, given with the column of its start time."""
-    memberships = rows_of(
-        named(funnel=F.lit(funnel.code), bits=bits, start=F.col(start))
-        for funnel, (bits, start) in funnels.items()
-    )
-    rows = folded.select("order_id", *kept, memberships).where(F.col("bits") != 0)
+def _unpack(folded: DataFrame, funnels: Sequence[rules.Funnel], *kept: Column | str) -> DataFrame:
+    """A row for each of the funnels whose bits are not empty."""
+    memberships = rows_of(_memberships()[funnel] for funnel in funnels)
+    rows = folded.select("*", memberships).where(F.col("bits") != 0)
     first_date = F.to_date("start").alias("first_date")
     return rows.select("funnel", "order_id", *kept, first_date, *_flags())
 
@@ -191,8 +234,7 @@ def _flags() -> list[Column]:
     def has(mask: int) -> Column:
         return F.col("bits").bitwiseAND(mask) != 0
 
-    attempted = has(_ATTEMPTED * _EVERY_METHOD)
-    flags = {"attempted": attempted, "success": attempted & has(_SUCCESS * _EVERY_METHOD)}
+    flags = {"attempted": has(_ATTEMPTED * _EVERY_METHOD), "success": has(_SUCCESS * _EVERY_METHOD)}
     for number, metric in enumerate(rules.METHOD_OF_METRIC):
         shift = _BITS_PER_METHOD * number
         used = has(_PRESENT << shift)

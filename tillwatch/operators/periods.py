@@ -1,6 +1,7 @@
 """The report calendar: yesterday and the three overlapping periods it is compared with."""
 
 import datetime as dt
+from typing import TypeVar
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,12 +9,12 @@ from pyspark.sql import functions as F
 
 from tillwatch import rules
 from tillwatch.functions.columns import named, rows_of
-from tillwatch.operators.enrich import DateRange
 from tillwatch.sources.scratch import materialize
 
 PERIOD_COLUMNS = ("report_date", "period", "sort_order", "d_start", "d_end")
 
-_ONE_DAY = dt.timedelta(days=1)
+# The calendar works alike on the date of one run and on a column of dates.
+Day = TypeVar("Day", dt.date, Column)
 
 
 def business_today() -> dt.date:
@@ -21,20 +22,28 @@ def business_today() -> dt.date:
     return dt.datetime.now(ZoneInfo(rules.BUSINESS_ZONE)).date()
 
 
-def report_date(as_of: dt.date) -> dt.date:
+def report_date(as_of: Day) -> Day:
     """The day that a run on ``as_of`` reports on."""
-    return as_of - _ONE_DAY
+    return _day_before(as_of)
 
 
-def period_bounds(as_of: dt.date) -> DateRange:
+def period_bounds(as_of: Day) -> tuple[Day, Day]:
     """The first and last day that any period of a run on ``as_of`` covers."""
     yesterday = report_date(as_of)
-    return (yesterday.replace(day=1) - _ONE_DAY).replace(day=1), yesterday
+    return previous_month_start(yesterday), yesterday
 
 
-def previous_month_start(date: Column) -> Column:
+def previous_month_start(day: Day) -> Day:
     """The first day of the month before, which is where the periods of a report date begin."""
-    return F.add_months(F.trunc(date, "month"), -1)
+    return _month_start(_day_before(_month_start(day)))
+
+
+def _day_before(day: Day) -> Day:
+    return F.date_sub(day, 1) if isinstance(day, Column) else day - dt.timedelta(days=1)
+
+
+def _month_start(day: Day) -> Day:
+    return F.trunc(day, "month") if isinstance(day, Column) else day.replace(day=1)
 
 
 def comparison_periods(dates: DataFrame, week_label: str = rules.LAST_WEEK.label) -> DataFrame:

@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillwatch.operators.hot_groups import EXACT_TIMES, point, sample_hot_groups
+from tillwatch.operators.hot_groups import EXACT_TIMES, non_null_groups, point, sample_hot_groups
 from tillwatch.operators.keyed import join_nulls_equal
+from tillwatch.sources.scratch import materialize
 
 SLICE = "_slice"
 
@@ -39,11 +40,17 @@ class Measure:
     across_slices: Callable[[Column, WindowSpec], Column]
     combine: Callable[[Column, Column], Column]
     skips_ties: bool = False
+    backwards: bool = False
 
     def skipping_ties(self) -> "Measure":
         """For a look-back: rows at the same position do not count as earlier than each other."""
         return replace(self, skips_ties=True)
 
+    def along(self, partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
+        """The window in the direction that the measure looks in."""
+        direction = F.desc if self.backwards else F.asc
+        return Window.partitionBy(*partition).orderBy(*map(direction, order))
+
 
 def _whole_group(value: Column, fold: Callable) -> Measure:
     def over(column: Column, window: WindowSpec) -> Column:
@@ -100,6 +107,11 @@ def max_before(value: Column) -> Measure:
     return _looking_back(value, F.max, F.greatest)
 
 
+def min_after(value: Column) -> Measure:
+    """The smallest value among the later rows; null if there is none."""
+    return replace(_looking_back(value, F.min, F.least), backwards=True)
+
+
 def sum_before(value: Column) -> Measure:
     """The sum over the earlier rows; 0 if there are none."""
     return _looking_back(value, F.sum, _add)
@@ -123,14 +135,23 @@ class SlicedWindow:
     """A window partitioned by ``keys`` and sorted by ``order``, ascending with nulls first.
 
     Creating one runs the sampling job over ``like``. That can be any cheaper table with the same
-    key and order columns, such as the log before its join with the gateway's responses.
+    key and order columns, such as the log before its join with the gateway's responses. The same
+    job can find the ``hot_join_keys`` in the column ``join_key``, for salting that join.
     """
 
-    def __init__(self, like: DataFrame, keys: Sequence[str], order: Sequence[str]):
+    def __init__(
+        self,
+        like: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        join_key: str | None = None,
+    ):
         self.keys = list(keys)
         self.order = list(order)
         self._point_type = like.select(point(keys, order)).schema[0].dataType
-        self._cuts = sample_hot_groups(like.select(*keys, *order), keys, order)
+        joined_on = [point([join_key])] if join_key else []
+        self._cuts, *join_picks = sample_hot_groups(like, point(keys, order), *joined_on)
+        self.hot_join_keys = non_null_groups(*join_picks) if join_key else None
 
     @property
     def partition_columns(self) -> list[str]:
@@ -148,12 +169,20 @@ class SlicedWindow:
         return rows
 
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
-        """Add one column per measure, in one shuffle. A second call on the result adds none."""
-        rows = self.sliced(rows)
+        """Add one column per measure, with one shuffle of the rows. A second call reuses it.
+
+        Where groups are cut, the summaries of their slices are a second reader of the rows. So the
+        first call stores them, and whatever joins led to them run only once.
+        """
+        if self._cuts and SLICE not in rows.columns:
+            rows = materialize(self.sliced(rows))
         window = Window.partitionBy(*self.partition_columns).orderBy(*self.order)
         ties = window.rangeBetween(Window.currentRow, Window.currentRow)
         annotated = rows.withColumns(
-            {f"_near_{name}": measure.within_slice(window) for name, measure in measures.items()}
+            {
+                f"_near_{name}": m.within_slice(m.along(self.partition_columns, self.order))
+                for name, m in measures.items()
+            }
         ).withColumns(
             {
                 f"_near_{name}": F.first(f"_near_{name}").over(ties)
@@ -172,8 +201,8 @@ class SlicedWindow:
 
         return annotated.select(*rows.columns, *map(combined, measures))
 
-    def attach(self, annotated: DataFrame, per_group: DataFrame) -> DataFrame:
-        """Left join a table with one row per group onto annotated rows, which stay where they are.
+    def attach(self, rows: DataFrame, per_group: DataFrame) -> DataFrame:
+        """Left join a table with one row per group. Annotated ``rows`` stay where they are.
 
         The row of an oversized group is copied to each of that group's slices.
         """
@@ -182,11 +211,11 @@ class SlicedWindow:
             first = F.size(F.filter(cuts, lambda cut: cut["_group"] < group))
             last = F.size(F.filter(cuts, lambda cut: cut["_group"] <= group))
             slices = F.when(self.in_hot_group(), F.sequence(first, last))
-            same_types = {key: F.col(key).cast(annotated.schema[key].dataType) for key in self.keys}
+            same_types = {key: F.col(key).cast(rows.schema[key].dataType) for key in self.keys}
             per_group = per_group.withColumns(same_types).withColumn(
                 SLICE, F.explode(slices.otherwise(F.lit([_UNSLICED])))
             )
-        return annotated.join(per_group, self.partition_columns, "left")
+        return self.sliced(rows).join(per_group, self.partition_columns, "left")
 
     def _other_slices(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
         """For each slice of an oversized group, what the group's other slices contribute."""
@@ -196,12 +225,11 @@ class SlicedWindow:
             .groupBy(*self.keys, SLICE)
             .agg(*(m.slice_summary(position).alias(name) for name, m in measures.items()))
         )
-        slices = Window.partitionBy(*self.keys).orderBy(SLICE)
-        return summaries.select(
-            *self.keys,
-            SLICE,
-            *(m.across_slices(F.col(n), slices).alias(f"_far_{n}") for n, m in measures.items()),
+        far = (
+            m.across_slices(F.col(name), m.along(self.keys, [SLICE])).alias(f"_far_{name}")
+            for name, m in measures.items()
         )
+        return summaries.select(*self.keys, SLICE, *far)
 
     def _sorted_cuts(self) -> Column:
         as_json = F.lit("[" + ",".join(cut.point for cut in self._cuts) + "]")

@@ -25,8 +25,12 @@ TIME_ORDER = ("txn_time", "txn_id")
 
 
 def order_window(log: DataFrame, *more_keys: str) -> SlicedWindow:
-    """The window along each order of ``log``, by time and then by transaction id."""
-    return SlicedWindow(log, ["order_id", *more_keys], TIME_ORDER)
+    """The window along each order of ``log``, by time and then by transaction id.
+
+    Its ``hot_join_keys`` are the hot tokens, if ``log`` still has that column.
+    """
+    join_key = "token" if "token" in log.columns else None
+    return SlicedWindow(log, ["order_id", *more_keys], TIME_ORDER, join_key)
 
 
 def is_purchase(bounds: DateRange | None = None) -> Column:
@@ -47,7 +51,7 @@ def order_history(rows: DataFrame, window: SlicedWindow, purchase: Column) -> Da
     """
     time, amount, succeeded = F.col("txn_time"), F.col("amount"), F.col("succeeded")
     return window.annotate(
-        rows.withColumn("by_paypal", is_paypal()),
+        rows.drop("ec_type").withColumn("by_paypal", is_paypal()),
         first_time=group_min(time),
         first_auth_amount=group_first(F.when(is_auth(), amount)),
         prior_failed_auth=max_before(is_auth() & ~succeeded).skipping_ties(),
@@ -129,21 +133,27 @@ def stage_purchases(classified: DataFrame, window: SlicedWindow, orders: DataFra
             "first_date": F.to_date("first_purchase_time"),
         }
     )
-    return resolve_order_type(window.attach(staged, subscription_orders(orders)))
+    return resolve_order_type(join_subscription_mark(staged, window, orders))
+
+
+def join_subscription_mark(rows: DataFrame, window: SlicedWindow, orders: DataFrame) -> DataFrame:
+    """Give each transaction the ``mark`` of its order, a hot order slice by slice."""
+    return window.attach(rows, subscription_orders(orders))
 
 
 def purchases(log: DataFrame, gateway: DataFrame, orders: DataFrame) -> DataFrame:
     """``stage_purchases`` over all history, without the repeats that a listing keeps."""
     receipts = enrich.purchase_candidates(log)
-    classified = enrich.classify(receipts, gateway)
-    return stage_purchases(classified, order_window(receipts), orders)
+    window = order_window(receipts)
+    return stage_purchases(enrich.classify(receipts, gateway, window.hot_join_keys), window, orders)
 
 
 def try_transactions(log: DataFrame, gateway: DataFrame) -> DataFrame:
     """List the staged transactions of TRY orders, once per gateway response."""
     candidates = enrich.try_candidates(log)
-    classified = enrich.classify_verbatim(candidates, gateway)
-    rows = stage_try_rows(classified, order_window(candidates)).select(
+    window = order_window(candidates)
+    classified = enrich.classify_verbatim(candidates, gateway, window.hot_join_keys)
+    rows = stage_try_rows(classified, window).select(
         "txn_id",
         "order_id",
         "txn_time",
@@ -169,8 +179,9 @@ def purchase_transactions(
     Rows outside ``bounds`` play no part, so an older order is dated by its first row inside.
     """
     receipts = enrich.purchase_candidates(log, bounds)
-    classified = enrich.classify_verbatim(receipts, gateway)
-    rows = stage_purchases(classified, order_window(receipts), orders).select(
+    window = order_window(receipts)
+    classified = enrich.classify_verbatim(receipts, gateway, window.hot_join_keys)
+    rows = stage_purchases(classified, window, orders).select(
         "txn_id",
         "order_id",
         "txn_time",

@@ -109,7 +109,8 @@ def provider_outage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_root_cause_search(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The few segments of traffic that best explain yesterday's extra failures."""
-    return incidents.drop_root_cause_search(_attempts(spark, data_dir), periods.report_date(as_of))
+    log, gateway = read_payments(spark, data_dir)
+    return incidents.drop_root_cause_search(log, gateway, periods.report_date(as_of))
 
 
 def approx_period_orders(spark: SparkSession, data_dir: str) -> DataFrame:

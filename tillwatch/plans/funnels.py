@@ -32,6 +32,11 @@ def order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return outcomes.by_method(_funnels(spark, data_dir))
 
 
+def buy_sub_order_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How every BUY and SUB order's main charge went, also if it has only dunning retries."""
+    return outcomes.with_order_type(outcomes.purchase_outcomes(read_shop(spark, data_dir)))
+
+
 def try_order_diagnosis(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each TRY order's auth and shipping went at the gateway and at PayPal."""
     return deep_dive.try_order_diagnosis(*read_payments(spark, data_dir))

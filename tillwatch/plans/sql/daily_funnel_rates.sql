@@ -1,5 +1,6 @@
 WITH flags AS (
-    SELECT first_date, funnel, 'Overall' AS metric, true AS counts, attempted, success
+    SELECT first_date, funnel, 'Overall' AS metric, true AS counts, attempted,
+        attempted AND success AS success
     FROM collapse_methods
     UNION ALL
     SELECT first_date, funnel, unnest(['CC', 'AP', 'PP']),

@@ -1,6 +1,6 @@
 WITH daily AS (
     SELECT first_date, funnel, site_part,
-        count(*) FILTER (attempted) AS n, count(*) FILTER (success) AS s
+        count(*) FILTER (attempted) AS n, count(*) FILTER (attempted AND success) AS s
     FROM collapse_methods
     LEFT JOIN (SELECT order_id, max(site_part) AS site_part FROM shop_orders GROUP BY ALL)
         USING (order_id)

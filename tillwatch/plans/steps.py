@@ -26,7 +26,6 @@ from tillwatch.operators import (
     staging,
 )
 from tillwatch.operators import scorecard as grading
-from tillwatch.operators.keyed import look_up
 from tillwatch.plans import reports
 from tillwatch.plans.dates import AS_OF
 from tillwatch.sources import schemas, tables
@@ -141,21 +140,29 @@ def classify_gateway_method(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_transactions(spark, data_dir).select("txn_id", "ec_type", method)
 
 
+def _typed_receipts(spark: SparkSession, data_dir: str, wanted: Column, *shown: str) -> DataFrame:
+    log, gateway = tables.read_payments(spark, data_dir)
+    receipts = enrich.purchase_candidates(log)
+    window = staging.order_window(receipts)
+    rows = enrich.classify_verbatim(receipts, gateway, window.hot_join_keys).where(wanted)
+    marked = staging.join_subscription_mark(rows, window, scan_orders(spark, data_dir))
+    typed = orders.resolve_order_type(marked)
+    return _per_response(typed, gateway, "gateway_order_type", "mark", *shown)
+
+
 def join_subscription_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each receipt with the gateway's order type and its order's subscription mark."""
-    receipts = enrich.purchase_candidates(scan_transactions(spark, data_dir))
-    labelled = _classified(receipts, data_dir, "gateway_order_type")
-    return look_up(labelled, subscription_orders(spark, data_dir), "order_id", spread_by="txn_id")
+    return _typed_receipts(spark, data_dir, F.lit(True))
 
 
 def resolve_order_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order type that each receipt resolves to."""
-    return orders.resolve_order_type(join_subscription_mark(spark, data_dir))
+    return _typed_receipts(spark, data_dir, F.lit(True), "order_type")
 
 
 def keep_buy_and_sub(spark: SparkSession, data_dir: str) -> DataFrame:
     """The receipts that go on to the BUY and SUB funnels."""
-    return resolve_order_type(spark, data_dir).where(F.col("order_type").isin(rules.BUY, rules.SUB))
+    return _typed_receipts(spark, data_dir, staging.is_purchase(), "order_type")
 
 
 # Order histories
@@ -231,11 +238,6 @@ def detect_post_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 # Order outcomes
 
 
-def _outcomes(spark: SparkSession, data_dir: str, *funnels: rules.Funnel) -> DataFrame:
-    rows = outcomes.by_method(outcomes.order_funnels(tables.read_shop(spark, data_dir)))
-    return rows.where(F.col("funnel").isin([funnel.code for funnel in funnels]))
-
-
 def _try_outcomes(spark: SparkSession, data_dir: str, funnel: rules.Funnel) -> DataFrame:
     rows = outcomes.by_method(outcomes.try_funnels(*tables.read_payments(spark, data_dir)))
     return rows.where(F.col("funnel") == funnel.code)
@@ -258,12 +260,13 @@ def shipping_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def purchase_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each BUY and SUB order tried and paid its main charge, by method."""
-    return _outcomes(spark, data_dir, rules.BUY_FUNNEL, rules.SUB_FUNNEL)
+    return outcomes.purchase_outcomes(tables.read_shop(spark, data_dir)).drop("in_report")
 
 
 def keep_first_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The subscription outcomes that remain once orders without a first attempt are left out."""
-    return _outcomes(spark, data_dir, rules.SUB_FUNNEL)
+    funnels = outcomes.all_order_funnels(tables.read_shop(spark, data_dir), [rules.SUB_FUNNEL])
+    return outcomes.by_method(outcomes.keep_first_attempts(funnels))
 
 
 def collapse_methods(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -289,7 +292,7 @@ def report_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each business day on which rows arrived, the date that its morning run reports on."""
     log = tables.read_table(spark, data_dir, schemas.TRANSACTIONS)
     today = F.to_date(business_time(F.col("loaded_at")))
-    days = log.groupBy(*named(as_of=today, report_date=F.date_sub(today, 1)))
+    days = log.groupBy(*named(as_of=today, report_date=periods.report_date(today)))
     return days.agg(F.count("*").alias("arrivals"))
 
 
@@ -300,8 +303,9 @@ def comparison_periods(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first and last day of purchases that each logged date's report sees."""
-    by_date = comparison_periods(spark, data_dir).groupBy("report_date")
-    return by_date.agg(*named(first_day=F.min("d_start"), last_day=F.max("d_end")))
+    first_day, last_day = periods.period_bounds(as_of=F.date_add("report_date", 1))
+    dates = periods.logged_dates(scan_transactions(spark, data_dir))
+    return dates.select("report_date", *named(first_day=first_day, last_day=last_day))
 
 
 def tag_periods(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -364,29 +368,35 @@ def overall_rate(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) ->
     return _by_funnel(_report(spark, data_dir, as_of), "Total", rules.OVERALL)
 
 
+def _funnel_rates(
+    spark: SparkSession, data_dir: str, as_of: dt.date, funnel: rules.Funnel
+) -> DataFrame:
+    report = daily_report.daily_funnel_report(tables.read_shop(spark, data_dir), as_of, [funnel])
+    return report.select("Period", *_measures(funnel))
+
+
 def try_auth_rates(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The TRY Auth part of the daily report."""
-    return _report(spark, data_dir, as_of).select("Period", *_measures(rules.TRY_AUTH_FUNNEL))
+    return _funnel_rates(spark, data_dir, as_of, rules.TRY_AUTH_FUNNEL)
 
 
 def try_shipping_rates(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The TRY Shipping part of the daily report."""
-    return _report(spark, data_dir, as_of).select("Period", *_measures(rules.TRY_SHIP_FUNNEL))
+    return _funnel_rates(spark, data_dir, as_of, rules.TRY_SHIP_FUNNEL)
 
 
 def buy_rates(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The BUY part of the daily report."""
-    return _report(spark, data_dir, as_of).select("Period", *_measures(rules.BUY_FUNNEL))
+    return _funnel_rates(spark, data_dir, as_of, rules.BUY_FUNNEL)
 
 
 def sub_rates(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """The SUB part of the daily report."""
-    return _report(spark, data_dir, as_of).select("Period", *_measures(rules.SUB_FUNNEL))
+    return _funnel_rates(spark, data_dir, as_of, rules.SUB_FUNNEL)
 
 
 def _deep_dive_counts(spark: SparkSession, data_dir: str, as_of: dt.date, *shown: str) -> DataFrame:
-    diagnosis = deep_dive.try_order_diagnosis(*tables.read_payments(spark, data_dir))
-    totals = deep_dive.deep_dive_counts(diagnosis, periods.periods_as_of(spark, as_of))
+    totals = deep_dive.reported_counts(*tables.read_payments(spark, data_dir), as_of)
     return totals.select("period", *shown)
 
 

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from tillwatch.sources.scratch import is_local
+
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Splitting a hot join key is worth the shuffle that it may add afterwards.
@@ -26,7 +28,11 @@ def build_session(app_name: str = "tillwatch") -> SparkSession:
         .getOrCreate()
     )
     submitted = spark.sparkContext.getConf()
-    for key, value in SQL_DEFAULTS.items():
+    defaults = dict(SQL_DEFAULTS)
+    if is_local(spark):
+        # Each partition of a stream's state writes files in every batch.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    for key, value in defaults.items():
         if not submitted.contains(key):
             spark.conf.set(key, value)
     return spark

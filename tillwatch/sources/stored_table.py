@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators import keyed
 from tillwatch.operators.keyed import DELETED
+from tillwatch.operators.narrowing import having_keys
 from tillwatch.sources.folders import Folder
 
 # A folder holds the whole table, all changes since that, or the changes of one merge.
@@ -43,7 +44,7 @@ class StoredTable:
 
     Each write carries a label that is committed together with its rows, which lets a job record
     how far it got. Once ``max_changes`` folders of changes have piled up they are rolled into one,
-    or into a new snapshot if they have grown to a quarter of the old one's size.
+    or into a new snapshot, sorted by key, if they have grown to a quarter of the old one's size.
     """
 
     def __init__(
@@ -78,7 +79,7 @@ class StoredTable:
 
     def rows_matching(self, keys: DataFrame, like: DataFrame) -> DataFrame:
         """The rows that agree with a row of ``keys``; an empty ``like`` before the first write."""
-        return keyed.having_keys(self.read(), keys) if self.exists() else like.where(F.lit(False))
+        return having_keys(self.read(), keys) if self.exists() else like.where(F.lit(False))
 
     def replace(self, rows: DataFrame, label: str) -> None:
         """Make ``rows`` the whole table."""
@@ -97,7 +98,7 @@ class StoredTable:
         if len(piled_up) >= self._max_changes:
             piled_size = sum(self._folder.size_of(commit.name) for commit in piled_up)
             if piled_size >= _REWRITE_AT_SHARE * self._folder.size_of(snapshot.name):
-                self.replace(self.read(), label)
+                self.replace(self.read().orderBy(*self.keys), label)
             else:
                 self._write(self._newest_rows(piled_up), _ROLLUP, label)
 

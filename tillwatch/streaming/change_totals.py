@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillwatch.functions.columns import money_total, named
 from tillwatch.jobs.upkeep import stored_log
 from tillwatch.operators import change_feed
-from tillwatch.operators.keyed import having_keys, keep_highest
+from tillwatch.operators.keyed import keep_highest
+from tillwatch.operators.narrowing import having_keys
 from tillwatch.sources.schemas import TRANSACTION_CHANGES
 from tillwatch.sources.scratch import checkpoint
 from tillwatch.sources.stored_table import StoredTable
@@ -43,7 +44,5 @@ def run(spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = CATCH_
         log.merge(after, batch_label(batch_id))
 
     changes = stream_table(spark, data_dir, TRANSACTION_CHANGES, pace.files_per_batch)
-    run_stream(
-        spark, change_feed.change_entries(changes).writeStream.foreachBatch(apply), job_dir, pace
-    )
+    run_stream(change_feed.change_entries(changes).writeStream.foreachBatch(apply), job_dir, pace)
     return totals.read()

@@ -1,119 +1,111 @@
-"""Pair transactions with gateway responses while both are arriving."""
+"""Pair transactions with gateway responses while both are arriving.
 
-from typing import NamedTuple
+A join of two streams forgets what lies behind its watermark, and would lose the rows of a file that
+comes late. Here both feeds are kept in tables instead, and each batch is matched against the part
+of them that lies near it in arrival time. So files may come in any order.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import is_true
-from tillwatch.functions.times import minutes, time_bucket, utc_instant
+from tillwatch.functions.times import minutes, time_bucket
 from tillwatch.operators import enrich
 from tillwatch.operators.hot_groups import hot_keys
+from tillwatch.operators.keyed import DELETED, salt_count
+from tillwatch.operators.narrowing import narrowed
 from tillwatch.sources.schemas import GATEWAY_REPORT, TRANSACTIONS
+from tillwatch.sources.scratch import checkpoint
 from tillwatch.sources.stored_table import StoredTable
-from tillwatch.sources.tables import read_table, stream_table
-from tillwatch.streaming.runner import CATCH_UP, Pace, run_stream
+from tillwatch.sources.tables import stream_table
+from tillwatch.streaming.runner import (
+    CATCH_UP,
+    Pace,
+    append_batch,
+    batch_label,
+    last_batch_id,
+    read_batches,
+    run_stream,
+)
 
 # A response matches from this long before its transaction's arrival until this long after.
 EARLY_MINUTES = 60
 LATE_MINUTES = 24 * 60
 
-_LANES = 64
-# State outlasts the match by this much, in case the session's zone has a clock change.
-_SLACK_MINUTES = 120
+_PAIR_COLUMNS = ("txn_id", "token", "response_loaded_at", "succeeded")
 
 
-class HotTokens(NamedTuple):
-    """Hashes of the tokens whose join state is too large for one task, by the table they flood."""
+def match_responses(log: DataFrame, responses: DataFrame) -> DataFrame:
+    """Left join timely ``responses`` to ``log``, where at least one of the two ``is_new``.
 
-    log: list[int]
-    gateway: list[int]
-
-
-def match_responses(
-    log: DataFrame, gateway: DataFrame, hot: HotTokens, max_disorder: str
-) -> DataFrame:
-    """One row per transaction and timely response; without one, the log's own outcome stands.
-
-    Takes streams or batches. A hot token's transactions are dealt out over lanes, or by day of
-    arrival if it is the responses that abound, and each response visits all that it may match in.
+    A hot token's transactions are dealt out over lanes, or by day of arrival if it is the responses
+    that abound, and each response visits all that it may match in.
     """
-    token, arrival = F.col("token"), F.col("loaded_at")
+    token_hash, arrival = F.xxhash64("token"), F.col("loaded_at")
+    floods_log, floods_gateway = (token_hash.isin(hot_keys(r, "token")) for r in (log, responses))
+    lanes = F.when(floods_log, salt_count(log)).otherwise(1)
 
     def day(offset_minutes: int) -> Column:
         number = time_bucket(arrival + minutes(offset_minutes), 24 * 60)
-        return F.when(F.xxhash64(token).isin(hot.gateway), number).otherwise(0)
-
-    def side(rows: DataFrame, name: str, lane: Column, on_day: Column) -> DataFrame:
-        columns = {"token": token, "loaded_at": arrival, "at": utc_instant(arrival)}
-        return (
-            rows.where(token.isNotNull())
-            .withColumn(f"{name}_lane", lane)
-            .withColumn(f"{name}_day", on_day)
-            .withColumns({f"{name}_{key}": value for key, value in columns.items()})
-            .withWatermark(f"{name}_at", max_disorder)
-        )
-
-    lanes = F.when(F.xxhash64(token).isin(hot.log), _LANES).otherwise(1)
-    sent = side(log, "txn", F.pmod(F.hash("txn_id"), lanes), day(0))
-    answers = side(
-        gateway.withColumn("verdict", enrich.gateway_verdict()),
-        "response",
-        F.explode(F.sequence(F.lit(0), lanes - 1)),
-        F.explode(F.sequence(day(-LATE_MINUTES), day(EARLY_MINUTES))),
-    )
-
-    def timely(time: str, slack: int) -> Column:
-        start = F.col(f"txn_{time}")
-        earliest = start - minutes(EARLY_MINUTES + slack)
-        latest = start + minutes(LATE_MINUTES + slack)
-        return (F.col(f"response_{time}") >= earliest) & (F.col(f"response_{time}") <= latest)
+        return F.when(floods_gateway, number).otherwise(0)
 
+    sent = log.withColumns({"lane": F.pmod(F.hash("txn_id"), lanes), "day": day(0)})
+    answers = responses.withColumn("lane", F.explode(F.sequence(F.lit(0), lanes - 1))).withColumn(
+        "day", F.explode(F.sequence(day(-LATE_MINUTES), day(EARLY_MINUTES)))
+    )
+    keys = ("token", "lane", "day")
+    renamed = (F.col(name).alias(f"response_{name}") for name in (*keys, "loaded_at", "is_new"))
+    earliest, latest = arrival - minutes(EARLY_MINUTES), arrival + minutes(LATE_MINUTES)
     matches = [
-        *(F.col(f"txn_{key}") == F.col(f"response_{key}") for key in ("token", "lane", "day")),
-        timely("at", _SLACK_MINUTES),
-        # Spark reads every bare comparison as a bound on its state, and this one has no watermark.
-        is_true(timely("loaded_at", 0)),
+        *(F.col(key) == F.col(f"response_{key}") for key in keys),
+        F.col("response_loaded_at").between(earliest, latest),
+        F.col("is_new") | F.col("response_is_new"),
     ]
-    pairs = enrich.resolve_success(sent.join(answers, matches, "left"))
-    return pairs.select(
-        "txn_id", F.col("txn_token").alias("token"), "response_loaded_at", "succeeded"
-    )
+    return enrich.resolve_success(sent.join(answers.select("verdict", *renamed), matches, "left"))
+
+
+def _within_reach(earlier: DataFrame, new: DataFrame) -> DataFrame:
+    """The earlier arrivals, less most of those that cannot pair with a new one."""
+    reach = minutes(max(EARLY_MINUTES, LATE_MINUTES))
+    ends = (F.min("loaded_at") - reach, F.max("loaded_at") + reach)
+    span = new.agg(*(end.cast("string") for end in ends)).first()
+    near = F.col("loaded_at").between(*(F.lit(end).cast("timestamp_ntz") for end in span))
+    return narrowed(earlier.where(near), new.select("token"))
 
 
-def run(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str,
-    pace: Pace = CATCH_UP,
-    max_disorder: str = "1 hour",
-) -> DataFrame:
-    """Append the settled pairs to a folder, and return them with the transactions still waiting.
+def run(spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
+    """Append the pairs to a folder, and return them with the transactions that have no response.
 
-    Files must come in ``loaded_at`` order, give or take ``max_disorder``. Waiting transactions are
-    stored apart and listed anew by every run, since a response may yet come for them.
+    Those are stored apart, with the log's own outcome, and withdrawn if a response turns up.
     """
     job_dir = f"{output_dir}/gateway_match"
-    tables = (TRANSACTIONS, GATEWAY_REPORT)
-    log, gateway = (read_table(spark, data_dir, table) for table in tables)
-    hot_tokens = _pinned_hot_tokens(StoredTable(spark, f"{job_dir}/hot_tokens"), log, gateway)
-
-    streams = (stream_table(spark, data_dir, table, pace.files_per_batch) for table in tables)
-    pairs = match_responses(*streams, hot_tokens, max_disorder)
-    writer = pairs.writeStream.format("parquet").option("path", f"{job_dir}/settled")
-    run_stream(spark, writer, job_dir, pace)
-
-    settled = spark.read.schema(pairs.schema).parquet(f"{job_dir}/settled")
-    unsettled = log.join(settled, "txn_id", "left_anti")
-    waiting = StoredTable(spark, f"{job_dir}/waiting")
-    waiting.replace(match_responses(unsettled, gateway, hot_tokens, max_disorder), "end-of-run")
-    return settled.unionByName(waiting.read())
-
-
-def _pinned_hot_tokens(table: StoredTable, log: DataFrame, gateway: DataFrame) -> HotTokens:
-    """The tokens that were hot at the first start. Join state is laid out by them, so they stay."""
-    if not table.exists():
-        found = (F.lit(hot_keys(rows, "token")).cast("array<bigint>") for rows in (log, gateway))
-        one_row = log.sparkSession.range(1, numPartitions=1).select(*found)
-        table.replace(one_row.toDF(*HotTokens._fields), "sample")
-    return HotTokens(*table.read().first())
+    unanswered = StoredTable(spark, f"{job_dir}/unanswered", ["txn_id"])
+
+    def match_batch(batch: DataFrame, batch_id: int) -> None:
+        numbered = batch.withColumn("batch", F.lit(batch_id).cast("long"))
+        arrivals = append_batch(numbered, batch_id, f"{job_dir}/arrivals", sort_by="loaded_at")
+        arrivals = arrivals.withColumn("is_new", F.col("batch") == batch_id)
+        rows = arrivals.where("is_new")
+        if batch_id > 0:
+            rows = checkpoint(rows.union(_within_reach(arrivals.where("NOT is_new"), rows)))
+
+        transactions = rows.where("NOT is_response").drop("verdict")
+        joined = match_responses(transactions, rows.where("is_response"))
+        answered = F.isnotnull("response_loaded_at")
+        news = checkpoint(joined.where(answered | F.col("is_new")).select(*_PAIR_COLUMNS, "is_new"))
+        pairs = news.where(answered).drop("is_new")
+        append_batch(pairs, batch_id, f"{job_dir}/pairs", sort_by="response_loaded_at")
+        changes = news.where(answered != F.col("is_new")).drop("is_new").dropDuplicates(["txn_id"])
+        unanswered.merge(changes.withColumn(DELETED, answered), batch_label(batch_id))
+
+    log, gateway = (
+        stream_table(spark, data_dir, table, pace.files_per_batch)
+        for table in (TRANSACTIONS, GATEWAY_REPORT)
+    )
+    sent = log.select("token", "loaded_at", "txn_id", "is_successful")
+    answers = gateway.select("token", "loaded_at", enrich.gateway_verdict().alias("verdict"))
+    feeds = sent.withColumn("is_response", F.lit(False)).unionByName(
+        answers.withColumn("is_response", F.lit(True)), allowMissingColumns=True
+    )
+    run_stream(feeds.dropna(subset="token").writeStream.foreachBatch(match_batch), job_dir, pace)
+    pairs = read_batches(spark, f"{job_dir}/pairs", last_batch_id(unanswered))
+    return pairs.unionByName(unanswered.read())

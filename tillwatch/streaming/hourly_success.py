@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from tillwatch.functions.times import hour_start
 from tillwatch.operators.attempts import attempt_counts, fraud_failure_count, payment_attempts
 from tillwatch.operators.counts import with_rate
+from tillwatch.operators.enrich import responses_to
 from tillwatch.sources.schemas import TRANSACTIONS
 from tillwatch.sources.stored_table import StoredTable
 from tillwatch.sources.tables import scan_gateway_report, stream_table
-from tillwatch.streaming.runner import CATCH_UP, Pace, accumulate, responses_for, run_stream
+from tillwatch.streaming.runner import CATCH_UP, Pace, accumulate, run_stream
 
 
 def run(spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
@@ -20,7 +21,7 @@ def run(spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = CATCH_
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         counts = (
-            payment_attempts(batch, responses_for(batch, gateway))
+            payment_attempts(batch, responses_to(batch, gateway))
             .withColumn("hour_start", hour_start(F.col("txn_time")))
             .groupBy(*hours.keys)
             .agg(*attempt_counts(), fraud_failure_count())
@@ -28,5 +29,5 @@ def run(spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = CATCH_
         accumulate(hours, batch_id, counts)
 
     log = stream_table(spark, data_dir, TRANSACTIONS, pace.files_per_batch)
-    run_stream(spark, log.writeStream.foreachBatch(add_batch), job_dir, pace)
+    run_stream(log.writeStream.foreachBatch(add_batch), job_dir, pace)
     return with_rate(hours.read())

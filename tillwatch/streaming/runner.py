@@ -1,18 +1,16 @@
 """What the streaming jobs share: pacing, checkpoints and exactly-once running totals."""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillwatch.sources.scratch import is_local
 from tillwatch.sources.stored_table import StoredTable
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_MAX_BROADCAST_TOKENS = 200_000
+_FOLDERS_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
@@ -29,42 +27,64 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def run_stream(spark: SparkSession, writer: DataStreamWriter, job_dir: str, pace: Pace) -> None:
+def run_stream(writer: DataStreamWriter, job_dir: str, pace: Pace) -> None:
     """Run a stream to its end, resuming from the checkpoint that lies beside its tables."""
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{job_dir}/checkpoint").trigger(**trigger)
-    with _stream_partitions(spark):
-        query = writer.start()
+    query = writer.start()
     try:
         query.awaitTermination()
     finally:
         query.stop()
 
 
-@contextmanager
-def _stream_partitions(spark: SparkSession) -> Iterator[None]:
-    """On one machine, start a stream with no more shuffle partitions than cores.
+def batch_label(batch_id: int) -> str:
+    """The label under which a batch commits to a ``StoredTable``."""
+    return f"batch-{batch_id}"
+
+
+def last_batch_id(table: StoredTable) -> int:
+    """The newest batch that has committed to ``table``; -1 if none has."""
+    return int((table.last_label() or batch_label(-1)).removeprefix("batch-"))
 
-    A stream keeps the number it starts with, and each state partition writes files in every batch.
+
+def append_batch(rows: DataFrame, batch_id: int, path: str, sort_by: str) -> DataFrame:
+    """Add a batch's rows to a growing table and return all of it. A replay adds nothing twice.
+
+    Whenever ``_FOLDERS_PER_MERGE`` folders of one size have piled up, they are merged into one
+    that is sorted by ``sort_by``. So the folders that a reader opens, and the times that a row is
+    rewritten, grow with the logarithm of the number of batches.
     """
-    configured = spark.conf.get(_PARTITIONS)
-    if is_local(spark):
-        spark.conf.set(_PARTITIONS, min(int(configured), spark.sparkContext.defaultParallelism))
-    try:
-        yield
-    finally:
-        spark.conf.set(_PARTITIONS, configured)
+    spark, end, span = rows.sparkSession, batch_id + 1, 1
+    while end % span == 0:
+        folder = _folder(spark, path, end - span, span)
+        if not folder.exists():
+            if step := span // _FOLDERS_PER_MERGE:
+                firsts = range(end - span, end, step)
+                rows = _union(_folder(spark, path, first, step) for first in firsts).sort(sort_by)
+            folder.replace(rows, batch_label(batch_id))
+        span *= _FOLDERS_PER_MERGE
+    return read_batches(spark, path, batch_id)
 
 
-def batch_label(batch_id: int) -> str:
-    """The label under which a batch commits to a ``StoredTable``."""
-    return f"batch-{batch_id}"
+def read_batches(spark: SparkSession, path: str, last_id: int) -> DataFrame:
+    """What ``append_batch`` was given up to this batch, from the fewest folders that hold it."""
+    folders, end, span = [], last_id + 1, 1
+    while end:
+        if end % (span * _FOLDERS_PER_MERGE) == 0:
+            span *= _FOLDERS_PER_MERGE
+        else:
+            end -= span
+            folders.append(_folder(spark, path, end, span))
+    return _union(folders)
+
+
+def _folder(spark: SparkSession, path: str, first_id: int, batches: int) -> StoredTable:
+    return StoredTable(spark, f"{path}/batches-{first_id}-to-{first_id + batches - 1}")
 
 
-def append_batch(rows: DataFrame, batch_id: int, path: str) -> DataFrame:
-    """Add a batch's rows to a growing table and return all of it. A replay overwrites its own."""
-    rows.write.mode("overwrite").parquet(f"{path}/batch={batch_id}")
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).drop("batch")
+def _union(folders: Iterable[StoredTable]) -> DataFrame:
+    return reduce(DataFrame.union, (folder.read() for folder in folders))
 
 
 def accumulate(
@@ -87,14 +107,3 @@ def accumulate(
         *(F.sum(m.name).cast(m.dataType).alias(m.name) for m in measures)
     )
     totals.replace(sums.where(F.greatest(*(F.col(m.name) != 0 for m in measures))), label)
-
-
-def responses_for(batch: DataFrame, gateway: DataFrame) -> DataFrame:
-    """The gateway report, narrowed at the scan to a batch's tokens if they are few enough.
-
-    That spares a small batch the shuffle of the whole report. A large one gets all of it.
-    """
-    tokens = batch.select("token")
-    if tokens.count() > _MAX_BROADCAST_TOKENS:
-        return gateway
-    return gateway.join(F.broadcast(tokens), "token", "left_semi")

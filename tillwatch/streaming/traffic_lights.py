@@ -1,14 +1,20 @@
 """Daily funnel grades, kept live: a retry or a late row regrades the days that it affects."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import is_true
 from tillwatch.operators import enrich
 from tillwatch.operators.counts import daily_counts, daily_rates, traffic_lights
-from tillwatch.operators.keyed import having_keys
-from tillwatch.operators.outcomes import contributions, fold, split_into_funnels
-from tillwatch.operators.sliced_window import SlicedWindow
+from tillwatch.operators.narrowing import having_keys
+from tillwatch.operators.orders import with_orders_of
+from tillwatch.operators.outcomes import (
+    contributions,
+    fold,
+    keep_first_attempts,
+    split_into_funnels,
+)
+from tillwatch.operators.sliced_window import SlicedWindow, max_before, min_after
 from tillwatch.operators.staging import TIME_ORDER, is_purchase, labelled_try_stage, order_window
 from tillwatch.sources.schemas import TRANSACTIONS
 from tillwatch.sources.scratch import checkpoint
@@ -20,30 +26,26 @@ from tillwatch.streaming.runner import (
     accumulate,
     append_batch,
     batch_label,
-    responses_for,
     run_stream,
 )
 
 
-def decisive_rows(classified: DataFrame, window: SlicedWindow) -> DataFrame:
+def decisive_rows(classified: DataFrame) -> DataFrame:
     """The rows that can still decide their order's outcome, whatever else arrives.
 
     Among rows alike but for time and amount, the stage rules only ever favour an earlier, larger
     row or a later, smaller one. A row with both an earlier one at least as large and a later one
-    at least as small adds nothing to them. That shrinks a hot order to a few rows per batch.
+    at least as small adds nothing to them. The rule is the same for every order, whatever its
+    size, and shrinks a hot one to a few rows per batch.
     """
-    traits = [name for name in classified.columns if name not in (*TIME_ORDER, "amount")]
-    kind = [*traits, labelled_try_stage(), F.isnull("txn_time")]
-    alike = Window.partitionBy(*window.partition_columns, *kind)
-
-    def among_preceding(extreme: Column, *order: Column | str) -> Column:
-        return extreme.over(alike.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1))
-
+    rows = classified.withColumns({"stage": labelled_try_stage(), "undated": F.isnull("txn_time")})
+    kind = [name for name in rows.columns if name not in (*TIME_ORDER, "amount")]
     amount = F.col("amount")
-    outdone_before = among_preceding(F.max(amount), *TIME_ORDER) >= amount
-    outdone_after = among_preceding(F.min(amount), *map(F.desc, TIME_ORDER)) <= amount
-    judged = window.sliced(classified).withColumn("moot", is_true(outdone_before & outdone_after))
-    return judged.where(~F.col("moot")).select(*classified.columns)
+    judged = SlicedWindow(rows, kind, TIME_ORDER).annotate(
+        rows, most_before=max_before(amount), least_after=min_after(amount)
+    )
+    moot = (F.col("most_before") >= amount) & (F.col("least_after") <= amount)
+    return judged.where(~is_true(moot)).select(*classified.columns)
 
 
 def run(spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
@@ -59,17 +61,15 @@ def run(spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = CATCH_
     shop = read_shop(spark, data_dir)
 
     def regrade(batch: DataFrame, batch_id: int) -> None:
-        arrived = enrich.classify(batch, responses_for(batch, shop.gateway))
-        arrived = arrived.select(*enrich.CLASSIFIED_COLUMNS, "method_no")
-        window = order_window(batch)
-        hot = window.in_hot_group()
-        kept = arrived.where(~hot).union(decisive_rows(arrived.where(hot), window))
-        rows = append_batch(kept, batch_id, f"{job_dir}/transactions")
+        arrived = enrich.classify(batch, enrich.responses_to(batch, shop.gateway))
+        kept = decisive_rows(checkpoint(arrived.select(*enrich.CLASSIFIED_COLUMNS, "method_no")))
+        rows = append_batch(kept, batch_id, f"{job_dir}/transactions", sort_by="order_id")
         touched = batch.select("order_id")
         if batch_id > 0:
-            rows = checkpoint(having_keys(rows, touched))
+            rows = checkpoint(having_keys(rows, touched, spread_by="txn_id"))
         orders = fold(contributions(rows, order_window(rows), is_purchase()), "order_id")
-        after = checkpoint(split_into_funnels(orders, shop.orders, shop.recurring))
+        funnels = split_into_funnels(orders, with_orders_of(shop, touched))
+        after = checkpoint(keep_first_attempts(funnels))
         before = outcomes.rows_matching(touched, like=after)
 
         # The counts go first: once the outcomes are merged, the difference is no longer known.
@@ -78,5 +78,5 @@ def run(spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = CATCH_
         grades.replace(traffic_lights(daily_rates(counts.read())), batch_label(batch_id))
 
     log = enrich.try_candidates(stream_table(spark, data_dir, TRANSACTIONS, pace.files_per_batch))
-    run_stream(spark, log.writeStream.foreachBatch(regrade), job_dir, pace)
+    run_stream(log.writeStream.foreachBatch(regrade), job_dir, pace)
     return grades.read()

@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tillwatch.functions.columns import is_true, named
 from tillwatch.functions.times import minutes, time_bucket
 from tillwatch.operators.attempts import attempt_rows
-from tillwatch.operators.keyed import having_keys, look_up
+from tillwatch.operators.hot_groups import look_up_skewed
+from tillwatch.operators.narrowing import having_keys
 from tillwatch.sources.schemas import TRANSACTIONS
+from tillwatch.sources.scratch import checkpoint
 from tillwatch.sources.stored_table import StoredTable
 from tillwatch.sources.tables import stream_table
 from tillwatch.streaming.runner import CATCH_UP, Pace, append_batch, batch_label, run_stream
@@ -43,10 +45,22 @@ def unrecovered(alerts: DataFrame, successes: DataFrame) -> DataFrame:
     placed = alerts.select("*", stretch(time_bucket(deadline, GRACE_MINUTES)))
     failed_at = deadline - minutes(GRACE_MINUTES)
     recovered = (F.col("latest") >= failed_at) | (F.col("soonest") <= deadline)
-    checked = look_up(placed, nearest, "stretch", spread_by="txn_id")
+    checked = look_up_skewed(placed, nearest, "stretch", spread_by="txn_id")
     return checked.where(~is_true(recovered)).select(*alerts.columns)
 
 
+def _near(stored: DataFrame, stored_time: str, arrived: DataFrame, arrived_time: str) -> DataFrame:
+    """The stored rows with an arrived one of their order and type in or next to their stretch.
+
+    So a batch that touches a hot order takes up only a few minutes of that order's history.
+    """
+    own = time_bucket(F.col(arrived_time), GRACE_MINUTES)
+    around = F.explode(F.array(own - 1, own, own + 1)).alias("number")
+    placed = stored.withColumn("number", time_bucket(F.col(stored_time), GRACE_MINUTES))
+    wanted = arrived.select("order_id", "txn_type", around)
+    return having_keys(placed, wanted, spread_by=stored_time).drop("number")
+
+
 def run(spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Raise and withdraw alerts after every batch, and return those that stand."""
     job_dir = f"{output_dir}/unrecovered_failures"
@@ -56,12 +70,15 @@ def run(spark: SparkSession, data_dir: str, output_dir: str, pace: Pace = CATCH_
         if alerts.last_label() == batch_label(batch_id):
             return
         paid = batch.where("is_successful").select("order_id", "txn_type", "txn_time")
-        all_paid = append_batch(paid, batch_id, f"{job_dir}/successes")
-        touched, raised = batch.select("order_id", "txn_type"), failures(batch)
-        standing = alerts.rows_matching(touched, like=raised)
-        remaining = unrecovered(raised.unionByName(standing), having_keys(all_paid, touched))
+        all_paid = append_batch(paid, batch_id, f"{job_dir}/successes", sort_by="order_id")
+        raised = failures(batch)
+        standing = raised.where(F.lit(False))
+        if alerts.exists():
+            standing = checkpoint(_near(alerts.read(), "deadline", paid, "txn_time"))
+            paid = paid.union(_near(all_paid, "txn_time", raised, "deadline"))
+        remaining = unrecovered(raised.unionByName(standing), paid)
         alerts.swap(standing, remaining, batch_label(batch_id))
 
     log = attempt_rows(stream_table(spark, data_dir, TRANSACTIONS, pace.files_per_batch))
-    run_stream(spark, log.writeStream.foreachBatch(review), job_dir, pace)
+    run_stream(log.writeStream.foreachBatch(review), job_dir, pace)
     return alerts.read()
