@@ -5,19 +5,22 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.build import AS_OF, YESTERDAY, add_file, at, response, txn, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
 from tests.faults import stop_after_write
 from tests.odd_shop import odd_tables
 from tillwatch import rules
-from tillwatch.jobs import archive, loading, reporting, upkeep
+from tillwatch.jobs import archive, corrections, loading, reporting, upkeep
 from tillwatch.operators import periods
 from tillwatch.operators.outcomes import OUTCOME_KEY
 from tillwatch.sources.schemas import DAILY_REPORT, GATEWAY_REPORT, TRANSACTIONS
 from tillwatch.sources.stored_table import StoredTable
 from tillwatch.sources.tables import read_table
 
+GRADE_FIGURES = ("attempts", "rate", "baseline", "status")
+
 
 def saved_lines(out: str, day: dt.date) -> list[dict]:
     files = Path(f"{out}/daily_report/report_date={day}").glob("*.json")
@@ -93,6 +96,37 @@ def test_every_log_row_is_stored_once_and_unchanged(spark, odd_dir, out):
     assert_same_rows(stored, read_table(spark, odd_dir, TRANSACTIONS).collect())
 
 
+@pytest.mark.parametrize(
+    ("job", "feed", "table"),
+    [
+        (loading.load_transaction_log, "payment_transactions", "transactions"),
+        (loading.load_gateway_export, "gateway_export", "exported_responses"),
+        (loading.store_order_sketches, "payment_transactions", "order_sketches"),
+        (archive.grade_archive, "saved_reports", "saved_scorecards"),
+    ],
+)
+def test_halves_that_share_dates_store_what_the_whole_does(
+    spark, odd_dir, tmp_path, out, job, feed, table
+):
+    def stored(output_dir: str) -> list:
+        rows = spark.read.parquet(f"{output_dir}/{table}")
+        if "sketch" in rows.columns:
+            rows = rows.withColumn("sketch", F.hll_sketch_estimate("sketch"))
+        return rows.collect()
+
+    job(spark, odd_dir, f"{out}-whole")
+    rows = odd_tables()[feed]
+    first, second = (write_tables(tmp_path / f"in{n}", **{feed: rows[n::2]}) for n in range(2))
+    job(spark, first, out)
+    with stop_after_write(f"{table}_journal", "staged"):
+        job(spark, second, out)
+    # A stop in the middle of the swap is imitated by setting one stored date aside.
+    next(Path(out, table).glob("*date=*")).rename(tmp_path / "half-swapped")
+    for _ in range(2):
+        job(spark, second, out)
+        assert_same_rows(stored(out), stored(f"{out}-whole"))
+
+
 def test_a_corrected_row_leaves_quarantine(spark, tmp_path, out):
     for order_id, verdict in ((None, "no_order"), (1, "loaded")):
         log = [txn("a", order_id, "10:00", 0, 30)]
@@ -104,7 +138,7 @@ def test_a_corrected_row_leaves_quarantine(spark, tmp_path, out):
 def test_export_lines_are_stored_or_quarantined_once(spark, odd_dir, out):
     for _ in range(2):
         lines = loading.load_gateway_export(spark, odd_dir, out).collect()
-    responses = spark.read.parquet(f"{out}/exported_responses").drop("load_date")
+    responses = spark.read.parquet(f"{out}/exported_responses").drop("load_date", "line_id")
     assert responses.schema == GATEWAY_REPORT.schema
     assert_same_rows(
         responses.drop("loaded_at").collect(), [r[2:] for r in lines if r.verdict == "ok"]
@@ -186,3 +220,62 @@ def test_a_late_response_alone_changes_an_old_order(spark, tmp_path, out):
     assert [
         (row.funnel, row.change_kind, row.success) for row in changes
     ] == [("Buy", "update", False)]
+
+
+def test_edits_to_the_order_tables_alone_are_refreshed(spark, tmp_path, out):
+    log = [txn("a", 1, "01-05 10:00", 0, 30)]
+    billed = [{"order_id": 1, "attempts": 1}]
+    steps = [
+        (10, [], []),
+        (10, billed, [("Sub", "insert")]),
+        (1, billed, [("Buy", "insert"), ("Sub", "delete")]),
+    ]
+    for number, (site_part, recurring, expected) in enumerate(steps):
+        data_dir = write_tables(
+            tmp_path / f"in{number}",
+            payment_transactions=log,
+            shop_orders=[{"order_id": 1, "site_part": site_part}],
+            recurring_orders=recurring,
+        )
+        changes = upkeep.refresh_order_outcomes(spark, data_dir, out)
+        assert sorted(changes.select("funnel", "change_kind").collect()) == expected
+        assert_matches_sql(upkeep.stored_outcomes(spark, out).read(), data_dir, "order_outcomes")
+
+
+def test_corrections_in_parts_and_with_a_stop_end_in_the_same_grades(spark, tmp_path, out):
+    tables = odd_tables()
+    on_a_new_day = {"change_id": 999, "op": "I", "changed_at": at("04-16 10:00")}
+    tables["transaction_changes"].append(txn("added", 9, "02-10 10:00", 0, 30) | on_a_new_day)
+    odd_dir = write_tables(tmp_path / "whole", **tables)
+    corrected = {
+        TRANSACTIONS.name: sql_rows(odd_dir, "transaction_change_merge"),
+        GATEWAY_REPORT.name: sql_rows(odd_dir, "gateway_report_upsert"),
+    }
+    corrected_dir = write_tables(tmp_path / "corrected", **tables | corrected)
+    old, new = (
+        {
+            (row["first_date"], row["funnel"], row["metric"]): [row[name] for name in GRADE_FIGURES]
+            for row in sql_rows(folder, "daily_traffic_lights")
+        }
+        for folder in (odd_dir, corrected_dir)
+    )
+
+    def kind(key: tuple) -> str:
+        if key not in old or key not in new:
+            return "added" if key in new else "removed"
+        if old[key] == new[key]:
+            return "same"
+        return "restated" if old[key][-1] == new[key][-1] else "regraded"
+
+    absent = [None] * len(GRADE_FIGURES)
+    expected = [(*k, *old.get(k, absent), *new.get(k, absent), kind(k)) for k in old | new]
+    assert {row[-1] for row in expected} == {"added", "removed", "regraded", "restated", "same"}
+
+    feeds = (TRANSACTIONS.name, "transaction_changes", "gateway_export")
+    half = write_tables(tmp_path / "half", **tables | {feed: tables[feed][::2] for feed in feeds})
+    with stop_after_write("current_responses", "export"):
+        corrections.run_corrections(spark, half, out, deliveries=1)
+    assert_same_rows(corrections.run_corrections(spark, odd_dir, out).collect(), expected)
+    grades = StoredTable(spark, f"{out}/grades").read()
+    assert_matches_sql(grades, corrected_dir, "daily_traffic_lights")
+    assert not in_quarantine(spark, out, "gateway_export").isEmpty()

@@ -7,9 +7,11 @@ import pytest
 
 from tests.build import AS_OF, at, response, txn, write_tables
 from tests.compare import assert_same_rows
+from tillwatch.analysis.lost_orders import red_day_causes
 from tillwatch.operators import enrich, periods, staging
 from tillwatch.operators.daily_report import daily_funnel_report, replay_reports, reported_funnels
 from tillwatch.operators.deep_dive import try_deep_dive, try_order_diagnosis
+from tillwatch.plans import funnels, steps
 from tillwatch.plans.reports import saved_report_bulletins
 from tillwatch.sources.tables import read_payments, read_shop
 
@@ -201,3 +203,83 @@ def test_bulletin(spark, tmp_path):
         "MTD         80.0%       80.0%       80.0%       -",
         "Prev month  80.0%       80.0%       80.0%       -",
     ]
+
+
+def test_a_dunning_retry_has_an_outcome_but_is_not_reported(spark, one_day):
+    shown = ("order_id", "pmt_method", "attempted", "success")
+    billed = [(9, "Credit Card", True, True), (10, "Apple Pay", True, False)]
+    retried = (11, "Credit Card", True, False)
+
+    before = steps.purchase_outcomes(spark, one_day).where("funnel = 'Sub'")
+    assert_same_rows(before.select(*shown).collect(), [*billed, retried])
+    assert_same_rows(steps.keep_first_attempts(spark, one_day).select(*shown).collect(), billed)
+    left_out = funnels.buy_sub_order_outcomes(spark, one_day).where("NOT in_report")
+    assert left_out.select("order_type", *shown).collect() == [("SUB", *retried)]
+
+
+def test_a_lone_modified_auth_is_a_success_without_an_attempt(spark, tmp_path):
+    data_dir = write_tables(
+        tmp_path,
+        payment_transactions=[txn("a", 1, "10:00", 7, 20), txn("b", 2, "10:00", 7, 50, "", False)],
+        gateway_report=[response("a", "True", sub_type="AUTH_MODIFIED")],
+    )
+    collapsed = steps.collapse_methods(spark, data_dir).select("order_id", "attempted", "success")
+    assert_same_rows(collapsed.collect(), [(1, False, True), (2, True, False)])
+    yesterday = steps.try_auth_rates(spark, data_dir).dropna(subset="Total")
+    assert yesterday.select("Total", "Overall", "CC").collect() == [(1, 0.0, 100.0)]
+
+
+@pytest.mark.parametrize(
+    ("view", "condition", "transactions"),
+    [
+        (steps.resolve_success, "succeeded != is_successful", [1]),
+        (steps.classify_try_stage, "sub_type = 'CAPTURE_SHIPPING'", [2, 5, 7, 10]),
+        (steps.classify_payment_method, "pmt_method = 'Apple Pay'", [6, 7, 16, 19, 21]),
+        (steps.classify_provider, "is_paypal", [8, 9, 10, 11, 14]),
+        (steps.join_subscription_mark, "mark = 'SUB'", [18, 20]),
+        (steps.resolve_order_type, "order_type = 'SUB'", [18, 19, 20]),
+        (steps.keep_buy_and_sub, "true", [10, 11, *range(13, 21)]),
+        (steps.keep_try_orders, "true", [*range(1, 13)]),
+        (steps.prior_failed_auth, "prior_failed_auth", [4, 5, 9, 10, 11]),
+        (steps.first_auth_amount, "amount = first_auth_amount", [1, 3, 6, 8, 12]),
+        (steps.detect_modified_auth, "sub_type != sub_type_final", [9]),
+        (steps.flag_paypal_followup, "is_followup", [11]),
+        (steps.prior_max_paid, "prior_max_paid = 30", [16]),
+        (steps.minutes_since_first, "minutes_since_first IN (5, 20, 118)", [11, 14, 16]),
+        (steps.detect_post_purchase, "capture_type = 'CAPTURE_POST_PURCHASE'", [11, 16]),
+    ],
+)
+def test_the_transactions_that_a_step_singles_out(spark, one_day, view, condition, transactions):
+    found = view(spark, one_day).where(condition).collect()
+    assert sorted(row.txn_id for row in found) == [f"t{number:02d}" for number in transactions]
+
+
+def test_a_red_day_is_split_by_the_last_try_of_each_lost_order(spark, tmp_path):
+    log = [
+        *(txn(f"paid-{order}", order, "04-10 10:00", 0, 30) for order in (1, 2, 3)),
+        txn("issuer-before", 4, "04-10 10:00", 0, 30, "Visa", False),
+        txn("paid", 5, "10:00", 0, 30),
+        txn("processor-first", 6, "10:00", 0, 30, "Visa", False),
+        txn("issuer-last", 6, "10:05", 0, 30, "Visa", False),
+        txn("processor-refund", 6, "10:10", 1, 30, "Visa", False),
+        txn("issuer-tie", None, "10:00", 0, 30, "Visa", False),
+        txn("processor-tie", None, "10:00", 0, 30, "Visa", False),
+        txn("unscored", 8, "10:00", 0, 30, "PayPal", False),
+        txn("processor-add-on", 8, "11:00", 0, 30, "PayPal", False),
+    ]
+    shop = read_shop(spark, write_tables(tmp_path, payment_transactions=log))
+    causes = ["issuer", "fraud_rule", "processor"]
+    scored = [(row["token"], c) for row in log for c in causes if row["token"].startswith(c)]
+    predictions = spark.createDataFrame(scored, "token string, predicted_cause string")
+    assert_same_rows(
+        red_day_causes(shop, predictions, causes).collect(),
+        [
+            (dt.date(2024, 4, 12), "Buy", cause, 4, lost, 4, lost_before, effect)
+            for cause, lost, lost_before, effect in [
+                ("issuer", 1, 1, 0.0),
+                ("fraud_rule", 0, 0, 0.0),
+                ("processor", 1, 0, -25.0),
+                ("unknown", 1, 0, -25.0),
+            ]
+        ],
+    )

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.jobs import archive, loading, reporting, scoring, upkeep
+from tillwatch.jobs import archive, corrections, loading, reporting, scoring, upkeep
 from tillwatch.plans.catalog import named_queries
 from tillwatch.session import build_session
 from tillwatch.sources.tables import MissingColumnsError
@@ -53,9 +53,11 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "merge-changes": upkeep.merge_transaction_changes,
     "store-versions": upkeep.store_version_history,
     "refresh-outcomes": upkeep.refresh_order_outcomes,
+    "correct": corrections.run_corrections,
     "score-attempts": scoring.score_attempts,
     "score-dunning": scoring.score_dunning,
     "score-declines": scoring.score_declines,
+    "explain-red-days": scoring.explain_red_days,
     "stream-hourly-success": hourly_success.run,
     "stream-traffic-lights": traffic_lights.run,
     "stream-gateway-match": gateway_match.run,
@@ -84,7 +86,7 @@ _ARGUMENTS = {
     "only_missing": {"--only-missing": {"action": "store_true", "help": "keep stored dates"}},
     "batches": {"--batches": {"type": int, "help": "separately committed steps"}},
     "cutoff": {"--cutoff": {"type": dt.datetime.fromisoformat, "help": "UTC time of first state"}},
-    "max_disorder": {"--max-disorder": {"help": "how far files may be out of arrival order"}},
+    "deliveries": {"--deliveries": {"type": int, "help": "parts in which the log is stored"}},
     "pace": {
         "--files-per-batch": {"type": int, "help": "largest batch; by default all new files"},
         "--every": {"help": "keep running and look for files this often, like '1 minute'"},

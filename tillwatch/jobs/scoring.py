@@ -10,6 +10,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillwatch.analysis.lost_orders import red_day_causes
 from tillwatch.models import attempt_success, decline_causes, dunning
 from tillwatch.sources.schemas import DECLINE_REVIEWS, GATEWAY_REPORT
 from tillwatch.sources.scratch import materialize
@@ -43,6 +44,16 @@ def score_declines(
     return _score(rows, decline_causes.train, decline_causes.score, split, job_dir)
 
 
+def explain_red_days(
+    spark: SparkSession, data_dir: str, output_dir: str, split: dt.date
+) -> DataFrame:
+    """Score the declines, then split each red day's drop by the causes of its lost orders."""
+    scores = score_declines(spark, data_dir, output_dir, split).select("token", "predicted_cause")
+    table = StoredTable(spark, f"{output_dir}/red_day_causes")
+    table.replace(red_day_causes(read_shop(spark, data_dir), scores, decline_causes.CAUSES), "all")
+    return table.read()
+
+
 def _score(
     rows: DataFrame,
     train: Callable[[DataFrame, dt.date, str], None],

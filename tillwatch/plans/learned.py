@@ -34,6 +34,11 @@ def decline_cause_classifier(
     return scoring.score_declines(spark, data_dir, scratch_folder(spark, "model"), split)
 
 
+def red_day_causes(spark: SparkSession, data_dir: str, split: dt.date = PREDICT_FROM) -> DataFrame:
+    """What issuer declines, fraud rules and processor trouble each cost on every red day."""
+    return scoring.explain_red_days(spark, data_dir, scratch_folder(spark, "causes"), split)
+
+
 def funnel_rate_forecast(
     spark: SparkSession, data_dir: str, split: dt.date = PREDICT_FROM
 ) -> DataFrame:

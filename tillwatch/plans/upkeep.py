@@ -5,7 +5,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.analysis import quality
-from tillwatch.jobs import loading, upkeep
+from tillwatch.jobs import corrections, loading, upkeep
 from tillwatch.plans.dates import AS_OF
 from tillwatch.sources import schemas, tables
 from tillwatch.sources.scratch import scratch_folder
@@ -42,6 +42,11 @@ def order_outcomes_refresh(spark: SparkSession, data_dir: str, as_of: dt.date =
     return upkeep.refresh_order_outcomes(spark, data_dir, scratch_folder(spark, "outcomes"), cutoff)
 
 
+def correction_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every day's grades before and after the change feed and the gateway's export."""
+    return corrections.run_corrections(spark, data_dir, scratch_folder(spark, "corrections"))
+
+
 def source_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values and dominant values in every column of the report's four inputs."""
     inputs = (
