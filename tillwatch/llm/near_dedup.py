@@ -16,7 +16,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm import arrays, hyperminhash
@@ -24,6 +24,7 @@ from tillwatch.llm.arrays import Texts
 from tillwatch.llm.hyperminhash import BUCKETS, REGISTER_TYPE, ShingleSets
 from tillwatch.llm.rows import KEY, attach, flat_map_texts, keyed, keyed_batch, restore, store
 from tillwatch.operators.components import connected_components
+from tillwatch.operators.hot_groups import look_up_skewed
 
 # What a node costs a tile besides its shingles; it bounds the number of short texts in one.
 _NODE_WEIGHT = 256
@@ -109,29 +110,35 @@ def _register_matrix(sketches: pa.Array) -> np.ndarray:
     return Texts.of(sketches).octets().view(REGISTER_TYPE).reshape(-1, BUCKETS)
 
 
-def _beside(rows: DataFrame, facts: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join a table with one row per ``key``; adaptive execution splits a hot key of ``rows``."""
-    return rows.join(facts.hint("merge"), key, how)
+def _by_node(rows: DataFrame, facts: DataFrame, how: str = "inner") -> DataFrame:
+    """Join a table with a row per ``node``, of which ``rows`` has a few each."""
+    return rows.join(facts.hint("merge"), "node", how)
+
+
+def _by_group(rows: DataFrame, facts: DataFrame, key: str, spread_by: str = "node") -> DataFrame:
+    """Left join a table with a row per ``key``, salting the keys that hold much of ``rows``."""
+    return look_up_skewed(rows, facts.hint("merge"), key, spread_by)
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """The ``node`` and ``weight`` of all members of each shared ``bucket``, and the bucket's ``hub``.
+    """The ``node`` and ``weight`` of all members of each shared ``bucket``, and its ``hub``.
 
     The hub is the lowest node that shares any bucket with any of its members.
     """
     members = nodes.select("node", "weight", F.explode("bands").alias("bucket"))
     leaders = members.groupBy("bucket").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
-    members = store(_beside(members, store(leaders.where("n > 1").drop("n")), "bucket"))
-    lowest = store(members.groupBy("node").agg(F.min("leader").alias("lowest")))
-    hubs = _beside(members, lowest, "node").groupBy("bucket").agg(F.min("lowest").alias("hub"))
-    return _beside(members.drop("leader"), store(hubs), "bucket")
+    members = _by_group(members, leaders.where("n > 1").drop("n"), "bucket")
+    members = store(members.where(F.isnotnull("leader")))
+    lowest = members.withColumn("lowest", F.min("leader").over(Window.partitionBy("node")))
+    hubs = lowest.groupBy("bucket").agg(F.min("lowest").alias("hub"))
+    return store(_by_group(members.drop("leader"), hubs, "bucket"))
 
 
 def _overlapping_tiles(hub_nodes: DataFrame, hubs: DataFrame) -> DataFrame:
     """Seat each node in two of its hub's ``parts``, so that tiles are tied to each other."""
     draws = (F.pmod(F.xxhash64("node", F.lit(draw)), F.col("parts")) for draw in range(2))
     part = F.explode(F.array_distinct(F.array(*draws))).alias("host_part")
-    seats = _beside(hub_nodes, hubs, "hub").select("hub", "node", part)
+    seats = _by_group(hub_nodes, hubs, "hub").select("hub", "node", part)
     return seats.withColumns(
         {"guest_part": F.col("host_part"), "guest": F.lit(False), "component": F.col("node")}
     )
@@ -143,11 +150,11 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, tile_shingles: i
     Strays, the nodes outside a hub's main component, fill its first parts and the main component
     the rest. Each part of strays is host to itself and to every later part.
     """
-    members = _beside(members, components, "node", "left")
+    members = _by_node(members, components, "left")
     members = store(members.withColumn("component", F.coalesce("component", "node")))
     mixed = members.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"))
-    unsettled = _beside(members, store(mixed.where("mixed")), "bucket", "left_semi")
-    nodes = store(unsettled.drop("bucket").distinct())
+    unsettled = _by_group(members, mixed, "bucket").where("mixed")
+    nodes = store(unsettled.select("hub", "node", "weight", "component").distinct())
 
     weights = nodes.groupBy("hub", "component").agg(F.sum("weight").alias("weight"))
     main = F.max(F.struct("weight", "component"))
@@ -162,7 +169,7 @@ def _remaining_tiles(members: DataFrame, components: DataFrame, tile_shingles: i
     own = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, mains))
     met = F.sequence(F.lit(0), F.when(is_stray, strays + mains).otherwise(strays) - 1)
     return (
-        _beside(nodes, store(hubs), "hub")
+        _by_group(nodes, hubs, "hub")
         .withColumn("met", F.explode(met))
         .select(
             "hub",
@@ -184,7 +191,7 @@ def _components(
     parts = F.ceil(F.sum("weight") / tile_shingles).alias("parts")
     hubs = store(hub_nodes.groupBy("hub").agg(parts))
 
-    wanted = _beside(nodes, hub_nodes, "node", "left_semi").select(
+    wanted = _by_node(nodes, hub_nodes, "left_semi").select(
         "first.doc_id", "first.mark", "node", "n_shingles", "registers", "bands"
     )
     texts = store(attach(rows.drop("rest"), wanted, "inner").drop(*KEY).dropDuplicates(["node"]))
@@ -193,16 +200,18 @@ def _components(
         return matcher.link(tile)
 
     def links_in(seats: DataFrame) -> DataFrame:
-        tiles = _beside(seats, texts, "node").groupBy("hub", "host_part", "guest_part")
+        tiles = _by_node(seats, texts).groupBy("hub", "host_part", "guest_part")
         return store(tiles.applyInArrow(link_tile, "node long, peer long"))
 
     components = connected_components(links_in(_overlapping_tiles(hub_nodes, hubs)))
     divided = hubs.where("parts > 1")
     if divided.isEmpty():
         return components
-    members = _beside(members, divided, "hub", "left_semi")
-    links = links_in(_remaining_tiles(members, components, tile_shingles))
-    return components if links.isEmpty() else connected_components(components.union(links))
+    members = _by_group(members, divided, "hub").where("parts > 1")
+    merged = connected_components(links_in(_remaining_tiles(members, components, tile_shingles)))
+    renamed = _by_group(components, merged.toDF("component", "merged"), "component")
+    earlier = renamed.select("node", F.coalesce("merged", "component").alias("component"))
+    return earlier.union(merged).distinct()
 
 
 def group_near_duplicates(
@@ -244,11 +253,11 @@ def group_near_duplicates(
         )
     )
 
-    linked = _beside(nodes, _components(rows, nodes, matcher, tile_shingles), "node", "left")
+    linked = _by_node(nodes, _components(rows, nodes, matcher, tile_shingles), "left")
     linked = store(linked.select("digest", "first", F.coalesce("component", "node").alias("group")))
-    keepers = store(linked.groupBy("group").agg(F.min("first").alias("keeper")))
-    keeper_of_set = _beside(linked, keepers, "group").select("digest", "keeper")
-    verdicts = _beside(sketches.drop("registers").distinct(), keeper_of_set, "digest")
+    keepers = linked.groupBy("group").agg(F.min("first").alias("keeper"))
+    keeper_of_set = _by_group(linked, keepers, "group", "digest").select("digest", "keeper")
+    verdicts = _by_group(sketches.drop("registers"), keeper_of_set, "digest", "doc_id").distinct()
 
     alone, keeper = F.col("keeper").isNull(), F.col("keeper")
     is_keeper = F.col("doc_id").eqNullSafe(keeper["doc_id"]) & (F.col("mark") == keeper["mark"])
