@@ -46,6 +46,7 @@ def test_each_stage_takes_out_its_case_and_nothing_else(spark, rng, out):
 
 
 def test_empty_tables_run_through(spark, out):
-    for table, schema in (("documents", corpus.DOCUMENTS), ("labels", LABELS), ("benchmark", ITEMS)):
+    schemas = {"documents": corpus.DOCUMENTS, "labels": LABELS, "benchmark": ITEMS}
+    for table, schema in schemas.items():
         spark.createDataFrame([], schema).write.parquet(f"{out}/{table}.parquet")
     assert corpus_pipeline.run(spark, out).collect() == []

@@ -12,8 +12,9 @@ from tillwatch.llm.queries import BYTE_BPE_RANKS, tokenizer_file
 from tillwatch.llm.token_ledger import WHITE_SPACE_WORDS, TokenLedger, byte_pair_counter
 
 AWKWARD = [
-    *" \t\n\x0b\x0c\r\x1c\x85  ​\0",
-    *"aZ9.'İΣßǅ😀中́̌가",
+    *" \t\n\x0b\x0c\r\x1c\x85\xa0\N{EM SPACE}\N{ZERO WIDTH SPACE}\0",
+    *"aZ9.'İΣßǅ😀中\N{COMBINING ACUTE ACCENT}\N{COMBINING CARON}",
+    *"\N{HANGUL CHOSEONG KIYEOK}\N{HANGUL JUNGSEONG A}",
     *["'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>", "<|startoftext|>", "</w>", "x" * 300],
 ]
 
@@ -28,9 +29,10 @@ def test_encoding_and_decoding_equal_the_library(spark, rng, word_bpe, frequent_
 
     tokenizer = Tokenizer.from_file(word_bpe)
     ids = [tokenizer.encode(text or "", add_special_tokens=False).ids for _, text in rows]
+    decoded = tokenizer.decode_batch(ids, skip_special_tokens=False)
     assert_same_rows(
         [(row.doc_id, row.token_ids, row.decoded) for row in found],
-        [(r[0], own, tokenizer.decode(own, skip_special_tokens=False)) for r, own in zip(rows, ids)],
+        [(doc_id, *expected) for (doc_id, _), *expected in zip(rows, ids, decoded)],
     )
 
 
@@ -59,7 +61,8 @@ def test_totals_follow_inserts_revisions_and_deletes(spark, out):
 
     first = [(1, "a b", "en", "web"), (2, "c", "en", "web"), (3, "d e f", "de", None)]
     first += [(None, "g", "fr", "web")] * 2
-    assert_same_rows(commit(0, first), [("en", "web", 2, 3), ("de", None, 1, 3), ("fr", "web", 2, 2)])
+    after_first = [("en", "web", 2, 3), ("de", None, 1, 3), ("fr", "web", 2, 2)]
+    assert_same_rows(commit(0, first), after_first)
 
     second = [(1, "a b c d", "en", "web"), (2, None, "de", None), (4, "h", "en", "web")]
     after_second = [("en", "web", 2, 5), ("de", None, 2, 3)]

@@ -23,7 +23,7 @@ _LETTERS = arrays.alphabet(bytes(code for code in range(128) if not chr(code).is
 _SUBWORD_BYTES = (2, 3, 4, 5)
 _BUCKET_BITS = 18
 _DIMENSIONS = 16
-_STEPS, _SNIPPETS_PER_STEP, _LEARNING_RATE = 2_500, 48, 1.0
+_STEPS, _SNIPPETS_PER_STEP, _LEARNING_RATE = 1_500, 48, 1.0
 _SNIPPET_WORDS = (1, 1, 2, 2, 3, 4, 6, 8, 16, 32)
 _CALIBRATION_SNIPPETS = 10_000
 _FOLDS = 5
@@ -140,7 +140,8 @@ def _calibrate(
     surest_first = np.argsort(-probabilities.max(axis=1), kind="stable")
     right = np.cumsum((probabilities.argmax(axis=1) == labels)[surest_first])
     precise = surest_first[right >= precision * np.arange(1, len(labels) + 1)]
-    return model._replace(threshold=float(probabilities[precise[-1]].max()) if len(precise) else 2.0)
+    threshold = probabilities[precise[-1]].max() if len(precise) else np.inf
+    return model._replace(threshold=float(threshold))
 
 
 def _has_letter() -> Column:

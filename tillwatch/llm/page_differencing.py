@@ -12,7 +12,6 @@ articles both quote is shared, yet is no template.
 
 from os.path import commonprefix
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
@@ -109,7 +108,7 @@ def _difference_tile(tile: pa.Table) -> pa.Table:
 
 def _shared_lines(rows: DataFrame) -> DataFrame:
     """Per distinct page that has a host, the numbers of the lines that belong to the template."""
-    outlines = rows.where(F.col("host") != "").select(*_PAGE, _outline(F.col("html")).alias("lines"))
+    outlines = rows.where(F.col("host") != "").withColumn("lines", _outline(F.col("html")))
     ranked = _ranked(store(outlines.select(*_PAGE, "lines.*").distinct()))
     earlier, own, later = (
         F.floor((F.col("rank") + step) / _PAGES_PER_TILE) for step in (-_REACH, 0, _REACH)

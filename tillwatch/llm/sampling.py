@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.rows import KEY, keyed, store, whole_text
@@ -13,11 +13,15 @@ from tillwatch.llm.rows import KEY, keyed, store, whole_text
 MAX_STRATA = 2_000
 
 
+def _draw() -> Column:
+    return F.xxhash64(*KEY).alias("draw")
+
+
 def catalogue(docs: DataFrame, *columns: str) -> DataFrame:
     """``doc_id`` and ``columns`` with a random ``draw`` and the text's ``bytes``, but no text."""
     kept = (F.col("rest")[name].alias(name) for name in columns)
     size = F.octet_length(whole_text()).alias("bytes")
-    return keyed(docs).select("doc_id", F.xxhash64(*KEY).alias("draw"), size, *kept)
+    return keyed(docs).select("doc_id", _draw(), size, *kept)
 
 
 def stratified_texts(
@@ -56,13 +60,13 @@ def stratified_texts(
 
     schema = eligible.select(*strata, "draw", F.lit(1.0).alias("weight")).schema
     wanted = F.broadcast(docs.sparkSession.createDataFrame(chosen, schema))
-    texts = keyed(docs).select(F.xxhash64(*KEY).alias("draw"), whole_text().cast("binary").alias("text"))
+    texts = keyed(docs).select(_draw(), whole_text().cast("binary").alias("text"))
     sample = texts.join(wanted, "draw").distinct().toArrow()
     return sample.sort_by([(name, "ascending") for name in ("draw", *strata)]).drop_columns("draw")
 
 
 def _even_share(needs: list[int], total: int) -> int:
-    """The most that each may take if smaller needs are met in full and ``total`` is not exceeded."""
+    """The most that each may take of ``total``, if smaller needs are met in full."""
     for served, need in enumerate(sorted(needs)):
         waiting = len(needs) - served
         if need * waiting > total:

@@ -187,7 +187,7 @@ def train(tokens: Tokens, labels: np.ndarray, rows: np.ndarray) -> Network:
 
     squares = [np.full_like(weights, _DAMPING) for weights in network[1:]]
     for _ in range(_STEPS):
-        drawn = np.concatenate([random.choice(each, _TEXTS_PER_STEP // 2) for each in rows_by_label])
+        drawn = np.hstack([random.choice(each, _TEXTS_PER_STEP // 2) for each in rows_by_label])
         batch = tokens.take(drawn)
         batch.buckets[random.random(batch.buckets.shape) < _DROPOUT] = 0
         gradients = network.gradients(batch, labels[drawn])

@@ -91,7 +91,7 @@ def fit_sample(sample: pa.Table) -> ToxicityModel:
     scores = sigmoid(slope * logits + intercept)
     languages = np.array(sample["lang"].to_pylist(), object)
     thresholds = {
-        language: _threshold(*(values[languages == language] for values in (scores, toxic, weights)))
+        language: _threshold(*(each[languages == language] for each in (scores, toxic, weights)))
         for language in sorted(set(languages) - {None})
     }
     network = text_cnn.train(tokens, toxic, np.arange(len(toxic)))
