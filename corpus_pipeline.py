@@ -71,11 +71,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, writing each result as Parquet and reading it again."""
+    """Apply all stages to ``documents``, handing each result to the next one as Parquet."""
     docs = read(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *cleaning, last = (stage for _, stage in STAGES)
+    for stage in cleaning:
         docs = store(stage(spark, docs, sf_dir))
-    return docs
+    return last(spark, docs, sf_dir)
 
 
 def main() -> None:
