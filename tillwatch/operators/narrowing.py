@@ -4,6 +4,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tillwatch.operators.hot_groups import look_up_skewed
 from tillwatch.operators.keyed import join_nulls_equal
@@ -19,21 +20,24 @@ _WORDS_PER_CHUNK = 1 << 14
 def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop at the scan most rows that agree with no row of ``keys``, and never one that does.
 
-    The test is a Bloom filter of bounded size, after the range of the first key, by which Parquet
-    can skip parts of a sorted table. A table that Spark would broadcast anyway is left alone.
+    The test is a Bloom filter of bounded size. A first key that is a number is also held to its
+    range, by which Parquet can skip parts of a sorted table. A table that Spark would broadcast
+    anyway is left alone.
     """
     if _fits_a_broadcast(rows):
         return rows
-    leading = keys.columns[0]
-    span = keys.agg(F.min(leading).cast("string"), F.max(leading).cast("string"), F.count("*"))
-    *ends, count = span.first()
-    lowest, highest = (F.lit(end).cast(keys.schema[0].dataType) for end in ends)
-    rows = rows.where(F.col(leading).between(lowest, highest) | F.isnull(leading))
+    keys = keys.select(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys.columns))
+    leading = F.col(keys.columns[0])
+    if isinstance(keys.schema[0].dataType, IntegralType):
+        lowest, highest, count = keys.agg(F.min(leading), F.max(leading), F.count("*")).first()
+        rows = rows.where(leading.between(lowest, highest) | leading.isNull())
+    else:
+        count = keys.count()
     if count > _MOST_WORDS * _MOST_KEYS_PER_WORD:
         return rows
 
     words = min(count // _USUAL_KEYS_PER_WORD + 1, _MOST_WORDS)
-    key_hash = F.xxhash64(*(F.col(field.name).cast(field.dataType) for field in keys.schema))
+    key_hash = F.xxhash64(*keys.columns)
     word, one = F.pmod(F.shiftright(key_hash, 24), words), F.lit(1).cast("long")
     places = (F.shiftright(key_hash, 6 * bit).bitwiseAND(63) for bit in range(_BITS_PER_KEY))
     bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, at) for at in places))
