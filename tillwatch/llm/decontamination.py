@@ -10,7 +10,6 @@ The benchmark's side is broadcast in blocks of a measured size, so the corpus is
 shingle and a common shingle makes no hot key. Each further block costs a scan of the corpus.
 """
 
-import operator
 from collections.abc import Iterator
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
@@ -19,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.rows import KEY, attach, keyed, restore, store, whole_text
+from tillwatch.operators.hot_groups import look_up_skewed
 
 # ASCII letters and digits, and everything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -90,24 +90,23 @@ def _prefixes(shingles: DataFrame, corpus: DataFrame, block_bytes: int) -> DataF
     return ordered.select(*window, F.inline(prefix)).where(F.col("count") > 0).drop("count")
 
 
-def _occurrences(corpus: DataFrame, prefixes: DataFrame, window: int, shingle: int) -> DataFrame:
+def _occurrences(corpus: DataFrame, prefixes: DataFrame) -> DataFrame:
     """Where the documents contain a window: ``KEY``, ``window_id``, ``start`` and ``end``."""
     start, length = F.col("position") - F.col("offset"), F.size("window_words")
     long_enough = F.size("words") >= length
     fits = (start >= 0) & (start + length <= F.size("words"))
+    # Behind a generator, the verification stays out of the compiled loop over all words.
+    passage = F.explode(F.array(F.slice("words", start + 1, length)))
+    candidates = corpus.join(prefixes, "shingle").where(long_enough & fits)
 
-    def shares_shingle(offset: int) -> Column:
-        same_words = (
-            (F.col("size") <= step)
-            | (F.get("words", start + offset + step) == F.get("window_words", offset + step))
-            for step in range(shingle)
-        )
-        return F.when(reduce(operator.and_, same_words), 1).otherwise(0)
+    def is_shared(place: Column) -> Column:
+        size = F.col("size")
+        return F.slice("passage", place, size) == F.slice("window_words", place, size)
 
-    shared = reduce(operator.add, map(shares_shingle, range(window - shingle + 1)))
+    shared = F.filter(F.sequence(F.lit(1), length - F.col("size") + 1), is_shared)
     return (
-        corpus.join(prefixes, "shingle")
-        .where(long_enough & fits & (shared >= F.col("needed")))
+        candidates.withColumn("passage", passage)
+        .where(F.size(shared) >= F.col("needed"))
         .select(*KEY, "window_id", start.alias("start"), (start + length).alias("end"))
     )
 
@@ -116,8 +115,7 @@ def _hits(occurrences: DataFrame, item_windows: DataFrame) -> DataFrame:
     """Per ``KEY`` with an occurrence: the sorted ``hit_words`` and ``item_ids``."""
     covered = F.explode(F.sequence("start", F.col("end") - 1)).alias("word")
     words = occurrences.select(*KEY, covered)
-    found = occurrences.select(*KEY, "window_id").distinct()
-    items = found.join(item_windows, "window_id").select(*KEY, "item_id")
+    items = look_up_skewed(occurrences, item_windows, "window_id", "doc_id").select(*KEY, "item_id")
     return (
         words.unionByName(items, allowMissingColumns=True)
         .groupBy(*KEY)
@@ -162,7 +160,7 @@ def find_benchmark_passages(
     prefixes = store(_prefixes(_window_shingles(windows, sizes), corpus, block_bytes))
     text_bytes = F.octet_length(F.array_join("window_words", ""))
     blocks = _blocks(prefixes, 2 * _ROW_BYTES + _WORD_BYTES * length + text_bytes, block_bytes)
-    found = (_occurrences(corpus, block, window, shingle) for block in blocks)
+    found = (_occurrences(corpus, block) for block in blocks)
     hits = _hits(store(reduce(DataFrame.union, found)), item_windows)
 
     counted = rows.withColumn("n_words", F.regexp_count(whole_text(), F.lit(_WORD)).cast("long"))
