@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -79,7 +79,7 @@ def _is_frequent(table: DataFrame, most_words: int) -> Column:
 
 
 def _pack(slots: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Compress each text's slots for the shuffle, like bytes together: the high ones are mostly 0."""
+    """Compress each text's slots for the shuffle, with the high bytes, mostly 0, together."""
     compressor = zstandard.ZstdCompressor(level=1)
     octets = slots.astype("<u4").view(np.uint8).reshape(-1, 4)
     planes = (octets[start:end].T.tobytes() for start, end in zip(bounds, bounds[1:]))
@@ -94,7 +94,7 @@ def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _match_frequent(frequent_words: Broadcast) -> Column:
-    """Per text, ``slots`` (each word's row in the frequent table, from 1) and the ``rare`` words."""
+    """Per text, ``slots`` (each word's row in the frequent table, from 1) and ``rare`` words."""
 
     def match_run(texts: pa.Array) -> pa.Array:
         split = pc.ascii_split_whitespace(texts)
@@ -160,28 +160,23 @@ def encode(docs: DataFrame, tokenizer_path: str, frequent_words: int = 1_000_000
     return restore(docs, rows, token_ids=_assemble(broadcast(frequent["ids"].combine_chunks())))
 
 
+def piece_table(spark: SparkSession, tokenizer_path: str) -> DataFrame:
+    """Every ``id`` up to the highest with its ``piece``, which is null where an id is unused."""
+    tokenizer = Tokenizer.from_str(_definition(tokenizer_path))
+    ids = range(max(tokenizer.get_vocab().values()) + 1)
+    return spark.createDataFrame(pa.table({"id": ids, "piece": [*map(tokenizer.id_to_token, ids)]}))
+
+
 def decode(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``decoded``: the pieces of ``token_ids`` with spaces between, special tokens included.
 
-    The table of ids and pieces is no larger than the tokenizer file. Each task joins it to its
-    lists of ids, which keeps their order and needs no shuffle. Null and unknown ids give no piece,
-    a null list gives an empty text, and a column ``decoded`` is replaced.
+    The ``piece_table`` is no larger than the tokenizer file. It is sent to every task, indexed by
+    id, and joined to the ids inside their lists, which keeps their order and needs no shuffle. Null
+    and unknown ids give no piece, a null list an empty text, and a column ``decoded`` is replaced.
     """
-    vocabulary = Tokenizer.from_str(_definition(tokenizer_path)).get_vocab()
-    table = pa.record_batch(
-        {"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)}
-    )
-    pieces = encoded.sparkSession.sparkContext.broadcast(table.sort_by("id"))
-
-    def join_run(ids: pa.Array) -> pa.Array:
-        matches = pc.index_in(ids.flatten(), pieces.value["id"])
-        bounds = arrays.bounds_of(pc.list_value_length(ids).fill_null(0).to_numpy())
-        bounds -= np.searchsorted(pc.indices_nonzero(matches.is_null()).to_numpy(), bounds)
-        joined = pieces.value["piece"].take(matches.drop_null())
-        return pc.binary_join(arrays.list_column(joined, bounds), " ")
-
-    @F.arrow_udf("string")
-    def join_pieces(ids: pa.Array) -> pa.Array:
-        return arrays.in_short_runs(join_run, ids)
-
-    return encoded.withColumn("decoded", join_pieces("token_ids"))
+    by_id = F.sort_array(F.collect_list(F.struct("id", "piece")))["piece"]
+    pieces = piece_table(encoded.sparkSession, tokenizer_path).agg(by_id).scalar()
+    # The column that is about to be replaced holds the pieces meanwhile, so no name can clash.
+    joined = F.transform("token_ids", lambda token_id: F.get("decoded", token_id))
+    text = F.coalesce(F.array_join(joined, " "), F.lit(""))
+    return encoded.withColumn("decoded", pieces).withColumn("decoded", text)
