@@ -36,6 +36,15 @@ def keyed(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", mark, "text", F.struct(*others).alias("rest"))
 
 
+def compactly_keyed(docs: DataFrame) -> DataFrame:
+    """``keyed``, for operators that shuffle many rows per document. It first scans the ids.
+
+    If none repeats, they tell the rows apart alone, and the mark is a flag that compresses away.
+    """
+    ids_repeat = not docs.groupBy("doc_id").count().where("count > 1").isEmpty()
+    return keyed(docs) if ids_repeat else keyed(docs).withColumn("mark", F.isnull("doc_id"))
+
+
 def attach(rows: DataFrame, found: DataFrame, how: str = "left") -> DataFrame:
     """Join what was ``found`` per ``KEY``. Both sides grow with the corpus, so both are sorted."""
     found = found.withColumnsRenamed({name: f"found_{name}" for name in KEY}).hint("merge")

@@ -21,9 +21,9 @@ from tillwatch.llm.arrays import Texts, Words
 from tillwatch.llm.repeats import SPANS_TYPE, Spans, lone_positions, position_mask, tally
 from tillwatch.llm.rows import (
     attach,
+    compactly_keyed,
     fields,
     flat_map_texts,
-    keyed,
     keyed_batch,
     restore,
     store,
@@ -133,7 +133,7 @@ def remove_repeated_words(docs: DataFrame, window: int = 35) -> DataFrame:
     def cut(texts: pa.Array, lone_anchors: pa.Array, lone_windows: pa.Array) -> pa.Array:
         return arrays.in_short_runs(anchoring.cut, texts, lone_anchors, lone_windows)
 
-    rows = keyed(docs)
+    rows = compactly_keyed(docs)
     anchors = flat_map_texts(rows, anchoring.hash_anchors, _HASHED)
     rows = attach(rows, store(lone_positions(tally(anchors, "hash"), "lone_anchors")))
     extensions = flat_map_texts(rows, anchoring.hash_extensions, _HASHED)
