@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm import arrays, sampling
 from tillwatch.llm.arrays import Texts
-from tillwatch.llm.rows import keyed, restore, whole_text
+from tillwatch.llm.rows import evaluated_once, keyed, restore, whole_text
 
 UNDETERMINED = "und"
 
@@ -196,6 +196,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
         return restore(docs, keyed(docs), **{name: F.lit(each) for name, each in unknown.items()})
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
 
+    @evaluated_once
     @F.arrow_udf("lang string, score double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         fitted = LanguageModel(*shared.value)

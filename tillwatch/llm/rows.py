@@ -63,6 +63,11 @@ def restore(docs: DataFrame, rows: DataFrame, **results: Column) -> DataFrame:
     return rows.select(*own, *(value.alias(name) for name, value in results.items()))
 
 
+def evaluated_once(function: Callable[..., Column]) -> Callable[..., Column]:
+    """Keep Spark from running a costly UDF a second time for a filter on its result."""
+    return function.asNondeterministic()
+
+
 def fields(struct: Column, *names: str) -> dict[str, Column]:
     """Fields of a struct, by name."""
     return {name: struct[name] for name in names}

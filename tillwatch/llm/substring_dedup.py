@@ -22,6 +22,7 @@ from tillwatch.llm.repeats import SPANS_TYPE, Spans, lone_positions, position_ma
 from tillwatch.llm.rows import (
     attach,
     compactly_keyed,
+    evaluated_once,
     fields,
     flat_map_texts,
     keyed_batch,
@@ -129,6 +130,7 @@ def remove_repeated_words(docs: DataFrame, window: int = 35) -> DataFrame:
         raise ValueError("a window has at least 2 words")
     anchoring = _Anchoring.for_window(window)
 
+    @evaluated_once
     @F.arrow_udf(f"n_words long, n_removed long, removed_spans {SPANS_TYPE}, kept_text string")
     def cut(texts: pa.Array, lone_anchors: pa.Array, lone_windows: pa.Array) -> pa.Array:
         return arrays.in_short_runs(anchoring.cut, texts, lone_anchors, lone_windows)

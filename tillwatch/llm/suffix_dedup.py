@@ -29,6 +29,7 @@ from tillwatch.llm.arrays import Texts
 from tillwatch.llm.repeats import SPANS_TYPE, Spans, lone_positions, position_mask, tally
 from tillwatch.llm.rows import (
     attach,
+    evaluated_once,
     fields,
     flat_map_texts,
     keyed,
@@ -208,6 +209,7 @@ def remove_repeated_bytes(
         raise ValueError("a repeated string has at least 2 bytes")
     windows = _Windows(length, whole_characters)
 
+    @evaluated_once
     @F.arrow_udf(f"n_removed long, removed_spans {SPANS_TYPE}, kept_bytes binary")
     def cut(texts: pa.Array, lone_leads: pa.Array, lone_windows: pa.Array) -> pa.Array:
         return arrays.in_short_runs(windows.cut, texts, lone_leads, lone_windows)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm import arrays, sampling, text_cnn
-from tillwatch.llm.rows import keyed, restore, whole_text
+from tillwatch.llm.rows import evaluated_once, keyed, restore, whole_text
 from tillwatch.llm.text_cnn import Network, Tokens, sigmoid
 
 _FOLDS = 3
@@ -129,6 +129,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     weights = docs.sparkSession.sparkContext.broadcast(tuple(model.network))
     slope, intercept = model.slope, model.intercept
 
+    @evaluated_once
     @F.arrow_udf("double")
     def predict(texts: pa.Array) -> pa.Array:
         network = Network(*weights.value)
@@ -142,6 +143,5 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     if model.thresholds:
         known = F.create_map(*(F.lit(each) for pair in model.thresholds.items() for each in pair))
         threshold = F.coalesce(known[F.col("rest.lang")], threshold)
-    # Declared nondeterministic, the function is not run a second time for a filter on its result.
-    rows = keyed(docs).withColumn("score", predict.asNondeterministic()(whole_text()))
+    rows = keyed(docs).withColumn("score", predict(whole_text()))
     return restore(docs, rows, score=F.col("score"), rejected=F.col("score") >= threshold)
