@@ -48,6 +48,23 @@ def owners(bounds: np.ndarray, entries: np.ndarray) -> np.ndarray:
     return np.searchsorted(bounds, entries, side="right") - 1
 
 
+def mask_of(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:
+    """For each of ``size`` entries, whether it lies in one of these ascending, disjoint ranges."""
+    lengths = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=size)
+    return np.repeat(np.arange(len(lengths)) % 2 == 1, lengths)
+
+
+def stretches(bounds: np.ndarray, size: int) -> Iterator[tuple[int, int, slice, np.ndarray]]:
+    """Cut the entries of non-empty rows into stretches of ``size``, regardless of rows.
+
+    Yields each stretch's start and end, the rows that reach into it, and where in it they begin.
+    """
+    for start in range(0, bounds[-1], size):
+        end = min(start + size, bounds[-1])
+        first, last = owners(bounds, np.array([start, end - 1]))
+        yield start, end, slice(first, last + 1), np.maximum(bounds[first : last + 1] - start, 0)
+
+
 def reduce_rows(operation: np.ufunc, values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Reduce each row's values with ``np.add``, ``np.maximum`` or the like; 0 for an empty row."""
     filled = np.flatnonzero(np.diff(bounds))

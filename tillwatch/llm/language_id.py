@@ -21,6 +21,7 @@ UNDETERMINED = "und"
 
 _LETTERS = arrays.alphabet(bytes(code for code in range(128) if not chr(code).isalpha()), True)
 _SUBWORD_BYTES = (2, 3, 4, 5)
+_BYTES_PER_STRETCH = 1 << 16
 _BUCKET_BITS = 18
 _DIMENSIONS = 16
 _STEPS, _SNIPPETS_PER_STEP, _LEARNING_RATE = 1_500, 48, 1.0
@@ -61,32 +62,39 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def _subwords(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each subword length, the buckets of all subwords and the bounds of each text's.
+def _spaced(texts: list[bytes]) -> Texts:
+    """The texts, each between two spaces, with nothing but their letters and spaces."""
+    data = b"".join([*(b" %b " % text for text in texts), bytes(8)]).translate(_LETTERS)
+    return Texts(data, arrays.bounds_of([len(text) + 2 for text in texts]))
+
+
+def _subwords(spaced: Texts, start: int, end: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each length, the buckets of the subwords that begin in a stretch, and their places in it.
 
     A subword lies within one word, and may include the space before and after it.
     """
-    data = b"".join([*(b" %b " % text for text in texts), bytes(8)]).translate(_LETTERS)
-    spaced = Texts(data, arrays.bounds_of([len(text) + 2 for text in texts]))
-    size, eights = spaced.bounds[-1], spaced.eights().copy()
-    letter = np.frombuffer(data, np.uint8) != arrays.SPACE
+    size, eights = end - start, spaced.eights()[start:end].copy()
+    letter = np.frombuffer(spaced.data, np.uint8, size + 8, start) != arrays.SPACE
     for length in _SUBWORD_BYTES:
         within = letter[:size] | letter[1 : size + 1]
         for inner in range(1, length - 1):
             within &= letter[inner : size + inner]
-        starts = np.flatnonzero(within)
-        hashes = (eights[starts] & arrays.LOW_BYTES[length]) * arrays.GOLDEN_RATIO
-        yield (hashes >> 64 - _BUCKET_BITS).view(np.int64), np.searchsorted(starts, spaced.bounds)
+        places = np.flatnonzero(within)
+        hashes = (eights[places] & arrays.LOW_BYTES[length]) * arrays.GOLDEN_RATIO
+        yield (hashes >> 64 - _BUCKET_BITS).view(np.int64), places
 
 
 def _logits(
     texts: list[bytes], embeddings: np.ndarray, output: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each text's averaged embedding put through the output layer, and its number of subwords."""
-    sums, counts = 0.0, 0
-    for buckets, bounds in _subwords(texts):
-        sums = sums + arrays.reduce_rows(np.add, embeddings.take(buckets, axis=0), bounds)
-        counts = counts + np.diff(bounds)
+    spaced = _spaced(texts)
+    sums, counts = np.zeros((len(texts), embeddings.shape[1])), np.zeros(len(texts))
+    for start, end, rows, firsts in arrays.stretches(spaced.bounds, _BYTES_PER_STRETCH):
+        for buckets, places in _subwords(spaced, start, end):
+            bounds = np.append(np.searchsorted(places, firsts), len(places))
+            sums[rows] += arrays.reduce_rows(np.add, embeddings.take(buckets, axis=0), bounds)
+            counts[rows] += np.diff(bounds)
     return sums / np.maximum(counts, 1)[:, None] @ output, counts
 
 
@@ -109,9 +117,10 @@ class _Snippets:
 
 def _descend(model: LanguageModel, texts: list[bytes], labels: np.ndarray, rate: float) -> None:
     """One step of stochastic gradient descent on the cross entropy, in place."""
-    found = list(_subwords(texts))
-    rows = np.concatenate([arrays.expand(np.diff(bounds))[0] for _, bounds in found])
-    used, column = np.unique(np.concatenate([buckets for buckets, _ in found]), return_inverse=True)
+    spaced = _spaced(texts)
+    buckets, places = map(np.concatenate, zip(*_subwords(spaced, 0, spaced.bounds[-1])))
+    rows = arrays.owners(spaced.bounds, places)
+    used, column = np.unique(buckets, return_inverse=True)
     counts = np.bincount(rows * len(used) + column, minlength=len(texts) * len(used))
     shares = counts.reshape(len(texts), -1).astype(np.float32)
     shares /= shares.sum(axis=1, keepdims=True)

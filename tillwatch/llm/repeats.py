@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import Texts, bounds_of, list_column, owners, ranges, struct_column
+from tillwatch.llm.arrays import Texts, bounds_of, list_column, mask_of, owners, struct_column
 from tillwatch.llm.rows import KEY
 
 SPANS_TYPE = "array<struct<start: long, end: long>>"
@@ -84,7 +84,7 @@ class Spans(NamedTuple):
 
     def cut_from(self, texts: Texts) -> pa.Array:
         """A binary column of the texts without these byte ranges."""
-        kept = np.delete(texts.octets(), ranges(*self))
+        kept = texts.octets()[~mask_of(*self, texts.bounds[-1])]
         offsets = texts.bounds - bounds_of(self.sizes_by_row(texts.bounds))
         buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(kept)]
         return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)

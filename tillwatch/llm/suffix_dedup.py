@@ -42,6 +42,7 @@ from tillwatch.llm.rows import (
 from tillwatch.llm.string_sort import SortedStrings
 from tillwatch.operators.keyed import shuffle_partitions
 
+_BYTES_PER_STRETCH = 1 << 15
 _SUFFIXES_PER_BATCH = 20_000
 
 
@@ -66,16 +67,14 @@ class _Windows(NamedTuple):
 
     def sample(self, texts: Texts) -> _Samples:
         """Let each window pick the suffix whose first bytes hash lowest; on a tie, the leftmost."""
-        scrambled = (texts.eights() & arrays.LOW_BYTES[min(self.lead, 8)]) * arrays.GOLDEN_RATIO
-        lowest = scrambled >> 32 << 32 | np.arange(len(scrambled), dtype=np.uint64)
-        seen, choices = 1, self.length - self.lead + 1
-        while seen < choices:
-            step = min(seen, choices - seen)
-            lowest = np.minimum(lowest[:-step], lowest[step:])
-            seen += step
-
-        picked = np.full(len(scrambled) + 1, -1, np.int32)
-        picked[: len(lowest)] = lowest.astype(np.int32)
+        eights, choices = texts.eights(), self.length - self.lead + 1
+        picked = np.full(len(eights) + 1, -1, np.int32)
+        for start in range(0, len(eights), _BYTES_PER_STRETCH):
+            heads = eights[start : start + _BYTES_PER_STRETCH + choices]
+            scrambled = (heads & arrays.LOW_BYTES[min(self.lead, 8)]) * arrays.GOLDEN_RATIO
+            places = _places_of_minima(scrambled >> 32, choices)
+            picked[start : start + len(places)] = start + places
+
         too_late = np.maximum(texts.bounds[:-1], texts.bounds[1:] - self.length + 1)
         picked[arrays.ranges(too_late, texts.bounds[1:])] = -1
         edges = np.flatnonzero(np.diff(picked, prepend=np.int32(-1)))
@@ -150,8 +149,7 @@ class _Windows(NamedTuple):
     def cut(self, column: pa.Array, lone_leads: pa.Array, lone_windows: pa.Array) -> pa.Array:
         texts = Texts.of(column)
         samples = self.contested(texts, lone_leads)
-        repeated = np.zeros(texts.bounds[-1], bool)
-        repeated[arrays.ranges(samples.first_windows, samples.last_windows + 1)] = True
+        repeated = arrays.mask_of(samples.first_windows, samples.last_windows + 1, texts.bounds[-1])
         repeated &= ~position_mask(lone_windows, texts.bounds)
         spans = Spans.covering(repeated, self.length, texts.bounds)
         if self.whole_characters:
@@ -163,6 +161,15 @@ class _Windows(NamedTuple):
         )
 
 
+def _places_of_minima(values: np.ndarray, width: int) -> np.ndarray:
+    """Where the first lowest of every ``width`` consecutive 32-bit values stands, by doubling."""
+    lowest, seen = values << 32 | np.arange(len(values), dtype=np.uint64), 1
+    while seen < width:
+        step = min(seen, width - seen)
+        lowest, seen = np.minimum(lowest[:-step], lowest[step:]), seen + step
+    return lowest.astype(np.int32)
+
+
 def _widen_to_characters(spans: Spans, texts: Texts) -> Spans:
     """Move the ends of spans outwards, over the up to three continuation bytes of a character."""
     octets = np.frombuffer(texts.data, np.uint8)

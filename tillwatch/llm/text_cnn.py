@@ -18,6 +18,7 @@ _WORDS = arrays.alphabet(bytes(code for code in range(128) if not chr(code).isal
 _STEM_BYTES = 6
 _BUCKETS = 1 << 23
 _TYPICAL_WORDS = 300
+_WORDS_PER_STRETCH = 1 << 13
 _DIMENSIONS = 16
 _FILTER_WIDTHS = np.repeat([1, 2, 3], [_DIMENSIONS, 8, 8])
 _WIDEST = int(_FILTER_WIDTHS.max())
@@ -98,9 +99,13 @@ class Network(NamedTuple):
     output: np.ndarray
 
     def logits(self, tokens: Tokens) -> np.ndarray:
-        """The uncalibrated log odds of each text."""
-        _, responses = self._convolve(self._rows(tokens))
-        pooled = np.maximum.reduceat(responses, tokens.bounds[:-1], axis=1)
+        """The uncalibrated log odds of each text. A long one is convolved a stretch at a time."""
+        rows = self._rows(tokens)
+        pooled = np.full((len(_FILTER_WIDTHS), len(tokens.bounds) - 1), -np.inf)
+        for start, end, texts, firsts in arrays.stretches(tokens.bounds, _WORDS_PER_STRETCH):
+            _, responses = self._convolve(rows[start : end + _WIDEST])
+            peaks = np.maximum.reduceat(responses[:, : end - start], firsts, axis=1)
+            pooled[:, texts] = np.maximum(pooled[:, texts], peaks)
         return _features(pooled, tokens) @ self.output
 
     def gradients(self, tokens: Tokens, labels: np.ndarray) -> list[np.ndarray]:
