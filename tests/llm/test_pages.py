@@ -92,6 +92,7 @@ def test_odd_pages(spark, rng):
         ("<ul><li><a href=/>a</a> <li><a href=/>b</a></ul><p>c <a href=/>d</a>", ["c d"]),
         ("<div>a</div><div class='entry-content'><p>bc</div>", ["bc"]),
         ("<p>the story</p><div id=content>a</div>", ["the story", "a"]),
+        ("<form><nav>a</nav><h1>title</h1><p>story<div class=ads>b</div>", ["title", "story"]),
     ],
 )
 def test_lines_of_markup(html, expected):

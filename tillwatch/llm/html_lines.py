@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Container
 from html import unescape
 from typing import NamedTuple
 
@@ -26,11 +27,11 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 # HTML elements, by their part in the layout.
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 _PROSE = set("p h1 h2 h3 h4 h5 h6 li dt dd td th caption figcaption blockquote pre".split())
-_FURNITURE = set("nav menu header footer aside form dialog".split())
+_FURNITURE = set("nav menu header footer aside dialog".split())
 _UNSEEN = set("button select template svg canvas object audio video".split())
 _CONTAINERS = set(
     "html body main article section div ul ol dl table tr figure address center details summary "
-    "fieldset hgroup hr".split()
+    "form fieldset hgroup hr".split()
 )
 _BLOCKS = _PROSE | _FURNITURE | _CONTAINERS
 _ENDED_BY_TWIN = {"li", "dt", "dd", "td", "th", "tr"}
@@ -43,7 +44,7 @@ _FURNITURE_NAMES = set(
 )
 # A name made of nothing but these stands for the article.
 _ARTICLE_NAMES = {"article", "body", "content", "entry", "main", "post", "story"}
-# A name that begins with one of these describes a state, as in "has-sidebar".
+# A name with one of these describes a state, as in "has-sidebar".
 _STATE_NAMES = {"has", "with", "no", "without", "tag", "category"}
 
 
@@ -55,27 +56,35 @@ class Line(NamedTuple):
 
 
 class _Context(NamedTuple):
-    """What encloses a piece of text. ``focus`` is the clearest sign so far of being the article."""
+    """What encloses a piece of text. ``focus`` is the clearest sign so far of being the article.
+
+    ``suspect`` is where in the page the outermost enclosing element starts that is furniture only
+    by its name or by being a form. Such an element may turn out to wrap the whole page.
+    """
 
     tag: str = ""
     block: str = ""
     focus: int = 0
     furniture: bool = False
+    suspect: int | None = None
     unseen: bool = False
 
-    def enter(self, tag: str, attributes: str) -> "_Context":
+    def enter(self, tag: str, attributes: str, offset: int, wrappers: Container[int]) -> "_Context":
         names, hidden = _read_attributes(attributes) if attributes else ([], False)
         focus = _FOCUS_OF_TAG.get(tag, 0)
         # An article's own header holds its headline.
         furniture = tag in _FURNITURE and not (tag == "header" and self.focus)
+        suspected = tag == "form"
         if names and tag in _BLOCKS and tag not in ("html", "body", "main"):
-            furniture |= any(parts & _FURNITURE_NAMES for parts in names)
+            suspected |= any(parts & _FURNITURE_NAMES for parts in names)
             focus = focus or _NAMED * any(parts <= _ARTICLE_NAMES for parts in names)
+        suspected &= offset not in wrappers
         return _Context(
             tag,
             block=tag if tag in _BLOCKS else self.block,
             focus=max(self.focus, focus),
-            furniture=furniture or self.furniture and tag != "main",
+            furniture=furniture or suspected or self.furniture and tag != "main",
+            suspect=offset if suspected and self.suspect is None else self.suspect,
             unseen=self.unseen or hidden or tag in _UNSEEN,
         )
 
@@ -85,11 +94,11 @@ def _read_attributes(attributes: str) -> tuple[list[set[str]], bool]:
     values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
     names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split()
     parted = ([part.lower() for part in _NAME_PARTS.findall(name)] for name in names)
-    telling = [set(parts) for parts in parted if parts and parts[0] not in _STATE_NAMES]
+    telling = [set(parts) for parts in parted if parts and _STATE_NAMES.isdisjoint(parts)]
     return telling, "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
 
 
-def _blocks(html: str) -> list[tuple[str, _Context, bool]]:
+def _blocks(html: str, wrappers: Container[int] = ()) -> list[tuple[str, _Context, bool]]:
     """The text between block boundaries, what encloses it, and whether it is nothing but links.
 
     Unclosed elements end with their parent.
@@ -133,13 +142,22 @@ def _blocks(html: str) -> list[tuple[str, _Context, bool]]:
                 close("p")
             if tag in _ENDED_BY_TWIN and stack[-1].block == tag:
                 close(tag)
-            stack.append(stack[-1].enter(tag, attributes))
+            stack.append(stack[-1].enter(tag, attributes, match.start(), wrappers))
             open_tags[tag] += 1
     add_text(html[position:])
     end_block()
     return blocks
 
 
+def _page_wrapper(blocks: list[tuple[str, _Context, bool]]) -> int | None:
+    """The suspect that holds a headline and most of the text, and so is no furniture after all."""
+    sizes = Counter()
+    for text, context, _ in blocks:
+        sizes[context.suspect] += len(text)
+    headed = (context.suspect for _, context, _ in blocks if context.block == "h1")
+    return next((suspect for suspect in headed if 2 * sizes[suspect] > sizes.total()), None)
+
+
 def text_lines(html: str) -> list[Line]:
     """The page's non-empty blocks in order, with references decoded and white space collapsed.
 
@@ -148,6 +166,8 @@ def text_lines(html: str) -> list[Line]:
     is believed only if it covers half of the text. Bare links outside prose are furniture too.
     """
     blocks = _blocks(html)
+    if (wrapper := _page_wrapper(blocks)) is not None:
+        blocks = _blocks(html, {wrapper})
     sizes = Counter()
     for text, context, _ in blocks:
         if not context.furniture:
