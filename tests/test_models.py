@@ -220,3 +220,11 @@ def test_card_testing_and_a_double_charge_score_highest(spark, tmp_path):
     assert len(ranked) == 302
     assert [row.order_id for row in ranked[:2]] == [1000, 1001]
     assert "paid_again=1+" in ranked[1].reasons
+
+
+def test_orders_that_analysts_found_at_fault_score_higher(spark, data_root):
+    data_dir = f"{data_root}/sf0.01"
+    reviews = pd.read_parquet(f"{data_dir}/order_reviews.parquet").dropna().sort_values("review_id")
+    latest = reviews.drop_duplicates("order_id", keep="last")
+    scored = latest.merge(learned.unusual_order_scores(spark, data_dir).toPandas(), on="order_id")
+    assert area_under_curve(scored.finding != "normal", scored.score) > 0.7
