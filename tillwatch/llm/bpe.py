@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillwatch.llm import arrays
-from tillwatch.llm.rows import KEY, attach, keyed, restore, store, whole_text
+from tillwatch.llm.rows import KEY, attach, evaluated_once, keyed, restore, store, whole_text
 
 _WHITE_SPACE = r"[ \t-\r]+"
 _PROBE = "It's  one,\n\ntwo\t3 .\x0b\x0c\r x"
@@ -99,11 +99,17 @@ def _match_frequent(frequent_words: Broadcast) -> Column:
     def match_run(texts: pa.Array) -> pa.Array:
         split = pc.ascii_split_whitespace(texts)
         words, bounds = split.flatten(), split.offsets.to_numpy()
-        slots = pc.add(pc.index_in(words, frequent_words.value), 1).fill_null(_RARE).to_numpy()
+        # The run's distinct words are the smaller side, so they are the one that is indexed.
+        coded = words.dictionary_encode()
+        places = pc.index_in(frequent_words.value, coded.dictionary)
+        slot_of_word = np.full(len(coded.dictionary), _RARE, np.int32)
+        slot_of_word[places.drop_null()] = pc.indices_nonzero(places.is_valid()).to_numpy() + 1
+        slots = slot_of_word[coded.indices]
         rare = np.flatnonzero(slots == _RARE)
         rare_words = arrays.list_column(words.take(rare), np.searchsorted(rare, bounds))
         return arrays.struct_column(slots=_pack(slots, bounds), rare=rare_words)
 
+    @evaluated_once
     @F.arrow_udf("slots binary, rare array<string>")
     def match(texts: pa.Array) -> pa.Array:
         return arrays.in_short_runs(match_run, texts, limit=_TEXT_BYTES_PER_JOIN)
