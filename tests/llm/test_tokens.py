@@ -38,6 +38,7 @@ def test_encoding_and_decoding_equal_the_library(spark, rng, word_bpe, frequent_
 
 def test_no_rows_encode_to_no_rows(spark, word_bpe):
     assert bpe.decode(bpe.encode(corpus.documents(spark, []), word_bpe), word_bpe).collect() == []
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == str(8 << 20)
 
 
 def test_null_and_unknown_ids_decode_to_nothing(spark, word_bpe):

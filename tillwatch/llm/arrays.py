@@ -169,7 +169,10 @@ def in_short_runs(
 ) -> pa.Array:
     """Apply a function of columns to the ``short_runs`` of the first, and join the results."""
     runs = short_runs(columns[0], limit)
-    return pa.concat_arrays([function(*(column[run] for column in columns)) for run in runs])
+    result = pa.concat_arrays([function(*(column[run] for column in columns)) for run in runs])
+    # Workers are reused, and Arrow would keep the peak of every step that they have run.
+    pa.default_memory_pool().release_unused()
+    return result
 
 
 def list_column(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:

@@ -18,13 +18,22 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillwatch.llm import arrays
-from tillwatch.llm.rows import KEY, attach, evaluated_once, keyed, restore, store, whole_text
+from tillwatch.llm.rows import (
+    KEY,
+    attach,
+    evaluated_once,
+    keyed,
+    limit_arrow_batches,
+    restore,
+    store,
+    whole_text,
+)
 
 _WHITE_SPACE = r"[ \t-\r]+"
 _PROBE = "It's  one,\n\ntwo\t3 .\x0b\x0c\r x"
 _LONGEST_FREQUENT_WORD = 32
 _WORD_BYTES_PER_CALL = 1 << 13
-_TEXT_BYTES_PER_JOIN = 1 << 23
+_TEXT_BYTES_PER_BATCH = 1 << 23
 _RARE = 0
 
 
@@ -112,7 +121,7 @@ def _match_frequent(frequent_words: Broadcast) -> Column:
     @evaluated_once
     @F.arrow_udf("slots binary, rare array<string>")
     def match(texts: pa.Array) -> pa.Array:
-        return arrays.in_short_runs(match_run, texts, limit=_TEXT_BYTES_PER_JOIN)
+        return arrays.in_short_runs(match_run, texts, limit=2 * _TEXT_BYTES_PER_BATCH)
 
     return match(_valid_text())
 
@@ -149,11 +158,12 @@ def encode(docs: DataFrame, tokenizer_path: str, frequent_words: int = 1_000_000
 
     The tokenizer file must be one that drops white space, since only then are words independent.
     At most ``frequent_words`` words of at most 32 bytes are broadcast; the result is the same for
-    any number.
+    any number. To leave workers room for them, the session's Arrow batches are limited to 8 MB.
 
     ``docs`` needs ``doc_id`` and ``text``; a column ``token_ids`` is replaced. A null or empty text
     has no ids. Ids may be null or repeated, repeated rows stay, and no rows give no rows.
     """
+    limit_arrow_batches(docs.sparkSession, _TEXT_BYTES_PER_BATCH)
     broadcast = docs.sparkSession.sparkContext.broadcast
     table = store(word_table(docs, tokenizer_path))
     is_frequent = _is_frequent(table, frequent_words)

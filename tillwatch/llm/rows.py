@@ -8,7 +8,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import short_runs
@@ -16,6 +16,7 @@ from tillwatch.sources.scratch import scratch_folder
 
 KEY = ("doc_id", "mark")
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -99,6 +100,12 @@ def flat_map_texts(
     return texts.mapInArrow(over_partition, keyed_schema(rows, columns))
 
 
+def limit_arrow_batches(spark: SparkSession, size: int) -> None:
+    """Send Python at most ``size`` bytes at a time, unless the session already names a limit."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, size)
+
+
 def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` into the shared checkpoint folder, where they outlive any executor.
 
