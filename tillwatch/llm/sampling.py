@@ -61,8 +61,7 @@ def stratified_texts(
     schema = eligible.select(*strata, "draw", F.lit(1.0).alias("weight")).schema
     wanted = F.broadcast(docs.sparkSession.createDataFrame(chosen, schema))
     texts = keyed(docs).select(_draw(), whole_text().cast("binary").alias("text"))
-    sample = texts.join(wanted, "draw").distinct().toArrow()
-    return sample.sort_by([(name, "ascending") for name in ("draw", *strata)]).drop_columns("draw")
+    return texts.join(wanted, "draw").distinct().orderBy("draw", *strata).drop("draw").toArrow()
 
 
 def _even_share(needs: list[int], total: int) -> int:

@@ -62,11 +62,14 @@ class Tokens(NamedTuple):
         return cls(buckets, bounds)
 
     @classmethod
-    def of_many(cls, texts: pa.Array) -> "Tokens":
-        """Like ``of``, for more text than should be worked on at once."""
-        parts = [cls.of(texts[run]) for run in arrays.short_runs(texts)]
-        sizes = np.concatenate([np.diff(part.bounds) for part in parts])
-        return cls(np.concatenate([part.buckets for part in parts]), arrays.bounds_of(sizes))
+    def of_many(cls, texts: pa.ChunkedArray) -> "Tokens":
+        """Like ``of``, for more text than should be worked on, or copied, at once."""
+        buckets, sizes = bytearray(), []
+        for run in arrays.short_runs(texts):
+            part = cls.of(texts[run].combine_chunks())
+            buckets += part.buckets.tobytes()
+            sizes += np.diff(part.bounds).tolist()
+        return cls(np.frombuffer(buckets, np.int32).reshape(-1, 2), arrays.bounds_of(sizes))
 
     def min_hashes(self, count: int) -> np.ndarray:
         """Per text, the lowest of its four-word shingles under each of ``count`` hashes."""
@@ -153,12 +156,12 @@ def _telling_buckets(
     Evidence is a cautious estimate of the log of how many more positive texts hold a bucket than
     their share of all words explains. A common bucket is kept without any, for use in phrases.
     """
-    held = np.zeros((2, _BUCKETS), np.int32)
+    held = np.zeros((2, _BUCKETS), np.min_scalar_type(len(tokens.bounds)))
     for label, rows in enumerate(rows_by_label):
         for start, end in zip(tokens.bounds[rows], tokens.bounds[rows + 1]):
             held[label, tokens.buckets[start:end].ravel()] += 1
     buckets = np.flatnonzero(held[1])
-    negative, positive = held[:, buckets]
+    negative, positive = held[:, buckets].astype(float)
 
     negative_words, positive_words = (np.diff(tokens.bounds)[rows].sum() for rows in rows_by_label)
     expected = (negative + 1) * positive_words / negative_words

@@ -56,17 +56,17 @@ def _threshold(scores: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> fl
     return float(trust * best + (1 - trust) * _DEFAULT_THRESHOLD)
 
 
-def _without_copies(sample: pa.Table) -> pa.Table:
-    """Drop the texts that share their label and a minimum hash with an earlier one.
+def _originals(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
+    """The texts that do not share their label and a minimum hash with an earlier one.
 
     Near copies of one toxic text would otherwise make all of its harmless words look telling.
     """
-    if not len(sample):
-        return sample
-    texts, labels = sample["text"].combine_chunks(), sample["toxic"].to_numpy().astype(np.uint64)
-    keys = [Tokens.of(texts[run]).min_hashes(_COPY_HASHES) for run in arrays.short_runs(texts)]
-    firsts = (np.unique(each ^ labels, return_index=True)[1] for each in np.concatenate(keys).T)
-    return sample.take(reduce(np.intersect1d, firsts))
+    rows = np.arange(len(toxic))
+    if not len(rows):
+        return rows
+    keys = np.concatenate([batch.min_hashes(_COPY_HASHES) for batch in tokens.in_batches(rows)])
+    firsts = (np.unique(each ^ toxic.astype(np.uint64), return_index=True)[1] for each in keys.T)
+    return reduce(np.intersect1d, firsts)
 
 
 def fit_sample(sample: pa.Table) -> ToxicityModel:
@@ -74,28 +74,27 @@ def fit_sample(sample: pa.Table) -> ToxicityModel:
 
     The scale and the thresholds are fitted to logits from networks that had not seen the row.
     """
-    sample = _without_copies(sample)
-    toxic, weights = sample["toxic"].to_numpy(), sample["weight"].to_numpy()
+    tokens, labels = Tokens.of_many(sample["text"]), sample["toxic"].to_numpy()
+    rows = _originals(tokens, labels)
+    toxic, weights = labels[rows], sample["weight"].to_numpy()[rows]
     if np.bincount(toxic, minlength=2).min() < _FOLDS:
         clean, marked = np.bincount(toxic, weights, minlength=2) + 1
         return ToxicityModel(None, 0.0, float(np.log(marked / clean)), {})
 
-    tokens = Tokens.of_many(sample["text"].combine_chunks())
-    fold, logits = sampling.folds(toxic, _FOLDS), np.empty(len(toxic))
+    fold, logits = sampling.folds(toxic, _FOLDS), np.empty(len(rows))
     for each in range(_FOLDS):
-        network = text_cnn.train(tokens, toxic, np.flatnonzero(fold != each))
-        unseen = np.flatnonzero(fold == each)
-        logits[unseen] = np.concatenate([*map(network.logits, tokens.in_batches(unseen))])
+        network = text_cnn.train(tokens, labels, rows[fold != each])
+        unseen = tokens.in_batches(rows[fold == each])
+        logits[fold == each] = np.concatenate([network.logits(batch) for batch in unseen])
 
     slope, intercept = _platt_scaling(logits, toxic, weights).tolist()
     scores = sigmoid(slope * logits + intercept)
-    languages = np.array(sample["lang"].to_pylist(), object)
+    languages = np.array(sample["lang"].to_pylist(), object)[rows]
     thresholds = {
         language: _threshold(*(each[languages == language] for each in (scores, toxic, weights)))
         for language in sorted(set(languages) - {None})
     }
-    network = text_cnn.train(tokens, toxic, np.arange(len(toxic)))
-    return ToxicityModel(network, slope, intercept, thresholds)
+    return ToxicityModel(text_cnn.train(tokens, labels, rows), slope, intercept, thresholds)
 
 
 def train_toxicity_model(
@@ -112,7 +111,9 @@ def train_toxicity_model(
     verdicts = labels.groupBy("doc_id").agg(is_toxic).dropna()
     eligible = sampling.catalogue(docs, "lang").join(verdicts, "doc_id")
     strata = ["lang", "toxic"]
-    return fit_sample(sampling.stratified_texts(docs, eligible, strata, max_rows, max_bytes))
+    model = fit_sample(sampling.stratified_texts(docs, eligible, strata, max_rows, max_bytes))
+    pa.default_memory_pool().release_unused()
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
