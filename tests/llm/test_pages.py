@@ -3,9 +3,12 @@
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows
+from tests.conftest import SMALL_HOT_GROUPS, settings
 from tests.llm import corpus
+from tests.test_skew import NOT_ADAPTIVE, largest_task_share
 from tillwatch.llm.alignment import common_subsequence
 from tillwatch.llm.html_lines import FURNITURE, text_lines
 from tillwatch.llm.page_differencing import extract_main_text
@@ -77,6 +80,22 @@ def test_odd_pages(spark, rng):
     assert extract_main_text(spark.createDataFrame([], PAGES)).collect() == []
 
 
+@pytest.mark.parametrize("hot_url", ["http://a.example/0", None])
+def test_a_page_fetched_over_and_over_is_spread_over_the_tasks(spark, hot_url):
+    number = F.when(F.col("id") % 3 > 0, F.col("id"))
+    story = F.concat_ws(" ", F.lit("the story of page"), number)
+    pages = spark.range(3_000, numPartitions=24).select(
+        F.coalesce(F.concat(F.lit("http://a.example/"), number), F.lit(hot_url)).alias("url"),
+        F.format_string(unmarked_page("a", ["%s"]), story).alias("html"),
+        story.alias("story"),
+    )
+    with settings(spark, NOT_ADAPTIVE | SMALL_HOT_GROUPS):
+        found = extract_main_text(pages)
+        assert largest_task_share(found) < 0.25
+        rows = found.collect()
+    assert len(rows) == 3_000 and all(row.text == row.story for row in rows if row.url)
+
+
 @pytest.mark.parametrize(
     ("html", "expected"),
     [

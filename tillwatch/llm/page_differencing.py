@@ -22,6 +22,8 @@ from tillwatch.llm import arrays
 from tillwatch.llm.alignment import common_subsequence
 from tillwatch.llm.html_lines import FURNITURE, PROSE, UNMARKED, text_lines
 from tillwatch.llm.rows import named, store, whole_text
+from tillwatch.operators.hot_groups import hot_keys
+from tillwatch.operators.keyed import look_up
 
 _URL = r"(?s)^\s*(?:[A-Za-z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)"
 _PAGE = ["host", "path", "mark"]
@@ -42,6 +44,11 @@ def _page_key() -> list[Column]:
     ]
 
 
+def _identity() -> Column:
+    """The page's key as one value. It is null without a host, so that such pages scatter."""
+    return F.when(F.col("host") != "", F.concat_ws("#", *_PAGE)).alias("identity")
+
+
 def _outline(html: Column) -> Column:
     """The ``hashes`` and the ``sizes`` of a page's lines."""
 
@@ -158,14 +165,23 @@ def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
     ``n_shared_lines``, the number of lines that its neighbours have too. A null or empty page gives
     an empty text. A page without a URL, alone on its host or among nothing but copies of itself has
     no neighbour, and only its markup tells what goes. Pages with one URL are ordered by a hash of
-    their content. Repeated rows stay and count as one page, and no rows give no rows.
+    their content. Repeated rows stay and count as one page; where there are very many of one, they
+    are spread over the tasks. No rows give no rows.
     """
     kept = [named(name) for name in pages.columns if name.lower() not in ("text", "n_shared_lines")]
     html = F.make_valid_utf8(whole_text("html")).alias("html")
     rows = pages.select(*_page_key(), html, F.struct(*kept).alias("page"))
 
-    packed = rows.select(*_PAGE, "page", _packed_lines(F.col("html"), use_markup).alias("packed"))
-    return packed.join(store(_shared_lines(rows)).hint("merge"), _PAGE, "left").select(
+    shared = store(_shared_lines(rows)).select(_identity(), "shared").hint("merge")
+    hot = hot_keys(rows.select(_identity()), "identity")
+    packed = rows.select(
+        _identity(),
+        "page",
+        _packed_lines(F.col("html"), use_markup).alias("packed"),
+        # Repeated rows differ only in where they are read, which stays the same on a retry.
+        F.spark_partition_id().alias("origin"),
+    )
+    return look_up(packed, shared, "identity", "origin", hot).select(
         "page.*",
         _remaining_text(F.col("packed"), F.col("shared")).alias("text"),
         F.coalesce(F.array_size("shared"), F.lit(0)).alias("n_shared_lines"),
