@@ -42,6 +42,7 @@ def test_passages_equal_brute_force(spark, rng, containment, block_bytes):
     items = [*enumerate(texts[::8]), (2, texts[9]), (None, texts[17]), (10, texts[0])]
     items += [(20, None), (21, " ?! "), (22, "Solo"), (23, "7 7"), (24, "b b a é"), (24, "b b a é")]
     rows = [*enumerate(texts), (70, "SOLO."), (71, "solos"), *corpus.odd_rows(rng)]
+    rows += [(100 + code, f"solo{chr(code)}solo") for code in range(260)]
 
     found = find_benchmark_passages(
         corpus.with_clashing_columns(corpus.documents(spark, rows)),

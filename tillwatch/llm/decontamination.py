@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 from tillwatch.llm.rows import KEY, attach, keyed, restore, store, whole_text
 from tillwatch.operators.hot_groups import look_up_skewed
 
-# ASCII letters and digits, and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# All of ASCII but letters and digits. Java looks listed characters up in a table, which is many
+# times faster than its way of testing several ranges.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
+_WORD = f"[^{_SEPARATORS}]+"
 _ROW_BYTES = 64
 _WORD_BYTES = 16
 
