@@ -26,10 +26,11 @@ def fetch(data_dir: str, statement: str) -> list[tuple]:
     ("query", "statement"),
     [
         (queries.repeated_words, sql.REPEATED_WORDS),
+        (queries.repeated_lines, sql.REPEATED_LINES),
         (queries.benchmark_overlap, sql.BENCHMARK_OVERLAP),
         (queries.near_duplicate_groups, sql.NEAR_DUPLICATE_GROUPS),
     ],
-    ids=["repeated_words", "benchmark_overlap", "near_duplicate_groups"],
+    ids=["repeated_words", "repeated_lines", "benchmark_overlap", "near_duplicate_groups"],
 )
 def test_queries_equal_their_sql(spark, data_dir, query, statement):
     result, expected = query(spark, data_dir), connect(data_dir).sql(statement)

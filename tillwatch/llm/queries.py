@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm import bpe
 from tillwatch.llm.decontamination import find_benchmark_passages
 from tillwatch.llm.language_id import identify_languages, train_language_model
+from tillwatch.llm.line_dedup import drop_repeated_lines
 from tillwatch.llm.near_dedup import group_near_duplicates
 from tillwatch.llm.page_differencing import extract_main_text
 from tillwatch.llm.rows import whole_text
@@ -64,6 +65,16 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document once only the newest holder keeps a line that three share."""
+    return drop_repeated_lines(read(spark, data_dir, "documents"), highest_id_keeps=True).select(
+        "doc_id",
+        "n_lines",
+        F.size("dropped_lines").cast("long").alias("n_dropped"),
+        F.sha2("kept_text", 256).alias("kept_sha256"),
+    )
+
+
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:

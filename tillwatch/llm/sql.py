@@ -1,4 +1,4 @@
-"""What three of the corpus queries return, stated by brute force in DuckDB SQL for the tests."""
+"""What four of the corpus queries return, stated by brute force in DuckDB SQL for the tests."""
 
 REPEATED_WORDS = r"""
 WITH texts AS MATERIALIZED (
@@ -25,6 +25,27 @@ SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_remo
 FROM texts LEFT JOIN kept USING (row_id)
 """
 
+REPEATED_LINES = r"""
+WITH texts AS MATERIALIZED (
+    SELECT row_number() OVER () AS row_id, doc_id, split(coalesce(text, ''), chr(10)) AS lines
+    FROM documents
+), lines AS MATERIALIZED (
+    SELECT *, translate(regexp_replace(line, '^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS key
+    FROM (SELECT row_id, doc_id, generate_subscripts(lines, 1) AS place, unnest(lines) AS line
+          FROM texts)
+), repeated AS (
+    SELECT key, max(doc_id) AS keeper FROM lines WHERE length(key) >= 20
+    GROUP BY key HAVING count(DISTINCT row_id) >= 3
+)
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (keeper <> doc_id) AS n_dropped,
+       sha256(coalesce(
+           string_agg(line, chr(10) ORDER BY place) FILTER (keeper IS NULL OR keeper = doc_id), ''
+       )) AS kept_sha256
+FROM lines LEFT JOIN repeated USING (key)
+GROUP BY row_id, doc_id
+"""
+
 BENCHMARK_OVERLAP = r"""
 WITH texts AS MATERIALIZED (
     SELECT row_number() OVER () AS row_id, is_item, id, regexp_extract_all(
