@@ -12,7 +12,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillwatch.sources import schemas
 
-TABLES = {t.name: t for t in vars(schemas).values() if isinstance(t, schemas.Table)}
+_DERIVED = (schemas.REPORTED_LOG, schemas.REPORTED_RESPONSES, schemas.ORDER_SPANS)
+_DECLARED = [each for each in vars(schemas).values() if isinstance(each, schemas.Table)]
+TABLES = {table.name: table for table in _DECLARED if table not in _DERIVED}
 AS_OF = dt.date(2024, 4, 13)
 YESTERDAY = dt.date(2024, 4, 12)
 

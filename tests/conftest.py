@@ -9,11 +9,15 @@ from pyspark.sql import SparkSession
 from tests.build import write_tables
 from tests.odd_shop import odd_tables
 from tillwatch.operators.hot_groups import HOT_GROUP_ROWS
+from tillwatch.session import RUNTIME_FILTER
 
 # Groups of a few dozen rows count as oversized, so that small tables take the sliced path.
 SMALL_HOT_GROUPS = {HOT_GROUP_ROWS: 20}
 # No table counts as small, so that large-table plans are used and lookups are narrowed first.
-NO_SMALL_TABLES = {"spark.sql.autoBroadcastJoinThreshold": -1}
+NO_SMALL_TABLES = {
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    f"{RUNTIME_FILTER}.applicationSideScanSizeThreshold": 0,
+}
 
 
 @pytest.fixture(scope="session")

@@ -45,3 +45,8 @@ def test_a_missing_column_is_reported_without_a_trace(spark, tmp_path, out, caps
     spark.range(1).toDF("order_id").write.parquet(f"{tmp_path}/payment_transactions.parquet")
     assert cli.main(["daily-report", str(tmp_path), out]) == 1
     assert "payment_transactions lacks needed columns: txn_id" in capsys.readouterr().err
+
+
+def test_a_missing_table_is_reported_without_a_trace(out, capsys):
+    assert cli.main(["publish", "no_log", "b", "c", "d", out]) == 1
+    assert "no table or view is named no_log" in capsys.readouterr().err

@@ -11,6 +11,7 @@ from tests.build import AS_OF, YESTERDAY, add_file, at, response, txn, write_tab
 from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
 from tests.faults import stop_after_write
 from tests.odd_shop import odd_tables
+from tests.test_query_plans import executed_plans
 from tillwatch import rules
 from tillwatch.jobs import archive, corrections, loading, reporting, upkeep
 from tillwatch.operators import periods
@@ -61,6 +62,25 @@ def test_an_incomplete_report_is_named_and_publishes_nothing(spark, tmp_path, ou
     assert not Path(out).exists()
 
 
+def test_a_report_without_rows_lacks_every_period(spark, tmp_path, out):
+    file = tmp_path / "report.json"
+    file.write_text("[]")
+    with pytest.raises(reporting.IncompleteReportError, match="7d, MTD, Prev month, Yesterday$"):
+        reporting.grade_report_file(spark, str(file), out, AS_OF)
+
+
+def test_the_morning_run_validates_while_it_writes(spark, odd_dir, out, monkeypatch):
+    plans = executed_plans(spark, lambda: reporting.run_morning(spark, odd_dir, out, AS_OF))
+    readers = [plan for plan in plans if "Scan json" in plan]
+    assert len(readers) == 3 and all("InsertIntoHadoopFsRelation" in plan for plan in readers)
+
+    whole = spark.createDataFrame(saved_lines(out, YESTERDAY), DAILY_REPORT)
+    monkeypatch.setattr(reporting, "daily_funnel_report", lambda *_: whole.where("Period > 'P2'"))
+    with pytest.raises(reporting.IncompleteReportError, match="lacks: Prev month$"):
+        reporting.run_morning(spark, odd_dir, f"{out}-broken", AS_OF)
+    assert not Path(f"{out}-broken/scorecard").exists()
+
+
 def test_the_last_of_a_repeated_period_is_graded(spark, tmp_path, out):
     rows = [{"Period": period.label, "Buy_Overall": 80.0} for period in rules.PERIODS]
     file = tmp_path / "report.json"
@@ -222,6 +242,15 @@ def test_a_late_response_alone_changes_an_old_order(spark, tmp_path, out):
     ] == [("Buy", "update", False)]
 
 
+@pytest.mark.parametrize("lagging", [GATEWAY_REPORT.name, TRANSACTIONS.name])
+def test_a_feed_that_lags_behind_the_other_is_caught_up(spark, odd_dir, tmp_path, out, lagging):
+    tables = odd_tables()
+    tables[lagging] = [row for row in tables[lagging] if row["loaded_at"] < at("04-05 00:00")]
+    upkeep.refresh_order_outcomes(spark, write_tables(tmp_path / "lagging", **tables), out)
+    assert not upkeep.refresh_order_outcomes(spark, odd_dir, out).isEmpty()
+    assert_matches_sql(upkeep.stored_outcomes(spark, out).read(), odd_dir, "order_outcomes")
+
+
 def test_edits_to_the_order_tables_alone_are_refreshed(spark, tmp_path, out):
     log = [txn("a", 1, "01-05 10:00", 0, 30)]
     billed = [{"order_id": 1, "attempts": 1}]

@@ -5,8 +5,10 @@ import re
 import pytest
 
 from tests.conftest import settings
+from tillwatch.operators import enrich
 from tillwatch.plans import attempts, funnels, reports, steps
 from tillwatch.plans.catalog import named_queries
+from tillwatch.sources.tables import read_payments
 
 
 @pytest.fixture
@@ -35,24 +37,33 @@ def scans_of(plan: str, table: str) -> list[str]:
 
 def narrows_responses(plan: str) -> bool:
     filters = nodes(main_plan(plan), "Filter")
-    return any("gateway_succeeded" in node and "subquery" in node for node in filters)
+    return any("gateway_succeeded" in node and "might_contain" in node for node in filters)
 
 
 @pytest.mark.parametrize("report", [steps.overall_rate, reports.try_deep_dive])
 def test_reports_join_only_recent_rows_to_only_their_responses(spark, sample_dir, plan_of, report):
     plan = plan_of(report(spark, sample_dir))
-    recent, old = scans_of(plan, "payment_transactions")
-    assert re.search(r"GreaterThanOrEqual\(txn_time,2024-(03-01|02-29)", recent)
+    recent, old, recent_orders = scans_of(plan, "payment_transactions")
+    for scan in (recent, recent_orders):
+        assert re.search(r"GreaterThanOrEqual\(txn_time,2024-(03-01|02-29)", scan)
+    assert "token" not in recent_orders
     assert re.search(r"LessThan\(txn_time,2024-(03-01|02-29)", old) and "token" not in old
     assert narrows_responses(plan) and "loaded_at" not in plan
+    assert re.search(r"might_contain\(.*coalesce\(order_id", main_plan(plan))
     assert not any("message" in exchange for exchange in nodes(plan, "Exchange"))
 
 
+def test_responses_are_narrowed_also_where_a_token_is_salted(spark, sample_dir, plan_of):
+    log, gateway = read_payments(spark, sample_dir)
+    plan = plan_of(enrich.classify(enrich.try_candidates(log), gateway, hot=[1]))
+    assert "_salt" in plan and narrows_responses(plan)
+
+
 @pytest.mark.parametrize(
     ("query", "scans"),
     [
-        (steps.try_auth_rates, (2, 0, 0)),
-        (steps.try_shipping_rates, (2, 0, 0)),
+        (steps.try_auth_rates, (3, 0, 0)),
+        (steps.try_shipping_rates, (3, 0, 0)),
         (steps.buy_rates, (1, 1, 0)),
         (steps.sub_rates, (1, 1, 1)),
     ],

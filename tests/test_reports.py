@@ -6,13 +6,13 @@ import json
 import pytest
 
 from tests.build import AS_OF, at, response, txn, write_tables
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, sql_rows
 from tillwatch.analysis.lost_orders import red_day_causes
 from tillwatch.operators import enrich, periods, staging
 from tillwatch.operators.daily_report import daily_funnel_report, replay_reports, reported_funnels
 from tillwatch.operators.deep_dive import try_deep_dive, try_order_diagnosis
-from tillwatch.plans import funnels, steps
-from tillwatch.plans.reports import saved_report_bulletins
+from tillwatch.plans import funnels, learned, steps, upkeep
+from tillwatch.plans.reports import alert_backtest, saved_report_bulletins
 from tillwatch.sources.tables import read_payments, read_shop
 
 LABELS = ["P4. Yesterday", "P3. Last 7d", "P2. MTD (excl yesterday)", "P1. Previous month"]
@@ -283,3 +283,81 @@ def test_a_red_day_is_split_by_the_last_try_of_each_lost_order(spark, tmp_path):
             ]
         ],
     )
+
+
+def test_the_causes_of_each_red_day_add_up_to_its_drop(spark, odd_dir):
+    lights = sql_rows(odd_dir, "daily_traffic_lights")
+    red = [row for row in lights if (row["metric"], row["status"]) == ("Overall", "red")]
+    causes = learned.red_day_causes(spark, odd_dir).collect()
+    assert red and len(causes) == 4 * len(red)
+    for day in red:
+        own = [row for row in causes if row[:2] == (day["first_date"], day["funnel"])]
+        assert sorted(row.cause for row in own) == ["fraud_rule", "issuer", "processor", "unknown"]
+        assert sum(row.effect_pp for row in own) == pytest.approx(day["delta_pp"], abs=0.0101)
+        lost = sum(row.lost_orders for row in own)
+        assert 100 - 100 * lost / day["attempts"] == pytest.approx(day["rate"], abs=0.0051)
+
+
+def test_the_gateway_splits_methods_two_ways(spark):
+    expected = [
+        (None, "Credit Card", "Credit Card"),
+        ("aPPlePAY_web", "ApplePay", "Apple Pay"),
+        ("Apple Pay", "Credit Card", "Credit Card"),
+        ("PayPalExpress", "Credit Card", "PayPal"),
+        ("paypal via ApplePay", "ApplePay", "PayPal"),
+    ]
+    texts = spark.createDataFrame([row[:1] for row in expected], "ec_type string")
+    methods = [enrich.gateway_method(), enrich.method_name(enrich.method_number())]
+    assert texts.select("ec_type", *methods).collect() == expected
+
+
+def test_later_rows_confirm_an_alert_take_it_back_or_show_one_missed(spark, tmp_path):
+    log = [
+        txn("paid-before", 1, "04-05 10:00", 7, 50),
+        txn("declined", 2, "04-06 10:00", 7, 50, "Visa", False),
+        txn("retried-next-day", 2, "04-07 10:00", 7, 50),
+        txn("lost", 3, "04-08 10:00", 7, 50, "Visa", False),
+        txn("paid", 4, "04-09 10:00", 7, 50),
+        # These two fail alike, but only the earlier one is rescued, which raises the baseline.
+        txn("rescued", 5, "04-05 10:00", 0, 30, "Visa", False),
+        txn("never-paid", 6, "04-06 10:00", 0, 30, "Visa", False),
+        txn("rescue", 5, "04-09 10:00", 0, 30),
+    ]
+    rows = alert_backtest(spark, write_tables(tmp_path, payment_transactions=log)).collect()
+    graded = [row for row in rows if row.metric == "Overall" and row.verdict != "ungraded"]
+    assert len(rows) == 5 * 16
+    assert_same_rows(
+        [(row.report_date.day, row.funnel, *row[3:]) for row in graded],
+        [
+            (6, "TryAuth", 0.0, 100.0, "red", 100.0, 100.0, "green", "false_alarm"),
+            (8, "TryAuth", 0.0, 100.0, "red", 0.0, 100.0, "red", "confirmed"),
+            (9, "TryAuth", 100.0, 66.67, "green", 100.0, 66.67, "green", "quiet"),
+            (6, "Buy", 0.0, 0.0, "green", 0.0, 100.0, "red", "missed"),
+        ],
+    )
+
+
+def test_guesses_are_made_blind_and_counted_once_per_label(spark, tmp_path):
+    log = [
+        txn("unlabelled", 1, "10:00", 7, 50, "Visa", False),
+        txn("lowered", 1, "10:01", 7, 40, "PayPal"),
+        txn("overruled", 2, "10:00", 0, 30),
+        txn("larger", 2, "10:05", 0, 60),
+    ]
+    responses = [
+        *[response("lowered", "True", sub_type="AUTH_MODIFIED")] * 3,
+        response("lowered", "True", sub_type=""),
+        response("lowered", "True", sub_type="auth_modified"),
+        response("overruled", "False", order_type="SUB"),
+        response("larger", "True", sub_type="CAPTURE_FULL", order_type="SUB"),
+    ]
+    data_dir = write_tables(tmp_path, payment_transactions=log, gateway_report=responses)
+    labels = ("AUTH_MODIFIED", "", "auth_modified")
+    assert_same_rows(
+        upkeep.fallback_rule_audit(spark, data_dir).collect(),
+        [
+            *(("try_stage", "PayPal", "AUTH_MODIFIED", label, 1, 33.33) for label in labels),
+            ("purchase_stage", "Credit Card", "CAPTURE_POST_PURCHASE", "CAPTURE_FULL", 1, 100.0),
+            ("order_type", "Credit Card", "BUY", "SUB", 2, 100.0),
+        ],
+    )

@@ -136,12 +136,12 @@ def test_rows_with_given_keys_are_spread_and_complete(spark, hot_key):
         assert found.count() == 200_000
 
 
-def test_narrowing_keeps_every_match_and_few_other_rows(spark, large_tables):
+@pytest.mark.parametrize("every", [50, 500])
+def test_narrowing_keeps_every_match_and_few_other_rows(spark, large_tables, every):
     token = F.when(F.col("id") > 0, F.md5(F.col("id").cast("string")))
-    rows = spark.range(100_000).withColumn("token", token)
-    kept = narrowed(rows, rows.where("id % 50 = 0").select("token"))
-    counts = dict(kept.groupBy(F.col("id") % 50 == 0).count().collect())
-    assert counts[True] == 2_000 and counts[False] < 2_000
+    rows, wanted = spark.range(100_000).withColumn("token", token), F.col("id") % every == 0
+    kept = narrowed(rows, rows.where(wanted).select("token"))
+    assert dict(kept.groupBy(wanted).count().collect()) == {True: 100_000 // every}
     assert narrowed(rows, rows.where("false").select("token")).isEmpty()
 
 

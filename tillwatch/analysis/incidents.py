@@ -90,8 +90,8 @@ def drop_root_cause_search(
     on_day = F.to_date("txn_time") == day
     tests = (on_day, on_day & failed, ~on_day, ~on_day & failed)
     counts = F.struct(*(F.count_if(test).alias(name) for name, test in zip(_SEGMENT_COUNTS, tests)))
-    log = log.where(enrich.dated_within((day - dt.timedelta(rules.BASELINE_DAYS), day)))
-    recent = payment_attempts(log, enrich.responses_to(log, gateway))
+    log = enrich.on_days(log, day - dt.timedelta(rules.BASELINE_DAYS), day)
+    recent = payment_attempts(log, gateway)
     cells = {tuple(key): row.asDict() for key, row in recent.groupBy(traits).agg(counts).collect()}
 
     picks = []

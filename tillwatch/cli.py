@@ -8,10 +8,10 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.jobs import archive, corrections, loading, reporting, scoring, upkeep
+from tillwatch.jobs import archive, corrections, loading, reporting, scoring, upkeep, warehousing
 from tillwatch.plans.catalog import named_queries
 from tillwatch.session import build_session
-from tillwatch.sources.tables import MissingColumnsError
+from tillwatch.sources.tables import MissingColumnsError, MissingTableError
 from tillwatch.streaming import (
     auth_state,
     change_totals,
@@ -43,6 +43,8 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "deep-dive": reporting.run_deep_dive,
     "grade-file": reporting.grade_report_file,
     "backfill": reporting.backfill_history,
+    "warehouse": warehousing.run_warehouse,
+    "publish": warehousing.publish_reports,
     "validate-archive": archive.validate_archive,
     "grade-archive": archive.grade_archive,
     "consolidate-archive": archive.consolidate_archive,
@@ -74,7 +76,13 @@ _AS_OF = {"--as-of": {"help": "the day taken as today", **_DATE}}
 # The command-line arguments that stand for each parameter of a command's function.
 _ARGUMENTS = {
     "name": {"name": {"choices": named_queries(), "metavar": "name", "help": "one from `list`"}},
-    "data_dir": {"data_dir": {"help": "folder of the input tables"}},
+    "data_dir": {"data_dir": {"help": "folder of the input tables, or catalog:DATABASE"}},
+    "transactions": {"transactions": {"help": "table or view of the payment log"}},
+    "gateway": {"gateway": {"help": "table or view of the gateway's responses"}},
+    "orders": {"orders": {"help": "table or view of the orders"}},
+    "recurring": {"recurring": {"help": "table or view of the billing counters"}},
+    "spans": {"--spans": {"help": "the warehouse's index of that log; spares reading old days"}},
+    "database": {"--database": {"help": "name of the warehouse in the catalog"}},
     "report_file": {"report_file": {"help": "one report as a JSON array of period rows"}},
     "output_dir": {"output_dir": {"help": "folder under which the job keeps its tables"}},
     "split": {"split": {"help": "first day that the model does not learn from", **_DATE}},
@@ -131,7 +139,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     try:
         result = COMMANDS[command](build_session(f"tillwatch {command}"), **given)
-    except (MissingColumnsError, reporting.IncompleteReportError) as error:
+    except (MissingTableError, MissingColumnsError, reporting.IncompleteReportError) as error:
         print(f"tillwatch: {error}", file=sys.stderr)
         return 1
     result.show(_PREVIEW_ROWS, truncate=80)

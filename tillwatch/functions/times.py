@@ -41,6 +41,12 @@ def week_start(date: Column) -> Column:
     return F.trunc(date, "week")
 
 
+def utc_clock(instant: Column) -> Column:
+    """A timestamp with a zone as the zone-less time that the UTC clock shows at that instant."""
+    since_epoch = F.unix_micros(instant) * F.expr("INTERVAL 1 MICROSECOND")
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch
+
+
 def business_time(time: Column, zone: str = rules.BUSINESS_ZONE) -> Column:
     """The wall clock in ``zone`` at a UTC time."""
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), time)

@@ -5,13 +5,14 @@ The clean tables are divided by day, and a load is merged into the days that it
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwatch.analysis.sketches import daily_order_sketches, merge_order_sketches
 from tillwatch.functions.columns import MONEY_TOTAL, first_label, named
 from tillwatch.operators import gateway_export
-from tillwatch.sources.partitioned import merge_partitions, replacing
-from tillwatch.sources.quarantine import quarantine
-from tillwatch.sources.schemas import GATEWAY_EXPORT, GATEWAY_REPORT, TRANSACTIONS
+from tillwatch.sources.partitioned import merge_partitions, read_partitions, replacing
+from tillwatch.sources.quarantine import quarantine, quarantined
+from tillwatch.sources.schemas import GATEWAY_EXPORT, GATEWAY_REPORT, REPORTED_LOG, TRANSACTIONS
 from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import read_table, scan_transactions
 
@@ -45,6 +46,16 @@ def load_transaction_log(spark: SparkSession, data_dir: str, output_dir: str) ->
     )
 
 
+def loaded_log(spark: SparkSession, output_dir: str) -> DataFrame:
+    """All that ``load_transaction_log`` has stored, as a log by date for the reports to prune.
+
+    The quarantined rows belong to it: one without a time or an order can still decide an outcome.
+    """
+    schema = StructType([*TRANSACTIONS.schema, *REPORTED_LOG.optional])
+    by_date = read_partitions(spark, f"{output_dir}/transactions", schema)
+    return by_date.unionByName(quarantined(spark, output_dir, "transactions").drop("verdict"))
+
+
 def load_gateway_export(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Store the gateway's raw export as responses, and quarantine the broken lines.
 

@@ -1,8 +1,10 @@
 """Build, hand over and grade the daily report."""
 
 import datetime as dt
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators import enrich, periods, scorecard
@@ -17,6 +19,7 @@ from tillwatch.sources.partitioned import (
 )
 from tillwatch.sources.report_json import read_report_array, read_report_json, write_report_json
 from tillwatch.sources.schemas import REPORT_HISTORY
+from tillwatch.sources.scratch import materialize
 from tillwatch.sources.tables import read_payments, read_shop
 
 
@@ -24,6 +27,18 @@ class IncompleteReportError(ValueError):
     """A report lacks periods that grading needs."""
 
 
+@contextmanager
+def validated(report: DataFrame, report_date: dt.date) -> Iterator[DataFrame]:
+    """Yield a report for the block to write, and then stop unless all four periods went by.
+
+    The periods are a metric of that write, so the check costs no job of its own.
+    """
+    observation = Observation()
+    yield report.observe(observation, scorecard.missing_periods().alias("missing"))
+    if missing := observation.get["missing"]:
+        raise IncompleteReportError(f"the report of {report_date} lacks: {', '.join(missing)}")
+
+
 def run_daily_report(
     spark: SparkSession, data_dir: str, output_dir: str, as_of: dt.date | None = None
 ) -> DataFrame:
@@ -37,7 +52,8 @@ def run_daily_report(
 
 def _save_report(spark: SparkSession, data_dir: str, output_dir: str, as_of: dt.date) -> DataFrame:
     path, yesterday = f"{output_dir}/daily_report", periods.report_date(as_of)
-    write_report_json(daily_funnel_report(read_shop(spark, data_dir), as_of), path, yesterday)
+    with validated(daily_funnel_report(read_shop(spark, data_dir), as_of), yesterday) as report:
+        write_report_json(report, path, yesterday)
     return read_report_json(spark, path, yesterday)
 
 
@@ -52,7 +68,7 @@ def run_morning(
     """Build and save the daily report, then publish the scorecard of what was saved."""
     as_of = as_of or periods.business_today()
     report = _save_report(spark, data_dir, output_dir, as_of)
-    return publish_scorecard(report, output_dir, periods.report_date(as_of))
+    return _publish_scorecard(report, output_dir, periods.report_date(as_of))
 
 
 def grade_report_file(
@@ -60,25 +76,22 @@ def grade_report_file(
 ) -> DataFrame:
     """Publish the scorecard of a report built elsewhere and handed over as a JSON array."""
     yesterday = periods.report_date(as_of or periods.business_today())
-    return publish_scorecard(read_report_array(spark, report_file), output_dir, yesterday)
+    with validated(read_report_array(spark, report_file), yesterday) as report:
+        received = materialize(report)
+    return _publish_scorecard(received, output_dir, yesterday)
 
 
-def publish_scorecard(report: DataFrame, output_dir: str, report_date: dt.date) -> DataFrame:
-    """Validate one report, write its headlines, bulletin and scorecard, and return the last.
+def _publish_scorecard(report: DataFrame, output_dir: str, report_date: dt.date) -> DataFrame:
+    """Write a validated report's headlines, bulletin and scorecard, and return the last.
 
     The scorecard is written last, so a date that has one is complete.
     """
     keys = ["report_date"]
-    dated = report.withColumns(
+    dated = report.coalesce(1).withColumns(
         {"report_date": F.lit(report_date), "position": F.monotonically_increasing_id()}
     )
     rows = scorecard.normalize_periods(dated, keys, F.col("position"))
-    # Four rows at most, one for each required period, from which all three outputs are made.
-    required = rows.where(F.col("period").isin(scorecard.REQUIRED_PERIODS)).toArrow()
-    found = required["period"].to_pylist()
-    if missing := [period for period in scorecard.REQUIRED_PERIODS if period not in found]:
-        raise IncompleteReportError(f"the report of {report_date} lacks: {', '.join(missing)}")
-    rows = report.sparkSession.createDataFrame(required).coalesce(1)
+    rows = rows.where(F.col("period").isin(scorecard.REQUIRED_PERIODS))
     headlines, bulletin = scorecard.funnel_headlines(rows, keys), bulletins(rows, keys)
     partition_writer(headlines, "report_date").parquet(f"{output_dir}/headlines")
     partition_writer(bulletin, "report_date").parquet(f"{output_dir}/bulletin")

@@ -1,6 +1,7 @@
 """Keep stored tables current as corrections and late rows come in."""
 
 import datetime as dt
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +24,23 @@ from tillwatch.sources.tables import (
 )
 
 _RESPONSE_FIELDS = ("gateway_succeeded", "message", "gateway_sub_type", "gateway_order_type")
-_PROGRESS_LABEL = "before-%Y%m%dT%H%M%S.%f"
+_MARK_FORMAT = "%Y%m%dT%H%M%S.%f"
+
+
+class _Progress(NamedTuple):
+    """The arrival time before which each feed has been taken in. One may lag behind the other."""
+
+    log: dt.datetime
+    gateway: dt.datetime
+
+    @classmethod
+    def from_label(cls, label: str) -> "_Progress":
+        """A label with a single time holds for both feeds."""
+        marks = [dt.datetime.strptime(mark, _MARK_FORMAT) for mark in label.split("-")[1:]]
+        return cls(marks[0], marks[-1])
+
+    def label(self) -> str:
+        return "-".join(["before", *(mark.strftime(_MARK_FORMAT) for mark in self)])
 
 
 def upsert_gateway_report(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
@@ -72,7 +89,7 @@ def store_version_history(spark: SparkSession, data_dir: str, output_dir: str) -
 
 
 def stored_outcomes(spark: SparkSession, output_dir: str) -> StoredTable:
-    """The table of order outcomes. Its label says before which arrival time it is complete."""
+    """The table of order outcomes. Its label says how much of each feed it has taken in."""
     return StoredTable(spark, f"{output_dir}/order_outcomes", OUTCOME_KEY)
 
 
@@ -87,19 +104,22 @@ def refresh_order_outcomes(
     """
     orders, recurring = scan_orders(spark, data_dir), scan_recurring_orders(spark, data_dir)
     shop = Shop(*read_arrivals(spark, data_dir), orders, recurring)
-    table, end = stored_outcomes(spark, output_dir), _end_of_arrivals(shop)
+    table = stored_outcomes(spark, output_dir)
+    end = _Progress(_end_of_arrivals(shop.log), _end_of_arrivals(shop.gateway))
     traits = order_traits(orders, recurring).withColumn("holds", F.lit(True))
     known_traits = StoredTable(spark, f"{output_dir}/order_traits", ["order_id", "trait"])
     if not (table.exists() and known_traits.exists()):
-        cutoff = min(cutoff or end, end)
-        early = _arrived_before(cutoff)
-        known = shop._replace(log=shop.log.where(early), gateway=shop.gateway.where(early))
-        table.replace(by_method(order_funnels(known)), cutoff.strftime(_PROGRESS_LABEL))
+        first = _Progress(*(min(cutoff or mark, mark) for mark in end))
+        known = shop._replace(
+            log=shop.log.where(_arrived_before(first.log)),
+            gateway=shop.gateway.where(_arrived_before(first.gateway)),
+        )
+        table.replace(by_method(order_funnels(known)), first.label())
         known_traits.replace(traits, "traits")
 
-    start = dt.datetime.strptime(table.last_label(), _PROGRESS_LABEL)
+    start = _Progress.from_label(table.last_label())
     edits = materialize(differences(known_traits.read(), traits, known_traits.keys))
-    arrivals = _touched_orders(shop, ~_arrived_before(start))
+    arrivals = _touched_orders(shop, start)
     touched = materialize(arrivals.union(edits.select("order_id")).distinct())
     history = materialize(having_keys(enrich.try_candidates(shop.log), touched, "txn_id"))
     part = shop._replace(log=history, gateway=enrich.responses_to(history, shop.gateway))
@@ -107,9 +127,9 @@ def refresh_order_outcomes(
     changes = materialize(differences(having_keys(table.read(), touched), current, OUTCOME_KEY))
 
     # The outcomes go first: until the traits follow, a rerun finds the same edits.
-    edited = not edits.isEmpty()
-    if end > start or edited:
-        table.merge(as_merge(changes), max(start, end).strftime(_PROGRESS_LABEL))
+    edited, reached = not edits.isEmpty(), _Progress(*map(max, start, end))
+    if reached != start or edited:
+        table.merge(as_merge(changes), reached.label())
     if edited:
         known_traits.merge(as_merge(edits), "traits")
     return changes
@@ -119,16 +139,16 @@ def _arrived_before(time: dt.datetime) -> Column:
     return F.col("loaded_at") < F.lit(time.isoformat()).cast("timestamp_ntz")
 
 
-def _end_of_arrivals(shop: Shop) -> dt.datetime:
+def _end_of_arrivals(feed: DataFrame) -> dt.datetime:
     """The first instant after everything that has arrived."""
-    arrivals = shop.log.select("loaded_at").union(shop.gateway.select("loaded_at"))
-    (latest,) = arrivals.agg(F.max("loaded_at")).first()
+    (latest,) = feed.agg(F.max("loaded_at")).first()
     return latest + dt.timedelta(microseconds=1) if latest else dt.datetime(1970, 1, 1)
 
 
-def _touched_orders(shop: Shop, is_new: Column) -> DataFrame:
+def _touched_orders(shop: Shop, seen: _Progress) -> DataFrame:
     """Orders with a new transaction, or with any transaction that has a new response."""
     log = enrich.try_candidates(shop.log)
-    tokens = shop.gateway.where(is_new).select("token").dropna()
+    tokens = shop.gateway.where(~_arrived_before(seen.gateway)).select("token").dropna()
     answered = having_keys(log.select("txn_id", "order_id", "token"), tokens, "txn_id")
-    return log.where(is_new).select("order_id").union(answered.select("order_id"))
+    arrived = log.where(~_arrived_before(seen.log))
+    return arrived.select("order_id").union(answered.select("order_id"))

@@ -20,44 +20,64 @@ from tillwatch.operators.periods import (
     previous_month_start,
     tag_periods,
 )
+from tillwatch.operators.recent import Recent, old_starts, recent_payments
 from tillwatch.sources.schemas import REPORT_MEASURES
 from tillwatch.sources.tables import Shop
 
 
 def daily_funnel_report(
-    shop: Shop, as_of: dt.date, funnels: Sequence[rules.Funnel] = rules.FUNNELS
+    shop: Shop,
+    as_of: dt.date,
+    funnels: Sequence[rules.Funnel] = rules.FUNNELS,
+    spans: DataFrame | None = None,
 ) -> DataFrame:
     """One row per period with each funnel's attempted orders and success rates.
 
     An order counts in every period that contains its first date. The TRY funnels see the whole
     log, so a retry made today changes yesterday's rate; BUY and SUB see only the reported days.
     Funnels that are not among ``funnels`` are null, and what only they need is not read.
+    With the log's ``order_spans``, no row from before the reported days is read either.
     """
-    periods = periods_as_of(shop.log.sparkSession, as_of)
-    counts = daily_counts(reported_funnels(shop, as_of, funnels))
-    return _assemble(tag_periods(counts, periods)).drop("report_date")
+    return report_of(reported_funnels(shop, as_of, funnels, spans), as_of)
+
+
+def report_of(funnels: DataFrame, as_of: dt.date) -> DataFrame:
+    """The four rows of a run on ``as_of``, from its ``reported_funnels``."""
+    periods = periods_as_of(funnels.sparkSession, as_of)
+    return _assemble(tag_periods(daily_counts(funnels), periods)).drop("report_date")
 
 
 def reported_funnels(
-    shop: Shop, as_of: dt.date, funnels: Sequence[rules.Funnel] = rules.FUNNELS
+    shop: Shop,
+    as_of: dt.date,
+    funnels: Sequence[rules.Funnel] = rules.FUNNELS,
+    spans: DataFrame | None = None,
 ) -> DataFrame:
     """The rows of ``order_funnels`` that a run on ``as_of`` reports."""
     bounds = period_bounds(as_of)
     if outcomes.includes_try(funnels):
-        recent, old_starts = enrich.split_log(shop.log, bounds[0])
+        recent = recent_payments(shop.log, shop.gateway, bounds[0], spans)
     else:
-        recent, old_starts = enrich.split_log(enrich.purchase_candidates(shop.log, bounds), None)
-    gateway = enrich.responses_to(recent, shop.gateway)
-    parts = outcomes.log_contributions(recent, gateway, staging.is_purchase(bounds))
+        recent = recent_payments(enrich.purchase_candidates(shop.log, bounds), shop.gateway)
+    return funnels_of(recent, shop, as_of, funnels)
+
+
+def funnels_of(
+    recent: Recent, shop: Shop, as_of: dt.date, funnels: Sequence[rules.Funnel]
+) -> DataFrame:
+    """``reported_funnels`` from payments that reach back at least to the first reported day."""
+    bounds = period_bounds(as_of)
+    parts = outcomes.contributions(recent.rows, recent.window, staging.is_purchase(bounds))
+    parts = _with_old_starts(parts.select("order_id", *outcomes.FOLDS), recent.old_starts)
 
     began_within = F.to_date("began").between(*bounds) | F.isnotnull("purchase_began")
-    orders = outcomes.fold(_with_old_starts(parts, old_starts), "order_id").where(began_within)
+    orders = outcomes.fold(parts, "order_id").where(began_within)
     rows = outcomes.keep_first_attempts(outcomes.split_into_funnels(orders, shop, funnels=funnels))
     return rows.where(F.col("first_date").between(*bounds))
 
 
-def _with_old_starts(parts: DataFrame, old_starts: DataFrame) -> DataFrame:
-    began = old_starts.withColumnRenamed("txn_time", "began")
+def _with_old_starts(parts: DataFrame, starts: DataFrame) -> DataFrame:
+    began = starts.withColumnRenamed("txn_time", "began")
     return parts.unionByName(began, allowMissingColumns=True)
 
 
@@ -80,17 +100,20 @@ def _measures() -> list[Column]:
     return named(**measures)
 
 
-def replay_reports(shop: Shop, first_date: dt.date | None = None) -> DataFrame:
+def replay_reports(
+    shop: Shop, first_date: dt.date | None = None, classified: DataFrame | None = None
+) -> DataFrame:
     """The report of every logged date, or from ``first_date`` on, as the log stood at its end.
 
     All dates come from one pass. A row's stage depends only on earlier rows, so an order changes
     only on the days it has rows, and a report adds up the changes that had happened by its date.
+    A caller that has already ``classified`` the log's candidates can spare the gateway join.
     """
     dates, first_day = logged_dates(shop.log), None
     if first_date:
-        dates = logged_dates(shop.log.where(~enrich.dated_before(first_date)))
+        dates = logged_dates(enrich.on_days(shop.log, first_date, None))
         first_day, _ = period_bounds(first_date + dt.timedelta(days=1))
-    counts = _count_changes(_funnels_day_by_day(shop, first_day))
+    counts = _count_changes(_funnels_day_by_day(shop, first_day, classified))
     changes = tag_periods(counts, comparison_periods(dates))
     day, seen_from = F.col("report_date"), F.col("seen_from")
     same_view = seen_from.isNull() | (seen_from == previous_month_start(day))
@@ -98,15 +121,19 @@ def replay_reports(shop: Shop, first_date: dt.date | None = None) -> DataFrame:
     return _assemble(changes.withColumn("funnel", F.when(happened, F.col("funnel"))))
 
 
-def _funnels_day_by_day(shop: Shop, first_day: dt.date | None) -> DataFrame:
+def _funnels_day_by_day(
+    shop: Shop, first_day: dt.date | None, classified: DataFrame | None
+) -> DataFrame:
     """``order_funnels`` per view of the log, as they stood from ``since`` to before ``until``."""
-    recent, old_starts = enrich.split_log(shop.log.where(F.isnotnull("txn_time")), first_day)
-    gateway = enrich.responses_to(recent, shop.gateway) if first_day else shop.gateway
+    recent = enrich.on_days(enrich.try_candidates(shop.log), first_day, None)
     window = staging.order_window(_once_per_view(recent, enrich.is_receipt()), "seen_from")
-    classified = enrich.classify(recent, gateway, window.hot_join_keys)
-    views = _once_per_view(classified, staging.is_purchase())
+    if classified is None:
+        classified = enrich.classify(recent, shop.gateway, window.hot_join_keys)
+    views = _once_per_view(enrich.on_days(classified, first_day, None), staging.is_purchase())
     parts = outcomes.contributions(views, window, F.col("seen_from").isNotNull())
-    parts = _with_old_starts(parts, old_starts)
+    if first_day:
+        starts = old_starts(shop.log, recent, staging.order_window(recent), first_day)
+        parts = _with_old_starts(parts, starts)
 
     # With one row per day, the calendar bounds even the largest order.
     days = outcomes.fold(parts, *window.keys, F.to_date("began").alias("since"))

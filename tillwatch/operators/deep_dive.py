@@ -21,6 +21,7 @@ from tillwatch.operators.periods import (
     sort_periods,
     tag_periods,
 )
+from tillwatch.operators.recent import Recent, recent_payments
 from tillwatch.operators.scorecard import delta_vs_baseline, short_period_name
 from tillwatch.sources.scratch import materialize
 
@@ -123,16 +124,20 @@ def deep_dive_counts(diagnosis: DataFrame, periods: DataFrame) -> DataFrame:
     return per_period(tagged, *(F.sum(name).alias(name) for name in flags))
 
 
-def reported_counts(
-    log: DataFrame, gateway: DataFrame, as_of: dt.date, week_label: str = rules.LAST_WEEK.label
-) -> DataFrame:
+def first_needed_day(as_of: dt.date) -> dt.date:
+    """The first UTC day that a run on ``as_of`` reports. A business day begins the day before."""
+    return period_bounds(as_of)[0] - dt.timedelta(days=1)
+
+
+def reported_counts(log: DataFrame, gateway: DataFrame, as_of: dt.date) -> DataFrame:
     """The ``deep_dive_counts`` of a run on ``as_of``, joining only the reported days."""
-    # A business day begins on the UTC day before.
-    first_day = period_bounds(as_of)[0] - dt.timedelta(days=1)
-    recent, old_starts = enrich.split_log(log, first_day)
-    rows = enrich.classify(recent, enrich.responses_to(recent, gateway))
-    diagnosis = _diagnose(rows.unionByName(old_starts, allowMissingColumns=True))
-    return deep_dive_counts(diagnosis, periods_as_of(log.sparkSession, as_of, week_label))
+    recent = recent_payments(log, gateway, first_needed_day(as_of))
+    return _counts_of(recent, as_of, rules.LAST_WEEK.label)
+
+
+def _counts_of(recent: Recent, as_of: dt.date, week_label: str) -> DataFrame:
+    diagnosis = _diagnose(recent.rows.unionByName(recent.old_starts, allowMissingColumns=True))
+    return deep_dive_counts(diagnosis, periods_as_of(diagnosis.sparkSession, as_of, week_label))
 
 
 def _deep_dive_report(counts: DataFrame) -> DataFrame:
@@ -156,9 +161,19 @@ def _deep_dive_report(counts: DataFrame) -> DataFrame:
     return counts.select("report_date", *columns)
 
 
-def try_deep_dive(log: DataFrame, gateway: DataFrame, as_of: dt.date) -> DataFrame:
-    """Four rows, yesterday first. ``SPL_`` columns describe the gateway and ``PP_`` ones PayPal."""
-    counts = reported_counts(log, gateway, as_of, rules.DEEP_DIVE_WEEK_LABEL)
+def try_deep_dive(
+    log: DataFrame, gateway: DataFrame, as_of: dt.date, spans: DataFrame | None = None
+) -> DataFrame:
+    """Four rows, yesterday first. ``SPL_`` columns describe the gateway and ``PP_`` ones PayPal.
+
+    With the log's ``order_spans``, no row from before the reported days is read.
+    """
+    return deep_dive_of(recent_payments(log, gateway, first_needed_day(as_of), spans), as_of)
+
+
+def deep_dive_of(recent: Recent, as_of: dt.date) -> DataFrame:
+    """``try_deep_dive`` from payments that reach back to the ``first_needed_day``."""
+    counts = _counts_of(recent, as_of, rules.DEEP_DIVE_WEEK_LABEL)
     return sort_periods(_deep_dive_report(counts).drop("report_date"))
 
 
@@ -166,8 +181,7 @@ def flagged_try_deep_dive(log: DataFrame, gateway: DataFrame) -> DataFrame:
     """For each day that a TRY funnel was red, the deep dive's rates against the week before."""
     candidates = enrich.try_candidates(log)
     window = staging.order_window(candidates)
-    rows = enrich.classify(candidates, gateway, window.hot_join_keys)
-    rows = materialize(rows.select(*enrich.CLASSIFIED_COLUMNS, "method_no"))
+    rows = enrich.stored_once(enrich.classify(candidates, gateway, window.hot_join_keys))
 
     funnels = fold_try_funnels(contributions(rows, window, F.lit(False)))
     lights = traffic_lights(daily_rates(daily_counts(funnels)))

@@ -9,8 +9,10 @@ from tillwatch import rules
 from tillwatch.functions.columns import built_once
 from tillwatch.functions.text import mentions
 from tillwatch.operators.hot_groups import hot_keys
-from tillwatch.operators.keyed import look_up, shuffle_partitions
+from tillwatch.operators.keyed import look_up, look_up_in_buckets, shuffle_partitions
 from tillwatch.operators.narrowing import narrowed
+from tillwatch.sources.schemas import BUCKETED, LOG_DATE
+from tillwatch.sources.scratch import materialize
 
 DateRange = tuple[dt.date, dt.date]
 # The hashes of the log's hot tokens, where a sample has already shown them.
@@ -38,6 +40,7 @@ _RESPONSE_VALUES = {
     "gateway_order_type": (None, rules.BUY, rules.SUB, "other"),
 }
 _COPIES_PER_BLOCK = 10_000
+_FRAUD = "fraud"
 
 
 def is_auth() -> Column:
@@ -73,6 +76,25 @@ def dated_before(day: dt.date) -> Column:
     return F.col("txn_time") < F.lit(day).cast("timestamp_ntz")
 
 
+def on_days(
+    log: DataFrame, first: dt.date | None, last: dt.date | None, undated: bool = False
+) -> DataFrame:
+    """The rows from the UTC day ``first`` through ``last``, and if asked the ``undated`` ones.
+
+    Either end may be open. The times are tested in a form that Parquet can apply, and of a log
+    that is stored by date, other days are not even listed.
+    """
+    for name in ("txn_time", LOG_DATE) if LOG_DATE in log.columns else ("txn_time",):
+        value, kind = F.col(name), log.schema[name].dataType
+        inside = value.isNotNull()
+        if first:
+            inside &= value >= F.lit(first).cast(kind)
+        if last:
+            inside &= value < F.lit(last + dt.timedelta(days=1)).cast(kind)
+        log = log.where(inside | value.isNull() if undated else inside)
+    return log
+
+
 def try_candidates(log: DataFrame) -> DataFrame:
     """Auths and receipts with a positive amount. No funnel looks at any other row."""
     return log.where(F.col("txn_type").isin(rules.RECEIPT, rules.AUTH) & (F.col("amount") > 0))
@@ -80,26 +102,12 @@ def try_candidates(log: DataFrame) -> DataFrame:
 
 def purchase_candidates(log: DataFrame, bounds: DateRange | None = None) -> DataFrame:
     """Dated receipts with a positive amount, optionally within ``bounds``."""
-    return try_candidates(log).where(is_receipt() & dated_within(bounds))
-
-
-def split_log(log: DataFrame, first_day: dt.date | None) -> tuple[DataFrame, DataFrame]:
-    """The ``try_candidates`` not dated before ``first_day``, and the order and time of the others.
-
-    All that those can say is that their TRY order began too early to count. So years of history
-    cost a scan of a few narrow columns, and only recent rows are joined and sorted.
-    """
-    candidates = try_candidates(log)
-    starts = candidates.select("order_id", "txn_time")
-    if first_day is None:
-        return candidates, starts.where(F.lit(False))
-    recent = candidates.where(~dated_before(first_day) | F.isnull("txn_time"))
-    return recent, narrowed(starts.where(dated_before(first_day)), recent.select("order_id"))
+    return on_days(try_candidates(log).where(is_receipt()), *(bounds or (None, None)))
 
 
 def closed_days(log: DataFrame, as_of: dt.date) -> DataFrame:
     """The log as it stood when ``as_of`` began: rows of that day and later are left out."""
-    return log.where(dated_before(as_of))
+    return on_days(log, None, as_of - dt.timedelta(days=1))
 
 
 def gateway_verdict() -> Column:
@@ -110,7 +118,7 @@ def gateway_verdict() -> Column:
 
 def mentions_fraud() -> Column:
     """Whether a response's message speaks of fraud. Some approvals do too."""
-    return mentions(F.col("message"), "fraud")
+    return mentions(F.col("message"), _FRAUD)
 
 
 def method_number() -> Column:
@@ -133,19 +141,31 @@ def provider() -> Column:
     return F.when(is_paypal(), rules.PAYPAL).otherwise(rules.GATEWAY)
 
 
-def responses_to(log: DataFrame, gateway: DataFrame) -> DataFrame:
-    """The gateway report without most responses that match nothing in ``log``, of whatever age."""
-    return narrowed(gateway, log.select("token").dropna())
+def gateway_method() -> Column:
+    """The gateway's own two-way split of the checkout's text. It knows no PayPal.
+
+    On the gateway's rows it agrees with ``method_number``, which is why one column serves both
+    reports. A text that names both wallets is PayPal there, and ``ApplePay`` here.
+    """
+    by_wallet = mentions(F.col("ec_type"), "applepay")
+    return F.when(by_wallet, rules.GATEWAY_APPLE_PAY).otherwise(rules.CREDIT_CARD)
+
+
+def responses_to(batch: DataFrame, gateway: DataFrame) -> DataFrame:
+    """The gateway report without most responses that match nothing in a ``batch`` of the log."""
+    return narrowed(gateway, batch.select("token").dropna())
 
 
 def join_gateway(log: DataFrame, by_token: DataFrame, hot: HotTokens = None) -> DataFrame:
     """Add ``pmt_method`` and a reduction of the gateway report; unanswered rows are kept.
 
-    The method crosses the shuffle as ``method_no`` and gets its name afterwards.
+    The method crosses the shuffle as ``method_no`` and gets its name afterwards. A report that is
+    bucketed by token is not shuffled at all.
     """
     rows = log.withColumn("method_no", method_number())
     hot = hot_keys(log, "token") if hot is None else hot
-    joined = look_up(rows, by_token, "token", spread_by="txn_id", hot=hot)
+    join = look_up_in_buckets if by_token.schema["token"].metadata.get(BUCKETED) else look_up
+    joined = join(rows, by_token, "token", spread_by="txn_id", hot=hot)
     return joined.withColumn("pmt_method", method_name(F.col("method_no")))
 
 
@@ -187,6 +207,28 @@ def _unpacked() -> dict[str, Column]:
     }
 
 
+def distinct_responses(gateway: DataFrame) -> DataFrame:
+    """A gateway report of at most 216 rows per token that gives the same rates as the whole.
+
+    Unknown labels read ``other``, and a message is cut down to whether it speaks of fraud.
+    """
+    responses, verdict = _packed_responses(gateway).withColumns(_unpacked()), F.col("verdict")
+    stated = F.when(verdict, rules.GATEWAY_APPROVED).when(~verdict, rules.GATEWAY_DECLINED)
+    return responses.select(
+        "token",
+        stated.alias("gateway_succeeded"),
+        F.when(F.col("fraud_flag"), _FRAUD).alias("message"),
+        "gateway_sub_type",
+        "gateway_order_type",
+    )
+
+
+def classify_unanswered(log: DataFrame) -> DataFrame:
+    """``classify`` as if the gateway had never answered, which takes no join."""
+    silent = log.withColumn("response", F.lit(None).cast("int")).withColumns(_unpacked())
+    return resolve_success(silent.withColumn("pmt_method", method_name(method_number())))
+
+
 def classify(log: DataFrame, gateway: DataFrame, hot: HotTokens = None) -> DataFrame:
     """One row per transaction and different response to it, with the ``CLASSIFIED_COLUMNS``.
 
@@ -196,11 +238,17 @@ def classify(log: DataFrame, gateway: DataFrame, hot: HotTokens = None) -> DataF
     return resolve_success(joined.withColumns(_unpacked()))
 
 
+def stored_once(classified: DataFrame) -> DataFrame:
+    """Store what the funnels need of ``classify``, so that several readers share one join."""
+    return materialize(classified.select(*CLASSIFIED_COLUMNS, "method_no"))
+
+
 def classify_verbatim(log: DataFrame, gateway: DataFrame, hot: HotTokens = None) -> DataFrame:
     """Like ``classify``, for listings: labels stay as they are, and ``copies`` counts repeats."""
     responses = _responses(gateway)
     counted = responses.groupBy(responses.columns).agg(F.count("*").alias("copies"))
-    joined = join_gateway(log, counted, hot)
+    # A token can have any number of different labels, so a hot one's must not be broadcast.
+    joined = join_gateway(log, counted.withMetadata("token", {BUCKETED: False}), hot)
     return resolve_success(joined.fillna({"fraud_flag": False, "copies": 1}))
 
 

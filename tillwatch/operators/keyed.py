@@ -33,9 +33,33 @@ def look_up(
     lane = F.when(own.isNull(), F.xxhash64(spread_by)).otherwise(own_lane)
     # Written as a range, the exact comparison stays out of the sort key, which is then one integer.
     matches = (lane == other_lane) & own.between(other, other)
+    if hot:
+        # Spark's runtime filter needs an unsalted key to trace down to the lookup's scan.
+        matches &= F.xxhash64(own) == F.xxhash64(other)
     return rows.join(lookup, matches, "left").drop("_key", "_salt")
 
 
+def look_up_in_buckets(
+    rows: DataFrame, lookup: DataFrame, key: str, spread_by: str, hot: Sequence[int] = ()
+) -> DataFrame:
+    """``look_up`` in a table that is bucketed by ``key``, and so stays where it is stored.
+
+    Salting would move it. Instead, rows with a null or ``hot`` key scatter over the buckets without
+    a match, and the few lookup rows of the hot keys are broadcast to them.
+    """
+    own = F.col(key)
+    values = F.struct(*(name for name in lookup.columns if name != key))
+    boxed = lookup.select(own.alias("_key"), values.alias("_found"))
+    scattered = own.isNull() | F.xxhash64(own).isin(list(hot))
+    lane = F.when(scattered, F.hash(spread_by).cast(lookup.schema[key].dataType)).otherwise(own)
+    joined = rows.join(boxed, (lane == F.col("_key")) & ~scattered, "left")
+    if hot:
+        few = boxed.where(F.xxhash64("_key").isin(list(hot))).toDF("_hot_key", "_hot_found")
+        joined = joined.join(F.broadcast(few), own == F.col("_hot_key"), "left")
+        joined = joined.withColumn("_found", F.coalesce("_hot_found", "_found"))
+    return joined.select(*rows.columns, "_found.*")
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """How many partitions a shuffle of ``rows`` starts out with."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -1,66 +1,41 @@
-"""Reduce a large table to the rows with given keys, without shuffling all the others."""
+"""Reduce a large table to the rows with the keys of a batch, without shuffling all the others."""
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import IntegralType, StringType
 
 from tillwatch.operators.hot_groups import look_up_skewed
 from tillwatch.operators.keyed import join_nulls_equal
 
-# The filter has at most 2**23 words of 64 bits, 64 MB. Past 32 keys to a word it would pass half
-# of all rows and is not built.
-_MOST_WORDS = 1 << 23
-_USUAL_KEYS_PER_WORD, _MOST_KEYS_PER_WORD = 4, 32
-_BITS_PER_KEY = 3
-_WORDS_PER_CHUNK = 1 << 14
+MOST_LISTED_KEYS = 1_000
+MOST_BROADCAST_KEYS = 4_000_000
 
 
 def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop at the scan most rows that agree with no row of ``keys``, and never one that does.
 
-    The test is a Bloom filter of bounded size. A first key that is a number is also held to its
-    range, by which Parquet can skip parts of a sorted table. A table that Spark would broadcast
-    anyway is left alone.
+    The keys are counted first. A few go to Parquet as a list, by which it skips buckets and the row
+    groups whose Bloom filters lack them. More are broadcast as hashes, and beyond that it is left
+    to the caller's join. A first key that is a number is also held to its range.
     """
-    if _fits_a_broadcast(rows):
-        return rows
     keys = keys.select(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys.columns))
-    leading = F.col(keys.columns[0])
-    if isinstance(keys.schema[0].dataType, IntegralType):
+    leading, kind = F.col(keys.columns[0]), keys.schema[0].dataType
+    if isinstance(kind, IntegralType):
         lowest, highest, count = keys.agg(F.min(leading), F.max(leading), F.count("*")).first()
         rows = rows.where(leading.between(lowest, highest) | leading.isNull())
     else:
         count = keys.count()
-    if count > _MOST_WORDS * _MOST_KEYS_PER_WORD:
-        return rows
-
-    words = min(count // _USUAL_KEYS_PER_WORD + 1, _MOST_WORDS)
-    key_hash = F.xxhash64(*keys.columns)
-    word, one = F.pmod(F.shiftright(key_hash, 24), words), F.lit(1).cast("long")
-    places = (F.shiftright(key_hash, 6 * bit).bitwiseAND(63) for bit in range(_BITS_PER_KEY))
-    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", one, at) for at in places))
-    bloom_filter = _dense_array(keys.select(word.alias("word"), bits.alias("bits")), words)
-    return rows.where(F.get(bloom_filter, word.cast("int")).bitwiseAND(bits) == bits)
-
-
-def _fits_a_broadcast(rows: DataFrame) -> bool:
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
-
-
-def _dense_array(entries: DataFrame, words: int) -> Column:
-    """A subquery for the array of ``words`` numbers that has all ``bits`` set in their ``word``."""
-
-    def in_order(place: str, value: str) -> Column:
-        return F.sort_array(F.collect_list(F.struct(place, value)))[value]
 
-    blank = entries.sparkSession.range(words).select("id", F.lit(0))
-    merged = entries.union(blank).groupBy("word").agg(F.bit_or("bits").alias("bits"))
-    chunk = F.floor(F.col("word") / _WORDS_PER_CHUNK).alias("chunk")
-    chunks = merged.groupBy(chunk).agg(in_order("word", "bits").alias("words"))
-    return chunks.agg(F.flatten(in_order("chunk", "words"))).scalar()
+    can_be_listed = len(keys.columns) == 1 and isinstance(kind, (IntegralType, StringType))
+    if can_be_listed and count <= MOST_LISTED_KEYS:
+        values = {value for (value,) in keys.collect()}
+        listed = leading.isin(sorted(values - {None}))
+        return rows.where(listed | leading.isNull() if None in values else listed)
+    if count <= MOST_BROADCAST_KEYS:
+        key_hash = F.xxhash64(*keys.columns)
+        wanted = F.broadcast(keys.select(key_hash.alias("_wanted_hash")))
+        return rows.join(wanted, key_hash == F.col("_wanted_hash"), "left_semi")
+    return rows
 
 
 def having_keys(rows: DataFrame, keys: DataFrame, spread_by: str | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch import rules
-from tillwatch.functions.columns import all_labels, any_row, built_once, first_label, named, rows_of
+from tillwatch.functions.columns import all_labels, built_once, first_label, named, rows_of
 from tillwatch.functions.rates import delta_pp, delta_text, rate_text, status_of, trend_of
 
 REQUIRED_PERIODS = sorted(period.name for period in rules.PERIODS)
@@ -31,8 +31,12 @@ def normalize_periods(reports: DataFrame, keys: Sequence[str], position: Column)
 
 
 def missing_periods() -> Column:
-    """Aggregate over one report's rows: the required periods that it lacks, in sorted order."""
-    return all_labels({name: ~any_row(F.col("period") == name) for name in REQUIRED_PERIODS})
+    """Aggregate over one report's rows: the required periods that it lacks, in sorted order.
+
+    A period counts under its label or its short name, and a report without rows lacks them all.
+    """
+    period = short_period_name(F.col("period"))
+    return all_labels({name: F.count_if(period == name) == 0 for name in REQUIRED_PERIODS})
 
 
 def unpivot_report(reports: DataFrame, keys: Sequence[str]) -> DataFrame:

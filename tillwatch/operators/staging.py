@@ -104,18 +104,35 @@ def is_addon() -> Column:
     return is_true(F.when(F.col("by_paypal"), late).otherwise(larger))
 
 
+def in_try_order() -> Column:
+    """Whether a row with its ``order_history`` belongs to an order that has an auth."""
+    return F.col("first_auth_amount").isNotNull()
+
+
+def try_stage() -> Column:
+    """The final stage of a TRY row with its ``order_history``."""
+    label = labelled_try_stage()
+    modified = (label == rules.AUTH_ORIGINAL) & is_lowered_retry()
+    return F.when(modified, rules.AUTH_MODIFIED).otherwise(label)
+
+
+def purchase_stage() -> Column:
+    """The final stage of a purchase with its ``order_history``."""
+    label = labelled_purchase_stage()
+    added_on = (label == rules.CAPTURE_FULL) & is_addon()
+    return F.when(added_on, rules.CAPTURE_POST_PURCHASE).otherwise(label)
+
+
 def stage_try_rows(classified: DataFrame, window: SlicedWindow) -> DataFrame:
     """The rows of orders that have an auth, with ``stage``, ``is_followup`` and two first dates.
 
     The daily report counts an order on its UTC ``first_date``, the deep dive on its
     ``first_local_date`` in business time.
     """
-    label, began = labelled_try_stage(), F.col("first_time")
-    modified = (label == rules.AUTH_ORIGINAL) & is_lowered_retry()
-    history = order_history(classified, window, F.lit(False))
-    return history.where(F.col("first_auth_amount").isNotNull()).withColumns(
+    history, began = order_history(classified, window, F.lit(False)), F.col("first_time")
+    return history.where(in_try_order()).withColumns(
         {
-            "stage": F.when(modified, rules.AUTH_MODIFIED).otherwise(label),
+            "stage": try_stage(),
             "is_followup": is_paypal_followup(),
             "first_date": F.to_date(began),
             "first_local_date": F.to_date(business_time(began)),
@@ -125,13 +142,8 @@ def stage_try_rows(classified: DataFrame, window: SlicedWindow) -> DataFrame:
 
 def stage_purchases(classified: DataFrame, window: SlicedWindow, orders: DataFrame) -> DataFrame:
     """The BUY and SUB receipts, with ``order_type``, ``stage`` and ``first_date``."""
-    label = labelled_purchase_stage()
-    added_on = (label == rules.CAPTURE_FULL) & is_addon()
     staged = order_history(classified.where(is_purchase()), window, F.lit(True)).withColumns(
-        {
-            "stage": F.when(added_on, rules.CAPTURE_POST_PURCHASE).otherwise(label),
-            "first_date": F.to_date("first_purchase_time"),
-        }
+        {"stage": purchase_stage(), "first_date": F.to_date("first_purchase_time")}
     )
     return resolve_order_type(join_subscription_mark(staged, window, orders))
 

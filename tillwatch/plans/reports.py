@@ -1,15 +1,17 @@
 """The published reports and scorecards, and the archive of saved ones."""
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.jobs import archive, reporting
+from tillwatch.analysis import backtest
+from tillwatch.jobs import archive, reporting, warehousing
 from tillwatch.operators import bulletin, deep_dive, periods, saved_reports, scorecard
 from tillwatch.plans.dates import AS_OF
 from tillwatch.sources.schemas import SAVED_REPORTS
 from tillwatch.sources.scratch import materialize, scratch_folder
-from tillwatch.sources.tables import read_payments, read_table, scan_transactions
+from tillwatch.sources.tables import read_payments, read_shop, read_table, scan_transactions
 
 
 def daily_funnel_report(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -27,6 +29,17 @@ def daily_scorecard(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF)
     return reporting.run_morning(spark, data_dir, scratch_folder(spark, "morning"), as_of)
 
 
+def warehouse_report_run(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
+    """Every measure of both reports, from a new warehouse that the tables are loaded into."""
+    folder, database = scratch_folder(spark, "warehouse"), f"tillwatch_{uuid.uuid4().hex}"
+    return warehousing.run_warehouse(spark, data_dir, folder, as_of, database)
+
+
+def alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which red lights of past mornings held once the retries were in, and which were missed."""
+    return backtest.alert_backtest(read_shop(spark, data_dir))
+
+
 def flagged_try_deep_dive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which deep-dive rates moved on each day that a TRY funnel turned red."""
     return deep_dive.flagged_try_deep_dive(*read_payments(spark, data_dir))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from tillwatch import rules
 from tillwatch.functions.columns import named, rows_of
 from tillwatch.functions.rates import status_of, trend_of
-from tillwatch.functions.text import mentions
 from tillwatch.functions.times import business_time
 from tillwatch.operators import (
     attempts,
@@ -135,8 +134,7 @@ def classify_provider(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def classify_gateway_method(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gateway's two methods, of which only cards have their fraud blocks left out of rates."""
-    by_wallet = mentions(F.col("ec_type"), "applepay")
-    method = F.when(by_wallet, "ApplePay").otherwise(rules.CREDIT_CARD).alias("gateway_method")
+    method = enrich.gateway_method().alias("gateway_method")
     return scan_transactions(spark, data_dir).select("txn_id", "ec_type", method)
 
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.analysis import quality
+from tillwatch.analysis import fallbacks, quality
 from tillwatch.jobs import corrections, loading, upkeep
 from tillwatch.plans.dates import AS_OF
 from tillwatch.sources import schemas, tables
@@ -82,3 +82,9 @@ def late_data_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 def gateway_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each day's attempts the gateway vouches for, and how many rest on guesses."""
     return quality.gateway_coverage(*tables.read_payments(spark, data_dir))
+
+
+def fallback_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the rules that guess stage and order type fare on the rows that the gateway labelled."""
+    log, gateway = tables.read_payments(spark, data_dir)
+    return fallbacks.fallback_rule_audit(log, gateway, tables.scan_orders(spark, data_dir))

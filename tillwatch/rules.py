@@ -52,8 +52,9 @@ METHODS = tuple(METHOD_OF_METRIC.values())
 OVERALL = "Overall"
 METRICS = (OVERALL, *METHOD_OF_METRIC)
 
-# The provider of every method but PayPal.
+# The provider of every method but PayPal, and its own spelling of the wallet that it handles.
 GATEWAY = "Gateway"
+GATEWAY_APPLE_PAY = "ApplePay"
 
 # Changes against the baseline, in percentage points, at which a grade turns.
 RED_AT = -3.0

@@ -4,12 +4,22 @@ from pyspark.sql import SparkSession
 
 from tillwatch.sources.scratch import is_local
 
+RUNTIME_FILTER = "spark.sql.optimizer.runtime.bloomFilter"
+
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Splitting a hot join key is worth the shuffle that it may add afterwards.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Joins hash instead of sorting once the shuffle has shown every partition to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # A Bloom filter of the reported days' keys drops old responses and orders before their shuffle.
+    # Spark's defaults build one only for a tiny side; these allow 32 MB, for 30 million keys.
+    f"{RUNTIME_FILTER}.creationSideThreshold": "2g",
+    f"{RUNTIME_FILTER}.applicationSideScanSizeThreshold": "1g",
+    f"{RUNTIME_FILTER}.expectedNumItems": "30000000",
+    f"{RUNTIME_FILTER}.maxNumItems": "30000000",
+    f"{RUNTIME_FILTER}.numBits": str(1 << 28),
+    f"{RUNTIME_FILTER}.maxNumBits": str(1 << 28),
     # Per-order stream state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

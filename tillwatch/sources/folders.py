@@ -10,6 +10,10 @@ class Folder:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._file_system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The full path, with its file system."""
+        return self._file_system.makeQualified(self._path).toString()
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
         if not self._file_system.exists(self._path):

@@ -4,7 +4,7 @@ import datetime as dt
 import re
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -60,9 +60,7 @@ def merge_partitions(
     apply_journal()
     if not Folder(spark, path).names():
         return write_partitions(rows, path, column, many_small)
-    dates = [date for (date,) in rows.select(column).distinct().collect()]
-    touched = F.col(column).isin(dates) | (F.isnull(column) & F.lit(None in dates))
-    stored = read_partitions(spark, path, rows.schema).where(touched)
+    stored = read_partitions(spark, path, rows.schema).where(on_dates_of(rows, column))
     if stored.isEmpty():
         return write_partitions(rows, path, column, many_small)
     journal.replace(combine(stored, rows), _STAGED)
@@ -70,6 +68,12 @@ def merge_partitions(
     return read_partitions(spark, path, rows.schema)
 
 
+def on_dates_of(rows: DataFrame, column: str) -> Column:
+    """A partition filter for the dates of ``rows``, null included. The calendar bounds it."""
+    dates = [date for (date,) in rows.select(column).distinct().collect()]
+    return F.col(column).isin(dates) | (F.isnull(column) & F.lit(None in dates))
+
+
 def replacing(*keys: str) -> Combine:
     """For ``merge_partitions``: new rows replace their date's rows with equal ``keys``."""
     return lambda stored, new: lacking_keys(stored, new.select(*keys)).unionByName(new)

@@ -1,6 +1,6 @@
 """Tables of rejected input rows, from which a row is released once it passes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.sources.stored_table import StoredTable
 
@@ -13,3 +13,8 @@ def quarantine(rejected: DataFrame, examined: DataFrame, output_dir: str, name:
     table = StoredTable(rejected.sparkSession, f"{output_dir}/quarantine/{name}", examined.columns)
     table.swap(table.rows_matching(examined, like=rejected), rejected, "rejected")
     return table.read()
+
+
+def quarantined(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """The rows that are in quarantine now, with their verdicts."""
+    return StoredTable(spark, f"{output_dir}/quarantine/{name}").read()

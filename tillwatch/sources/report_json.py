@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillwatch.sources.partitioned import partition_writer
 from tillwatch.sources.schemas import DAILY_REPORT
@@ -15,9 +16,11 @@ def write_report_json(report: DataFrame, path: str, report_date: dt.date) -> Non
     partition_writer(dated, "report_date").option("ignoreNullFields", False).json(path)
 
 
-def read_report_json(spark: SparkSession, path: str, report_date: dt.date) -> DataFrame:
+def read_report_json(
+    spark: SparkSession, path: str, report_date: dt.date, schema: StructType = DAILY_REPORT
+) -> DataFrame:
     """The report saved under ``report_date``. A damaged line stops the read."""
-    reader = spark.read.schema(DAILY_REPORT).option("mode", "FAILFAST")
+    reader = spark.read.schema(schema).option("mode", "FAILFAST")
     return reader.json(f"{path}/report_date={report_date.isoformat()}")
 
 

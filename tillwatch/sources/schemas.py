@@ -18,16 +18,26 @@ from pyspark.sql.types import (
 
 from tillwatch import rules
 
+# The column by which a stored log may be divided. It must be the UTC date of ``txn_time``.
+LOG_DATE = "txn_date"
+# The metadata entry by which a column says that its table is stored in buckets of it.
+BUCKETED = "bucketed"
+
 
 class Table(NamedTuple):
-    """An input table, stored as the file or folder ``<name>.parquet``."""
+    """An input table. ``optional`` columns are read where it has them.
+
+    Joins find its rows by ``lookup_key``, and take advantage of buckets by that column.
+    """
 
     name: str
     schema: StructType
+    optional: tuple[StructField, ...] = ()
+    lookup_key: str | None = None
 
     def without(self, *columns: str) -> "Table":
         """The same table for a job that has no need of ``columns``."""
-        return Table(self.name, StructType([f for f in self.schema if f.name not in columns]))
+        return self._replace(schema=StructType([f for f in self.schema if f.name not in columns]))
 
 
 def _struct(**types: DataType) -> StructType:
@@ -60,8 +70,15 @@ GATEWAY_REPORT = Table(
         loaded_at=TimestampNTZType(),
     ),
 )
+REPORTED_LOG = TRANSACTIONS.without("loaded_at")._replace(
+    optional=(StructField(LOG_DATE, DateType()),)
+)
+REPORTED_RESPONSES = GATEWAY_REPORT.without("loaded_at")._replace(lookup_key="token")
 SHOP_ORDERS = Table("shop_orders", _struct(order_id=LongType(), site_part=IntegerType()))
 RECURRING_ORDERS = Table("recurring_orders", _struct(order_id=LongType(), attempts=IntegerType()))
+ORDER_SPANS = Table(
+    "order_spans", _struct(order_id=LongType(), began=TimestampNTZType(), last_date=DateType())
+)
 TRANSACTION_CHANGES = Table(
     "transaction_changes",
     _struct(

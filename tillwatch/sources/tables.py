@@ -1,29 +1,87 @@
-"""Batch and streaming readers for the input tables."""
+"""Batch and streaming readers for the input tables.
+
+A ``data_dir`` is a folder with one file or folder ``<table>.parquet`` per table. In its place,
+``catalog:<database>`` reads the tables and views of those names from Spark's catalog, and
+``catalog:`` alone reads session views and the current database.
+"""
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType, TimestampNTZType, TimestampType
 
+from tillwatch.functions.times import utc_clock
 from tillwatch.sources import schemas
-from tillwatch.sources.schemas import Table
+from tillwatch.sources.folders import Folder
+from tillwatch.sources.schemas import BUCKETED, Table
+
+CATALOG = "catalog:"
+
+
+class MissingTableError(ValueError):
+    """The catalog has no table or view of a given name."""
 
 
 class MissingColumnsError(ValueError):
     """An input table lacks columns that the job needs."""
 
 
-def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Read ``table`` with its declared schema.
+def _checked_schema(stored: DataFrame, table: Table, name: str) -> StructType:
+    """The declared columns of ``table``, and those optional ones that ``stored`` has.
 
     Spark fills a declared column that the files lack with nulls, which would publish wrong rates
-    without a sign. So the stored columns are checked first.
+    without a sign. So a missing one is an error.
     """
+    present = {column.lower() for column in stored.columns}
+    if missing := [column for column in table.schema.names if column not in present]:
+        raise MissingColumnsError(f"{name} lacks needed columns: {', '.join(missing)}")
+    return StructType([*table.schema, *(f for f in table.optional if f.name in present)])
+
+
+def _as_declared(stored: DataFrame, schema: StructType) -> DataFrame:
+    """Cast to ``schema``. A time with a zone becomes its UTC reading, whatever the session's."""
+    types = {field.name.lower(): field.dataType for field in stored.schema}
+
+    def cast(field: StructField) -> Column:
+        zoned = (types[field.name], field.dataType) == (TimestampType(), TimestampNTZType())
+        value = F.col(field.name)
+        return (utc_clock(value) if zoned else value.cast(field.dataType)).alias(field.name)
+
+    return stored.select(*map(cast, schema))
+
+
+def _catalog_name(data_dir: str, table: Table) -> str:
+    return f"{data_dir.removeprefix(CATALOG)}.{table.name}".lstrip(".")
+
+
+def sql_source(spark: SparkSession, data_dir: str, table: Table) -> str:
+    """What stands for an input table after ``FROM``."""
+    if data_dir.startswith(CATALOG):
+        return _catalog_name(data_dir, table)
+    path = Folder(spark, f"{data_dir}/{table.name}.parquet").uri()
+    return f"parquet.`{path.replace('`', '``')}`"
+
+
+def read_named(spark: SparkSession, name: str, table: Table) -> DataFrame:
+    """Read the table or view ``name`` as ``table``, noting whether it is bucketed by its key."""
+    if not spark.catalog.tableExists(name):
+        raise MissingTableError(f"no table or view is named {name}")
+    stored = spark.table(name)
+    rows = _as_declared(stored, _checked_schema(stored, table, name))
+    if table.lookup_key:
+        bucketed_by = [c.name.lower() for c in spark.catalog.listColumns(name) if c.isBucket]
+        rows = rows.withMetadata(table.lookup_key, {BUCKETED: bucketed_by == [table.lookup_key]})
+    return rows
+
+
+def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """Read ``table`` with its declared schema; stop if it lacks a column."""
+    if data_dir.startswith(CATALOG):
+        return read_named(spark, _catalog_name(data_dir, table), table)
     path = f"{data_dir}/{table.name}.parquet"
-    stored = {name.lower() for name in spark.read.parquet(path).columns}
-    missing = [name for name in table.schema.names if name not in stored]
-    if missing:
-        raise MissingColumnsError(f"{table.name} lacks needed columns: {', '.join(missing)}")
-    return spark.read.schema(table.schema).parquet(path).select(*table.schema.names)
+    schema = _checked_schema(spark.read.parquet(path), table, table.name)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def stream_table(
@@ -31,22 +89,25 @@ def stream_table(
 ) -> DataFrame:
     """Read the files of ``table`` as a stream, oldest first, with the same column check."""
     read_table(spark, data_dir, table)
-    reader = spark.readStream.schema(table.schema)
+    reader = spark.readStream
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if data_dir.startswith(CATALOG):
+        return _as_declared(reader.table(_catalog_name(data_dir, table)), table.schema)
     # The file source takes a folder or a pattern, and only a pattern also matches a single file.
     pattern = f"{data_dir}/{{{table.name}.parquet}}"
-    return reader.parquet(pattern).select(*table.schema.names)
+    files = reader.schema(table.schema).parquet(pattern, recursiveFileLookup=True)
+    return files.select(*table.schema.names)
 
 
 def scan_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The payment log, one row per attempt, without its arrival times."""
-    return read_table(spark, data_dir, schemas.TRANSACTIONS.without("loaded_at"))
+    """The payment log without its arrival times. One stored by ``txn_date`` keeps that column."""
+    return read_table(spark, data_dir, schemas.REPORTED_LOG)
 
 
 def scan_gateway_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gateway's responses, without their arrival times."""
-    return read_table(spark, data_dir, schemas.GATEWAY_REPORT.without("loaded_at"))
+    return read_table(spark, data_dir, schemas.REPORTED_RESPONSES)
 
 
 def scan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,3 +151,13 @@ def read_shop(spark: SparkSession, data_dir: str) -> Shop:
     """The log, the gateway's responses and both order tables."""
     log, gateway = read_payments(spark, data_dir)
     return Shop(log, gateway, scan_orders(spark, data_dir), scan_recurring_orders(spark, data_dir))
+
+
+def named_shop(spark: SparkSession, log: str, gateway: str, orders: str, recurring: str) -> Shop:
+    """The shop from four tables or views of any names."""
+    return Shop(
+        read_named(spark, log, schemas.REPORTED_LOG),
+        read_named(spark, gateway, schemas.REPORTED_RESPONSES),
+        read_named(spark, orders, schemas.SHOP_ORDERS),
+        read_named(spark, recurring, schemas.RECURRING_ORDERS),
+    )
