@@ -1,6 +1,7 @@
 """Main-text extraction on sites built from known articles. All pages and hosts are made up."""
 
 import random
+from os.path import commonprefix
 
 import pytest
 from pyspark.sql import functions as F
@@ -53,14 +54,54 @@ def test_an_article_survives_neighbours_that_copy_or_quote_it(spark, rng):
 
 
 def test_markup_and_differencing_complete_each_other(spark, rng):
-    pages = []
-    for number in range(4):
+    pages, quote = [], corpus.prose(rng, 10)
+    for number in range(6):
         title, body, remark = (corpus.prose(rng, size) for size in (4, 40, 9))
+        paragraphs = [body, quote] if number < 4 else [body]
         html = (
-            f"<nav>Home</nav><article><h1>{title}</h1><div>Tell a friend</div><p>{body}"
-            f"<p>All rights reserved.<ol class='commentList'><li>{remark}</ol></article>"
+            "<nav>Home</nav><main><p>We use cookies.<ul><li><a href=/>News</a><li>Sport</ul>"
+            f"<h1>{title}</h1><div>Tell a friend</div><p>{'<p>'.join(paragraphs)}"
+            f"<p>All rights reserved.<ol class='commentList'><li>{remark}</ol></main>"
         )
-        pages.append((f"//a.example/{number}", html, f"{title}\n{body}\nAll rights reserved."))
+        pages.append((f"//a.example/{number}", html, "\n".join([title, *paragraphs])))
+        version = f"<article><p>{quote}<p>v{number}"
+        pages.append((f"//versions.example/{number}", version, f"{quote}\nv{number}"))
+    check(spark, pages)
+
+
+def test_short_articles_and_long_runs_of_copies_lose_their_template(spark, rng):
+    template = [corpus.prose(rng, 10) for _ in range(40)]
+    copied, others = corpus.prose(rng, 60), [[corpus.prose(rng, 30)] for _ in range(3)]
+    sites = {
+        "few": others,
+        "short": [[corpus.prose(rng, size)] for size in (30, 2, 3, 45, 30)] + [[]],
+        "copies": [others[0], *[[copied]] * 9, others[1]],
+        "dated": [others[0], *([copied, f"Seen {n} times"] for n in range(12)), others[1]],
+    }
+    pages = [
+        (f"//{site}.example/{n:02d}", unmarked_page(site, lines + template), "\n".join(lines))
+        for site, articles in sites.items()
+        for n, lines in enumerate(articles)
+    ]
+    check(spark, pages)
+
+
+def test_pairing_and_deletion_equal_a_comparison_of_all_pages(spark, rng):
+    menu, pages = [f"m{number}" for number in range(12)], []
+    for host in ("a", "b"):
+        paths = sorted({"/" + "".join(rng.choices("xyz/", k=6)) for _ in range(200)})
+        shown = [[line for line in menu if rng.random() < 0.6] for _ in paths]
+        for place, path in enumerate(paths):
+            nearest = sorted(
+                (-len(commonprefix([path, paths[other]])), abs(other - place), other)
+                for other in range(len(paths))
+                if other != place
+            )
+            template = set.intersection(*(set(shown[other]) for _, _, other in nearest[:2]))
+            lines = [corpus.prose(rng, 30), *shown[place]]
+            text = "\n".join(line for line in lines if line not in template)
+            pages.append((f"//{host}.example{path}", unmarked_page(host, lines), text))
+    rng.shuffle(pages)
     check(spark, pages)
 
 
@@ -112,6 +153,13 @@ def test_a_page_fetched_over_and_over_is_spread_over_the_tasks(spark, hot_url):
         ("<div>a</div><div class='entry-content'><p>bc</div>", ["bc"]),
         ("<p>the story</p><div id=content>a</div>", ["the story", "a"]),
         ("<form><nav>a</nav><h1>title</h1><p>story<div class=ads>b</div>", ["title", "story"]),
+        ("<div class='content-sidebar-wrap'><article><h2>a</h2><p>b</article>c</div>", ["a", "b"]),
+        ("<h1>t</h1><div id=content-sidebar-wrap><p>ab<div id=sidebar>long text", ["t", "ab"]),
+        ("<form><div class=ad-free><article>a</article></div><footer>far longer", ["a"]),
+        ("<div class=masthead><h1>site</h1></div><p>the story", ["the story"]),
+        ("<article>a</article><div id=comments><article>a long remark</article></div>", ["a"]),
+        ("<div class=cookie-notice><p>nothing but a notice</div>", []),
+        pytest.param(f"&#{'9' * 5_000}; &#{'0' * 5_000}65;", ["\ufffd A"], id="long references"),
     ],
 )
 def test_lines_of_markup(html, expected):

@@ -3,6 +3,7 @@
 import re
 from collections import Counter
 from collections.abc import Container
+from dataclasses import dataclass
 from html import unescape
 from typing import NamedTuple
 
@@ -12,6 +13,7 @@ UNMARKED, PROSE, FURNITURE = range(3)
 # Signs that an element holds the article, from the weakest to the clearest.
 _NAMED = 1
 _FOCUS_OF_TAG = {"main": 2, "article": 3}
+_SIGN_OF_TAG = {"h1": 2, **_FOCUS_OF_TAG}
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z) | <[!?][^>]*>?
@@ -22,6 +24,8 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PARTS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _WORD = re.compile(r"\w")
+# Eight digits are beyond Unicode already, and Python refuses to convert thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 
 # HTML elements, by their part in the layout.
@@ -44,6 +48,8 @@ _FURNITURE_NAMES = set(
 )
 # A name made of nothing but these stands for the article.
 _ARTICLE_NAMES = {"article", "body", "content", "entry", "main", "post", "story"}
+# With one of the words above, these name a frame around the article, as in "content-sidebar-wrap".
+_FRAME_NAMES = {"container", "layout", "wrap", "wrapper"}
 # A name with one of these describes a state, as in "has-sidebar".
 _STATE_NAMES = {"has", "with", "no", "without", "tag", "category"}
 
@@ -55,36 +61,53 @@ class Line(NamedTuple):
     mark: int
 
 
+@dataclass(eq=False)
+class _Suspect:
+    """An element that is furniture only by its name or as a form, and may wrap the article."""
+
+    offset: int
+    outer: "_Suspect | None"
+
+
 class _Context(NamedTuple):
     """What encloses a piece of text. ``focus`` is the clearest sign so far of being the article.
 
-    ``suspect`` is where in the page the outermost enclosing element starts that is furniture only
-    by its name or by being a form. Such an element may turn out to wrap the whole page.
+    ``landmark`` says that it is furniture by a tag. ``suspect`` is the innermost one, and ``sign``
+    the clearest sign of an article from that element inwards.
     """
 
     tag: str = ""
     block: str = ""
     focus: int = 0
-    furniture: bool = False
-    suspect: int | None = None
+    landmark: bool = False
+    suspect: _Suspect | None = None
+    sign: int = 0
     unseen: bool = False
 
+    @property
+    def furniture(self) -> bool:
+        return self.landmark or self.suspect is not None
+
     def enter(self, tag: str, attributes: str, offset: int, wrappers: Container[int]) -> "_Context":
         names, hidden = _read_attributes(attributes) if attributes else ([], False)
-        focus = _FOCUS_OF_TAG.get(tag, 0)
+        focus, sign = _FOCUS_OF_TAG.get(tag, 0), _SIGN_OF_TAG.get(tag, 0)
         # An article's own header holds its headline.
-        furniture = tag in _FURNITURE and not (tag == "header" and self.focus)
+        landmark = tag in _FURNITURE and not (tag == "header" and self.focus)
         suspected = tag == "form"
         if names and tag in _BLOCKS and tag not in ("html", "body", "main"):
             suspected |= any(parts & _FURNITURE_NAMES for parts in names)
             focus = focus or _NAMED * any(parts <= _ARTICLE_NAMES for parts in names)
+            is_frame = any(parts & _ARTICLE_NAMES and parts & _FRAME_NAMES for parts in names)
+            sign = max(sign, focus, _NAMED * is_frame)
         suspected &= offset not in wrappers
+        outer = None if tag == "main" else self.suspect
         return _Context(
             tag,
             block=tag if tag in _BLOCKS else self.block,
             focus=max(self.focus, focus),
-            furniture=furniture or suspected or self.furniture and tag != "main",
-            suspect=offset if suspected and self.suspect is None else self.suspect,
+            landmark=landmark or self.landmark and tag != "main",
+            suspect=_Suspect(offset, outer) if suspected else outer,
+            sign=sign if suspected else max(self.sign, sign),
             unseen=self.unseen or hidden or tag in _UNSEEN,
         )
 
@@ -108,7 +131,7 @@ def _blocks(html: str, wrappers: Container[int] = ()) -> list[tuple[str, _Contex
 
     def add_text(source: str) -> None:
         if source and not stack[-1].unseen:
-            pieces.append(unescape(source))
+            pieces.append(unescape(_DECIMAL_REFERENCE.sub(r"&#\1", source)))
             if not open_tags["a"]:
                 unlinked.append(pieces[-1])
 
@@ -149,13 +172,24 @@ def _blocks(html: str, wrappers: Container[int] = ()) -> list[tuple[str, _Contex
     return blocks
 
 
-def _page_wrapper(blocks: list[tuple[str, _Context, bool]]) -> int | None:
-    """The suspect that holds a headline and most of the text, and so is no furniture after all."""
-    sizes = Counter()
-    for text, context, _ in blocks:
-        sizes[context.suspect] += len(text)
-    headed = (context.suspect for _, context, _ in blocks if context.block == "h1")
-    return next((suspect for suspect in headed if 2 * sizes[suspect] > sizes.total()), None)
+def _article_wrappers(blocks: list[tuple[str, _Context, bool]]) -> set[int]:
+    """Where the suspects start that enclose the article, and so are no furniture after all.
+
+    The article is in a suspect that has a clearer sign of one, and more text, than the open page.
+    """
+    sizes, signs = Counter(), Counter()
+    for text, context, only_links in blocks:
+        if not (context.landmark or only_links):
+            sizes[context.suspect] += len(text)
+            # A headline in the open says nothing on where the rest of its article is.
+            if context.suspect or context.block != "h1":
+                signs[context.suspect] = max(signs[context.suspect], context.sign)
+    likelier = (each for each in sizes if signs[each] > signs[None] and sizes[each] > sizes[None])
+    suspect, offsets = max(likelier, key=sizes.get, default=None), set()
+    while suspect:
+        offsets.add(suspect.offset)
+        suspect = suspect.outer
+    return offsets
 
 
 def text_lines(html: str) -> list[Line]:
@@ -166,8 +200,8 @@ def text_lines(html: str) -> list[Line]:
     is believed only if it covers half of the text. Bare links outside prose are furniture too.
     """
     blocks = _blocks(html)
-    if (wrapper := _page_wrapper(blocks)) is not None:
-        blocks = _blocks(html, {wrapper})
+    if wrappers := _article_wrappers(blocks):
+        blocks = _blocks(html, wrappers)
     sizes = Counter()
     for text, context, _ in blocks:
         if not context.furniture:

@@ -7,7 +7,7 @@ aligned, and a host is spread over as many tasks as its size calls for.
 
 Differencing alone errs in two ways, which explicit markup corrects where a page has it. Comments
 and rotating adverts differ from page to page, yet are no article. And a paragraph that neighbouring
-articles both quote is shared, yet is no template.
+articles both quote is shared, yet is no template, unless nearly the whole host has it.
 """
 
 from os.path import commonprefix
@@ -20,54 +20,77 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm import arrays
 from tillwatch.llm.alignment import common_subsequence
-from tillwatch.llm.html_lines import FURNITURE, PROSE, UNMARKED, text_lines
-from tillwatch.llm.rows import named, store, whole_text
-from tillwatch.operators.hot_groups import hot_keys
+from tillwatch.llm.html_lines import FURNITURE, PROSE, UNMARKED, Line, text_lines
+from tillwatch.llm.rows import evaluated_once, named, store, whole_text
+from tillwatch.operators.hot_groups import hot_keys, look_up_skewed
 from tillwatch.operators.keyed import look_up
 
 _URL = r"(?s)^\s*(?:[A-Za-z][\w+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:]*)[^/?#]*([^#]*)"
-_PAGE = ["host", "path", "mark"]
+_PAGE = ["host", "path", "content"]
 _PAGES_PER_TILE = 128
 # How many pages to either side are considered, and how many of those are used.
 _REACH, _PARTNERS = 3, 2
-# Two pages are copies of one article if neither has this share of its characters to itself.
-_LEAST_OWN_SHARE = 0.1
+# A line is host-wide if this many of the host's different pages have it, and this share of them.
+_HOST_WIDE_PAGES, _HOST_WIDE_SHARE = 5, 0.95
 
 
-def _page_key() -> list[Column]:
-    """The lower-cased host, the path with its query, and a hash of the page."""
+def _address() -> list[Column]:
+    """The lower-cased host, and the path with its query."""
     url = whole_text("url")
     return [
         F.lower(F.regexp_extract(url, _URL, 1)).alias("host"),
         F.regexp_extract(url, _URL, 2).alias("path"),
-        F.xxhash64(whole_text("html")).alias("mark"),
     ]
 
 
 def _identity() -> Column:
-    """The page's key as one value. It is null without a host, so that such pages scatter."""
-    return F.when(F.col("host") != "", F.concat_ws("#", *_PAGE)).alias("identity")
+    """What the copies of a page have in common; null without a host, so that those scatter."""
+    return F.when(F.col("host") != "", F.concat_ws("#", "host", "content")).alias("identity")
 
 
-def _outline(html: Column) -> Column:
-    """The ``hashes`` and the ``sizes`` of a page's lines."""
+def _marked_lines(page: pa.Scalar, use_markup: bool) -> list[Line]:
+    lines = text_lines(page.as_py())
+    return lines if use_markup else [Line(line.text, UNMARKED) for line in lines]
 
-    @F.arrow_udf("hashes array<long>, sizes array<int>")
+
+def _body(lines: list[Line]) -> bytes:
+    """The lines that are no furniture. Pages of a host with one body are copies of each other."""
+    return "\n".join(text for text, mark in lines if mark != FURNITURE).encode()
+
+
+def _outline(html: Column, use_markup: bool) -> Column:
+    """The hash of a page's body as ``content``, and each line's hash, size and mark."""
+
+    @F.arrow_udf("content string, hashes array<long>, sizes array<int>, marks array<byte>")
     def outline(pages: pa.Array) -> pa.Array:
-        hashes, sizes, bounds = [], [], [0]
+        contents, hashes, sizes, marks, bounds = [], [], [], [], [0]
         for page in pages:
-            lines = text_lines(page.as_py())
+            lines = _marked_lines(page, use_markup)
+            contents.append(xxhash.xxh3_128_hexdigest(_body(lines)))
             hashes += [xxhash.xxh3_64_intdigest(line.text.encode()) >> 1 for line in lines]
             sizes += [len(line.text) for line in lines]
+            marks += [line.mark for line in lines]
             bounds.append(len(sizes))
         return arrays.struct_column(
+            content=pa.array(contents, pa.string()),
             hashes=arrays.list_column(pa.array(hashes, pa.int64()), bounds),
             sizes=arrays.list_column(pa.array(sizes, pa.int32()), bounds),
+            marks=arrays.list_column(pa.array(marks, pa.int8()), bounds),
         )
 
     return outline(html)
 
 
+def _host_wide_lines(pages: DataFrame) -> DataFrame:
+    """Per host, the hashes of its ``host_wide`` lines. They are about a page's worth at most."""
+    lines = pages.select("host", F.explode(F.array_distinct("hashes")).alias("hash"))
+    repeated = store(lines.groupBy("host", "hash").count().where(f"count >= {_HOST_WIDE_PAGES}"))
+    sizes = pages.groupBy("host").agg(F.count("*").alias("pages")).hint("merge")
+    is_wide = F.col("count") >= _HOST_WIDE_SHARE * F.col("pages")
+    wide = look_up_skewed(repeated, sizes, "host", "hash").where(is_wide)
+    return wide.groupBy("host").agg(F.collect_list("hash").alias("host_wide"))
+
+
 def _ranked(outlines: DataFrame) -> DataFrame:
     """Number stored pages consecutively in URL order, without bringing a host to one task."""
     in_order = outlines.repartitionByRange(*_PAGE).sortWithinPartitions(*_PAGE)
@@ -83,79 +106,118 @@ def _ranked(outlines: DataFrame) -> DataFrame:
     return numbered.join(shifts, "part").select(*outlines.columns, rank)
 
 
-def _template_lines(page: dict, neighbours: list[dict]) -> list[int]:
-    """The lines that align with each of the nearest neighbours that is no copy and no stranger."""
+def _has_own_article(page: dict, shared: set[int]) -> bool:
+    """Whether a page's own text outweighs any one ``shared`` line that is not host-wide.
 
-    def distance(other: dict) -> tuple[int, int]:
-        return -len(commonprefix([page["path"], other["path"]])), abs(other["rank"] - page["rank"])
+    An article does, however large the template. A date or a counter beside copied paragraphs does
+    not.
+    """
+    lines, wide = list(zip(page["hashes"], page["sizes"])), set(page["host_wide"] or ())
+    longest = max((size for each, size in lines if each in shared and each not in wide), default=1)
+    return sum(size for each, size in lines if each not in shared) >= longest
+
+
+def _aligned_lines(page: dict, neighbours: list[dict]) -> set[int]:
+    """The lines that align with each of the nearest neighbours that is no copy and no stranger.
+
+    Among nothing but near copies, they are the aligned lines that are host-wide.
+    """
 
-    alignments = []
+    def distance(other: dict) -> tuple[int, int, int]:
+        prefix = commonprefix([page["path"], other["path"]])
+        return -len(prefix), abs(other["rank"] - page["rank"]), other["rank"]
+
+    with_partners, with_copies = [], []
     for other in sorted(neighbours, key=distance):
-        aligned = common_subsequence(page["hashes"], other["hashes"])
-        shared = sum(page["sizes"][line] for line in aligned)
-        whole = max(sum(page["sizes"]), sum(other["sizes"]))
-        if aligned and whole - shared >= _LEAST_OWN_SHARE * whole:
-            alignments.append(set(aligned))
-            if len(alignments) == _PARTNERS:
+        if aligned := set(common_subsequence(page["hashes"], other["hashes"])):
+            shared = {page["hashes"][line] for line in aligned}
+            differ = _has_own_article(page, shared) or _has_own_article(other, shared)
+            (with_partners if differ else with_copies).append(aligned)
+            if len(with_partners) == _PARTNERS:
                 break
-    return sorted(set.intersection(*alignments)) if alignments else []
+    if with_partners:
+        return set.intersection(*with_partners)
+    wide = set(page["host_wide"] or ())
+    return {line for aligned in with_copies[:1] for line in aligned if page["hashes"][line] in wide}
+
+
+def _deleted_lines(page: dict, aligned: set[int]) -> list[int]:
+    """Which lines of the page's body go. Marked prose does only if it is host-wide.
+
+    It stays if one such line outweighs the page's own text, for a host may hold nothing but
+    versions of one article.
+    """
+    marks, sizes, wide = page["marks"], page["sizes"], set(page["host_wide"] or ())
+    body = [line for line, mark in enumerate(marks) if mark != FURNITURE]
+    notices = {line for line in aligned if marks[line] == PROSE and page["hashes"][line] in wide}
+    own = sum(sizes[line] for line in body if line not in aligned)
+    if any(sizes[line] > own for line in notices):
+        notices = set()
+    template = notices | {line for line in aligned if marks[line] == UNMARKED}
+    return [number for number, line in enumerate(body) if line in template]
 
 
 def _difference_tile(tile: pa.Table) -> pa.Table:
-    """The ``shared`` lines of a tile's ``own`` pages; the others are there as neighbours."""
+    """The ``deleted`` lines of a tile's ``own`` pages; the others are there as neighbours."""
     tile = tile.sort_by("rank")
-    pages, shared = tile.to_pylist(), []
+    pages, counts, deleted = tile.to_pylist(), [], []
     for place, page in enumerate(pages):
         if page["own"]:
             around = pages[max(place - _REACH, 0) : place] + pages[place + 1 : place + 1 + _REACH]
-            shared.append(_template_lines(page, [o for o in around if o["host"] == page["host"]]))
-    own = tile.filter(tile["own"]).select(_PAGE)
-    return own.append_column("shared", pa.array(shared, pa.list_(pa.int32())))
-
-
-def _shared_lines(rows: DataFrame) -> DataFrame:
-    """Per distinct page that has a host, the numbers of the lines that belong to the template."""
-    outlines = rows.where(F.col("host") != "").withColumn("lines", _outline(F.col("html")))
-    ranked = _ranked(store(outlines.select(*_PAGE, "lines.*").distinct()))
+            aligned = _aligned_lines(page, [o for o in around if o["host"] == page["host"]])
+            counts.append(len(aligned))
+            deleted.append(_deleted_lines(page, aligned))
+    own = tile.filter(tile["own"]).select(["host", "content"])
+    own = own.append_column("n_shared", pa.array(counts, pa.int32()))
+    return own.append_column("deleted", pa.array(deleted, pa.list_(pa.int32())))
+
+
+def _differences(outlines: DataFrame) -> DataFrame:
+    """What goes from each body of each host. Its first copy in URL order stands for all."""
+    first = F.min(F.struct("path", "hashes", "sizes", "marks")).alias("first")
+    copies = outlines.groupBy("host", "content").agg(first)
+    ranked = _ranked(store(copies.select("host", "content", "first.*")))
+    ranked = look_up_skewed(ranked, _host_wide_lines(ranked).hint("merge"), "host", "rank")
     earlier, own, later = (
         F.floor((F.col("rank") + step) / _PAGES_PER_TILE) for step in (-_REACH, 0, _REACH)
     )
     tiled = ranked.withColumn("tile", F.explode(F.sequence(earlier, later)))
     tiles = tiled.withColumn("own", F.col("tile") == own).groupBy("tile")
-    schema = "host string, path string, mark long, shared array<int>"
+    schema = "host string, content string, n_shared int, deleted array<int>"
     return tiles.applyInArrow(_difference_tile, schema)
 
 
-def _packed_lines(html: Column, use_markup: bool) -> Column:
-    """A page's lines, each behind the digit of its mark, compressed for the one shuffle of text."""
+def _packed_body(html: Column, use_markup: bool) -> Column:
+    """A page's ``content`` hash and its ``body``, compressed for the one shuffle of text."""
 
-    @F.arrow_udf("binary")
+    @evaluated_once
+    @F.arrow_udf("content string, body binary")
     def pack(pages: pa.Array) -> pa.Array:
-        compressor, packed = zstandard.ZstdCompressor(level=1), []
+        compressor, contents, bodies = zstandard.ZstdCompressor(level=1), [], []
         for page in pages:
-            lines = text_lines(page.as_py())
-            marked = (f"{mark if use_markup else UNMARKED}{text}\n" for text, mark in lines)
-            packed.append(compressor.compress("".join(marked).encode()))
-        return pa.array(packed, pa.binary())
+            body = _body(_marked_lines(page, use_markup))
+            contents.append(xxhash.xxh3_128_hexdigest(body))
+            bodies.append(compressor.compress(body))
+        return arrays.struct_column(
+            content=pa.array(contents, pa.string()), body=pa.array(bodies, pa.binary())
+        )
 
     return pack(html)
 
 
-def _remaining_text(packed: Column, shared: Column) -> Column:
+def _remaining_text(body: Column, deleted: Column) -> Column:
     @F.arrow_udf("string")
-    def delete_shared(pages: pa.Array, shared_lines: pa.Array) -> pa.Array:
+    def delete_lines(bodies: pa.Array, deleted_lines: pa.Array) -> pa.Array:
         decompressor = zstandard.ZstdDecompressor()
 
-        def remainder(page: pa.Scalar, shared: pa.Scalar) -> str:
-            lines = decompressor.decompress(page.as_py()).decode().split("\n")[:-1]
-            marks = [int(line[0]) for line in lines]
-            deleted = {number for number in shared.as_py() or () if marks[number] != PROSE}
-            deleted |= {number for number, mark in enumerate(marks) if mark == FURNITURE}
-            return "\n".join(line[1:] for number, line in enumerate(lines) if number not in deleted)
+        def remainder(packed: pa.Scalar, numbers: pa.Scalar) -> str:
+            lines = decompressor.decompress(packed.as_py()).decode().split("\n")
+            gone = set(numbers.as_py() or ())
+            return "\n".join(line for number, line in enumerate(lines) if number not in gone)
 
-        return pa.array(map(remainder, pages, shared_lines), pa.string())
+        return pa.array(map(remainder, bodies, deleted_lines), pa.string())
 
-    return delete_shared(packed, shared)
+    return delete_lines(body, deleted)
 
 
 def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
@@ -163,26 +225,27 @@ def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
 
     Adds to ``pages`` (``url``, ``html``), replacing columns of the same names: ``text``, and
     ``n_shared_lines``, the number of lines that its neighbours have too. A null or empty page gives
-    an empty text. A page without a URL, alone on its host or among nothing but copies of itself has
-    no neighbour, and only its markup tells what goes. Pages with one URL are ordered by a hash of
-    their content. Repeated rows stay and count as one page; where there are very many of one, they
-    are spread over the tasks. No rows give no rows.
+    an empty text, and a very long one is read whole. A page without a URL, alone on its host or
+    among nothing but copies of itself has no neighbour, and only its markup tells what goes. Pages
+    with one URL are ordered by a hash of their content, and of two equally near neighbours the
+    earlier is taken. Copies under any URLs of a host, and repeated rows, stay and count as one
+    page; where there are very many of one, they are spread over the tasks. No rows give no rows.
     """
     kept = [named(name) for name in pages.columns if name.lower() not in ("text", "n_shared_lines")]
     html = F.make_valid_utf8(whole_text("html")).alias("html")
-    rows = pages.select(*_page_key(), html, F.struct(*kept).alias("page"))
-
-    shared = store(_shared_lines(rows)).select(_identity(), "shared").hint("merge")
-    hot = hot_keys(rows.select(_identity()), "identity")
-    packed = rows.select(
-        _identity(),
-        "page",
-        _packed_lines(F.col("html"), use_markup).alias("packed"),
-        # Repeated rows differ only in where they are read, which stays the same on a retry.
-        F.spark_partition_id().alias("origin"),
-    )
-    return look_up(packed, shared, "identity", "origin", hot).select(
+    rows = pages.select(*_address(), html, F.struct(*kept).alias("page"))
+
+    hosted = rows.where(F.col("host") != "").withColumn("lines", _outline(rows.html, use_markup))
+    outlines = store(hosted.select("host", "path", "lines.*"))
+    differences = store(_differences(outlines)).select(_identity(), "n_shared", "deleted")
+    hot = hot_keys(outlines.select(_identity()), "identity")
+
+    packed = rows.withColumn("packed", _packed_body(rows.html, use_markup))
+    # Copies may differ only in where they are read, which stays the same on a retry.
+    origin = F.spark_partition_id().alias("origin")
+    packed = packed.select("host", "page", "packed.*").select(_identity(), "page", "body", origin)
+    return look_up(packed, differences.hint("merge"), "identity", "origin", hot).select(
         "page.*",
-        _remaining_text(F.col("packed"), F.col("shared")).alias("text"),
-        F.coalesce(F.array_size("shared"), F.lit(0)).alias("n_shared_lines"),
+        _remaining_text(F.col("body"), F.col("deleted")).alias("text"),
+        F.coalesce("n_shared", F.lit(0)).alias("n_shared_lines"),
     )
