@@ -5,11 +5,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.compare import assert_same_rows
+from tests.conftest import settings
 from tests.faults import stop_after_write
 from tests.llm import corpus
+from tests.test_skew import NOT_ADAPTIVE, largest_task_share
 from tillwatch.llm import bpe
 from tillwatch.llm.queries import BYTE_BPE_RANKS, tokenizer_file
 from tillwatch.llm.token_ledger import WHITE_SPACE_WORDS, TokenLedger, byte_pair_counter
+from tillwatch.operators.keyed import look_up
 
 AWKWARD = [
     *" \t\n\x0b\x0c\r\x1c\x85\xa0\N{EM SPACE}\N{ZERO WIDTH SPACE}\0",
@@ -36,9 +39,33 @@ def test_encoding_and_decoding_equal_the_library(spark, rng, word_bpe, frequent_
     )
 
 
-def test_no_rows_encode_to_no_rows(spark, word_bpe):
+def test_no_rows_encode_to_no_rows_and_the_session_stays_as_it_was(spark, word_bpe):
+    batch_bytes = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(batch_bytes)
     assert bpe.decode(bpe.encode(corpus.documents(spark, []), word_bpe), word_bpe).collect() == []
-    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch") == str(8 << 20)
+    assert spark.conf.get(batch_bytes, None) is None
+
+
+@pytest.mark.parametrize(("frequent_words", "salted_joins"), [(0, 1), (10, 0)])
+def test_a_long_word_in_every_document_is_broadcast_or_salted(
+    spark, word_bpe, monkeypatch, frequent_words, salted_joins
+):
+    shares = []
+
+    def join_and_measure(*arguments):
+        joined = look_up(*arguments)
+        shares.append(largest_task_share(joined))
+        return joined
+
+    monkeypatch.setattr(bpe, "look_up", join_and_measure)
+    # The address is made up for the test.
+    texts = [f"w{n} https://shop.example/terms-and-conditions/of-use" for n in range(3_000)]
+    with settings(spark, NOT_ADAPTIVE):
+        encoded = bpe.encode(corpus.documents(spark, [*enumerate(texts)]), word_bpe, frequent_words)
+        found = [row.token_ids for row in sorted(encoded.collect())]
+    expected = Tokenizer.from_file(word_bpe).encode_batch(texts, add_special_tokens=False)
+    assert found == [each.ids for each in expected]
+    assert len(shares) == salted_joins and max(shares, default=0) < 0.22
 
 
 def test_null_and_unknown_ids_decode_to_nothing(spark, word_bpe):

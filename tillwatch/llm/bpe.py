@@ -2,7 +2,7 @@
 
 The merges run once per distinct word. The ids are then joined back to the words' positions in two
 ways. The most frequent words, which are the hot keys, form a table of bounded size that every task
-joins locally. All other words go through a shuffle join, where no key is heavy.
+joins locally. All other words go through a shuffle join, where those still heavy are salted.
 """
 
 from collections.abc import Iterator
@@ -18,22 +18,18 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillwatch.llm import arrays
-from tillwatch.llm.rows import (
-    KEY,
-    attach,
-    evaluated_once,
-    keyed,
-    limit_arrow_batches,
-    restore,
-    store,
-    whole_text,
-)
+from tillwatch.llm.rows import KEY, attach, evaluated_once, keyed, restore, store, whole_text
+from tillwatch.operators.hot_groups import MAX_PICKS
+from tillwatch.operators.keyed import look_up, salt_count
+
+# With Arrow batches of this size, a worker has room for the frequent words as well.
+TEXT_BYTES_PER_BATCH = 1 << 23
 
 _WHITE_SPACE = r"[ \t-\r]+"
 _PROBE = "It's  one,\n\ntwo\t3 .\x0b\x0c\r x"
-_LONGEST_FREQUENT_WORD = 32
+_BYTES_PER_FREQUENT_WORD = 32
+_LEAST_HEAVY_COUNT = 1_000
 _WORD_BYTES_PER_CALL = 1 << 13
-_TEXT_BYTES_PER_BATCH = 1 << 23
 _RARE = 0
 
 
@@ -76,15 +72,22 @@ def _valid_text() -> Column:
 
 
 def _is_frequent(table: DataFrame, most_words: int) -> Column:
-    """A condition met by the commonest short words, and by no more than ``most_words`` of them."""
-    short = F.octet_length("word") <= _LONGEST_FREQUENT_WORD
-    level = F.floor(8 * F.log2("count"))
-    histogram = table.where(short).groupBy(level).agg(F.count("*")).collect()
-    for each_level, words in sorted(histogram, reverse=True):
-        most_words -= words
-        if most_words < 0:
-            return short & (level > each_level)
-    return short
+    """A condition met by the commonest words, as long as their number and total size allow."""
+    level, most_bytes = F.floor(8 * F.log2("count")), most_words * _BYTES_PER_FREQUENT_WORD
+    histogram = table.groupBy(level).agg(F.count("*"), F.sum(F.octet_length("word"))).collect()
+    for each_level, words, size in sorted(histogram, reverse=True):
+        most_words, most_bytes = most_words - words, most_bytes - size
+        if min(most_words, most_bytes) < 0:
+            return level > each_level
+    return F.lit(True)
+
+
+def _heavy_words(table: DataFrame) -> list[int]:
+    """The ``xxhash64`` of each word that would fill a good part of a shuffle partition."""
+    (total,) = table.agg(F.sum("count")).first()
+    heavy_from = max((total or 0) / min(salt_count(table), MAX_PICKS), _LEAST_HEAVY_COUNT)
+    heavy = table.where(F.col("count") >= heavy_from)
+    return [word for (word,) in heavy.select(F.xxhash64("word")).collect()]
 
 
 def _pack(slots: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -121,7 +124,7 @@ def _match_frequent(frequent_words: Broadcast) -> Column:
     @evaluated_once
     @F.arrow_udf("slots binary, rare array<string>")
     def match(texts: pa.Array) -> pa.Array:
-        return arrays.in_short_runs(match_run, texts, limit=2 * _TEXT_BYTES_PER_BATCH)
+        return arrays.in_short_runs(match_run, texts, limit=2 * TEXT_BYTES_PER_BATCH)
 
     return match(_valid_text())
 
@@ -129,7 +132,10 @@ def _match_frequent(frequent_words: Broadcast) -> Column:
 def _join_rare(matched: DataFrame, rare_table: DataFrame) -> DataFrame:
     """Per ``KEY``, ``rare_ids``: the ids of each of its rare words, in the order of the text."""
     occurrences = matched.select(*KEY, F.posexplode("words.rare").alias("position", "word"))
-    encoded = occurrences.join(rare_table.hint("merge"), "word")
+    placed = occurrences.withColumn("place", F.hash(*KEY, "position"))
+    ids = rare_table.drop("count").hint("merge")
+    heavy = _heavy_words(rare_table)
+    encoded = look_up(placed, ids, "word", "place", heavy) if heavy else placed.join(ids, "word")
     in_order = F.sort_array(F.collect_set(F.struct("position", "ids")))
     return encoded.groupBy(*KEY).agg(in_order["ids"].alias("rare_ids"))
 
@@ -157,13 +163,13 @@ def encode(docs: DataFrame, tokenizer_path: str, frequent_words: int = 1_000_000
     """Add ``token_ids``: each text as the tokenizers library encodes it, adding no special tokens.
 
     The tokenizer file must be one that drops white space, since only then are words independent.
-    At most ``frequent_words`` words of at most 32 bytes are broadcast; the result is the same for
-    any number. To leave workers room for them, the session's Arrow batches are limited to 8 MB.
+    At most ``frequent_words`` words, of 32 bytes on average, are broadcast; the result is the same
+    for any number. Small executors should ``limit_arrow_batches`` to ``TEXT_BYTES_PER_BATCH``.
 
     ``docs`` needs ``doc_id`` and ``text``; a column ``token_ids`` is replaced. A null or empty text
-    has no ids. Ids may be null or repeated, repeated rows stay, and no rows give no rows.
+    has no ids, and a very long one is encoded whole. Ids may be null or repeated, repeated rows
+    stay, and no rows give no rows.
     """
-    limit_arrow_batches(docs.sparkSession, _TEXT_BYTES_PER_BATCH)
     broadcast = docs.sparkSession.sparkContext.broadcast
     table = store(word_table(docs, tokenizer_path))
     is_frequent = _is_frequent(table, frequent_words)

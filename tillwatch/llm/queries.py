@@ -15,7 +15,7 @@ from tillwatch.llm.language_id import identify_languages, train_language_model
 from tillwatch.llm.line_dedup import drop_repeated_lines
 from tillwatch.llm.near_dedup import group_near_duplicates
 from tillwatch.llm.page_differencing import extract_main_text
-from tillwatch.llm.rows import whole_text
+from tillwatch.llm.rows import limit_arrow_batches, whole_text
 from tillwatch.llm.substring_dedup import remove_repeated_words
 from tillwatch.llm.suffix_dedup import remove_repeated_bytes
 from tillwatch.llm.toxicity import score_toxicity, train_toxicity_model
@@ -78,7 +78,11 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
-    """Each document encoded with the word-level BPE vocabulary, and decoded again."""
+    """Each document encoded with the word-level BPE vocabulary, and decoded again.
+
+    A session that names no limit for its Arrow batches is given one.
+    """
+    limit_arrow_batches(spark, bpe.TEXT_BYTES_PER_BATCH)
     path = tokenizer_file(WORD_BPE, tokenizer_dir)
     return bpe.decode(bpe.encode(read(spark, data_dir, "documents"), path), path).select(
         "doc_id",
