@@ -2,8 +2,11 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the folder of the
 side tables ``labels`` and ``benchmark``. All but the last return the columns that they were given.
-Null and empty texts pass through every stage, ids may be null or repeated, and no rows give no
-rows. ``python corpus_pipeline.py DATA OUT`` runs all stages and writes the result.
+The documents need ``doc_id``, ``text`` and ``lang``; other columns may have any names, also those
+that an operator uses inside. Null and empty texts pass through every stage, very long ones are read
+whole, ids may be null or repeated, and no rows give no rows.
+
+``python corpus_pipeline.py DATA OUT`` runs all stages and writes the result.
 """
 
 import argparse
@@ -15,7 +18,7 @@ from tillwatch.llm import bpe
 from tillwatch.llm.decontamination import find_benchmark_passages
 from tillwatch.llm.near_dedup import group_near_duplicates
 from tillwatch.llm.queries import WORD_BPE, read, tokenizer_file
-from tillwatch.llm.rows import KEY, keyed, named, restore, store
+from tillwatch.llm.rows import KEY, keyed, limit_arrow_batches, named, restore, store
 from tillwatch.llm.suffix_dedup import remove_repeated_bytes
 from tillwatch.llm.toxicity import score_toxicity, train_toxicity_model
 from tillwatch.session import build_session
@@ -55,7 +58,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put ``token_ids``, ``n_tokens`` and the ``decoded`` pieces in the place of the text."""
+    """Put ``token_ids``, ``n_tokens`` and the ``decoded`` pieces in the place of the text.
+
+    They replace columns of the same names. A session without a limit for Arrow batches gets one.
+    """
+    limit_arrow_batches(spark, bpe.TEXT_BYTES_PER_BATCH)
     path = tokenizer_file(WORD_BPE)
     encoded = bpe.encode(docs, path).drop("text")
     return bpe.decode(encoded.withColumn("n_tokens", F.size("token_ids").cast("long")), path)
