@@ -23,6 +23,25 @@ def test_each_phrase_is_the_shortest_new_one():
     assert phrases(b"abababa\0\0\0a") == {int.from_bytes(b"\1" + each, "big") for each in expected}
 
 
+def test_fingerprints_equal_a_plain_computation(spark, rng):
+    def plain(text: str) -> bytes:
+        data, known, start, hashes = text.encode(), set(), 0, set()
+        for end in range(1, len(data) + 1):
+            if data[start:end] not in known:
+                known.add(data[start:end])
+                start = end
+        for phrase in known:
+            value = int.from_bytes(b"\1" + phrase, "big") % (2**61 - 1)
+            value = (value ^ value >> 30) * 0xBF58476D1CE4E5B9 % 2**64
+            value = (value ^ value >> 27) * 0x94D049BB133111EB % 2**64
+            hashes.add((value ^ value >> 31) >> 32)
+        return b"".join(value.to_bytes(4, "big") for value in sorted(hashes)[:128])
+
+    texts = ["", "a", "a" * 5_000, *(corpus.prose(rng, 900, lang) for lang in corpus.LANGUAGES)]
+    found = corpus.documents(spark, [*enumerate(texts)]).select(fingerprint(F.col("text")))
+    assert [value for (value,) in found.collect()] == [*map(plain, texts)]
+
+
 def test_odd_and_short_texts_are_compared_exactly(spark):
     pairs = [(None, None), (None, ""), ("", "a"), ("é😀", "é😀"), ("abc", "abd"), ("abc", "xyz")]
     assert likenesses(spark, pairs) == [1, 1, 0, 1, 0.5, 0]

@@ -11,6 +11,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.llm import corpus
+from tillwatch.llm import arrays
 from tillwatch.llm.string_sort import SortedStrings, multikey_quicksort
 from tillwatch.llm.substring_dedup import difference_cover, remove_repeated_words
 from tillwatch.llm.suffix_dedup import remove_repeated_bytes
@@ -125,3 +126,16 @@ def test_zero_bytes_are_not_taken_for_padding():
     classes = SortedStrings.of(pa.array(strings)).classes(9)
     long_enough = [(text[:9], number) for text, number in zip(strings, classes) if len(text) >= 9]
     assert len(set(long_enough)) == len(dict(long_enough)) == len({n for _, n in long_enough})
+
+
+def test_different_windows_with_one_64_bit_hash_are_not_cut(spark):
+    # A Thue-Morse sequence and its complement collide under every polynomial hash modulo 2 ** 64.
+    width = 2_048
+    pair = [["ab"[(n.bit_count() + flip) % 2] for n in range(width)] for flip in (0, 1)]
+    words = arrays.Texts.of(pa.array(map(" ".join, pair))).words(arrays.alphabet())
+    assert len(set(arrays.window_hashes(words.hashes(), words.bounds[:-1], width))) == 1
+
+    # Their near copies give both a shared anchor, so that the two windows are compared.
+    texts = [*pair, *([*each[:-1], "c"] for each in pair)]
+    docs = corpus.documents(spark, [*enumerate(map(" ".join, texts))])
+    assert [row.n_removed for row in remove_repeated_words(docs, width).collect()] == [0] * 4

@@ -152,6 +152,16 @@ def window_hashes(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndar
     return mix(combined)
 
 
+def chained_hashes(hashes: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """A second 64 bits for ``window_hashes``. It is no polynomial, so the two fail unrelatedly."""
+    combined = np.zeros(len(starts), np.uint64)
+    for step in range(width):
+        combined ^= hashes[step:][starts]
+        combined *= GOLDEN_RATIO
+        combined ^= combined >> 29
+    return combined
+
+
 def short_runs(column: pa.Array, limit: int = _RUN_BYTES) -> Iterator[slice]:
     """Divide a column of texts or lists into runs of rows with about ``limit`` bytes or items.
 

@@ -96,10 +96,12 @@ class _Anchoring(NamedTuple):
     def hash_extensions(self, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         words = Texts.of(batch["text"]).words(_WORDS)
         starts = np.flatnonzero(self.extensions(words, batch["lone_anchors"]))
-        hashes = arrays.window_hashes(words.hashes(), starts, self.window)
+        word_hashes = words.hashes()
+        hashes = arrays.window_hashes(word_hashes, starts, self.window).view(np.int64)
+        checks = arrays.chained_hashes(word_hashes, starts, self.window).view(np.int64)
         row = arrays.owners(words.bounds, starts)
         place = (starts - words.bounds[row]).astype(np.int32)
-        yield keyed_batch(batch, row, hash=hashes.view(np.int64), position=place)
+        yield keyed_batch(batch, row, hash=hashes, position=place, check=checks)
 
     def cut(self, column: pa.Array, lone_anchors: pa.Array, lone_windows: pa.Array) -> pa.Array:
         texts = Texts.of(column)
@@ -118,13 +120,14 @@ class _Anchoring(NamedTuple):
 def remove_repeated_words(docs: DataFrame, window: int = 35) -> DataFrame:
     """Cut every word inside a run of ``window`` words that also starts anywhere else.
 
-    Words are separated by ASCII white space and compared unchanged, by 64-bit hashes of whole
+    Words are separated by ASCII white space and compared unchanged, by 128-bit hashes of whole
     windows. All occurrences go, also overlapping ones and those within one document.
 
     Adds to ``docs`` (``doc_id``, ``text``), replacing columns of the same names: ``n_words``,
     ``n_removed``, ``removed_spans`` (word numbers from 0, end excluded) and ``kept_text``, which
-    keeps the white space around each cut. A null text counts as empty. Ids play no part and may be
-    null or repeated; a repeated row is a second occurrence. No rows give no rows.
+    keeps the white space around each cut. A null text counts as empty, and a very long one is read
+    whole. Ids play no part and may be null or repeated; a repeated row is a second occurrence. No
+    rows give no rows.
     """
     if window < 2:
         raise ValueError("a window has at least 2 words")
@@ -138,8 +141,8 @@ def remove_repeated_words(docs: DataFrame, window: int = 35) -> DataFrame:
     rows = compactly_keyed(docs)
     anchors = flat_map_texts(rows, anchoring.hash_anchors, _HASHED)
     rows = attach(rows, store(lone_positions(tally(anchors, "hash"), "lone_anchors")))
-    extensions = flat_map_texts(rows, anchoring.hash_extensions, _HASHED)
-    rows = attach(rows, lone_positions(tally(extensions, "hash"), "lone_windows"))
+    extensions = flat_map_texts(rows, anchoring.hash_extensions, f"{_HASHED}, check long")
+    rows = attach(rows, lone_positions(tally(extensions, "hash", "check"), "lone_windows"))
 
     rows = rows.withColumn("cut", cut(whole_text(), "lone_anchors", "lone_windows"))
     results = fields(F.col("cut"), "n_words", "n_removed", "removed_spans", "kept_text")

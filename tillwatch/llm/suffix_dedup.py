@@ -209,8 +209,8 @@ def remove_repeated_bytes(
 
     Adds to ``docs`` (``doc_id``, ``text``), replacing columns of the same names: ``n_removed``,
     ``removed_spans`` (byte offsets from 0, end excluded) and ``kept_bytes``. A null text counts as
-    empty. Ids play no part and may be null or repeated; a repeated row is a second occurrence. No
-    rows give no rows.
+    empty. Ids play no part and may be null or repeated; a repeated row is a second occurrence. A
+    very long text is read whole, and no rows give no rows.
     """
     if length < 2:
         raise ValueError("a repeated string has at least 2 bytes")
