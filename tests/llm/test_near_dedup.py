@@ -8,7 +8,7 @@ import pytest
 
 from tests.compare import assert_same_rows
 from tests.llm import corpus
-from tillwatch.llm import arrays, hyperminhash
+from tillwatch.llm import arrays, hyperminhash, near_dedup
 from tillwatch.llm.hyperminhash import ShingleSets
 from tillwatch.llm.near_dedup import group_near_duplicates
 
@@ -75,6 +75,24 @@ def test_a_large_loose_group_in_small_tiles_loses_no_link(spark, rng):
     assert 25 < sum(row.kept for row in found) < 120
 
 
+def test_pages_of_one_template_do_not_all_meet_and_lose_no_link(spark, rng, monkeypatch):
+    template, seats, seat = [f"t{n}" for n in range(150)], [], near_dedup._remaining_seats
+    texts = [template + [f"own{page}x{n}" for n in range(50)] for page in range(400)]
+    texts += [edited(rng, text, rng.randint(6, 14)) for text in texts[:40]]
+    texts += [template + texts[page][150:165] for page in range(40, 45)]
+
+    def seat_and_count(*arguments):
+        seated = seat(*arguments)
+        seats.append(seated.count())
+        return seated
+
+    monkeypatch.setattr(near_dedup, "_remaining_seats", seat_and_count)
+    found = check(spark, [*enumerate(map(" ".join, texts))], 2, tile_shingles=5_000)
+    assert 395 < sum(row.kept for row in found) < 430
+    # Tile against tile, these 40 tiles would take 18,000 seats.
+    assert 0 < sum(seats) < 300
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")], [(1, "alone")]])
 def test_tables_without_links(spark, rows):
     found = group_near_duplicates(corpus.documents(spark, rows)).collect()

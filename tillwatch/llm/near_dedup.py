@@ -8,6 +8,9 @@
 4. A hub too large for one tile is dealt into overlapping tiles, which connects a large group of
    near copies in linear work. Only nodes that this leaves outside the hub's main component then
    meet all others, tile by tile, so no link is lost.
+5. Where such strays fill many tiles, as the pages of one template do, an exact prefix filter comes
+   first. A node whose common shingles alone cannot reach the threshold leaves the tiles, and meets
+   only the nodes that share enough of its rare ones.
 """
 
 from collections.abc import Iterator
@@ -28,6 +31,10 @@ from tillwatch.operators.hot_groups import look_up_skewed
 
 # What a node costs a tile besides its shingles; it bounds the number of short texts in one.
 _NODE_WEIGHT = 256
+# Up to this many tiles of strays, meeting them all costs less than the prefix filter.
+_UNFILTERED_PARTS = 3
+# A shingle with no more holders than this is rare.
+_RARE_HOLDERS = 16
 
 
 class _Matcher(NamedTuple):
@@ -53,6 +60,13 @@ class _Matcher(NamedTuple):
         keys = hyperminhash.band_keys(_register_matrix(sketches), self.band_width)
         return arrays.list_column(keys.ravel(), np.arange(len(keys) + 1) * keys.shape[1])
 
+    def list_shingles(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for run in arrays.short_runs(batch["text"]):
+                sets = ShingleSets.of(batch["text"][run], self.shingle)
+                holders = batch[run].drop_columns("text").take(arrays.expand(sets.sizes())[0])
+                yield holders.append_column("shingle", pa.array(sets.hashes.view(np.int64)))
+
     def link(self, tile: pa.Table) -> pa.Table:
         """Links that connect whatever is similar in a tile, at most one per node.
 
@@ -144,26 +158,76 @@ def _overlapping_tiles(hub_nodes: DataFrame, hubs: DataFrame) -> DataFrame:
     )
 
 
-def _remaining_tiles(members: DataFrame, components: DataFrame, tile_shingles: int) -> DataFrame:
-    """Seat the members of unsettled buckets so that all pairs meet that may lack a link.
-
-    Strays, the nodes outside a hub's main component, fill its first parts and the main component
-    the rest. Each part of strays is host to itself and to every later part.
-    """
+def _unsettled_nodes(members: DataFrame, components: DataFrame) -> DataFrame:
+    """By hub, the members of the buckets that hold more than one ``component``."""
     members = _by_node(members, components, "left")
     members = store(members.withColumn("component", F.coalesce("component", "node")))
     mixed = members.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("mixed"))
     unsettled = _by_group(members, mixed, "bucket").where("mixed")
-    nodes = store(unsettled.select("hub", "node", "weight", "component").distinct())
+    return store(unsettled.select("hub", "node", "weight", "component").distinct())
 
+
+def _hub_parts(nodes: DataFrame, tile_shingles: int) -> DataFrame:
+    """Each hub's heaviest component, ``main``, and how many tiles it and the strays fill."""
     weights = nodes.groupBy("hub", "component").agg(F.sum("weight").alias("weight"))
     main = F.max(F.struct("weight", "component"))
-    hubs = weights.groupBy("hub").agg(
+    return weights.groupBy("hub").agg(
         main["component"].alias("main"),
         F.ceil(main["weight"] / tile_shingles).alias("main_parts"),
         F.ceil((F.sum("weight") - main["weight"]) / tile_shingles).alias("stray_parts"),
     )
 
+
+def _prefix_filter(texts: DataFrame, matcher: _Matcher) -> tuple[DataFrame, DataFrame]:
+    """The nodes that can link only through rare shingles, and a tile for each possible link.
+
+    A link needs ``threshold`` of a node's shingles. Its common ones are granted, so the rest must
+    be rare ones that the other node holds too. Nothing is missed, and no shingle has many pairs.
+    """
+    schema = "node long, component long, shingle long"
+    listed = texts.select("node", "component", "text").mapInArrow(matcher.list_shingles, schema)
+    rank = F.row_number().over(Window.partitionBy("shingle").orderBy("node"))
+    first_few = listed.withColumn("rank", rank).where(F.col("rank") <= _RARE_HOLDERS + 1)
+    holders = F.collect_list(F.struct("node", "component")).alias("holders")
+    rare = first_few.groupBy("shingle").agg(holders).where(F.size("holders") <= _RARE_HOLDERS)
+    held = store(rare.drop("shingle")).select(F.inline("holders"), "holders")
+
+    counted = _by_node(texts.drop("text"), held.groupBy("node").count())
+    needed = F.floor(matcher.threshold * F.col("n_shingles")) - F.col("n_shingles") + F.col("count")
+    filtered = store(counted.select("node", needed.alias("needed")).where("needed > 0"))
+
+    met = held.select("node", "component", F.explode("holders").alias("other"))
+    unlinked = met.where(F.col("component") != F.col("other.component"))
+    shared = unlinked.groupBy("node", "component", "other").count()
+    pair = F.sort_array(F.array(F.struct("node", "component"), "other")).alias("pair")
+    pairs = _by_node(shared, filtered).where("count >= needed").select(pair).distinct()
+    lower, higher = (F.col("pair.node")[side] for side in range(2))
+    tile = [lower.alias("hub"), higher.alias("host_part"), F.lit(-1).alias("guest_part")]
+    return filtered, pairs.select(*tile, F.lit(False).alias("guest"), F.inline("pair"))
+
+
+def _remaining_seats(
+    nodes: DataFrame, texts: DataFrame, matcher: _Matcher, tile_shingles: int
+) -> DataFrame:
+    """Seat the unsettled nodes so that all pairs meet that may lack a link."""
+    crowded = store(_hub_parts(nodes, tile_shingles).where(f"stray_parts > {_UNFILTERED_PARTS}"))
+    if crowded.isEmpty():
+        return _stray_tiles(nodes, tile_shingles)
+    marked = store(_by_group(nodes, crowded.select("hub", F.lit(True).alias("crowded")), "hub"))
+    screened = marked.where("crowded").select("node", "component").distinct()
+    filtered, pair_tiles = _prefix_filter(_by_node(texts, screened), matcher)
+    marked = _by_node(marked, filtered, "left")
+    staying = store(marked.where(F.isnull("crowded") | F.isnull("needed")).select(*nodes.columns))
+    return _stray_tiles(staying, tile_shingles).unionByName(pair_tiles)
+
+
+def _stray_tiles(nodes: DataFrame, tile_shingles: int) -> DataFrame:
+    """Let the strays, the nodes outside a hub's main component, meet all nodes of the hub.
+
+    They fill its first parts and the main component the rest. Each part of strays is host to
+    itself and to every later part.
+    """
+    hubs = _hub_parts(nodes, tile_shingles)
     is_stray, draw = F.col("component") != F.col("main"), F.xxhash64("node")
     strays, mains = F.col("stray_parts"), F.col("main_parts")
     own = F.when(is_stray, F.pmod(draw, strays)).otherwise(strays + F.pmod(draw, mains))
@@ -208,7 +272,8 @@ def _components(
     if divided.isEmpty():
         return components
     members = _by_group(members, divided, "hub").where("parts > 1")
-    merged = connected_components(links_in(_remaining_tiles(members, components, tile_shingles)))
+    seats = _remaining_seats(_unsettled_nodes(members, components), texts, matcher, tile_shingles)
+    merged = connected_components(links_in(seats))
     renamed = _by_group(components, merged.toDF("component", "merged"), "component")
     earlier = renamed.select("node", F.coalesce("merged", "component").alias("component"))
     return earlier.union(merged).distinct()
