@@ -1,6 +1,9 @@
 """The language and toxicity classifiers on texts that they have not seen."""
 
 import random
+import re
+from itertools import pairwise
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm import corpus
-from tillwatch.llm import sampling, text_cnn
+from tillwatch.llm import queries, sampling, text_cnn
 from tillwatch.llm.language_id import identify_languages, train_language_model
 from tillwatch.llm.text_cnn import Network, Tokens
 from tillwatch.llm.toxicity import score_toxicity, train_toxicity_model
@@ -109,24 +112,99 @@ def test_wider_filters_learn_a_phrase_of_harmless_words(rng):
     phrases = ("off buzz", "buzz off")
     texts = [f"{corpus.prose(rng, 8)} {phrases[each]} {corpus.prose(rng, 8)}" for each in labels]
     tokens = Tokens.of(pa.array(texts))
+    untrained = text_cnn.train(tokens, labels, np.arange(400), steps=0)
     network = text_cnn.train(tokens, labels, np.arange(400))
+    assert ((untrained.logits(tokens) > 0) == labels)[400:].mean() < 0.6
     assert ((network.logits(tokens) > 0) == labels)[400:].mean() > 0.95
 
 
+def random_network(tokens: Tokens) -> list[np.ndarray]:
+    """The plain arrays of a network in which each bucket of the tokens has its own vector."""
+    labels, random_numbers = np.arange(len(tokens.bounds) - 1) % 2, np.random.default_rng(0)
+    network = text_cnn.train(tokens, labels, np.arange(len(labels)), steps=3)
+    network.embeddings.own_rows(np.unique(tokens.buckets)[1:])
+    moved, *weights = network.plain_arrays()
+    return [moved, *(random_numbers.normal(0, 0.3, each.shape) * (each != 0) for each in weights)]
+
+
 def test_gradients_equal_finite_differences():
     tokens = Tokens.of(pa.array([text for _, text, _ in labelled_texts(4, 60)]))
     labels, random_numbers = (np.arange(60) % 5 == 0).astype(int), np.random.default_rng(0)
-    buckets, *weights = text_cnn.train(tokens, labels, np.arange(60))
-    weights = [random_numbers.normal(0, 0.3, each.shape) * (each != 0) for each in weights]
+    moved, *weights = random_network(tokens)
 
     def loss(values: list[np.ndarray]) -> float:
-        logits = Network(buckets, *values).logits(tokens)
+        logits = Network.of(moved, *values).logits(tokens)
         return np.mean(np.logaddexp(0, logits) - labels * logits)
 
-    for layer, gradient in enumerate(Network(buckets, *weights).gradients(tokens, labels)):
+    network, by_row = Network.of(moved, *weights), np.zeros(weights[0].shape)
+    buckets, by_vector, *others = network.gradients(tokens, labels)
+    by_row[network.embeddings.rows[buckets]] = by_vector
+    for layer, gradient in enumerate([by_row, *others]):
         step = 1e-7 * random_numbers.normal(size=gradient.shape) * (weights[layer] != 0)
-        moved = [each + step if place == layer else each for place, each in enumerate(weights)]
-        assert loss(moved) - loss(weights) == pytest.approx((gradient * step).sum(), rel=1e-3)
+        shifted = [each + step if place == layer else each for place, each in enumerate(weights)]
+        assert loss(shifted) - loss(weights) == pytest.approx((gradient * step).sum(), rel=1e-3)
+
+
+def test_toxicity_logits_equal_a_word_by_word_pass(monkeypatch):
+    monkeypatch.setattr(text_cnn, "_WORDS_PER_STRETCH", 37)
+    tokens = Tokens.of(pa.array(["", *(text for _, text, _ in labelled_texts(5, 9))]))
+    embeddings, filters, output = network = Network.of(*random_network(tokens))
+    expected = []
+    for start, end in pairwise(tokens.bounds):
+        pairs = [*tokens.buckets[start:end], (0, 0), (0, 0)]
+        vectors = [sum(embeddings.vectors[embeddings.rows[one]] for one in pair) for pair in pairs]
+        windows = [np.concatenate(vectors[at : at + 3]) for at in range(end - start)]
+        pooled = [max(window @ each for window in windows) for each in filters.T]
+        expected.append(output @ [*pooled, np.log1p((end - start) / 300), 1])
+    assert network.logits(tokens) == pytest.approx(expected)
+
+
+def test_language_scores_equal_a_subword_by_subword_pass(spark, language_model):
+    def plain(text: str) -> tuple[str, float]:
+        words = [b" %b " % word for word in re.findall(rb"[a-z\x80-\xff]+", text.encode().lower())]
+        cuts = [w[at : at + n] for w in words for n in range(2, 6) for at in range(len(w) - n + 1)]
+        buckets = [int.from_bytes(cut, "little") * 0x9E3779B97F4A7C15 % 2**64 >> 46 for cut in cuts]
+        model = language_model
+        logits = model.embeddings[buckets].mean(axis=0) @ model.output
+        odds = np.exp(logits * model.sharpness * len(cuts) ** model.growth + model.log_prior)
+        return model.languages[odds.argmax()], pytest.approx(odds.max() / odds.sum(), abs=1e-4)
+
+    texts = ["Er", "on, 12 eau!", "ge  in\nно", "zzz"]
+    docs = corpus.documents(spark, [*enumerate(texts)])
+    found = identify_languages(docs, language_model).select("lang_pred", "score")
+    assert found.collect() == [*map(plain, texts)]
+    undecided = language_model._replace(sharpness=0.0, log_prior=np.zeros(4))
+    assert identify_languages(docs, undecided).first().lang_pred == min(corpus.LANGUAGES)
+
+
+def test_thousands_of_languages(spark):
+    rows = [(doc_id, text, f"lang{doc_id}") for doc_id, text, _ in labelled_texts(6, 2_001)]
+    docs = corpus.documents(spark, rows)
+    assert len(train_language_model(docs).languages) == 2_001
+    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(2_001)], LABELS)
+    scored = score_toxicity(docs, train_toxicity_model(docs, labels, max_rows=400))
+    assert scored.where("rejected = (doc_id % 5 = 0)").count() > 1_980
+
+
+@pytest.mark.parametrize(
+    ("query", "fold", "folds"), [(queries.languages, 2, 4), (queries.toxicity_scores, 1, 3)]
+)
+def test_held_out_labels_have_no_effect(spark, tmp_path, query, fold, folds):
+    def is_held_out(doc_id: int) -> bool:
+        return crc32(str(doc_id).encode()) % folds == fold
+
+    def result(falsified: bool) -> list[tuple]:
+        folder, rows, labels = f"{tmp_path}/{falsified}", [], []
+        for doc_id, text, lang in labelled_texts(7, 120):
+            is_wrong = falsified and is_held_out(doc_id)
+            rows.append((doc_id, text, "xx" if is_wrong else lang))
+            labels.append((doc_id, int((doc_id % 5 == 0) != is_wrong)))
+        corpus.documents(spark, rows).write.parquet(f"{folder}/documents.parquet")
+        spark.createDataFrame(labels, LABELS).write.parquet(f"{folder}/labels.parquet")
+        return sorted(row[:4] for row in query(spark, folder).collect())
+
+    honest = result(False)
+    assert [row[1] for row in honest] == [*map(is_held_out, range(120))] and result(True) == honest
 
 
 def test_a_sample_keeps_its_bounds_and_its_small_strata(spark):

@@ -26,7 +26,8 @@ _BUCKET_BITS = 18
 _DIMENSIONS = 16
 _STEPS, _SNIPPETS_PER_STEP, _LEARNING_RATE = 1_500, 48, 1.0
 _SNIPPET_WORDS = (1, 1, 2, 2, 3, 4, 6, 8, 16, 32)
-_CALIBRATION_SNIPPETS = 10_000
+# Calibration holds a probability for each snippet and language.
+_CALIBRATION_SNIPPETS, _CALIBRATION_PROBABILITIES = 10_000, 2_000_000
 _FOLDS = 5
 
 
@@ -165,7 +166,8 @@ def train_language_model(
     It learns from at most ``max_rows`` whole texts of ``max_bytes`` in all, shared evenly among the
     languages. A fifth of them is held back, to calibrate the probabilities and to set the threshold
     at which accepted predictions on short snippets reach ``precision``. Rows without a language or
-    a letter are ignored; without any other, the model knows no language.
+    a letter are ignored; without any other, the model knows no language. Of more languages than
+    ``max_rows``, it learns the most common.
     """
     labelled = docs.where(F.col("lang").isNotNull() & _has_letter())
     eligible = sampling.catalogue(labelled, "lang")
@@ -189,7 +191,8 @@ def train_language_model(
     for rate in np.linspace(_LEARNING_RATE, 0, _STEPS, endpoint=False).tolist():
         _descend(model, *snippets.draw(_SNIPPETS_PER_STEP, balanced), rate)
     unseen = weights * held_back if held_back.any() else weights
-    return _calibrate(model, *snippets.draw(_CALIBRATION_SNIPPETS, unseen), precision)
+    count = min(_CALIBRATION_SNIPPETS, _CALIBRATION_PROBABILITIES // len(languages) + 1)
+    return _calibrate(model, *snippets.draw(count, unseen), precision)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -198,7 +201,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Adds to ``docs`` (``doc_id``, ``text``), replacing columns of the same names: ``lang_pred``, the
     likeliest learned language, its probability ``score``, and ``accepted``, which is false where
     that is too low to rely on. A null text, a text without a letter, and every text under a model
-    without languages get ``und``, 0 and false. Repeated rows stay, and no rows give no rows.
+    without languages get ``und``, 0 and false. Of equally likely languages, the one that sorts
+    first is taken. Very long texts are read whole, repeated rows stay, and no rows give no rows.
     """
     if not model.languages:
         unknown = {"lang_pred": UNDETERMINED, "score": 0.0, "accepted": False}

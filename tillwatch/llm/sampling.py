@@ -10,8 +10,6 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.rows import KEY, keyed, store, whole_text
 
-MAX_STRATA = 2_000
-
 
 def _draw() -> Column:
     return F.xxhash64(*KEY).alias("draw")
@@ -31,13 +29,13 @@ def stratified_texts(
 
     Strata share the limits evenly, and what a small one leaves goes to the larger ones. Returns the
     ``strata`` columns, ``text`` as bytes, and ``weight``: how many eligible rows each stands for.
-    The sample depends only on the rows' content, and repeated rows count once.
+    The sample depends only on the rows' content, and repeated rows count once. If there are more
+    strata than ``max_rows``, the largest get one row each.
     """
     eligible = store(eligible.select(*strata, "draw", "bytes").distinct())
     eligible = eligible.withColumn("stratum", F.to_json(F.struct(*strata)))
-    sizes = store(eligible.groupBy("stratum").count())
-    if sizes.count() > MAX_STRATA:
-        raise ValueError(f"more than {MAX_STRATA} different values of {', '.join(strata)}")
+    largest_first = eligible.groupBy("stratum").count().orderBy(F.desc("count"), "stratum")
+    sizes = store(largest_first.limit(max_rows))
     counts = dict(sizes.collect())
     quota = _even_share(list(counts.values()), max_rows)
 

@@ -9,7 +9,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from tillwatch.llm import arrays
 from tillwatch.llm.arrays import Texts
@@ -17,6 +16,8 @@ from tillwatch.llm.arrays import Texts
 _WORDS = arrays.alphabet(bytes(code for code in range(128) if not chr(code).isalnum()), True)
 _STEM_BYTES = 6
 _BUCKETS = 1 << 23
+# Until training moves it, a bucket reads one of this many random starting vectors.
+_STARTING_VECTORS = 1 << 12
 _TYPICAL_WORDS = 300
 _WORDS_PER_STRETCH = 1 << 13
 _DIMENSIONS = 16
@@ -34,8 +35,6 @@ _DAMPING = 0.1
 _INITIAL_NOISE = 0.05
 # A count is lowered by this many standard deviations, and must still be this many times too high.
 _CAUTION, _LEAST_RATIO = 1.5, 2
-# A bucket is common if this many positive texts hold it.
-_COMMON = 50
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:
@@ -89,21 +88,55 @@ class Tokens(NamedTuple):
         return Tokens(buckets, arrays.bounds_of(ends - starts))
 
 
-class Network(NamedTuple):
-    """The weights. ``output`` has one per filter, then one for the text's length, and a bias.
+class Embeddings:
+    """A trainable vector for every bucket, which takes up a row of its own only once it has moved.
 
-    Only the listed ``buckets`` have a row in ``embeddings``. All others read the first row, that of
-    the padding, which is zero.
+    ``rows`` gives each bucket's row in ``vectors``. That of the padding is the first, and is zero.
     """
 
-    buckets: np.ndarray
-    embeddings: np.ndarray
+    def __init__(self, moved: np.ndarray, vectors: np.ndarray):
+        self.moved, self.vectors = moved, vectors
+        shared = np.arange(1, _STARTING_VECTORS, dtype=np.int32)
+        self.rows = np.resize(shared, _BUCKETS)
+        self.rows[0] = 0
+        self.rows[moved] = _STARTING_VECTORS + np.arange(len(moved))
+
+    def own_rows(self, buckets: np.ndarray) -> np.ndarray:
+        """The rows of these distinct buckets, after giving a copy to each that shared one."""
+        new = buckets[self.rows[buckets] < _STARTING_VECTORS]
+        rows = _STARTING_VECTORS + len(self.moved) + np.arange(len(new))
+        self.vectors = _with_room(self.vectors, rows.max(initial=0) + 1, 0)
+        self.vectors[rows] = self.vectors[self.rows[new]]
+        self.rows[new], self.moved = rows, np.append(self.moved, new)
+        return self.rows[buckets]
+
+
+def _with_room(table: np.ndarray, rows: int, filler: float) -> np.ndarray:
+    if rows <= len(table):
+        return table
+    return np.pad(table, [(0, rows + rows // 4 - len(table)), (0, 0)], constant_values=filler)
+
+
+class Network(NamedTuple):
+    """The weights. ``output`` has one per filter, then one for the text's length, and a bias."""
+
+    embeddings: Embeddings
     filters: np.ndarray
     output: np.ndarray
 
+    @classmethod
+    def of(cls, moved: np.ndarray, vectors: np.ndarray, *layers: np.ndarray) -> "Network":
+        """The network that gave these ``plain_arrays``."""
+        return cls(Embeddings(moved, vectors), *layers)
+
+    def plain_arrays(self) -> tuple[np.ndarray, ...]:
+        """All weights, without the table of rows that can be rebuilt from them."""
+        moved, vectors = self.embeddings.moved, self.embeddings.vectors
+        return moved, vectors[: _STARTING_VECTORS + len(moved)], self.filters, self.output
+
     def logits(self, tokens: Tokens) -> np.ndarray:
         """The uncalibrated log odds of each text. A long one is convolved a stretch at a time."""
-        rows = self._rows(tokens)
+        rows = self.embeddings.rows[tokens.buckets]
         pooled = np.full((len(_FILTER_WIDTHS), len(tokens.bounds) - 1), -np.inf)
         for start, end, texts, firsts in arrays.stretches(tokens.bounds, _WORDS_PER_STRETCH):
             _, responses = self._convolve(rows[start : end + _WIDEST])
@@ -112,9 +145,11 @@ class Network(NamedTuple):
         return _features(pooled, tokens) @ self.output
 
     def gradients(self, tokens: Tokens, labels: np.ndarray) -> list[np.ndarray]:
-        """The gradient of the mean cross entropy by the embeddings, filters and output."""
-        rows = self._rows(tokens)
-        windows, responses = self._convolve(rows)
+        """The buckets that the mean cross entropy depends on, and its gradients.
+
+        Those are by the vectors of these buckets, by the filters and by the output.
+        """
+        windows, responses = self._convolve(self.embeddings.rows[tokens.buckets])
         edges = tokens.bounds.tolist()
         peaks = np.array([a + responses[:, a:b].argmax(axis=1) for a, b in zip(edges, edges[1:])])
         features = _features(np.take_along_axis(responses, peaks.T, axis=1), tokens)
@@ -123,21 +158,18 @@ class Network(NamedTuple):
         by_peak = np.outer(errors, self.output[: len(_FILTER_WIDTHS)])
         by_filter = np.einsum("tf,tfw->wf", by_peak, windows[peaks]) * _FILTER_MASK
         by_word = (by_peak[:, :, None] * self.filters.T).reshape(-1, 1, _DIMENSIONS)
-        read = rows.take(peaks[:, :, None] + np.arange(_WIDEST), axis=0, mode="clip")
-        by_embedding = np.zeros(self.embeddings.shape)
-        np.add.at(by_embedding, read.reshape(-1, 2), by_word)
-        by_embedding[0] = 0
-        return [by_embedding, by_filter, errors @ features]
-
-    def _rows(self, tokens: Tokens) -> np.ndarray:
-        rows = pc.index_in(tokens.buckets.ravel(), pa.array(self.buckets)).fill_null(0)
-        return rows.to_numpy().reshape(-1, 2)
+        read = tokens.buckets.take(peaks[:, :, None] + np.arange(_WIDEST), axis=0, mode="wrap")
+        buckets, places = np.unique(read, return_inverse=True)
+        by_vector = np.zeros((len(buckets), _DIMENSIONS))
+        np.add.at(by_vector, places.reshape(-1, 2), by_word)
+        return [buckets[buckets > 0], by_vector[buckets > 0], by_filter, errors @ features]
 
     def _convolve(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The vectors of the words from each position on, and each filter's response to them."""
-        vectors = np.zeros((len(rows) + _WIDEST, _DIMENSIONS), self.embeddings.dtype)
+        table = self.embeddings.vectors
+        vectors = np.zeros((len(rows) + _WIDEST, _DIMENSIONS), table.dtype)
         for column in rows.T:
-            vectors[: len(rows)] += self.embeddings.take(column, axis=0)
+            vectors[: len(rows)] += table.take(column, axis=0)
         windows = np.hstack([vectors[shift : len(rows) + shift] for shift in range(_WIDEST)])
         return windows, self.filters.T @ windows.T
 
@@ -151,10 +183,10 @@ def _features(pooled: np.ndarray, tokens: Tokens) -> np.ndarray:
 def _telling_buckets(
     tokens: Tokens, rows_by_label: list[np.ndarray]
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets worth an embedding, padding first, and the evidence that each gives.
+    """The buckets that lean towards the positive label, and the evidence that each gives.
 
     Evidence is a cautious estimate of the log of how many more positive texts hold a bucket than
-    their share of all words explains. A common bucket is kept without any, for use in phrases.
+    their share of all words explains.
     """
     held = np.zeros((2, _BUCKETS), np.min_scalar_type(len(tokens.bounds)))
     for label, rows in enumerate(rows_by_label):
@@ -167,39 +199,40 @@ def _telling_buckets(
     expected = (negative + 1) * positive_words / negative_words
     at_least = positive - _CAUTION * np.sqrt(positive)
     evidence = np.log(np.maximum(at_least / expected / _LEAST_RATIO, 1)) * (buckets > 0)
-    kept = (buckets == 0) | (evidence > 0) | (positive >= _COMMON)
-    return buckets[kept].astype(np.int32), evidence[kept]
+    return buckets[evidence > 0].astype(np.int32), evidence[evidence > 0]
 
 
-def train(tokens: Tokens, labels: np.ndarray, rows: np.ndarray) -> Network:
+def train(tokens: Tokens, labels: np.ndarray, rows: np.ndarray, steps: int = _STEPS) -> Network:
     """Fit a network to these ``rows`` with Adagrad, drawing the labels 0 and 1 equally often.
 
     Max pooling passes a gradient to only a few words of a text, so from a random start the network
-    would memorise arbitrary ones. Each embedding therefore starts along a random axis, as long as
-    its evidence, and each one-word filter starts as one of the axes.
+    would memorise arbitrary ones. In place of pretrained vectors, a bucket's vector therefore
+    starts out with its evidence on a random axis, and each one-word filter as one of the axes. As
+    those are interchangeable, they share their output weight. The output starts at zero.
     """
     random = np.random.default_rng(0)
     rows_by_label = [rows[labels[rows] == label] for label in (0, 1)]
     buckets, evidence = _telling_buckets(tokens, rows_by_label)
-    axes = np.eye(_DIMENSIONS)[random.integers(_DIMENSIONS, size=len(buckets))]
-    embeddings = axes * evidence[:, None] + random.normal(0, _INITIAL_NOISE, axes.shape)
-    embeddings[0] = 0
+    starting = random.normal(0, _INITIAL_NOISE, (_STARTING_VECTORS, _DIMENSIONS))
+    starting[0] = 0
+    embeddings = Embeddings(buckets[:0], starting.astype(np.float32))
+    telling = embeddings.own_rows(buckets)
+    embeddings.vectors[telling, random.integers(_DIMENSIONS, size=len(buckets))] += evidence
     filters = random.normal(0, 0.2, _FILTER_MASK.shape) * _FILTER_MASK
     filters[:_DIMENSIONS, :_DIMENSIONS] = np.eye(_DIMENSIONS)
-    network = Network(
-        buckets,
-        embeddings.astype(np.float32),
-        filters.astype(np.float32),
-        output=np.append(np.where(_FILTER_WIDTHS == 1, 1, 0.1), [-1, -3]),
-    )
-
-    squares = [np.full_like(weights, _DAMPING) for weights in network[1:]]
-    for _ in range(_STEPS):
+    network = Network(embeddings, filters.astype(np.float32), np.zeros(len(_FILTER_WIDTHS) + 2))
+
+    squares = [np.full_like(weights, _DAMPING) for weights in (embeddings.vectors, *network[1:])]
+    for _ in range(steps):
         drawn = np.hstack([random.choice(each, _TEXTS_PER_STEP // 2) for each in rows_by_label])
         batch = tokens.take(drawn)
         batch.buckets[random.random(batch.buckets.shape) < _DROPOUT] = 0
-        gradients = network.gradients(batch, labels[drawn])
-        for weights, seen, gradient in zip(network[1:], squares, gradients):
-            seen += gradient**2
-            weights -= _LEARNING_RATE * gradient / np.sqrt(seen)
+        read, *gradients = network.gradients(batch, labels[drawn])
+        gradients[-1][:_DIMENSIONS] = gradients[-1][:_DIMENSIONS].sum()
+        places = [embeddings.own_rows(read), ..., ...]
+        squares[0] = _with_room(squares[0], len(embeddings.vectors), _DAMPING)
+        layers = (embeddings.vectors, *network[1:])
+        for weights, seen, place, gradient in zip(layers, squares, places, gradients):
+            seen[place] += gradient**2
+            weights[place] -= _LEARNING_RATE * gradient / np.sqrt(seen[place])
     return network

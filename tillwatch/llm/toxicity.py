@@ -4,6 +4,7 @@ The score rests on the text alone. The classifier is better in some languages th
 the score at which a document is rejected is calibrated for each language separately.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 from typing import NamedTuple
 
@@ -69,12 +70,19 @@ def _originals(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
     return reduce(np.intersect1d, firsts)
 
 
-def fit_sample(sample: pa.Table) -> ToxicityModel:
-    """Fit a model to ``text``, ``toxic``, ``lang`` and ``weight``, rows being in random order.
+def _unseen_logits(
+    tokens: Tokens, labels: np.ndarray, seen: np.ndarray, unseen: np.ndarray
+) -> np.ndarray:
+    network = text_cnn.train(tokens, labels, seen)
+    return np.concatenate([network.logits(batch) for batch in tokens.in_batches(unseen)])
+
+
+def fit_sample(tokens: Tokens, sample: pa.Table) -> ToxicityModel:
+    """Fit a model to texts in random order, with their ``toxic``, ``lang`` and ``weight``.
 
     The scale and the thresholds are fitted to logits from networks that had not seen the row.
     """
-    tokens, labels = Tokens.of_many(sample["text"]), sample["toxic"].to_numpy()
+    labels = sample["toxic"].to_numpy()
     rows = _originals(tokens, labels)
     toxic, weights = labels[rows], sample["weight"].to_numpy()[rows]
     if np.bincount(toxic, minlength=2).min() < _FOLDS:
@@ -83,16 +91,15 @@ def fit_sample(sample: pa.Table) -> ToxicityModel:
 
     fold, logits = sampling.folds(toxic, _FOLDS), np.empty(len(rows))
     for each in range(_FOLDS):
-        network = text_cnn.train(tokens, labels, rows[fold != each])
-        unseen = tokens.in_batches(rows[fold == each])
-        logits[fold == each] = np.concatenate([network.logits(batch) for batch in unseen])
+        unseen = fold == each
+        logits[unseen] = _unseen_logits(tokens, labels, rows[~unseen], rows[unseen])
 
     slope, intercept = _platt_scaling(logits, toxic, weights).tolist()
     scores = sigmoid(slope * logits + intercept)
     languages = np.array(sample["lang"].to_pylist(), object)[rows]
     thresholds = {
         language: _threshold(*(each[languages == language] for each in (scores, toxic, weights)))
-        for language in sorted(set(languages) - {None})
+        for language in sorted(set(languages[toxic == 1]) - {None})
     }
     return ToxicityModel(text_cnn.train(tokens, labels, rows), slope, intercept, thresholds)
 
@@ -111,9 +118,12 @@ def train_toxicity_model(
     verdicts = labels.groupBy("doc_id").agg(is_toxic).dropna()
     eligible = sampling.catalogue(docs, "lang").join(verdicts, "doc_id")
     strata = ["lang", "toxic"]
-    model = fit_sample(sampling.stratified_texts(docs, eligible, strata, max_rows, max_bytes))
+    sample = sampling.stratified_texts(docs, eligible, strata, max_rows, max_bytes)
+    tokens, sample = Tokens.of_many(sample["text"]), sample.drop_columns("text")
+    # All columns share the buffers in which they arrived, so only a copy lets the texts go.
+    sample = pa.table(sample.to_pydict(), schema=sample.schema)
     pa.default_memory_pool().release_unused()
-    return model
+    return fit_sample(tokens, sample)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -121,24 +131,25 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     Adds to ``docs`` (``doc_id``, ``text``, ``lang``), replacing columns of the same names:
     ``score``, the probability that the text is toxic, and ``rejected``, true where it reaches the
-    threshold of the language. A null or unseen language has the threshold 0.5. A null text scores
-    as an empty one. Repeated rows stay, and no rows give no rows.
+    threshold of the language. A null language, or one without toxic examples, has the threshold
+    0.5. A null text scores as an empty one. Repeated rows stay, and no rows give no rows.
     """
     if model.network is None:
         base_rate = F.lit(float(sigmoid(model.intercept)))
         return restore(docs, keyed(docs), score=base_rate, rejected=F.lit(False))
-    weights = docs.sparkSession.sparkContext.broadcast(tuple(model.network))
+    weights = docs.sparkSession.sparkContext.broadcast(model.network.plain_arrays())
     slope, intercept = model.slope, model.intercept
 
     @evaluated_once
     @F.arrow_udf("double")
-    def predict(texts: pa.Array) -> pa.Array:
-        network = Network(*weights.value)
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        network = Network.of(*weights.value)
 
         def predict_run(run: pa.Array) -> pa.Array:
             return pa.array(sigmoid(slope * network.logits(Tokens.of(run)) + intercept))
 
-        return arrays.in_short_runs(predict_run, texts)
+        for texts in batches:
+            yield arrays.in_short_runs(predict_run, texts)
 
     threshold = F.lit(_DEFAULT_THRESHOLD)
     if model.thresholds:
