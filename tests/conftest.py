@@ -14,10 +14,9 @@ from tillwatch.session import RUNTIME_FILTER
 # Groups of a few dozen rows count as oversized, so that small tables take the sliced path.
 SMALL_HOT_GROUPS = {HOT_GROUP_ROWS: 20}
 # No table counts as small, so that large-table plans are used and lookups are narrowed first.
-NO_SMALL_TABLES = {
-    "spark.sql.autoBroadcastJoinThreshold": -1,
-    f"{RUNTIME_FILTER}.applicationSideScanSizeThreshold": 0,
-}
+NO_SMALL_TABLES = {"spark.sql.autoBroadcastJoinThreshold": -1}
+# Every table is large enough for Spark to filter it by the other side of a join.
+RUNTIME_FILTERS = {f"{RUNTIME_FILTER}.applicationSideScanSizeThreshold": 0}
 
 
 @pytest.fixture(scope="session")
@@ -61,6 +60,12 @@ def large_tables(spark):
         yield
 
 
+@pytest.fixture
+def runtime_filters(spark):
+    with settings(spark, RUNTIME_FILTERS):
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root():
     if "TEST_DATA_DIR" not in os.environ:

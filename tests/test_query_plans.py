@@ -41,6 +41,7 @@ def narrows_responses(plan: str) -> bool:
 
 
 @pytest.mark.parametrize("report", [steps.overall_rate, reports.try_deep_dive])
+@pytest.mark.usefixtures("runtime_filters")
 def test_reports_join_only_recent_rows_to_only_their_responses(spark, sample_dir, plan_of, report):
     plan = plan_of(report(spark, sample_dir))
     recent, old, recent_orders = scans_of(plan, "payment_transactions")
@@ -53,6 +54,7 @@ def test_reports_join_only_recent_rows_to_only_their_responses(spark, sample_dir
     assert not any("message" in exchange for exchange in nodes(plan, "Exchange"))
 
 
+@pytest.mark.usefixtures("runtime_filters")
 def test_responses_are_narrowed_also_where_a_token_is_salted(spark, sample_dir, plan_of):
     log, gateway = read_payments(spark, sample_dir)
     plan = plan_of(enrich.classify(enrich.try_candidates(log), gateway, hot=[1]))
@@ -89,6 +91,7 @@ def executed_plans(spark, action) -> list[str]:
     return [plan for number, plan in executions().items() if number > last_before]
 
 
+@pytest.mark.usefixtures("runtime_filters")
 def test_the_root_cause_search_narrows_the_responses(spark, sample_dir, large_tables):
     plans = executed_plans(spark, lambda: attempts.drop_root_cause_search(spark, sample_dir))
     assert [narrows_responses(plan) for plan in plans if "gateway_report" in plan] == [True]

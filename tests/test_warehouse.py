@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.build import AS_OF, YESTERDAY, at, response, txn, write_tables
 from tests.compare import assert_matches_sql, assert_same_rows
-from tests.conftest import NO_SMALL_TABLES, SMALL_HOT_GROUPS, settings
+from tests.conftest import NO_SMALL_TABLES, RUNTIME_FILTERS, SMALL_HOT_GROUPS, settings
 from tests.odd_shop import odd_tables
 from tests.test_query_plans import executed_plans, nodes, scans_of
 from tests.test_skew import NOT_ADAPTIVE, hot_rows, largest_task_share
@@ -74,7 +74,7 @@ def test_overlapping_deliveries_store_every_row_once(spark, odd_dir, warehouse):
 )
 def test_the_figures_do_not_depend_on_the_layout(spark, odd_dir, warehouse, out, gateway, spans):
     names = map(warehouse.name, (LOG, gateway, *INPUTS[2:]))
-    with settings(spark, NO_SMALL_TABLES | SMALL_HOT_GROUPS):
+    with settings(spark, NO_SMALL_TABLES | RUNTIME_FILTERS | SMALL_HOT_GROUPS):
         index = spans and warehouse.name(spans)
         figures = warehousing.publish_reports(spark, *names, out, AS_OF, index)
     assert_matches_sql(figures, odd_dir, "warehouse_report_run")
