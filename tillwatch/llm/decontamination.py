@@ -146,7 +146,8 @@ def find_benchmark_passages(
     Adds to ``docs`` (``doc_id``, ``text``), replacing columns of the same names: ``n_words``,
     ``hit_words`` (word numbers from 0), ``item_ids`` (distinct, sorted) and ``contaminated``. A
     null text has no words. An item with a null id hits words but is not listed. Document ids may be
-    null or repeated, and repeated rows stay. An empty benchmark hits nothing.
+    null or repeated, and repeated rows stay. An empty benchmark hits nothing, and a very long text
+    is read whole.
     """
     if not (0 < containment <= 1 and 1 <= shingle <= window):
         raise ValueError("containment must be above 0 and at most 1, and a shingle fit a window")

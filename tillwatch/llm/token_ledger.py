@@ -72,7 +72,7 @@ class TokenLedger:
         Its rows replace all that their id counted before, under any tokenizer. Rows of one batch
         that share an id, also a null one, each count and are later replaced together. A null text
         has no tokens, and a null source or language is a group of its own. Deleting an unknown id,
-        like an empty batch, changes nothing.
+        like an empty batch, changes nothing. A very long text is counted whole.
         """
         expected = _batches_in(self._counts)
         if batch < expected:
