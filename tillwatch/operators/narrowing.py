@@ -8,7 +8,8 @@ from tillwatch.operators.hot_groups import look_up_skewed
 from tillwatch.operators.keyed import join_nulls_equal
 
 MOST_LISTED_KEYS = 1_000
-MOST_BROADCAST_KEYS = 4_000_000
+# A hash table of this many takes some 16 MB, about what Spark broadcasts of its own accord.
+MOST_BROADCAST_KEYS = 250_000
 
 
 def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
