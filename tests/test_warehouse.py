@@ -10,12 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tests.build import AS_OF, YESTERDAY, at, response, txn, write_tables
-from tests.compare import assert_matches_sql, assert_same_rows
+from tests.compare import assert_matches_sql, assert_same_rows, sql_rows
 from tests.conftest import NO_SMALL_TABLES, RUNTIME_FILTERS, SMALL_HOT_GROUPS, settings
 from tests.odd_shop import odd_tables
 from tests.test_query_plans import executed_plans, nodes, scans_of
 from tests.test_skew import NOT_ADAPTIVE, hot_rows, largest_task_share
-from tillwatch.jobs import loading, warehousing
+from tillwatch.jobs import loading, reporting, warehousing
 from tillwatch.operators import enrich
 from tillwatch.operators.both_reports import both_reports, side_by_side
 from tillwatch.operators.daily_report import daily_funnel_report
@@ -24,7 +24,14 @@ from tillwatch.operators.periods import period_bounds
 from tillwatch.plans.catalog import named_queries
 from tillwatch.session import RUNTIME_FILTER
 from tillwatch.sources import schemas, tables
-from tillwatch.sources.warehouse import LOG, ORDER_SPANS, RESPONSES, TOKEN_RESPONSES, Warehouse
+from tillwatch.sources.warehouse import (
+    LOG,
+    ORDER_SPANS,
+    RESPONSES,
+    TOKEN_RESPONSES,
+    Warehouse,
+    order_index,
+)
 
 INPUTS = (LOG, TOKEN_RESPONSES, "shop_orders", "recurring_orders")
 WITHOUT_RUNTIME_FILTER = NOT_ADAPTIVE | {f"{RUNTIME_FILTER}.enabled": False}
@@ -117,6 +124,98 @@ def test_with_the_index_no_old_day_is_read_and_no_response_is_shuffled(spark, wa
     assert not any("response#" in node for plan in plans for node in nodes(plan, "Exchange"))
 
 
+@pytest.mark.parametrize(
+    ("name", "reads_old_days"),
+    [
+        ("daily_scorecard", False),
+        ("try_deep_dive", False),
+        ("order_outcomes", True),
+        ("alert_backtest", True),
+        ("flagged_try_deep_dive", True),
+    ],
+)
+def test_rates_find_the_index_and_the_buckets(spark, odd_dir, warehouse, name, reads_old_days):
+    def run() -> None:
+        result = named_queries()[name](spark, f"catalog:{warehouse.database}")
+        assert_matches_sql(result, odd_dir, name)
+
+    with settings(spark, WITHOUT_RUNTIME_FILTER):
+        plans = executed_plans(spark, run)
+    assert reads_old_days or only_reported_days_are_opened(plans)
+    responses = [scan for plan in plans for scan in scans_of(plan, TOKEN_RESPONSES)]
+    assert responses and all("Bucketed: true" in scan for scan in responses)
+    assert not any(scans_of(plan, RESPONSES) for plan in plans)
+
+
+def only_reported_days_are_opened(plans: list[str]) -> bool:
+    scans = [scan for plan in plans for scan in scans_of(plan, LOG)]
+    pruned = (re.search(r"PartitionFilters: .*>= 2024-(02-29|03-01|04-..)", scan) for scan in scans)
+    return bool(scans) and all(pruned)
+
+
+def test_a_backfill_from_the_warehouse_opens_no_older_day(spark, odd_dir, warehouse, out):
+    first, last = dt.date(2024, 4, 2), dt.date(2024, 4, 11)
+    history = sql_rows(odd_dir, "report_history_backfill")
+    expected = [row.values() for row in history if first <= row["report_date"] <= last]
+
+    def run() -> None:
+        source = f"catalog:{warehouse.database}"
+        stored = reporting.backfill_history(spark, source, out, first, last, only_missing=True)
+        assert_same_rows(stored.collect(), expected)
+
+    assert expected and only_reported_days_are_opened(executed_plans(spark, run))
+
+
+def test_a_foreign_table_of_the_same_name_is_not_taken_for_the_index(spark, out):
+    database = new_name()
+    spark.sql(f"CREATE DATABASE {database} LOCATION {{out}}", out=out)
+    spark.sql(f"CREATE VIEW {database}.{ORDER_SPANS} AS SELECT 1 AS order_id")
+    for data_dir in (f"catalog:{database}", "catalog:nowhere", "catalog:", out):
+        assert order_index(spark, data_dir) is None
+
+
+def test_a_rebuild_compacts_and_applies_the_changes(spark, odd_dir, warehouse, tmp_path, out):
+    database, before = new_name(), warehouse.inventory().collect()
+    inventory = warehousing.rebuild_warehouse(spark, warehouse.root, out, odd_dir, 3, database)
+    old, new = ({row.table: row for row in rows} for rows in (before, inventory.collect()))
+    assert new[TOKEN_RESPONSES].files == 3 and old[TOKEN_RESPONSES].files > warehouse.buckets
+    assert all(new[table].rows == old[table].rows for table in (RESPONSES, TOKEN_RESPONSES))
+    orders = spark.table(f"{database}.{ORDER_SPANS}").select("order_id").distinct()
+    assert new[ORDER_SPANS].rows == orders.count() and warehouse.inventory().collect() == before
+
+    corrected, columns = sql_rows(odd_dir, "transaction_change_merge"), schemas.REPORTED_LOG.schema
+    stored = spark.table(f"{database}.{LOG}").select(*columns.names).collect()
+    assert_same_rows(stored, [[row[name] for name in columns.names] for row in corrected])
+    nothing_new = write_tables(tmp_path / "next", **odd_tables() | {LOG: [], RESPONSES: []})
+    figures = warehousing.run_warehouse(spark, nothing_new, out, AS_OF, database)
+    corrected_dir = write_tables(tmp_path / "corrected", **odd_tables() | {LOG: corrected})
+    assert_matches_sql(figures, corrected_dir, "warehouse_report_run")
+    scorecard = reporting.grade_saved_report(spark, out, AS_OF)
+    assert_matches_sql(scorecard, corrected_dir, "daily_scorecard")
+
+
+def test_an_order_that_loses_its_first_row_begins_later(spark, tmp_path, out, monkeypatch):
+    log = [txn(f"old-{order}", order, "01-05 10:00", 7, 50) for order in (1, 2, 3)]
+    log += [txn(f"new-{order}", order, "10:00", 7, 50) for order in (1, 2, 3)]
+    changed = {"change_id": 2, "changed_at": at("04-16 10:00")}
+    changes = [
+        log[0] | changed | {"op": "D"},
+        log[0] | changed | {"op": "U", "change_id": 1},
+        log[1] | changed | {"op": "U", "change_id": 3, "txn_time": at("09:00")},
+    ]
+    data_dir = write_tables(tmp_path / "in", payment_transactions=log, transaction_changes=changes)
+    arguments = (spark, data_dir, out, data_dir, 2, new_name())
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(warehousing, "_widen_spans", lambda *_: 1 / 0)
+        warehousing.rebuild_warehouse(*arguments)
+    inventory = warehousing.rebuild_warehouse(*arguments).select("table", "rows")
+    assert inventory.collect() == [(ORDER_SPANS, 3), (LOG, 5)]
+    began = order_index(spark, f"catalog:{arguments[-1]}").select("order_id", "began")
+    assert dict(began.collect()) == {1: at("10:00"), 2: at("09:00"), 3: at("01-05 10:00")}
+    with pytest.raises(ValueError, match="its own folder"):
+        warehousing.rebuild_warehouse(spark, f"{out}/warehouse/", out)
+
+
 @pytest.mark.parametrize("hot_token", [0, None])
 def test_a_token_hot_in_both_tables_is_spread_over_the_buckets(spark, tmp_path, hot_token):
     rows = hot_rows(spark, hot_token).select(

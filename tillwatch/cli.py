@@ -41,9 +41,11 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "morning": reporting.run_morning,
     "daily-report": reporting.run_daily_report,
     "deep-dive": reporting.run_deep_dive,
+    "grade": reporting.grade_saved_report,
     "grade-file": reporting.grade_report_file,
     "backfill": reporting.backfill_history,
     "warehouse": warehousing.run_warehouse,
+    "rebuild-warehouse": warehousing.rebuild_warehouse,
     "publish": warehousing.publish_reports,
     "validate-archive": archive.validate_archive,
     "grade-archive": archive.grade_archive,
@@ -83,6 +85,9 @@ _ARGUMENTS = {
     "recurring": {"recurring": {"help": "table or view of the billing counters"}},
     "spans": {"--spans": {"help": "the warehouse's index of that log; spares reading old days"}},
     "database": {"--database": {"help": "name of the warehouse in the catalog"}},
+    "warehouse_dir": {"warehouse_dir": {"help": "folder of the warehouse to copy"}},
+    "changes_dir": {"--changes-dir": {"help": "input folder whose change feed is applied"}},
+    "buckets": {"--buckets": {"type": int, "help": "buckets of a new warehouse's responses"}},
     "report_file": {"report_file": {"help": "one report as a JSON array of period rows"}},
     "output_dir": {"output_dir": {"help": "folder under which the job keeps its tables"}},
     "split": {"split": {"help": "first day that the model does not learn from", **_DATE}},

@@ -1,4 +1,7 @@
-"""Build, hand over and grade the daily report."""
+"""Build, hand over and grade the daily report.
+
+Given a warehouse as ``catalog:<database>``, the jobs read its order index and bucketed responses.
+"""
 
 import datetime as dt
 from collections.abc import Iterator
@@ -7,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch import rules
 from tillwatch.operators import enrich, periods, scorecard
 from tillwatch.operators.bulletin import bulletins
 from tillwatch.operators.daily_report import daily_funnel_report, replay_reports
@@ -20,7 +24,7 @@ from tillwatch.sources.partitioned import (
 from tillwatch.sources.report_json import read_report_array, read_report_json, write_report_json
 from tillwatch.sources.schemas import REPORT_HISTORY
 from tillwatch.sources.scratch import materialize
-from tillwatch.sources.tables import read_payments, read_shop
+from tillwatch.sources.warehouse import order_index, payments_for_rates, shop_for_rates
 
 
 class IncompleteReportError(ValueError):
@@ -52,14 +56,16 @@ def run_daily_report(
 
 def _save_report(spark: SparkSession, data_dir: str, output_dir: str, as_of: dt.date) -> DataFrame:
     path, yesterday = f"{output_dir}/daily_report", periods.report_date(as_of)
-    with validated(daily_funnel_report(read_shop(spark, data_dir), as_of), yesterday) as report:
+    shop, spans = shop_for_rates(spark, data_dir), order_index(spark, data_dir)
+    with validated(daily_funnel_report(shop, as_of, rules.FUNNELS, spans), yesterday) as report:
         write_report_json(report, path, yesterday)
     return read_report_json(spark, path, yesterday)
 
 
 def run_deep_dive(spark: SparkSession, data_dir: str, as_of: dt.date | None = None) -> DataFrame:
     """Build the TRY deep dive, for when the scorecard shows a TRY funnel in red."""
-    return try_deep_dive(*read_payments(spark, data_dir), as_of or periods.business_today())
+    as_of = as_of or periods.business_today()
+    return try_deep_dive(*payments_for_rates(spark, data_dir), as_of, order_index(spark, data_dir))
 
 
 def run_morning(
@@ -76,9 +82,22 @@ def grade_report_file(
 ) -> DataFrame:
     """Publish the scorecard of a report built elsewhere and handed over as a JSON array."""
     yesterday = periods.report_date(as_of or periods.business_today())
-    with validated(read_report_array(spark, report_file), yesterday) as report:
+    return _grade(read_report_array(spark, report_file), output_dir, yesterday)
+
+
+def grade_saved_report(
+    spark: SparkSession, output_dir: str, as_of: dt.date | None = None
+) -> DataFrame:
+    """Publish the scorecard of the report that another job has saved under yesterday's date."""
+    yesterday = periods.report_date(as_of or periods.business_today())
+    saved = read_report_json(spark, f"{output_dir}/daily_report", yesterday)
+    return _grade(saved, output_dir, yesterday)
+
+
+def _grade(handed_over: DataFrame, output_dir: str, report_date: dt.date) -> DataFrame:
+    with validated(handed_over, report_date) as report:
         received = materialize(report)
-    return _publish_scorecard(received, output_dir, yesterday)
+    return _publish_scorecard(received, output_dir, report_date)
 
 
 def _publish_scorecard(report: DataFrame, output_dir: str, report_date: dt.date) -> DataFrame:
@@ -113,15 +132,15 @@ def backfill_history(
     Each date is replaced whole, so a stopped run can be repeated. With ``only_missing`` it goes
     on from the first date that the history lacks instead. Returns the entire history.
     """
-    path, shop = f"{output_dir}/report_history", read_shop(spark, data_dir)
+    path, shop = f"{output_dir}/report_history", shop_for_rates(spark, data_dir)
     if last_date:
         shop = shop._replace(log=enrich.closed_days(shop.log, last_date + dt.timedelta(days=1)))
     wanted = F.col("report_date") >= first_date if first_date else F.lit(True)
     if only_missing:
         wanted &= ~F.col("report_date").isin(stored_dates(spark, path))
-        missing = periods.logged_dates(shop.log).where(wanted)
+        missing = periods.logged_dates(enrich.on_days(shop.log, first_date, None)).where(wanted)
         (first_date,) = missing.agg(F.min("report_date")).first()
         if first_date is None:
             return read_partitions(spark, path, REPORT_HISTORY)
-    history = replay_reports(shop, first_date).where(wanted)
+    history = replay_reports(shop, first_date, spans=order_index(spark, data_dir)).where(wanted)
     return write_partitions(history, path, "report_date", many_small=True)

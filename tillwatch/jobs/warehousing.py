@@ -1,7 +1,8 @@
 """Load deliveries into the warehouse, and publish both reports from named tables.
 
 A load only appends, and only what is not stored yet. So deliveries may overlap and come in any
-order, and one that was stopped is simply given again before the next report.
+order, and one that was stopped is simply given again before the next report. What appending cannot
+do is left to a rebuild, which writes a new warehouse while the old one goes on serving reports.
 """
 
 import datetime as dt
@@ -11,14 +12,16 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators import enrich, periods
 from tillwatch.operators.both_reports import DAILY, DEEP_DIVE, both_reports, side_by_side
+from tillwatch.operators.change_feed import corrected_log
 from tillwatch.operators.narrowing import having_keys
 from tillwatch.operators.recent import order_spans, widest_spans
 from tillwatch.sources import schemas
+from tillwatch.sources.folders import Folder
 from tillwatch.sources.partitioned import on_dates_of
 from tillwatch.sources.report_json import read_report_json, write_report_json
 from tillwatch.sources.schemas import LOG_DATE
 from tillwatch.sources.scratch import materialize
-from tillwatch.sources.tables import named_shop, read_arrivals, read_named
+from tillwatch.sources.tables import named_shop, read_arrivals, read_named, read_table
 from tillwatch.sources.warehouse import LOG, ORDER_SPANS, RESPONSES, TOKEN_RESPONSES, Warehouse
 
 _ORDER_TABLES = (schemas.SHOP_ORDERS, schemas.RECURRING_ORDERS)
@@ -78,6 +81,36 @@ def load_delivery(spark: SparkSession, data_dir: str, warehouse: Warehouse) -> N
     add_transactions(warehouse, log)
 
 
+def rebuild_warehouse(
+    spark: SparkSession,
+    warehouse_dir: str,
+    output_dir: str,
+    changes_dir: str | None = None,
+    buckets: int | None = None,
+    database: str = "tillwatch",
+) -> DataFrame:
+    """Copy a warehouse into few files under a new folder, optionally applying the change feed.
+
+    Every load adds a file to each bucket and leaves outdated spans behind. The copy has one sorted
+    file for each of its ``buckets`` and one span per order. With the ``transaction_changes`` of
+    ``changes_dir``, rows move to their new days, and an order that loses its first row begins
+    later. Do not repeat old deliveries after that: they would bring back what the changes removed.
+
+    The old warehouse is only read, and a stopped rebuild can be repeated. The next load links the
+    order tables. Returns the new warehouse's ``inventory``.
+    """
+    folder = f"{output_dir}/warehouse"
+    if Folder(spark, folder).uri() == Folder(spark, warehouse_dir).uri():
+        raise ValueError("a warehouse cannot be rebuilt in its own folder")
+    log, gateway = read_arrivals(spark, warehouse_dir)
+    if changes_dir:
+        log = corrected_log(log, read_table(spark, changes_dir, schemas.TRANSACTION_CHANGES))
+    warehouse = Warehouse(spark, folder, database, buckets)
+    add_responses(warehouse, gateway)
+    add_transactions(warehouse, log)
+    return warehouse.inventory()
+
+
 def publish_reports(
     spark: SparkSession,
     transactions: str,
@@ -110,9 +143,10 @@ def run_warehouse(
     output_dir: str,
     as_of: dt.date | None = None,
     database: str = "tillwatch",
+    buckets: int | None = None,
 ) -> DataFrame:
     """Load a delivery into the warehouse, and publish both reports from all that it then holds."""
-    warehouse = Warehouse(spark, f"{output_dir}/warehouse", database)
+    warehouse = Warehouse(spark, f"{output_dir}/warehouse", database, buckets)
     load_delivery(spark, data_dir, warehouse)
     inputs = map(warehouse.name, (LOG, TOKEN_RESPONSES, *(table.name for table in _ORDER_TABLES)))
     return publish_reports(spark, *inputs, output_dir, as_of, warehouse.name(ORDER_SPANS))

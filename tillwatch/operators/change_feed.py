@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import named
+from tillwatch.operators.keyed import keep_highest
 from tillwatch.operators.sliced_window import SlicedWindow, following, sum_before
 from tillwatch.sources.schemas import TRANSACTION_FIELDS
 
@@ -31,6 +32,14 @@ def surviving(entries: DataFrame) -> DataFrame:
     return entries.where(~F.col("is_deleted")).drop("is_deleted")
 
 
+def corrected_log(log: DataFrame, changes: DataFrame) -> DataFrame:
+    """The log after each transaction's highest change, whose time becomes its ``loaded_at``."""
+    entries = change_entries(changes, "changed_at").withColumnRenamed("changed_at", "loaded_at")
+    revised = surviving(keep_highest(entries, ["txn_id"], F.col("last_change_id")))
+    untouched = log.join(entries.select("txn_id").distinct(), "txn_id", "left_anti")
+    return untouched.unionByName(revised.drop("last_change_id"))
+
+
 def version_history(log: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of each transaction, numbered, with the time span it was valid for."""
     originals = log_entries(log, "loaded_at").withColumnRenamed("loaded_at", "valid_from")

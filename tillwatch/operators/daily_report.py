@@ -20,7 +20,7 @@ from tillwatch.operators.periods import (
     previous_month_start,
     tag_periods,
 )
-from tillwatch.operators.recent import Recent, old_starts, recent_payments
+from tillwatch.operators.recent import Recent, indexed_starts, old_starts, recent_payments
 from tillwatch.sources.schemas import REPORT_MEASURES
 from tillwatch.sources.tables import Shop
 
@@ -101,19 +101,23 @@ def _measures() -> list[Column]:
 
 
 def replay_reports(
-    shop: Shop, first_date: dt.date | None = None, classified: DataFrame | None = None
+    shop: Shop,
+    first_date: dt.date | None = None,
+    classified: DataFrame | None = None,
+    spans: DataFrame | None = None,
 ) -> DataFrame:
     """The report of every logged date, or from ``first_date`` on, as the log stood at its end.
 
     All dates come from one pass. A row's stage depends only on earlier rows, so an order changes
     only on the days it has rows, and a report adds up the changes that had happened by its date.
-    A caller that has already ``classified`` the log's candidates can spare the gateway join.
+    A caller that has already ``classified`` the log's candidates can spare the gateway join, and
+    one with the log's ``order_spans`` the reading of the days before the first report's.
     """
     dates, first_day = logged_dates(shop.log), None
     if first_date:
         dates = logged_dates(enrich.on_days(shop.log, first_date, None))
         first_day, _ = period_bounds(first_date + dt.timedelta(days=1))
-    counts = _count_changes(_funnels_day_by_day(shop, first_day, classified))
+    counts = _count_changes(_funnels_day_by_day(shop, first_day, classified, spans))
     changes = tag_periods(counts, comparison_periods(dates))
     day, seen_from = F.col("report_date"), F.col("seen_from")
     same_view = seen_from.isNull() | (seen_from == previous_month_start(day))
@@ -122,7 +126,7 @@ def replay_reports(
 
 
 def _funnels_day_by_day(
-    shop: Shop, first_day: dt.date | None, classified: DataFrame | None
+    shop: Shop, first_day: dt.date | None, classified: DataFrame | None, spans: DataFrame | None
 ) -> DataFrame:
     """``order_funnels`` per view of the log, as they stood from ``since`` to before ``until``."""
     recent = enrich.on_days(enrich.try_candidates(shop.log), first_day, None)
@@ -131,7 +135,9 @@ def _funnels_day_by_day(
         classified = enrich.classify(recent, shop.gateway, window.hot_join_keys)
     views = _once_per_view(enrich.on_days(classified, first_day, None), staging.is_purchase())
     parts = outcomes.contributions(views, window, F.col("seen_from").isNotNull())
-    if first_day:
+    if first_day and spans is not None:
+        parts = _with_old_starts(parts, indexed_starts(spans, first_day))
+    elif first_day:
         starts = old_starts(shop.log, recent, staging.order_window(recent), first_day)
         parts = _with_old_starts(parts, starts)
 

@@ -43,8 +43,7 @@ def recent_payments(
     elif spans is None:
         starts = old_starts(log, recent, window, first_day)
     else:
-        active = spans.where(F.col("last_date") >= first_day).select("order_id", "began")
-        starts = enrich.closed_days(active.withColumnRenamed("began", "txn_time"), first_day)
+        starts = indexed_starts(spans, first_day)
     return Recent(enrich.classify(recent, gateway, window.hot_join_keys), window, starts)
 
 
@@ -62,6 +61,12 @@ def old_starts(
     return join_nulls_equal(old.where(~hot), wanted, ["order_id"], "semi").union(old.where(hot))
 
 
+def indexed_starts(spans: DataFrame, first_day: dt.date) -> DataFrame:
+    """What ``old_starts`` tells a report, from the spans that reach across ``first_day``."""
+    active = spans.where(F.col("last_date") >= first_day).select("order_id", "began")
+    return enrich.closed_days(active.withColumnRenamed("began", "txn_time"), first_day)
+
+
 def order_spans(log: DataFrame) -> DataFrame:
     """Per order with a dated auth or receipt: when it ``began``, and its ``last_date``."""
     dated = enrich.on_days(enrich.try_candidates(log), None, None)

@@ -5,10 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.analysis import breakdowns, revenue, trends, try_orders
 from tillwatch.operators import counts, deep_dive, enrich, outcomes, staging
 from tillwatch.sources.tables import read_payments, read_shop, scan_orders
+from tillwatch.sources.warehouse import shop_for_rates
 
 
 def _funnels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return outcomes.order_funnels(read_shop(spark, data_dir))
+    return outcomes.order_funnels(shop_for_rates(spark, data_dir))
 
 
 def classified_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

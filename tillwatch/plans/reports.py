@@ -11,7 +11,8 @@ from tillwatch.operators import bulletin, deep_dive, periods, saved_reports, sco
 from tillwatch.plans.dates import AS_OF
 from tillwatch.sources.schemas import SAVED_REPORTS
 from tillwatch.sources.scratch import materialize, scratch_folder
-from tillwatch.sources.tables import read_payments, read_shop, read_table, scan_transactions
+from tillwatch.sources.tables import read_table, scan_transactions
+from tillwatch.sources.warehouse import payments_for_rates, shop_for_rates
 
 
 def daily_funnel_report(spark: SparkSession, data_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
@@ -37,12 +38,12 @@ def warehouse_report_run(spark: SparkSession, data_dir: str, as_of: dt.date = AS
 
 def alert_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which red lights of past mornings held once the retries were in, and which were missed."""
-    return backtest.alert_backtest(read_shop(spark, data_dir))
+    return backtest.alert_backtest(shop_for_rates(spark, data_dir))
 
 
 def flagged_try_deep_dive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which deep-dive rates moved on each day that a TRY funnel turned red."""
-    return deep_dive.flagged_try_deep_dive(*read_payments(spark, data_dir))
+    return deep_dive.flagged_try_deep_dive(*payments_for_rates(spark, data_dir))
 
 
 def report_periods(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,20 +13,34 @@ The files alone hold all state, so a session without a lasting metastore can ope
 """
 
 import re
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.sources import schemas
 from tillwatch.sources.folders import Folder
 from tillwatch.sources.schemas import LOG_DATE, Table
-from tillwatch.sources.tables import read_table, sql_source
+from tillwatch.sources.tables import (
+    CATALOG,
+    Payments,
+    Shop,
+    read_payments,
+    read_table,
+    scan_orders,
+    scan_recurring_orders,
+    scan_transactions,
+    sql_source,
+)
 
 LOG, RESPONSES = schemas.TRANSACTIONS.name, schemas.GATEWAY_REPORT.name
 ORDER_SPANS, TOKEN_RESPONSES = schemas.ORDER_SPANS.name, "token_responses"
 
 # A row group is read if any token of a batch passes its filter, so each must pass very rarely.
 _FALSE_POSITIVE_RATE = 1e-6
+# Only in a database with this comment are tables of the index's names trusted to be the index.
+_COMMENT = "tillwatch warehouse"
 
 
 class Warehouse:
@@ -47,7 +61,8 @@ class Warehouse:
         if not re.fullmatch(r"\w+", database, re.ASCII):
             raise ValueError(f"a database name has only letters, digits and _, unlike {database!r}")
         self._spark, self.root, self.database = spark, Folder(spark, folder).uri(), database
-        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{root}}", root=self.root)
+        definition = f"COMMENT '{_COMMENT}' LOCATION {{root}}"
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {definition}", root=self.root)
         location = unquote(spark.catalog.getDatabase(database).locationUri)
         if location != self.root:
             raise ValueError(f"the database {database} already stands for {location}")
@@ -95,6 +110,20 @@ class Warehouse:
         view = self.name(table.name)
         self._spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {columns} FROM {source}")
 
+    def inventory(self) -> DataFrame:
+        """The ``rows``, ``files`` and ``bytes`` of each stored ``table`` that has rows."""
+
+        def of(table: str) -> DataFrame:
+            files = self.read(table).groupBy("_metadata.file_path", "_metadata.file_size").count()
+            return files.groupBy(F.lit(table).alias("table")).agg(
+                F.sum("count").alias("rows"),
+                F.count("*").alias("files"),
+                F.sum("file_size").alias("bytes"),
+            )
+
+        stored = (LOG, ORDER_SPANS, TOKEN_RESPONSES, RESPONSES)
+        return reduce(DataFrame.union, map(of, stored)).orderBy("table")
+
     def _declare(self, table: str, columns: str, layout: str, suffix: str = "") -> None:
         name, path = self.name(table), f"{self.root}/{table}{suffix}.parquet"
         definition = f"({columns}) USING parquet {layout} LOCATION {{path}}"
@@ -103,3 +132,31 @@ class Warehouse:
         if layout.startswith("PARTITIONED") and Folder(self._spark, path).names():
             self._spark.catalog.recoverPartitions(name)
         self._spark.catalog.refreshTable(name)
+
+
+def _is_warehouse(spark: SparkSession, data_dir: str) -> bool:
+    database = data_dir.removeprefix(CATALOG) if data_dir.startswith(CATALOG) else None
+    if not database or not spark.catalog.databaseExists(database):
+        return False
+    return spark.catalog.getDatabase(database).description == _COMMENT
+
+
+def payments_for_rates(spark: SparkSession, data_dir: str) -> Payments:
+    """``read_payments`` for a job that needs no messages. A warehouse gives its buckets."""
+    if not _is_warehouse(spark, data_dir):
+        return read_payments(spark, data_dir)
+    bucketed = schemas.REPORTED_RESPONSES._replace(name=TOKEN_RESPONSES)
+    return Payments(scan_transactions(spark, data_dir), read_table(spark, data_dir, bucketed))
+
+
+def shop_for_rates(spark: SparkSession, data_dir: str) -> Shop:
+    """``payments_for_rates`` with both order tables."""
+    log, gateway = payments_for_rates(spark, data_dir)
+    return Shop(log, gateway, scan_orders(spark, data_dir), scan_recurring_orders(spark, data_dir))
+
+
+def order_index(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The order spans if ``data_dir`` names a warehouse; other input has none."""
+    if not _is_warehouse(spark, data_dir):
+        return None
+    return read_table(spark, data_dir, schemas.ORDER_SPANS)
