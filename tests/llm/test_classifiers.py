@@ -2,6 +2,7 @@
 
 import random
 import re
+import tracemalloc
 from itertools import pairwise
 from zlib import crc32
 
@@ -159,6 +160,30 @@ def test_toxicity_logits_equal_a_word_by_word_pass(monkeypatch):
     assert network.logits(tokens) == pytest.approx(expected)
 
 
+def test_gradients_and_copy_hashes_do_not_depend_on_the_stretches(monkeypatch):
+    texts = pa.array(["", *(text for _, text, _ in labelled_texts(5, 9))])
+    tokens, labels = Tokens.of_many([texts[:4], texts[4:4], texts[4:]]), np.arange(10) % 2
+    assert all(map(np.array_equal, tokens, Tokens.of(texts)))
+    network = Network.of(*random_network(tokens))
+    gradients, hashes = network.gradients(tokens, labels), tokens.min_hashes(4)
+    monkeypatch.setattr(text_cnn, "_WORDS_PER_STRETCH", 7)
+    assert all(map(np.allclose, network.gradients(tokens, labels), gradients))
+    assert np.array_equal(tokens.min_hashes(4), hashes)
+
+
+def test_learning_from_a_very_long_text_takes_little_memory(rng):
+    network = Network.of(*random_network(Tokens.of(pa.array(["some words", "some more"]))))
+    tokens = Tokens.of(pa.array([f"{corpus.prose(rng, 1_000)} " * 1_000]))
+    tracemalloc.start()
+    try:
+        network.gradients(tokens, np.ones(1))
+        tokens.min_hashes(4)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert len(tokens.buckets) > 10**6 and peak < 16 << 20
+
+
 def test_language_scores_equal_a_subword_by_subword_pass(spark, language_model):
     def plain(text: str) -> tuple[str, float]:
         words = [b" %b " % word for word in re.findall(rb"[a-z\x80-\xff]+", text.encode().lower())]

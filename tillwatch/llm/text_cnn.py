@@ -4,7 +4,7 @@ A word's vector is the sum of two hashed embeddings, of the word and of its stem
 widths slide over the vectors, each keeps its strongest response, and a linear layer weighs those.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -61,21 +61,23 @@ class Tokens(NamedTuple):
         return cls(buckets, bounds)
 
     @classmethod
-    def of_many(cls, texts: pa.ChunkedArray) -> "Tokens":
-        """Like ``of``, for more text than should be worked on, or copied, at once."""
+    def of_many(cls, chunks: Iterable[pa.Array]) -> "Tokens":
+        """Like ``of``, for more text than should be worked on, or held, at once."""
         buckets, sizes = bytearray(), []
-        for run in arrays.short_runs(texts):
-            part = cls.of(texts[run].combine_chunks())
+        for part in (cls.of(texts[run]) for texts in chunks for run in arrays.short_runs(texts)):
             buckets += part.buckets.tobytes()
             sizes += np.diff(part.bounds).tolist()
         return cls(np.frombuffer(buckets, np.int32).reshape(-1, 2), arrays.bounds_of(sizes))
 
     def min_hashes(self, count: int) -> np.ndarray:
         """Per text, the lowest of its four-word shingles under each of ``count`` hashes."""
-        padded = np.append(self.buckets[:, 0], [0] * _WIDEST).astype(np.uint64)
-        shingles = arrays.window_hashes(padded, np.arange(len(self.buckets)), _WIDEST + 1)
-        hashes = (arrays.mix(shingles + seed) for seed in range(count))
-        return np.column_stack([np.minimum.reduceat(each, self.bounds[:-1]) for each in hashes])
+        lowest = np.full((len(self.bounds) - 1, count), np.iinfo(np.uint64).max, np.uint64)
+        for start, end, texts, firsts in arrays.stretches(self.bounds, _WORDS_PER_STRETCH):
+            words = np.pad(self.buckets[start : end + _WIDEST, 0], (0, _WIDEST)).astype(np.uint64)
+            shingles = arrays.window_hashes(words, np.arange(end - start), _WIDEST + 1)
+            hashes = np.column_stack([arrays.mix(shingles + seed) for seed in range(count)])
+            lowest[texts] = np.minimum(lowest[texts], np.minimum.reduceat(hashes, firsts))
+        return lowest
 
     def in_batches(self, rows: np.ndarray) -> Iterator["Tokens"]:
         """The tokens of these texts, a few texts at a time."""
@@ -136,11 +138,9 @@ class Network(NamedTuple):
 
     def logits(self, tokens: Tokens) -> np.ndarray:
         """The uncalibrated log odds of each text. A long one is convolved a stretch at a time."""
-        rows = self.embeddings.rows[tokens.buckets]
         pooled = np.full((len(_FILTER_WIDTHS), len(tokens.bounds) - 1), -np.inf)
-        for start, end, texts, firsts in arrays.stretches(tokens.bounds, _WORDS_PER_STRETCH):
-            _, responses = self._convolve(rows[start : end + _WIDEST])
-            peaks = np.maximum.reduceat(responses[:, : end - start], firsts, axis=1)
+        for _, texts, firsts, responses in self._convolve(tokens):
+            peaks = np.maximum.reduceat(responses, firsts, axis=1)
             pooled[:, texts] = np.maximum(pooled[:, texts], peaks)
         return _features(pooled, tokens) @ self.output
 
@@ -149,29 +149,44 @@ class Network(NamedTuple):
 
         Those are by the vectors of these buckets, by the filters and by the output.
         """
-        windows, responses = self._convolve(self.embeddings.rows[tokens.buckets])
-        edges = tokens.bounds.tolist()
-        peaks = np.array([a + responses[:, a:b].argmax(axis=1) for a, b in zip(edges, edges[1:])])
-        features = _features(np.take_along_axis(responses, peaks.T, axis=1), tokens)
+        pooled, peaks = self._peaks(tokens)
+        read = tokens.buckets.take(peaks[:, :, None] + np.arange(_WIDEST), axis=0, mode="wrap")
+        windows = self._word_vectors(read).reshape(*peaks.shape, -1)
+        features = _features(pooled.T, tokens)
         errors = (sigmoid(features @ self.output) - labels) / len(labels)
 
         by_peak = np.outer(errors, self.output[: len(_FILTER_WIDTHS)])
-        by_filter = np.einsum("tf,tfw->wf", by_peak, windows[peaks]) * _FILTER_MASK
+        by_filter = np.einsum("tf,tfw->wf", by_peak, windows) * _FILTER_MASK
         by_word = (by_peak[:, :, None] * self.filters.T).reshape(-1, 1, _DIMENSIONS)
-        read = tokens.buckets.take(peaks[:, :, None] + np.arange(_WIDEST), axis=0, mode="wrap")
         buckets, places = np.unique(read, return_inverse=True)
         by_vector = np.zeros((len(buckets), _DIMENSIONS))
         np.add.at(by_vector, places.reshape(-1, 2), by_word)
         return [buckets[buckets > 0], by_vector[buckets > 0], by_filter, errors @ features]
 
-    def _convolve(self, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The vectors of the words from each position on, and each filter's response to them."""
-        table = self.embeddings.vectors
-        vectors = np.zeros((len(rows) + _WIDEST, _DIMENSIONS), table.dtype)
-        for column in rows.T:
-            vectors[: len(rows)] += table.take(column, axis=0)
-        windows = np.hstack([vectors[shift : len(rows) + shift] for shift in range(_WIDEST)])
-        return windows, self.filters.T @ windows.T
+    def _peaks(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
+        """Per text and filter, the strongest response and the first position that gives it."""
+        pooled = np.full((len(tokens.bounds) - 1, len(_FILTER_WIDTHS)), -np.inf)
+        peaks, every_filter = np.zeros(pooled.shape, int), np.arange(len(_FILTER_WIDTHS))
+        for start, texts, firsts, responses in self._convolve(tokens):
+            by_text = np.split(responses, firsts[1:], axis=1)
+            places = firsts[:, None] + [each.argmax(axis=1) for each in by_text]
+            strongest = responses[every_filter, places]
+            peaks[texts] = np.where(strongest > pooled[texts], start + places, peaks[texts])
+            pooled[texts] = np.maximum(pooled[texts], strongest)
+        return pooled, peaks
+
+    def _convolve(self, tokens: Tokens) -> Iterator[tuple[int, slice, np.ndarray, np.ndarray]]:
+        """Per stretch: its start, its texts, where they begin in it, and the filters' responses."""
+        for start, end, texts, firsts in arrays.stretches(tokens.bounds, _WORDS_PER_STRETCH):
+            # Past the last text, this wraps around to the padding that begins the first.
+            buckets = tokens.buckets.take(np.arange(start, end + _WIDEST), axis=0, mode="wrap")
+            vectors = self._word_vectors(buckets)
+            windows = np.hstack([vectors[shift : shift - _WIDEST] for shift in range(_WIDEST)])
+            yield start, texts, firsts, self.filters.T @ windows.T
+
+    def _word_vectors(self, buckets: np.ndarray) -> np.ndarray:
+        rows, table = self.embeddings.rows[buckets], self.embeddings.vectors
+        return table.take(rows[..., 0], axis=0) + table.take(rows[..., 1], axis=0)
 
 
 def _features(pooled: np.ndarray, tokens: Tokens) -> np.ndarray:

@@ -62,10 +62,7 @@ def _originals(tokens: Tokens, toxic: np.ndarray) -> np.ndarray:
 
     Near copies of one toxic text would otherwise make all of its harmless words look telling.
     """
-    rows = np.arange(len(toxic))
-    if not len(rows):
-        return rows
-    keys = np.concatenate([batch.min_hashes(_COPY_HASHES) for batch in tokens.in_batches(rows)])
+    keys = tokens.min_hashes(_COPY_HASHES)
     firsts = (np.unique(each ^ toxic.astype(np.uint64), return_index=True)[1] for each in keys.T)
     return reduce(np.intersect1d, firsts)
 
@@ -119,9 +116,10 @@ def train_toxicity_model(
     eligible = sampling.catalogue(docs, "lang").join(verdicts, "doc_id")
     strata = ["lang", "toxic"]
     sample = sampling.stratified_texts(docs, eligible, strata, max_rows, max_bytes)
-    tokens, sample = Tokens.of_many(sample["text"]), sample.drop_columns("text")
+    chunks, sample = sample["text"].chunks, sample.drop_columns("text")
     # All columns share the buffers in which they arrived, so only a copy lets the texts go.
     sample = pa.table(sample.to_pydict(), schema=sample.schema)
+    tokens = Tokens.of_many(chunks.pop(0) for _ in range(len(chunks)))
     pa.default_memory_pool().release_unused()
     return fit_sample(tokens, sample)
 
