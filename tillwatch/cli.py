@@ -24,6 +24,13 @@ from tillwatch.streaming import (
 from tillwatch.streaming.runner import Pace
 
 _PREVIEW_ROWS = 20
+# Faults of the input, which are reported without a trace.
+_INPUT_ERRORS = (
+    MissingTableError,
+    MissingColumnsError,
+    reporting.IncompleteReportError,
+    warehousing.UnsoundWarehouseError,
+)
 
 
 def run_query(
@@ -46,6 +53,7 @@ COMMANDS: dict[str, Callable[..., DataFrame]] = {
     "backfill": reporting.backfill_history,
     "warehouse": warehousing.run_warehouse,
     "rebuild-warehouse": warehousing.rebuild_warehouse,
+    "audit-warehouse": warehousing.audit_warehouse,
     "publish": warehousing.publish_reports,
     "validate-archive": archive.validate_archive,
     "grade-archive": archive.grade_archive,
@@ -85,7 +93,7 @@ _ARGUMENTS = {
     "recurring": {"recurring": {"help": "table or view of the billing counters"}},
     "spans": {"--spans": {"help": "the warehouse's index of that log; spares reading old days"}},
     "database": {"--database": {"help": "name of the warehouse in the catalog"}},
-    "warehouse_dir": {"warehouse_dir": {"help": "folder of the warehouse to copy"}},
+    "warehouse_dir": {"warehouse_dir": {"help": "folder of the warehouse to read"}},
     "changes_dir": {"--changes-dir": {"help": "input folder whose change feed is applied"}},
     "buckets": {"--buckets": {"type": int, "help": "buckets of a new warehouse's responses"}},
     "report_file": {"report_file": {"help": "one report as a JSON array of period rows"}},
@@ -144,7 +152,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
     try:
         result = COMMANDS[command](build_session(f"tillwatch {command}"), **given)
-    except (MissingTableError, MissingColumnsError, reporting.IncompleteReportError) as error:
+    except _INPUT_ERRORS as error:
         print(f"tillwatch: {error}", file=sys.stderr)
         return 1
     result.show(_PREVIEW_ROWS, truncate=80)

@@ -1,8 +1,9 @@
 """Load deliveries into the warehouse, and publish both reports from named tables.
 
 A load only appends, and only what is not stored yet. So deliveries may overlap and come in any
-order, and one that was stopped is simply given again before the next report. What appending cannot
-do is left to a rebuild, which writes a new warehouse while the old one goes on serving reports.
+order, and one that was stopped is simply given again. The log is written last, so a report never
+meets a row whose order is not indexed yet. What appending cannot do is left to a rebuild, which
+writes a new warehouse while the old one goes on serving reports.
 """
 
 import datetime as dt
@@ -10,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.analysis.layout import layout_faults
 from tillwatch.operators import enrich, periods
 from tillwatch.operators.both_reports import DAILY, DEEP_DIVE, both_reports, side_by_side
 from tillwatch.operators.change_feed import corrected_log
@@ -21,26 +23,38 @@ from tillwatch.sources.partitioned import on_dates_of
 from tillwatch.sources.report_json import read_report_json, write_report_json
 from tillwatch.sources.schemas import LOG_DATE
 from tillwatch.sources.scratch import materialize
-from tillwatch.sources.tables import named_shop, read_arrivals, read_named, read_table
+from tillwatch.sources.stored_table import StoredTable
+from tillwatch.sources.tables import (
+    MissingTableError,
+    named_shop,
+    read_arrivals,
+    read_named,
+    read_table,
+)
 from tillwatch.sources.warehouse import LOG, ORDER_SPANS, RESPONSES, TOKEN_RESPONSES, Warehouse
 
 _ORDER_TABLES = (schemas.SHOP_ORDERS, schemas.RECURRING_ORDERS)
 _FOLDER_OF_REPORT = {DAILY: "daily_report", DEEP_DIVE: "deep_dive"}
 
 
+class UnsoundWarehouseError(ValueError):
+    """The tables of a warehouse contradict each other."""
+
+
 def add_transactions(warehouse: Warehouse, delivery: DataFrame) -> None:
     """Store every new row of the log under its UTC date, or under null, and index its order.
 
     A row is new unless its day already holds its ``txn_id``; stored rows never change. Only the
-    delivery's days are read. They are indexed as stored, which also completes a stopped load.
+    delivery's days are read. The index goes first: behind the log it would let an old order's retry
+    count as a new order, while ahead of it, it only tells early what the delivery says.
     """
     dated = delivery.withColumn(LOG_DATE, F.to_date("txn_time"))
     touched = on_dates_of(dated, LOG_DATE)
     identity = F.struct("txn_id", LOG_DATE)
     known = warehouse.read(LOG).where(touched).select(identity.alias("known"))
     new = dated.join(known, identity == F.col("known"), "left_anti")
+    _widen_spans(warehouse, materialize(order_spans(new)))
     warehouse.append(LOG, new.hint("rebalance", LOG_DATE))
-    _widen_spans(warehouse, materialize(order_spans(warehouse.read(LOG).where(touched))))
 
 
 def _widen_spans(warehouse: Warehouse, spans: DataFrame) -> None:
@@ -111,6 +125,27 @@ def rebuild_warehouse(
     return warehouse.inventory()
 
 
+def audit_warehouse(
+    spark: SparkSession, warehouse_dir: str, output_dir: str, database: str = "tillwatch"
+) -> DataFrame:
+    """Check a warehouse's dates, index and buckets against its whole log and gateway report.
+
+    The warehouse is only read. All ``layout_faults`` replace the stored table ``warehouse_faults``,
+    and any of them is an error. Those of a stopped load go when it is repeated, and a rebuild mends
+    the rest, but for repeated ids. Returns the ``inventory`` of a sound warehouse.
+    """
+    if not Folder(spark, warehouse_dir).contains(f"{LOG}.parquet"):
+        raise MissingTableError(f"{warehouse_dir} holds no warehouse")
+    warehouse = Warehouse(spark, warehouse_dir, database)
+    stored = map(warehouse.read, (LOG, ORDER_SPANS, RESPONSES, TOKEN_RESPONSES))
+    faults = StoredTable(spark, f"{output_dir}/warehouse_faults")
+    faults.replace(layout_faults(*stored), "audit")
+    if counts := sorted(faults.read().groupBy("fault").count().collect()):
+        listed = ", ".join(f"{count} {fault}" for fault, count in counts)
+        raise UnsoundWarehouseError(f"the warehouse has {listed}; see {faults.path}")
+    return warehouse.inventory()
+
+
 def publish_reports(
     spark: SparkSession,
     transactions: str,
