@@ -7,7 +7,10 @@ from fractions import Fraction
 import pytest
 
 from tests.compare import assert_same_rows
+from tests.conftest import settings
 from tests.llm import corpus
+from tests.test_query_plans import executed_plans, nodes
+from tests.test_skew import NOT_ADAPTIVE
 from tillwatch.llm.decontamination import find_benchmark_passages
 
 ITEMS = "item_id long, text string"
@@ -57,6 +60,19 @@ def test_passages_equal_brute_force(spark, rng, containment, block_bytes):
     )
 
 
+def test_no_plan_broadcasts_more_than_one_block(spark, rng):
+    rows = [(number, corpus.prose(rng, 30)) for number in range(10)]
+    docs, benchmark = corpus.documents(spark, rows), spark.createDataFrame(rows, ITEMS)
+
+    def run() -> None:
+        found = find_benchmark_passages(docs, benchmark, window=30, block_bytes=8_000).collect()
+        assert [row.item_ids for row in found] == [[row.doc_id] for row in found]
+
+    with settings(spark, NOT_ADAPTIVE):
+        broadcasts = [len(nodes(plan, "BroadcastExchange")) for plan in executed_plans(spark, run)]
+    assert max(broadcasts) == 1 and sum(broadcasts) > 2
+
+
 @pytest.mark.parametrize(("rows", "items"), [([], [(1, "a")]), ([(1, "a")], [])])
 def test_empty_tables(spark, rows, items):
     benchmark = spark.createDataFrame(items, ITEMS)

@@ -7,10 +7,11 @@ al., 2006; Xiao et al., 2008). A match fixes where the window would lie. Bounds
 position discard places where it does not fit, and the words at the others are compared.
 
 The benchmark's side is broadcast in blocks of a measured size, so the corpus is never shuffled by
-shingle and a common shingle makes no hot key. Each further block costs a scan of the corpus.
+shingle and a common shingle makes no hot key. Each further block costs a scan of the corpus, whose
+result is stored before the next block is sent.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 from string import ascii_lowercase, ascii_uppercase
 
@@ -79,11 +80,17 @@ def _blocks(table: DataFrame, row_bytes: Column, block_bytes: int) -> Iterator[D
     return (F.broadcast(table.where(block_of_row == block)) for block in range(count))
 
 
+def _in_turn(results: Iterable[DataFrame]) -> DataFrame:
+    """All rows of the blocks' results, computed one by one so that no plan holds two blocks."""
+    return reduce(DataFrame.union, map(store, results))
+
+
 def _prefixes(shingles: DataFrame, corpus: DataFrame, block_bytes: int) -> DataFrame:
     """The rarest shingles of each window, just enough that a contained window shows one."""
     blocks = _blocks(store(shingles.select("shingle").distinct()), F.lit(_ROW_BYTES), block_bytes)
-    seen = reduce(DataFrame.union, (corpus.select("shingle").join(b, "shingle") for b in blocks))
-    counted = shingles.join(seen.groupBy("shingle").count(), "shingle", "left").fillna({"count": 0})
+    seen = (corpus.select("shingle").join(block, "shingle") for block in blocks)
+    counts = _in_turn(each.groupBy("shingle").count() for each in seen)
+    counted = shingles.join(counts.hint("merge"), "shingle", "left").fillna({"count": 0})
 
     by_rarity = F.sort_array(F.collect_list(F.struct("count", "offset", "shingle")))
     window = ["window_id", "window_words", "size", "needed"]
@@ -163,8 +170,7 @@ def find_benchmark_passages(
     prefixes = store(_prefixes(_window_shingles(windows, sizes), corpus, block_bytes))
     text_bytes = F.octet_length(F.array_join("window_words", ""))
     blocks = _blocks(prefixes, 2 * _ROW_BYTES + _WORD_BYTES * length + text_bytes, block_bytes)
-    found = (_occurrences(corpus, block) for block in blocks)
-    hits = _hits(store(reduce(DataFrame.union, found)), item_windows)
+    hits = _hits(_in_turn(_occurrences(corpus, block) for block in blocks), item_windows)
 
     counted = rows.withColumn("n_words", F.regexp_count(whole_text(), F.lit(_WORD)).cast("long"))
     return restore(
