@@ -68,6 +68,21 @@ def test_ties_copies_zeros_and_rows_that_take_no_part(spark, rng):
     assert check(spark, rows, every=3, positives=8, negatives=3, least_percent=50, scale=1)
 
 
+def test_one_very_wide_vector_does_not_widen_the_others(spark, rng):
+    rows = [(n, [rng.gauss(0, 1) for _ in range(4)], rng.choice("ab")) for n in range(5_000)]
+    rows.append((5_001, [3.0] * 500_000, "a"))
+    assert any(5_001 in (triple[1], triple[3]) for triple in check(spark, rows, every=50))
+
+
+def test_very_wide_anchors_are_scored_on_all_their_components(spark, rng):
+    def wide(last: float) -> list[float]:
+        return [1.0, *[0.0] * 100_000, last]
+
+    rows = [(n, [rng.gauss(0, 1)], rng.choice("ab")) for n in range(3, 90)]
+    rows += [(0, wide(10.0), "a"), (1, wide(10.0), "a"), (2, wide(9.0), "b")]
+    assert (0, 1, 1, 2, 101, 91) in check(spark, rows, every=50, scale=1)
+
+
 def test_a_positive_below_zero_has_no_negatives(spark):
     rows = [(0, [1.0], "a"), (1, [-1.0], "a"), (2, [-1.0], "b"), (3, [0.0], "a"), (4, [0.5], "b")]
     assert check(spark, rows, every=10, scale=1) == [(0, 3, 1, 4, 0, 0)]

@@ -20,7 +20,7 @@ from tillwatch.llm import arrays
 from tillwatch.llm.coordinate_pruning import MAX_SQUARED_LENGTH, NO_SCORE, Bucket, Leaders, Vectors
 from tillwatch.llm.rows import store
 
-_BUCKET_ROWS = 2_048
+_BUCKET_ROWS, _BUCKET_COMPONENTS = 2_048, 1 << 21
 _ANCHORS_PER_STEP = 128
 # What an anchor costs a task besides its components, counted in components.
 _ANCHOR_WEIGHT = 64
@@ -42,7 +42,7 @@ class _Search(NamedTuple):
         own_labels = pc.index_in(block["label"], labels).to_numpy()
         leaders = Leaders(*_band_limits(block["bands"]), self.count)
 
-        for rows in _length_buckets(batches):
+        for rows in _length_buckets(batches, self.dimensions):
             bucket = Bucket(Vectors.of(rows["vector"], self.dimensions))
             ids = rows["vec_id"].to_numpy()
             row_labels = pc.index_in(rows["label"], labels).fill_null(-1).to_numpy()
@@ -64,9 +64,11 @@ class _Search(NamedTuple):
         yield pa.record_batch(found, names=["anchor", "band", "vec_id", "score"])
 
 
-def _length_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _length_buckets(batches: Iterator[pa.RecordBatch], dimensions: int) -> Iterator[pa.RecordBatch]:
+    """Runs of consecutive rows, the shorter the more components each has."""
+    size = min(_BUCKET_ROWS, max(_BUCKET_COMPONENTS // dimensions, 1))
     for batch in batches:
-        yield from (batch.slice(at, _BUCKET_ROWS) for at in range(0, len(batch), _BUCKET_ROWS))
+        yield from (batch.slice(at, size) for at in range(0, len(batch), size))
 
 
 def _band_limits(bands: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -116,8 +118,10 @@ def _best_rows(rows: DataFrame, block: DataFrame, **search: int | bool) -> DataF
     if not len(anchors):
         return rows.sparkSession.createDataFrame([], f"{_FOUND}, rank int")
     shared = rows.sparkSession.sparkContext.broadcast(anchors.combine_chunks().to_batches()[0])
-    task = _Search(shared, **search)
-    found = rows.select("vec_id", "label", "vector").mapInArrow(lambda part: task(part), _FOUND)
+    task = _Search(shared, pc.max(pc.list_value_length(anchors["vector"])).as_py() or 1, **search)
+    # Further components meet only zeros in these anchors, and so add nothing to any score.
+    scoring = F.slice("vector", 1, task.dimensions).alias("vector")
+    found = rows.select("vec_id", "label", scoring).mapInArrow(lambda part: task(part), _FOUND)
     best_first = Window.partitionBy("anchor", "band").orderBy(F.desc("score"), "vec_id")
     ranked = found.withColumn("rank", F.row_number().over(best_first))
     best = store(ranked.where(F.col("rank") <= task.count))
@@ -147,11 +151,13 @@ def mine_hard_negatives(
     Returns ``anchor_id``, ``positive_id``, ``rank`` (from 1), ``negative_id``, ``positive_score``
     and ``negative_score``; no other column is read or returned. Rows with a null id, label or
     vector, or a null or non-finite component, take no part. Shorter and empty vectors end in
-    zeros. Repeated rows each count, but no row pairs with an anchor of its own id. No rows give no
-    rows. Vectors too long for exact scores, 9e7 after scaling, are refused.
+    zeros, and one with very many components is scored whole, in smaller buckets if it is an anchor.
+    Repeated rows each count, but no row pairs with an anchor of its own id. No rows give no rows.
+    Vectors too long for exact scores, 9e7 after scaling, are refused.
     """
     rows = store(_quantized(embeddings, is_anchor, scale))
-    dimensions, squared = rows.agg(F.max(F.size("vector")), F.max("squared")).first()
+    anchor_size = F.when(F.isnotnull("anchor"), F.size("vector"))
+    dimensions, squared = rows.agg(F.max(anchor_size), F.max("squared")).first()
     if (squared or 0) >= MAX_SQUARED_LENGTH:
         raise ValueError(f"scores cannot be exact at the scale {scale}; choose a lower one")
     dimensions = dimensions or 1
@@ -167,11 +173,11 @@ def mine_hard_negatives(
 
     def triples(block: DataFrame) -> DataFrame:
         any_score = block.withColumn("bands", F.array(band(F.lit(NO_SCORE), F.lit(-NO_SCORE))))
-        alike = _best_rows(rows, any_score, dimensions=dimensions, count=positives, same_label=True)
+        alike = _best_rows(rows, any_score, count=positives, same_label=True)
         in_order = F.sort_array(F.collect_list(F.struct("rank", "vec_id", "score")))
         paired = block.join(alike.groupBy("anchor").agg(in_order.alias("positives")), "anchor")
         banded = paired.withColumn("bands", F.transform("positives", band_below))
-        unlike = _best_rows(rows, banded, dimensions=dimensions, count=negatives, same_label=False)
+        unlike = _best_rows(rows, banded, count=negatives, same_label=False)
         owners = paired.select("anchor", F.col("vec_id").alias("anchor_id"), "positives")
         positive = F.get("positives", F.col("band").cast("int"))
         return unlike.join(owners, "anchor").select(
