@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from tillwatch.functions.columns import first_label
 from tillwatch.functions.times import time_bucket
 from tillwatch.jobs import loading, upkeep
-from tillwatch.operators import change_feed
+from tillwatch.operators import change_feed, enrich
 from tillwatch.operators.counts import daily_counts, daily_rates, traffic_lights
 from tillwatch.operators.outcomes import order_funnels
-from tillwatch.sources.partitioned import merge_partitions, replacing
+from tillwatch.sources.partitioned import upsert_partitions
 from tillwatch.sources.schemas import TRANSACTIONS
 from tillwatch.sources.stored_table import StoredTable
 from tillwatch.sources.tables import Shop, read_shop, read_table
@@ -30,7 +30,7 @@ def run_corrections(
     for delivery in _split_by_arrival(log, deliveries):
         dated = log.where(delivery).withColumn("txn_date", F.to_date("txn_time"))
         path = f"{output_dir}/delivered_transactions"
-        delivered = merge_partitions(dated, path, "txn_date", replacing("txn_id"))
+        delivered = upsert_partitions(dated, path, "txn_date", "txn_id")
     old = _store_grades(shop._replace(log=delivered), f"{output_dir}/uncorrected_grades")
 
     current = StoredTable(spark, f"{output_dir}/current_transactions", ["txn_id"])
@@ -58,6 +58,7 @@ def _split_by_arrival(log: DataFrame, parts: int) -> list[Column]:
 
 
 def _store_grades(shop: Shop, path: str) -> DataFrame:
+    shop = shop._replace(gateway=enrich.sized_up(shop.gateway))
     grades = StoredTable(shop.log.sparkSession, path)
     grades.replace(traffic_lights(daily_rates(daily_counts(order_funnels(shop)))), "grades")
     return grades.read()

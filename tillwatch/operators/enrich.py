@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from tillwatch import rules
 from tillwatch.functions.columns import built_once
 from tillwatch.functions.text import mentions
-from tillwatch.operators.hot_groups import hot_keys
-from tillwatch.operators.keyed import look_up, look_up_in_buckets, shuffle_partitions
+from tillwatch.operators.hot_groups import hot_keys, non_null_groups, point, sample_groups
+from tillwatch.operators.keyed import deal_out, look_up, look_up_in_buckets, shuffle_partitions
 from tillwatch.operators.narrowing import narrowed
 from tillwatch.sources.schemas import BUCKETED, LOG_DATE
 from tillwatch.sources.scratch import materialize
@@ -41,6 +41,8 @@ _RESPONSE_VALUES = {
 }
 _COPIES_PER_BLOCK = 10_000
 _FRAUD = "fraud"
+# The metadata entry by which ``token`` says that no value is hot, and about how many rows it has.
+_EVEN_ROWS = "even_rows"
 
 
 def is_auth() -> Column:
@@ -156,6 +158,18 @@ def responses_to(batch: DataFrame, gateway: DataFrame) -> DataFrame:
     return narrowed(gateway, batch.select("token").dropna())
 
 
+def sized_up(gateway: DataFrame) -> DataFrame:
+    """Prepare a gateway report of which ``classify`` will need all, at the cost of a sample.
+
+    If no token is hot, one shuffle then serves both to drop repeats and to join, and its number of
+    tasks follows the report's size.
+    """
+    if gateway.schema["token"].metadata.get(BUCKETED):
+        return gateway
+    rows, (picks,) = sample_groups(gateway, point(["token"]))
+    return gateway if non_null_groups(picks) else gateway.withMetadata("token", {_EVEN_ROWS: rows})
+
+
 def join_gateway(log: DataFrame, by_token: DataFrame, hot: HotTokens = None) -> DataFrame:
     """Add ``pmt_method`` and a reduction of the gateway report; unanswered rows are kept.
 
@@ -179,13 +193,18 @@ def _responses(gateway: DataFrame) -> DataFrame:
     return judged.where(F.col("token").isNotNull()).select("token", *_RESPONSE_VALUES)
 
 
-def _packed_responses(gateway: DataFrame) -> DataFrame:
+def _packed_responses(gateway: DataFrame, even_rows: int | None = None) -> DataFrame:
     """Each token's different responses, as one small integer each.
 
     Repeats and unknown labels collapse before the shuffle. That leaves a token 216 rows at most,
-    so one that is frequent in both tables does not multiply out in the join.
+    so one that is frequent in both tables does not multiply out in the join. Given the number
+    of ``even_rows``, they collapse after it instead, and the result lies in buckets by token.
     """
-    return _responses(gateway).select("token", _packed().alias("response")).distinct()
+    responses = _responses(gateway).select("token", _packed().alias("response"))
+    if not even_rows:
+        return responses.distinct()
+    buckets = deal_out(responses, ["token"], even_rows)
+    return buckets.distinct().withMetadata("token", {BUCKETED: True})
 
 
 @built_once
@@ -234,8 +253,14 @@ def classify(log: DataFrame, gateway: DataFrame, hot: HotTokens = None) -> DataF
 
     Gateway labels that no rule looks at all read ``other``.
     """
-    joined = join_gateway(log, _packed_responses(gateway), hot)
-    return resolve_success(joined.withColumns(_unpacked()))
+    even_rows = gateway.schema["token"].metadata.get(_EVEN_ROWS) if hot == [] else None
+    answerable = log.where(F.isnotnull("token")) if even_rows else log
+    joined = join_gateway(answerable, _packed_responses(gateway, even_rows), hot)
+    rows = resolve_success(joined.withColumns(_unpacked()))
+    if not even_rows:
+        return rows
+    tokenless = log.where(F.isnull("token")).withColumn("method_no", method_number())
+    return rows.unionByName(classify_unanswered(tokenless))
 
 
 def stored_once(classified: DataFrame) -> DataFrame:

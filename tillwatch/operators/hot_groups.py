@@ -31,13 +31,25 @@ class Pick(NamedTuple):
     point: str
 
 
+class Sample(NamedTuple):
+    """About how many ``rows`` a table has, and for each grouping the picks of its hot groups."""
+
+    rows: int
+    hot_picks: list[list[Pick]]
+
+
 def point(keys: Sequence[str], order: Sequence[str] = ()) -> Column:
     """Where a row stands: the hash of its group, then its position in the group."""
     return F.struct(F.xxhash64(*keys).alias("_group"), *order)
 
 
 def sample_hot_groups(rows: DataFrame, *points: Column) -> list[list[Pick]]:
-    """For each grouping, given as its ``point``, random rows of its oversized groups, in one pass.
+    """For each grouping, given as its ``point``, random rows of its oversized groups."""
+    return sample_groups(rows, *points).hot_picks
+
+
+def sample_groups(rows: DataFrame, *points: Column) -> Sample:
+    """Size up a table and its groupings, each given as its ``point``, in one pass.
 
     A group is oversized if it seems to hold more than ``spark.tillwatch.hotGroupRows`` rows and
     to fill a good part of a shuffle partition. One row is kept for each of a fixed number of
@@ -59,15 +71,17 @@ def sample_hot_groups(rows: DataFrame, *points: Column) -> list[list[Pick]]:
         .collect()
     )
     if not filled:
-        return [[] for _ in points]
-    rows_per_pick = sum(slot.draws for slot in filled) / fraction / len(filled)
+        return Sample(0, [[] for _ in points])
+    row_count = sum(slot.draws for slot in filled) / fraction
+    rows_per_pick = row_count / len(filled)
     enough = max(_MIN_PICKS_OF_HOT_GROUP, hot_rows / rows_per_pick)
 
     def of_hot_groups(picks: list[Pick]) -> list[Pick]:
         picks_of = Counter(pick.group for pick in picks)
         return sorted({pick for pick in picks if picks_of[pick.group] >= enough})
 
-    return [of_hot_groups([Pick(*slot[name]) for slot in filled]) for name in names]
+    hot_picks = [of_hot_groups([Pick(*slot[name]) for slot in filled]) for name in names]
+    return Sample(round(row_count), hot_picks)
 
 
 def non_null_groups(picks: list[Pick]) -> list[int]:

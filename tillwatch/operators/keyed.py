@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DELETED = "_deleted"
+ROWS_PER_TASK = 500_000
 
 _SALTS_PER_PARTITION = 8
 
@@ -65,6 +66,14 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def deal_out(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Shuffle about ``row_count`` rows by ``keys``, to enough tasks for each to fit in memory."""
+    tasks = row_count // ROWS_PER_TASK + 1
+    if tasks == 1:
+        return rows.repartition(*keys)
+    return rows.repartition(max(tasks, shuffle_partitions(rows)), *keys)
+
+
 def salt_count(rows: DataFrame) -> int:
     """Into how many pieces a hot key of ``rows`` is cut, for them to fall evenly on all tasks."""
     return _SALTS_PER_PARTITION * shuffle_partitions(rows)

@@ -1,25 +1,78 @@
 """Reduce a large table to the rows with the keys of a batch, without shuffling all the others."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
 from tillwatch.operators.hot_groups import look_up_skewed
-from tillwatch.operators.keyed import join_nulls_equal
+from tillwatch.operators.keyed import join_nulls_equal, keep_highest, lacking_keys
+from tillwatch.sources.scratch import materialize
 
 MOST_LISTED_KEYS = 1_000
 # A hash table of this many takes some 16 MB, about what Spark broadcasts of its own accord.
 MOST_BROADCAST_KEYS = 250_000
+# Bounds the broadcast of a sieve. Past some ten keys a word, ever more rows become suspects.
+MOST_SIEVE_WORDS = 1_000_000
+
+_KEYS_PER_WORD = 4
+_BITS_PER_KEY = 4
+
+
+def sift(
+    rows: DataFrame, key_hash: Column, hashes: DataFrame, count: int
+) -> tuple[DataFrame, DataFrame]:
+    """Without a shuffle: the rows whose ``key_hash`` may be among ``hashes``, and all others.
+
+    Each of the ``count`` hashes sets a few bits in one word of a table that is broadcast.
+    """
+
+    def word_and_bits(value: Column) -> tuple[Column, Column]:
+        words = min(count // _KEYS_PER_WORD + 1, MOST_SIEVE_WORDS)
+        places = (F.shiftright(value, 6 * n).bitwiseAND(63) for n in range(_BITS_PER_KEY))
+        one = F.lit(1).cast("bigint")
+        bits = (F.call_function("shiftleft", one, place.cast("int")) for place in places)
+        return F.pmod(F.shiftright(value, 6 * _BITS_PER_KEY), words), reduce(Column.bitwiseOR, bits)
+
+    word, bits = word_and_bits(F.col("_hash"))
+    sieve = hashes.toDF("_hash").groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    word, bits = word_and_bits(key_hash)
+    marked = rows.join(F.broadcast(sieve), word == F.col("_word"), "left")
+    suspect = F.col("_bits").bitwiseAND(bits).eqNullSafe(bits)
+    return marked.where(suspect).drop(*sieve.columns), marked.where(~suspect).drop(*sieve.columns)
+
+
+def _typed_like(keys: DataFrame, rows: DataFrame) -> DataFrame:
+    """Equal values hash alike only if they have one type."""
+    return keys.select(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys.columns))
+
+
+def sifted_lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``lacking_keys`` for many more rows than keys: only those that may match are shuffled."""
+    key_hash = F.xxhash64(*keys.columns)
+    suspects, others = sift(rows, key_hash, _typed_like(keys, rows).select(key_hash), keys.count())
+    return others.unionByName(lacking_keys(suspects, keys))
+
+
+def sifted_highest(rows: DataFrame, keys: Sequence[str], rank: Column) -> DataFrame:
+    """``keep_highest`` where most keys come once: of those rows, only a hash is shuffled."""
+    key_hash = F.xxhash64(*keys)
+    counts = rows.groupBy(key_hash.alias("key_hash")).count()
+    repeated = materialize(counts.where(F.col("count") > 1).select("key_hash"))
+    suspects, others = sift(rows, key_hash, repeated, repeated.count())
+    return others.unionByName(keep_highest(suspects, keys, rank))
 
 
 def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Drop at the scan most rows that agree with no row of ``keys``, and never one that does.
 
     The keys are counted first. A few go to Parquet as a list, by which it skips buckets and the row
-    groups whose Bloom filters lack them. More are broadcast as hashes, and beyond that it is left
-    to the caller's join. A first key that is a number is also held to its range.
+    groups whose Bloom filters lack them. More are broadcast as hashes, and beyond that the rows
+    are sifted. A first key that is a number is also held to its range.
     """
-    keys = keys.select(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys.columns))
+    keys = _typed_like(keys, rows)
     leading, kind = F.col(keys.columns[0]), keys.schema[0].dataType
     if isinstance(kind, IntegralType):
         lowest, highest, count = keys.agg(F.min(leading), F.max(leading), F.count("*")).first()
@@ -32,11 +85,12 @@ def narrowed(rows: DataFrame, keys: DataFrame) -> DataFrame:
         values = {value for (value,) in keys.collect()}
         listed = leading.isin(sorted(values - {None}))
         return rows.where(listed | leading.isNull() if None in values else listed)
+    key_hash = F.xxhash64(*keys.columns)
     if count <= MOST_BROADCAST_KEYS:
-        key_hash = F.xxhash64(*keys.columns)
         wanted = F.broadcast(keys.select(key_hash.alias("_wanted_hash")))
         return rows.join(wanted, key_hash == F.col("_wanted_hash"), "left_semi")
-    return rows
+    suspects, _ = sift(rows, key_hash, keys.select(key_hash), count)
+    return suspects
 
 
 def having_keys(rows: DataFrame, keys: DataFrame, spread_by: str | None = None) -> DataFrame:

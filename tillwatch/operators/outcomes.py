@@ -39,6 +39,19 @@ _PRESENT, _ATTEMPTED, _SUCCESS = 0b001, 0b010, 0b100
 _BITS_PER_METHOD = 3
 _EVERY_METHOD = 0b001_001_001
 
+# A packed row has two bits per fact, the place of its value here, and then each charge's bits.
+_FACT_VALUES = {
+    "txn_type": (None, rules.RECEIPT, rules.AUTH),
+    "succeeded": (None, False, True),
+    "pmt_method": (None, *rules.METHODS),
+    "purchase": (False, True),
+}
+_BITS_PER_CHARGE = _BITS_PER_METHOD * len(rules.METHODS)
+_CHARGE_SHIFTS = {
+    kind: 2 * len(_FACT_VALUES) + _BITS_PER_CHARGE * number
+    for number, kind in enumerate(("auth", "shipping", "buy", "sub", "untyped"))
+}
+
 
 def counts_as_attempt() -> Column:
     """Whether a receipt counts toward a rate. A card payment blocked for fraud does not."""
@@ -122,18 +135,42 @@ def contributions(
 ) -> DataFrame:
     """The columns of ``FOLDS``: what each row brings to its order, given the order's history.
 
-    The bits are set from the labels before the shuffle, which keeps the rows narrow. History can
+    The bits are set from the labels before the shuffle, and cross it in one integer. History can
     only take bits away: a lowered retry is no attempt, and an add-on is no main charge. The
     window's columns and those in ``kept`` are carried along.
     """
     labelled = classified.withColumns({"purchase": purchase, "charge": _charge_bits()})
-    facts = ("txn_type", "amount", "succeeded", "pmt_method", "gateway_order_type")
-    carried = dict.fromkeys([*window.keys, *window.order, *facts, *kept])
-    narrow = labelled.select(*carried, *named(**_labelled_bits()))
-    history = staging.order_history(narrow, window, purchase)
+    carried = dict.fromkeys([*window.keys, *window.order, "amount", *kept])
+    packed = labelled.withColumns(_labelled_bits()).select(*carried, _packed().alias("packed"))
+    rows = window.gathered(packed).withColumns(_unpacked())
+    history = staging.order_history(rows, window, F.col("purchase"))
     return history.withColumn("addon", staging.is_addon()).withColumns(_settled_parts())
 
 
+@built_once
+def _packed() -> Column:
+    packed = F.lit(0).cast("bigint")
+    for number, (name, values) in enumerate(_FACT_VALUES.items()):
+        places = (F.when(F.col(name) == value, place) for place, value in enumerate(values[1:], 1))
+        packed += F.shiftleft(F.coalesce(*places, F.lit(0)), 2 * number)
+    for kind, shift in _CHARGE_SHIFTS.items():
+        packed += F.shiftleft(F.coalesce(kind, F.lit(0)).cast("bigint"), shift)
+    return packed
+
+
+@built_once
+def _unpacked() -> dict[str, Column]:
+    def field(shift: int, width: int) -> Column:
+        return F.shiftright("packed", shift).bitwiseAND((1 << width) - 1).cast("int")
+
+    facts = {
+        name: F.lit(list(values))[field(2 * number, 2)]
+        for number, (name, values) in enumerate(_FACT_VALUES.items())
+    }
+    charges = {kind: field(shift, _BITS_PER_CHARGE) for kind, shift in _CHARGE_SHIFTS.items()}
+    return facts | {kind: F.when(bits != 0, bits) for kind, bits in charges.items()}
+
+
 @built_once
 def _charge_bits() -> Column:
     return _bits(counts_as_attempt())

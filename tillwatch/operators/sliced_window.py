@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillwatch.operators.hot_groups import EXACT_TIMES, non_null_groups, point, sample_hot_groups
-from tillwatch.operators.keyed import join_nulls_equal
-from tillwatch.sources.scratch import materialize
+from tillwatch.operators.hot_groups import EXACT_TIMES, non_null_groups, point, sample_groups
+from tillwatch.operators.keyed import deal_out, join_nulls_equal
+from tillwatch.sources.scratch import COMPACT_CODEC, materialize
 
 SLICE = "_slice"
 
@@ -150,7 +150,8 @@ class SlicedWindow:
         self.order = list(order)
         self._point_type = like.select(point(keys, order)).schema[0].dataType
         joined_on = [point([join_key])] if join_key else []
-        self._cuts, *join_picks = sample_hot_groups(like, point(keys, order), *joined_on)
+        self._row_count, hot_picks = sample_groups(like, point(keys, order), *joined_on)
+        self._cuts, *join_picks = hot_picks
         self.hot_join_keys = non_null_groups(*join_picks) if join_key else None
 
     @property
@@ -168,14 +169,22 @@ class SlicedWindow:
             return rows.withColumn(SLICE, self._slice_number())
         return rows
 
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """Store and shuffle ``rows`` for ``annotate``, sparing that to columns added afterwards."""
+        return deal_out(self._stored(rows), self.partition_columns, self._row_count)
+
+    def _stored(self, rows: DataFrame) -> DataFrame:
+        if self._cuts and SLICE not in rows.columns:
+            return materialize(self.sliced(rows), COMPACT_CODEC)
+        return rows
+
     def annotate(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure, with one shuffle of the rows. A second call reuses it.
 
         Where groups are cut, the summaries of their slices are a second reader of the rows. So the
         first call stores them, and whatever joins led to them run only once.
         """
-        if self._cuts and SLICE not in rows.columns:
-            rows = materialize(self.sliced(rows))
+        rows = self._stored(rows)
         window = Window.partitionBy(*self.partition_columns).orderBy(*self.order)
         ties = window.rangeBetween(Window.currentRow, Window.currentRow)
         annotated = rows.withColumns(

@@ -1,6 +1,7 @@
 """Output tables divided by a column, in which a rerun replaces only the partitions it writes."""
 
 import datetime as dt
+import math
 import re
 from collections.abc import Callable
 
@@ -8,14 +9,20 @@ from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.operators.keyed import lacking_keys
+from tillwatch.functions.columns import is_true
+from tillwatch.operators.keyed import join_nulls_equal, lacking_keys
 from tillwatch.sources.folders import Folder
+from tillwatch.sources.scratch import COMPACT_CODEC
 from tillwatch.sources.stored_table import StoredTable
 
 # Makes one table of the stored rows of some dates and the new rows of those dates.
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 
 _STAGED, _APPLIED = "staged", "applied"
+# Where a stopped append leaves its files. The next append would commit them along with its own.
+_UNFINISHED = "_temporary"
+_MIN_ROWS_PER_FILE = 10_000
+_MOST_JOINED_TASKS = 8
 
 
 def partition_writer(rows: DataFrame, column: str, many_small: bool = False) -> DataFrameWriter:
@@ -49,25 +56,65 @@ def merge_partitions(
     dates are first committed to a journal beside the table, from which a stopped swap is finished.
     """
     spark = rows.sparkSession
-    journal = StoredTable(spark, f"{path}_journal")
-
-    def apply_journal() -> None:
-        if journal.last_label() == _STAGED:
-            staged = journal.read()
-            partition_writer(staged, column, many_small).parquet(path)
-            journal.replace(staged.where(F.lit(False)), _APPLIED)
-
-    apply_journal()
+    _apply_journal(spark, path, column, many_small)
     if not Folder(spark, path).names():
         return write_partitions(rows, path, column, many_small)
     stored = read_partitions(spark, path, rows.schema).where(on_dates_of(rows, column))
     if stored.isEmpty():
         return write_partitions(rows, path, column, many_small)
-    journal.replace(combine(stored, rows), _STAGED)
-    apply_journal()
+    _journal(spark, path).replace(combine(stored, rows), _STAGED)
+    _apply_journal(spark, path, column, many_small)
     return read_partitions(spark, path, rows.schema)
 
 
+def _journal(spark: SparkSession, path: str) -> StoredTable:
+    return StoredTable(spark, f"{path}_journal")
+
+
+def _apply_journal(spark: SparkSession, path: str, column: str, many_small: bool = False) -> None:
+    journal = _journal(spark, path)
+    if journal.last_label() == _STAGED:
+        staged = journal.read()
+        partition_writer(staged, column, many_small).parquet(path)
+        journal.replace(staged.where(F.lit(False)), _APPLIED)
+
+
+def upsert_partitions(rows: DataFrame, path: str, column: str, key: str) -> DataFrame:
+    """``merge_partitions`` by ``key``, rewriting only the dates on which a stored row is replaced.
+
+    The other dates just get more files, so a late row does not cost its whole day. Rows that a
+    stopped call has already added count as stored, and a rerun replaces them.
+    """
+    spark, keys = rows.sparkSession, rows.select(key)
+    folder = Folder(spark, path)
+    if folder.contains(_UNFINISHED):
+        return merge_partitions(rows, path, column, replacing(key))
+
+    def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return lacking_keys(stored, keys).unionByName(new)
+
+    _apply_journal(spark, path, column)
+    rewritten = F.lit(False)
+    if folder.names():
+        stored = read_partitions(spark, path, rows.schema).where(on_dates_of(rows, column))
+        rewritten = is_true(on_dates_of(join_nulls_equal(stored, keys, [key], "semi"), column))
+        merge_partitions(rows.where(rewritten), path, column, combine)
+    _append(rows.where(~rewritten), path, column)
+    return read_partitions(spark, path, rows.schema)
+
+
+def _append(rows: DataFrame, path: str, column: str) -> None:
+    """Each task writes a file per date. Shuffle only if even several tasks cannot fill those."""
+    files = rows.select(column, F.spark_partition_id().alias("_task")).groupBy(column, "_task")
+    rows_per_file, tasks = files.count().agg(F.avg("count"), F.max("_task") + 1).first()
+    joined_tasks = math.ceil(_MIN_ROWS_PER_FILE / (rows_per_file or 1))
+    if joined_tasks <= _MOST_JOINED_TASKS:
+        rows = rows.coalesce(math.ceil(tasks / joined_tasks))
+    else:
+        rows = rows.hint("rebalance", column)
+    rows.write.parquet(path, mode="append", partitionBy=column, compression=COMPACT_CODEC)
+
+
 def on_dates_of(rows: DataFrame, column: str) -> Column:
     """A partition filter for the dates of ``rows``, null included. The calendar bounds it."""
     dates = [date for (date,) in rows.select(column).distinct().collect()]

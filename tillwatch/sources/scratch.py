@@ -5,6 +5,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+# For tables that are as long as the log. Ids and tokens hardly shrink under the default codec.
+COMPACT_CODEC = "zstd"
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the session runs in a single process."""
@@ -29,14 +32,14 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once into shared storage, where they outlive any executor.
 
     Unlike a checkpoint, a Parquet table can be read in part and tells the planner its true size.
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return spark.read.schema(rows.schema).parquet(path)
 
 

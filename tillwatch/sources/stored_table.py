@@ -15,14 +15,19 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators import keyed
 from tillwatch.operators.keyed import DELETED
-from tillwatch.operators.narrowing import having_keys
+from tillwatch.operators.narrowing import having_keys, sifted_highest, sifted_lacking_keys
 from tillwatch.sources.folders import Folder
+from tillwatch.sources.scratch import COMPACT_CODEC
 
 # A folder holds the whole table, all changes since that, or the changes of one merge.
 _SNAPSHOT, _ROLLUP, _CHANGES = "snapshot", "rollup", "changes"
 _FOLDER_NAME = re.compile(rf"(\d+)-({_SNAPSHOT}|{_ROLLUP}|{_CHANGES})-(.+)")
 _REWRITE_AT_SHARE = 0.25
 
+# Smaller tables are shuffled whole, which takes less than the jobs that would sift them.
+SIFT_FROM_BYTES = 8 << 20
+SIFT_FROM_ROWS = 500_000
+
 
 class _Commit(NamedTuple):
     number: int
@@ -74,7 +79,9 @@ class StoredTable:
         if len(commits) == 1:
             return snapshot
         changes = self._newest_rows(commits[1:])
-        unchanged = keyed.lacking_keys(snapshot, changes.select(*_stored_keys(changes)))
+        is_large = self._folder.size_of(commits[0].name) >= SIFT_FROM_BYTES
+        lacking_keys = sifted_lacking_keys if is_large else keyed.lacking_keys
+        unchanged = lacking_keys(snapshot, changes.select(*_stored_keys(changes)))
         return unchanged.unionByName(changes.where(~F.col(DELETED)).select(*snapshot.columns))
 
     def rows_matching(self, keys: DataFrame, like: DataFrame) -> DataFrame:
@@ -117,7 +124,9 @@ class StoredTable:
         contest = candidates.withColumn("_stored", F.lit(False)).unionByName(
             holders.withColumn("_stored", F.lit(True))
         )
-        winners = keyed.keep_highest(contest, self.keys, F.struct(rank, "_stored"))
+        is_large_first_load = not self.exists() and candidates.count() >= SIFT_FROM_ROWS
+        keep_highest = sifted_highest if is_large_first_load else keyed.keep_highest
+        winners = keep_highest(contest, self.keys, F.struct(rank, "_stored"))
         self.merge(winners.where(~F.col("_stored")).drop("_stored"), label)
 
     def _newest_rows(self, commits: list[_Commit]) -> DataFrame:
@@ -132,7 +141,7 @@ class StoredTable:
             stamp = F.lit(number).alias("_commit", metadata={"keys": self.keys})
             rows = rows.drop("_commit").select("*", stamp)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{_Commit(number, kind, label).name}")
+        writer.parquet(f"{self.path}/{_Commit(number, kind, label).name}", compression=COMPACT_CODEC)
 
     def _live_commits(self) -> list[_Commit]:
         """The newest complete snapshot, then the complete writes that are to be laid over it."""
