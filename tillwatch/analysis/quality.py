@@ -1,7 +1,6 @@
 """Checks on the input tables, to run before trusting a rate."""
 
-from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,8 +10,9 @@ from tillwatch import rules
 from tillwatch.functions.columns import all_labels, any_row, first_label, named, rows_of
 from tillwatch.functions.rates import success_rate
 from tillwatch.functions.times import minutes
-from tillwatch.operators import enrich
+from tillwatch.operators import enrich, keyed
 from tillwatch.operators.attempts import attempt_rows, response_kinds, settled_outcome
+from tillwatch.operators.hot_groups import point, sample_hot_groups
 
 
 def _stack(*tables: DataFrame) -> DataFrame:
@@ -20,14 +20,12 @@ def _stack(*tables: DataFrame) -> DataFrame:
 
 
 def source_quality_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Exact null, distinct and top-value counts for every column, reading each column once."""
-    profiles = []
-    for name, table in tables.items():
-        columns_of_type = defaultdict(list)
-        for column, data_type in table.dtypes:
-            columns_of_type[data_type].append(column)
-        for columns in columns_of_type.values():
-            profiles.append(_value_counts(table, columns).withColumn("table_name", F.lit(name)))
+    """Exact null, distinct and top-value counts for every column, in tasks of bounded memory."""
+    profiles = [
+        _value_counts(values).withColumns({"table_name": F.lit(name), "column_name": F.lit(column)})
+        for name, table in tables.items()
+        for column, values in _countable_parts(table)
+    ]
 
     # A weightless row for each column keeps the columns of an empty table in the result.
     placeholders = profiles[0].sparkSession.range(1, numPartitions=1).select(
@@ -52,10 +50,28 @@ def source_quality_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _stack(*profiles, placeholders).groupBy("table_name", "column_name").agg(*figures)
 
 
-def _value_counts(table: DataFrame, columns: list[str]) -> DataFrame:
-    """How many ``rows`` hold each value, for columns of one type."""
-    values = table.unpivot([], columns, "column_name", "value").groupBy("column_name", "value")
-    return values.agg(*named(filled=F.isnotnull("value"), rows=F.count("*"))).drop("value")
+def _countable_parts(table: DataFrame) -> Iterator[tuple[str, DataFrame]]:
+    """Each column's cells as ``value``, in parts that share no value and give no task too many.
+
+    The few dominant values of a large table are counted where they are read. All others are dealt
+    out first, to as many tasks as the table's size calls for. The sample only divides the work.
+    """
+    row_count = table.count()
+    cells = {column: table.select(F.col(column).alias("value")) for column in table.columns}
+    if row_count < keyed.ROWS_PER_TASK:
+        yield from cells.items()
+        return
+    hot_picks = sample_hot_groups(table, *(point([column]) for column in cells))
+    for (column, values), picks in zip(cells.items(), hot_picks):
+        dominant = F.xxhash64("value").isin(sorted({pick.group for pick in picks}))
+        yield column, values.where(dominant)
+        yield column, keyed.deal_out(values.where(~dominant), ["value"], row_count)
+
+
+def _value_counts(values: DataFrame) -> DataFrame:
+    """How many ``rows`` hold each ``value``."""
+    figures = named(filled=F.isnotnull("value"), rows=F.count("*"))
+    return values.groupBy("value").agg(*figures).drop("value")
 
 
 def order_key_audit(log: DataFrame, orders: DataFrame, recurring: DataFrame) -> DataFrame:
