@@ -21,7 +21,7 @@ _FIGURES = ("rate", "baseline", "status")
 
 def alert_backtest(shop: Shop) -> DataFrame:
     """A ``verdict`` on every light of every logged date. Both sides share one gateway join."""
-    payments = recent_payments(shop.log, shop.gateway)
+    payments = recent_payments(shop.log, enrich.sized_up(shop.gateway))
     rows = enrich.stored_once(payments.rows)
     parts = outcomes.contributions(rows, payments.window, staging.is_purchase())
     funnels = outcomes.split_into_funnels(outcomes.fold(parts, "order_id"), shop)

@@ -130,15 +130,17 @@ def _funnels_day_by_day(
 ) -> DataFrame:
     """``order_funnels`` per view of the log, as they stood from ``since`` to before ``until``."""
     recent = enrich.on_days(enrich.try_candidates(shop.log), first_day, None)
-    window = staging.order_window(_once_per_view(recent, enrich.is_receipt()), "seen_from")
+    by_order = staging.order_window(recent)
+    window = by_order.subdivided("seen_from")
     if classified is None:
         classified = enrich.classify(recent, shop.gateway, window.hot_join_keys)
-    views = _once_per_view(enrich.on_days(classified, first_day, None), staging.is_purchase())
-    parts = outcomes.contributions(views, window, F.col("seen_from").isNotNull())
+    dated = enrich.on_days(classified, first_day, None)
+    parts = outcomes.contributions(dated, window, staging.is_purchase(), repeat=_once_per_view)
+    parts = parts.where(F.col("purchase") | staging.in_try_order())
     if first_day and spans is not None:
         parts = _with_old_starts(parts, indexed_starts(spans, first_day))
     elif first_day:
-        starts = old_starts(shop.log, recent, staging.order_window(recent), first_day)
+        starts = old_starts(shop.log, recent, by_order, first_day)
         parts = _with_old_starts(parts, starts)
 
     # With one row per day, the calendar bounds even the largest order.
@@ -152,7 +154,7 @@ def _funnels_day_by_day(
     return outcomes.keep_first_attempts(funnels)
 
 
-def _once_per_view(rows: DataFrame, purchase: Column) -> DataFrame:
+def _once_per_view(rows: DataFrame) -> DataFrame:
     """Repeat each row for every day ``seen_from`` which some report looks at it.
 
     The TRY funnels see all history, marked by null. A purchase is seen by the reports of its own
@@ -161,8 +163,9 @@ def _once_per_view(rows: DataFrame, purchase: Column) -> DataFrame:
     day = F.to_date("txn_time")
     everything = F.lit(None).cast("date")
     with_months = F.array(everything, previous_month_start(day), F.trunc(day, "month"))
-    views = F.when(purchase, with_months).otherwise(F.array(everything))
-    return rows.withColumn("seen_from", F.explode(views))
+    views = F.when(F.col("purchase"), with_months).otherwise(F.array(everything))
+    repeated = rows.withColumn("seen_from", F.explode(views))
+    return repeated.withColumn("purchase", F.isnotnull("seen_from"))
 
 
 def _count_changes(states: DataFrame) -> DataFrame:

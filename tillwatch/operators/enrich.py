@@ -12,7 +12,7 @@ from tillwatch.operators.hot_groups import hot_keys, non_null_groups, point, sam
 from tillwatch.operators.keyed import deal_out, look_up, look_up_in_buckets, shuffle_partitions
 from tillwatch.operators.narrowing import narrowed
 from tillwatch.sources.schemas import BUCKETED, LOG_DATE
-from tillwatch.sources.scratch import materialize
+from tillwatch.sources.scratch import COMPACT_CODEC, materialize
 
 DateRange = tuple[dt.date, dt.date]
 # The hashes of the log's hot tokens, where a sample has already shown them.
@@ -265,7 +265,7 @@ def classify(log: DataFrame, gateway: DataFrame, hot: HotTokens = None) -> DataF
 
 def stored_once(classified: DataFrame) -> DataFrame:
     """Store what the funnels need of ``classify``, so that several readers share one join."""
-    return materialize(classified.select(*CLASSIFIED_COLUMNS, "method_no"))
+    return materialize(classified.select(*CLASSIFIED_COLUMNS, "method_no"), COMPACT_CODEC)
 
 
 def classify_verbatim(log: DataFrame, gateway: DataFrame, hot: HotTokens = None) -> DataFrame:

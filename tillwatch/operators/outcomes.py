@@ -131,19 +131,26 @@ def log_contributions(
 
 
 def contributions(
-    classified: DataFrame, window: SlicedWindow, purchase: Column, *kept: str
+    classified: DataFrame,
+    window: SlicedWindow,
+    purchase: Column,
+    *kept: str,
+    repeat: Callable[[DataFrame], DataFrame] | None = None,
 ) -> DataFrame:
     """The columns of ``FOLDS``: what each row brings to its order, given the order's history.
 
     The bits are set from the labels before the shuffle, and cross it in one integer. History can
     only take bits away: a lowered retry is no attempt, and an add-on is no main charge. The
     window's columns and those in ``kept`` are carried along.
+
+    ``repeat`` copies the shuffled rows into the parts of a subdivided window. It gets ``purchase``
+    as a column, and may take it back for some copies.
     """
     labelled = classified.withColumns({"purchase": purchase, "charge": _charge_bits()})
-    carried = dict.fromkeys([*window.keys, *window.order, "amount", *kept])
+    carried = dict.fromkeys([*window.shuffle_keys, *window.order, "amount", *kept])
     packed = labelled.withColumns(_labelled_bits()).select(*carried, _packed().alias("packed"))
     rows = window.gathered(packed).withColumns(_unpacked())
-    history = staging.order_history(rows, window, F.col("purchase"))
+    history = staging.order_history(repeat(rows) if repeat else rows, window, F.col("purchase"))
     return history.withColumn("addon", staging.is_addon()).withColumns(_settled_parts())
 
 
@@ -194,9 +201,10 @@ def _labelled_bits() -> dict[str, Column]:
 @built_once
 def _settled_parts() -> dict[str, Column]:
     lost = F.when(staging.is_lowered_retry(), _ATTEMPTED * _EVERY_METHOD).otherwise(0)
+    is_main = F.col("purchase") & ~F.col("addon")
     return {
         "auth": F.col("auth").bitwiseAND(F.bitwise_not(lost)),
-        **{kind: F.when(~F.col("addon"), F.col(kind)) for kind in ("buy", "sub", "untyped")},
+        **{kind: F.when(is_main, F.col(kind)) for kind in ("buy", "sub", "untyped")},
         "has_auth": enrich.is_auth(),
         "began": F.col("txn_time"),
         "purchase_began": F.col("first_purchase_time"),

@@ -10,6 +10,7 @@ group the plan is the plain window.
 """
 
 from collections.abc import Callable, Sequence
+from copy import copy
 from dataclasses import dataclass, replace
 from functools import partial
 
@@ -147,6 +148,7 @@ class SlicedWindow:
         join_key: str | None = None,
     ):
         self.keys = list(keys)
+        self.shuffle_keys = list(keys)
         self.order = list(order)
         self._point_type = like.select(point(keys, order)).schema[0].dataType
         joined_on = [point([join_key])] if join_key else []
@@ -159,9 +161,15 @@ class SlicedWindow:
         """What annotated rows are distributed by. Grouping on these needs no further shuffle."""
         return [*self.keys, SLICE] if self._cuts else self.keys
 
+    def subdivided(self, *more_keys: str) -> "SlicedWindow":
+        """A window over parts of these groups. Its ``more_keys`` can be added to gathered rows."""
+        finer = copy(self)
+        finer.keys = [*self.keys, *more_keys]
+        return finer
+
     def in_hot_group(self) -> Column:
         """Whether a row belongs to a group that is cut into slices."""
-        return F.xxhash64(*self.keys).isin(sorted({cut.group for cut in self._cuts}))
+        return F.xxhash64(*self.shuffle_keys).isin(sorted({cut.group for cut in self._cuts}))
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """``rows`` with all of the ``partition_columns``."""
@@ -171,7 +179,8 @@ class SlicedWindow:
 
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Store and shuffle ``rows`` for ``annotate``, sparing that to columns added afterwards."""
-        return deal_out(self._stored(rows), self.partition_columns, self._row_count)
+        keys = [*self.shuffle_keys, SLICE] if self._cuts else self.shuffle_keys
+        return deal_out(self._stored(rows), keys, self._row_count)
 
     def _stored(self, rows: DataFrame) -> DataFrame:
         if self._cuts and SLICE not in rows.columns:
@@ -216,7 +225,7 @@ class SlicedWindow:
         The row of an oversized group is copied to each of that group's slices.
         """
         if self._cuts:
-            cuts, group = self._sorted_cuts(), F.xxhash64(*self.keys)
+            cuts, group = self._sorted_cuts(), F.xxhash64(*self.shuffle_keys)
             first = F.size(F.filter(cuts, lambda cut: cut["_group"] < group))
             last = F.size(F.filter(cuts, lambda cut: cut["_group"] <= group))
             slices = F.when(self.in_hot_group(), F.sequence(first, last))
@@ -246,7 +255,7 @@ class SlicedWindow:
 
     def _slice_number(self) -> Column:
         """How many cuts lie at or before the row, by binary search."""
-        cuts, here = self._sorted_cuts(), point(self.keys, self.order)
+        cuts, here = self._sorted_cuts(), point(self.shuffle_keys, self.order)
         strides = [1 << bit for bit in reversed(range(len(self._cuts).bit_length()))]
 
         def advance(passed: Column, stride: Column) -> Column:
