@@ -17,3 +17,9 @@ def test_transactions_are_repeated_per_view_only_after_their_shuffle(spark, odd_
     shuffles = checked_shuffles(spark, odd_dir, "alert_backtest")
     assert any("txn_id#" in node and "_slice#" in node for node in shuffles)
     assert not any("txn_id#" in node and "seen_from#" in node for node in shuffles)
+
+
+@pytest.mark.usefixtures("sliced")
+def test_the_daily_states_of_orders_are_shuffled_once(spark, odd_dir):
+    shuffles = checked_shuffles(spark, odd_dir, "report_history_backfill")
+    assert sum("order_id#" in node and "untyped#" in node for node in shuffles) == 1

@@ -11,6 +11,7 @@ from tillwatch.functions.columns import built_once, named, rows_of
 from tillwatch.functions.rates import success_rate
 from tillwatch.operators import enrich, outcomes, staging
 from tillwatch.operators.counts import daily_counts, order_counts
+from tillwatch.operators.keyed import deal_out
 from tillwatch.operators.periods import (
     comparison_periods,
     logged_dates,
@@ -133,18 +134,26 @@ def _funnels_day_by_day(
     by_order = staging.order_window(recent)
     window = by_order.subdivided("seen_from")
     if classified is None:
-        classified = enrich.classify(recent, shop.gateway, window.hot_join_keys)
+        gateway = shop.gateway if first_day else enrich.sized_up(shop.gateway)
+        classified = enrich.classify(recent, gateway, window.hot_join_keys)
     dated = enrich.on_days(classified, first_day, None)
     parts = outcomes.contributions(dated, window, staging.is_purchase(), repeat=_once_per_view)
     parts = parts.where(F.col("purchase") | staging.in_try_order())
-    if first_day and spans is not None:
-        parts = _with_old_starts(parts, indexed_starts(spans, first_day))
-    elif first_day:
-        starts = old_starts(shop.log, recent, by_order, first_day)
-        parts = _with_old_starts(parts, starts)
-
-    # With one row per day, the calendar bounds even the largest order.
-    days = outcomes.fold(parts, *window.keys, F.to_date("began").alias("since"))
+
+    # Folded where they lie, even the largest order has only a row per slice and day left to move.
+    since = F.to_date("began").alias("since")
+    parts = outcomes.fold(parts, *window.partition_columns, since)
+    parts = parts.select(*window.keys, *outcomes.FOLDS)
+    if first_day:
+        if spans is None:
+            starts = old_starts(shop.log, recent, by_order, first_day)
+        else:
+            starts = indexed_starts(spans, first_day)
+        earliest = starts.groupBy("order_id").agg(F.min("txn_time").alias("txn_time"))
+        parts = _with_old_starts(parts, earliest)
+
+    # One shuffle by order serves the fold, the running states and the joins with the order tables.
+    days = outcomes.fold(deal_out(parts, ["order_id"], window.row_count), *window.keys, since)
     so_far = Window.partitionBy(*window.keys).orderBy("since")
     states = days.withColumns(
         {name: combine(name).over(so_far) for name, combine in outcomes.FOLDS.items()}

@@ -152,7 +152,7 @@ class SlicedWindow:
         self.order = list(order)
         self._point_type = like.select(point(keys, order)).schema[0].dataType
         joined_on = [point([join_key])] if join_key else []
-        self._row_count, hot_picks = sample_groups(like, point(keys, order), *joined_on)
+        self.row_count, hot_picks = sample_groups(like, point(keys, order), *joined_on)
         self._cuts, *join_picks = hot_picks
         self.hot_join_keys = non_null_groups(*join_picks) if join_key else None
 
@@ -180,7 +180,7 @@ class SlicedWindow:
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Store and shuffle ``rows`` for ``annotate``, sparing that to columns added afterwards."""
         keys = [*self.shuffle_keys, SLICE] if self._cuts else self.shuffle_keys
-        return deal_out(self._stored(rows), keys, self._row_count)
+        return deal_out(self._stored(rows), keys, self.row_count)
 
     def _stored(self, rows: DataFrame) -> DataFrame:
         if self._cuts and SLICE not in rows.columns:
